@@ -1,0 +1,41 @@
+"""DataFrames from configuration-sized lists, and the way back."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from sievehouse.functions.sql import literal
+
+CONFIGURATION_ROWS = 100_000
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
+    """A small DataFrame whose exact size Spark knows. Times may be given in epoch microseconds."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)
+
+
+def configuration_rows(table: DataFrame) -> list[Row]:
+    """All rows of a table of rules or settings. Refuses a table too large to be one."""
+    rows = table.limit(CONFIGURATION_ROWS + 1).collect()
+    if len(rows) > CONFIGURATION_ROWS:
+        raise ValueError(f"a configuration table may have at most {CONFIGURATION_ROWS} rows")
+    return rows
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
+
+
+def union_objects(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Stack one frame per object under a leading ``object_name`` column."""
+    return union_all(
+        frame.selectExpr(f"{literal(name)} AS object_name", "*") for name, frame in frames.items()
+    )

@@ -1,0 +1,66 @@
+"""Intermediate results in the shared folder, measured while they are written.
+
+They outlive any executor. Measures are taken in the stage that writes, where Spark counts each
+partition once however often its task is retried.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+from typing import Any
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from sievehouse.functions.sql import named
+from sievehouse.session import scratch_path, shared_folder
+from sievehouse.specs import KEY
+
+# Keys are cut to a fixed length, so this many of them take a few tens of megabytes at most.
+BROADCAST_KEYS = 500_000
+
+
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Broadcast a counted set of keys when it is small; otherwise the join shuffles."""
+    return F.broadcast(keys) if count <= BROADCAST_KEYS else keys
+
+
+@dataclass(frozen=True)
+class Counted:
+    """Rows that are cheap to read again, with their number and other measures."""
+
+    rows: DataFrame
+    count: int
+    measures: dict[str, Any] = field(default_factory=dict)
+
+    def keys(self) -> DataFrame:
+        return broadcast_if_few(self.rows.select(KEY), self.count)
+
+
+def observed(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
+    """Attach aggregates that the next action computes on the way, without a pass of their own."""
+    observation = Observation()
+    return rows.observe(observation, *named(**measures)), observation
+
+
+def checkpointed(rows: DataFrame, **measures: str) -> Counted:
+    """Compute rows once for several uses."""
+    shared_folder(rows.sparkSession)
+    rows, observation = observed(rows, row_count="count(*)", **measures)
+    kept = rows.checkpoint()
+    taken = observation.get
+    return Counted(kept, taken.pop("row_count"), taken)
+
+
+def written(rows: DataFrame, path: str | None = None, **measures: str) -> Counted:
+    """Write rows as Parquet to a new folder, by default a scratch one, and read them back.
+
+    Loops use this rather than a checkpoint: Spark learns the true size of a written table, while
+    a checkpoint inherits a size estimate that every join multiplies.
+    """
+    spark = rows.sparkSession
+    path = path or scratch_path(spark, "step")
+    rows, observation = observed(rows, row_count="count(*)", **measures)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    taken = observation.get
+    return Counted(spark.read.schema(rows.schema).parquet(path), taken.pop("row_count"), taken)

@@ -66,6 +66,15 @@ def first_match(cases: Mapping[str | int, str], otherwise: str | int | None = No
     return f"CASE {branches} ELSE {literal(otherwise)} END"
 
 
+def all_matches(cases: Iterable[tuple[str, str]]) -> str:
+    """An array with the value of each (condition, value) pair whose condition holds.
+
+    This also keeps a long list of conditions out of the one method that Spark generates for a
+    stage. A dozen rules would make that too large for the JVM to compile, and much slower.
+    """
+    return f"array_compact(array({', '.join(f'IF({test}, {value}, NULL)' for test, value in cases)}))"
+
+
 def percentage(part: str, whole: str, precision: int = 12, scale: int = 4) -> str:
     """``part`` as a share of ``whole`` in exact decimal arithmetic; null of an empty whole."""
     share = f"100 * CAST({part} AS DECIMAL(20, 0)) / nullif({whole}, 0)"

@@ -8,14 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sievehouse.functions.numbers import as_amount
-from sievehouse.functions.sql import any_of, computed, literal, named, percentage, quoted
+from sievehouse.functions.sql import (
+    all_matches,
+    any_of,
+    computed,
+    literal,
+    named,
+    percentage,
+    quoted,
+)
 from sievehouse.functions.text import lower_trimmed, or_blank_label, trimmed, unparsed
-from sievehouse.functions.times import as_date
+from sievehouse.functions.times import as_date, utc_date
 from sievehouse.operators.checks import Check
 from sievehouse.operators.ranking import Ordering, rank_within, top
+from sievehouse.operators.rules import Rule
 from sievehouse.sources.frames import union_objects
 from sievehouse.sources.scratch import checkpointed
-from sievehouse.specs import KEY, VERSION
+from sievehouse.specs import EXTRACTED_AT, KEY, VERSION
 
 
 def value_distribution(tables: Mapping[str, DataFrame], *, fold_case: bool = False) -> DataFrame:
@@ -80,6 +89,39 @@ def violations_by_year(records: DataFrame, check: Check, date_column: str) -> Da
     )
 
 
+def weekly_failure_rates(raw: DataFrame, rules: Sequence[Rule], least_failures: int = 5) -> DataFrame:
+    """How often each week's landed rows fail each rule that judges a row alone.
+
+    A week is a spike if it has enough failures, at over twice the rate of the other weeks. That
+    points at a change in the source or in the extract rather than at single records.
+    """
+    day = utc_date(EXTRACTED_AT)
+    failed = all_matches((rule.check.fails, f"{rule.rule_id}L") for rule in rules)
+    rows = raw.select(*named(week=f"date_sub({day}, weekday({day}))", failed=failed))
+    counts = ", ".join(
+        f"struct({r.rule_id}L, {literal(r.check_name)}, count_if(array_contains(failed, {r.rule_id}L)))"
+        for r in rules
+    )
+    weeks = rows.groupBy("week").agg(*named(rows_landed="count(*)", counts=f"array({counts})"))
+    weeks = weeks.selectExpr("inline(counts) AS (rule_id, check_name, failed_rows)", "*")
+
+    def elsewhere(count: str) -> str:
+        return f"CAST(sum({count}) OVER (PARTITION BY rule_id) - {count} AS DECIMAL(18))"
+
+    doubled = f"failed_rows * {elsewhere('rows_landed')} > 2 * rows_landed * {elsewhere('failed_rows')}"
+    return weeks.select(
+        "rule_id",
+        "check_name",
+        "week",
+        "rows_landed",
+        "failed_rows",
+        *named(
+            failure_pct=percentage("failed_rows", "rows_landed"),
+            is_spike=f"failed_rows >= {least_failures} AND {doubled}",
+        ),
+    )
+
+
 def watchlist(matches: DataFrame, order: Ordering, k: int = 100) -> DataFrame:
     """The first ``k`` matches with their ``list_rank`` and the number of ``total_matches``."""
     counted = checkpointed(matches)

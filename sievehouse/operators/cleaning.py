@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from sievehouse.functions.sql import computed, first_match, literal, named, quoted
+from sievehouse.functions.sql import all_matches, computed, first_match, literal, named, quoted
 from sievehouse.functions.times import as_of
 from sievehouse.operators.checks import Check
 from sievehouse.operators.ledger import OPEN, RESOLVED
@@ -49,10 +49,8 @@ def standardize(staged: DataFrame, spec: CleanSpec) -> DataFrame:
 
 def tag_review(rows: DataFrame, reviews: Mapping[str, str], now: datetime) -> DataFrame:
     """Adds ``review_reason``, all reasons that apply in order, and ``clean_flag``."""
-    reasons = "".join(f", IF({test}, {literal(why)}, NULL)" for why, test in reviews.items())
-    tagged = rows.withColumns(
-        computed(review_reason=as_of(f"nullif(concat_ws('; '{reasons}), '')", now))
-    )
+    reasons = as_of(all_matches((test, literal(why)) for why, test in reviews.items()), now)
+    tagged = rows.withColumns(computed(review_reason=f"nullif(array_join({reasons}, '; '), '')"))
     flag = first_match({CLEAN: "review_reason IS NULL"}, otherwise=REVIEW)
     return tagged.withColumns(computed(clean_flag=flag))
 
@@ -74,11 +72,10 @@ def raise_alerts(rows: DataFrame, rules: Sequence[AlertRule], now: datetime) ->
             "cleaned": literal(rule.auto_fixed),
             "alert_status": literal(RESOLVED if rule.auto_fixed else OPEN),
         }
-        entry = ", ".join(f"{value} AS {name}" for name, value in fields.items())
-        return f"IF({rule.check.fails}, struct({entry}), NULL)"
+        return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
 
-    raised = as_of(f"inline(array({', '.join(map(alert, rules))}))", now)
-    return rows.selectExpr(KEY, raised).where("check_name IS NOT NULL")
+    raised = all_matches((rule.check.fails, alert(rule)) for rule in rules)
+    return rows.selectExpr(KEY, as_of(f"inline({raised})", now))
 
 
 def _differs(column: str, clean_text: str) -> str:

@@ -13,11 +13,12 @@ from sievehouse.functions.sql import all_of, computed, first_match, named, quote
 from sievehouse.functions.text import present, trimmed
 from sievehouse.operators.latest import (
     after_cursor,
+    age_of,
     is_deleted,
     keyed,
     newest,
     of_newest,
-    recency,
+    per_key,
     version_of,
 )
 from sievehouse.specs import DEFAULT_SPEC, DELETED, KEY, LOAD_RUN, VERSION, TableSpec
@@ -31,12 +32,11 @@ def high_watermark(raw: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> DataFrame:
 def changed_keys(raw: DataFrame, cursor: int | None, spec: TableSpec = DEFAULT_SPEC) -> DataFrame:
     """A change feed: the records with a version past the cursor, deleted ones included."""
     rows = keyed(after_cursor(raw, cursor, spec), spec).where(f"{KEY} IS NOT NULL")
-    return rows.groupBy(KEY).agg(
-        *named(
-            new_rows="count(*)",
-            last_version=f"timestamp_micros(max({VERSION}))",
-            is_deleted=of_newest(is_deleted(raw, spec), raw, spec),
-        )
+    return per_key(
+        rows,
+        new_rows="count(*)",
+        last_version=f"timestamp_micros(max({VERSION}))",
+        is_deleted=of_newest(is_deleted(raw, spec), raw, spec),
     )
 
 
@@ -44,10 +44,8 @@ def duplicate_summary(raw: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> DataFra
     """One row: how many of the keyed rows that are not deletions staging has to remove."""
     rows = keyed(raw, spec).where(f"{KEY} IS NOT NULL")
     rows = rows.withColumns(computed(**{DELETED: is_deleted(raw, spec)}))
-    per_key = rows.groupBy(KEY).agg(
-        *named(live=f"count_if(NOT {DELETED})", gone=of_newest(DELETED, raw, spec))
-    )
-    return per_key.agg(
+    records = per_key(rows, live=f"count_if(NOT {DELETED})", gone=of_newest(DELETED, raw, spec))
+    return records.agg(
         *named(
             live_rows="coalesce(sum(live), 0)",
             distinct_keys="count_if(live > 0)",
@@ -62,9 +60,7 @@ def duplicate_summary(raw: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> DataFra
 def layer_counts(raw: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> DataFrame:
     """One row: how many rows, keys and current records a history has, and its highest version."""
     gone = of_newest(is_deleted(raw, spec), raw, spec)
-    per_key = keyed(raw, spec).groupBy(KEY)
-    per_key = per_key.agg(*named(n="count(*)", high=f"max({VERSION})", gone=gone))
-    return per_key.agg(
+    return per_key(keyed(raw, spec), n="count(*)", high=f"max({VERSION})", gone=gone).agg(
         *named(
             raw_rows="coalesce(sum(n), 0)",
             distinct_keys=f"count({KEY})",
@@ -76,13 +72,13 @@ def layer_counts(raw: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> DataFrame:
 
 def rows_per_load(raw: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> DataFrame:
     """Per load run: the rows and keys that it landed, and how many of them are still current."""
-    ranked = f"struct(struct({', '.join(recency(raw, spec))}) AS age, {is_deleted(raw, spec)} AS gone)"
-    per_key_and_load = (
-        keyed(raw, spec)
-        .groupBy(KEY, LOAD_RUN)
-        .agg(
-            *named(n="count(*)", low=f"min({VERSION})", high=f"max({VERSION})", best=f"max({ranked})")
-        )
+    per_key_and_load = per_key(
+        keyed(raw, spec),
+        LOAD_RUN,
+        n="count(*)",
+        low=f"min({VERSION})",
+        high=f"max({VERSION})",
+        best=f"max(struct({age_of(raw, spec)} AS age, {is_deleted(raw, spec)} AS gone))",
     )
     # By now a key has one row per load at most, so this window has no large partition.
     wins = f"row_number() OVER (PARTITION BY {KEY} ORDER BY best DESC) = 1"
@@ -116,7 +112,8 @@ def raw_vs_staged(
 def staging_drift(staged: DataFrame, rebuilt: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> DataFrame:
     """The records on which an incrementally kept staging table and a fresh rebuild disagree."""
     roles = spec.roles(rebuilt.columns)
-    identity = f"struct({', '.join(map(quoted, filter(None, (roles.id, roles.version, roles.load_run))))})"
+    identifying = [quoted(name) for name in (roles.id, roles.version, roles.load_run) if name]
+    identity = f"struct({', '.join(identifying)})"
     drift = first_match(
         {"MISSING": "staged IS NULL", "NOT_REMOVED": "rebuilt IS NULL"}, otherwise="STALE"
     )
@@ -139,13 +136,11 @@ def last_known_values(
     records: DataFrame, raw: DataFrame, column: str, spec: TableSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """For each record, the newest value that ``column`` ever had and how many values it had."""
-    per_value = (
-        keyed(raw.where(present(quoted(column))), spec)
-        .groupBy(KEY, *named(value=trimmed(quoted(column))))
-        .agg(*named(age=f"max(struct({', '.join(recency(raw, spec))}))"))
-    )
-    per_record = per_value.groupBy(KEY).agg(
-        *named(value="max_by(value, age)", version=f"max(age.{VERSION})", known="count(*)")
+    filled = keyed(raw.where(present(quoted(column))), spec)
+    filled = filled.withColumns(computed(_value=trimmed(quoted(column))))
+    per_value = per_key(filled, "_value", age=f"max({age_of(raw, spec)})")
+    per_record = per_key(
+        per_value, value="max_by(_value, age)", version=f"max(age.{VERSION})", known="count(*)"
     )
     return (
         records.select(KEY)

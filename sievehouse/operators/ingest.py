@@ -80,6 +80,7 @@ class LoadCheck:
 
 
 def check_load(loaded: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> LoadCheck:
+    """Count a table's rows and faulty ids and find its highest version, in one scan."""
     per_id = loaded.groupBy(*named(whole_id=quoted(spec.id_column))).agg(
         *named(n="count(*)", high=f"max({version_of(loaded, spec)})")
     )

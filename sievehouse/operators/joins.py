@@ -13,7 +13,7 @@ from sievehouse.sources.scratch import Counted
 from sievehouse.specs import KEY
 
 # Input that a single task handles with ease, however its keys are spread.
-ONE_TASK_BYTES = 32 * 1024 * 1024
+ONE_TASK_BYTES = 4 * 1024 * 1024
 
 # A key with more rows than this is cut into slices of about this size.
 ROWS_PER_SLICE = 100_000

@@ -14,6 +14,9 @@ from sievehouse.functions.text import TRUE_TOKENS, is_word
 from sievehouse.functions.times import as_time, utc_date
 from sievehouse.specs import DEFAULT_SPEC, DELETED, KEY, VERSION, TableSpec
 
+# Spark sorts fastest when the first eight bytes decide, but the ids of one object all start alike.
+_KEY_HASH = f"xxhash64({KEY})"
+
 
 class DuplicateKeys(Exception):
     """A table that must have one row per key has more."""
@@ -53,6 +56,11 @@ def recency(rows: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> list[str]:
     return order
 
 
+def age_of(rows: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> str:
+    """One value that is greater for the newer of two keyed rows."""
+    return f"struct({', '.join(recency(rows, spec))})"
+
+
 def keyed(raw: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> DataFrame:
     """Raw rows with ``record_id`` and ``_version``."""
     return raw.withColumns(computed(**{KEY: key_of(raw, spec), VERSION: version_of(raw, spec)}))
@@ -69,7 +77,7 @@ def newest(raw: DataFrame, spec: TableSpec = DEFAULT_SPEC, *, keyless: bool = Fa
     if not keyless:
         rows = rows.where(f"{quoted(spec.roles(raw.columns).id)} IS NOT NULL")
     order = ", ".join(f"{term} DESC" for term in recency(raw, spec))
-    place = F.expr(f"row_number() OVER (PARTITION BY {KEY} ORDER BY {order})")
+    place = F.expr(f"row_number() OVER (PARTITION BY {_KEY_HASH}, {KEY} ORDER BY {order})")
     winners = rows.withColumn("_place", place).where("_place = 1").drop("_place")
     return winners.withColumn(DELETED, F.expr(is_deleted(raw, spec)))
 
@@ -83,9 +91,15 @@ def current(raw: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> DataFrame:
     return live(newest(raw, spec))
 
 
+def per_key(keyed_rows: DataFrame, *also: str, **aggregates: str) -> DataFrame:
+    """Aggregate keyed rows by record and any further columns."""
+    groups = keyed_rows.groupBy(*named(_key_hash=_KEY_HASH), KEY, *also)
+    return groups.agg(*named(**aggregates)).drop("_key_hash")
+
+
 def of_newest(value: str, raw: DataFrame, spec: TableSpec = DEFAULT_SPEC, where: str = "true") -> str:
     """An aggregate over keyed rows: ``value`` in the newest of those that meet ``where``."""
-    return f"max_by({value}, IF({where}, struct({', '.join(recency(raw, spec))}), NULL))"
+    return f"max_by({value}, IF({where}, {age_of(raw, spec)}, NULL))"
 
 
 def above(cursor: int | None, position: str = VERSION) -> str:

@@ -305,3 +305,26 @@ def profile_findings(profile: DataFrame) -> DataFrame:
         .where("finding IS NOT NULL")
         .withColumns(computed(severity=first_match(severities, otherwise="High")))
     )
+
+
+def candidate_rules(profile: DataFrame, least_pass_percentage: int = 95) -> DataFrame:
+    """The built-in rules that nearly all rows of a typed profile already meet.
+
+    Such a rule states what the business evidently intends, and its few failures are worth a look.
+    """
+    format_rule = first_match(
+        {
+            "VALID_RECORD_ID": f"kind = {literal(ID)}",
+            "VALID_DATETIME": f"kind = {literal(DATE)}",
+            "VALID_BOOLEAN": f"kind = {literal(BOOLEAN)}",
+        }
+    )
+    candidates = (
+        f"stack(2, 'NOT_NULL', {' + '.join(_FILL_COUNTS)}, null_count + blank_count, "
+        f"{format_rule}, populated_count, invalid_count) AS (check_type, rows_judged, would_fail)"
+    )
+    return (
+        profile.selectExpr("object_name", "column_name", candidates)
+        .withColumns(computed(pass_percentage=percentage("rows_judged - would_fail", "rows_judged")))
+        .where(f"check_type IS NOT NULL AND pass_percentage >= {least_pass_percentage}")
+    )

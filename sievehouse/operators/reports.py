@@ -7,7 +7,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievehouse.functions.sql import all_of, computed, first_match, literal, named, percentage
+from sievehouse.functions.sql import (
+    all_matches,
+    all_of,
+    computed,
+    first_match,
+    literal,
+    named,
+    percentage,
+)
 from sievehouse.functions.text import is_word
 from sievehouse.operators.ledger import IS_OPEN, OPEN
 from sievehouse.operators.ranking import top_per_group
@@ -22,6 +30,11 @@ def _has_status(status: str, column: str = "check_status") -> str:
     return f"{column} = {literal(status)}"
 
 
+def worst_first(results: DataFrame) -> DataFrame:
+    """Rule results in the order to read them: errors, then failures by their number."""
+    return results.orderBy(F.expr(_has_status(ERROR)).desc(), F.desc("failed_count"), "rule_id")
+
+
 def run_summary(results: DataFrame, failures: DataFrame) -> DataFrame:
     """A scorecard of one run: a row per object and a total row."""
     from_results = {
@@ -152,16 +165,43 @@ def rule_progress(catalog: DataFrame, states: DataFrame) -> DataFrame:
         "caught_up_rules": _has_status(CAUGHT_UP, "rule_state"),
         "error_rules": _has_status(ERROR, "rule_state"),
         "never_run_rules": "rule_state IS NULL",
+        "awaiting_rescan": "review_pending",
     }
     return (
         catalog.where("is_active")
-        .join(states.select("rule_id", "rule_state"), "rule_id", "left")
+        .join(states.select("rule_id", "rule_state", "review_pending"), "rule_id", "left")
         .groupBy("object_name")
         .agg(*named(**{name: f"count_if({test})" for name, test in counted.items()}))
         .withColumns(computed(need_more_runs="batched_rules + error_rules + never_run_rules"))
     )
 
 
+def checking_spans(results: DataFrame) -> DataFrame:
+    """When each object was first and last checked."""
+    return results.groupBy("object_name").agg(
+        *named(
+            first_checked_at="min(checked_at)",
+            last_checked_at="max(checked_at)",
+            span_seconds="unix_seconds(max(checked_at)) - unix_seconds(min(checked_at))",
+        )
+    )
+
+
+def exception_ageing(ledger: DataFrame, now: datetime, overdue: timedelta = timedelta(30)) -> DataFrame:
+    """Per object and severity: how long exceptions stay open, and how fast they get resolved."""
+    is_overdue = f"{IS_OPEN} AND first_detected_at < {literal(now - overdue)}"
+    seconds_open = "CAST(unix_seconds(resolved_at) - unix_seconds(first_detected_at) AS DECIMAL(20))"
+    return ledger.groupBy("object_name", *named(severity="upper(trim(severity))")).agg(
+        *named(
+            open_exceptions=f"count_if({IS_OPEN})",
+            overdue_exceptions=f"count_if({is_overdue})",
+            oldest_open_at=f"min(IF({IS_OPEN}, first_detected_at, NULL))",
+            resolved_exceptions="count(resolved_at)",
+            mean_days_to_resolve=f"CAST(avg({seconds_open}) / 86400 AS DECIMAL(9, 1))",
+        )
+    )
+
+
 def run_health(
     run_log: DataFrame,
     now: datetime,
@@ -174,15 +214,15 @@ def run_health(
         "NOT_SUCCESSFUL": all_of(f"start_time >= {literal(now - recent)}", f"NOT {succeeded}"),
         "STUCK": all_of(f"start_time < {literal(now - stuck_after)}", is_word("status", "Running")),
     }
-    found = ", ".join(first_match({name: test}) for name, test in findings.items())
+    found = all_matches((test, literal(name)) for name, test in findings.items())
     return run_log.selectExpr(
-        f"explode(array({found})) AS finding",
+        f"explode({found}) AS finding",
         "run_id AS subject_id",
         "object_name",
         "load_type AS label",
         "start_time",
         "error_message",
-    ).where("finding IS NOT NULL")
+    )
 
 
 def compare_runs(baseline: DataFrame, candidate: DataFrame) -> DataFrame:

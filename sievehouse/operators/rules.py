@@ -20,7 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from sievehouse.functions.numbers import as_integer
-from sievehouse.functions.sql import all_of, any_of, literal, named, quoted
+from sievehouse.functions.sql import all_matches, all_of, any_of, literal, named, quoted
 from sievehouse.functions.times import as_of
 from sievehouse.operators.checks import SOURCE_VIEW, BrokenCheck, Check, QueryCheck, Tables
 from sievehouse.session import SPARK_ERRORS, error_text, in_parallel
@@ -96,6 +96,20 @@ def numbered(rules: Sequence[Rule]) -> list[Rule]:
     return [replace(rule, rule_id=number) for number, rule in enumerate(rules, 1)]
 
 
+def select_rules(
+    rules: Mapping[str, Sequence[Rule]], object_name: str | None = None, rule_id: int | None = None
+) -> dict[str, list[Rule]]:
+    """Limit rules by object to one object or one rule. Refuses a choice that matches nothing."""
+    chosen = {
+        name: matching
+        for name, own in rules.items()
+        if object_name in (None, name) and (matching := [r for r in own if rule_id in (None, r.rule_id)])
+    }
+    if not chosen and (object_name, rule_id) != (None, None):
+        raise ValueError(f"no active rule matches object {object_name!r} and id {rule_id!r}")
+    return chosen
+
+
 def failures(
     staged: DataFrame, rules: Sequence[Rule], now: datetime, tables: Tables | None = None
 ) -> DataFrame:
@@ -204,24 +218,14 @@ class _Evaluation:
         by_need = defaultdict(list, {None: []} if count_records or not rules else {})
         for rule in rules:
             by_need[rule.check.needs].append(rule)
-        load_run = LOAD_RUN if LOAD_RUN in self.batch.columns else "NULL"
+        load_run = LOAD_RUN if LOAD_RUN in self.batch.columns else "CAST(NULL AS BIGINT)"
         branches = []
         for need, sharing in by_need.items():
             rows = need.join(self.due, self.staged, self.tables) if need else self.due
-            entries = [_mark(None, "NULL")] if count_records and not need else []
-            entries += [
-                f"IF({self._fails(rule)}, {_mark(rule.rule_id, rule.check.evidence)}, NULL)"
-                for rule in sharing
-            ]
-            entries = entries or [f"IF(false, {_mark(None, 'NULL')}, NULL)"]
-            branches.append(
-                rows.selectExpr(
-                    KEY,
-                    VERSION,
-                    f"CAST({load_run} AS BIGINT) AS etl_run_id",
-                    as_of(f"inline(array({', '.join(entries)}))", self.now),
-                ).where("failed IS NOT NULL")
-            )
+            cases = [(literal(count_records and not need), _mark(None, "NULL"))]
+            cases += [(self._fails(r), _mark(r.rule_id, r.check.evidence)) for r in sharing]
+            marks = as_of(f"inline({all_matches(cases)})", self.now)
+            branches.append(rows.selectExpr(KEY, VERSION, f"{load_run} AS etl_run_id", marks))
         return union_all(branches)
 
     def _fails(self, rule: Rule) -> str:

@@ -11,9 +11,9 @@ from sievehouse.functions.sql import computed, quoted
 from sievehouse.operators.joins import STORED, with_stored
 from sievehouse.operators.latest import (
     after_cursor,
+    age_of,
     live,
     newest,
-    recency,
     require_unique_keys,
     with_version_counts,
 )
@@ -144,7 +144,7 @@ class ArrivalStaging(_StagingTable):
         changes = checkpointed(_stamped(newest(arrived, self._spec), run))
         version = before.table_version
         stored = self._table.read(version=version) if version else changes.rows.limit(0)
-        age = f"struct({', '.join(recency(arrived, self._spec))})"
+        age = age_of(arrived, self._spec)
         rows = with_stored(changes, stored, _stored_age=age, _stored_deleted=DELETED)
         rows, observation = observed(
             rows.withColumns(computed(_wins=f"{STORED} IS NULL OR {age} > _stored_age")),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sievehouse.crm import allocations, contacts, donations, sponsorships
 from sievehouse.crm.cleaning import rule_named
 from sievehouse.operators import checks, reports
+from sievehouse.operators.rules import select_rules
 from sievehouse.operators.sampling import sample_current
 from sievehouse.plans.checking import (
     BATCH_ROWS,
@@ -59,10 +60,13 @@ def run_catalog_full(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_catalog_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_catalog_incremental(
+    spark: SparkSession, data_dir: str, object_name: str | None = None, rule_id: int | None = None
+) -> DataFrame:
     """Three monthly runs that check only what changed, and a fourth that finds nothing new."""
     tables, warehouse = CrmFolder(spark, data_dir), Warehouse.scratch(spark)
-    tables.check_incrementally(warehouse, tables.rules(), *MONTHLY_CUTOFFS, None)
+    rules = select_rules(tables.rules(), object_name, rule_id)
+    tables.check_incrementally(warehouse, rules, *MONTHLY_CUTOFFS, None)
     return result_history(warehouse).selectExpr(
         _RUN_NO,
         "rule_id",

@@ -45,7 +45,7 @@ def incremental_results(*cutoffs: str | None) -> str:
 RUN_CATALOG_INCREMENTAL = incremental_results(*MONTHLY, None)
 
 
-def _ledger(checks: str) -> str:
+def ledger(checks: str) -> str:
     """An episode is a stretch of failing checks of one record, ended by the next passing one."""
     return f"""
     WITH numbered AS (
@@ -63,9 +63,9 @@ def _ledger(checks: str) -> str:
     FROM numbered GROUP BY rule_id, record_id, episode HAVING bool_or(failed)"""
 
 
-LEDGER_INCREMENTAL = _ledger(incremental_verdicts(MONTHLY, ("contact", "recurring_donation")))
+LEDGER_INCREMENTAL = ledger(incremental_verdicts(MONTHLY, ("contact", "recurring_donation")))
 
-LEDGER_FULL_SCAN = _ledger(f"""(
+LEDGER_FULL_SCAN = ledger(f"""(
     WITH found AS MATERIALIZED (
         FROM {per_run(lambda cutoff: verdicts(cutoff, ("item_allocation",)), MONTHLY)} WHERE failed)
     SELECT rule_id, record_id, run_no, cell, etl_run_id, failed IS TRUE AS failed

@@ -164,6 +164,13 @@ def built_in_rules(objects: Sequence[str] = OBJECTS) -> str:
         WHERE r.is_active AND {word("r.check_type", *kinds)})"""
 
 
+CELL_FAILS = f"""
+    CASE kind WHEN 'not_null' THEN {blank("cell")}
+              WHEN 'valid_record_id' THEN {malformed("cell")}
+              WHEN 'valid_datetime' THEN {unreadable(time, "cell")}
+              ELSE {unreadable(token, "cell")} END"""
+
+
 def verdicts(cutoff: str | None = None, objects: Sequence[str] = OBJECTS) -> str:
     """One row per runnable rule and current row, with ``failed``."""
 
@@ -172,10 +179,7 @@ def verdicts(cutoff: str | None = None, objects: Sequence[str] = OBJECTS) -> str
         return cells(rows, "record_id", "version", "etl_run_id")
 
     return f"""(
-        SELECT *, CASE kind WHEN 'not_null' THEN {blank("cell")}
-                            WHEN 'valid_record_id' THEN {malformed("cell")}
-                            WHEN 'valid_datetime' THEN {unreadable(time, "cell")}
-                            ELSE {unreadable(token, "cell")} END AS failed
+        SELECT *, {CELL_FAILS} AS failed
         FROM {built_in_rules(objects)}
         JOIN {per_object(values, objects)} USING (object_name, column_name))"""
 

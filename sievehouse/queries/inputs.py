@@ -42,9 +42,7 @@ class CrmFolder(TableFolder):
     """Raw histories together with ``rule_catalog`` and ``field_mapping``."""
 
     def current(self, object_name: str, cutoff: datetime | None = None) -> DataFrame:
-        """An object's current rows as of a cutoff; none if the object has no table."""
-        if object_name not in self.objects:
-            return local_frame(self.spark, [], f"{KEY} string, {VERSION} bigint")
+        """An object's current rows among those extracted before a cutoff."""
         return current(known_at(self.raw(object_name), cutoff))
 
     def rules(self, *objects: str, types: Collection[str] = BUILT_IN) -> dict[str, list[Rule]]:
@@ -66,9 +64,11 @@ class CrmFolder(TableFolder):
 
     def check_current(self, rules: Mapping[str, Sequence[Rule]]) -> Verdicts:
         """Apply rules to all current rows of their objects, without storing anything."""
-        each = in_parallel(
-            self.spark, lambda name: evaluate(self.current(name), rules[name], AUGUST, self), rules
-        )
+
+        def check(name: str) -> Verdicts:
+            return evaluate(self._rows_to_check(name), rules[name], AUGUST, self)
+
+        each = in_parallel(self.spark, check, rules)
         failures = [local_frame(self.spark, [], FAILURES), *(v.failures for v in each)]
         return Verdicts([result for v in each for result in v.results], union_all(failures))
 
@@ -82,7 +82,8 @@ class CrmFolder(TableFolder):
         """Hand ``work`` each object's checker and its current rows as of a cutoff."""
 
         def for_object(name: str) -> Result:
-            return work(Checker(warehouse, name, rules[name], self), self.current(name, cutoff))
+            checker = Checker(warehouse, name, rules[name], self)
+            return work(checker, self._rows_to_check(name, cutoff))
 
         return in_parallel(self.spark, for_object, rules)
 
@@ -93,3 +94,9 @@ class CrmFolder(TableFolder):
         for cutoff in cutoffs:
             run = run_after(warehouse, cutoff)
             self.for_each_checker(warehouse, rules, partial(Checker.incremental, run=run), cutoff)
+
+    def _rows_to_check(self, object_name: str, cutoff: datetime | None = None) -> DataFrame:
+        """The catalog may name objects that have no table. Their rules still get a result."""
+        if object_name in self.objects:
+            return self.current(object_name, cutoff)
+        return local_frame(self.spark, [], f"{KEY} string, {VERSION} bigint")

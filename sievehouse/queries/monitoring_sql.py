@@ -1,11 +1,14 @@
 """The scorecards, gates and audits in DuckDB SQL."""
 
-from sievehouse.queries.catalog_runs_sql import RUN_CATALOG_FULL, incremental_results
+from sievehouse.queries.catalog_runs_sql import RUN_CATALOG_FULL, incremental_results, ledger
 from sievehouse.queries.common_sql import (
+    CELL_FAILS,
     JULY,
     JUNE,
+    MONTHLY,
     blank,
     built_in_rules,
+    cells,
     columns,
     current,
     history,
@@ -109,6 +112,37 @@ SELECT rule_id, o.object_name, o.check_name, o.severity, count(*) AS open_except
        {tally("failed IS NULL")} AS stale_exceptions
 FROM open_entries o LEFT JOIN {_FAILURES} USING (rule_id, record_id) GROUP BY ALL"""
 
+EXCEPTION_AGEING = f"""
+SELECT object_name, upper({trim("c.severity")}) AS severity,
+       {tally("resolved_at IS NULL")} AS open_exceptions,
+       {tally("resolved_at IS NULL AND first_detected_at < TIMESTAMP '2026-07-03'")}
+           AS overdue_exceptions,
+       min(first_detected_at) FILTER (resolved_at IS NULL) AS oldest_open_at,
+       count(resolved_at) AS resolved_exceptions,
+       {percent("sum(resolved_at::DATE - first_detected_at::DATE)", "100 * count(resolved_at)", 1, 9)}
+           AS mean_days_to_resolve
+FROM ({ledger(incremental_verdicts(MONTHLY))}) JOIN rule_catalog c USING (rule_id) GROUP BY 1, 2"""
+
+
+def _landed_cells(name: str) -> str:
+    week = f"date_trunc('week', {utc('_etl_extracted_at_utc')})::DATE"
+    return cells(f"(SELECT {week} AS week, * FROM raw_{name})", "week")
+
+
+FAILURE_SPIKES = f"""
+WITH weeks AS (
+    SELECT object_name, rule_id, check_name, week, count(*) AS rows_landed,
+           {tally(CELL_FAILS)} AS failed_rows
+    FROM {built_in_rules()} JOIN {per_object(_landed_cells)} USING (object_name, column_name)
+    GROUP BY ALL)
+SELECT *, {percent("failed_rows", "rows_landed")} AS failure_pct,
+       failed_rows >= 5 AND (
+           failed_rows * sum(rows_landed) OVER others > 2 * rows_landed * sum(failed_rows) OVER others
+       ) IS TRUE AS is_spike
+FROM weeks
+WINDOW others AS (
+    PARTITION BY rule_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)"""
+
 RULE_PROGRESS = f"""
 WITH placed AS (
     SELECT *, rank() OVER (PARTITION BY rule_id ORDER BY version NULLS FIRST) <= 100000 AS taken

@@ -11,7 +11,10 @@ from sievehouse.operators import analysis, mapping, profiling
 from sievehouse.operators.latest import is_deleted
 from sievehouse.plans import audits
 from sievehouse.queries.inputs import CrmFolder
+from sievehouse.sources import catalog
+from sievehouse.sources.frames import local_frame
 from sievehouse.sources.warehouse import Warehouse
+from sievehouse.specs import KEY, VERSION
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +47,20 @@ def profile_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_findings(profiling.typed_profile(CrmFolder(spark, data_dir).all_raw()))
 
 
+def suggest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Built-in rules that the catalog lacks although at least 95% of the current rows meet them."""
+    tables = CrmFolder(spark, data_dir)
+    rules, raw_tables = tables.rules(*tables.objects), tables.all_raw()
+    staged = {name: tables.current(name).drop(KEY, VERSION) for name in raw_tables}
+    in_catalog = [
+        {"object_name": name, "column_name": column, "check_type": check_type}
+        for name, raw in raw_tables.items()
+        for column, check_type in catalog.covered(rules[name], raw.columns)
+    ]
+    known = local_frame(spark, in_catalog, "object_name string, column_name string, check_type string")
+    return profiling.candidate_rules(profiling.typed_profile(staged)).join(known, known.columns, "left_anti")
+
+
 def value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of each pick-list field with their counts, as a basis for approving lists."""
     tables = CrmFolder(spark, data_dir)

@@ -5,6 +5,7 @@ from sievehouse.queries.common_sql import (
     OBJECTS,
     amount,
     blank,
+    built_in_rules,
     cells,
     columns,
     current,
@@ -29,9 +30,9 @@ _FILL = f"""
 _LENGTHS = f"min({_UTF16_LENGTH}) AS min_length, max({_UTF16_LENGTH}) AS max_length"
 
 
-def _all_cells(objects=OBJECTS) -> str:
+def _all_cells(objects=OBJECTS, rows="raw_{}".format) -> str:
     """Every cell, and for the columns of an empty table one row whose ``is_cell`` is null."""
-    stored = per_object(lambda name: f"SELECT true AS is_cell, * {cells(f'raw_{name}')}", objects)
+    stored = per_object(lambda name: f"SELECT true AS is_cell, * {cells(rows(name))}", objects)
     return f"{columns(objects)} LEFT JOIN {stored} USING (object_name, column_name)"
 
 
@@ -60,7 +61,7 @@ SELECT object_name, column_name, {_FILL},
 FROM {_all_cells()} WHERE {_BUSINESS} GROUP BY object_name, column_name"""
 
 
-def _typed_profile(objects=OBJECTS) -> str:
+def _typed_profile(all_cells: str) -> str:
     double = typed("cell", DECIMAL + r"([eE][+-]?\d+)?", "DOUBLE")
     return f"""(
     WITH kinds AS (
@@ -72,7 +73,7 @@ def _typed_profile(objects=OBJECTS) -> str:
                 THEN 'number'
             WHEN regexp_matches(column_name, '^is|flag|active|deleted|enabled') THEN 'boolean'
             ELSE 'text' END AS kind
-        FROM {_all_cells(objects)} WHERE {_BUSINESS}),
+        FROM {all_cells} WHERE {_BUSINESS}),
     parsed AS (
         SELECT *, CASE WHEN kind = 'number' AND isfinite({double}) THEN {double} END AS number,
                CASE WHEN kind = 'date' THEN {time("cell")} END AS moment,
@@ -90,7 +91,8 @@ def _typed_profile(objects=OBJECTS) -> str:
     FROM parsed GROUP BY object_name, column_name, kind)"""
 
 
-TYPED_PROFILE = f"SELECT * EXCLUDE (object_name) FROM {_typed_profile(['recurring_donation'])}"
+TYPED_PROFILE = f"""
+SELECT * EXCLUDE (object_name) FROM {_typed_profile(_all_cells(["recurring_donation"]))}"""
 
 PROFILE_FINDINGS = f"""
 SELECT object_name, column_name, kind, invalid_count, negative_count,
@@ -101,7 +103,28 @@ SELECT object_name, column_name, kind, invalid_count, negative_count,
             WHEN negative_count > 0 THEN 'NEGATIVE_VALUES' END AS finding,
        CASE finding WHEN 'REVIEW_COMPLETENESS' THEN 'Medium' WHEN 'NEGATIVE_VALUES' THEN 'Review'
             ELSE 'High' END AS severity
-FROM {_typed_profile()} WHERE finding IS NOT NULL"""
+FROM {_typed_profile(_all_cells())} WHERE finding IS NOT NULL"""
+
+_CURRENT_CELLS = _all_cells(rows=current)
+
+SUGGEST_RULES = f"""
+WITH profile AS MATERIALIZED {_typed_profile(_CURRENT_CELLS)},
+candidates AS (
+    SELECT object_name, column_name, 'NOT_NULL' AS check_type,
+           null_count + blank_count + populated_count AS rows_judged,
+           null_count + blank_count AS would_fail
+    FROM profile
+    UNION ALL
+    SELECT object_name, column_name,
+           CASE kind WHEN 'id' THEN 'VALID_RECORD_ID' WHEN 'date' THEN 'VALID_DATETIME'
+                ELSE 'VALID_BOOLEAN' END,
+           populated_count, invalid_count
+    FROM profile WHERE kind IN ('id', 'date', 'boolean'))
+SELECT *, {percent("rows_judged - would_fail", "rows_judged")} AS pass_percentage
+FROM candidates
+ANTI JOIN (SELECT *, upper(kind) AS check_type FROM {built_in_rules()})
+USING (object_name, column_name, check_type)
+WHERE pass_percentage >= 95"""
 
 _LISTED = {
     "campaign": "status, currencyisocode, region__c",

@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sievehouse.crm import allocations, contacts, donations, sponsorships
 from sievehouse.functions.sql import micros, named
+from sievehouse.functions.text import is_word
 from sievehouse.operators import history
-from sievehouse.operators.ingest import deliveries, known_at
+from sievehouse.operators.ingest import check_load, deliveries, known_at
 from sievehouse.plans.staging import ArrivalStaging, Staging
 from sievehouse.queries.inputs import JULY, JUNE, MONTHLY_CUTOFFS, CrmFolder
-from sievehouse.sources.frames import local_frame, union_objects
+from sievehouse.sources.frames import configuration_rows, local_frame, union_objects
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import KEY, LOAD_RUN, STAGED_RUN
 
 CURATED_CONTACT_COLUMNS = ("name", "email", "mailingpostalcode", "external_id__c", "systemmodstamp")
 
+_LOAD_CHECKS = """
+    object_name string, rows_loaded bigint, expected_rows bigint, count_warning boolean,
+    null_ids bigint, duplicate_ids bigint
+"""
+
 
 def stage_latest_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the largest history to one live row per record, verify it and publish it."""
@@ -84,6 +90,26 @@ def changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def high_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each object's highest version, from which incremental extraction can take over."""
+    raw_tables = CrmFolder(spark, data_dir).all_raw()
+    return union_objects({name: history.high_watermark(raw) for name, raw in raw_tables.items()})
+
+
+def load_verify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw table against the rows that its loads reported, with its null and repeated ids."""
+    tables = CrmFolder(spark, data_dir)
+    loads = tables["etl_run_log"].where(f"NOT {is_word('load_type', 'Refresh')}")
+    reported = dict(configuration_rows(loads.groupBy("object_name").sum("rows_loaded")))
+
+    def verify(name: str) -> dict:
+        check, expected = check_load(tables.raw(name)), reported.get(name) or 0
+        warning = check.is_far_from(expected)
+        return {"object_name": name, "expected_rows": expected, "count_warning": warning} | vars(check)
+
+    return local_frame(spark, in_parallel(spark, verify, tables.objects), _LOAD_CHECKS)
+
+
 def duplicate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much repetition staging removes from each raw table."""
     raw_tables = CrmFolder(spark, data_dir).all_raw()

@@ -80,6 +80,27 @@ CHANGED_KEYS = "SELECT * FROM " + per_object(
         WHERE version > TIMESTAMP '{JULY}' GROUP BY ALL) USING (record_id)"""
 )
 
+HIGH_WATERMARK = "SELECT * FROM " + per_object(
+    lambda name: f"SELECT max(version) AS cursor_at FROM {history(name)}"
+)
+
+_LOAD_COUNTS = per_object(
+    lambda name: f"""
+    SELECT count(*) AS rows_loaded, (
+               SELECT coalesce(sum(l.rows_loaded), 0)::BIGINT FROM etl_run_log l
+               WHERE l.object_name = '{name}' AND NOT {word("load_type", "refresh")}) AS expected_rows,
+           {tally("id IS NULL")} AS null_ids,
+           (SELECT count(*) FROM (SELECT id FROM raw_{name} GROUP BY id HAVING count(*) > 1))
+               AS duplicate_ids
+    FROM raw_{name}"""
+)
+
+LOAD_VERIFY = f"""
+SELECT object_name, rows_loaded, expected_rows,
+       expected_rows > 0 AND 20 * abs(rows_loaded - expected_rows) > expected_rows AS count_warning,
+       null_ids, duplicate_ids
+FROM {_LOAD_COUNTS}"""
+
 DUPLICATE_SUMMARY = "SELECT * FROM " + per_object(
     lambda name: f"""
     SELECT coalesce(sum(n), 0)::BIGINT AS live_rows, count(*) AS distinct_keys,

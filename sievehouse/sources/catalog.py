@@ -56,7 +56,19 @@ def resolve_rules(
     return dict(rules)
 
 
-def _resolve(row: Row, raw: DataFrame | None, glossary: Glossary) -> Check | QueryCheck | BrokenCheck:
+def covered(rules: Iterable[Rule], columns: Iterable[str]) -> list[tuple[str, str]]:
+    """The (column, built-in type) pairs that one object's rules already check."""
+    made = {rule.check for rule in rules}
+    return [(name, kind) for name in columns for kind in BUILT_IN if _built_in(kind, name) in made]
+
+
+def _built_in(check_type: str, column: str) -> Check:
+    return BUILT_IN[check_type](f"CAST({quoted(column)} AS STRING)")
+
+
+def _resolve(
+    row: Row, raw: DataFrame | None, glossary: Glossary
+) -> Check | QueryCheck | BrokenCheck:
     check_type = row.check_type.strip(" ").upper()
     if raw is None:
         return BrokenCheck(f"{row.object_name} has no raw table")
@@ -66,4 +78,4 @@ def _resolve(row: Row, raw: DataFrame | None, glossary: Glossary) -> Check | Que
     column = {name.lower(): name for name in raw.columns}.get(wanted.strip(" ").lower())
     if column is None:
         return BrokenCheck(f"{row.object_name} has no column {wanted!r} and no mapping for it")
-    return BUILT_IN[check_type](f"CAST({quoted(column)} AS STRING)")
+    return _built_in(check_type, column)

@@ -71,7 +71,10 @@ class TableFolder(InputTables):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = str(folder).rstrip("/")
         entries = FileSystem(spark, self._folder).names(self._folder)
-        super().__init__(spark, [e.removesuffix(_SUFFIX) for e in entries if e.endswith(_SUFFIX)])
+        names = [entry.removesuffix(_SUFFIX) for entry in entries if entry.endswith(_SUFFIX)]
+        if not names:
+            raise FileNotFoundError(f"there are no Parquet tables in {self._folder}")
+        super().__init__(spark, names)
 
     def _open(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self._folder}/{name}{_SUFFIX}")

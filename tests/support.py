@@ -15,11 +15,26 @@ from sievehouse.session import build_session
 from sievehouse.sources.frames import local_frame
 
 TEST_SETTINGS = {
-    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.memory": "6g",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
 }
+CAMPAIGN_COLUMNS = (
+    "name",
+    "status",
+    "currencyisocode",
+    "isactive",
+    "startdate",
+    "enddate",
+    "amountwonopportunities",
+    "amountallopportunities",
+)
+
+
+class PowerCut(BaseException):
+    """Ends a job the way a killed process does: no handler of the job gets to see it."""
 
 
 def local_session() -> SparkSession:

@@ -5,12 +5,12 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sievehouse.crm.objects import RULE_PACKS, object_plans
+from sievehouse.crm.objects import CLEAN_SPECS, RULE_PACKS, object_plans
 from sievehouse.functions.sql import literal
 from sievehouse.operators import reports
 from sievehouse.operators.rules import ERROR, Rule, select_rules
@@ -32,6 +32,7 @@ from sievehouse.sources import catalog
 from sievehouse.sources.folder import InputTables, LandedTables, TableFolder
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import Run
+from sievehouse.streaming.jobs import raw_stream, stream_refinement
 
 _QUERY_MODULES = (
     catalog_runs,
@@ -84,7 +85,7 @@ class _Commands:
         tables = self._tables()
         outcomes = refresh(
             self._warehouse,
-            object_plans(tables.objects, self._rules(tables)),
+            object_plans(tables.objects, self._rules(tables.all_raw())),
             self._run(),
             tables=tables,
             only=self._options.object,
@@ -94,11 +95,27 @@ class _Commands:
         print(*outcomes, sep="\n")
         return not any(outcome.error for outcome in outcomes)
 
+    def stream(self) -> bool:
+        """Stage, check and clean one object as Parquet files of raw rows appear in INBOX."""
+        options, tables = self._options, self._tables()
+        schema = self._spark.read.option("recursiveFileLookup", "true").parquet(options.inbox).schema
+        rows = raw_stream(self._spark, options.inbox, schema, options.files_per_batch)
+        stream_refinement(
+            self._warehouse,
+            options.object,
+            rows,
+            rules=self._rules({options.object: rows}).get(options.object, ()),
+            tables=tables,
+            clean=CLEAN_SPECS.get(options.object),
+            every=options.every,
+        ).awaitTermination()
+        return True
+
     def check(self) -> bool:
         """Run the rules over the stored staging tables: all, one object's, or one rule."""
         options, tables, run = self._options, self._tables(), self._run()
         staged_objects = self._warehouse.names("staging")
-        rules = {name: own for name, own in self._rules(tables).items() if name in staged_objects}
+        rules = {name: own for name, own in self._rules(tables.all_raw()).items() if name in staged_objects}
         results = []
         for name, chosen in select_rules(rules, options.object, options.rule).items():
             checker = checking.Checker(self._warehouse, name, chosen, tables, exception_cap=options.cap)
@@ -112,13 +129,14 @@ class _Commands:
 
     def reset_rule(self) -> bool:
         """Make a rule rescan every record in its next run."""
-        for name, rules in select_rules(self._rules(self._tables()), rule_id=self._options.rule).items():
-            checking.Checker(self._warehouse, name, rules).reset(self._options.rule)
+        rule_id = self._options.rule
+        for name, rules in select_rules(self._rules(self._tables().all_raw()), None, rule_id).items():
+            checking.Checker(self._warehouse, name, rules).reset(rule_id)
         return True
 
     def smoke(self) -> bool:
         """Assert the invariants of the stored tables."""
-        rules = self._rules(self._tables())
+        rules = self._rules(self._tables().all_raw())
         gated = [name for name, own in rules.items() if any(rule.is_critical for rule in own)]
         report = audits.smoke_tests(self._warehouse, gated)
         _show(report.tests)
@@ -152,15 +170,15 @@ class _Commands:
         folder = self._options.tables
         return TableFolder(self._spark, folder) if folder else LandedTables(self._warehouse)
 
-    def _rules(self, tables: InputTables) -> dict[str, list[Rule]]:
+    def _rules(self, raw_tables: Mapping[str, DataFrame]) -> dict[str, list[Rule]]:
         if not self._options.catalog:
-            packs = {name: RULE_PACKS[name] for name in tables.objects if name in RULE_PACKS}
+            packs = {name: RULE_PACKS[name] for name in raw_tables if name in RULE_PACKS}
             return {name: checking.register_rules(self._warehouse, packs[name]) for name in packs}
         settings = TableFolder(self._spark, self._options.catalog)
         glossary = settings.get("field_mapping")
         return catalog.resolve_rules(
             catalog.active_entries(settings["rule_catalog"]),
-            tables.all_raw(),
+            raw_tables,
             None if glossary is None else catalog.confirmed_mappings(glossary),
         )
 
@@ -198,6 +216,12 @@ def _parser() -> argparse.ArgumentParser:
     option("--restage", action="store_true", help="rebuild staging, which picks up late rows")
     option("--full-rebuild", action="store_true", help="ignore every cursor")
 
+    option = add(_Commands.stream, stored, ruled)
+    option("object")
+    option("inbox")
+    option("--every", help="keep running, for example every '5 minutes'; default: catch up and stop")
+    option("--files-per-batch", type=int)
+
     option = add(_Commands.check, stored, resumable, ruled)
     option("--object")
     option("--rule", type=int)

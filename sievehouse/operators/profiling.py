@@ -23,7 +23,7 @@ from sievehouse.functions.sql import (
     percentage,
     quoted,
 )
-from sievehouse.functions.text import as_boolean, blank, malformed_id, trimmed, utf16_length
+from sievehouse.functions.text import as_boolean, blank, malformed_id, utf16_length
 from sievehouse.functions.times import as_time
 from sievehouse.operators.sampling import sample_rows
 from sievehouse.session import in_parallel
@@ -100,7 +100,7 @@ class _Cells:
 
     def with_content(self) -> DataFrame:
         """Adds ``content``, the trimmed value if there is any, and its ``size``."""
-        rows = self.rows.withColumns(computed(content=trimmed("value")))
+        rows = self.rows.withColumns(computed(content="nullif(trim(value), '')"))
         return rows.withColumns(computed(size=utf16_length("content")))
 
     def label(self, measures: DataFrame, counts: Sequence[str]) -> DataFrame:

@@ -15,6 +15,9 @@ from sievehouse.specs import KEY
 ROWS_PER_RANGE = 1_000_000
 _SLICES = 256
 
+# Thirteen bits at a time, so no histogram has more than 8192 bars.
+_HISTOGRAM_SHIFTS = (52, 39, 26, 13, 0)
+
 Ordering = Sequence[Column | str]
 
 
@@ -57,5 +60,25 @@ def rank_within(rows: DataFrame, group: Sequence[str], order: Ordering, rank: st
     )
 
 
+def nth_smallest(rows: DataFrame, column: str, n: int, size: int) -> int | None:
+    """The ``n``-th smallest value of a bigint column, nulls first, among at most ``size`` rows.
+
+    Histograms of ever more leading bits narrow the search until few enough rows are left to sort.
+    """
+    values = rows.select(column)
+    for shift in _HISTOGRAM_SHIFTS:
+        if size <= ROWS_PER_RANGE:
+            break
+        histogram = values.groupBy(F.shiftright(column, shift)).count().collect()
+        for bucket, size in sorted(histogram, key=lambda bar: (bar[0] is not None, bar[0])):
+            if n <= size:
+                break
+            n -= size
+        if bucket is None or shift == 0:
+            return bucket
+        values = values.where(F.col(column).between(bucket << shift, ((bucket + 1) << shift) - 1))
+    return values.orderBy(column).limit(n).agg(F.max(column)).first()[0]
+
+
 def _numbered(rows: DataFrame, group: Sequence[str], order: Ordering, rank: str) -> DataFrame:
     return rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))

@@ -129,5 +129,4 @@ def record_field_profile(
 def _append(warehouse: Warehouse, name: str, rows: DataFrame, run: Run) -> DataFrame:
     table = warehouse.table(f"audits/{name}")
     table.append(rows.withColumns(computed(run_id=literal(run.id), run_at=literal(run.at))), run)
-    this_run = table.read(after_run=run.id - 1).where(f"run_id = {run.id}")
-    return this_run.drop("run_id", "run_at")
+    return table.read(run=run).drop("run_id", "run_at")

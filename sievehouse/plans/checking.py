@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sievehouse.functions.sql import all_of, among, computed, named, percentage
+from sievehouse.functions.sql import all_of, among, computed, percentage
 from sievehouse.operators import ledger
+from sievehouse.operators.backlog import Backlog, oldest
 from sievehouse.operators.checks import Tables
 from sievehouse.operators.joins import STORED
 from sievehouse.operators.latest import above, after_cursor, current
@@ -20,15 +18,14 @@ from sievehouse.operators.reports import BATCHED, CAUGHT_UP
 from sievehouse.operators.rules import ERROR, FAIL, Rule, RuleResult, Verdicts, evaluate
 from sievehouse.operators.sampling import Sample
 from sievehouse.sources.frames import local_frame, union_all
-from sievehouse.sources.scratch import written
+from sievehouse.sources.scratch import checkpointed
 from sievehouse.sources.tables import Table, as_changes
 from sievehouse.sources.warehouse import Warehouse
-from sievehouse.specs import VERSION, Run
+from sievehouse.specs import DEFAULT_SPEC, VERSION, Run, TableSpec
 
 FULL, INCREMENTAL, CHANGES, SAMPLE = "FULL", "INCREMENTAL", "CHANGES", "SAMPLE"
 BATCH_ROWS = 100_000
 
-_MAX_BACKLOG_RANGES = 10_000
 _OUTCOME = """
     rule_id bigint, object_name string, check_name string, severity string, rows_checked bigint,
     failed_count bigint, etl_run_id bigint, check_status string, message string
@@ -102,11 +99,13 @@ class Checker:
         tables: Tables | None = None,
         *,
         exception_cap: int | None = None,
+        spec: TableSpec = DEFAULT_SPEC,
     ) -> None:
         self._warehouse = warehouse
         self._rules = list(rules)
         self._tables = tables
         self._exception_cap = exception_cap
+        self._spec = spec
         self._ledger = _ledger_table(warehouse, object_name)
         self._states = warehouse.document(f"rules/{object_name}")
 
@@ -128,7 +127,9 @@ class Checker:
         self._save({rule_id: RuleState(state.signature, run_count=state.run_count)})
 
     def exceptions(self) -> DataFrame:
-        return _entries(self._warehouse, self._ledger)
+        if self._ledger.exists:
+            return self._ledger.read()
+        return local_frame(self._warehouse.spark, [], ledger.ENTRIES)
 
     def open_critical(self) -> DataFrame:
         return self.exceptions().where(all_of(ledger.IS_OPEN, self._is_critical))
@@ -144,11 +145,9 @@ class Checker:
 
     def rows_waiting(self, raw: DataFrame) -> int | None:
         """The current rows of a history past the cursor of the rule that is furthest behind."""
-        states = self.states()
-        cursors = [states[rule.rule_id].cursor_at for rule in self._rules if not rule.is_broken]
-        if not cursors:
+        if all(rule.is_broken for rule in self._rules):
             return None
-        return current(after_cursor(raw, None if None in cursors else min(cursors))).count()
+        return self._past_lowest_cursor(raw).count()
 
     def completed_checks(self) -> set[str]:
         """The names of the rules whose last run got through all their rows."""
@@ -174,26 +173,33 @@ class Checker:
         for unchecked, sharing in _by_backlog(rules, states).items():
             scope = unchecked
             if batch_rows:
-                backlog = staged.where(unchecked)
-                size = backlog.count()
-                waiting |= {rule.rule_id: size for rule in sharing}
-                if size > batch_rows:
-                    scope = all_of(unchecked, _oldest(backlog, batch_rows))
+                versions = checkpointed(staged.where(unchecked).select(VERSION))
+                waiting |= {rule.rule_id: versions.count for rule in sharing}
+                scope = all_of(unchecked, oldest(versions.rows, batch_rows, versions.count))
             scopes |= {rule.rule_id: scope for rule in sharing}
         verdicts = evaluate(staged, rules, run.at, self._tables, scopes=scopes)
         return self._commit(verdicts, states, scopes, run, INCREMENTAL, waiting)
 
+    def follow_history(self, raw: DataFrame, run: Run) -> list[RuleResult]:
+        """An incremental run straight on a raw history. Only rows past a cursor are staged for it."""
+        rules, states = self._due(run)
+        scopes = {rule.rule_id: states[rule.rule_id].unchecked for rule in rules if not rule.is_broken}
+        staged, recent = current(raw, self._spec), self._past_lowest_cursor(raw)
+        verdicts = evaluate(staged, rules, run.at, self._tables, scopes=scopes, batch=recent)
+        return self._commit(verdicts, states, scopes, run, INCREMENTAL)
+
     def drain(
         self, staged: DataFrame, batch_rows: int = BATCH_ROWS, at: datetime | None = None
     ) -> None:
         """Run batches, each stored as a run of its own, until every rule has caught up."""
         for unchecked, rules in _by_backlog(self._rules, self.states()).items():
-            backlog = _Backlog(staged.where(unchecked), batch_rows)
+            backlog = Backlog(staged.where(unchecked))
             done = 0
             while rules and done < backlog.size:
                 run, states = self._warehouse.new_run(at), self.states()
                 ids = [rule.rule_id for rule in rules]
-                scopes = dict.fromkeys(ids, backlog.next_batch(states[ids[0]].unchecked, done))
+                scope = backlog.next_batch(states[ids[0]].unchecked, done, batch_rows)
+                scopes = dict.fromkeys(ids, scope)
                 verdicts = evaluate(
                     staged, rules, run.at, self._tables, scopes=scopes, batch=backlog.rows
                 )
@@ -219,6 +225,12 @@ class Checker:
     def _is_critical(self) -> str:
         return among("rule_id", (rule.rule_id for rule in self._rules if rule.is_critical))
 
+    def _past_lowest_cursor(self, raw: DataFrame) -> DataFrame:
+        states = self.states()
+        cursors = [states[rule.rule_id].cursor_at for rule in self._rules if not rule.is_broken]
+        lowest = None if None in cursors else min(cursors, default=None)
+        return current(after_cursor(raw, lowest, self._spec), self._spec)
+
     def _due(self, run: Run) -> tuple[list[Rule], dict[int, RuleState]]:
         """The rules that have not completed this run yet."""
         states = self.states()
@@ -275,38 +287,6 @@ class Checker:
         self._states.save(self._states.load() | changed)
 
 
-class _Backlog:
-    """Unchecked rows, written once in version order so that a batch reads only its own range."""
-
-    def __init__(self, rows: DataFrame, batch_rows: int) -> None:
-        self.size = rows.count()
-        self._batch_rows = batch_rows
-        ranges = min(max(1, math.ceil(self.size / max(batch_rows, BATCH_ROWS))), _MAX_BACKLOG_RANGES)
-        ordered = rows.repartitionByRange(ranges, VERSION).sortWithinPartitions(VERSION)
-        self.rows = written(ordered.withColumn("_range", F.spark_partition_id())).rows
-        per_range = self.rows.groupBy("_range").agg(*named(n="count(*)", high=f"max({VERSION})"))
-        summary = sorted(per_range.collect())
-        self._reach = list(zip(accumulate(r.n for r in summary), (r.high for r in summary)))
-
-    def next_batch(self, unchecked: str, done: int) -> str:
-        wanted = done + self._batch_rows
-        if wanted >= self.size:
-            return unchecked
-        horizon = next(high for rows, high in self._reach if rows >= wanted)
-        nearby = self.rows.where(all_of(unchecked, _up_to(horizon)))
-        return all_of(unchecked, _oldest(nearby, self._batch_rows))
-
-
-def _oldest(rows: DataFrame, count: int) -> str:
-    """The oldest ``count`` rows and their ties, as a condition. Unparsed versions come first."""
-    versions = rows.select(VERSION).orderBy(VERSION).limit(count)
-    return _up_to(versions.agg(F.max(VERSION)).first()[0])
-
-
-def _up_to(version: int | None) -> str:
-    return f"{VERSION} IS NULL" + ("" if version is None else f" OR {VERSION} <= {version}")
-
-
 def _by_backlog(rules: Sequence[Rule], states: Mapping[int, RuleState]) -> dict[str, list[Rule]]:
     """The rules that can run, grouped by the condition that their unchecked rows meet."""
     groups: dict[str, list[Rule]] = {}
@@ -361,10 +341,6 @@ def _ledger_table(warehouse: Warehouse, object_name: str) -> Table:
     return warehouse.table(f"exceptions/{object_name}", ledger.ENTRY_KEY)
 
 
-def _entries(warehouse: Warehouse, table: Table) -> DataFrame:
-    return table.read() if table.exists else local_frame(warehouse.spark, [], ledger.ENTRIES)
-
-
 def _outcome(result: RuleResult) -> dict:
     return {
         "rule_id": result.rule.rule_id,

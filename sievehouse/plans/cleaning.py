@@ -158,15 +158,16 @@ class CleanLayer:
         rebuild = full_rebuild or not self.exists
         cursor = None if rebuild else before.cursor
         changes = _changes_since(staged, cursor, self._position)
-        if hold is not None or before.held_version or sync_deletes:
-            leaving = [] if hold is None else [hold.select(KEY)]
-            if sync_deletes and not rebuild:
-                leaving.append(self.read().select(KEY).join(staged, KEY, "left_anti"))
+        leaving = []
+        if hold is not None:
+            self._held.replace(hold, run)
+            leaving.append(self.held().select(KEY))
+        if sync_deletes and not rebuild:
+            leaving.append(self.read().select(KEY).join(staged, KEY, "left_anti"))
+        if leaving or before.held_version:
             changes = self._with_exits_and_releases(changes, staged, cursor, before, leaving)
         merged = self._write(changes, run, rebuild)
         self.alerts.sync(changes, run, complete=rebuild)
-        if hold is not None:
-            self._held.replace(hold, run)
         held_version = 0 if hold is None else self._held.version
         state = CleanState(run.id, changes.measures["cursor"], merged, held_version)
         self._state.save(asdict(state))

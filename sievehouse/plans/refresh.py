@@ -138,11 +138,13 @@ class _ObjectRefresh:
     def _stage(self, restage: bool) -> DataFrame:
         name = self.plan.name
         staging = Staging(self.warehouse, name, self.plan.spec)
-        state = staging.state
+        state, landed = staging.state, self.tables.raw_version(name)
         if restage or state.cursor is None:
-            staging.rebuild(self.tables.raw(name), self.this_run)
+            staging.rebuild(self.tables.raw(name), self.this_run, raw_version=landed)
         else:
-            staging.refresh(self.tables.raw_since(name, state.run_id), self.this_run)
+            # Whatever staging has already seen lies at or below its cursor.
+            unseen = self.tables.raw_since(name, state.raw_version)
+            staging.refresh(unseen, self.this_run, raw_version=landed)
         return staging.read()
 
     def _verify_staging(self, staged: DataFrame) -> tuple[int, int]:

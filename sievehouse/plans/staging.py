@@ -29,6 +29,7 @@ class StagingState:
 
     run_id: int = 0
     table_version: int = 0
+    raw_version: int = 0
     cursor: int | None = None
     changed_keys: int = 0
     rows_deleted: int = 0
@@ -55,8 +56,10 @@ class _StagingTable:
     def state(self) -> StagingState:
         return StagingState(**self._state.load())
 
-    def _save(self, before: StagingState, run: Run, **counts: int | None) -> StagingState:
-        state = StagingState(run.id, self._table.version, **counts)
+    def _save(
+        self, before: StagingState, run: Run, raw_version: int = 0, **counts: int | None
+    ) -> StagingState:
+        state = StagingState(run.id, self._table.version, raw_version, **counts)
         staged_rows = before.staged_rows + state.rows_inserted - state.rows_deleted
         state = replace(state, staged_rows=staged_rows)
         self._state.save(asdict(state))
@@ -86,29 +89,35 @@ class Staging(_StagingTable):
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def rebuild(self, raw: DataFrame, run: Run, *, verify: bool = False) -> StagingState:
+    def rebuild(
+        self, raw: DataFrame, run: Run, *, verify: bool = False, raw_version: int = 0
+    ) -> StagingState:
         """Stage a whole history. With ``verify``, repeated keys keep the table unpublished."""
         before = self.state
         if before.run_id == run.id:
             return before
         rows, observation = observed(self._newest(raw, raw, run), **_CHANGE_MEASURES)
         self._table.replace(live(rows), run, require_unique_keys if verify else None)
-        return self._save(before, run, rows_deleted=before.staged_rows, **observation.get)
+        return self._save(before, run, raw_version, rows_deleted=before.staged_rows, **observation.get)
 
-    def refresh(self, raw: DataFrame, run: Run) -> StagingState:
-        """Replace only the records that have a version past the cursor."""
+    def refresh(self, raw: DataFrame, run: Run, *, raw_version: int = 0) -> StagingState:
+        """Replace only the records that have a version past the cursor.
+
+        Unless versions are counted, ``raw`` need only hold what landed since the last run. The
+        state keeps ``raw_version`` so that the caller can tell what that is.
+        """
         before = self.state
         if before.cursor is None or before.run_id == run.id:
-            return self.rebuild(raw, run)
+            return self.rebuild(raw, run, raw_version=raw_version)
         recent = after_cursor(raw, before.cursor, self._spec)
         changes = checkpointed(self._newest(recent, raw, run), **_CHANGE_MEASURES)
         if not changes.count:
-            return self._save(before, run, cursor=before.cursor)
+            return self._save(before, run, raw_version, cursor=before.cursor)
         rows = with_stored(changes, self._table.read(version=before.table_version))
         rows = rows.where(f"{KEY} IS NOT NULL AND ({STORED} OR NOT {DELETED})")
         patch = as_changes(rows, stored=STORED, delete=DELETED).drop(STORED, DELETED)
         merged = self._table.merge(patch, run, onto=before.table_version)
-        return self._save(before, run, rows_deleted=merged.superseding, **changes.measures)
+        return self._save(before, run, raw_version, rows_deleted=merged.superseding, **changes.measures)
 
     def _newest(self, rows: DataFrame, history: DataFrame, run: Run) -> DataFrame:
         rows = newest(rows, self._spec, keyless=True)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,8 +44,7 @@ _ENTRY = (
 def run_catalog_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of every built-in rule over all current rows. Broken rules show as errors."""
     tables, warehouse = CrmFolder(spark, data_dir), Warehouse.scratch(spark)
-    scan = partial(Checker.full_scan, run=warehouse.new_run(AUGUST))
-    tables.for_each_checker(warehouse, tables.rules(), scan)
+    tables.scan_fully(warehouse, tables.rules())
     return result_history(warehouse).select(
         "rule_id",
         "object_name",
@@ -81,8 +79,7 @@ def run_catalog_incremental(
 def run_custom_sql_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the catalog's own queries report. A failing query affects no other."""
     tables, warehouse = CrmFolder(spark, data_dir), Warehouse.scratch(spark)
-    scan = partial(Checker.full_scan, run=warehouse.new_run(AUGUST))
-    tables.for_each_checker(warehouse, tables.rules(types=[CUSTOM_SQL]), scan)
+    tables.scan_fully(warehouse, tables.rules(types=[CUSTOM_SQL]))
     return all_exceptions(warehouse).select(
         "rule_id", KEY, "exception_value", "exception_details", "etl_run_id"
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
-from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
@@ -19,7 +18,7 @@ from sievehouse.sources.catalog import BUILT_IN, active_entries, confirmed_mappi
 from sievehouse.sources.folder import TableFolder
 from sievehouse.sources.frames import local_frame, union_all
 from sievehouse.sources.warehouse import Warehouse
-from sievehouse.specs import KEY, VERSION, Run
+from sievehouse.specs import Run
 
 JUNE = datetime(2026, 6, 1, tzinfo=UTC)
 JULY = datetime(2026, 7, 1, tzinfo=UTC)
@@ -30,8 +29,6 @@ AFTER_LAST_LOAD = datetime(2026, 8, 2, tzinfo=UTC)
 # What three successive runs see: the rows extracted before June, before July, and all.
 MONTHLY_CUTOFFS = (JUNE, JULY, None)
 
-Result = TypeVar("Result")
-
 
 def run_after(warehouse: Warehouse, cutoff: datetime | None) -> Run:
     """A replayed run, which starts at its cutoff or, without one, after the last load."""
@@ -66,7 +63,7 @@ class CrmFolder(TableFolder):
         """Apply rules to all current rows of their objects, without storing anything."""
 
         def check(name: str) -> Verdicts:
-            return evaluate(self._rows_to_check(name), rules[name], AUGUST, self)
+            return evaluate(current(self._history(name)), rules[name], AUGUST, self)
 
         each = in_parallel(self.spark, check, rules)
         failures = [local_frame(self.spark, [], FAILURES), *(v.failures for v in each)]
@@ -76,27 +73,31 @@ class CrmFolder(TableFolder):
         self,
         warehouse: Warehouse,
         rules: Mapping[str, Sequence[Rule]],
-        work: Callable[[Checker, DataFrame], Result],
+        work: Callable[[Checker, DataFrame], object],
         cutoff: datetime | None = None,
-    ) -> list[Result]:
-        """Hand ``work`` each object's checker and its current rows as of a cutoff."""
+    ) -> None:
+        """Hand ``work`` each object's checker and its history as of a cutoff."""
+
+        def for_object(name: str) -> None:
+            work(Checker(warehouse, name, rules[name], self), self._history(name, cutoff))
 
-        def for_object(name: str) -> Result:
-            checker = Checker(warehouse, name, rules[name], self)
-            return work(checker, self._rows_to_check(name, cutoff))
+        in_parallel(self.spark, for_object, rules)
 
-        return in_parallel(self.spark, for_object, rules)
+    def scan_fully(self, warehouse: Warehouse, rules: Mapping[str, Sequence[Rule]]) -> None:
+        """One stored run of the rules over all current rows."""
+        run = warehouse.new_run(AUGUST)
+        self.for_each_checker(warehouse, rules, lambda checker, raw: checker.full_scan(current(raw), run))
 
     def check_incrementally(
         self, warehouse: Warehouse, rules: Mapping[str, Sequence[Rule]], *cutoffs: datetime | None
     ) -> None:
-        """One incremental run of all the rules per cutoff."""
+        """One stored incremental run of the rules per cutoff."""
         for cutoff in cutoffs:
-            run = run_after(warehouse, cutoff)
-            self.for_each_checker(warehouse, rules, partial(Checker.incremental, run=run), cutoff)
+            follow = partial(Checker.follow_history, run=run_after(warehouse, cutoff))
+            self.for_each_checker(warehouse, rules, follow, cutoff)
 
-    def _rows_to_check(self, object_name: str, cutoff: datetime | None = None) -> DataFrame:
+    def _history(self, object_name: str, cutoff: datetime | None = None) -> DataFrame:
         """The catalog may name objects that have no table. Their rules still get a result."""
         if object_name in self.objects:
-            return self.current(object_name, cutoff)
-        return local_frame(self.spark, [], f"{KEY} string, {VERSION} bigint")
+            return known_at(self.raw(object_name), cutoff)
+        return local_frame(self.spark, [], "id string")

@@ -48,8 +48,9 @@ class Document:
         version = self.version if version is None else version
         return json.loads(self._files.read_text(self._file(version))) if version else {}
 
-    def save(self, value: Mapping[str, Any]) -> None:
-        self._files.create(self._file(self.version + 1), _to_json(value))
+    def save(self, value: Mapping[str, Any], version: int | None = None) -> None:
+        """Naming the new ``version`` makes the save fail if someone else got there first."""
+        self._files.create(self._file(version or self.version + 1), _to_json(value))
 
     def _file(self, version: int) -> str:
         return f"{self._folder}/{version:010d}.json"

@@ -57,8 +57,12 @@ class InputTables(Mapping[str, DataFrame]):
     def raw(self, object_name: str) -> DataFrame:
         return self[raw_name(object_name)]
 
-    def raw_since(self, object_name: str, run_id: int) -> DataFrame:
-        """At least those rows of a history that landed after a run."""
+    def raw_version(self, object_name: str) -> int:
+        """A mark that grows with every load, where the source keeps one."""
+        return 0
+
+    def raw_since(self, object_name: str, version: int) -> DataFrame:
+        """At least those rows of a history that landed after an earlier ``raw_version``."""
         return self.raw(object_name)
 
     def all_raw(self) -> dict[str, DataFrame]:
@@ -85,14 +89,18 @@ class LandedTables(InputTables):
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse = warehouse
-        landed = [name for name in warehouse.names("raw") if warehouse.raw(name).exists]
-        super().__init__(warehouse.spark, [raw_name(name) for name in landed])
+        self._versions = {name: warehouse.raw(name).version for name in warehouse.names("raw")}
+        landed = [raw_name(name) for name, version in self._versions.items() if version]
+        super().__init__(warehouse.spark, landed)
 
     def _open(self, name: str) -> DataFrame:
-        return self._warehouse.raw(name.removeprefix(RAW_PREFIX)).read()
+        return self.raw_since(name.removeprefix(RAW_PREFIX), 0)
+
+    def raw_version(self, object_name: str) -> int:
+        return self._versions.get(object_name, 0)
 
-    def raw_since(self, object_name: str, run_id: int) -> DataFrame:
-        return self._warehouse.raw(object_name).read(after_run=run_id)
+    def raw_since(self, object_name: str, version: int) -> DataFrame:
+        return self._warehouse.raw(object_name).read(version=self.raw_version(object_name), since=version)
 
 
 class TablesKnownAt(InputTables):

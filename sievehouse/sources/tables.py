@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sievehouse.functions.sql import all_of, computed, first_match, literal
+from sievehouse.functions.sql import all_of, first_match, literal
 from sievehouse.sources.control import Document
 from sievehouse.sources.files import FileSystem
 from sievehouse.sources.scratch import BROADCAST_KEYS, broadcast_if_few, written
@@ -33,6 +33,7 @@ class Part:
     """One write. ``superseding`` of its rows replace or delete a row of an earlier part."""
 
     name: str
+    version: int
     run_id: int
     rows: int
     superseding: int
@@ -46,7 +47,10 @@ def as_changes(rows: DataFrame, *, stored: str, delete: str = "false") -> DataFr
 
 
 class Table:
-    """A table that can be replaced, appended to, or merged into by ``key``. One writer at a time."""
+    """A table that can be replaced, appended to, or merged into by ``key``.
+
+    It takes one writer at a time: of two overlapping writes, the later one to finish fails.
+    """
 
     def __init__(
         self, spark: SparkSession, files: FileSystem, folder: str, key: Sequence[str] = ()
@@ -68,14 +72,17 @@ class Table:
     def parts(self, version: int | None = None) -> list[Part]:
         return [Part(**part) for part in self._listing.load(version).get("parts", [])]
 
-    def read(self, *, version: int | None = None, after_run: int | None = None) -> DataFrame:
-        """The table now or at an earlier ``version``; ``after_run`` skips older runs' parts."""
+    def read(self, *, version: int | None = None, since: int = 0, run: Run | None = None) -> DataFrame:
+        """The table now or at an earlier ``version``.
+
+        ``since`` limits it to the parts written after that version, and ``run`` to one run's.
+        """
         listing = self._listing.load(version)
         if not listing:
             raise FileNotFoundError(f"no table has been written to {self._folder}")
         schema = StructType.fromJson(listing["schema"])
         parts = [Part(**part) for part in listing["parts"]]
-        parts = [part for part in parts if after_run is None or part.run_id > after_run]
+        parts = [p for p in parts if p.version > since and (run is None or p.run_id == run.id)]
         rows = self._scan(parts, schema)
         if patches := [part for part in parts if part.superseding]:
             later = self._scan(patches, schema).where(f"{_CHANGE} <> {literal(_INSERT)}")
@@ -131,7 +138,8 @@ class Table:
         verify: Callable[[DataFrame], object] | None = None,
         note: Mapping[str, Any] | None = None,
     ) -> Part:
-        changes = changes.withColumns(computed(**{_PART: str(self.version + 1)}))
+        version = self.version + 1
+        changes = changes.withColumn(_PART, F.lit(version))
         if keep:
             self._require_same_columns(changes.schema)
         name = f"run-{run.id}-{uuid.uuid4().hex}"
@@ -142,9 +150,9 @@ class Table:
         )
         if verify:
             verify(draft.rows.drop(_CHANGE, _PART))
-        part = Part(name, run.id, draft.count, draft.measures["superseding"], dict(note or {}))
+        part = Part(name, version, run.id, draft.count, draft.measures["superseding"], dict(note or {}))
         parts = [asdict(each) for each in [*keep, part]]
-        self._listing.save({"schema": changes.schema.jsonValue(), "parts": parts})
+        self._listing.save({"schema": changes.schema.jsonValue(), "parts": parts}, version)
         return part
 
     def _require_same_columns(self, schema: StructType) -> None:

@@ -63,7 +63,7 @@ class Warehouse:
         """Give out the next run id."""
         runs = self.document("runs")
         run = Run(runs.version + 1, at or datetime.now(UTC))
-        runs.save({"at": run.at.isoformat()})
+        runs.save({"at": run.at.isoformat()}, run.id)
         return run
 
     def run(self, run_id: int) -> Run:

@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 
 from sievehouse.functions.sql import micros
-from sievehouse.operators import checks
+from sievehouse.operators import backlog, checks
 from sievehouse.operators.checks import Check, QueryCheck
 from sievehouse.operators.latest import keyed
 from sievehouse.operators.rules import CRITICAL, LOW, Rule
@@ -73,7 +73,8 @@ def test_a_cap_limits_new_entries_but_never_resolves_a_failing_record(warehouse,
     assert rows_of(capped.open_critical(), "record_id") == [rid(1), rid(3), rid(4)]
 
 
-def test_batches_take_ties_and_check_each_row_once_across_a_stop(warehouse, staged, cut_power):
+def test_batches_take_ties_and_check_each_row_once_across_a_stop(warehouse, staged, cut_power, monkeypatch):
+    monkeypatch.setattr(backlog, "ROWS_PER_RANGE", 2)
     days = ["soon", None, "", 1, 2, 2, 2, 3, 4, 5]
     rows = staged(*((n, each, None) for n, each in enumerate(days)))
     checker = Checker(warehouse, "gift", [NAMED])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from sievehouse.cli import main
 from sievehouse.plans.checking import result_history
+from sievehouse.plans.staging import ArrivalStaging
 from tests.support import data_dir, raw_table, rid, rows_of, version
 
 
@@ -35,3 +36,10 @@ def test_report(spark, tmp_path):
     out = str(tmp_path / "report")
     assert main(["report", "discrepancy_summary", "--tables", data_dir("sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() == 1
+
+
+def test_stream(spark, warehouse, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    raw_table(spark, [version(1, 1), version(1, 2), version(2, 1)]).write.parquet(inbox)
+    assert main(["stream", "gift", inbox, "--warehouse", warehouse.root]) == 0
+    assert rows_of(ArrivalStaging(warehouse, "gift").read(), "id") == [rid(1), rid(2)]

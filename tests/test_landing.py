@@ -44,7 +44,7 @@ def test_every_value_survives(spark, tmp_path, split_above_bytes):
     records.insert(200, ["long", "a line\n" * 400, "x" * 3000])
     text = io.StringIO()
     csv.writer(text, lineterminator="\n").writerows(records)
-    folder = export(tmp_path, "gift/a.csv", '﻿"id", a ,b\n' + text.getvalue())
+    folder = export(tmp_path, "gift/a.csv", '\ufeff"id", a ,b\n' + text.getvalue())
 
     table = ExportFolder(spark, folder, split_above_bytes).read("gift")
     assert table.columns == ["id", "a", "b"]

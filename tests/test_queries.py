@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import duckdb
@@ -23,9 +24,23 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, crm_dir):
+    """Small queries mostly wait for Spark's planner, so the selected ones run side by side."""
+
+    def compare(name: str) -> int:
+        return assert_matches_sql(QUERIES[name](spark, crm_dir), STATEMENTS[name], crm_dir)
+
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    names = [test.callspec.params["name"] for test in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, crm_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, crm_dir), STATEMENTS[name], crm_dir) > 0
+def test_query_matches_its_statement(comparisons, name):
+    assert comparisons[name].result() > 0
 
 
 def test_every_query_without_a_statement_has_its_own_test():

@@ -48,7 +48,8 @@ def deliver(spark):
 
 
 def test_two_versions_of_a_campaign_through_every_layer(warehouse, deliver):
-    deliver(warehouse, warehouse.new_run(), campaign(1, 10, "900"), campaign(1, 29, "1200", status="completed"))
+    versions = campaign(1, 10, "900"), campaign(1, 29, "1200", status="completed")
+    deliver(warehouse, warehouse.new_run(), *versions)
     layer = CleanLayer(warehouse, campaigns.CLEAN)
     assert rows_of(all_exceptions(warehouse), "exception_value") == ["Won=1200;All=1000"]
     assert rows_of(layer.read(), "status_clean", "currency_clean", "clean_flag") == [
@@ -130,7 +131,8 @@ def test_a_stream_catches_up_with_held_and_late_rows_across_replays(spark, wareh
     last = [campaign("bad id", 7, isdeleted="true"), campaign(3, 1), campaign(1, 2, "2000")]
     stops = ("control/newest", "control/rules", "control/clean")
     assert arrive(*last, stops=stops) == [(rid(1), "10"), (rid(2), "0")]
-    assert rows_of(all_exceptions(warehouse), "check_name", "resolved_run") == [("CAM-002", 3), ("CAM-008", 2)]
+    resolved = rows_of(all_exceptions(warehouse), "check_name", "resolved_run")
+    assert resolved == [("CAM-002", 3), ("CAM-008", 2)]
     assert result_history(warehouse).count() == 3 * len(RULES)
 
 

@@ -108,7 +108,7 @@ def test_only_a_confirmed_mapping_redirects_a_catalog_rule(spark):
 
     entries = local_frame(
         spark,
-        [entry(1, "a"), entry(2, "Town"), entry(3, " B "), entry(4, "a", "Gift"), entry(5, "a", active=False)],
+        [entry(1, "a"), entry(2, "Town"), entry(3, " B "), entry(4, "a", "Gift"), entry(5, "", active=False)],
         "rule_id int, object_name string, target_column string, is_active boolean",
     ).selectExpr("*", "' not_null' check_type", "'R' check_name", "'LOW' severity", "'' description")
     glossary = spark.sql(

@@ -58,6 +58,14 @@ def test_ranks_by_range_equal_a_plain_window(spark, monkeypatch):
     assert rows_of(ranking.top_per_group(rows, ["g"], order, 3, "r")) == rows_of(plain.where("r <= 3"))
 
 
+@pytest.mark.parametrize("n", [100, 101, 400, 890])
+def test_selection_by_histograms_is_exact(spark, monkeypatch, n):
+    monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 50)
+    value = "CASE WHEN id < 100 THEN NULL WHEN id % 2 = 0 THEN 12345 ELSE (id - 300) * id * id * id END"
+    rows = spark.range(900).selectExpr(f"{value} AS v")
+    assert ranking.nth_smallest(rows, "v", n, size=900) == rows_of(rows)[n - 1]
+
+
 def test_all_row_rules_share_one_narrow_scan_and_one_shuffle(spark):
     staged = CrmFolder(spark, data_dir("sf0.001")).current("contact")
     plan = plan_of(failures(staged, contacts.RULES, JULY))

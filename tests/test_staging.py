@@ -99,7 +99,10 @@ def test_refreshing_by_arrival_equals_a_rebuild_in_any_order(spark, warehouse):
 
 @pytest.mark.parametrize(
     ("kind", "step", "state"),
-    [(Staging, Staging.refresh, "control/staging"), (ArrivalStaging, ArrivalStaging.absorb, "control/newest")],
+    [
+        (Staging, Staging.refresh, "control/staging"),
+        (ArrivalStaging, ArrivalStaging.absorb, "control/newest"),
+    ],
 )
 def test_a_stop_before_saving_changes_neither_table_nor_counts(
     spark, warehouse, cut_power, kind, step, state

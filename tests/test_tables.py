@@ -42,8 +42,8 @@ def test_a_run_appends_once_and_later_parts_can_be_read_alone(spark, warehouse):
     table.append(spark.range(2, 3), second)
     assert table.append(spark.range(2), first).rows == 2
     assert rows_of(table.read()) == [0, 1, 2]
-    assert rows_of(table.read(after_run=first.id)) == [2]
-    assert rows_of(table.read(after_run=second.id)) == []
+    assert rows_of(table.read(since=1)) == rows_of(table.read(run=second)) == [2]
+    assert rows_of(table.read(since=2)) == []
 
 
 def test_failed_vetoed_and_misshapen_writes_leave_the_table_as_it_was(spark, warehouse):

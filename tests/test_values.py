@@ -24,7 +24,7 @@ def nothing(*texts: str | None) -> dict:
 
 
 READINGS = {
-    blank: {None: True, "": True, "   ": True, "\t": False, " ": False, " x ": False},
+    blank: {None: True, "": True, "   ": True, "\t": False, "\u00a0": False, " x ": False},
     as_boolean: {" TRUE ": True, "y": True, "0": False, "No": False} | nothing(None, "", "t", "2"),
     malformed_id: {
         None: False,

@@ -144,7 +144,7 @@ class ArrivalStaging(_StagingTable):
 
     def changed_in(self, run: Run) -> DataFrame:
         """The rows that became their record's newest in the last run, deletions included."""
-        return self._table.read(after_run=run.id - 1).where(f"{STAGED_RUN} = {run.id}")
+        return self._table.read(run=run).where(f"{STAGED_RUN} = {run.id}")
 
     def absorb(self, arrived: DataFrame, run: Run) -> StagingState:
         before = self.state

@@ -9,15 +9,7 @@ from pyspark.sql import DataFrame
 
 from sievehouse.functions.numbers import as_amount
 from sievehouse.functions.sql import among, literal, named
-from sievehouse.functions.text import (
-    as_boolean,
-    blank,
-    is_word,
-    labelled,
-    matches,
-    trimmed,
-    upper_trimmed,
-)
+from sievehouse.functions.text import as_boolean, blank, is_word, labelled, matches, trimmed, upper_trimmed
 from sievehouse.functions.times import TODAY, as_date
 from sievehouse.operators import checks
 from sievehouse.operators.cleaning import AlertRule, CleanSpec, standardize

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from sievehouse.operators.cleaning import AlertRule
-from sievehouse.operators.rules import Rule
+from sievehouse.operators.rules import Rule, rule_named
 
 
 def review_reasons(rules: Sequence[Rule]) -> dict[str, str]:
@@ -17,10 +17,6 @@ def review_reasons(rules: Sequence[Rule]) -> dict[str, str]:
     }
 
 
-def rule_named(rules: Sequence[Rule], check_name: str) -> Rule:
-    return next(rule for rule in rules if rule.check_name == check_name)
-
-
 def alert_on(
     rules: Sequence[Rule], check_name: str, column: str, *, auto_fixed: bool = False
 ) -> AlertRule:

@@ -6,14 +6,7 @@ from functools import partial
 
 from sievehouse.crm.cleaning import alert_on, review_reasons
 from sievehouse.functions.sql import first_match
-from sievehouse.functions.text import (
-    as_boolean,
-    is_word,
-    lower_trimmed,
-    present,
-    trimmed,
-    upper_trimmed,
-)
+from sievehouse.functions.text import as_boolean, is_word, lower_trimmed, present, trimmed, upper_trimmed
 from sievehouse.operators import checks
 from sievehouse.operators.cleaning import CleanSpec
 from sievehouse.operators.fixes import Fix

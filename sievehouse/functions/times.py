@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from sievehouse.functions.sql import literal
@@ -17,8 +18,11 @@ _ISO_TIME = (
 )
 
 
-def as_time(text: str) -> str:
-    """A timestamp; a bare date is its midnight. Null for any other text."""
+def as_time(text: str, formats: Sequence[str] = ()) -> str:
+    """A timestamp; a bare date is its midnight. Null for any other text.
+
+    Local spellings are ambiguous, so they count only if named in ``formats``, as in ``dd/MM/yyyy``.
+    """
     value = f"trim({text})"
     zoned = (
         f"CASE WHEN endswith({value}, 'Z') THEN {value} "
@@ -26,7 +30,9 @@ def as_time(text: str) -> str:
         f"WHEN substr({value}, -6, 1) IN ('+', '-') THEN {value} "
         f"ELSE concat({value}, 'Z') END"
     )
-    return f"IF({matches(text, _ISO_TIME)}, try_cast({zoned} AS TIMESTAMP), NULL)"
+    iso = f"IF({matches(text, _ISO_TIME)}, try_cast({zoned} AS TIMESTAMP), NULL)"
+    others = [f"try_to_timestamp(concat({value}, ' Z'), {literal(each + ' X')})" for each in formats]
+    return f"coalesce({', '.join([iso, *others])})" if others else iso
 
 
 def utc_date(time: str) -> str:

@@ -8,15 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sievehouse.functions.numbers import as_amount
-from sievehouse.functions.sql import (
-    all_matches,
-    any_of,
-    computed,
-    literal,
-    named,
-    percentage,
-    quoted,
-)
+from sievehouse.functions.sql import all_matches, any_of, computed, literal, named, percentage, quoted
 from sievehouse.functions.text import lower_trimmed, or_blank_label, trimmed, unparsed
 from sievehouse.functions.times import as_date, utc_date
 from sievehouse.operators.checks import Check

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from sievehouse.functions.numbers import as_amount, as_integer
-from sievehouse.functions.sql import all_of, any_of, computed, literal
+from sievehouse.functions.sql import all_of, any_of, computed, literal, quoted
 from sievehouse.functions.text import (
     as_boolean,
     blank,
@@ -25,15 +25,13 @@ from sievehouse.functions.text import (
     upper_trimmed,
 )
 from sievehouse.functions.times import TODAY, as_date, as_time
-from sievehouse.operators.joins import lookup
+from sievehouse.operators.joins import lookup, narrowed
 from sievehouse.operators.links import LINK, PARENT_DELETED, parent_ids
 from sievehouse.operators.matching import shared_values
 from sievehouse.specs import DEFAULT_SPEC, TableSpec
 
 Tables = Mapping[str, DataFrame]
 
-SOURCE_VIEW = "{{SOURCE_VIEW}}"
-
 
 @dataclass(frozen=True)
 class Parent:
@@ -50,6 +48,8 @@ class Parent:
         parents = tables[self.table] if self.table else staged
         link = computed(**{LINK: f"trim({self.column})"})
         linked = rows.where(present(self.column)).withColumns(link)
+        if rows is not staged:
+            parents = narrowed(parents, f"trim({quoted(self.spec.id_column)})", linked, LINK)
         return lookup(linked, parent_ids(parents, self.spec), [LINK])
 
 
@@ -60,9 +60,10 @@ class Twins:
     column: str
 
     def join(self, rows: DataFrame, staged: DataFrame, tables: Tables) -> DataFrame:
-        value = computed(_value=upper_trimmed(self.column))
-        groups = shared_values(staged.withColumns(value), ["_value"])
-        return lookup(rows.withColumns(value), groups, ["_value"], "inner")
+        value = upper_trimmed(self.column)
+        holders = staged if rows is staged else narrowed(staged, value, rows, value)
+        groups = shared_values(holders.withColumns(computed(_value=value)), ["_value"])
+        return lookup(rows.withColumns(computed(_value=value)), groups, ["_value"], "inner")
 
 
 @dataclass(frozen=True)
@@ -110,8 +111,8 @@ def not_null(column: str) -> Check:
     return _check(f"{column} IS NULL", column)
 
 
-def valid_datetime(*columns: str) -> Check:
-    return _check(any_of(*(unparsed(name, as_time(name)) for name in columns)), *columns)
+def valid_datetime(*columns: str, formats: Sequence[str] = ()) -> Check:
+    return _check(any_of(*(unparsed(name, as_time(name, formats)) for name in columns)), *columns)
 
 
 def valid_record_id(column: str) -> Check:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import datetime
 from itertools import pairwise
 
@@ -11,14 +10,7 @@ from pyspark.sql import DataFrame
 
 from sievehouse.functions.sql import all_of, computed, literal, micros, named, quoted, untrue
 from sievehouse.operators.latest import after_cursor, key_of, version_of
-from sievehouse.specs import (
-    DEFAULT_SPEC,
-    EXTRACTED_AT,
-    LOAD_RUN,
-    SOURCE_OBJECT,
-    Run,
-    TableSpec,
-)
+from sievehouse.specs import DEFAULT_SPEC, EXTRACTED_AT, LOAD_RUN, SOURCE_OBJECT, Run, TableSpec
 
 COUNT_TOLERANCE_PERCENT = 5
 
@@ -65,31 +57,23 @@ def missing_records(
     return records.join(landed_keys, "_key", "left_anti").drop("_key")
 
 
-@dataclass(frozen=True)
-class LoadCheck:
-    """What a loaded table holds. Ids are compared whole, and null counts as one id."""
+def load_counts(loaded: DataFrame, expected_rows: int = 0, spec: TableSpec = DEFAULT_SPEC) -> DataFrame:
+    """One row on a loaded table: its size against the expected one, faulty ids, and its ``cursor``.
 
-    rows_loaded: int
-    null_ids: int
-    duplicate_ids: int
-    cursor_at: int | None
-
-    def is_far_from(self, expected_rows: int) -> bool:
-        off_by = abs(self.rows_loaded - expected_rows)
-        return expected_rows > 0 and 100 * off_by > COUNT_TOLERANCE_PERCENT * expected_rows
-
-
-def check_load(loaded: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> LoadCheck:
-    """Count a table's rows and faulty ids and find its highest version, in one scan."""
+    Ids are compared whole, and null counts as one id. An expected size of 0 means unknown.
+    """
     per_id = loaded.groupBy(*named(whole_id=quoted(spec.id_column))).agg(
         *named(n="count(*)", high=f"max({version_of(loaded, spec)})")
     )
-    totals = per_id.agg(
+    rows_loaded, expected = "coalesce(sum(n), 0)", f"CAST({expected_rows} AS BIGINT)"
+    far_off = f"100 * abs({rows_loaded} - {expected}) > {COUNT_TOLERANCE_PERCENT} * {expected}"
+    return per_id.agg(
         *named(
-            rows_loaded="coalesce(sum(n), 0)",
+            rows_loaded=rows_loaded,
+            expected_rows=expected,
+            count_warning=f"{expected} > 0 AND {far_off}",
             null_ids="coalesce(sum(IF(whole_id IS NULL, n, 0)), 0)",
             duplicate_ids="count_if(n > 1)",
-            cursor_at="max(high)",
+            cursor="max(high)",
         )
     )
-    return LoadCheck(**totals.first().asDict())

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sievehouse.functions.sql import among, named
-from sievehouse.sources.scratch import Counted
+from sievehouse.sources.scratch import BROADCAST_KEYS, Counted, checkpointed
 from sievehouse.specs import KEY
 
 # Input that a single task handles with ease, however its keys are spread.
@@ -42,6 +42,20 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def narrowed(table: DataFrame, value: str, batch: DataFrame, wanted: str) -> DataFrame:
+    """At least the rows of ``table`` whose ``value`` is ``wanted`` by some row of a batch.
+
+    A small batch is broadcast into the scan of a large table, which then shuffles next to nothing.
+    Only hashes travel, so the broadcast has a fixed size per value.
+    """
+    if _estimated_bytes(table) <= ONE_TASK_BYTES:
+        return table
+    hashes = checkpointed(batch.select(*named(_wanted=f"xxhash64({wanted})")).distinct())
+    if hashes.count > BROADCAST_KEYS:
+        return table
+    return table.join(F.broadcast(hashes.rows), F.expr(f"_wanted = xxhash64({value})"), "left_semi")
+
+
 def with_stored(changes: Counted, stored: DataFrame, **columns: str) -> DataFrame:
     """Changed records with ``_stored`` and chosen values from the stored row of the same key.
 

@@ -14,15 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from sievehouse.functions.numbers import as_double
-from sievehouse.functions.sql import (
-    among,
-    computed,
-    first_match,
-    literal,
-    named,
-    percentage,
-    quoted,
-)
+from sievehouse.functions.sql import among, computed, first_match, literal, named, percentage, quoted
 from sievehouse.functions.text import as_boolean, blank, malformed_id, utf16_length
 from sievehouse.functions.times import as_time
 from sievehouse.operators.sampling import sample_rows
@@ -153,9 +145,13 @@ def null_analysis(
     )
 
 
-def field_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Completeness, lengths and estimated cardinality of every business column, with a flag."""
+def field_profile(tables: Mapping[str, DataFrame], *, exact: bool = False) -> DataFrame:
+    """Completeness, lengths and cardinality of every business column, with a flag.
+
+    The cardinality is an estimate unless ``exact``, which shuffles every distinct value.
+    """
     cells = _Cells(tables)
+    estimate = f"hll_sketch_estimate(hll_sketch_agg(content, {_SKETCH_BITS}))"
     per_field = (
         cells.with_content()
         .groupBy("field")
@@ -164,7 +160,7 @@ def field_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
                 **_FILL_COUNTS,
                 **_LENGTHS,
                 completeness=percentage("count(content)", "count(*)"),
-                approx_distinct=f"hll_sketch_estimate(hll_sketch_agg(content, {_SKETCH_BITS}))",
+                approx_distinct="count(DISTINCT content)" if exact else estimate,
                 constant="min(content) = max(content)",
             )
         )

@@ -7,23 +7,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievehouse.functions.sql import (
-    all_matches,
-    all_of,
-    computed,
-    first_match,
-    literal,
-    named,
-    percentage,
-)
+from sievehouse.functions.sql import all_matches, all_of, computed, first_match, literal, named, percentage
 from sievehouse.functions.text import is_word
 from sievehouse.operators.ledger import IS_OPEN, OPEN
 from sievehouse.operators.ranking import top_per_group
-from sievehouse.operators.rules import CRITICAL, ERROR, FAIL, PASS
+from sievehouse.operators.rules import BATCHED, CAUGHT_UP, CRITICAL, ERROR, FAIL, PASS
 from sievehouse.specs import KEY
 
 TOTAL = "(all)"
-BATCHED, CAUGHT_UP = "BATCHED", "CAUGHT_UP"
 
 
 def _has_status(status: str, column: str = "check_status") -> str:

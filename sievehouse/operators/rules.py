@@ -1,47 +1,32 @@
-"""Applying many rules to one table in as few scans as possible.
-
-All rules that look at a record alone share one scan. Rules that follow a link share one narrow
-join per link, and users' own queries run apart. A rule that cannot run becomes an error result
-and leaves the others untouched.
-"""
+"""Rules, and what evaluating them yields."""
 
 from __future__ import annotations
 
 import hashlib
-import re
-import uuid
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass, replace
-from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from sievehouse.functions.numbers import as_integer
-from sievehouse.functions.sql import all_matches, all_of, any_of, literal, named, quoted
-from sievehouse.functions.times import as_of
-from sievehouse.operators.checks import SOURCE_VIEW, BrokenCheck, Check, QueryCheck, Tables
-from sievehouse.session import SPARK_ERRORS, error_text, in_parallel
-from sievehouse.sources.frames import local_frame, union_all
-from sievehouse.sources.scratch import Counted, checkpointed, observed
-from sievehouse.specs import DEFAULT_SPEC, DELETED, KEY, LOAD_RUN, STAGED_RUN, VERSION
+from sievehouse.operators.checks import BrokenCheck, Check, QueryCheck
+from sievehouse.sources.scratch import Counted
 
 CRITICAL, HIGH, MEDIUM, LOW = "CRITICAL", "HIGH", "MEDIUM", "LOW"
 PASS, FAIL, ERROR = "PASS", "FAIL", "ERROR"
-NULL_ID = "[NULL_ID]"
+
+# Besides FAIL and ERROR, a rule that has run is in one of these states.
+BATCHED, CAUGHT_UP = "BATCHED", "CAUGHT_UP"
 
 FAILURES = """
     rule_id bigint, object_name string, check_name string, severity string, record_id string,
     exception_value string, exception_details string, etl_run_id bigint
 """
 
-_RULE_ERRORS = (*SPARK_ERRORS, KeyError, ValueError)
-
 
 @dataclass(frozen=True)
 class Rule:
+    """A named check on one object. Stored runs know it by ``rule_id``."""
+
     object_name: str
     check_name: str
     severity: str
@@ -66,6 +51,8 @@ class Rule:
 
 @dataclass(frozen=True)
 class RuleResult:
+    """The counts of one rule in one run, with the highest version and load that it saw."""
+
     rule: Rule
     rows_checked: int | None = None
     failed_count: int | None = None
@@ -96,6 +83,10 @@ def numbered(rules: Sequence[Rule]) -> list[Rule]:
     return [replace(rule, rule_id=number) for number, rule in enumerate(rules, 1)]
 
 
+def rule_named(rules: Sequence[Rule], check_name: str) -> Rule:
+    return {rule.check_name: rule for rule in rules}[check_name]
+
+
 def select_rules(
     rules: Mapping[str, Sequence[Rule]], object_name: str | None = None, rule_id: int | None = None
 ) -> dict[str, list[Rule]]:
@@ -108,202 +99,3 @@ def select_rules(
     if not chosen and (object_name, rule_id) != (None, None):
         raise ValueError(f"no active rule matches object {object_name!r} and id {rule_id!r}")
     return chosen
-
-
-def failures(
-    staged: DataFrame, rules: Sequence[Rule], now: datetime, tables: Tables | None = None
-) -> DataFrame:
-    """One row per rule and failing record, as a lazy plan. Takes no queries and isolates nothing."""
-    rules = numbered(rules) if any(rule.rule_id is None for rule in rules) else rules
-    marks = _Evaluation(staged, staged, tables or {}, now, None).marks(rules, count_records=False)
-    return _described(marks, rules)
-
-
-def evaluate(
-    staged: DataFrame,
-    rules: Sequence[Rule],
-    now: datetime,
-    tables: Tables | None = None,
-    *,
-    scopes: Mapping[int, str] | None = None,
-    batch: DataFrame | None = None,
-) -> Verdicts:
-    """Run rules over staged rows, counting as it goes, and keep the failures in the shared folder.
-
-    ``scopes`` limits each rule, by id, to the rows that meet a condition on ``_version``.
-    ``batch`` replaces the staged rows as what is checked, while links and duplicates are still
-    looked up in all of them. Rows of a batch that are marked ``_deleted`` fail nothing.
-    """
-    evaluation = _Evaluation(staged if batch is None else batch, staged, tables or {}, now, scopes)
-    checks = [rule for rule in rules if isinstance(rule.check, Check)]
-    queries = [rule for rule in rules if isinstance(rule.check, QueryCheck)]
-    errors = {rule.rule_id: rule.check.reason for rule in rules if rule.is_broken}
-    if not checks and not queries:
-        results = [RuleResult(rule, error=errors[rule.rule_id]) for rule in rules]
-        return Verdicts(results, local_frame(staged.sparkSession, [], FAILURES))
-
-    def attempt(rule: Rule) -> Counted | None:
-        try:
-            return evaluation.run_query(rule) if rule in queries else evaluation.run([rule], [])
-        except _RULE_ERRORS as error:
-            errors[rule.rule_id] = error_text(error)
-            return None
-
-    try:
-        shared = evaluation.run(checks, queries)
-    except _RULE_ERRORS:
-        # Find the culprits by running each rule alone. A fault in the table itself raises again.
-        in_parallel(staged.sparkSession, attempt, checks)
-        checks = [rule for rule in checks if rule.rule_id not in errors]
-        shared = evaluation.run(checks, queries)
-
-    failed = dict(zip((rule.rule_id for rule in checks), shared.measures["failed"]))
-    found = [_described(shared.rows, checks)]
-    for rule, reported in zip(queries, in_parallel(staged.sparkSession, attempt, queries)):
-        if reported:
-            failed[rule.rule_id] = reported.count
-            found.append(_described(reported.rows, [rule], details="exception_details"))
-
-    def result(rule: Rule) -> RuleResult:
-        if rule.rule_id in errors:
-            return RuleResult(rule, error=errors[rule.rule_id])
-        rows, high_version, load_run = shared.measures["scopes"][evaluation.scope(rule)]
-        return RuleResult(rule, rows, failed[rule.rule_id], high_version, load_run)
-
-    checked = None
-    if scopes is not None:
-        records = shared.rows.where("NOT failed").select(KEY, VERSION)
-        checked = Counted(records, shared.measures["records"])
-    return Verdicts([result(rule) for rule in rules], union_all(found), checked)
-
-
-@dataclass(frozen=True)
-class _Evaluation:
-    batch: DataFrame
-    staged: DataFrame
-    tables: Tables
-    now: datetime
-    scopes: Mapping[int, str] | None
-
-    def scope(self, rule: Rule) -> str:
-        return "true" if self.scopes is None else self.scopes[rule.rule_id]
-
-    @cached_property
-    def due(self) -> DataFrame:
-        if self.scopes is None:
-            return self.batch
-        return self.batch.where(any_of(*sorted(set(self.scopes.values()))))
-
-    def run(self, checks: Sequence[Rule], queries: Sequence[Rule]) -> Counted:
-        """The shared pass. It also counts the rows in the scope of each query."""
-        scopes = sorted({self.scope(rule) for rule in [*checks, *queries]})
-        coverage = (
-            f"array(count_if(NOT failed AND {scope}), max(IF({scope}, {VERSION}, NULL)), "
-            f"max(IF({scope}, etl_run_id, NULL)))"
-            for scope in scopes
-        )
-        per_rule = (f"count_if(rule_id = {rule.rule_id})" for rule in checks)
-        marks, observation = observed(
-            self.marks(checks, count_records=True),
-            records="count_if(NOT failed)",
-            failed=f"CAST(array({', '.join(per_rule)}) AS ARRAY<BIGINT>)",
-            scopes=f"CAST(array({', '.join(coverage)}) AS ARRAY<ARRAY<BIGINT>>)",
-        )
-        kept = checkpointed(marks.where("failed") if self.scopes is None else marks)
-        measures = observation.get
-        return replace(kept, measures=measures | {"scopes": dict(zip(scopes, measures["scopes"]))})
-
-    def marks(self, rules: Sequence[Rule], count_records: bool) -> DataFrame:
-        """A row per failure and, with ``count_records``, one more that is not ``failed`` per record."""
-        by_need = defaultdict(list, {None: []} if count_records or not rules else {})
-        for rule in rules:
-            by_need[rule.check.needs].append(rule)
-        load_run = LOAD_RUN if LOAD_RUN in self.batch.columns else "CAST(NULL AS BIGINT)"
-        branches = []
-        for need, sharing in by_need.items():
-            rows = need.join(self.due, self.staged, self.tables) if need else self.due
-            cases = [(literal(count_records and not need), _mark(None, "NULL"))]
-            cases += [(self._fails(r), _mark(r.rule_id, r.check.evidence)) for r in sharing]
-            marks = as_of(f"inline({all_matches(cases)})", self.now)
-            branches.append(rows.selectExpr(KEY, VERSION, f"{load_run} AS etl_run_id", marks))
-        return union_all(branches)
-
-    def _fails(self, rule: Rule) -> str:
-        parent = rule.check.skip_if_empty
-        if parent and self.tables[parent].isEmpty():
-            return "false"
-        alive = f"NOT {DELETED}" if DELETED in self.batch.columns else "true"
-        return all_of(alive, self.scope(rule), rule.check.fails)
-
-    def run_query(self, rule: Rule) -> Counted:
-        """What a user's query reports, once per record.
-
-        The query always sees every staged row, or self-joins would miss partners outside the
-        batch. A scoped run then keeps what it says about the records that are due.
-        """
-        source = self.staged.drop(KEY, VERSION, STAGED_RUN)
-        reported = _user_query(as_of(rule.check.query or "", self.now), source, self.tables)
-        key = f"substring(CAST({KEY} AS STRING), 1, {DEFAULT_SPEC.key_length})"
-        records = reported.groupBy(*named(**{KEY: f"coalesce({key}, {literal(NULL_ID)})"})).agg(
-            *named(
-                exception_value="max(CAST(exception_value AS STRING))",
-                exception_details="max(CAST(exception_details AS STRING))",
-                etl_run_id=f"max({as_integer('CAST(etl_run_id AS STRING)')})",
-                rule_id=f"CAST({rule.rule_id} AS BIGINT)",
-                failed="true",
-            )
-        )
-        if self.scopes is not None:
-            records = records.join(self.due.where(self.scope(rule)).select(KEY), KEY, "left_semi")
-        return checkpointed(records)
-
-
-def _mark(rule_id: int | None, evidence: str) -> str:
-    return (
-        f"named_struct('failed', {rule_id is not None}, "
-        f"'rule_id', CAST({literal(rule_id)} AS BIGINT), "
-        f"'exception_value', CAST({evidence} AS STRING))"
-    )
-
-
-def _described(marks: DataFrame, rules: Sequence[Rule], details: str | None = None) -> DataFrame:
-    """Failures with their rule's names, which are attached late to keep the stored rows narrow."""
-
-    def of_rule(attribute: str) -> str:
-        cases = "".join(f" WHEN {r.rule_id} THEN {literal(getattr(r, attribute))}" for r in rules)
-        return f"CAST({f'CASE rule_id{cases} END' if cases else 'NULL'} AS STRING)"
-
-    return marks.where("failed").select(
-        *named(
-            rule_id="rule_id",
-            object_name=of_rule("object_name"),
-            check_name=of_rule("check_name"),
-            severity=of_rule("severity"),
-            record_id=KEY,
-            exception_value="exception_value",
-            exception_details=details or of_rule("description"),
-            etl_run_id="etl_run_id",
-        )
-    )
-
-
-def _user_query(query: str, source: DataFrame, tables: Tables) -> DataFrame:
-    """Plan a stored query without touching the session's own views.
-
-    It becomes a subquery, so a statement that would change something does not even parse.
-    """
-    query = query.strip().rstrip(";")
-    if not query:
-        raise ValueError("the rule has no query")
-    words = set(re.findall(r"\w+", query.lower()))
-    inputs = {"source_view": source} | {n: tables[n] for n in tables if n.lower() in words}
-    spark = source.sparkSession
-    with ExitStack() as cleanup:
-        aliases = []
-        for name, table in inputs.items():
-            view = f"rule_input_{uuid.uuid4().hex}"
-            table.createGlobalTempView(view)
-            cleanup.callback(spark.catalog.dropGlobalTempView, view)
-            aliases.append(f"{quoted(name)} AS (SELECT * FROM global_temp.{view})")
-        body = query.replace(SOURCE_VIEW, "source_view")
-        return spark.sql(f"WITH {', '.join(aliases)} SELECT * FROM (\n{body}\n)")

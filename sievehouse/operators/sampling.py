@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sievehouse.operators.latest import current, key_of
-from sievehouse.specs import DEFAULT_SPEC, KEY, TableSpec
+from sievehouse.specs import DEFAULT_SPEC, TableSpec
 
-_LOTS = 2**40
+_LOTS = 2**62
 
 
 @dataclass(frozen=True)
@@ -33,18 +33,16 @@ def sample_rows(table: DataFrame, size: int, total_rows: int, seed: int = 0) ->
 def sample_current(raw: DataFrame, size: int, spec: TableSpec = DEFAULT_SPEC) -> Sample:
     """``size`` of a history's current rows, without staging the others.
 
-    All versions of a key draw the same lot, so keys are thinned before the shuffle. The share
-    that is kept grows until it holds more live records than wanted.
+    Each key draws a lot, and the lowest lots win. All versions of a key share theirs, so keys are
+    thinned before any shuffle. The search widens until it has found the first lot that loses.
     """
     raw_rows = raw.count()
-    if raw_rows <= size:
-        return Sample(current(raw, spec), False)
     lot = f"pmod(xxhash64({key_of(raw, spec)}), {_LOTS})"
-    lots_kept = math.ceil(_LOTS * size / raw_rows)
-    while True:
-        lots_kept *= 4
-        candidates = current(raw.where(f"{lot} < {lots_kept}"), spec)
-        if candidates.count() > size:
-            return Sample(candidates.orderBy(F.expr(lot), KEY).limit(size), True)
-        if lots_kept >= _LOTS:
-            return Sample(candidates, False)
+    searched = _LOTS if raw_rows <= size else _LOTS * size // raw_rows + 1
+    while searched < _LOTS:
+        searched = min(4 * searched, _LOTS)
+        lots = current(raw.where(f"{lot} < {searched}"), spec).selectExpr(f"{lot} AS lot")
+        found, last = lots.orderBy("lot").limit(size + 1).selectExpr("count(*)", "max(lot)").first()
+        if found > size:
+            return Sample(current(raw.where(f"{lot} < {last}"), spec), True)
+    return Sample(current(raw, spec), False)

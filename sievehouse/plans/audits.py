@@ -8,12 +8,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from sievehouse.functions.sql import all_of, computed, literal
+from sievehouse.functions.sql import all_of, computed, literal, named
 from sievehouse.functions.text import is_word
 from sievehouse.operators import history, profiling
+from sievehouse.operators.evaluation import evaluate
 from sievehouse.operators.latest import current, key_counts
 from sievehouse.operators.ledger import IS_OPEN
-from sievehouse.operators.rules import CRITICAL, ERROR, FAIL, PASS, Rule, evaluate
+from sievehouse.operators.rules import CRITICAL, ERROR, FAIL, PASS, Rule
 from sievehouse.operators.technical import technical_checks
 from sievehouse.plans.checking import all_exceptions
 from sievehouse.session import in_parallel
@@ -26,8 +27,8 @@ WARN, WARNING = "WARN", "WARNING"
 
 _SMOKE_TESTS = "test_name string, object_name string, detail bigint, result string"
 _LAYERS = """
-    object_name string, raw_rows bigint, raw_columns int, distinct_keys bigint, staged_rows bigint,
-    cursor_at timestamp, critical_open bigint, validation_status string
+    raw_rows bigint, raw_columns int, distinct_keys bigint, staged_rows bigint, cursor_at timestamp,
+    critical_open bigint, validation_status string
 """
 
 
@@ -90,23 +91,28 @@ def validate_layers(
 ) -> DataFrame:
     """Exact counts of each object's layers. A missing table or id column is reported as an error."""
 
-    def audit(name: str) -> dict:
+    def audit(name: str) -> DataFrame:
         raw = tables.get(raw_name(name))
         roles = spec.roles([] if raw is None else raw.columns)
         if roles.id is None:
-            return {"object_name": name, "validation_status": ERROR}
-        counts = history.layer_counts(raw, spec).withColumns(computed(cursor_at="unix_micros(cursor_at)"))
+            return local_frame(tables.spark, [{"validation_status": ERROR}], _LAYERS)
         critical = [rule for rule in rules.get(name, ()) if rule.is_critical]
         results = evaluate(current(raw, spec), critical, now, tables).results
         complete = roles.load_run and (roles.version or "").lower() == spec.version_columns[0]
-        return counts.first().asDict() | {
-            "object_name": name,
-            "raw_columns": len(raw.columns),
-            "critical_open": sum(result.failed_count or 0 for result in results),
-            "validation_status": PASS if complete else WARNING,
-        }
-
-    return local_frame(tables.spark, in_parallel(tables.spark, audit, sorted(objects)), _LAYERS)
+        return history.layer_counts(raw, spec).select(
+            *named(
+                raw_rows="raw_rows",
+                raw_columns=literal(len(raw.columns)),
+                distinct_keys="distinct_keys",
+                staged_rows="staged_rows",
+                cursor_at="cursor_at",
+                critical_open=f"CAST({sum(result.failed_count or 0 for result in results)} AS BIGINT)",
+                validation_status=literal(PASS if complete else WARNING),
+            )
+        )
+
+    names = sorted(objects)
+    return union_objects(dict(zip(names, in_parallel(tables.spark, audit, names))))
 
 
 def record_technical_checks(

@@ -12,10 +12,10 @@ from sievehouse.functions.sql import all_of, among, computed, percentage
 from sievehouse.operators import ledger
 from sievehouse.operators.backlog import Backlog, oldest
 from sievehouse.operators.checks import Tables
+from sievehouse.operators.evaluation import evaluate
 from sievehouse.operators.joins import STORED
 from sievehouse.operators.latest import above, after_cursor, current
-from sievehouse.operators.reports import BATCHED, CAUGHT_UP
-from sievehouse.operators.rules import ERROR, FAIL, Rule, RuleResult, Verdicts, evaluate
+from sievehouse.operators.rules import BATCHED, CAUGHT_UP, ERROR, FAIL, Rule, RuleResult, Verdicts
 from sievehouse.operators.sampling import Sample
 from sievehouse.sources.frames import local_frame, union_all
 from sievehouse.sources.scratch import checkpointed
@@ -208,11 +208,21 @@ class Checker:
                 rules, done = verdicts.completed, done + verdicts.checked.count
 
     def check_changes(self, changed: DataFrame, staged: DataFrame, run: Run) -> list[RuleResult]:
-        """Check given rows whatever their version. A deletion resolves its record's entries."""
+        """Check given rows whatever their version. A deletion resolves its record's entries.
+
+        A rule that is new, was reset or last ended in an error has missed earlier changes, so it
+        scans all staged rows instead.
+        """
         rules, states = self._due(run)
-        scopes = {rule.rule_id: "true" for rule in rules}
-        verdicts = evaluate(staged, rules, run.at, self._tables, scopes=scopes, batch=changed)
-        return self._commit(verdicts, states, scopes, run, CHANGES)
+        behind = [rule for rule in rules if not (rule.is_broken or states[rule.rule_id].is_current)]
+        results = []
+        if behind:
+            results += self._commit(evaluate(staged, behind, run.at, self._tables), states, None, run, FULL)
+        if others := [rule for rule in rules if rule not in behind]:
+            scopes = {rule.rule_id: "true" for rule in others}
+            verdicts = evaluate(staged, others, run.at, self._tables, scopes=scopes, batch=changed)
+            results += self._commit(verdicts, states, scopes, run, CHANGES)
+        return results
 
     def try_on_sample(self, sample: Sample, staged: DataFrame, run: Run) -> list[RuleResult]:
         """Estimate the pass rates. Only the result history changes: no ledger and no cursor."""

@@ -27,26 +27,23 @@ class Dimension:
 
         New keys are above all earlier ones and may have gaps, which spares a global sort.
         """
+        stamps = {"first_run": literal(run.id), "created_at": literal(run.at)}
         if not self._table.exists:
-            self._table.replace(_with_new_keys(records, 0, run), run)
+            self._table.replace(records.withColumns(computed(**{SURROGATE_KEY: _new_key(0)}, **stamps)), run)
             return
         stored = self.read()
         highest = stored.selectExpr(f"coalesce(max({SURROGATE_KEY}), 0)").first()[0]
+        issued = {SURROGATE_KEY: _new_key(highest), **stamps}
         attributes = f"struct({', '.join(map(quoted, records.columns))})"
-        known = stored.select(KEY, SURROGATE_KEY, "first_run", "created_at", *named(_was=attributes))
-        joined = records.join(known, KEY, "left")
-        changed = joined.where(f"_was IS NOT NULL AND NOT _was <=> {attributes}").drop("_was")
-        new = _with_new_keys(joined.where("_was IS NULL").drop("_was"), highest, run)
-        changes = as_changes(changed, stored="true").unionByName(as_changes(new, stored="false"))
-        self._table.merge(changes, run)
-
-
-def _with_new_keys(records: DataFrame, highest: int, run: Run) -> DataFrame:
-    place = f"CAST(row_number() OVER (PARTITION BY _lane ORDER BY {KEY}) AS BIGINT)"
-    issued = {
-        SURROGATE_KEY: f"{highest + 1} + _lane + {_LANES} * ({place} - 1)",
-        "first_run": literal(run.id),
-        "created_at": literal(run.at),
-    }
-    lanes = records.withColumns(computed(_lane=f"pmod(xxhash64({KEY}), {_LANES})"))
-    return lanes.withColumns(computed(**issued)).drop("_lane")
+        changes = (
+            records.join(stored.select(KEY, *issued, *named(_was=attributes)), KEY, "left")
+            .where(f"NOT _was <=> {attributes}")
+            .withColumns(computed(**{name: f"coalesce({name}, {new})" for name, new in issued.items()}))
+        )
+        self._table.merge(as_changes(changes, stored="_was IS NOT NULL").drop("_was"), run)
+
+
+def _new_key(highest: int) -> str:
+    lane = f"pmod(xxhash64({KEY}), {_LANES})"
+    place = f"CAST(row_number() OVER (PARTITION BY {lane} ORDER BY {KEY}) AS BIGINT)"
+    return f"{highest + 1} + {lane} + {_LANES} * ({place} - 1)"

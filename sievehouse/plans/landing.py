@@ -10,13 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from sievehouse.functions.sql import micros, quoted
-from sievehouse.operators.ingest import (
-    LoadCheck,
-    check_load,
-    missing_records,
-    window_extract,
-    with_lineage,
-)
+from sievehouse.operators.ingest import load_counts, missing_records, window_extract, with_lineage
 from sievehouse.session import error_text, in_parallel
 from sievehouse.sources.control import Document
 from sievehouse.sources.csv_exports import ExportFolder
@@ -85,27 +79,20 @@ def load_reports(warehouse: Warehouse) -> DataFrame:
 def _load_object(
     warehouse: Warehouse, exports: ExportFolder, name: str, run: Run, expected_rows: int
 ) -> LoadReport:
+    found = {}
     with warehouse.logged(run, name, "CSV_Load") as counts:
         records, reading = observed(exports.read(name), records="count(*)")
-        check: LoadCheck | None = None
 
         def verify(loaded: DataFrame) -> None:
-            nonlocal check
-            check = check_load(loaded)
-            counts.rows_extracted, counts.rows_loaded = reading.get["records"], check.rows_loaded
+            found.update(load_counts(loaded, expected_rows).first().asDict())
+            counts.rows_extracted, counts.rows_loaded = reading.get["records"], found["rows_loaded"]
             if counts.rows_loaded != counts.rows_extracted:
                 raise IncompleteLoad(f"read {counts.rows_extracted}, wrote {counts.rows_loaded}")
 
         warehouse.raw(name).replace(with_lineage(records, name, run), run, verify)
-        _cursor(warehouse, name).save({"cursor": check.cursor_at, "run_id": run.id})
-    return LoadReport(
-        name,
-        file_count=len(exports.exports(name)),
-        column_count=len(records.columns),
-        expected_rows=expected_rows,
-        count_warning=check.is_far_from(expected_rows),
-        **asdict(check),
-    )
+        cursor = found.pop("cursor")
+        _cursor(warehouse, name).save({"cursor": cursor, "run_id": run.id})
+    return LoadReport(name, len(exports.exports(name)), len(records.columns), cursor_at=cursor, **found)
 
 
 def landing_cursor(warehouse: Warehouse, object_name: str) -> int:

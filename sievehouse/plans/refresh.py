@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from enum import StrEnum
 
@@ -46,6 +47,7 @@ class ObjectPlan:
     rules: Sequence[Rule] = ()
     clean: CleanSpec | None = None
     gate: GatePolicy = GatePolicy.OBJECT
+    sync_deletes: bool = False
     spec: TableSpec = DEFAULT_SPEC
 
 
@@ -84,74 +86,77 @@ def refresh(
     chosen = [plan for plan in plans if only in (None, plan.name)]
     if only is not None and not chosen:
         raise ValueError(f"unknown object {only!r}; choose from {[plan.name for plan in plans]}")
-    outcomes = {plan.name: Outcome(run.id, plan.name) for plan in chosen}
-
-    def isolated(step, plan: ObjectPlan) -> None:
-        outcome = outcomes[plan.name]
-        try:
-            if outcome.status == SUCCESS:
-                step(plan)
-        except Exception as error:
-            outcome.status, outcome.error = FAILED, error_text(error)
-            log.warning("run %s of %s failed: %s", run.id, plan.name, outcome.error)
-
-    def land(plan: ObjectPlan) -> None:
-        land_delivery(warehouse, plan.name, deliveries[plan.name], run)
-
-    def refine(plan: ObjectPlan) -> None:
-        job = _ObjectRefresh(warehouse, plan, sources, run, full_rebuild)
-        job.run(outcomes[plan.name], restage or full_rebuild)
-
+    jobs = [_ObjectRefresh(warehouse, plan, run) for plan in chosen]
     # Links are checked against other objects' histories, so everything lands before any check.
-    delivered = [plan for plan in chosen if plan.name in (deliveries or {})]
-    in_parallel(warehouse.spark, lambda plan: isolated(land, plan), delivered)
+    in_parallel(warehouse.spark, lambda job: job.land(deliveries or {}), jobs)
     sources = LandedTables(warehouse) if tables is None else tables
-    in_parallel(warehouse.spark, lambda plan: isolated(refine, plan), chosen)
-    warehouse.journal("refreshes", _OUTCOMES).append([asdict(each) for each in outcomes.values()])
-    return list(outcomes.values())
+    in_parallel(warehouse.spark, lambda job: job.refine(sources, restage, full_rebuild), jobs)
+    warehouse.journal("refreshes", _OUTCOMES).append([asdict(job.outcome) for job in jobs])
+    return [job.outcome for job in jobs]
 
 
 def refresh_history(warehouse: Warehouse) -> DataFrame:
     return warehouse.journal("refreshes", _OUTCOMES).read()
 
 
-@dataclass(frozen=True)
 class _ObjectRefresh:
-    warehouse: Warehouse
-    plan: ObjectPlan
-    tables: InputTables
-    this_run: Run
-    full_rebuild: bool
-
-    def run(self, outcome: Outcome, restage: bool) -> None:
-        with self.warehouse.logged(self.this_run, self.plan.name, "Refresh") as counts:
-            staged = self._stage(restage)
+    """One object's way through one run. It notes a failure in its outcome instead of raising."""
+
+    def __init__(self, warehouse: Warehouse, plan: ObjectPlan, run: Run) -> None:
+        self.outcome = Outcome(run.id, plan.name)
+        self._warehouse = warehouse
+        self._plan = plan
+        self._run = run
+
+    def land(self, deliveries: Mapping[str, DataFrame]) -> None:
+        if self._plan.name in deliveries:
+            with self._noting_failure():
+                land_delivery(self._warehouse, self._plan.name, deliveries[self._plan.name], self._run)
+
+    def refine(self, tables: InputTables, restage: bool, full_rebuild: bool) -> None:
+        plan, outcome = self._plan, self.outcome
+        if outcome.status == FAILED:
+            return
+        with self._noting_failure(), self._warehouse.logged(self._run, plan.name, "Refresh") as counts:
+            staged = self._stage(tables, restage or full_rebuild)
             outcome.staged_rows, outcome.batch_rows = self._verify_staging(staged)
             counts.rows_extracted = outcome.batch_rows
-            checker = Checker(self.warehouse, self.plan.name, self.plan.rules, self.tables)
-            (checker.full_scan if self.full_rebuild else checker.incremental)(staged, self.this_run)
+
+            checker = Checker(self._warehouse, plan.name, plan.rules, tables)
+            check = checker.full_scan if full_rebuild else checker.incremental
+            check(staged, self._run)
             gate = checker.gate()
             outcome.open_exceptions, outcome.open_critical = gate.open_exceptions, gate.critical_open
-            if self.plan.clean:
-                counts.rows_loaded = outcome.rows_cleaned = self._clean(staged, checker, gate)
-
-    def _stage(self, restage: bool) -> DataFrame:
-        name = self.plan.name
-        staging = Staging(self.warehouse, name, self.plan.spec)
-        state, landed = staging.state, self.tables.raw_version(name)
-        if restage or state.cursor is None:
-            staging.rebuild(self.tables.raw(name), self.this_run, raw_version=landed)
+
+            if plan.clean:
+                outcome.rows_cleaned = self._clean(staged, checker, gate, full_rebuild)
+                counts.rows_loaded = outcome.rows_cleaned
+
+    @contextmanager
+    def _noting_failure(self) -> Iterator[None]:
+        try:
+            yield
+        except Exception as error:
+            self.outcome.status, self.outcome.error = FAILED, error_text(error)
+            unexpected = not isinstance(error, GateShut)
+            log.warning("%s failed: %s", self._plan.name, self.outcome.error, exc_info=unexpected)
+
+    def _stage(self, tables: InputTables, rebuild: bool) -> DataFrame:
+        name = self._plan.name
+        staging = Staging(self._warehouse, name, self._plan.spec)
+        state, landed = staging.state, tables.raw_version(name)
+        if rebuild or state.cursor is None:
+            staging.rebuild(tables.raw(name), self._run, raw_version=landed)
         else:
             # Whatever staging has already seen lies at or below its cursor.
-            unseen = self.tables.raw_since(name, state.raw_version)
-            staging.refresh(unseen, self.this_run, raw_version=landed)
+            staging.refresh(tables.raw_since(name, state.raw_version), self._run, raw_version=landed)
         return staging.read()
 
     def _verify_staging(self, staged: DataFrame) -> tuple[int, int]:
         """Stop on repeated keys. The same pass counts all rows and those newer than last time."""
-        document = self.warehouse.document(f"verified/{self.plan.name}")
+        document = self._warehouse.document(f"verified/{self._plan.name}")
         last = document.load()
-        if last.get("run_id") != self.this_run.id:
+        if last.get("run_id") != self._run.id:
             per_key = staged.groupBy(KEY).agg(*named(copies="count(*)", high=f"max({VERSION})"))
             seen = per_key.agg(
                 *named(
@@ -163,22 +168,23 @@ class _ObjectRefresh:
             ).first()
             if seen.repeated:
                 raise DuplicateKeys(f"{seen.repeated} keys are staged more than once")
-            last = seen.asDict() | {"run_id": self.this_run.id}
+            last = seen.asDict() | {"run_id": self._run.id}
             document.save(last)
         return last["staged_rows"], last["batch_rows"]
 
-    def _clean(self, staged: DataFrame, checker: Checker, gate: Gate) -> int:
+    def _clean(self, staged: DataFrame, checker: Checker, gate: Gate, full_rebuild: bool) -> int:
         critical_open, hold = gate.critical_open, None
-        if self.plan.gate is GatePolicy.STRICT and gate.rules_not_current:
-            raise GateShut(self.plan.name, critical_open, gate.rules_not_current)
-        if self.plan.gate is GatePolicy.RECORD:
+        if self._plan.gate == GatePolicy.STRICT and gate.rules_not_current:
+            raise GateShut(self._plan.name, critical_open, gate.rules_not_current)
+        if self._plan.gate == GatePolicy.RECORD:
             reasons = named(held_by="array_join(sort_array(collect_set(check_name)), '; ')")
             critical_open, hold = 0, checker.open_critical().groupBy(KEY).agg(*reasons)
-        state = CleanLayer(self.warehouse, self.plan.clean).refresh(
+        state = CleanLayer(self._warehouse, self._plan.clean).refresh(
             staged,
-            self.this_run,
+            self._run,
             critical_open=critical_open,
             hold=hold,
-            full_rebuild=self.full_rebuild,
+            full_rebuild=full_rebuild,
+            sync_deletes=self._plan.sync_deletes,
         )
         return state.rows_merged

@@ -37,6 +37,9 @@ class StagingState:
     staged_rows: int = 0
 
 
+_RUN_COUNTS = """
+    run_id int, changed_keys bigint, rows_deleted bigint, rows_inserted bigint, staged_rows bigint
+"""
 _CHANGE_MEASURES = {
     "cursor": f"max({VERSION})",
     "changed_keys": f"count({KEY})",
@@ -48,6 +51,7 @@ class _StagingTable:
     """A run starts from the table version that the saved state names, so a repeat counts the same."""
 
     def __init__(self, warehouse: Warehouse, name: str, spec: TableSpec) -> None:
+        self._spark = warehouse.spark
         self._table = warehouse.table(name, key=[KEY])
         self._state = warehouse.document(name)
         self._spec = spec
@@ -56,6 +60,10 @@ class _StagingTable:
     def state(self) -> StagingState:
         return StagingState(**self._state.load())
 
+    def runs(self) -> DataFrame:
+        """The saved counts of every run."""
+        return self._state.history(self._spark, _RUN_COUNTS)
+
     def _save(
         self, before: StagingState, run: Run, raw_version: int = 0, **counts: int | None
     ) -> StagingState:

@@ -8,17 +8,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from sievehouse.crm import allocations, contacts, donations, sponsorships
-from sievehouse.crm.cleaning import rule_named
 from sievehouse.operators import checks, reports
-from sievehouse.operators.rules import select_rules
+from sievehouse.operators.rules import rule_named, select_rules
 from sievehouse.operators.sampling import sample_current
-from sievehouse.plans.checking import (
-    BATCH_ROWS,
-    Checker,
-    all_exceptions,
-    register_rules,
-    result_history,
-)
+from sievehouse.plans.checking import BATCH_ROWS, Checker, all_exceptions, register_rules, result_history
 from sievehouse.plans.staging import Staging
 from sievehouse.queries.inputs import AUGUST, JULY, MONTHLY_CUTOFFS, CrmFolder, run_after
 from sievehouse.session import in_parallel

@@ -8,14 +8,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from sievehouse.crm import campaigns, contacts, funds
-from sievehouse.crm.cleaning import rule_named
 from sievehouse.functions.numbers import as_amount
 from sievehouse.functions.sql import computed, first_match, literal, named
 from sievehouse.functions.text import blank, unparsed
 from sievehouse.operators import cleaning, corrections, reports
+from sievehouse.operators.evaluation import failures
 from sievehouse.operators.fixes import FIXED_BY
 from sievehouse.operators.ingest import known_at
-from sievehouse.operators.rules import failures
+from sievehouse.operators.rules import rule_named
 from sievehouse.plans.cleaning import AlertList, CleanLayer, GateShut
 from sievehouse.plans.dimension import SURROGATE_KEY, Dimension
 from sievehouse.plans.fixing import Fixer

@@ -9,9 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from sievehouse.functions.sql import among
+from sievehouse.operators.evaluation import evaluate
 from sievehouse.operators.ingest import known_at
 from sievehouse.operators.latest import current
-from sievehouse.operators.rules import FAILURES, Rule, Verdicts, evaluate
+from sievehouse.operators.rules import FAILURES, Rule, Verdicts
 from sievehouse.plans.checking import Checker
 from sievehouse.session import in_parallel
 from sievehouse.sources.catalog import BUILT_IN, active_entries, confirmed_mappings, resolve_rules

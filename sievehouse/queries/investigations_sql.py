@@ -1,16 +1,6 @@
 """The watchlists, duplicates, hierarchies and money reports in DuckDB SQL."""
 
-from sievehouse.queries.common_sql import (
-    amount,
-    current,
-    date,
-    newest,
-    tally,
-    time,
-    unreadable,
-    value,
-    word,
-)
+from sievehouse.queries.common_sql import amount, current, date, newest, tally, time, unreadable, value, word
 
 _MONEY = ("amountwonopportunities", "amountallopportunities")
 _EXCESSES = f"""(

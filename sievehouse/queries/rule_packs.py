@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sievehouse.crm import allocations, campaigns, contacts, donations, funds, sponsorships
 from sievehouse.operators import reports
+from sievehouse.operators.evaluation import failures
 from sievehouse.operators.ledger import IS_OPEN
 from sievehouse.operators.links import link_problems
-from sievehouse.operators.rules import Rule, failures
+from sievehouse.operators.rules import Rule
 from sievehouse.plans.checking import Checker, register_rules
 from sievehouse.plans.staging import Staging
 from sievehouse.queries.inputs import AUGUST, JULY, CrmFolder

@@ -8,21 +8,15 @@ from sievehouse.crm import allocations, contacts, donations, sponsorships
 from sievehouse.functions.sql import micros, named
 from sievehouse.functions.text import is_word
 from sievehouse.operators import history
-from sievehouse.operators.ingest import check_load, deliveries, known_at
+from sievehouse.operators.ingest import deliveries, known_at, load_counts
 from sievehouse.plans.staging import ArrivalStaging, Staging
 from sievehouse.queries.inputs import JULY, JUNE, MONTHLY_CUTOFFS, CrmFolder
-from sievehouse.session import in_parallel
-from sievehouse.sources.frames import configuration_rows, local_frame, union_objects
+from sievehouse.sources.frames import configuration_rows, union_objects
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import KEY, LOAD_RUN, STAGED_RUN
 
 CURATED_CONTACT_COLUMNS = ("name", "email", "mailingpostalcode", "external_id__c", "systemmodstamp")
 
-_LOAD_CHECKS = """
-    object_name string, rows_loaded bigint, expected_rows bigint, count_warning boolean,
-    null_ids bigint, duplicate_ids bigint
-"""
-
 
 def stage_latest_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the largest history to one live row per record, verify it and publish it."""
@@ -68,10 +62,9 @@ def stage_refresh_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     staging = ArrivalStaging(warehouse, sponsorships.UNIT_OBJECT)
     raw = CrmFolder(spark, data_dir).raw(sponsorships.UNIT_OBJECT)
-    states = [staging.absorb(rows, warehouse.new_run()) for rows in deliveries(raw, (JUNE, JULY))]
-    counts = "changed_keys bigint, rows_deleted bigint, rows_inserted bigint, staged_rows bigint"
-    runs = local_frame(spark, map(vars, states), f"run_id int, {counts}")
-    return runs.withColumnRenamed("run_id", "run_no")
+    for rows in deliveries(raw, (JUNE, JULY)):
+        staging.absorb(rows, warehouse.new_run())
+    return staging.runs().withColumnRenamed("run_id", "run_no")
 
 
 def staging_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,13 +95,9 @@ def load_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = CrmFolder(spark, data_dir)
     loads = tables["etl_run_log"].where(f"NOT {is_word('load_type', 'Refresh')}")
     reported = dict(configuration_rows(loads.groupBy("object_name").sum("rows_loaded")))
-
-    def verify(name: str) -> dict:
-        check, expected = check_load(tables.raw(name)), reported.get(name) or 0
-        warning = check.is_far_from(expected)
-        return {"object_name": name, "expected_rows": expected, "count_warning": warning} | vars(check)
-
-    return local_frame(spark, in_parallel(spark, verify, tables.objects), _LOAD_CHECKS)
+    return union_objects(
+        {name: load_counts(raw, reported.get(name) or 0) for name, raw in tables.all_raw().items()}
+    ).drop("cursor")
 
 
 def duplicate_summary(spark: SparkSession, data_dir: str) -> DataFrame:

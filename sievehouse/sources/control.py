@@ -52,6 +52,10 @@ class Document:
         """Naming the new ``version`` makes the save fail if someone else got there first."""
         self._files.create(self._file(version or self.version + 1), _to_json(value))
 
+    def history(self, spark: SparkSession, schema: str) -> DataFrame:
+        """Every value that was ever saved, one per row."""
+        return Journal(spark, self._files, self._folder, schema).read()
+
     def _file(self, version: int) -> str:
         return f"{self._folder}/{version:010d}.json"
 

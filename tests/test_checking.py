@@ -65,6 +65,13 @@ def test_each_rule_has_its_own_cursor(warehouse, staged):
     ]
 
 
+def test_a_rule_that_missed_changes_scans_everything(warehouse, staged):
+    checker, everything = Checker(warehouse, "gift", [NAMED]), staged((1, 1, None), (2, 1, None))
+    counts = [checker.check_changes(staged((2, 1, None)), everything, warehouse.new_run()) for _ in range(2)]
+    assert [result.rows_checked for (result,) in counts] == [2, 1]
+    assert checker.gate().critical_open == 2
+
+
 def test_a_cap_limits_new_entries_but_never_resolves_a_failing_record(warehouse, staged):
     Checker(warehouse, "gift", [NAMED]).full_scan(staged((3, 1, None), (4, 1, None)), warehouse.new_run())
     capped = Checker(warehouse, "gift", [NAMED], exception_cap=1)

@@ -8,9 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sievehouse.crm import campaigns
-from sievehouse.crm.cleaning import rule_named
 from sievehouse.operators.checks import BrokenCheck
-from sievehouse.operators.rules import numbered
+from sievehouse.operators.rules import numbered, rule_named
 from sievehouse.plans.audits import SmokeTestsFailed, smoke_tests
 from sievehouse.plans.checking import all_exceptions, result_history
 from sievehouse.plans.cleaning import CleanLayer

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from sievehouse.crm.cleaning import rule_named
 from sievehouse.crm.objects import RULE_PACKS
-from sievehouse.operators import checks
+from sievehouse.operators import checks, joins
 from sievehouse.operators.checks import BrokenCheck, Check, QueryCheck
+from sievehouse.operators.evaluation import evaluate, failures
 from sievehouse.operators.latest import current, keyed
-from sievehouse.operators.rules import HIGH, Rule, evaluate, failures, numbered, select_rules
+from sievehouse.operators.rules import HIGH, Rule, numbered, rule_named, select_rules
 from sievehouse.sources import catalog
 from sievehouse.sources.frames import local_frame
 from tests.support import day, raw_table, rid, rows_of, version
@@ -29,6 +29,7 @@ CASES = {
     "not blank": (checks.not_blank("v"), ["x", "\t"], [None, "", "  "]),
     "not null": (checks.not_null("v"), [""], [None]),
     "datetime": (checks.valid_datetime("v"), [None, "", "2026-07-28"], ["2026-02-30", "soon"]),
+    "formats": (checks.valid_datetime("v", formats=["dd/MM/yyyy"]), ["28/07/2026"], ["07/28/2026"]),
     "boolean": (checks.valid_boolean("v"), [None, "TRUE", "0", "n"], ["t", "2"]),
     "numeric": (checks.numeric("v"), [None, "12.50", "-3"], ["1.2E7", "1,000", "NaN"]),
     "words": (checks.integer_between("v", 1, 31, words=["Last_Day"]), ["last_day", "1"], ["abc"]),
@@ -49,7 +50,9 @@ def test_check(spark, check, passing, failing):
     assert [value for _, value in rows_of(found, "record_id", "exception_value")] == failing
 
 
-def test_links_and_duplicates_are_looked_up_beyond_the_batch(spark):
+@pytest.mark.parametrize("small_up_to_bytes", [10**9, 0], ids=["small", "large"])
+def test_links_and_duplicates_are_looked_up_beyond_the_batch(spark, monkeypatch, small_up_to_bytes):
+    monkeypatch.setattr(joins, "ONE_TASK_BYTES", small_up_to_bytes)
     history = [
         version(1, 1, code="a"),
         version(2, 2, code=" A ", parent=f" {rid(1)} "),

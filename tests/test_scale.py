@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from sievehouse.crm import contacts
 from sievehouse.functions.sql import micros
 from sievehouse.operators import joins, profiling, ranking
+from sievehouse.operators.evaluation import failures
 from sievehouse.operators.latest import after_cursor, current
-from sievehouse.operators.rules import failures
 from sievehouse.operators.sampling import sample_current, sample_rows
 from sievehouse.queries.inputs import JULY, CrmFolder
 from tests.support import data_dir, day, rows_of

@@ -27,7 +27,7 @@ SPLIT_ABOVE_BYTES = 512 * 1024 * 1024
 # RFC 4180: a quote inside a quoted field is doubled, and a backslash is plain text.
 _DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 _WHOLE_FILES = {**_DIALECT, "header": "true", "multiLine": "true"}
-_QUOTED_FIELD = r'(?<![^,])(?:"[^"]*+")++(?![^,])'
+_QUOTED_FIELD = r'(?<![^,])(?:"[^"]*+")++(?![^,\r])'
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -106,9 +106,9 @@ def _read_whole_files(spark: SparkSession, paths: list[str], columns: Sequence[s
 def _read_in_splits(spark: SparkSession, paths: list[str], columns: Sequence[str]) -> DataFrame:
     """Read large files with many tasks although their fields may hold line breaks.
 
-    A line break lies inside a field exactly when an odd number of quotes precedes it. Each split
-    is handed the lines of the records that start in it, and joins them up by that rule. A stray
-    quote would glue records together, so it stops the read instead.
+    A line break lies inside a field exactly when an odd number of quotes precedes it, so a line
+    with an odd number of its own flips between inside and outside. Each split is handed the lines
+    of the records that start in it, and joins them up by that rule.
     """
     lines = spark.read.text(paths, lineSep="\n").select(
         *named(
@@ -121,25 +121,17 @@ def _read_in_splits(spark: SparkSession, paths: list[str], columns: Sequence[str
     )
     continues_earlier = "starts_quoted AND (first_flip IS NULL OR line <= first_flip)"
     in_order = "OVER (PARTITION BY file, owner ORDER BY split, line ROWS UNBOUNDED PRECEDING)"
-    records = (
+    lines = (
         lines.join(_quoting_at_splits(lines), ["file", "split"])
+        .where("split > 0 OR line > first_line")
         .withColumns(computed(owner=f"IF({continues_earlier}, earlier_owner, split)"))
-        .withColumns(computed(opens_record=f"(sum(flips) {in_order} - flips) % 2 = 0"))
-        .withColumns(computed(record=f"count_if(opens_record) {in_order}"))
-        .where("owner > 0 OR record > 1")
-        .groupBy("file", "owner", "record")
-        .agg(*named(pieces="sort_array(collect_list(struct(split, line, text)))"))
-        .select("file", *named(text=r"array_join(pieces.text, '\n')"))
-        .withColumns(computed(text=r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)"))
-        .where("text <> ''")
-    )
-    outside_quotes = f"regexp_replace(text, {literal(_QUOTED_FIELD)}, '')"
-    checked = (
-        rf"IF(contains(text, '\n') AND contains({outside_quotes}, '\n'), "
-        "raise_error(concat('broken quoting in ', file)), text)"
+        .withColumns(computed(flips_so_far=f"sum(flips) {in_order}"))
     )
-    fields = F.from_csv(F.expr(checked), _all_text(columns), _DIALECT)
-    return records.select(fields.alias("fields")).select("fields.*")
+    is_record = "flips = 0 AND flips_so_far % 2 = 0"
+    records = lines.where(is_record).select("text").union(_joined_up(lines.where(f"NOT ({is_record})")))
+    text = r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)"
+    fields = F.from_csv(F.expr(text), _all_text(columns), _DIALECT)
+    return records.where(r"text NOT IN ('', '\r')").select(fields.alias("fields")).select("fields.*")
 
 
 def _quoting_at_splits(lines: DataFrame) -> DataFrame:
@@ -152,10 +144,23 @@ def _quoting_at_splits(lines: DataFrame) -> DataFrame:
             *named(
                 flips="sum(flips)",
                 first_flip="min(IF(flips = 1, line, NULL))",
+                first_line="min(line)",
                 last_line="max(line)",
             )
         )
         .withColumns(computed(starts_quoted=f"coalesce(sum(flips) {earlier}, 0) % 2 = 1"))
         .withColumns(computed(earlier_owner=f"max(IF({opens_a_record}, split, NULL)) {earlier}"))
-        .select("file", "split", "starts_quoted", "first_flip", "earlier_owner")
+        .drop("flips", "last_line")
+    )
+
+
+def _joined_up(lines: DataFrame) -> DataFrame:
+    """Records that span lines. A stray quote would glue records together, so it stops the read."""
+    outside_quotes = f"regexp_replace(text, {literal(_QUOTED_FIELD)}, '')"
+    error = "raise_error(concat('broken quoting in ', file))"
+    return (
+        lines.groupBy("file", "owner", *named(record="(flips_so_far + 1) DIV 2"))
+        .agg(*named(pieces="sort_array(collect_list(struct(split, line, text)))"))
+        .withColumns(computed(text=r"array_join(pieces.text, '\n')"))
+        .select(*named(text=rf"IF(contains({outside_quotes}, '\n'), {error}, text)"))
     )

@@ -54,11 +54,11 @@ def test_every_value_survives(spark, tmp_path, split_above_bytes):
 
 @pytest.mark.parametrize("split_above_bytes", [10**9, 0], ids=["whole", "split"])
 def test_files_may_differ_in_order_line_ends_and_compression(spark, tmp_path, split_above_bytes):
-    export(tmp_path, "gift/a[1].csv", "id,name\r\n1,x\r\n")
+    export(tmp_path, "gift/a[1].csv", 'id,name\r\n1,x\r\n3,"a\nb"\r\n')
     export(tmp_path, "gift/parts/b.csv.gz", "name,id\ny,2\n")
     folder = export(tmp_path, "gift/header_only.csv", "id,name\n")
     table = ExportFolder(spark, folder, split_above_bytes).read("gift")
-    assert rows_of(table, "id", "name") == [("1", "x"), ("2", "y")]
+    assert rows_of(table, "id", "name") == [("1", "x"), ("2", "y"), ("3", "a\nb")]
 
 
 def test_a_stray_quote_stops_a_split_read_instead_of_gluing_records(spark, tmp_path):

@@ -29,7 +29,9 @@ DEFAULT_STATUS = "Aborted"
 ALLOWED_STATUSES = ("active", "planned", "inactive", "completed", "aborted", "in progress")
 ALLOWED_CURRENCIES = ("GBP", "USD", "EUR", "CAD", "AUD", "SAR")
 
-LISTED_COLUMNS = ("status", "currencyisocode", "region__c")
+# Report-only rules, which list the values of a column until a list is approved.
+LISTINGS = {"CAM-004": "status", "CAM-006": "currencyisocode", "CAM-016": "region__c"}
+
 CORRECTABLE_COLUMNS = ("name", "status", "currencyisocode", "startdate", "enddate", WON)
 
 # Money columns that are suspected to repeat the sum of others.

@@ -25,15 +25,18 @@ CLOSED_WITHOUT_REASON = checks.required(CLOSED_REASON, when=is_word(STATUS, "clo
 
 # The proposed list of statuses.
 ALLOWED_STATUSES = ("active", "lapsed", "closed", "paused")
-LISTED_COLUMNS = (
-    STATUS,
-    "npe03__installment_period__c",
-    "npsp__recurringtype__c",
-    METHOD,
-    "donation_type__c",
-    "regional_office_code__c",
-    "currencyisocode",
-)
+
+# Report-only rules, which list the values of a column until a list is approved.
+LISTINGS = {
+    "RD-005": STATUS,
+    "RD-010": "npe03__installment_period__c",
+    "RD-011": "npsp__recurringtype__c",
+    "RD-012": METHOD,
+    "RD-013": "donation_type__c",
+    "RD-014": "regional_office_code__c",
+    "RD-021": "currencyisocode",
+}
+
 NEXT_PAYMENT_WITHIN_DAYS = 45
 
 _CARD_YEAR, _CARD_MONTH = "npsp__cardexpirationyear__c", "npsp__cardexpirationmonth__c"

@@ -15,14 +15,16 @@ from sievehouse.operators.rules import CRITICAL, HIGH, LOW, MEDIUM, Rule
 
 OBJECT = "item"
 IS_ACTIVE = is_word("npsp__active__c", "true")
-LISTED_COLUMNS = (
-    "product_type__c",
-    "programme_category__c",
-    "donation_type__c",
-    "donation_frequency__c",
-    "stipulation__c",
-    "regional_office_code__c",
-)
+
+# Report-only rules, which list the values of a column until a list is approved.
+LISTINGS = {
+    "GAU-007": "product_type__c",
+    "GAU-008": "programme_category__c",
+    "GAU-009": "donation_type__c",
+    "GAU-015": "donation_frequency__c",
+    "GAU-016": "stipulation__c",
+    "GAU-017": "regional_office_code__c",
+}
 
 _NON_ZAKAT = "total_non_zakat_credit__c"
 _ZAKAT = "total_zakat_credit__c"

@@ -88,14 +88,15 @@ def weekly_failure_rates(raw: DataFrame, rules: Sequence[Rule], least_failures:
     points at a change in the source or in the extract rather than at single records.
     """
     day = utc_date(EXTRACTED_AT)
-    failed = all_matches((rule.check.fails, f"{rule.rule_id}L") for rule in rules)
+    failed = all_matches((rule.check.fails, str(number)) for number, rule in enumerate(rules))
     rows = raw.select(*named(week=f"date_sub({day}, weekday({day}))", failed=failed))
-    counts = ", ".join(
-        f"struct({r.rule_id}L, {literal(r.check_name)}, count_if(array_contains(failed, {r.rule_id}L)))"
-        for r in rules
+    per_rule = ", ".join(
+        f"struct({rule.rule_id}L, {literal(rule.check_name)}, count_if(array_contains(failed, {number})))"
+        for number, rule in enumerate(rules)
     )
-    weeks = rows.groupBy("week").agg(*named(rows_landed="count(*)", counts=f"array({counts})"))
-    weeks = weeks.selectExpr("inline(counts) AS (rule_id, check_name, failed_rows)", "*")
+    count_type = "STRUCT<rule_id BIGINT, check_name STRING, failed_rows BIGINT>"
+    counts = named(rows_landed="count(*)", counts=f"CAST(array({per_rule}) AS ARRAY<{count_type}>)")
+    weeks = rows.groupBy("week").agg(*counts).selectExpr("inline(counts)", "week", "rows_landed")
 
     def elsewhere(count: str) -> str:
         return f"CAST(sum({count}) OVER (PARTITION BY rule_id) - {count} AS DECIMAL(18))"

@@ -77,7 +77,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_stars(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Move the lesser end of each edge on to the least of its own neighbours."""
     moved = lookup(edges, nodes.selectExpr("node AS lesser", "root"), ["lesser"], "inner")
-    return moved.selectExpr(f"{KEY} AS greater", f"root AS {KEY}")
+    return moved.selectExpr(f"{KEY} AS greater", f"root AS {KEY}").distinct()
 
 
 def _small_stars(edges: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +47,9 @@ def with_overrun_flag(clean: DataFrame, warehouse: Warehouse) -> DataFrame:
     return clean.join(flags, KEY, "left").fillna({"has_alert": False})
 
 
-def _clean_behind_gate(spark: SparkSession, data_dir: str, *cutoffs: datetime | None) -> DataFrame:
+def _clean_behind_gate(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime | None], full_rebuild: bool = False
+) -> DataFrame:
     tables, warehouse = CrmFolder(spark, data_dir), Warehouse.scratch(spark)
     staging, layer = Staging(warehouse, campaigns.OBJECT), CleanLayer(warehouse, campaigns.CLEAN)
     for cutoff in cutoffs:
@@ -56,7 +59,8 @@ def _clean_behind_gate(spark: SparkSession, data_dir: str, *cutoffs: datetime |
         critical = failures(staged, campaigns.GATE_RULES, run.at).count()
         try:
             with warehouse.logged(run, campaigns.OBJECT, "Clean") as counts:
-                counts.rows_loaded = layer.refresh(staged, run, critical_open=critical).rows_merged
+                state = layer.refresh(staged, run, critical_open=critical, full_rebuild=full_rebuild)
+                counts.rows_loaded = state.rows_merged
         except GateShut as shut:
             log.warning("run %s cleans nothing: %s", run.id, shut)
     return stored_clean_campaigns(tables, warehouse)
@@ -64,7 +68,7 @@ def _clean_behind_gate(spark: SparkSession, data_dir: str, *cutoffs: datetime |
 
 def clean_campaign_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardised campaigns with doubtful ones tagged; none while a campaign's id is faulty."""
-    return _clean_behind_gate(spark, data_dir, None).select(
+    return _clean_behind_gate(spark, data_dir, [None], full_rebuild=True).select(
         KEY,
         "status_clean",
         "currency_clean",
@@ -79,7 +83,7 @@ def clean_campaign_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_campaign_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean campaigns after three monthly merges, of which those at a shut gate are held back."""
-    return _clean_behind_gate(spark, data_dir, *MONTHLY_CUTOFFS).select(
+    return _clean_behind_gate(spark, data_dir, MONTHLY_CUTOFFS).select(
         KEY, "systemmodstamp", "currency_clean", "is_active", "start_date", "created_run", "updated_run"
     )
 

@@ -66,7 +66,7 @@ def value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = CrmFolder(spark, data_dir)
     packs = (campaigns, funds, donations)
     return analysis.value_distribution(
-        {pack.OBJECT: tables.current(pack.OBJECT).select(*pack.LISTED_COLUMNS) for pack in packs}
+        {pack.OBJECT: tables.current(pack.OBJECT).select(*pack.LISTINGS.values()) for pack in packs}
     )
 
 

@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sievehouse.crm.objects import CLEAN_SPECS, RULE_PACKS, object_plans
+from sievehouse.crm.objects import RULE_PACKS, object_plans
 from sievehouse.functions.sql import literal
 from sievehouse.operators import reports
 from sievehouse.operators.rules import ERROR, Rule, select_rules
@@ -100,15 +100,8 @@ class _Commands:
         options, tables = self._options, self._tables()
         schema = self._spark.read.option("recursiveFileLookup", "true").parquet(options.inbox).schema
         rows = raw_stream(self._spark, options.inbox, schema, options.files_per_batch)
-        stream_refinement(
-            self._warehouse,
-            options.object,
-            rows,
-            rules=self._rules({options.object: rows}).get(options.object, ()),
-            tables=tables,
-            clean=CLEAN_SPECS.get(options.object),
-            every=options.every,
-        ).awaitTermination()
+        (plan,) = object_plans([options.object], self._rules({options.object: rows}))
+        stream_refinement(self._warehouse, plan, rows, tables, options.every).awaitTermination()
         return True
 
     def check(self) -> bool:

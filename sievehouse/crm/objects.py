@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from sievehouse.crm import allocations, campaigns, contacts, donations, funds, sponsorships
 from sievehouse.operators.rules import Rule
-from sievehouse.plans.refresh import GatePolicy, ObjectPlan
+from sievehouse.plans.objects import GatePolicy, ObjectPlan
 
 RULE_PACKS = {
     campaigns.OBJECT: campaigns.RULES,

@@ -11,11 +11,16 @@ from pyspark.sql import DataFrame
 from sievehouse.functions.sql import all_matches, computed, first_match, literal, named, quoted
 from sievehouse.functions.times import as_of
 from sievehouse.operators.checks import Check
+from sievehouse.operators.latest import above
 from sievehouse.operators.ledger import OPEN, RESOLVED
-from sievehouse.specs import KEY
+from sievehouse.sources.scratch import Counted
+from sievehouse.specs import KEY, VERSION
 
 CLEAN, REVIEW = "CLEAN", "REVIEW"
 
+# Marks the records of a change set that are to be taken out of the clean table and its alerts.
+LEAVES = "_leaves"
+
 
 @dataclass(frozen=True)
 class AlertRule:
@@ -43,7 +48,18 @@ class CleanSpec:
     alerts: Sequence[AlertRule] = ()
 
 
+def changes_since(
+    staged: DataFrame, cursor: int | None, position: str = VERSION
+) -> tuple[Counted, int | None]:
+    """The staged rows past a cursor, and the next cursor: the highest position of any staged row."""
+    due = above(cursor, position)
+    count, high = staged.selectExpr(f"count_if({due})", f"max({position})").first()
+    rows = staged.where(due).withColumns(computed(**{LEAVES: "false"}))
+    return Counted(rows, count), cursor if high is None else high
+
+
 def standardize(staged: DataFrame, spec: CleanSpec) -> DataFrame:
+    """Adds the clean columns."""
     return staged.withColumns(computed(**spec.fields))
 
 

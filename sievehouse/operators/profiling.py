@@ -41,7 +41,7 @@ _BOOLEAN_WORDS = ("flag", "active", "deleted", "enabled")
 
 # Below Spark's limits for generated code (100 columns) and for in-memory sketches (128 groups).
 # Parquet is columnar, so the scans of one table read no byte twice.
-_COLUMNS_PER_SCAN = 96
+_COLUMNS_PER_SCAN = 64
 
 # 2^14 registers: a standard error of 0.8%.
 _SKETCH_BITS = 14

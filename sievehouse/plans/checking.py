@@ -77,11 +77,12 @@ class RuleState:
 
 @dataclass(frozen=True)
 class Gate:
-    """What stands between an object and its clean build."""
+    """What stands between an object and its clean build. ``blocking`` lists the critical entries."""
 
     open_exceptions: int
     critical_open: int
     rules_not_current: int
+    blocking: DataFrame
 
 
 class Checker:
@@ -131,17 +132,16 @@ class Checker:
             return self._ledger.read()
         return local_frame(self._warehouse.spark, [], ledger.ENTRIES)
 
-    def open_critical(self) -> DataFrame:
-        return self.exceptions().where(all_of(ledger.IS_OPEN, self._is_critical))
-
     def gate(self) -> Gate:
+        """Goes by the rules as they are now, so downgrading or retiring one opens its gate."""
+        critical = [rule.rule_id for rule in self._rules if rule.is_critical]
+        open_entries, is_critical = self.exceptions().where(ledger.IS_OPEN), among("rule_id", critical)
         counts = (0, 0)
         if self._ledger.exists:
-            open_entries = self.exceptions().where(ledger.IS_OPEN)
-            counts = open_entries.selectExpr("count(*)", f"count_if({self._is_critical})").first()
+            counts = open_entries.selectExpr("count(*)", f"count_if({is_critical})").first()
         states = self.states()
-        behind = [r for r in self._rules if r.is_critical and not states[r.rule_id].is_current]
-        return Gate(*counts, rules_not_current=len(behind))
+        behind = sum(not states[rule_id].is_current for rule_id in critical)
+        return Gate(*counts, behind, open_entries.where(is_critical))
 
     def rows_waiting(self, raw: DataFrame) -> int | None:
         """The current rows of a history past the cursor of the rule that is furthest behind."""
@@ -231,10 +231,6 @@ class Checker:
         self._record([_outcome(result) | marked for result in results], run, SAMPLE)
         return results
 
-    @property
-    def _is_critical(self) -> str:
-        return among("rule_id", (rule.rule_id for rule in self._rules if rule.is_critical))
-
     def _past_lowest_cursor(self, raw: DataFrame) -> DataFrame:
         states = self.states()
         cursors = [states[rule.rule_id].cursor_at for rule in self._rules if not rule.is_broken]

@@ -1,4 +1,4 @@
-"""The stored clean table of an object, its alert list, and corrections to both."""
+"""The stored clean table of an object, and corrections to it."""
 
 from __future__ import annotations
 
@@ -7,20 +7,18 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
-from sievehouse.functions.sql import among, computed, literal, named, untrue
+from sievehouse.functions.sql import computed, literal, untrue
 from sievehouse.operators import corrections
-from sievehouse.operators.cleaning import AlertRule, CleanSpec, cleaned, raise_alerts
+from sievehouse.operators.cleaning import LEAVES, CleanSpec, changes_since, cleaned
 from sievehouse.operators.joins import STORED, with_stored
 from sievehouse.operators.latest import above
-from sievehouse.operators.ledger import OPEN, RESOLVED
+from sievehouse.plans.alerts import AlertList
 from sievehouse.sources.frames import union_all
 from sievehouse.sources.scratch import Counted, checkpointed
 from sievehouse.sources.tables import as_changes
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import KEY, VERSION, Run
 
-_LEAVES = "_leaves"
-
 
 class GateShut(Exception):
     """The clean build was refused. Nothing was written and the cursor has not moved."""
@@ -33,66 +31,14 @@ class GateShut(Exception):
 
 @dataclass(frozen=True)
 class CleanState:
+    """Where cleaning stands after a run. ``held_version`` names the list of records held back."""
+
     run_id: int = 0
     cursor: int | None = None
     rows_merged: int = 0
     held_version: int = 0
 
 
-def _changes_since(staged: DataFrame, cursor: int | None, position: str) -> Counted:
-    """The staged rows past a cursor, and as ``cursor`` the highest position of any staged row."""
-    due = above(cursor, position)
-    count, high = staged.selectExpr(f"count_if({due})", f"max({position})").first()
-    rows = staged.where(due).withColumns(computed(**{_LEAVES: "false"}))
-    return Counted(rows, count, {"cursor": cursor if high is None else high})
-
-
-class AlertList:
-    """The business's action list for one object. Alerts of other checks are left alone."""
-
-    def __init__(self, warehouse: Warehouse, object_name: str, rules: Sequence[AlertRule]) -> None:
-        self._rules = rules
-        self._table = warehouse.table(f"alerts/{object_name}", key=[KEY, "check_name"])
-        self._state = warehouse.document(f"alerts/{object_name}")
-
-    def read(self) -> DataFrame:
-        return self._table.read()
-
-    def refresh(self, staged: DataFrame, run: Run) -> None:
-        """Follow a staging table with a cursor of its own, for use without a clean table."""
-        cursors = self._state.load()
-        checks = " ".join(rule.check_name for rule in self._rules)
-        changes = _changes_since(staged, cursors.get(checks), VERSION)
-        self.sync(changes, run)
-        self._state.save(cursors | {checks: changes.measures["cursor"]})
-
-    def sync(self, changes: Counted, run: Run, *, complete: bool = False) -> None:
-        """Replace the alerts of changed records; if the changes are ``complete``, of all records."""
-        if not self._rules or (self._table.exists and not changes.count and not complete):
-            return
-        raised = raise_alerts(changes.rows.where(f"NOT {_LEAVES}"), self._rules, run.at)
-        raised = raised.withColumns(computed(raised_run=literal(run.id), raised_at=literal(run.at)))
-        if not self._table.exists:
-            self._table.replace(raised, run)
-            return
-        ours = self.read().where(among("check_name", (rule.check_name for rule in self._rules)))
-        if not complete:
-            ours = ours.join(changes.keys(), KEY, "left_semi")
-        alert = [KEY, "check_name"]
-        both = raised.join(ours.select(*alert, *named(**{STORED: "true"})), alert, "full")
-        self._table.merge(as_changes(both, stored=STORED, delete="raised_run IS NULL").drop(STORED), run)
-
-    def resolve(self, winners: DataFrame, run: Run) -> None:
-        """Resolve the open alerts about the fields that these corrections have set."""
-        if not self._table.exists:
-            return
-        corrected_fields = winners.selectExpr(KEY, "field_name AS column_name")
-        open_alerts = self.read().where(f"alert_status = {literal(OPEN)}")
-        settled = open_alerts.join(corrected_fields, [KEY, "column_name"], "left_semi")
-        settled = settled.withColumns(computed(alert_status=literal(RESOLVED)))
-        self._table.merge(as_changes(settled, stored="true"), run)
-
-
 class CleanLayer:
     """Raw and clean values side by side, one row per record that has ever passed the gate.
 
@@ -157,7 +103,7 @@ class CleanLayer:
             return before
         rebuild = full_rebuild or not self.exists
         cursor = None if rebuild else before.cursor
-        changes = _changes_since(staged, cursor, self._position)
+        changes, reached = changes_since(staged, cursor, self._position)
         leaving = []
         if hold is not None:
             self._held.replace(hold, run)
@@ -169,7 +115,7 @@ class CleanLayer:
         merged = self._write(changes, run, rebuild)
         self.alerts.sync(changes, run, complete=rebuild)
         held_version = 0 if hold is None else self._held.version
-        state = CleanState(run.id, changes.measures["cursor"], merged, held_version)
+        state = CleanState(run.id, reached, merged, held_version)
         self._state.save(asdict(state))
         return state
 
@@ -205,25 +151,24 @@ class CleanLayer:
         if before.held_version:
             passed_over = staged.where(untrue(above(cursor, self._position)))
             waiting = passed_over.join(self._held.read(version=before.held_version), KEY, "left_semi")
-            rows = rows.unionByName(waiting.withColumns(computed(**{_LEAVES: "false"})))
+            rows = rows.unionByName(waiting.withColumns(computed(**{LEAVES: "false"})))
         if leaving:
-            exits = union_all(leaving).distinct().withColumns(computed(**{_LEAVES: "true"}))
+            exits = union_all(leaving).distinct().withColumns(computed(**{LEAVES: "true"}))
             rows = rows.join(exits, KEY, "left_anti").unionByName(exits, allowMissingColumns=True)
-        counted = checkpointed(rows)
-        return Counted(counted.rows, counted.count, changes.measures)
+        return checkpointed(rows)
 
     def _write(self, changes: Counted, run: Run, rebuild: bool) -> int:
         if rebuild:
-            staying = changes.rows.where(f"NOT {_LEAVES}").drop(_LEAVES)
+            staying = changes.rows.where(f"NOT {LEAVES}").drop(LEAVES)
             return self._table.replace(self.rows_for(staying, run), run).rows
         if not changes.count:
             return 0
         rows = with_stored(changes, self.read(), _first_run="created_run", _first_at="clean_created_at")
-        rows = self.rows_for(rows.where(f"{STORED} OR NOT {_LEAVES}"), run).withColumns(
+        rows = self.rows_for(rows.where(f"{STORED} OR NOT {LEAVES}"), run).withColumns(
             computed(
                 created_run="coalesce(_first_run, created_run)",
                 clean_created_at="coalesce(_first_at, clean_created_at)",
             )
         )
-        patch = as_changes(rows, stored=STORED, delete=_LEAVES)
-        return self._table.merge(patch.drop(STORED, _LEAVES, "_first_run", "_first_at"), run).rows
+        patch = as_changes(rows, stored=STORED, delete=LEAVES)
+        return self._table.merge(patch.drop(STORED, LEAVES, "_first_run", "_first_at"), run).rows

@@ -6,22 +6,20 @@ import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
 from sievehouse.functions.sql import literal, named
-from sievehouse.operators.cleaning import CleanSpec
 from sievehouse.operators.latest import DuplicateKeys, above
-from sievehouse.operators.rules import Rule
-from sievehouse.plans.checking import Checker, Gate
+from sievehouse.plans.checking import Checker
 from sievehouse.plans.cleaning import CleanLayer, GateShut
 from sievehouse.plans.landing import land_delivery
+from sievehouse.plans.objects import ObjectPlan
 from sievehouse.plans.staging import Staging
 from sievehouse.session import error_text, in_parallel
 from sievehouse.sources.folder import InputTables, LandedTables
 from sievehouse.sources.warehouse import FAILED, SUCCESS, Warehouse
-from sievehouse.specs import DEFAULT_SPEC, KEY, VERSION, Run, TableSpec
+from sievehouse.specs import KEY, VERSION, Run
 
 log = logging.getLogger(__name__)
 
@@ -31,26 +29,6 @@ _OUTCOMES = """
 """
 
 
-class GatePolicy(StrEnum):
-    """What an open critical exception blocks."""
-
-    OBJECT = "object"  # the whole clean build
-    STRICT = "strict"  # the same, and so does a critical rule that has not caught up
-    RECORD = "record"  # only its own record, which is held back
-
-
-@dataclass(frozen=True)
-class ObjectPlan:
-    """What a refresh does for one object. Without ``clean`` it stops after the checks."""
-
-    name: str
-    rules: Sequence[Rule] = ()
-    clean: CleanSpec | None = None
-    gate: GatePolicy = GatePolicy.OBJECT
-    sync_deletes: bool = False
-    spec: TableSpec = DEFAULT_SPEC
-
-
 @dataclass
 class Outcome:
     """How far an object got. ``batch_rows`` are the staged rows that were new to the checks."""
@@ -129,8 +107,9 @@ class _ObjectRefresh:
             outcome.open_exceptions, outcome.open_critical = gate.open_exceptions, gate.critical_open
 
             if plan.clean:
-                outcome.rows_cleaned = self._clean(staged, checker, gate, full_rebuild)
-                counts.rows_loaded = outcome.rows_cleaned
+                layer = CleanLayer(self._warehouse, plan.clean)
+                state = plan.clean_behind(gate, layer, staged, self._run, full_rebuild=full_rebuild)
+                counts.rows_loaded = outcome.rows_cleaned = state.rows_merged
 
     @contextmanager
     def _noting_failure(self) -> Iterator[None]:
@@ -171,20 +150,3 @@ class _ObjectRefresh:
             last = seen.asDict() | {"run_id": self._run.id}
             document.save(last)
         return last["staged_rows"], last["batch_rows"]
-
-    def _clean(self, staged: DataFrame, checker: Checker, gate: Gate, full_rebuild: bool) -> int:
-        critical_open, hold = gate.critical_open, None
-        if self._plan.gate == GatePolicy.STRICT and gate.rules_not_current:
-            raise GateShut(self._plan.name, critical_open, gate.rules_not_current)
-        if self._plan.gate == GatePolicy.RECORD:
-            reasons = named(held_by="array_join(sort_array(collect_set(check_name)), '; ')")
-            critical_open, hold = 0, checker.open_critical().groupBy(KEY).agg(*reasons)
-        state = CleanLayer(self._warehouse, self._plan.clean).refresh(
-            staged,
-            self._run,
-            critical_open=critical_open,
-            hold=hold,
-            full_rebuild=full_rebuild,
-            sync_deletes=self._plan.sync_deletes,
-        )
-        return state.rows_merged

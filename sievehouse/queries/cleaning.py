@@ -17,7 +17,8 @@ from sievehouse.operators.evaluation import failures
 from sievehouse.operators.fixes import FIXED_BY
 from sievehouse.operators.ingest import known_at
 from sievehouse.operators.rules import rule_named
-from sievehouse.plans.cleaning import AlertList, CleanLayer, GateShut
+from sievehouse.plans.alerts import AlertList
+from sievehouse.plans.cleaning import CleanLayer, GateShut
 from sievehouse.plans.dimension import SURROGATE_KEY, Dimension
 from sievehouse.plans.fixing import Fixer
 from sievehouse.plans.staging import Staging

@@ -12,7 +12,8 @@ from sievehouse.operators.ingest import deliveries
 from sievehouse.operators.ledger import IS_OPEN
 from sievehouse.plans.checking import all_exceptions
 from sievehouse.plans.cleaning import CleanLayer
-from sievehouse.plans.refresh import ObjectPlan, refresh, refresh_history
+from sievehouse.plans.objects import ObjectPlan
+from sievehouse.plans.refresh import refresh, refresh_history
 from sievehouse.queries.cleaning import stored_clean_campaigns, with_overrun_flag
 from sievehouse.queries.inputs import JULY, JUNE, MONTHLY_CUTOFFS, CrmFolder, run_after
 from sievehouse.sources.folder import TablesKnownAt

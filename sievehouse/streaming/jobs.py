@@ -8,19 +8,18 @@ off what has arrived and stops; pass ``every`` to keep it running.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sievehouse.operators.checks import Tables
-from sievehouse.operators.cleaning import CleanSpec
 from sievehouse.operators.ingest import with_lineage
-from sievehouse.operators.rules import Rule
 from sievehouse.plans.checking import Checker
 from sievehouse.plans.cleaning import CleanLayer, GateShut
 from sievehouse.plans.landing import land_delivery
+from sievehouse.plans.objects import ObjectPlan
 from sievehouse.plans.staging import ArrivalStaging
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import STAGED_RUN, Run
@@ -51,35 +50,33 @@ def stream_landing(
 
 def stream_refinement(
     warehouse: Warehouse,
-    object_name: str,
+    plan: ObjectPlan,
     rows: DataFrame,
-    *,
-    rules: Sequence[Rule] = (),
     tables: Tables | None = None,
-    clean: CleanSpec | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Stage arriving rows, check those that became their record's newest, and clean them.
 
-    While a critical exception is open the clean table stands still. Its cursor counts staging
-    runs, not versions, so it catches up with held and late rows once the gate opens.
+    Links are looked up in ``tables``. While the gate is shut the clean table stands still. Its
+    cursor counts staging runs, not versions, so it catches up with held and late rows afterwards.
     """
-    staging = ArrivalStaging(warehouse, object_name)
-    checker = Checker(warehouse, object_name, rules, tables)
+    staging = ArrivalStaging(warehouse, plan.name, plan.spec)
+    checker = Checker(warehouse, plan.name, plan.rules, tables)
 
     def refine(batch: DataFrame, run: Run) -> None:
-        staging.absorb(batch, run)
-        if rules:
-            checker.check_changes(staging.changed_in(run), staging.read(), run)
-        if clean:
-            layer = CleanLayer(warehouse, clean, position=STAGED_RUN)
-            try:
-                with warehouse.logged(run, object_name, "Clean"):
-                    layer.refresh(staging.read(), run, critical_open=checker.gate().critical_open)
-            except GateShut as shut:
-                log.warning("holding changes back: %s", shut)
-
-    return _start(warehouse, f"refinement/{object_name}", rows, refine, every)
+        try:
+            with warehouse.logged(run, plan.name, "Stream") as counts:
+                counts.rows_extracted = staging.absorb(batch, run).changed_keys
+                if plan.rules:
+                    checker.check_changes(staging.changed_in(run), staging.read(), run)
+                if plan.clean:
+                    layer = CleanLayer(warehouse, plan.clean, position=STAGED_RUN)
+                    state = plan.clean_behind(checker.gate(), layer, staging.read(), run)
+                    counts.rows_loaded = state.rows_merged
+        except GateShut as shut:
+            log.warning("holding changes back: %s", shut)
+
+    return _start(warehouse, f"refinement/{plan.name}", rows, refine, every)
 
 
 def _start(

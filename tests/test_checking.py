@@ -12,7 +12,7 @@ from sievehouse.operators.checks import Check, QueryCheck
 from sievehouse.operators.latest import keyed
 from sievehouse.operators.rules import CRITICAL, LOW, Rule
 from sievehouse.operators.sampling import Sample
-from sievehouse.plans.checking import Checker, Gate, register_rules, result_history
+from sievehouse.plans.checking import Checker, register_rules, result_history
 from tests.support import PowerCut, day, raw_table, rid, rows_of, version
 
 NAMED = Rule("gift", "NAMED", CRITICAL, checks.not_blank("name"), rule_id=1)
@@ -24,6 +24,13 @@ def staged(spark):
     return lambda *rows: keyed(raw_table(spark, [version(r, d, name=n) for r, d, n in rows], ("name",)))
 
 
+def at_gate(checker: Checker) -> tuple[int, int]:
+    """Open exceptions, which are all critical here, and the rules that are not current."""
+    gate = checker.gate()
+    assert gate.open_exceptions == gate.critical_open
+    return gate.critical_open, gate.rules_not_current
+
+
 def test_a_relapse_is_a_new_entry(warehouse, staged):
     checker = Checker(warehouse, "gift", [NAMED])
     for number, name in enumerate([None, " ", "fixed", ""], 1):
@@ -33,7 +40,7 @@ def test_a_relapse_is_a_new_entry(warehouse, staged):
         (day(1), day(2), " ", day(3), "INCREMENTAL run 3"),
         (day(4), day(4), "", None, None),
     ]
-    assert checker.gate() == Gate(open_exceptions=1, critical_open=1, rules_not_current=0)
+    assert at_gate(checker) == (1, 0)
 
 
 def test_only_a_completed_full_scan_closes_entries_of_vanished_records(warehouse, staged):
@@ -44,10 +51,10 @@ def test_only_a_completed_full_scan_closes_entries_of_vanished_records(warehouse
     checker.try_on_sample(Sample(others, True), others, warehouse.new_run())
     failing = Checker(warehouse, "gift", [replace(NAMED, check=Check("CAST(name AS INT) > 0", "name"))])
     assert failing.full_scan(staged((3, 3, "x")), warehouse.new_run())[0].status == "ERROR"
-    assert failing.gate() == Gate(1, 1, rules_not_current=1)
+    assert at_gate(failing) == (1, 1)
     assert failing.states()[1].cursor_at == micros(day(2))
     checker.full_scan(others, warehouse.new_run())
-    assert checker.gate() == Gate(0, 0, 0)
+    assert at_gate(checker) == (0, 0)
 
 
 def test_each_rule_has_its_own_cursor(warehouse, staged):
@@ -77,7 +84,7 @@ def test_a_cap_limits_new_entries_but_never_resolves_a_failing_record(warehouse,
     capped = Checker(warehouse, "gift", [NAMED], exception_cap=1)
     (result,) = capped.full_scan(staged(*((n, 2, None) for n in range(1, 5))), warehouse.new_run())
     assert result.failed_count == 4
-    assert rows_of(capped.open_critical(), "record_id") == [rid(1), rid(3), rid(4)]
+    assert rows_of(capped.gate().blocking, "record_id") == [rid(1), rid(3), rid(4)]
 
 
 def test_batches_take_ties_and_check_each_row_once_across_a_stop(warehouse, staged, cut_power, monkeypatch):

@@ -10,7 +10,8 @@ from sievehouse.operators import checks
 from sievehouse.operators.cleaning import AlertRule, CleanSpec, cleaned
 from sievehouse.operators.fixes import Fix
 from sievehouse.operators.latest import keyed
-from sievehouse.plans.cleaning import AlertList, CleanLayer, GateShut
+from sievehouse.plans.alerts import AlertList
+from sievehouse.plans.cleaning import CleanLayer, GateShut
 from sievehouse.plans.dimension import Dimension
 from sievehouse.plans.fixing import Fixer
 from sievehouse.sources.frames import local_frame

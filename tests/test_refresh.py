@@ -13,7 +13,8 @@ from sievehouse.operators.rules import numbered, rule_named
 from sievehouse.plans.audits import SmokeTestsFailed, smoke_tests
 from sievehouse.plans.checking import all_exceptions, result_history
 from sievehouse.plans.cleaning import CleanLayer
-from sievehouse.plans.refresh import GatePolicy, ObjectPlan, refresh
+from sievehouse.plans.objects import GatePolicy, ObjectPlan
+from sievehouse.plans.refresh import refresh
 from sievehouse.plans.staging import Staging
 from sievehouse.sources.csv_exports import ExportFolder
 from sievehouse.sources.warehouse import Warehouse
@@ -115,8 +116,7 @@ def test_a_stream_catches_up_with_held_and_late_rows_across_replays(spark, wareh
         table.coalesce(1).write.mode("append").parquet(inbox)
 
         def work_off() -> None:
-            stream = raw_stream(spark, inbox, table.schema)
-            stream_refinement(warehouse, "campaign", stream, rules=RULES, clean=PLAN.clean).awaitTermination()
+            stream_refinement(warehouse, PLAN, raw_stream(spark, inbox, table.schema)).awaitTermination()
 
         for place in stops:
             cut_power(place, OSError)

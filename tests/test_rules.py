@@ -1,4 +1,7 @@
-"""What each kind of check fails, and how rules are kept from harming each other."""
+"""What each kind of check fails, and how rules are kept from harming each other.
+
+The addresses and damaged values are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -11,7 +11,7 @@ from sievehouse.functions.text import matches
 # Stands for the time of the run, so a rule's text stays the same from one day to the next.
 NOW = "{{NOW}}"
 
-# The shape only. The cast rejects days and hours that do not exist.
+# The shape only. The cast rejects days and hours that do not exist, and offsets beyond 18 hours.
 _ISO_TIME = (
     r"^ *(?!0000)\d{4}-\d\d-\d\d"
     r"(?:[T ]\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-]\d\d:\d\d)?)? *\z"

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
-from decimal import Decimal
+import random
+import re
+from datetime import UTC, date, datetime, timedelta
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
@@ -88,6 +90,43 @@ def test_reading(spark, read):
     assert dict(rows_of(texts, "text", read("text"))) == READINGS[read]
 
 
+def plain_amount(text: str) -> Decimal | None:
+    if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", text):
+        return None
+    amount = Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP)
+    return amount if abs(amount) < 10**16 else None
+
+
+def plain_time(text: str) -> datetime | None:
+    shape = r"\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:[0-5]\d)?)?"
+    try:
+        time = datetime.fromisoformat(text) if re.fullmatch(shape, text, re.ASCII) else None
+    except ValueError:
+        return None
+    time = time and time.replace(tzinfo=time.tzinfo or UTC)
+    return time if time and abs(time.utcoffset()) <= timedelta(hours=18) else None
+
+
+@pytest.mark.parametrize(
+    ("read", "plainly", "seeds"),
+    [
+        (as_amount, plain_amount, ["-12.345", "9999999999999999.99", ".5", "+0"]),
+        (as_time, plain_time, ["2024-02-29", "1582-10-09 23:59:59.1234567Z", "2026-11-01T01:30:00+05:30"]),
+    ],
+    ids=["amounts", "times"],
+)
+def test_typos_read_as_in_plain_python(spark, read, plainly, seeds):
+    chance, texts = random.Random(0), set()
+    for text in chance.choices(seeds, k=20_000):
+        for _ in range(chance.randint(1, 3)):
+            place = chance.randrange(len(text) + 1)
+            typo = chance.choice([*"0123456789" * 2, *" +-.:TZe\t", ""])
+            text = text[:place] + typo + text[place + chance.choice([0, 1, 1, 1, 99]) :]
+        texts.add(text)
+    table = local_frame(spark, ({"text": text} for text in texts), "text string")
+    assert dict(rows_of(table, "text", read("text"))) == {text: plainly(text.strip(" ")) for text in texts}
+
+
 def test_literals_survive_quotes_and_backslashes(spark):
     values = ("it's", "a\\'b\\", "line\nbreak", "😀", 7, True, utc(2026, 1, 1, 0, 0, 0, 1))
     assert rows_of(spark.range(1), *map(literal, values)) == [values]

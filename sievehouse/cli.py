@@ -10,11 +10,15 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sievehouse.crm.objects import RULE_PACKS, object_plans
+from sievehouse.crm import campaigns
+from sievehouse.crm.objects import FIXES, RULE_PACKS, object_plans
 from sievehouse.functions.sql import literal
 from sievehouse.operators import reports
 from sievehouse.operators.rules import ERROR, Rule, select_rules
 from sievehouse.plans import audits, checking, landing
+from sievehouse.plans.cleaning import CleanLayer
+from sievehouse.plans.dimension import Dimension
+from sievehouse.plans.fixing import Fixer
 from sievehouse.plans.refresh import refresh
 from sievehouse.plans.staging import Staging
 from sievehouse.queries import (
@@ -48,6 +52,7 @@ _SHOWN_ROWS = 200
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of the query modules that takes ``(spark, data_dir)``, by name."""
     return {
         name: function
         for module in _QUERY_MODULES
@@ -113,7 +118,9 @@ class _Commands:
         for name, chosen in select_rules(rules, options.object, options.rule).items():
             checker = checking.Checker(self._warehouse, name, chosen, tables, exception_cap=options.cap)
             staged = Staging(self._warehouse, name).read()
-            if options.full:
+            if options.drain:
+                results += checker.drain(staged, options.batch_rows or checking.BATCH_ROWS)
+            elif options.full:
                 results += checker.full_scan(staged, run)
             else:
                 results += checker.incremental(staged, run, options.batch_rows)
@@ -127,6 +134,37 @@ class _Commands:
             checking.Checker(self._warehouse, name, rules).reset(rule_id)
         return True
 
+    def fix(self) -> bool:
+        """Apply an object's mechanical fixes to its staged rows. Without --apply, only a dry run."""
+        name, run = self._options.object, self._warehouse.new_run()
+        rules = self._rules(self._tables().all_raw()).get(name, ())
+        completed = checking.Checker(self._warehouse, name, rules).completed_checks()
+        fixer = Fixer(self._warehouse, name, FIXES[name], completed)
+        fixer.run(Staging(self._warehouse, name).read(), run, dry_run=not self._options.apply)
+        audit = fixer.audit().where(f"run_id = {run.id}")
+        _show(audit)
+        return audit.where(f"outcome = {literal(ERROR)}").isEmpty()
+
+    def correct(self) -> bool:
+        """Write approved corrections into the clean campaigns and resolve their alerts."""
+        proposed = self._spark.read.parquet(self._options.corrections)
+        layer = CleanLayer(self._warehouse, campaigns.CLEAN)
+        layer.apply_corrections(proposed, campaigns.CORRECTABLE_COLUMNS, self._run())
+        return True
+
+    def dimension(self) -> bool:
+        """Merge the clean campaigns into the reporting dimension."""
+        clean = CleanLayer(self._warehouse, campaigns.CLEAN).read()
+        Dimension(self._warehouse, campaigns.OBJECT).merge(campaigns.dimension_rows(clean), self._run())
+        return True
+
+    def profile(self) -> bool:
+        """Add structural checks and a field profile of every raw table to their histories."""
+        raw_tables, run = self._tables().all_raw(), self._run()
+        _show(audits.record_technical_checks(self._warehouse, raw_tables, run))
+        _show(audits.record_field_profile(self._warehouse, raw_tables, run))
+        return True
+
     def smoke(self) -> bool:
         """Assert the invariants of the stored tables."""
         rules = self._rules(self._tables().all_raw())
@@ -181,10 +219,11 @@ def _show(table: DataFrame) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    stored, resumable, ruled = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    stored, resumable, sourced = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
     resumable.add_argument("--resume", type=int, metavar="RUN", help="finish a run that stopped")
-    ruled.add_argument("--tables", help="folder of raw_<object>.parquet; default: the warehouse")
+    sourced.add_argument("--tables", help="folder of raw_<object>.parquet; default: the warehouse")
+    ruled = argparse.ArgumentParser(add_help=False, parents=[sourced])
     ruled.add_argument("--catalog", help="folder of rule_catalog.parquet; default: the rule packs")
 
     parser = argparse.ArgumentParser(prog="sievehouse", description=__doc__)
@@ -219,12 +258,22 @@ def _parser() -> argparse.ArgumentParser:
     option("--object")
     option("--rule", type=int)
     option("--full", action="store_true", help="scan all records and close stale exceptions")
+    option("--drain", action="store_true", help="run batches until every rule has caught up")
     option("--batch-rows", type=int, help="check about this many of the oldest unchecked rows")
     option("--cap", type=int, help="open at most this many exceptions per rule")
 
     option = add(_Commands.reset_rule, stored, ruled)
     option("--rule", type=int, required=True)
 
+    option = add(_Commands.fix, stored, ruled)
+    option("object", choices=FIXES)
+    option("--apply", action="store_true")
+
+    option = add(_Commands.correct, stored, resumable)
+    option("corrections", help="Parquet table of proposed corrections")
+
+    add(_Commands.dimension, stored, resumable)
+    add(_Commands.profile, stored, resumable, sourced)
     add(_Commands.smoke, stored, ruled)
     add(_Commands.monitor, stored)
 

@@ -20,5 +20,6 @@ def review_reasons(rules: Sequence[Rule]) -> dict[str, str]:
 def alert_on(
     rules: Sequence[Rule], check_name: str, column: str, *, auto_fixed: bool = False
 ) -> AlertRule:
+    """An alert for the records that fail a rule, which a correction of ``column`` settles."""
     rule = rule_named(rules, check_name)
     return AlertRule(check_name, rule.severity, rule.description, rule.check, column, auto_fixed)

@@ -1,4 +1,4 @@
-"""All objects together: their rule packs, their clean tables and the nightly plan."""
+"""All objects together: their rule packs, clean tables and fixes, and the nightly plan."""
 
 from __future__ import annotations
 
@@ -31,6 +31,8 @@ CLEAN_SPECS = {
     )
 }
 
+FIXES = {contacts.OBJECT: contacts.FIXES, funds.OBJECT: funds.EXPONENT_FIXES}
+
 
 def object_plans(objects: Iterable[str], rules: Mapping[str, Sequence[Rule]]) -> list[ObjectPlan]:
     """Campaigns are cleaned only when none has a critical fault, because finance sums them.

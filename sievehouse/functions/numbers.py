@@ -19,6 +19,7 @@ def as_amount(text: str, precision: int = 18, scale: int = 2) -> str:
 
 
 def as_integer(text: str) -> str:
+    """Digits with an optional sign that fit 64 bits, so not ``1.0``."""
     return _cast_if(text, r"[+-]?\d++", "BIGINT")
 
 

@@ -18,6 +18,7 @@ def micros(moment: datetime) -> int:
 
 
 def literal(value: str | int | bool | datetime | None) -> str:
+    """A Python value as an expression."""
     if value is None:
         return "NULL"
     if isinstance(value, datetime):
@@ -56,6 +57,7 @@ def untrue(condition: str) -> str:
 
 
 def among(value: str, choices: Iterable[str | int]) -> str:
+    """Like ``IN``, but false rather than invalid when there are no choices."""
     listed = ", ".join(literal(choice) for choice in choices)
     return f"({value} IN ({listed}))" if listed else "false"
 

@@ -20,6 +20,7 @@ def matches(text: str, pattern: str) -> str:
 
 
 def blank(text: str) -> str:
+    """Null, empty or only spaces. Never null itself, and neither is ``present``."""
     return f"({text} IS NULL OR trim({text}) = '')"
 
 
@@ -50,6 +51,7 @@ def is_word(text: str, *words: str) -> str:
 
 
 def as_boolean(text: str) -> str:
+    """True or false for a known token, and null for any other text."""
     word = f"lower(trim({text}))"
     return (
         f"CASE WHEN {among(word, TRUE_TOKENS)} THEN true "
@@ -58,6 +60,7 @@ def as_boolean(text: str) -> str:
 
 
 def malformed_id(text: str) -> str:
+    """Present, but not a record id. The checksum of the long form is not verified."""
     return f"({present(text)} AND NOT {matches(text, _RECORD_ID)})"
 
 

@@ -36,6 +36,7 @@ def as_time(text: str, formats: Sequence[str] = ()) -> str:
 
 
 def utc_date(time: str) -> str:
+    """A timestamp's day in UTC. A plain cast would use the session's zone."""
     return f"date_from_unix_date(CAST(floor(unix_seconds({time}) / 86400) AS INT))"
 
 

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sievehouse.frames import union_objects
 from sievehouse.functions.numbers import as_amount
 from sievehouse.functions.sql import all_matches, any_of, computed, literal, named, percentage, quoted
 from sievehouse.functions.text import lower_trimmed, or_blank_label, trimmed, unparsed
@@ -14,8 +15,7 @@ from sievehouse.functions.times import as_date, utc_date
 from sievehouse.operators.checks import Check
 from sievehouse.operators.ranking import Ordering, rank_within, top
 from sievehouse.operators.rules import Rule
-from sievehouse.sources.frames import union_objects
-from sievehouse.sources.scratch import checkpointed
+from sievehouse.scratch import checkpointed
 from sievehouse.specs import EXTRACTED_AT, KEY, VERSION
 
 

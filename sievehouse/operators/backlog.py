@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sievehouse.functions.sql import all_of, named
 from sievehouse.operators.ranking import nth_smallest
-from sievehouse.sources.scratch import written
+from sievehouse.scratch import written
 from sievehouse.specs import KEY, VERSION
 
 ROWS_PER_RANGE = 100_000

@@ -103,6 +103,7 @@ def _check(fails: str, *columns: str) -> Check:
 
 
 def not_blank(column: str) -> Check:
+    """Null, empty text and spaces fail."""
     return _check(blank(column), column)
 
 
@@ -112,14 +113,17 @@ def not_null(column: str) -> Check:
 
 
 def valid_datetime(*columns: str, formats: Sequence[str] = ()) -> Check:
+    """Each present value must be an ISO date or time, or follow one of ``formats``."""
     return _check(any_of(*(unparsed(name, as_time(name, formats)) for name in columns)), *columns)
 
 
 def valid_record_id(column: str) -> Check:
+    """A present value must be 15 or 18 letters and digits."""
     return _check(malformed_id(column), column)
 
 
 def valid_boolean(column: str) -> Check:
+    """A present value must be a known spelling of yes or no."""
     return _check(unparsed(column, as_boolean(column)), column)
 
 
@@ -159,6 +163,7 @@ def integer_between(
 
 
 def allowed_values(column: str, values: Sequence[str], *, blank_fails: bool = True) -> Check:
+    """The value must be on the list, apart from case and outer spaces."""
     unlisted = f"NOT {is_word(column, *values)}"
     return _check(unlisted if blank_fails else all_of(present(column), unlisted), column)
 
@@ -174,12 +179,14 @@ def pattern(column: str, *, like: Sequence[str] = ("%",), not_like: Sequence[str
 
 
 def date_order(start: str, end: str) -> Check:
+    """Where both can be read, the start must not lie after the end."""
     return _check(f"{as_time(start)} > {as_time(end)}", start, end)
 
 
 def not_greater(
     column: str, limit: str, *, factor: int = 1, when: str = "true", integers: bool = False
 ) -> Check:
+    """Where both can be read, ``column`` must not exceed ``factor`` times the column ``limit``."""
     read = as_integer if integers else as_amount
     return _check(all_of(when, f"{read(column)} > {factor} * {read(limit)}"), column, limit)
 
@@ -195,6 +202,7 @@ def required(*columns: str, when: str = "true") -> Check:
 
 
 def one_required(*columns: str) -> Check:
+    """At least one of the columns must be present."""
     return _check(all_of(*map(blank, columns)), *columns)
 
 

@@ -13,7 +13,7 @@ from sievehouse.functions.times import as_of
 from sievehouse.operators.checks import Check
 from sievehouse.operators.latest import above
 from sievehouse.operators.ledger import OPEN, RESOLVED
-from sievehouse.sources.scratch import Counted
+from sievehouse.scratch import Counted
 from sievehouse.specs import KEY, VERSION
 
 CLEAN, REVIEW = "CLEAN", "REVIEW"
@@ -72,6 +72,7 @@ def tag_review(rows: DataFrame, reviews: Mapping[str, str], now: datetime) -> Da
 
 
 def cleaned(staged: DataFrame, spec: CleanSpec, now: datetime) -> DataFrame:
+    """Staged rows with their clean columns and review tags."""
     return tag_review(standardize(staged, spec), spec.reviews, now)
 
 

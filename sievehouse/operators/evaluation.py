@@ -17,14 +17,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from sievehouse.frames import local_frame, union_all
 from sievehouse.functions.sql import all_matches, all_of, any_of, computed, literal, named
 from sievehouse.functions.times import as_of
 from sievehouse.operators.checks import Check, QueryCheck, Tables
 from sievehouse.operators.rules import FAILURES, Rule, RuleResult, Verdicts, numbered
 from sievehouse.operators.stored_queries import reported_records
+from sievehouse.scratch import Counted, checkpointed, observed
 from sievehouse.session import SPARK_ERRORS, error_text, in_parallel
-from sievehouse.sources.frames import local_frame, union_all
-from sievehouse.sources.scratch import Counted, checkpointed, observed
 from sievehouse.specs import DELETED, KEY, LOAD_RUN, VERSION
 
 _RULE_ERRORS = (*SPARK_ERRORS, KeyError, ValueError)

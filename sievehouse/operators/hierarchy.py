@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from sievehouse.frames import union_all
 from sievehouse.functions.sql import computed, first_match, literal, named
 from sievehouse.operators.joins import lookup
-from sievehouse.sources.frames import union_all
-from sievehouse.sources.scratch import written
+from sievehouse.scratch import written
 from sievehouse.specs import KEY
 
 ROOTED, ORPHANED, IN_CYCLE, BELOW_CYCLE = "ROOTED", "ORPHANED", "IN_CYCLE", "BELOW_CYCLE"

@@ -16,6 +16,7 @@ COUNT_TOLERANCE_PERCENT = 5
 
 
 def with_lineage(rows: DataFrame, object_name: str, run: Run) -> DataFrame:
+    """Stamp rows with the run that loads them, its time and their object."""
     lineage = {
         LOAD_RUN: f"CAST({run.id} AS BIGINT)",
         EXTRACTED_AT: literal(run.at),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sievehouse.functions.sql import among, named
-from sievehouse.sources.scratch import BROADCAST_KEYS, Counted, checkpointed
+from sievehouse.scratch import BROADCAST_KEYS, Counted, checkpointed
 from sievehouse.specs import KEY
 
 # Input that a single task handles with ease, however its keys are spread.

@@ -23,6 +23,7 @@ class DuplicateKeys(Exception):
 
 
 def key_of(raw: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> str:
+    """A row's key. It is not trimmed, and an empty id is a key like any other."""
     column = spec.roles(raw.columns).id
     if column is None:
         raise ValueError(f"the table has no {spec.id_column!r} column")
@@ -83,6 +84,7 @@ def newest(raw: DataFrame, spec: TableSpec = DEFAULT_SPEC, *, keyless: bool = Fa
 
 
 def live(newest_rows: DataFrame) -> DataFrame:
+    """The newest rows that have a key and are not deletions."""
     return newest_rows.where(f"{KEY} IS NOT NULL AND NOT {DELETED}").drop(DELETED)
 
 

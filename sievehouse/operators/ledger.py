@@ -14,7 +14,7 @@ from sievehouse.functions.sql import all_of, among, any_of, first_match, literal
 from sievehouse.operators.joins import STORED
 from sievehouse.operators.ranking import top_per_group
 from sievehouse.operators.rules import FAILURES, Verdicts
-from sievehouse.sources.scratch import broadcast_if_few
+from sievehouse.scratch import broadcast_if_few
 from sievehouse.specs import KEY, VERSION, Run
 
 OPEN, RESOLVED = "Open", "Resolved"

@@ -6,11 +6,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from sievehouse.frames import union_all
 from sievehouse.functions.sql import computed, first_match, literal, named, quoted
 from sievehouse.functions.text import present
 from sievehouse.operators.joins import lookup
 from sievehouse.operators.latest import is_deleted
-from sievehouse.sources.frames import union_all
 from sievehouse.specs import DEFAULT_SPEC, KEY, TableSpec
 
 LINK = "_link"

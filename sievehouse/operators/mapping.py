@@ -6,9 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from sievehouse.frames import local_frame
 from sievehouse.functions.sql import computed, first_match, literal, named
 from sievehouse.functions.text import blank, is_word
-from sievehouse.sources.frames import local_frame
 from sievehouse.specs import DEFAULT_SPEC, TableSpec, business_columns
 
 SUGGESTED = "System Suggested - Review"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from sievehouse.functions.sql import all_of, named
 from sievehouse.operators.joins import lookup
-from sievehouse.sources.scratch import written
+from sievehouse.scratch import written
 from sievehouse.specs import KEY
 
 

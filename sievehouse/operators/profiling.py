@@ -13,13 +13,13 @@ from itertools import batched, groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from sievehouse.frames import local_frame, union_all
 from sievehouse.functions.numbers import as_double
 from sievehouse.functions.sql import among, computed, first_match, literal, named, percentage, quoted
 from sievehouse.functions.text import as_boolean, blank, malformed_id, utf16_length
 from sievehouse.functions.times import as_time
 from sievehouse.operators.sampling import sample_rows
 from sievehouse.session import in_parallel
-from sievehouse.sources.frames import local_frame, union_all
 from sievehouse.specs import DEFAULT_SPEC, LINEAGE_PREFIX, TableSpec
 
 ID, DATE, NUMBER, BOOLEAN, TEXT = "id", "date", "number", "boolean", "text"

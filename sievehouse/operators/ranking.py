@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sievehouse.functions.sql import computed, named
-from sievehouse.sources.scratch import checkpointed
+from sievehouse.scratch import checkpointed
 from sievehouse.specs import KEY
 
 ROWS_PER_RANGE = 1_000_000

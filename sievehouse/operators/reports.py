@@ -92,6 +92,7 @@ def severity_summary(failures: DataFrame) -> DataFrame:
 
 
 def most_violating_records(failures: DataFrame, k: int = 5) -> DataFrame:
+    """Each object's ``k`` records with the most failures, and the names of the rules that they fail."""
     per_record = failures.groupBy("object_name", KEY).agg(
         *named(rules_failed="count(*)", names="collect_list(check_name)")
     )
@@ -243,6 +244,7 @@ def run_parity(check_names: DataFrame, compared: DataFrame) -> DataFrame:
 
 
 def alert_summary(alerts: DataFrame) -> DataFrame:
+    """Alerts by check and status, split into auto-fixed ones and those that need a person."""
     action = first_match({"Auto-fixed": "cleaned"}, otherwise="Needs a person")
     return alerts.groupBy("check_name", "alert_status", "severity", *named(action=action)).agg(
         *named(alerts="count(*)")

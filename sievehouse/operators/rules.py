@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from sievehouse.operators.checks import BrokenCheck, Check, QueryCheck
-from sievehouse.sources.scratch import Counted
+from sievehouse.scratch import Counted
 
 CRITICAL, HIGH, MEDIUM, LOW = "CRITICAL", "HIGH", "MEDIUM", "LOW"
 PASS, FAIL, ERROR = "PASS", "FAIL", "ERROR"

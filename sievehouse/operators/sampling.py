@@ -16,6 +16,8 @@ _LOTS = 2**62
 
 @dataclass(frozen=True)
 class Sample:
+    """Drawn rows; ``is_partial`` says whether any were left out."""
+
     rows: DataFrame
     is_partial: bool
 

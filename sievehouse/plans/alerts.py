@@ -10,7 +10,7 @@ from sievehouse.functions.sql import among, computed, literal, named
 from sievehouse.operators.cleaning import LEAVES, AlertRule, changes_since, raise_alerts
 from sievehouse.operators.joins import STORED
 from sievehouse.operators.ledger import OPEN, RESOLVED
-from sievehouse.sources.scratch import Counted
+from sievehouse.scratch import Counted
 from sievehouse.sources.tables import as_changes
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import KEY, Run

@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from sievehouse.frames import local_frame, union_objects
 from sievehouse.functions.sql import all_of, computed, literal, named
 from sievehouse.functions.text import is_word
 from sievehouse.operators import history, profiling
@@ -19,7 +20,6 @@ from sievehouse.operators.technical import technical_checks
 from sievehouse.plans.checking import all_exceptions
 from sievehouse.session import in_parallel
 from sievehouse.sources.folder import InputTables, raw_name
-from sievehouse.sources.frames import local_frame, union_objects
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import DEFAULT_SPEC, KEY, Run, TableSpec
 
@@ -38,6 +38,8 @@ class SmokeTestsFailed(Exception):
 
 @dataclass(frozen=True)
 class SmokeReport:
+    """One row per test, and the names of the tests that failed."""
+
     tests: DataFrame
     failed: list[str]
 

@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sievehouse.frames import local_frame, union_all
 from sievehouse.functions.sql import all_of, among, computed, percentage
 from sievehouse.operators import ledger
 from sievehouse.operators.backlog import Backlog, oldest
@@ -17,8 +18,7 @@ from sievehouse.operators.joins import STORED
 from sievehouse.operators.latest import above, after_cursor, current
 from sievehouse.operators.rules import BATCHED, CAUGHT_UP, ERROR, FAIL, Rule, RuleResult, Verdicts
 from sievehouse.operators.sampling import Sample
-from sievehouse.sources.frames import local_frame, union_all
-from sievehouse.sources.scratch import checkpointed
+from sievehouse.scratch import checkpointed
 from sievehouse.sources.tables import Table, as_changes
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import DEFAULT_SPEC, VERSION, Run, TableSpec
@@ -190,8 +190,11 @@ class Checker:
 
     def drain(
         self, staged: DataFrame, batch_rows: int = BATCH_ROWS, at: datetime | None = None
-    ) -> None:
+    ) -> list[RuleResult]:
         """Run batches, each stored as a run of its own, until every rule has caught up."""
+        if batch_rows < 1:
+            raise ValueError("a batch needs at least one row")
+        results = []
         for unchecked, rules in _by_backlog(self._rules, self.states()).items():
             backlog = Backlog(staged.where(unchecked))
             done = 0
@@ -204,8 +207,9 @@ class Checker:
                     staged, rules, run.at, self._tables, scopes=scopes, batch=backlog.rows
                 )
                 waiting = dict.fromkeys(ids, backlog.size - done)
-                self._commit(verdicts, states, scopes, run, INCREMENTAL, waiting)
+                results += self._commit(verdicts, states, scopes, run, INCREMENTAL, waiting)
                 rules, done = verdicts.completed, done + verdicts.checked.count
+        return results
 
     def check_changes(self, changed: DataFrame, staged: DataFrame, run: Run) -> list[RuleResult]:
         """Check given rows whatever their version. A deletion resolves its record's entries.
@@ -321,14 +325,17 @@ def register_rules(warehouse: Warehouse, rules: Sequence[Rule]) -> list[Rule]:
 
 
 def result_history(warehouse: Warehouse) -> DataFrame:
+    """One row per rule and stored run."""
     return _with_pass_percentage(warehouse.journal("results", _RESULTS).read())
 
 
 def results_frame(spark: SparkSession, results: Sequence[RuleResult]) -> DataFrame:
+    """The results of one evaluation as a table."""
     return _with_pass_percentage(local_frame(spark, map(_outcome, results), _OUTCOME))
 
 
 def rule_states(warehouse: Warehouse) -> DataFrame:
+    """Each rule's cursor and state after its last run."""
     states = [
         state | {"object_name": name, "rule_id": int(rule_id)}
         for name in warehouse.names("control/rules")
@@ -338,6 +345,7 @@ def rule_states(warehouse: Warehouse) -> DataFrame:
 
 
 def all_exceptions(warehouse: Warehouse) -> DataFrame:
+    """The ledgers of all objects, resolved entries included."""
     tables = (_ledger_table(warehouse, name) for name in warehouse.names("exceptions"))
     stored = [table.read() for table in tables if table.exists]
     return union_all(stored) if stored else local_frame(warehouse.spark, [], ledger.ENTRIES)

@@ -7,14 +7,14 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
+from sievehouse.frames import union_all
 from sievehouse.functions.sql import computed, literal, untrue
 from sievehouse.operators import corrections
 from sievehouse.operators.cleaning import LEAVES, CleanSpec, changes_since, cleaned
 from sievehouse.operators.joins import STORED, with_stored
 from sievehouse.operators.latest import above
 from sievehouse.plans.alerts import AlertList
-from sievehouse.sources.frames import union_all
-from sievehouse.sources.scratch import Counted, checkpointed
+from sievehouse.scratch import Counted, checkpointed
 from sievehouse.sources.tables import as_changes
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import KEY, VERSION, Run

@@ -16,6 +16,8 @@ _LANES = 4096
 
 
 class Dimension:
+    """One row per record that was ever merged in, with the run that first brought it."""
+
     def __init__(self, warehouse: Warehouse, name: str) -> None:
         self._table = warehouse.table(f"mart/{name}", key=[KEY])
 

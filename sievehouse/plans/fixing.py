@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from sievehouse.functions.sql import literal
 from sievehouse.operators.fixes import FIXED_BY, Fix, apply_fixes
+from sievehouse.scratch import observed
 from sievehouse.session import SPARK_ERRORS, error_text
-from sievehouse.sources.scratch import observed
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import Run
 

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 
 from sievehouse.functions.sql import micros, quoted
 from sievehouse.operators.ingest import load_counts, missing_records, window_extract, with_lineage
+from sievehouse.scratch import observed
 from sievehouse.session import error_text, in_parallel
 from sievehouse.sources.control import Document
 from sievehouse.sources.csv_exports import ExportFolder
-from sievehouse.sources.scratch import observed
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import DEFAULT_SPEC, Run, TableSpec, business_columns
 
@@ -35,6 +35,8 @@ class IncompleteLoad(Exception):
 
 @dataclass(frozen=True)
 class LoadReport:
+    """What loading one object's exports found, or the ``error`` that stopped it."""
+
     object_name: str
     file_count: int | None = None
     column_count: int | None = None
@@ -73,6 +75,7 @@ def load_exports(
 
 
 def load_reports(warehouse: Warehouse) -> DataFrame:
+    """The reports of all CSV loads so far."""
     return warehouse.journal("loads", _LOADS).read()
 
 

@@ -74,6 +74,7 @@ def refresh(
 
 
 def refresh_history(warehouse: Warehouse) -> DataFrame:
+    """The outcome of every refresh of every object."""
     return warehouse.journal("refreshes", _OUTCOMES).read()
 
 

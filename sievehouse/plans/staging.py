@@ -17,7 +17,7 @@ from sievehouse.operators.latest import (
     require_unique_keys,
     with_version_counts,
 )
-from sievehouse.sources.scratch import checkpointed, observed
+from sievehouse.scratch import checkpointed, observed
 from sievehouse.sources.tables import as_changes
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import DEFAULT_SPEC, DELETED, KEY, STAGED_RUN, VERSION, Run, TableSpec

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from sievehouse.frames import local_frame, union_all
 from sievehouse.functions.sql import among
 from sievehouse.operators.evaluation import evaluate
 from sievehouse.operators.ingest import known_at
@@ -17,7 +18,6 @@ from sievehouse.plans.checking import Checker
 from sievehouse.session import in_parallel
 from sievehouse.sources.catalog import BUILT_IN, active_entries, confirmed_mappings, resolve_rules
 from sievehouse.sources.folder import TableFolder
-from sievehouse.sources.frames import local_frame, union_all
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import Run
 

@@ -7,12 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from sievehouse.crm import campaigns, donations, funds
+from sievehouse.frames import local_frame
 from sievehouse.operators import analysis, mapping, profiling
 from sievehouse.operators.latest import is_deleted
 from sievehouse.plans import audits
 from sievehouse.queries.inputs import CrmFolder
 from sievehouse.sources import catalog
-from sievehouse.sources.frames import local_frame
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import KEY, VERSION
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sievehouse.crm import campaigns
 from sievehouse.crm.objects import CLEAN_SPECS, object_plans
+from sievehouse.frames import union_objects
 from sievehouse.functions.sql import named
 from sievehouse.operators import reports
 from sievehouse.operators.ingest import deliveries
@@ -17,7 +18,6 @@ from sievehouse.plans.refresh import refresh, refresh_history
 from sievehouse.queries.cleaning import stored_clean_campaigns, with_overrun_flag
 from sievehouse.queries.inputs import JULY, JUNE, MONTHLY_CUTOFFS, CrmFolder, run_after
 from sievehouse.sources.folder import TablesKnownAt
-from sievehouse.sources.frames import union_objects
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import KEY
 

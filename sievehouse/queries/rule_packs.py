@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sievehouse.crm import allocations, campaigns, contacts, donations, funds, sponsorships
+from sievehouse.frames import local_frame, union_all
 from sievehouse.operators import reports
 from sievehouse.operators.evaluation import failures
 from sievehouse.operators.ledger import IS_OPEN
@@ -15,8 +16,7 @@ from sievehouse.operators.rules import Rule
 from sievehouse.plans.checking import Checker, register_rules
 from sievehouse.plans.staging import Staging
 from sievehouse.queries.inputs import AUGUST, JULY, CrmFolder
-from sievehouse.sources.frames import local_frame, union_all
-from sievehouse.sources.scratch import checkpointed
+from sievehouse.scratch import checkpointed
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import KEY
 

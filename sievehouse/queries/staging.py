@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sievehouse.crm import allocations, contacts, donations, sponsorships
+from sievehouse.frames import configuration_rows, union_objects
 from sievehouse.functions.sql import micros, named
 from sievehouse.functions.text import is_word
 from sievehouse.operators import history
 from sievehouse.operators.ingest import deliveries, known_at, load_counts
 from sievehouse.plans.staging import ArrivalStaging, Staging
 from sievehouse.queries.inputs import JULY, JUNE, MONTHLY_CUTOFFS, CrmFolder
-from sievehouse.sources.frames import configuration_rows, union_objects
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import KEY, LOAD_RUN, STAGED_RUN
 

@@ -7,12 +7,12 @@ from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, Row
 
+from sievehouse.frames import configuration_rows
 from sievehouse.functions.sql import all_of, quoted
 from sievehouse.functions.text import is_word, present
 from sievehouse.operators import checks
 from sievehouse.operators.checks import BrokenCheck, Check, QueryCheck
 from sievehouse.operators.rules import Rule
-from sievehouse.sources.frames import configuration_rows
 
 BUILT_IN = {
     "NOT_NULL": checks.not_blank,

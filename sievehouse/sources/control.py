@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
+from sievehouse.frames import local_frame
 from sievehouse.functions.sql import micros
 from sievehouse.sources.files import FileSystem
-from sievehouse.sources.frames import local_frame
 
 
 def _to_json(value: Any) -> str:

@@ -15,10 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sievehouse.frames import union_all
 from sievehouse.functions.sql import computed, literal, named, quoted
 from sievehouse.session import in_parallel
 from sievehouse.sources.files import FileSystem
-from sievehouse.sources.frames import union_all
 from sievehouse.specs import SOURCE_FILE
 
 # Spark gives a whole multi-line CSV file to one task. Larger files are read split by split.
@@ -32,6 +32,8 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 
 class ExportFolder:
+    """The exports of several objects, read in batch or as a stream."""
+
     def __init__(
         self, spark: SparkSession, folder: str, split_above_bytes: int = SPLIT_ABOVE_BYTES
     ) -> None:

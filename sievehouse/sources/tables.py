@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sievehouse.functions.sql import all_of, first_match, literal
+from sievehouse.scratch import BROADCAST_KEYS, broadcast_if_few, written
 from sievehouse.sources.control import Document
 from sievehouse.sources.files import FileSystem
-from sievehouse.sources.scratch import BROADCAST_KEYS, broadcast_if_few, written
 from sievehouse.specs import Run
 
 MAX_PARTS = 32

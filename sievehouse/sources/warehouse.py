@@ -33,6 +33,8 @@ class RunCounts:
 
 
 class Warehouse:
+    """Hands out the tables, control files and run ids below ``root``, on any Hadoop file system."""
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")

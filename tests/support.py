@@ -11,8 +11,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from sievehouse.frames import local_frame
 from sievehouse.session import build_session
-from sievehouse.sources.frames import local_frame
 
 TEST_SETTINGS = {
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sievehouse.crm import campaigns
+from sievehouse.frames import local_frame
 from sievehouse.functions.numbers import as_integer
 from sievehouse.operators import checks
 from sievehouse.operators.cleaning import AlertRule, CleanSpec, cleaned
@@ -14,7 +15,6 @@ from sievehouse.plans.alerts import AlertList
 from sievehouse.plans.cleaning import CleanLayer, GateShut
 from sievehouse.plans.dimension import Dimension
 from sievehouse.plans.fixing import Fixer
-from sievehouse.sources.frames import local_frame
 from tests.support import CAMPAIGN_COLUMNS, day, raw_table, rid, rows_of, version
 
 UNREADABLE = AlertRule("SIZE", "HIGH", "Size is unreadable", checks.numeric("size"), column="size")

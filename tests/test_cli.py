@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from sievehouse.cli import main
+from sievehouse.crm import campaigns
 from sievehouse.plans.checking import result_history
-from sievehouse.plans.staging import ArrivalStaging
+from sievehouse.plans.cleaning import CleanLayer
+from sievehouse.plans.dimension import Dimension
+from sievehouse.plans.staging import ArrivalStaging, Staging
+from sievehouse.sources.folder import TableFolder
 from tests.support import data_dir, raw_table, rid, rows_of, version
 
 
@@ -26,12 +30,34 @@ def test_load_extract_refresh_rescan_and_monitor(spark, warehouse, tmp_path, cap
     assert main(["smoke", *ruled]) == 1
     assert main(["reset-rule", "--rule", "69", *ruled]) == 0
     assert main(["check", "--rule", "69", *ruled]) == 0
+    assert main(["profile", *stored]) == 0
     assert main(["monitor", *stored]) == 0
     assert "1 rows landed" in capsys.readouterr().out
     dates = result_history(warehouse).where("rule_id = 69")
     assert rows_of(dates, "run_id", "rows_checked", "failed_count") == [(2, 1, 1), (4, 1, 0), (5, 2, 1)]
 
 
+def test_fix_correct_and_publish(spark, warehouse):
+    tables = data_dir("sf0.001")
+    stored = ["--warehouse", warehouse.root]
+    sourced = [*stored, "--tables", tables]
+
+    Staging(warehouse, "contact").rebuild(TableFolder(spark, tables).raw("contact"), warehouse.new_run())
+    assert main(["check", "--drain", "--batch-rows", "80", *sourced]) == 0
+    assert main(["fix", "contact", *sourced]) == 0
+    assert not warehouse.table("fixed/contact").exists
+    assert main(["fix", "contact", "--apply", *sourced]) == 0
+    assert warehouse.table("fixed/contact").read().where("mailingcity LIKE '%,%'").isEmpty()
+
+    assert main(["refresh", "--object", "campaign", *sourced]) == 0
+    assert main(["correct", f"{tables}/campaign_correction.parquet", *stored]) == 0
+    assert main(["dimension", *stored]) == 0
+    layer, dimension = CleanLayer(warehouse, campaigns.CLEAN), Dimension(warehouse, "campaign")
+    assert not layer.correction_log().isEmpty()
+    names = rows_of(layer.read(), "record_id", "name")
+    assert rows_of(dimension.read(), "record_id", "campaign_name") == names
+
+
 def test_report(spark, tmp_path):
     out = str(tmp_path / "report")
     assert main(["report", "discrepancy_summary", "--tables", data_dir("sf0.001"), "--out", out]) == 0

@@ -7,9 +7,9 @@ from collections import Counter
 
 import pytest
 
+from sievehouse.frames import local_frame
 from sievehouse.operators.hierarchy import walk_hierarchy
 from sievehouse.operators.matching import clusters
-from sievehouse.sources.frames import local_frame
 from tests.support import rows_of
 
 

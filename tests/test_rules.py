@@ -8,13 +8,13 @@ from __future__ import annotations
 import pytest
 
 from sievehouse.crm.objects import RULE_PACKS
+from sievehouse.frames import local_frame
 from sievehouse.operators import checks, joins
 from sievehouse.operators.checks import BrokenCheck, Check, QueryCheck
 from sievehouse.operators.evaluation import evaluate, failures
 from sievehouse.operators.latest import current, keyed
 from sievehouse.operators.rules import HIGH, Rule, numbered, rule_named, select_rules
 from sievehouse.sources import catalog
-from sievehouse.sources.frames import local_frame
 from tests.support import day, raw_table, rid, rows_of, version
 
 ALL_RULES = [rule for pack in RULE_PACKS.values() for rule in pack]

@@ -7,9 +7,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from sievehouse import scratch
+from sievehouse.frames import local_frame
 from sievehouse.session import SPARK_ERRORS, shared_folder
-from sievehouse.sources import scratch, tables
-from sievehouse.sources.frames import local_frame
+from sievehouse.sources import tables
 from sievehouse.sources.tables import as_changes
 from sievehouse.sources.warehouse import Warehouse
 from tests.support import day, rows_of

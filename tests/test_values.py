@@ -9,11 +9,11 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from sievehouse.frames import local_frame
 from sievehouse.functions.numbers import as_amount, as_double, as_integer, exponent_as_amount
 from sievehouse.functions.sql import literal, percentage
 from sievehouse.functions.text import as_boolean, blank, malformed_id, utf16_length
 from sievehouse.functions.times import as_date, as_time
-from sievehouse.sources.frames import local_frame
 from tests.support import rows_of
 
 

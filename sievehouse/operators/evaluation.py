@@ -3,9 +3,6 @@
 All rules that look at a record alone share one scan. Rules that follow a link share one narrow
 join per link, and users' own queries run apart. A rule that cannot run becomes an error result
 and leaves the others untouched.
-
-The scans emit marks: one with a ``rule_id`` for each failure, and one without for each record, so
-that a single pass yields the failures, their counts and the list of what was checked.
 """
 
 from __future__ import annotations
@@ -14,21 +11,25 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from sievehouse.frames import local_frame, union_all
 from sievehouse.functions.sql import all_matches, all_of, any_of, computed, literal, named
 from sievehouse.functions.times import as_of
-from sievehouse.operators.checks import Check, QueryCheck, Tables
+from sievehouse.operators.checks import Check, Parent, QueryCheck, Tables, Twins
 from sievehouse.operators.rules import FAILURES, Rule, RuleResult, Verdicts, numbered
 from sievehouse.operators.stored_queries import reported_records
 from sievehouse.scratch import Counted, checkpointed, observed
 from sievehouse.session import SPARK_ERRORS, error_text, in_parallel
 from sievehouse.specs import DELETED, KEY, LOAD_RUN, VERSION
 
+# Spark generates one method for all the work between two observations. With many more rules than
+# this it grows too large for the JVM to compile, and runs at half the speed.
+_RULES_PER_OBSERVATION = 10
+
 _RULE_ERRORS = (*SPARK_ERRORS, KeyError, ValueError)
-_IS_FAILURE, _IS_RECORD = "rule_id IS NOT NULL", "rule_id IS NULL"
 
 
 def failures(
@@ -36,7 +37,13 @@ def failures(
 ) -> DataFrame:
     """One row per rule and failing record, as a lazy plan. Takes no queries and isolates nothing."""
     rules = numbered(rules) if any(rule.rule_id is None for rule in rules) else rules
-    return _described(_Evaluation(staged, now, tables).marks(rules, mark_records=False), rules)
+    found = []
+    for need, sharing in _by_need(rules, tables or {}).items():
+        rows = need.join(staged, staged, tables or {}) if need else staged
+        findings = as_of(all_matches((rule.check.fails, _finding(rule)) for rule in sharing), now)
+        load_run = f"{_load_run(staged)} AS etl_run_id"
+        found.append(_described(rows.selectExpr(KEY, load_run, f"inline({findings})"), sharing))
+    return union_all(found) if found else local_frame(staged.sparkSession, [], FAILURES)
 
 
 def evaluate(
@@ -57,16 +64,19 @@ def evaluate(
     ids = {rule.rule_id for rule in rules}
     if None in ids or len(ids) < len(rules):
         raise ValueError("every rule needs an id of its own; register or number the rules first")
-    return _Evaluation(staged, now, tables, scopes, batch).verdicts(rules)
+    return _Evaluation(staged, rules, now, tables or {}, scopes, batch).verdicts()
 
 
 @dataclass(frozen=True)
 class _SharedPass:
-    """``coverage`` has, for each scope, its rows and their highest version and load."""
+    """Findings, among which each checked record has one ``is_first`` row if the run is scoped.
 
-    marks: DataFrame
+    ``coverage`` has, for each scope, its number of rows and their highest version and load.
+    """
+
+    findings: DataFrame
     records: int
-    failed: dict[int, int]
+    failed: dict[Rule, int]
     coverage: dict[str, list[int | None]]
 
 
@@ -74,76 +84,56 @@ class _Evaluation:
     def __init__(
         self,
         staged: DataFrame,
+        rules: Sequence[Rule],
         now: datetime,
-        tables: Tables | None,
-        scopes: Mapping[int, str] | None = None,
-        batch: DataFrame | None = None,
+        tables: Tables,
+        scopes: Mapping[int, str] | None,
+        batch: DataFrame | None,
     ) -> None:
         self._staged = staged
+        self._rules = rules
         self._now = now
-        self._tables = tables or {}
+        self._tables = tables
         self._scopes = scopes
         self._due = staged if batch is None else batch
         if scopes and "true" not in scopes.values():
             self._due = self._due.where(any_of(*sorted(set(scopes.values()))))
-        self._errors: dict[Rule, str] = {}
-
-    def verdicts(self, rules: Sequence[Rule]) -> Verdicts:
+        self._flags = {rule: f"_fails_{number}" for number, rule in enumerate(rules)}
         self._errors = {rule: rule.check.reason for rule in rules if rule.is_broken}
-        if len(self._errors) == len(rules):
+
+    def verdicts(self) -> Verdicts:
+        if len(self._errors) == len(self._rules):
             results = [RuleResult(rule, error=reason) for rule, reason in self._errors.items()]
             return Verdicts(results, local_frame(self._staged.sparkSession, [], FAILURES))
         try:
-            shared = self._shared_pass(rules)
+            shared = self._shared_pass(self._sound(Check))
         except _RULE_ERRORS:
             # Find the culprits by running each rule alone. A fault in the table itself raises again.
-            self._each_apart(self._sound(rules, Check), lambda rule: self._shared_pass([rule]))
-            shared = self._shared_pass(rules)
-        reported = self._each_apart(self._sound(rules, QueryCheck), self._run_query)
+            self._each_apart(self._sound(Check), lambda rule: self._shared_pass([rule]))
+            shared = self._shared_pass(self._sound(Check))
+        reported = self._each_apart(self._sound(QueryCheck), self._run_query)
 
-        failed = shared.failed | {rule.rule_id: found.count for rule, found in reported.items()}
-        found = [_described(shared.marks, self._sound(rules, Check))]
+        failed = shared.failed | {rule: records.count for rule, records in reported.items()}
+        found = [_described(shared.findings.where("rule_id IS NOT NULL"), self._sound(Check))]
         found += [_described(records.rows, [rule]) for rule, records in reported.items()]
-        checked = Counted(shared.marks.where(_IS_RECORD).select(KEY, VERSION), shared.records)
-        return Verdicts(
-            [self._result(rule, shared, failed) for rule in rules],
-            union_all(found),
-            None if self._scopes is None else checked,
-        )
+        checked = None
+        if self._scopes is not None:
+            checked = Counted(shared.findings.where("is_first").select(KEY, VERSION), shared.records)
+        results = [self._result(rule, shared, failed) for rule in self._rules]
+        return Verdicts(results, union_all(found), checked)
 
-    def marks(self, rules: Sequence[Rule], mark_records: bool) -> DataFrame:
-        by_need = defaultdict(list, {None: []} if mark_records or not rules else {})
-        for rule in rules:
-            by_need[rule.check.needs].append(rule)
-        load_run = LOAD_RUN if LOAD_RUN in self._due.columns else "CAST(NULL AS BIGINT)"
-        branches = []
-        for need, sharing in by_need.items():
-            rows = need.join(self._due, self._staged, self._tables) if need else self._due
-            cases = [(literal(mark_records and not need), _mark(None, "NULL"))]
-            cases += [(self._fails(rule), _mark(rule.rule_id, rule.check.evidence)) for rule in sharing]
-            marks = as_of(f"inline({all_matches(cases)})", self._now)
-            branches.append(rows.selectExpr(KEY, VERSION, f"{load_run} AS etl_run_id", marks))
-        return union_all(branches)
-
-    def _result(self, rule: Rule, shared: _SharedPass, failed: Mapping[int, int]) -> RuleResult:
+    def _result(self, rule: Rule, shared: _SharedPass, failed: Mapping[Rule, int]) -> RuleResult:
         if rule in self._errors:
             return RuleResult(rule, error=self._errors[rule])
         rows, high_version, load_run = shared.coverage[self._scope(rule)]
-        return RuleResult(rule, rows, failed[rule.rule_id], high_version, load_run)
+        return RuleResult(rule, rows, failed.get(rule, 0), high_version, load_run)
 
-    def _sound(self, rules: Sequence[Rule], kind: type) -> list[Rule]:
-        return [rule for rule in rules if isinstance(rule.check, kind) and rule not in self._errors]
+    def _sound(self, kind: type) -> list[Rule]:
+        return [rule for rule in self._rules if isinstance(rule.check, kind) and rule not in self._errors]
 
     def _scope(self, rule: Rule) -> str:
         return "true" if self._scopes is None else self._scopes[rule.rule_id]
 
-    def _fails(self, rule: Rule) -> str:
-        parent = rule.check.skip_if_empty
-        if parent and self._tables[parent].isEmpty():
-            return "false"
-        alive = f"NOT {DELETED}" if DELETED in self._due.columns else "true"
-        return all_of(alive, self._scope(rule), rule.check.fails)
-
     def _each_apart(self, rules: Sequence[Rule], work: Callable) -> dict:
         """What ``work`` returns for each rule on which it succeeds. The others' errors are noted."""
 
@@ -157,30 +147,56 @@ class _Evaluation:
         outcomes = zip(rules, in_parallel(self._staged.sparkSession, attempt, rules))
         return {rule: outcome for rule, outcome in outcomes if rule not in self._errors}
 
-    def _shared_pass(self, rules: Sequence[Rule]) -> _SharedPass:
-        """Run the checks together. The pass also counts the rows in the scope of each query."""
-        checks = self._sound(rules, Check)
-        scopes = sorted({self._scope(rule) for rule in rules if rule not in self._errors})
-        coverage = (
-            f"array(count_if({_IS_RECORD} AND {scope}), max(IF({scope}, {VERSION}, NULL)), "
-            f"max(IF({scope}, etl_run_id, NULL)))"
-            for scope in scopes
-        )
-        failed = (f"count_if(rule_id = {rule.rule_id})" for rule in checks)
-        marks, observation = observed(
-            self.marks(checks, mark_records=True),
-            records=f"count_if({_IS_RECORD})",
-            failed=f"CAST(array({', '.join(failed)}) AS ARRAY<BIGINT>)",
-            coverage=f"CAST(array({', '.join(coverage)}) AS ARRAY<ARRAY<BIGINT>>)",
-        )
-        kept = checkpointed(marks.where(_IS_FAILURE) if self._scopes is None else marks)
-        counts = observation.get
-        return _SharedPass(
-            kept.rows,
-            counts["records"],
-            dict(zip((rule.rule_id for rule in checks), counts["failed"])),
-            dict(zip(scopes, counts["coverage"])),
-        )
+    def _shared_pass(self, checks: Sequence[Rule]) -> _SharedPass:
+        """Run checks together. The pass also counts the rows in the scope of each query."""
+        scopes = sorted({self._scope(rule) for rule in self._rules if not rule.is_broken})
+        totals = {"records": "count(*)"} | {
+            f"scope_{number}": (
+                f"array(count_if({scope}), max(IF({scope}, {VERSION}, NULL)), "
+                f"max(IF({scope}, {_load_run(self._due)}, NULL)))"
+            )
+            for number, scope in enumerate(scopes)
+        }
+        by_need = _by_need(checks, self._tables)
+        alone = by_need.pop(None, [])
+        flagged, observations = self._flagged(self._due, alone, totals)
+        branches = [self._findings(flagged, alone, every_record=self._scopes is not None)]
+        for need, sharing in by_need.items():
+            flagged, more = self._flagged(need.join(self._due, self._staged, self._tables), sharing, {})
+            branches.append(self._findings(flagged, sharing, every_record=False))
+            observations += more
+
+        findings = checkpointed(union_all(branches)).rows
+        counts = {name: value for each in observations for name, value in each.get.items()}
+        failed = {rule: counts[flag] for rule, flag in self._flags.items() if flag in counts}
+        coverage = {scope: counts[f"scope_{number}"] for number, scope in enumerate(scopes)}
+        return _SharedPass(findings, counts["records"], failed, coverage)
+
+    def _flagged(
+        self, rows: DataFrame, rules: Sequence[Rule], totals: Mapping[str, str]
+    ) -> tuple[DataFrame, list[Observation]]:
+        """Rows with a flag per rule, and observations of ``totals`` and of each flag's count."""
+        alive = f"NOT {DELETED}" if DELETED in rows.columns else "true"
+        observations = []
+        for group in list(batched(rules, _RULES_PER_OBSERVATION)) or [()]:
+            flags = {
+                self._flags[rule]: as_of(all_of(alive, self._scope(rule), rule.check.fails), self._now)
+                for rule in group
+            }
+            counts = {flag: f"count_if({flag})" for flag in flags} | ({} if observations else totals)
+            rows, observation = observed(rows.withColumns(computed(**flags)), **counts)
+            observations.append(observation)
+        return rows, observations
+
+    def _findings(self, flagged: DataFrame, rules: Sequence[Rule], every_record: bool) -> DataFrame:
+        """A row per raised flag; with ``every_record``, also an empty one for a record with none."""
+        cases = [(self._flags[rule], _finding(rule)) for rule in rules]
+        none = "CAST(NULL AS ARRAY<STRUCT<rule_id BIGINT, exception_value STRING>>)"
+        found = f"IF({any_of(*(flag for flag, _ in cases))}, {as_of(all_matches(cases), self._now)}, {none})"
+        spread = f"{'posexplode_outer' if every_record else 'posexplode'}({found})"
+        rows = flagged.selectExpr(KEY, VERSION, f"{_load_run(flagged)} AS etl_run_id", spread)
+        is_first = f"{every_record} AND coalesce(pos, 0) = 0 AS is_first"
+        return rows.selectExpr(KEY, VERSION, "etl_run_id", "col.*", is_first)
 
     def _run_query(self, rule: Rule) -> Counted:
         """A query always sees every staged row, or self-joins would miss partners outside the batch."""
@@ -191,20 +207,34 @@ class _Evaluation:
         return checkpointed(records.withColumns(computed(rule_id=f"CAST({rule.rule_id} AS BIGINT)")))
 
 
-def _mark(rule_id: int | None, evidence: str) -> str:
-    rule = f"CAST({literal(rule_id)} AS BIGINT) AS rule_id"
-    return f"struct({rule}, CAST({evidence} AS STRING) AS exception_value)"
+def _by_need(rules: Sequence[Rule], tables: Tables) -> dict[Parent | Twins | None, list[Rule]]:
+    """Rules by the join that they need, without those that wait for an empty parent table."""
+    groups = defaultdict(list)
+    for rule in rules:
+        parent = rule.check.skip_if_empty
+        if not (parent and tables[parent].isEmpty()):
+            groups[rule.check.needs].append(rule)
+    return groups
+
+
+def _load_run(rows: DataFrame) -> str:
+    return f"CAST({LOAD_RUN if LOAD_RUN in rows.columns else 'NULL'} AS BIGINT)"
+
+
+def _finding(rule: Rule) -> str:
+    evidence = f"CAST({rule.check.evidence} AS STRING) AS exception_value"
+    return f"struct(CAST({rule.rule_id} AS BIGINT) AS rule_id, {evidence})"
 
 
-def _described(marks: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _described(findings: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Failures with their rule's names, which are attached late to keep the stored rows narrow."""
 
     def of_rule(attribute: str) -> str:
         cases = "".join(f" WHEN {r.rule_id} THEN {literal(getattr(r, attribute))}" for r in rules)
         return f"CAST({f'CASE rule_id{cases} END' if cases else 'NULL'} AS STRING)"
 
-    has_details = "exception_details" in marks.columns
-    return marks.where(_IS_FAILURE).select(
+    has_details = "exception_details" in findings.columns
+    return findings.select(
         *named(
             rule_id="rule_id",
             object_name=of_rule("object_name"),

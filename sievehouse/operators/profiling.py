@@ -151,9 +151,10 @@ def field_profile(tables: Mapping[str, DataFrame], *, exact: bool = False) -> Da
     The cardinality is an estimate unless ``exact``, which shuffles every distinct value.
     """
     cells = _Cells(tables)
-    estimate = f"hll_sketch_estimate(hll_sketch_agg(content, {_SKETCH_BITS}))"
+    estimate = f"hll_sketch_estimate(hll_sketch_agg(digest, {_SKETCH_BITS}))"
     per_field = (
         cells.with_content()
+        .withColumns(computed(digest="IF(content IS NULL, NULL, xxhash64(content))"))
         .groupBy("field")
         .agg(
             *named(
@@ -161,7 +162,7 @@ def field_profile(tables: Mapping[str, DataFrame], *, exact: bool = False) -> Da
                 **_LENGTHS,
                 completeness=percentage("count(content)", "count(*)"),
                 approx_distinct="count(DISTINCT content)" if exact else estimate,
-                constant="min(content) = max(content)",
+                constant="min(digest) = max(digest)",
             )
         )
     )

@@ -83,6 +83,17 @@ def test_links_and_duplicates_are_looked_up_beyond_the_batch(spark, monkeypatch,
     ]
 
 
+def test_many_rules_and_rules_that_nothing_can_fail_are_counted(spark):
+    staged = keyed(raw_table(spark, [version(n, 1, v=str(n)) for n in range(30)]))
+    many = rules_for(*(checks.at_least("v", minimum) for minimum in range(25)))
+    verdicts = evaluate(staged, many, day(2), scopes={rule.rule_id: "true" for rule in many})
+    assert [result.failed_count for result in verdicts.results] == list(range(25))
+    assert rows_of(verdicts.failures) == rows_of(failures(staged, many, day(2)))
+    assert rows_of(verdicts.checked.rows, "record_id") == [rid(n) for n in range(30)]
+    (never,) = evaluate(staged, rules_for(Check("false", "v")), day(2)).results
+    assert (never.rows_checked, never.failed_count) == (30, 0)
+
+
 def test_a_rule_that_cannot_run_affects_no_other(spark):
     reporting = "SELECT {} record_id, v exception_value, 'why' exception_details, '1.0' etl_run_id"
     view = " FROM {{SOURCE_VIEW}}"

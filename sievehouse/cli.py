@@ -102,7 +102,8 @@ class _Commands:
 
     def stream(self) -> bool:
         """Stage, check and clean one object as Parquet files of raw rows appear in INBOX."""
-        options, tables = self._options, self._tables()
+        options = self._options
+        tables = self._tables() if options.tables else None
         schema = self._spark.read.option("recursiveFileLookup", "true").parquet(options.inbox).schema
         rows = raw_stream(self._spark, options.inbox, schema, options.files_per_batch)
         (plan,) = object_plans([options.object], self._rules({options.object: rows}))

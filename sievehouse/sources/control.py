@@ -30,19 +30,21 @@ class Document:
     def __init__(self, files: FileSystem, folder: str) -> None:
         self._files = files
         self._folder = folder
-        self._last_seen: int | None = None
+        self._last_seen = 0
 
     @property
     def version(self) -> int:
-        """The number of the last save, or 0 before the first."""
-        version = self._last_seen
-        if version is None:
-            names = self._files.names(self._folder)
-            version = int(names[-1].removesuffix(".json")) if names else 0
-        while self._files.exists(self._file(version + 1)):
-            version += 1
-        self._last_seen = version
-        return version
+        """The number of the last save, or 0 before the first.
+
+        The numbers have no gaps, so probing in doubling steps finds it without listing the folder.
+        """
+        step = 1
+        while step:
+            if self._files.exists(self._file(self._last_seen + step)):
+                self._last_seen, step = self._last_seen + step, step * 2
+            else:
+                step //= 2
+        return self._last_seen
 
     def load(self, version: int | None = None) -> dict[str, Any]:
         version = self.version if version is None else version

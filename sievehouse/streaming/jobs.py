@@ -21,6 +21,7 @@ from sievehouse.plans.cleaning import CleanLayer, GateShut
 from sievehouse.plans.landing import land_delivery
 from sievehouse.plans.objects import ObjectPlan
 from sievehouse.plans.staging import ArrivalStaging
+from sievehouse.sources.folder import LandedTables
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import STAGED_RUN, Run
 
@@ -57,13 +58,15 @@ def stream_refinement(
 ) -> StreamingQuery:
     """Stage arriving rows, check those that became their record's newest, and clean them.
 
-    Links are looked up in ``tables``. While the gate is shut the clean table stands still. Its
-    cursor counts staging runs, not versions, so it catches up with held and late rows afterwards.
+    Links are looked up in ``tables``, or else in the warehouse's raw tables as each batch finds
+    them. While the gate is shut the clean table stands still. Its cursor counts staging runs, not
+    versions, so it catches up with held and late rows afterwards.
     """
     staging = ArrivalStaging(warehouse, plan.name, plan.spec)
-    checker = Checker(warehouse, plan.name, plan.rules, tables)
 
     def refine(batch: DataFrame, run: Run) -> None:
+        parents = LandedTables(warehouse) if tables is None else tables
+        checker = Checker(warehouse, plan.name, plan.rules, parents)
         try:
             with warehouse.logged(run, plan.name, "Stream") as counts:
                 counts.rows_extracted = staging.absorb(batch, run).changed_keys

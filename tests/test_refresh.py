@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sievehouse.crm import campaigns
+from sievehouse.operators import checks
 from sievehouse.operators.checks import BrokenCheck
-from sievehouse.operators.rules import numbered, rule_named
+from sievehouse.operators.rules import HIGH, Rule, numbered, rule_named
 from sievehouse.plans.audits import SmokeTestsFailed, smoke_tests
 from sievehouse.plans.checking import all_exceptions, result_history
 from sievehouse.plans.cleaning import CleanLayer
@@ -135,6 +136,28 @@ def test_a_stream_catches_up_with_held_and_late_rows_across_replays(spark, wareh
     assert result_history(warehouse).count() == 3 * len(RULES)
 
 
+def test_a_running_stream_sees_parents_that_land_after_it_started(spark, warehouse, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    linked = Rule("gift", "LINKED", HIGH, checks.foreign_key("donor", "raw_contact"), rule_id=1)
+
+    def arrive(number: int, donor: int):
+        warehouse.raw("contact").append(raw_table(spark, [version(number, 1)]), warehouse.new_run())
+        gift = raw_table(spark, [version(number, 1, donor=rid(donor))])
+        gift.coalesce(1).write.mode("append").parquet(inbox)
+        return gift.schema
+
+    rows = raw_stream(spark, inbox, arrive(1, donor=9))
+    stream = stream_refinement(warehouse, ObjectPlan("gift", [linked]), rows, every="1 second")
+    try:
+        stream.processAllAvailable()
+        arrive(2, donor=2)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert rows_of(result_history(warehouse), "rows_checked") == [1, 1]
+    assert rows_of(all_exceptions(warehouse), "record_id") == [rid(1)]
+
+
 def test_each_export_file_lands_exactly_once(spark, warehouse, tmp_path):
     folder = tmp_path / "exports" / "gift"
     folder.mkdir(parents=True)

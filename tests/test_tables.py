@@ -66,9 +66,19 @@ def test_failed_vetoed_and_misshapen_writes_leave_the_table_as_it_was(spark, war
 def test_a_document_sees_what_another_process_saved(spark, warehouse):
     mine, theirs = warehouse.document("d"), Warehouse(spark, warehouse.root).document("d")
     assert mine.load() == {}
-    theirs.save({"n": 1})
-    theirs.save({"n": 2})
-    assert (mine.load(), mine.load(1)) == ({"n": 2}, {"n": 1})
+    for n in range(1, 20):
+        theirs.save({"n": n})
+        assert warehouse.document("d").version == n
+    assert (mine.load(), mine.load(1)) == ({"n": 19}, {"n": 1})
+
+
+def test_of_two_overlapping_writes_the_later_one_fails(spark, warehouse):
+    def overtake(_):
+        warehouse.table("t").replace(spark.range(1), warehouse.new_run())
+
+    with pytest.raises(FileExistsError):
+        warehouse.table("t").replace(spark.range(5), warehouse.new_run(), verify=overtake)
+    assert rows_of(warehouse.table("t").read()) == [0]
 
 
 def test_the_run_log_shows_each_runs_last_status(warehouse):

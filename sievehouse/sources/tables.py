@@ -21,7 +21,7 @@ from sievehouse.sources.control import Document
 from sievehouse.sources.files import FileSystem
 from sievehouse.specs import Run
 
-MAX_PARTS = 32
+MAX_PARTS = 256
 
 _CHANGE = "_change"
 _PART = "_part"
@@ -111,13 +111,12 @@ class Table:
     def merge(self, changes: DataFrame, run: Run, onto: int | None = None) -> Part:
         """Apply rows labelled by ``as_changes``, at most one per key, to the version ``onto``.
 
-        Only the changes are written. Readers hide the rows that these supersede with a broadcast
-        anti join, and the table is rewritten once the superseded keys outgrow a broadcast.
+        Only the changes are written, and readers hide the rows that they supersede with an anti
+        join. The table is rewritten when that has become worth its cost.
         """
         earlier = self.parts(onto)
         part = self._write(changes, run, keep=earlier)
-        superseding = sum(each.superseding for each in [*earlier, part])
-        if superseding > BROADCAST_KEYS or len(earlier) >= MAX_PARTS:
+        if _needs_rewrite([*earlier, part]):
             self.replace(self.read(), run)
         return part
 
@@ -160,3 +159,14 @@ class Table:
         differing = {f.simpleString() for f in stored} ^ {f.simpleString() for f in schema}
         if differing:
             raise ValueError(f"columns differ from those of {self._folder}: {sorted(differing)}")
+
+
+def _needs_rewrite(parts: Sequence[Part]) -> bool:
+    """Small merges rewrite the table when its superseded keys outgrow a broadcast.
+
+    Large ones would outgrow it again at once, so they wait until a tenth of the rows is superseded.
+    """
+    superseded = sum(part.superseding for part in parts)
+    merges_are_small = 10 * parts[-1].superseding <= BROADCAST_KEYS
+    much_is_dead = 10 * superseded > sum(part.rows for part in parts)
+    return len(parts) > MAX_PARTS or (superseded > BROADCAST_KEYS and (merges_are_small or much_is_dead))

@@ -37,6 +37,18 @@ def test_merges_behave_like_a_dictionary(spark, warehouse, monkeypatch, broadcas
     assert bool(table.unused_folders()) == (len(table.parts()) < 5) == (broadcast_keys == 4)
 
 
+def test_a_large_merge_does_not_rewrite_a_much_larger_table(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(scratch, "BROADCAST_KEYS", 10)
+    monkeypatch.setattr(tables, "BROADCAST_KEYS", 10)
+    table = warehouse.table("t", key=["id"])
+    table.replace(spark.range(1000).selectExpr("id", "0 AS v"), warehouse.new_run())
+    for changed, parts_after in ((50, 2), (1, 1)):
+        changes = as_changes(spark.range(changed).selectExpr("id", "1 AS v"), stored="true")
+        table.merge(changes, warehouse.new_run())
+        assert len(table.parts()) == parts_after
+        assert rows_of(table.read(), "count(*)", "sum(v)") == [(1000, 50)]
+
+
 def test_a_run_appends_once_and_later_parts_can_be_read_alone(spark, warehouse):
     table, first, second = warehouse.table("t"), warehouse.new_run(), warehouse.new_run()
     table.append(spark.range(2), first)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -102,18 +102,19 @@ class CleanLayer:
         if before.run_id == run.id:
             return before
         rebuild = full_rebuild or not self.exists
-        cursor = None if rebuild else before.cursor
-        changes, reached = changes_since(staged, cursor, self._position)
+        changes, reached = changes_since(staged, None if rebuild else before.cursor, self._position)
         leaving = []
         if hold is not None:
             self._held.replace(hold, run)
             leaving.append(self.held().select(KEY))
-        if sync_deletes and not rebuild:
-            leaving.append(self.read().select(KEY).join(staged, KEY, "left_anti"))
-        if leaving or before.held_version:
-            changes = self._with_exits_and_releases(changes, staged, cursor, before, leaving)
-        merged = self._write(changes, run, rebuild)
-        self.alerts.sync(changes, run, complete=rebuild)
+        if rebuild:
+            merged = self._rebuild(changes, leaving, run)
+        else:
+            if sync_deletes:
+                leaving.append(self.read().select(KEY).join(staged, KEY, "left_anti"))
+            if leaving or before.held_version:
+                changes = self._with_exits_and_releases(changes, staged, before, leaving)
+            merged = self._merge(changes, run)
         held_version = 0 if hold is None else self._held.version
         state = CleanState(run.id, reached, merged, held_version)
         self._state.save(asdict(state))
@@ -140,16 +141,12 @@ class CleanLayer:
         self.alerts.resolve(winners, run)
 
     def _with_exits_and_releases(
-        self,
-        changes: Counted,
-        staged: DataFrame,
-        cursor: int | None,
-        before: CleanState,
-        leaving: Sequence[DataFrame],
+        self, changes: Counted, staged: DataFrame, before: CleanState, leaving: Sequence[DataFrame]
     ) -> Counted:
+        """Add the records that were held while the cursor passed them, and mark those that leave."""
         rows = changes.rows
         if before.held_version:
-            passed_over = staged.where(untrue(above(cursor, self._position)))
+            passed_over = staged.where(untrue(above(before.cursor, self._position)))
             waiting = passed_over.join(self._held.read(version=before.held_version), KEY, "left_semi")
             rows = rows.unionByName(waiting.withColumns(computed(**{LEAVES: "false"})))
         if leaving:
@@ -157,18 +154,23 @@ class CleanLayer:
             rows = rows.join(exits, KEY, "left_anti").unionByName(exits, allowMissingColumns=True)
         return checkpointed(rows)
 
-    def _write(self, changes: Counted, run: Run, rebuild: bool) -> int:
-        if rebuild:
-            staying = changes.rows.where(f"NOT {LEAVES}").drop(LEAVES)
-            return self._table.replace(self.rows_for(staying, run), run).rows
-        if not changes.count:
-            return 0
-        rows = with_stored(changes, self.read(), _first_run="created_run", _first_at="clean_created_at")
-        rows = self.rows_for(rows.where(f"{STORED} OR NOT {LEAVES}"), run).withColumns(
-            computed(
-                created_run="coalesce(_first_run, created_run)",
-                clean_created_at="coalesce(_first_at, clean_created_at)",
+    def _rebuild(self, everything: Counted, leaving: Sequence[DataFrame], run: Run) -> int:
+        rows = everything.rows.join(union_all(leaving), KEY, "left_anti") if leaving else everything.rows
+        built = self._table.replace(self.rows_for(rows.drop(LEAVES), run), run)
+        self.alerts.sync(replace(everything, rows=rows), run, complete=True)
+        return built.rows
+
+    def _merge(self, changes: Counted, run: Run) -> int:
+        merged = 0
+        if changes.count:
+            rows = with_stored(changes, self.read(), _first_run="created_run", _first_at="clean_created_at")
+            rows = self.rows_for(rows.where(f"{STORED} OR NOT {LEAVES}"), run).withColumns(
+                computed(
+                    created_run="coalesce(_first_run, created_run)",
+                    clean_created_at="coalesce(_first_at, clean_created_at)",
+                )
             )
-        )
-        patch = as_changes(rows, stored=STORED, delete=LEAVES)
-        return self._table.merge(patch.drop(STORED, LEAVES, "_first_run", "_first_at"), run).rows
+            patch = as_changes(rows, stored=STORED, delete=LEAVES)
+            merged = self._table.merge(patch.drop(STORED, LEAVES, "_first_run", "_first_at"), run).rows
+        self.alerts.sync(changes, run)
+        return merged

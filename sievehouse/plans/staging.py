@@ -40,11 +40,11 @@ class StagingState:
 _RUN_COUNTS = """
     run_id int, changed_keys bigint, rows_deleted bigint, rows_inserted bigint, staged_rows bigint
 """
-_CHANGE_MEASURES = {
-    "cursor": f"max({VERSION})",
+_CHANGE_COUNTS = {
     "changed_keys": f"count({KEY})",
     "rows_inserted": f"count_if({KEY} IS NOT NULL AND NOT {DELETED})",
 }
+_CHANGE_MEASURES = {"cursor": f"max({VERSION})", **_CHANGE_COUNTS}
 
 
 class _StagingTable:
@@ -155,14 +155,17 @@ class ArrivalStaging(_StagingTable):
         return self._table.read(run=run).where(f"{STAGED_RUN} = {run.id}")
 
     def absorb(self, arrived: DataFrame, run: Run) -> StagingState:
+        """Take in newly arrived rows. Each of their keys counts as changed, but only winners are written."""
         before = self.state
         if before.run_id == run.id:
             return before
-        changes = checkpointed(_stamped(newest(arrived, self._spec), run))
-        version = before.table_version
-        stored = self._table.read(version=version) if version else changes.rows.limit(0)
-        age = age_of(arrived, self._spec)
-        rows = with_stored(changes, stored, _stored_age=age, _stored_deleted=DELETED)
+        candidates, version = _stamped(newest(arrived, self._spec), run), before.table_version
+        if not version:
+            rows, observation = observed(candidates, **_CHANGE_COUNTS)
+            self._table.replace(rows, run)
+            return self._save(before, run, **observation.get)
+        stored, age = self._table.read(version=version), age_of(arrived, self._spec)
+        rows = with_stored(checkpointed(candidates), stored, _stored_age=age, _stored_deleted=DELETED)
         rows, observation = observed(
             rows.withColumns(computed(_wins=f"{STORED} IS NULL OR {age} > _stored_age")),
             changed_keys="count(*)",

@@ -25,10 +25,12 @@ _SAMPLED_PER_SLICE = 100
 STORED = "_stored"
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", spread_by: str = KEY
+) -> DataFrame:
     """Join records to a ``table`` that has at most one row per value of ``on``.
 
-    The rows of a hot value are spread over many tasks by their record key, and its one partner
+    The rows of a hot value are spread over many tasks by ``spread_by``, and its one partner
     is copied to each. Adaptive execution cannot do this here, because it splits only joins whose
     sides both come straight from a shuffle, and a lookup table comes from an aggregate.
     """
@@ -37,7 +39,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     if not hot:
         return rows.join(table, on, how)
     width = f"IF({among(_key_hash(on), hot)}, {slices}, 1)"
-    salted = rows.withColumn("_salt", F.expr(f"CAST(pmod(xxhash64({KEY}), {width}) AS INT)"))
+    salted = rows.withColumn("_salt", F.expr(f"CAST(pmod(xxhash64({spread_by}), {width}) AS INT)"))
     copied = table.withColumn("_salt", F.expr(f"explode(sequence(0, {width} - 1))"))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 

@@ -56,7 +56,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     hits = [written(each.select(digested, F.explode("overlaps").alias(more)).distinct()).rows for each in passes]
     if hits:
         by_text = union_all(hits).groupBy(digest).agg(F.collect_list(more).alias(more))
-        found = lookup(found.withColumn(digest, digested), by_text, [digest], spread_by="doc_id")
+        found = lookup(found.withColumn(digest, digested), by_text, [digest])
         merged = F.sort_array(F.concat("overlaps", F.coalesce(more, F.array())))
         found = found.withColumn("overlaps", merged).drop(digest, more)
     return found.withColumn("n_hit", _words_covered(F.col("overlaps")))

@@ -139,7 +139,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     # Rare words were scored as never seen; those that were seen gain by their count.
     rare = rows.select("row", F.explode("rare").alias("word"))
     seen = (
-        lookup(rare, model.counts, ["word"], "inner", spread_by="row")
+        lookup(rare, model.counts, ["word"], "inner")
         .groupBy("row")
         .agg(F.count("*").alias("n_seen"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("gain"))
     )

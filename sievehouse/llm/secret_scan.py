@@ -62,9 +62,13 @@ class SecretModel:
 
     def bits(self, token: Column) -> Column:
         """The log-likelihood ratio of a token; positive if it looks random."""
-        table = F.split(F.lit(" ".join(f"{ratio:.3f}" for ratio in self.log_ratios)), " ")
-        table = table.cast("array<double>")
-        return F.aggregate(_steps(token), F.lit(0.0), lambda total, step: total + F.get(table, step))
+        # Hundredths of a bit in fixed width: one constant, in which a step is found without a search.
+        table = F.lit("".join(f"{round(100 * ratio):5d}" for ratio in self.log_ratios).encode())
+
+        def add(total: Column, step: Column) -> Column:
+            return total + F.substring(table, 5 * step + 1, F.lit(5)).cast("string").cast("int")
+
+        return F.aggregate(_steps(token), F.lit(0).cast("bigint"), add) / 100
 
 
 def train_secret_model(samples: DataFrame) -> SecretModel:

@@ -85,7 +85,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     keys = fingerprints.select("fingerprint", F.explode_outer(keys_of("fingerprint")).alias("key"))
     buckets = keys.groupBy("key").count().where("count > 1")
     buckets = written(buckets.select("key", (F.col("count") > CROWDED_ABOVE).alias("crowded"))).rows
-    sharing = written(lookup(keys, buckets, ["key"], "inner", spread_by="fingerprint")).rows
+    sharing = written(lookup(keys, buckets, ["key"], "inner")).rows
 
     close = F.expr(f"greater > lesser AND bit_count(greater ^ lesser) <= {max_distance}")
     sparse = sharing.where("NOT crowded")
@@ -128,10 +128,10 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     roots = _roots(fingerprint_links(distinct.select("fingerprint"), max_distance))
     linked = written(distinct.join(roots, "fingerprint")).rows
     least = linked.groupBy("root").agg(F.min("keeper").alias("least"))
-    moved = lookup(linked.drop("keeper"), least, ["root"], "inner", spread_by="fingerprint")
+    moved = lookup(linked.drop("keeper"), least, ["root"], "inner")
     keepers = distinct.join(moved, "fingerprint", "left")
     keepers = written(keepers.select("fingerprint", F.coalesce("least", "keeper").alias("keeper"))).rows
-    return lookup(rows, keepers, ["fingerprint"], "inner", spread_by="identity")
+    return lookup(rows, keepers, ["fingerprint"], "inner")
 
 
 def _identity() -> Column:

@@ -2,46 +2,26 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievehouse.functions.sql import among, named
+from sievehouse.functions.sql import named
 from sievehouse.scratch import BROADCAST_KEYS, Counted, checkpointed
 from sievehouse.specs import KEY
 
-# Input that a single task handles with ease, however its keys are spread.
-ONE_TASK_BYTES = 4 * 1024 * 1024
-
-# A key with more rows than this is cut into slices of about this size.
-ROWS_PER_SLICE = 100_000
-
-_MAX_SLICES = 4096
-_MAX_HOT_KEYS = 1000
-_SAMPLED_PER_SLICE = 100
-
 STORED = "_stored"
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", spread_by: str = KEY
-) -> DataFrame:
-    """Join records to a ``table`` that has at most one row per value of ``on``.
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows to a ``table`` that has at most one row per value of ``on``.
 
-    The rows of a hot value are spread over many tasks by ``spread_by``, and its one partner
-    is copied to each. Adaptive execution cannot do this here, because it splits only joins whose
-    sides both come straight from a shuffle, and a lookup table comes from an aggregate.
+    Adaptive execution splits the rows of a hot value over many tasks and copies its one partner to
+    each, but only if both sides come straight from a shuffle. A lookup table usually comes from an
+    aggregate on the same key instead. Restating its key gives it a shuffle of its own.
     """
-    on = list(on)
-    hot, slices = ([], 1) if _needs_no_salt(rows, table) else _hot_keys(rows, on)
-    if not hot:
-        return rows.join(table, on, how)
-    width = f"IF({among(_key_hash(on), hot)}, {slices}, 1)"
-    salted = rows.withColumn("_salt", F.expr(f"CAST(pmod(xxhash64({spread_by}), {width}) AS INT)"))
-    copied = table.withColumn("_salt", F.expr(f"explode(sequence(0, {width} - 1))"))
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    return rows.join(table.withColumns({name: F.greatest(name, name) for name in on}), list(on), how)
 
 
 def narrowed(table: DataFrame, value: str, batch: DataFrame, wanted: str) -> DataFrame:
@@ -50,8 +30,6 @@ def narrowed(table: DataFrame, value: str, batch: DataFrame, wanted: str) -> Dat
     A small batch is broadcast into the scan of a large table, which then shuffles next to nothing.
     Only hashes travel, so the broadcast has a fixed size per value.
     """
-    if _estimated_bytes(table) <= ONE_TASK_BYTES:
-        return table
     hashes = checkpointed(batch.select(*named(_wanted=f"xxhash64({wanted})")).distinct())
     if hashes.count > BROADCAST_KEYS:
         return table
@@ -65,40 +43,3 @@ def with_stored(changes: Counted, stored: DataFrame, **columns: str) -> DataFram
     """
     known = stored.join(changes.keys(), KEY, "left_semi")
     return changes.rows.join(known.select(KEY, *named(**{STORED: "true"}, **columns)), KEY, "left")
-
-
-def _needs_no_salt(rows: DataFrame, table: DataFrame) -> bool:
-    """The rows are few, or Spark will broadcast the table and never shuffle them."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return (
-        _estimated_bytes(rows) <= ONE_TASK_BYTES
-        or _estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
-    )
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> tuple[list[int], int]:
-    """Hashes of the heaviest keys, and the slices that the heaviest needs.
-
-    The sample decides only where rows are joined, never which.
-    """
-    heaviest = (
-        rows.select(*on)
-        .sample(min(1.0, _SAMPLED_PER_SLICE / ROWS_PER_SLICE), seed=0)
-        .groupBy(*named(key_hash=_key_hash(on)))
-        .agg(*named(sampled="count(*)"))
-        .where(f"sampled > {_SAMPLED_PER_SLICE}")
-        .orderBy(F.desc("sampled"))
-        .take(_MAX_HOT_KEYS)
-    )
-    if not heaviest:
-        return [], 1
-    slices = min(_MAX_SLICES, math.ceil(heaviest[0].sampled / _SAMPLED_PER_SLICE))
-    return [key.key_hash for key in heaviest], slices
-
-
-def _key_hash(on: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(on)})"

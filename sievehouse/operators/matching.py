@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from sievehouse.functions.sql import all_of, named
 from sievehouse.operators.joins import lookup
-from sievehouse.scratch import written
+from sievehouse.scratch import in_few_files, written
 from sievehouse.specs import KEY
 
 
@@ -57,21 +57,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component into a star. Long chains halve at each step, and the edges never multiply.
     """
     while True:
-        edges = written(edges).rows
+        stored = written(edges)
+        edges = stored.rows
         ends = edges.selectExpr(f"stack(2, {KEY}, lesser, lesser, {KEY}) AS (node, neighbour)")
-        nodes = written(
-            ends.groupBy("node").agg(
-                *named(
-                    root="least(node, min(neighbour))",
-                    below="count_if(neighbour < node)",
-                    above="count_if(neighbour > node)",
-                )
-            ),
-            unsettled="count_if(below > 1 OR (below > 0 AND above > 0))",
+        nodes = ends.groupBy("node").agg(
+            *named(
+                root="least(node, min(neighbour))",
+                below="count_if(neighbour < node)",
+                above="count_if(neighbour > node)",
+            )
         )
+        unsettled = "count_if(below > 1 OR (below > 0 AND above > 0))"
+        nodes = written(in_few_files(nodes, stored.count), unsettled=unsettled)
         if not nodes.measures["unsettled"]:
             return nodes.rows.selectExpr(f"node AS {KEY}", "root")
-        edges = _small_stars(_large_stars(edges, nodes.rows))
+        edges = in_few_files(_small_stars(_large_stars(edges, nodes.rows)), stored.count)
 
 
 def _large_stars(edges: DataFrame, nodes: DataFrame) -> DataFrame:

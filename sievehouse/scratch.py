@@ -6,6 +6,7 @@ partition once however often its task is retried.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -19,12 +20,20 @@ from sievehouse.specs import KEY
 # Keys are cut to a fixed length, so this many of them take a few tens of megabytes at most.
 BROADCAST_KEYS = 500_000
 
+NARROW_ROWS_PER_FILE = 1_000_000
+
 
 def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     """Broadcast a counted set of keys when it is small; otherwise the join shuffles."""
     return F.broadcast(keys) if count <= BROADCAST_KEYS else keys
 
 
+def in_few_files(rows: DataFrame, count: int) -> DataFrame:
+    """About ``count`` narrow rows in as few tasks as keep every core busy, so that no tiny files are written."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, math.ceil(count / NARROW_ROWS_PER_FILE)))
+
+
 @dataclass(frozen=True)
 class Counted:
     """Rows that are cheap to read again, with their number and other measures."""

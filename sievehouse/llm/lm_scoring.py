@@ -26,7 +26,7 @@ from sievehouse.llm.log_bilinear import LogBilinear
 from sievehouse.llm.training import most_frequent
 from sievehouse.llm.words import LOWER_CASE, Words, split_words, sums, utf8
 from sievehouse.operators.joins import lookup
-from sievehouse.scratch import written
+from sievehouse.scratch import in_few_files, written
 
 SMOOTHING = 0.1
 
@@ -89,12 +89,11 @@ def train_language_model(
     therefore depend a little on how the table is partitioned; the counts do not. At most
     ``frequent_words`` words are fetched and broadcast. Without texts, all classes are equally likely.
     """
-    texts = docs.select(whole_text())
-    counted = written(
-        texts.mapInArrow(_count_words, "word binary, count bigint").groupBy("word").agg(F.sum("count").alias("count")),
-        words="coalesce(sum(count), 0)",
-    )
-    counts, documents = counted.rows, docs.count()
+    documents = docs.count()
+    partial = docs.select(whole_text()).mapInArrow(_count_words, "word binary, count bigint")
+    summed = partial.groupBy("word").agg(F.sum("count").alias("count"))
+    counted = written(in_few_files(summed, documents), words="coalesce(sum(count), 0)")
+    counts = counted.rows
     frequent = FrequentWords(most_frequent(counts.where("length(word) <= 64"), frequent_words))
     mass = _class_mass(counts, documents, frequent)
 
@@ -134,10 +133,10 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     schema = "n_tokens bigint, log_per_count double, log_counts double, rare array<binary>"
     rows = annotate(docs.select("doc_id", "text"), schema, measure).drop("text")
-    rows = written(rows.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")})).rows
+    scored = written(rows.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
 
     # Rare words were scored as never seen; those that were seen gain by their count.
-    rare = rows.select("row", F.explode("rare").alias("word"))
+    rare = scored.rows.select("row", F.explode("rare").alias("word"))
     seen = (
         lookup(rare, model.counts, ["word"], "inner")
         .groupBy("row")
@@ -146,7 +145,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     n_tokens = F.col("n_tokens")
     log_counts = F.col("log_counts") + F.coalesce("gain", F.lit(0.0))
     log_total = float(np.log10(model.tokens + SMOOTHING * (model.types + 1)))
-    return rows.join(seen, "row", "left").select(
+    return in_few_files(scored.rows.join(seen, "row", "left"), scored.count).select(
         "doc_id",
         n_tokens,
         (n_tokens - int(not ends) - F.col("n_rare") + F.coalesce("n_seen", F.lit(0))).alias("n_known"),

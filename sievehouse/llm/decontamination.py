@@ -108,8 +108,8 @@ def _parts(benchmark: DataFrame, window: int) -> Iterator[_Benchmark]:
     if total <= BENCHMARK_PART_BYTES:
         yield _Benchmark(items.toArrow(), window)
         return
-    draw = F.xxhash64("item_id", "text")
-    order = Order(F.lit(0), F.pmod(draw, F.lit(bucket_count(count))), [draw])
+    draw, buckets = F.xxhash64("item_id", "text"), bucket_count(count)
+    order = Order(F.lit(0), F.pmod(draw, F.lit(buckets)), buckets, [draw])
     placed = written(order.accumulate(items, size, order.offsets(items, size), "before", "total")).rows
     for first in range(0, total, BENCHMARK_PART_BYTES):
         part = placed.where(F.col("before").between(first, first + BENCHMARK_PART_BYTES - 1))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sievehouse.llm.columns import unused_names
-from sievehouse.scratch import written
+from sievehouse.scratch import in_few_files, written
 
 ROWS_PER_BUCKET = 50_000
 MIN_BUCKETS = 512
@@ -26,10 +26,14 @@ def bucket_count(rows: int) -> int:
 
 @dataclass(frozen=True)
 class Order:
-    """Within each ``group``, rows go by ``bucket`` and then by ``within``. Null is a group too."""
+    """Within each ``group``, rows go by ``bucket`` and then by ``within``. Null is a group too.
+
+    There are at most ``buckets`` different buckets.
+    """
 
     group: Column
     bucket: Column
+    buckets: int
     within: Sequence[Column]
 
     def offsets(self, rows: DataFrame, weight: Column) -> DataFrame:
@@ -38,7 +42,8 @@ class Order:
         group = Window.partitionBy("cell.group")
         before = F.sum("weight").over(group.orderBy("cell.bucket")) - F.col("weight")
         total = F.sum("weight").over(group)
-        return written(cells.select("cell", before.alias("before"), total.alias("total"))).rows
+        offsets = cells.select("cell", before.alias("before"), total.alias("total"))
+        return written(in_few_files(offsets, self.buckets)).rows
 
     def accumulate(
         self, rows: DataFrame, weight: Column, offsets: DataFrame, before: str, total: str
@@ -65,4 +70,4 @@ def shuffled_within_source(seed: int, buckets: int, ties: Sequence[Column] = ())
     The draw also spreads a source of any size evenly over all buckets.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id")
-    return Order(F.col("source"), F.pmod(draw, F.lit(buckets)), [draw, F.col("doc_id"), *ties])
+    return Order(F.col("source"), F.pmod(draw, F.lit(buckets)), buckets, [draw, F.col("doc_id"), *ties])

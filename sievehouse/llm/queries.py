@@ -23,6 +23,7 @@ from sievehouse.llm.sharding import assign_shards
 from sievehouse.llm.simhash import near_duplicate_groups
 from sievehouse.llm.token_store import TokenStore
 from sievehouse.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
+from sievehouse.scratch import in_few_files
 from sievehouse.session import scratch_path
 
 SHARDS = 8
@@ -104,7 +105,8 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, and when it first does."""
-    return planned_mix(table(spark, data_dir, "documents")).selectExpr(
+    docs = table(spark, data_dir, "documents")
+    return in_few_files(planned_mix(docs), docs.count()).selectExpr(
         "doc_id",
         "size",
         "source_size",

@@ -30,7 +30,7 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     by_id = shuffled_within_source(seed, buckets)
     source_offsets = by_id.offsets(ids, one)
     fraction = (F.col(rank) + 0.5) / F.col(size)
-    interleaved = Order(F.lit(0), F.floor(fraction * buckets), [fraction, F.col("source")])
+    interleaved = Order(F.lit(0), F.floor(fraction * buckets), buckets, [fraction, F.col("source")])
     offsets = interleaved.offsets(by_id.accumulate(ids, one, source_offsets, rank, size), one)
 
     shuffled = shuffled_within_source(seed, buckets, ties=[F.col(tie)])

@@ -10,12 +10,15 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sievehouse.crm import campaigns
-from sievehouse.crm.objects import FIXES, RULE_PACKS, object_plans
+from sievehouse.crm import campaigns, contacts, gifts
+from sievehouse.crm.external_ids import ExternalIdFiller
+from sievehouse.crm.health import report_health
+from sievehouse.crm.objects import FIXES, RULE_PACKS, object_plans, table_spec
 from sievehouse.functions.sql import literal
+from sievehouse.functions.text import is_word
 from sievehouse.operators import reports
-from sievehouse.operators.rules import ERROR, Rule, select_rules
-from sievehouse.plans import audits, checking, landing
+from sievehouse.operators.rules import CRITICAL, ERROR, PASS, Rule, select_rules
+from sievehouse.plans import audits, checking, landing, maintenance
 from sievehouse.plans.cleaning import CleanLayer
 from sievehouse.plans.dimension import Dimension
 from sievehouse.plans.fixing import Fixer
@@ -36,7 +39,7 @@ from sievehouse.sources import catalog
 from sievehouse.sources.folder import InputTables, LandedTables, TableFolder
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import Run
-from sievehouse.streaming.jobs import raw_stream, stream_refinement
+from sievehouse.streaming.jobs import raw_stream, stream_exports, stream_refinement
 
 _QUERY_MODULES = (
     catalog_runs,
@@ -78,6 +81,12 @@ class _Commands:
         print(*loads, sep="\n")
         return bool(loads) and not any(load.error for load in loads)
 
+    def stream_csv(self) -> bool:
+        """Append an object's CSV exports to its raw table as they appear in FOLDER/<object>/."""
+        options = self._options
+        stream_exports(self._warehouse, options.folder, options.object, options.every).awaitTermination()
+        return True
+
     def extract(self) -> bool:
         """Append what has changed in a Parquet source to an object's raw table."""
         source = self._spark.read.parquet(self._options.source)
@@ -107,17 +116,19 @@ class _Commands:
         schema = self._spark.read.option("recursiveFileLookup", "true").parquet(options.inbox).schema
         rows = raw_stream(self._spark, options.inbox, schema, options.files_per_batch)
         (plan,) = object_plans([options.object], self._rules({options.object: rows}))
-        stream_refinement(self._warehouse, plan, rows, tables, options.every).awaitTermination()
+        stream = stream_refinement(self._warehouse, plan, rows, tables, options.every, options.rewrite_every)
+        stream.awaitTermination()
         return True
 
     def check(self) -> bool:
         """Run the rules over the stored staging tables: all, one object's, or one rule."""
         options, tables, run = self._options, self._tables(), self._run()
-        staged_objects = self._warehouse.names("staging")
-        rules = {name: own for name, own in self._rules(tables.all_raw()).items() if name in staged_objects}
         results = []
-        for name, chosen in select_rules(rules, options.object, options.rule).items():
-            checker = checking.Checker(self._warehouse, name, chosen, tables, exception_cap=options.cap)
+        for name, chosen in select_rules(self._stored_rules(tables), options.object, options.rule).items():
+            if not Staging(self._warehouse, name).exists:
+                print(f"{name} is not checked, because it has no staging table")
+                continue
+            checker = checking.Checker(self._warehouse, name, chosen, tables)
             staged = Staging(self._warehouse, name).read()
             if options.drain:
                 results += checker.drain(staged, options.batch_rows or checking.BATCH_ROWS)
@@ -125,27 +136,40 @@ class _Commands:
                 results += checker.full_scan(staged, run)
             else:
                 results += checker.incremental(staged, run, options.batch_rows)
-        _show(reports.worst_first(checking.results_frame(self._spark, results)))
+        self._present(results=reports.worst_first(checking.results_frame(self._spark, results)))
         return not any(result.error for result in results)
 
     def reset_rule(self) -> bool:
         """Make a rule rescan every record in its next run."""
         rule_id = self._options.rule
-        for name, rules in select_rules(self._rules(self._tables().all_raw()), None, rule_id).items():
+        for name, rules in select_rules(self._stored_rules(self._tables()), None, rule_id).items():
             checking.Checker(self._warehouse, name, rules).reset(rule_id)
         return True
 
     def fix(self) -> bool:
         """Apply an object's mechanical fixes to its staged rows. Without --apply, only a dry run."""
         name, run = self._options.object, self._warehouse.new_run()
-        rules = self._rules(self._tables().all_raw()).get(name, ())
+        rules = self._stored_rules(self._tables()).get(name, ())
         completed = checking.Checker(self._warehouse, name, rules).completed_checks()
         fixer = Fixer(self._warehouse, name, FIXES[name], completed)
         fixer.run(Staging(self._warehouse, name).read(), run, dry_run=not self._options.apply)
         audit = fixer.audit().where(f"run_id = {run.id}")
-        _show(audit)
+        self._present(fixes=audit)
         return audit.where(f"outcome = {literal(ERROR)}").isEmpty()
 
+    def fill_ids(self) -> bool:
+        """Rebuild the external ids that staged contacts lack. Without --apply, only a dry run."""
+        staged, filler = Staging(self._warehouse, contacts.OBJECT).read(), ExternalIdFiller(self._warehouse)
+        self._present(proposals=filler.run(staged, self._run(), dry_run=not self._options.apply))
+        return True
+
+    def reconcile(self) -> bool:
+        """Stage gifts, payments and allocations, and list the gifts that they do not add up to."""
+        reconciled = gifts.reconcile_gifts(self._warehouse, self._tables().all_raw(), self._run())
+        unbalanced = reconciled.where("finding <> 'BALANCED'")
+        self._present(unbalanced=unbalanced)
+        return unbalanced.isEmpty()
+
     def correct(self) -> bool:
         """Write approved corrections into the clean campaigns and resolve their alerts."""
         proposed = self._spark.read.parquet(self._options.corrections)
@@ -162,36 +186,86 @@ class _Commands:
     def profile(self) -> bool:
         """Add structural checks and a field profile of every raw table to their histories."""
         raw_tables, run = self._tables().all_raw(), self._run()
-        _show(audits.record_technical_checks(self._warehouse, raw_tables, run))
-        _show(audits.record_field_profile(self._warehouse, raw_tables, run))
+        self._present(
+            technical_checks=audits.record_technical_checks(self._warehouse, raw_tables, run),
+            field_profile=audits.record_field_profile(self._warehouse, raw_tables, run),
+        )
         return True
 
     def smoke(self) -> bool:
         """Assert the invariants of the stored tables."""
-        rules = self._rules(self._tables().all_raw())
-        gated = [name for name, own in rules.items() if any(rule.is_critical for rule in own)]
+        rules = self._stored_rules(self._tables())
+        gated = {name: own for name, own in rules.items() if any(rule.is_critical for rule in own)}
         report = audits.smoke_tests(self._warehouse, gated)
-        _show(report.tests)
+        self._present(tests=report.tests)
         return not report.failed
 
+    def audit(self) -> bool:
+        """Find staging tables that are missing, out of date or short of columns."""
+        layers = audits.audit_stored_layers(self._warehouse, specs=gifts.STAGING_SPECS)
+        self._present(layers=layers)
+        return layers.where(f"validation_status <> {literal(PASS)}").isEmpty()
+
     def monitor(self) -> bool:
-        """List unsuccessful and hung runs, and rules that are broken or await a rescan."""
-        runs = reports.run_health(self._warehouse.run_log(), datetime.now(UTC))
+        """List unsuccessful and hung runs, open critical exceptions, and broken or edited rules."""
+        as_of = self._options.as_of or datetime.now(UTC)
         states = checking.rule_states(self._warehouse)
-        rules = states.where(f"rule_state = {literal(ERROR)} OR review_pending")
-        for table in (runs, rules, reports.checking_spans(checking.result_history(self._warehouse))):
-            _show(table)
-        return runs.isEmpty() and rules.isEmpty()
+        open_entries = checking.exceptions_open_at(self._warehouse, as_of, self._severities())
+        findings = {
+            "runs": reports.run_health(self._warehouse.run_log().where(f"start_time <= {literal(as_of)}"), as_of),
+            "critical": reports.exceptions_by_rule(open_entries.where(is_word("severity", CRITICAL))),
+            "rules": states.where(f"rule_state = {literal(ERROR)} OR review_pending"),
+        }
+        self._present(**findings, spans=reports.checking_spans(checking.result_history(self._warehouse), states))
+        return all(table.isEmpty() for table in findings.values())
+
+    def health(self) -> bool:
+        """Write every open exception's counts, the worst records, alerts, runs and watchlists to --out."""
+        options = self._options
+        run_log = self._spark.read.parquet(options.run_log) if options.run_log else None
+        as_of = options.as_of or datetime.now(UTC)
+        summary = report_health(self._warehouse, as_of, options.out, severities=self._severities(), run_log=run_log)
+        _show(summary)
+        return summary.where("needs_attention").isEmpty()
+
+    def compact(self) -> bool:
+        """Fold each table's appends and merges into one write. Run it while nothing else writes."""
+        options, run = self._options, self._run()
+        for name in LandedTables(self._warehouse).objects if options.relandings else ():
+            if options.object in (None, name):
+                maintenance.compact_history(self._warehouse, name, run, spec=table_spec(name))
+        print("rewritten:", *maintenance.rewrite_tables(self._warehouse, run, options.object))
+        return True
 
     def report(self) -> bool:
         """Run a ready-made query over a folder of tables."""
-        result = ready_made_queries()[self._options.name](self._spark, self._options.tables)
-        if self._options.out:
-            result.write.parquet(self._options.out)
+        options, query = self._options, ready_made_queries()[self._options.name]
+        if options.as_of and "as_of" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{options.name} takes no --as-of")
+        result = query(self._spark, options.tables, **({"as_of": options.as_of} if options.as_of else {}))
+        if options.out:
+            result.write.parquet(options.out)
         else:
             _show(result)
         return True
 
+    def _present(self, **tables: DataFrame) -> None:
+        for name, table in tables.items():
+            if self._options.out:
+                table.write.parquet(f"{self._options.out}/{name}")
+            else:
+                print(name)
+                _show(table)
+
+    def _severities(self) -> dict[int, str] | None:
+        folder = self._options.catalog
+        return catalog.severities(TableFolder(self._spark, folder)["rule_catalog"]) if folder else None
+
+    def _stored_rules(self, tables: InputTables) -> dict[str, list[Rule]]:
+        """The rules of every object that has a raw table or, as streamed ones do, only a staging table."""
+        others = {name: Staging(self._warehouse, name) for name in {*self._warehouse.objects} - {*tables.objects}}
+        return self._rules(tables.all_raw() | {name: each.read() for name, each in others.items() if each.exists})
+
     def _run(self) -> Run:
         resumed = self._options.resume
         run = self._warehouse.run(resumed) if resumed else self._warehouse.new_run()
@@ -216,16 +290,25 @@ class _Commands:
 
 
 def _show(table: DataFrame) -> None:
-    table.show(_SHOWN_ROWS, truncate=60)
+    table.show(_SHOWN_ROWS, truncate=False)
+
+
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
 def _parser() -> argparse.ArgumentParser:
-    stored, resumable, sourced = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    shared = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    stored, resumable, sourced, catalogued, dated, presenting = shared
     stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
     resumable.add_argument("--resume", type=int, metavar="RUN", help="finish a run that stopped")
     sourced.add_argument("--tables", help="folder of raw_<object>.parquet; default: the warehouse")
-    ruled = argparse.ArgumentParser(add_help=False, parents=[sourced])
-    ruled.add_argument("--catalog", help="folder of rule_catalog.parquet; default: the rule packs")
+    catalogued.add_argument("--catalog", help="folder of rule_catalog.parquet; default: the rule packs")
+    dated.add_argument("--as-of", type=_moment, help="a date or time, in UTC unless it has an offset")
+    presenting.add_argument("--out", help=f"write whole tables here instead of showing {_SHOWN_ROWS} rows")
+    ruled = argparse.ArgumentParser(add_help=False, parents=[sourced, catalogued])
+    keep_running = "keep running, for example every '5 minutes'; default: catch up and stop"
 
     parser = argparse.ArgumentParser(prog="sievehouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -240,6 +323,11 @@ def _parser() -> argparse.ArgumentParser:
     option("folder")
     option("--objects", nargs="+")
 
+    option = add(_Commands.stream_csv, stored)
+    option("object")
+    option("folder")
+    option("--every", help=keep_running)
+
     option = add(_Commands.extract, stored, resumable)
     option("object")
     option("source")
@@ -252,33 +340,46 @@ def _parser() -> argparse.ArgumentParser:
     option = add(_Commands.stream, stored, ruled)
     option("object")
     option("inbox")
-    option("--every", help="keep running, for example every '5 minutes'; default: catch up and stop")
+    option("--every", help=keep_running)
     option("--files-per-batch", type=int)
+    option("--rewrite-every", type=int, metavar="N", help="compact the object's tables after N batches")
 
-    option = add(_Commands.check, stored, resumable, ruled)
+    option = add(_Commands.check, stored, resumable, ruled, presenting)
     option("--object")
     option("--rule", type=int)
     option("--full", action="store_true", help="scan all records and close stale exceptions")
     option("--drain", action="store_true", help="run batches until every rule has caught up")
     option("--batch-rows", type=int, help="check about this many of the oldest unchecked rows")
-    option("--cap", type=int, help="open at most this many exceptions per rule")
 
     option = add(_Commands.reset_rule, stored, ruled)
     option("--rule", type=int, required=True)
 
-    option = add(_Commands.fix, stored, ruled)
+    option = add(_Commands.fix, stored, ruled, presenting)
     option("object", choices=FIXES)
     option("--apply", action="store_true")
 
     option = add(_Commands.correct, stored, resumable)
     option("corrections", help="Parquet table of proposed corrections")
 
+    option = add(_Commands.fill_ids, stored, resumable, presenting)
+    option("--apply", action="store_true")
+
+    add(_Commands.reconcile, stored, resumable, sourced, presenting)
     add(_Commands.dimension, stored, resumable)
-    add(_Commands.profile, stored, resumable, sourced)
-    add(_Commands.smoke, stored, ruled)
-    add(_Commands.monitor, stored)
+    add(_Commands.profile, stored, resumable, sourced, presenting)
+    add(_Commands.smoke, stored, ruled, presenting)
+    add(_Commands.audit, stored, presenting)
+    add(_Commands.monitor, stored, catalogued, dated, presenting)
+
+    option = add(_Commands.health, stored, catalogued, dated)
+    option("--out", required=True, help="new folder for the report's Parquet tables")
+    option("--run-log", help="Parquet log of another tool's loads; default: the warehouse's own")
+
+    option = add(_Commands.compact, stored, resumable)
+    option("--object")
+    option("--relandings", action="store_true", help="also drop raw rows that were only landed again")
 
-    option = add(_Commands.report)
+    option = add(_Commands.report, dated)
     option("name", choices=sorted(ready_made_queries()), metavar="NAME", help="%(choices)s")
     option("--tables", required=True, help="folder of <name>.parquet tables")
     option("--out", help="write the result to this new Parquet folder instead of showing it")

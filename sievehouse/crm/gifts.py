@@ -2,20 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
+from sievehouse.crm import allocations
+from sievehouse.frames import union_all
 from sievehouse.functions.numbers import as_amount, exact_total
-from sievehouse.functions.sql import first_match, named
-from sievehouse.functions.text import as_boolean, present, trimmed
+from sievehouse.functions.sql import first_match, literal, named
+from sievehouse.functions.text import as_boolean, or_blank_label, present, trimmed, upper_trimmed
 from sievehouse.functions.times import as_date, as_time
 from sievehouse.operators.joins import lookup
 from sievehouse.operators.latest import current
 from sievehouse.operators.links import LINK, PARENT_DELETED, parent_ids
+from sievehouse.plans.staging import Staging
+from sievehouse.session import in_parallel
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import KEY, SOURCE_FILE, VERSION, Run, TableSpec
 
 OBJECT, PAYMENT_OBJECT = "opportunity", "payment"
 PAYMENT_AMOUNT = "npe01__payment_amount__c"
+COLUMNS = (
+    "id",
+    "isdeleted",
+    "systemmodstamp",
+    "name",
+    "campaignid",
+    "contactid",
+    "amount",
+    "currencyisocode",
+    "iswon",
+    "stagename",
+    "closedate",
+    "description",
+)
 PAYMENT_COLUMNS = (
     "id",
     "isdeleted",
@@ -30,6 +50,11 @@ PAYMENT_COLUMNS = (
 
 # One export can hold a version twice with different values, and file order must not decide.
 SPEC = TableSpec(tie_breakers=("isdeleted", "amount", "closedate", "iswon", "campaignid"))
+STAGING_SPECS = {
+    OBJECT: TableSpec(tie_breakers=COLUMNS),
+    PAYMENT_OBJECT: TableSpec(tie_breakers=PAYMENT_COLUMNS),
+    allocations.OBJECT: TableSpec(),
+}
 
 
 def typed_gifts(raw_gifts: DataFrame, raw_campaigns: DataFrame) -> DataFrame:
@@ -51,11 +76,60 @@ def typed_gifts(raw_gifts: DataFrame, raw_campaigns: DataFrame) -> DataFrame:
 
 def stage_gifts(warehouse: Warehouse, raw_campaigns: DataFrame, run: Run) -> DataFrame:
     """Write the typed staging table of the gifts in the raw layer, and return it."""
-    table = warehouse.table(f"staging/{OBJECT}", key=[KEY])
+    table = warehouse.table(f"typed_staging/{OBJECT}")
     table.replace(typed_gifts(warehouse.raw(OBJECT).read(), raw_campaigns), run)
     return table.read()
 
 
+def reconciliation(gifts: DataFrame, payments: DataFrame, allocated: DataFrame) -> DataFrame:
+    """Per gift and currency, what was paid and allocated against the gift's amount, with a ``finding``.
+
+    The three staged tables are stacked and summed, not joined, so a gift with a great many payments
+    is added up where they are read. Money is never converted or added across currencies.
+    """
+
+    def entries(rows: DataFrame, kind: str, gift_id: str, amount: str) -> DataFrame:
+        currency = or_blank_label(upper_trimmed("currencyisocode"))
+        return rows.select(*named(gift_id=gift_id, currency=currency, kind=literal(kind), amount=as_amount(amount)))
+
+    paid = payments.where(as_boolean("npe01__paid__c"))
+    stacked = [
+        entries(gifts, "gift", KEY, "amount"),
+        entries(paid, "payment", trimmed("npe01__opportunity__c"), PAYMENT_AMOUNT),
+        entries(allocated, "allocation", trimmed("npsp__opportunity__c"), allocations.AMOUNT),
+    ]
+    totals = named(
+        is_own_currency="bool_or(kind = 'gift')",
+        gift_amount="max(IF(kind = 'gift', amount, NULL))",
+        payments="count_if(kind = 'payment')",
+        paid_total=exact_total("IF(kind = 'payment', amount, NULL)"),
+        allocations="count_if(kind = 'allocation')",
+        allocated_total=exact_total("IF(kind = 'allocation', amount, NULL)"),
+    )
+    findings = {
+        "NO_GIFT": "NOT bool_or(is_own_currency) OVER (PARTITION BY gift_id)",
+        "OTHER_CURRENCY": "NOT is_own_currency",
+        "NO_AMOUNT": "gift_amount IS NULL",
+        "OVER": "greatest(paid_total, allocated_total) > gift_amount",
+        "SHORT": "least(paid_total, allocated_total) < gift_amount",
+    }
+    summed = union_all(stacked).where("gift_id IS NOT NULL").groupBy("gift_id", "currency").agg(*totals)
+    return summed.select("*", *named(finding=first_match(findings, "BALANCED"))).drop("is_own_currency")
+
+
+def reconcile_gifts(warehouse: Warehouse, raw_tables: Mapping[str, DataFrame], run: Run) -> DataFrame:
+    """Stage gifts, payments and allocations from their histories, then write and return their reconciliation."""
+
+    def stage(name: str) -> DataFrame:
+        staging = Staging(warehouse, name, STAGING_SPECS[name])
+        staging.rebuild(raw_tables[name], run)
+        return staging.read()
+
+    table = warehouse.table("audits/gift_reconciliation")
+    table.replace(reconciliation(*in_parallel(warehouse.spark, stage, STAGING_SPECS)), run)
+    return table.read()
+
+
 def control_totals(raw_payments: DataFrame) -> DataFrame:
     """Per export file, the counts and the exact sum to reconcile with whoever sent it."""
     payments = raw_payments.select("*", *named(file_name=SOURCE_FILE, amount=as_amount(PAYMENT_AMOUNT)))

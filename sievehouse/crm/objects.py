@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 
-from sievehouse.crm import allocations, campaigns, contacts, donations, funds, sponsorships
+from sievehouse.crm import allocations, campaigns, contacts, donations, funds, gifts, sponsorships
 from sievehouse.operators.rules import Rule
 from sievehouse.plans.objects import GatePolicy, ObjectPlan
+from sievehouse.specs import DEFAULT_SPEC, TableSpec
 
 RULE_PACKS = {
     campaigns.OBJECT: campaigns.RULES,
@@ -34,18 +36,21 @@ CLEAN_SPECS = {
 FIXES = {contacts.OBJECT: contacts.FIXES, funds.OBJECT: funds.EXPONENT_FIXES}
 
 
+def table_spec(object_name: str) -> TableSpec:
+    """How an object's history is read. Those that come as CSV exports need tie-breakers."""
+    return gifts.STAGING_SPECS.get(object_name, DEFAULT_SPEC)
+
+
 def object_plans(objects: Iterable[str], rules: Mapping[str, Sequence[Rule]]) -> list[ObjectPlan]:
     """Campaigns are cleaned only when none has a critical fault, because finance sums them.
 
     The other objects always carry a few broken ids and would never pass such a gate, so there
-    only the faulty records are held back.
+    only the faulty records are held back. Their clean tables also follow late rows and deletions.
     """
-    return [
-        ObjectPlan(
-            name,
-            rules.get(name, ()),
-            CLEAN_SPECS.get(name),
-            GatePolicy.OBJECT if name == campaigns.OBJECT else GatePolicy.RECORD,
-        )
-        for name in objects
-    ]
+
+    def plan(name: str) -> ObjectPlan:
+        whole = ObjectPlan(name, rules.get(name, ()), CLEAN_SPECS.get(name), spec=table_spec(name))
+        by_record = replace(whole, gate=GatePolicy.RECORD, sync_deletes=True, by_arrival=True)
+        return whole if name == campaigns.OBJECT else by_record
+
+    return [plan(name) for name in objects]

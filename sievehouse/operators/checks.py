@@ -32,6 +32,8 @@ from sievehouse.specs import DEFAULT_SPEC, TableSpec
 
 Tables = Mapping[str, DataFrame]
 
+_NO_PARENT = f"{PARENT_DELETED} IS NULL"
+
 
 @dataclass(frozen=True)
 class Parent:
@@ -75,6 +77,13 @@ class Check:
     needs: Parent | Twins | None = None
     skip_if_empty: str | None = None
 
+    @property
+    def shows_dangling_link(self) -> bool:
+        """Whether a failure means that its evidence is missing from another table."""
+        needs = self.needs
+        is_link = isinstance(needs, Parent) and bool(needs.table) and self.evidence == needs.column
+        return is_link and self.fails == _NO_PARENT
+
     def showing(self, **values: str) -> Check:
         """The same check with labelled values as its evidence."""
         return replace(self, evidence=labelled(**values))
@@ -222,9 +231,12 @@ def listing(column: str) -> Check:
 
 
 def foreign_key(column: str, table: str, *, skip_if_parent_empty: bool = False) -> Check:
-    """A present link must match an id in any row of a raw table, deleted ones included."""
+    """A present link must match an id in any row of a raw table, deleted ones included.
+
+    With ``skip_if_parent_empty``, the rule is deferred until that table has been loaded.
+    """
     skip = table if skip_if_parent_empty else None
-    return Check(f"{PARENT_DELETED} IS NULL", column, Parent(column, table), skip)
+    return Check(_NO_PARENT, column, Parent(column, table), skip)
 
 
 def parent_not_deleted(column: str, table: str) -> Check:
@@ -234,7 +246,7 @@ def parent_not_deleted(column: str, table: str) -> Check:
 
 def parent_exists(column: str) -> Check:
     """A present link must match a current record of the same object, in the batch or not."""
-    return Check(f"{PARENT_DELETED} IS NULL", column, Parent(column))
+    return Check(_NO_PARENT, column, Parent(column))
 
 
 def unique(column: str) -> Check:

@@ -16,7 +16,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, Observation
 
 from sievehouse.frames import local_frame, union_all
-from sievehouse.functions.sql import all_matches, all_of, any_of, computed, literal, named
+from sievehouse.functions.sql import all_matches, all_of, any_of, computed, literal, named, untrue
 from sievehouse.functions.times import as_of
 from sievehouse.operators.checks import Check, Parent, QueryCheck, Tables, Twins
 from sievehouse.operators.rules import FAILURES, Rule, RuleResult, Verdicts, numbered
@@ -38,7 +38,7 @@ def failures(
     """One row per rule and failing record, as a lazy plan. Takes no queries and isolates nothing."""
     rules = numbered(rules) if any(rule.rule_id is None for rule in rules) else rules
     found = []
-    for need, sharing in _by_need(rules, tables or {}).items():
+    for need, sharing in _by_need([rule for rule in rules if not _must_wait(rule, tables or {})]).items():
         rows = need.join(staged, staged, tables or {}) if need else staged
         findings = as_of(all_matches((rule.check.fails, _finding(rule)) for rule in sharing), now)
         load_run = f"{_load_run(staged)} AS etl_run_id"
@@ -54,22 +54,24 @@ def evaluate(
     *,
     scopes: Mapping[int, str] | None = None,
     batch: DataFrame | None = None,
+    list_checked: bool = False,
 ) -> Verdicts:
     """Run rules over staged rows, counting as it goes, and keep the failures in the shared folder.
 
     ``scopes`` limits each rule, by id, to the rows that meet a condition on ``_version``.
     ``batch`` replaces the staged rows as what is checked, while links and duplicates are still
     looked up in all of them. Rows of a batch that are marked ``_deleted`` fail nothing.
+    ``list_checked`` also keeps the key of every record that was checked.
     """
     ids = {rule.rule_id for rule in rules}
     if None in ids or len(ids) < len(rules):
         raise ValueError("every rule needs an id of its own; register or number the rules first")
-    return _Evaluation(staged, rules, now, tables or {}, scopes, batch).verdicts()
+    return _Evaluation(staged, rules, now, tables or {}, scopes, batch, list_checked).verdicts()
 
 
 @dataclass(frozen=True)
 class _SharedPass:
-    """Findings, among which each checked record has one ``is_first`` row if the run is scoped.
+    """Findings, among which each checked record has one ``is_first`` row if they are to be listed.
 
     ``coverage`` has, for each scope, its number of rows and their highest version and load.
     """
@@ -89,21 +91,24 @@ class _Evaluation:
         tables: Tables,
         scopes: Mapping[int, str] | None,
         batch: DataFrame | None,
+        list_checked: bool,
     ) -> None:
         self._staged = staged
         self._rules = rules
         self._now = now
         self._tables = tables
         self._scopes = scopes
+        self._list_checked = list_checked
         self._due = staged if batch is None else batch
         if scopes and "true" not in scopes.values():
             self._due = self._due.where(any_of(*sorted(set(scopes.values()))))
         self._flags = {rule: f"_fails_{number}" for number, rule in enumerate(rules)}
         self._errors = {rule: rule.check.reason for rule in rules if rule.is_broken}
+        self._deferred = {rule for rule in rules if _must_wait(rule, tables)}
 
     def verdicts(self) -> Verdicts:
-        if len(self._errors) == len(self._rules):
-            results = [RuleResult(rule, error=reason) for rule, reason in self._errors.items()]
+        if not self._sound(Check) and not self._sound(QueryCheck):
+            results = [self._result(rule, {}, {}) for rule in self._rules]
             return Verdicts(results, local_frame(self._staged.sparkSession, [], FAILURES))
         try:
             shared = self._shared_pass(self._sound(Check))
@@ -111,25 +116,29 @@ class _Evaluation:
             # Find the culprits by running each rule alone. A fault in the table itself raises again.
             self._each_apart(self._sound(Check), lambda rule: self._shared_pass([rule]))
             shared = self._shared_pass(self._sound(Check))
-        reported = self._each_apart(self._sound(QueryCheck), self._run_query)
+        queries = self._sound(QueryCheck)
+        if self._scopes is not None:
+            queries = [rule for rule in queries if shared.coverage[self._scope(rule)][0]]
+        reported = self._each_apart(queries, self._run_query)
 
         failed = shared.failed | {rule: records.count for rule, records in reported.items()}
         found = [_described(shared.findings.where("rule_id IS NOT NULL"), self._sound(Check))]
         found += [_described(records.rows, [rule]) for rule, records in reported.items()]
         checked = None
-        if self._scopes is not None:
+        if self._list_checked:
             checked = Counted(shared.findings.where("is_first").select(KEY, VERSION), shared.records)
-        results = [self._result(rule, shared, failed) for rule in self._rules]
+        results = [self._result(rule, shared.coverage, failed) for rule in self._rules]
         return Verdicts(results, union_all(found), checked)
 
-    def _result(self, rule: Rule, shared: _SharedPass, failed: Mapping[Rule, int]) -> RuleResult:
-        if rule in self._errors:
-            return RuleResult(rule, error=self._errors[rule])
-        rows, high_version, load_run = shared.coverage[self._scope(rule)]
+    def _result(self, rule: Rule, coverage: Mapping[str, list], failed: Mapping[Rule, int]) -> RuleResult:
+        if rule in self._errors or rule in self._deferred:
+            return RuleResult(rule, error=self._errors.get(rule), deferred=rule in self._deferred)
+        rows, high_version, load_run = coverage[self._scope(rule)]
         return RuleResult(rule, rows, failed.get(rule, 0), high_version, load_run)
 
     def _sound(self, kind: type) -> list[Rule]:
-        return [rule for rule in self._rules if isinstance(rule.check, kind) and rule not in self._errors]
+        left_out = {*self._errors, *self._deferred}
+        return [rule for rule in self._rules if isinstance(rule.check, kind) and rule not in left_out]
 
     def _scope(self, rule: Rule) -> str:
         return "true" if self._scopes is None else self._scopes[rule.rule_id]
@@ -157,10 +166,10 @@ class _Evaluation:
             )
             for number, scope in enumerate(scopes)
         }
-        by_need = _by_need(checks, self._tables)
+        by_need = _by_need(checks)
         alone = by_need.pop(None, [])
         flagged, observations = self._flagged(self._due, alone, totals)
-        branches = [self._findings(flagged, alone, every_record=self._scopes is not None)]
+        branches = [self._findings(flagged, alone, every_record=self._list_checked)]
         for need, sharing in by_need.items():
             flagged, more = self._flagged(need.join(self._due, self._staged, self._tables), sharing, {})
             branches.append(self._findings(flagged, sharing, every_record=False))
@@ -176,7 +185,7 @@ class _Evaluation:
         self, rows: DataFrame, rules: Sequence[Rule], totals: Mapping[str, str]
     ) -> tuple[DataFrame, list[Observation]]:
         """Rows with a flag per rule, and observations of ``totals`` and of each flag's count."""
-        alive = f"NOT {DELETED}" if DELETED in rows.columns else "true"
+        alive = untrue(DELETED) if DELETED in rows.columns else "true"
         observations = []
         for group in list(batched(rules, _RULES_PER_OBSERVATION)) or [()]:
             flags = {
@@ -199,21 +208,29 @@ class _Evaluation:
         return rows.selectExpr(KEY, VERSION, "etl_run_id", "col.*", is_first)
 
     def _run_query(self, rule: Rule) -> Counted:
-        """A query always sees every staged row, or self-joins would miss partners outside the batch."""
-        query = as_of(rule.check.query or "", self._now)
-        records = reported_records(query, self._staged, self._tables)
-        if self._scopes is not None or self._due is not self._staged:
-            records = records.join(self._due.where(self._scope(rule)).select(KEY), KEY, "left_semi")
-        return checkpointed(records.withColumns(computed(rule_id=f"CAST({rule.rule_id} AS BIGINT)")))
+        """A query always sees every staged row, or self-joins would miss partners outside the batch.
+
+        What it says about staged records that are not due is left out. What it says under any other
+        id is kept, since such a finding would never become due.
+        """
+        records = reported_records(as_of(rule.check.query or "", self._now), self._staged, self._tables)
+        records = checkpointed(records.withColumns(computed(rule_id=f"CAST({rule.rule_id} AS BIGINT)")))
+        if not records.count or (self._due is self._staged and self._scope(rule) == "true"):
+            return records
+        reported = self._staged.select(KEY).join(records.keys(), KEY, "left_semi")
+        not_due = reported.join(self._due.where(self._scope(rule)).select(KEY), KEY, "left_anti")
+        return checkpointed(records.rows.join(not_due, KEY, "left_anti"))
+
+
+def _must_wait(rule: Rule, tables: Tables) -> bool:
+    parent = rule.check.skip_if_empty if isinstance(rule.check, Check) else None
+    return bool(parent) and (parent not in tables or tables[parent].isEmpty())
 
 
-def _by_need(rules: Sequence[Rule], tables: Tables) -> dict[Parent | Twins | None, list[Rule]]:
-    """Rules by the join that they need, without those that wait for an empty parent table."""
+def _by_need(rules: Sequence[Rule]) -> dict[Parent | Twins | None, list[Rule]]:
     groups = defaultdict(list)
     for rule in rules:
-        parent = rule.check.skip_if_empty
-        if not (parent and tables[parent].isEmpty()):
-            groups[rule.check.needs].append(rule)
+        groups[rule.check.needs].append(rule)
     return groups
 
 

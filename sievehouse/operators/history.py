@@ -21,7 +21,18 @@ from sievehouse.operators.latest import (
     per_key,
     version_of,
 )
-from sievehouse.specs import DEFAULT_SPEC, DELETED, KEY, LOAD_RUN, VERSION, TableSpec
+from sievehouse.specs import (
+    DEFAULT_SPEC,
+    DELETED,
+    EXTRACTED_AT,
+    KEY,
+    LOAD_RUN,
+    VERSION,
+    TableSpec,
+    business_columns,
+)
+
+LANDINGS = ("times_landed", "first_extracted_at")
 
 
 def high_watermark(raw: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> DataFrame:
@@ -111,7 +122,7 @@ def raw_vs_staged(
 
 def staging_drift(staged: DataFrame, rebuilt: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> DataFrame:
     """The records on which an incrementally kept staging table and a fresh rebuild disagree."""
-    roles = spec.roles(rebuilt.columns)
+    roles = spec.roles(set(rebuilt.columns) & set(staged.columns))
     identifying = [quoted(name) for name in (roles.id, roles.version, roles.load_run) if name]
     identity = f"struct({', '.join(identifying)})"
     drift = first_match(
@@ -125,8 +136,8 @@ def staging_drift(staged: DataFrame, rebuilt: DataFrame, spec: TableSpec = DEFAU
             KEY,
             *named(
                 drift=drift,
-                staged_stamp=f"staged.{quoted(roles.version)}",
-                rebuilt_stamp=f"rebuilt.{quoted(roles.version)}",
+                staged_stamp=f"staged.{quoted(roles.version)}" if roles.version else "NULL",
+                rebuilt_stamp=f"rebuilt.{quoted(roles.version)}" if roles.version else "NULL",
             ),
         )
     )
@@ -154,3 +165,20 @@ def last_known_values(
             ),
         )
     )
+
+
+def without_relandings(raw: DataFrame) -> DataFrame:
+    """Of rows that differ only in lineage, that of the last load, with the columns of ``LANDINGS``."""
+    content = [quoted(name) for name in business_columns(raw.columns)]
+    lineage = sorted(set(raw.columns) - set(business_columns(raw.columns)), key=lambda n: (n != LOAD_RUN, n))
+    extracted = EXTRACTED_AT if EXTRACTED_AT in lineage else "CAST(NULL AS TIMESTAMP)"
+    # The hash comes first so that sorting seldom has to compare the wide rows themselves.
+    repeats = raw.groupBy(*named(_content=f"xxhash64({', '.join(content)})"), *content).agg(
+        *named(
+            _last=f"max(struct({', '.join(map(quoted, lineage))}))",
+            times_landed="count(*)",
+            first_extracted_at=f"min({extracted})",
+        )
+    )
+    columns = (f"_last.{quoted(name)}" if name in lineage else quoted(name) for name in raw.columns)
+    return repeats.selectExpr(*columns, *LANDINGS)

@@ -30,6 +30,11 @@ def known_at(raw: DataFrame, moment: datetime | None) -> DataFrame:
     return raw.where(_extracted_before(moment)) if moment else raw
 
 
+def extracted_since(raw: DataFrame, moment: int) -> DataFrame:
+    """The rows that a history did not have yet just before a moment in epoch microseconds."""
+    return raw.where(untrue(f"{EXTRACTED_AT} < timestamp_micros({moment})"))
+
+
 def deliveries(raw: DataFrame, cutoffs: Sequence[datetime]) -> list[DataFrame]:
     """A history split into what arrived up to each cutoff, and lastly the rest."""
     known = ["false", *map(_extracted_before, cutoffs), "true"]

@@ -48,7 +48,7 @@ def is_deleted(raw: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> str:
 def recency(rows: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> list[str]:
     """What orders the keyed rows of one record, most significant first. Nulls are least."""
     roles = spec.roles(rows.columns)
-    deciding = (roles.load_run, *spec.tie_breakers, roles.version, roles.id)
+    deciding = (roles.load_run, *roles.tie_breakers, roles.version, roles.id)
     order = [VERSION, *(quoted(column) for column in deciding if column)]
     if not (roles.version and roles.load_run):
         # Different rows can tie here, and a retried task must pick the same one again.

@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from sievehouse.functions.sql import all_of, among, any_of, first_match, literal, named
+from sievehouse.functions.sql import all_of, among, any_of, first_match, literal, named, untrue
 from sievehouse.operators.joins import STORED
 from sievehouse.operators.ranking import top_per_group
 from sievehouse.operators.rules import FAILURES, Verdicts
@@ -23,7 +24,8 @@ IS_OPEN = f"resolution_status = {literal(OPEN)}"
 ENTRY_KEY = ("rule_id", KEY, "first_run")
 ENTRIES = f"""
     {FAILURES}, first_run bigint, first_detected_at timestamp, last_detected_at timestamp,
-    resolution_status string, resolved_run bigint, resolved_at timestamp, resolved_by string
+    resolution_status string, resolved_run bigint, resolved_at timestamp, resolved_by string,
+    resolution string
 """
 
 _CASE = ["rule_id", KEY]
@@ -42,13 +44,19 @@ def capped(failures: DataFrame, cap: int) -> DataFrame:
     return top_per_group(failures, ["rule_id"], [KEY], cap, "exception_rank")
 
 
+def open_at(moment: datetime) -> str:
+    """Entries that had been detected by a moment, and not yet resolved."""
+    return all_of(f"first_detected_at <= {literal(moment)}", untrue(f"resolved_at <= {literal(moment)}"))
+
+
 def rechecked(
-    open_entries: DataFrame, verdicts: Verdicts, scopes: Mapping[int, str] | None
+    open_entries: DataFrame, verdicts: Verdicts, scopes: Mapping[int, str] | None, staged: DataFrame
 ) -> DataFrame:
     """The open entries on which a run has a say.
 
     A full scan covers all entries of the rules that completed, also those of vanished records.
-    A scoped run covers only the records that it checked.
+    A scoped run covers the records that it checked. A query that ran also covers what it once
+    reported under an id that is not staged, because no scope would ever include that.
     """
     if scopes is None:
         return open_entries.where(among("rule_id", (rule.rule_id for rule in verdicts.completed)))
@@ -57,7 +65,11 @@ def rechecked(
         by_scope[scopes[rule.rule_id]].append(rule.rule_id)
     covered = any_of(*(all_of(among("rule_id", ids), scope) for scope, ids in by_scope.items()))
     checked = broadcast_if_few(verdicts.checked.rows, verdicts.checked.count)
-    return open_entries.join(checked, KEY).where(covered).drop(VERSION)
+    entries = open_entries.join(checked, KEY).where(covered).drop(VERSION)
+    if queries := [r.rule.rule_id for r in verdicts.results if r.rule.is_query and r.rows_checked]:
+        known = staged.select(KEY).union(verdicts.checked.rows.select(KEY))
+        entries = entries.unionByName(open_entries.where(among("rule_id", queries)).join(known, KEY, "left_anti"))
+    return entries
 
 
 def reconcile(entries: DataFrame, failures: DataFrame, run: Run, resolved_by: str) -> DataFrame:
@@ -79,16 +91,7 @@ def reconcile(entries: DataFrame, failures: DataFrame, run: Run, resolved_by: st
             resolved_run=f"IF(new IS NULL, {run_id}, NULL)",
             resolved_at=f"IF(new IS NULL, {now}, NULL)",
             resolved_by=f"IF(new IS NULL, {literal(resolved_by)}, NULL)",
+            resolution="IF(new IS NULL, old.resolution, NULL)",
             **{STORED: "old IS NOT NULL"},
         ),
     )
-
-
-def within_cap(failures: DataFrame, entries: DataFrame, cap: int) -> DataFrame:
-    """The failures to keep as evidence under a cap: the first ones, and those already open.
-
-    Leaving out an open one would resolve an exception whose record still fails.
-    """
-    still_open = failures.join(entries.select(*_CASE), _CASE, "left_semi")
-    first = capped(failures, cap).drop("exception_rank")
-    return still_open.unionByName(first.join(entries.select(*_CASE), _CASE, "left_anti"))

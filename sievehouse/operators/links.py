@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from sievehouse.frames import union_all
-from sievehouse.functions.sql import computed, first_match, literal, named, quoted
+from sievehouse.functions.sql import among, computed, first_match, literal, named, quoted
 from sievehouse.functions.text import present
-from sievehouse.operators.joins import lookup
+from sievehouse.operators.joins import lookup, narrowed
 from sievehouse.operators.latest import is_deleted
 from sievehouse.specs import DEFAULT_SPEC, KEY, TableSpec
 
@@ -41,3 +41,21 @@ def link_problems(records: DataFrame, parents: Mapping[str, DataFrame]) -> DataF
         .where(f"{PARENT_DELETED} IS NOT FALSE")
         .select(KEY, "link_column", "link_value", *named(problem=problem))
     )
+
+
+def with_resolutions(entries: DataFrame, staged: DataFrame, parents: Mapping[int, DataFrame]) -> DataFrame:
+    """Open entries with the ``resolution`` that explains it if their link no longer dangles.
+
+    ``parents`` maps the ids of link rules to the ``parent_ids`` of their tables. Other rules get none.
+    """
+    of_a_link = among("rule_id", parents)
+    staged_keys = narrowed(staged.select(KEY), KEY, entries.where(of_a_link), KEY)
+    known = union_all(ids.withColumns(computed(rule_id=f"{rule_id}L")) for rule_id, ids in parents.items())
+    linked = entries.withColumns(computed(**{LINK: f"IF({of_a_link}, trim(exception_value), {KEY})"}))
+    reasons = {"RECORD_GONE": "_is_staged IS NULL", "PARENT_ARRIVED": f"{PARENT_DELETED} IS NOT NULL"}
+    return (
+        lookup(linked, known, ["rule_id", LINK])
+        .join(staged_keys.withColumns(computed(_is_staged="true")), KEY, "left")
+        .withColumns(computed(resolution=f"IF({of_a_link}, {first_match(reasons, 'LINK_CHANGED')}, NULL)"))
+        .select(*entries.columns)
+    )

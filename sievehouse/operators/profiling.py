@@ -120,11 +120,14 @@ def null_analysis(
 ) -> DataFrame:
     """Exact missing and distinct counts of every column, lineage included."""
     cells = _Cells(tables, every_column=True)
-    per_value = cells.rows.groupBy("field", *named(value="lower(value)" if fold_case else "value"))
+    # Whatever is as long as a digest travels as one, so no long text is shuffled.
+    value = "lower(value)" if fold_case else "value"
+    short = f"IF(octet_length({value}) < 32, CAST({value} AS BINARY), unhex(sha2({value}, 256)))"
+    per_value = cells.rows.groupBy("field", *named(is_missing=blank("value"), short=short))
     counts = {
         "total_rows": "sum(n)",
-        "missing_count": f"sum(IF({blank('value')}, n, 0))",
-        "distinct_values": "count(value)",
+        "missing_count": "sum(IF(is_missing, n, 0))",
+        "distinct_values": "count(short)",
     }
     per_field = per_value.agg(*named(n="count(*)")).groupBy("field").agg(*named(**counts))
     of_id = f"IF(lower(column_name) = {literal(spec.id_column.lower())}, distinct_values, NULL)"

@@ -7,11 +7,20 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievehouse.functions.sql import all_matches, all_of, computed, first_match, literal, named, percentage
+from sievehouse.functions.sql import (
+    all_matches,
+    all_of,
+    among,
+    computed,
+    first_match,
+    literal,
+    named,
+    percentage,
+)
 from sievehouse.functions.text import is_word
 from sievehouse.operators.ledger import IS_OPEN, OPEN
 from sievehouse.operators.ranking import top_per_group
-from sievehouse.operators.rules import BATCHED, CAUGHT_UP, CRITICAL, ERROR, FAIL, PASS
+from sievehouse.operators.rules import BATCHED, CAUGHT_UP, CRITICAL, DEFERRED, ERROR, FAIL, PASS
 from sievehouse.specs import KEY
 
 TOTAL = "(all)"
@@ -51,7 +60,7 @@ def critical_gate(catalog: DataFrame, results: DataFrame, open_entries: DataFram
     run at all. The strict gate stays shut then. ``results`` holds at most one row per rule.
     """
     critical = catalog.where(is_word("severity", CRITICAL))
-    ran = results.where(f"NOT {_has_status(ERROR)}").select("rule_id", *named(ran="true"))
+    ran = results.where(among("check_status", (PASS, FAIL))).select("rule_id", *named(ran="true"))
     rules = (
         critical.join(ran, "rule_id", "left")
         .groupBy("object_name")
@@ -156,7 +165,7 @@ def rule_progress(catalog: DataFrame, states: DataFrame) -> DataFrame:
         "failing_rules": _has_status(FAIL, "rule_state"),
         "caught_up_rules": _has_status(CAUGHT_UP, "rule_state"),
         "error_rules": _has_status(ERROR, "rule_state"),
-        "never_run_rules": "rule_state IS NULL",
+        "never_run_rules": f"rule_state IS NULL OR {_has_status(DEFERRED, 'rule_state')}",
         "awaiting_rescan": "review_pending",
     }
     return (
@@ -168,15 +177,49 @@ def rule_progress(catalog: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
-def checking_spans(results: DataFrame) -> DataFrame:
-    """When each object was first and last checked."""
-    return results.groupBy("object_name").agg(
+def checking_spans(results: DataFrame, states: DataFrame) -> DataFrame:
+    """When each object's rules first and last ran, what they did, and how many await a rescan."""
+    flagged = states.groupBy("object_name").agg(*named(awaiting_rescan="count_if(review_pending)"))
+    spans = results.groupBy("object_name").agg(
         *named(
-            first_checked_at="min(checked_at)",
-            last_checked_at="max(checked_at)",
-            span_seconds="unix_seconds(max(checked_at)) - unix_seconds(min(checked_at))",
+            rules_run="count(DISTINCT check_name)",
+            results="count(*)",
+            first_run="min(checked_at)",
+            last_run="max(checked_at)",
+            span_sec="unix_seconds(max(checked_at)) - unix_seconds(min(checked_at))",
+            rows_checked="sum(rows_checked)",
+            failed_count="sum(failed_count)",
         )
     )
+    return spans.join(flagged, "object_name", "left").fillna(0)
+
+
+def exceptions_by_rule(open_entries: DataFrame) -> DataFrame:
+    """The number of entries of each rule."""
+    rule = ("object_name", "rule_id", "check_name", "severity")
+    return open_entries.groupBy(*rule).agg(*named(open_exceptions="count(*)"))
+
+
+def health_summary(objects: DataFrame, open_entries: DataFrame, run_findings: DataFrame) -> DataFrame:
+    """Per object its open entries, the record with the most, and its recent unsuccessful runs."""
+    per_record = open_entries.groupBy("object_name", KEY).agg(
+        *named(entries="count(*)", critical=f"count_if({is_word('severity', CRITICAL)})")
+    )
+    exceptions = per_record.groupBy("object_name").agg(
+        *named(
+            open_exceptions="sum(entries)",
+            affected_records="count(*)",
+            critical_open="sum(critical)",
+            worst_record=f"min_by({KEY}, struct(-entries, {KEY}))",
+        )
+    )
+    runs = run_findings.groupBy("object_name").agg(*named(unsuccessful_runs="count_if(finding = 'NOT_SUCCESSFUL')"))
+    return (
+        objects.join(exceptions, "object_name", "left")
+        .join(runs, "object_name", "left")
+        .fillna(0)
+        .withColumns(computed(needs_attention="critical_open > 0 OR unsuccessful_runs > 0"))
+    )
 
 
 def exception_ageing(ledger: DataFrame, now: datetime, overdue: timedelta = timedelta(30)) -> DataFrame:

@@ -8,13 +8,13 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from sievehouse.operators.checks import BrokenCheck, Check, QueryCheck
+from sievehouse.operators.checks import BrokenCheck, Check, Parent, QueryCheck
 from sievehouse.scratch import Counted
 
 CRITICAL, HIGH, MEDIUM, LOW = "CRITICAL", "HIGH", "MEDIUM", "LOW"
-PASS, FAIL, ERROR = "PASS", "FAIL", "ERROR"
+PASS, FAIL, ERROR, DEFERRED = "PASS", "FAIL", "ERROR", "DEFERRED"
 
-# Besides FAIL and ERROR, a rule that has run is in one of these states.
+# Besides FAIL, ERROR and DEFERRED, a rule that has run is in one of these states.
 BATCHED, CAUGHT_UP = "BATCHED", "CAUGHT_UP"
 
 FAILURES = """
@@ -42,6 +42,16 @@ class Rule:
     def is_broken(self) -> bool:
         return isinstance(self.check, BrokenCheck)
 
+    @property
+    def is_query(self) -> bool:
+        return isinstance(self.check, QueryCheck)
+
+    @property
+    def parent_table(self) -> str | None:
+        """The table in which the rule looks up a link, if that is not the object's own staging."""
+        needs = self.check.needs if isinstance(self.check, Check) else None
+        return needs.table if isinstance(needs, Parent) else None
+
     @property
     def signature(self) -> str:
         """Changes with what passes and fails, but not with severity, wording or evidence."""
@@ -51,7 +61,10 @@ class Rule:
 
 @dataclass(frozen=True)
 class RuleResult:
-    """The counts of one rule in one run, with the highest version and load that it saw."""
+    """The counts of one rule in one run, with the highest version and load that it saw.
+
+    A ``deferred`` rule did not run, because it waits for its parent table to be loaded.
+    """
 
     rule: Rule
     rows_checked: int | None = None
@@ -59,15 +72,22 @@ class RuleResult:
     high_version: int | None = None
     etl_run_id: int | None = None
     error: str | None = None
+    deferred: bool = False
+
+    @property
+    def is_complete(self) -> bool:
+        return not (self.error or self.deferred)
 
     @property
     def status(self) -> str:
-        return ERROR if self.error else FAIL if self.failed_count else PASS
+        if not self.is_complete:
+            return ERROR if self.error else DEFERRED
+        return FAIL if self.failed_count else PASS
 
 
 @dataclass(frozen=True)
 class Verdicts:
-    """One evaluation: a result per rule, a row per failure and, if scoped, the records checked."""
+    """One evaluation: a result per rule, a row per failure and, if asked for, the records checked."""
 
     results: list[RuleResult]
     failures: DataFrame
@@ -75,7 +95,7 @@ class Verdicts:
 
     @property
     def completed(self) -> list[Rule]:
-        return [result.rule for result in self.results if not result.error]
+        return [result.rule for result in self.results if result.is_complete]
 
 
 def numbered(rules: Sequence[Rule]) -> list[Rule]:

@@ -16,6 +16,14 @@ from sievehouse.specs import DEFAULT_SPEC, KEY, STAGED_RUN, VERSION
 SOURCE_VIEW = "{{SOURCE_VIEW}}"
 NULL_ID = "[NULL_ID]"
 
+_STANDARD_SQL = {
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
+    "spark.sql.parser.escapedStringLiterals": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variable.substitute": "false",
+}
+
 
 def reported_records(query: str, staged: DataFrame, tables: Tables) -> DataFrame:
     """What a query says about an object's current rows: the greatest values of each record."""
@@ -31,7 +39,7 @@ def reported_records(query: str, staged: DataFrame, tables: Tables) -> DataFrame
 
 
 def _plan(query: str, source: DataFrame, tables: Tables) -> DataFrame:
-    """Resolve a query without touching the session's own views.
+    """Resolve a query as standard SQL, whatever the settings and views of the caller's session.
 
     It becomes a subquery, so a statement that would change something does not even parse.
     """
@@ -41,12 +49,19 @@ def _plan(query: str, source: DataFrame, tables: Tables) -> DataFrame:
     words = set(re.findall(r"\w+", query.lower()))
     inputs = {"source_view": source} | {name: tables[name] for name in tables if name.lower() in words}
     spark = source.sparkSession
+    standard = spark.newSession()
+    for setting, value in _STANDARD_SQL.items():
+        standard.conf.set(setting, value)
+
     with ExitStack() as cleanup:
-        aliases = []
-        for name, table in inputs.items():
-            view = f"rule_input_{uuid.uuid4().hex}"
+
+        def share(table: DataFrame) -> str:
+            view = f"rule_view_{uuid.uuid4().hex}"
             table.createGlobalTempView(view)
             cleanup.callback(spark.catalog.dropGlobalTempView, view)
-            aliases.append(f"{quoted(name)} AS (SELECT * FROM global_temp.{view})")
-        body = query.replace(SOURCE_VIEW, "source_view")
-        return spark.sql(f"WITH {', '.join(aliases)} SELECT * FROM (\n{body}\n)")
+            return f"global_temp.{view}"
+
+        aliases = [f"{quoted(name)} AS (SELECT * FROM {share(table)})" for name, table in inputs.items()]
+        # A backslash is plain text in standard SQL, even just before a closing quote.
+        body = query.replace(SOURCE_VIEW, "source_view").replace("\\", "\\\\")
+        return spark.table(share(standard.sql(f"WITH {', '.join(aliases)} SELECT * FROM (\n{body}\n)")))

@@ -10,8 +10,8 @@ from sievehouse.functions.sql import among, computed, literal, named
 from sievehouse.operators.cleaning import LEAVES, AlertRule, changes_since, raise_alerts
 from sievehouse.operators.joins import STORED
 from sievehouse.operators.ledger import OPEN, RESOLVED
+from sievehouse.plans.upserts import KeyedTable, as_changes
 from sievehouse.scratch import Counted
-from sievehouse.sources.tables import as_changes
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import KEY, Run
 
@@ -21,9 +21,13 @@ class AlertList:
 
     def __init__(self, warehouse: Warehouse, object_name: str, rules: Sequence[AlertRule]) -> None:
         self._rules = rules
-        self._table = warehouse.table(f"alerts/{object_name}", key=[KEY, "check_name"])
+        self._table = KeyedTable(warehouse, f"alerts/{object_name}", [KEY, "check_name"])
         self._state = warehouse.document(f"alerts/{object_name}")
 
+    @property
+    def exists(self) -> bool:
+        return self._table.exists
+
     def read(self) -> DataFrame:
         return self._table.read()
 

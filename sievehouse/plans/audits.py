@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from sievehouse.frames import local_frame, union_objects
-from sievehouse.functions.sql import all_of, computed, literal, named
-from sievehouse.functions.text import is_word
+from sievehouse.functions.sql import all_of, among, computed, literal, named
 from sievehouse.operators import history, profiling
 from sievehouse.operators.evaluation import evaluate
 from sievehouse.operators.latest import current, key_counts
 from sievehouse.operators.ledger import IS_OPEN
-from sievehouse.operators.rules import CRITICAL, ERROR, FAIL, PASS, Rule
+from sievehouse.operators.rules import ERROR, FAIL, PASS, Rule
 from sievehouse.operators.technical import technical_checks
 from sievehouse.plans.checking import all_exceptions
-from sievehouse.session import in_parallel
+from sievehouse.plans.staging import Staging
+from sievehouse.plans.upserts import KeyedTable
+from sievehouse.session import SPARK_ERRORS, error_text, in_parallel
 from sievehouse.sources.folder import InputTables, raw_name
 from sievehouse.sources.warehouse import Warehouse
-from sievehouse.specs import DEFAULT_SPEC, KEY, Run, TableSpec
+from sievehouse.specs import DEFAULT_SPEC, KEY, LOAD_RUN, Run, TableSpec
 
 WARN, WARNING = "WARN", "WARNING"
 
@@ -30,6 +31,12 @@ _LAYERS = """
     raw_rows bigint, raw_columns int, distinct_keys bigint, staged_rows bigint, cursor_at timestamp,
     critical_open bigint, validation_status string
 """
+_STORED_LAYERS = """
+    object_name string, raw_rows bigint, raw_columns int, staged_rows bigint, staged_columns int,
+    missing_keys bigint, surplus_keys bigint, stale_keys bigint, validation_status string,
+    validation_message string
+"""
+_DRIFTS = {"missing_keys": "MISSING", "surplus_keys": "NOT_REMOVED", "stale_keys": "STALE"}
 
 
 class SmokeTestsFailed(Exception):
@@ -48,21 +55,23 @@ class SmokeReport:
             raise SmokeTestsFailed(", ".join(self.failed))
 
 
-def smoke_tests(warehouse: Warehouse, gated_objects: Collection[str]) -> SmokeReport:
-    """Test the stored staging, exception and clean tables. Every test runs, whatever fails."""
-    critical = all_exceptions(warehouse).where(all_of(IS_OPEN, is_word("severity", CRITICAL)))
-    stored = {
-        (layer, name): table.read()
-        for layer in ("staging", "clean")
-        for name in warehouse.names(layer)
-        if (table := warehouse.table(f"{layer}/{name}", key=[KEY])).exists
-    }
+def smoke_tests(warehouse: Warehouse, gated: Mapping[str, Sequence[Rule]]) -> SmokeReport:
+    """Test the stored staging, exception and clean tables. Every test runs, whatever fails.
+
+    ``gated`` has the rules of each object that must be free of critical exceptions. Like the gate,
+    the tests go by these rules as they are now, not by the severity that an entry was stored with.
+    """
+    blocking = (rule.rule_id for rules in gated.values() for rule in rules if rule.is_critical)
+    critical = all_exceptions(warehouse).where(all_of(IS_OPEN, among("rule_id", blocking)))
+    tables = {("staging", name): Staging(warehouse, name) for name in warehouse.names("staging")}
+    tables |= {("clean", name): KeyedTable(warehouse, f"clean/{name}") for name in warehouse.names("clean")}
+    stored = {place: table.read() for place, table in tables.items() if table.exists}
     counted = in_parallel(warehouse.spark, lambda rows: key_counts(rows).first(), stored.values())
     counts = dict(zip(stored, counted))
     open_critical = dict(critical.groupBy("object_name").count().collect())
 
     details = {(f"{layer}_unique_id", name): n.repeated_keys for (layer, name), n in counts.items()}
-    details |= {("dq_zero_critical", name): open_critical.get(name, 0) for name in gated_objects}
+    details |= {("dq_zero_critical", name): open_critical.get(name, 0) for name in gated}
     for name in (name for layer, name in stored if layer == "clean"):
         blocked = critical.where(f"object_name = {literal(name)}")
         leaked = stored["clean", name].join(blocked, KEY, "left_semi").select(KEY).distinct()
@@ -84,6 +93,63 @@ def smoke_tests(warehouse: Warehouse, gated_objects: Collection[str]) -> SmokeRe
     return SmokeReport(local_frame(warehouse.spark, tests, _SMOKE_TESTS), failed)
 
 
+def audit_stored_layers(
+    warehouse: Warehouse, expected: Collection[str] = (), specs: Mapping[str, TableSpec] | None = None
+) -> DataFrame:
+    """Compare each stored staging table with its raw table: is it there, current and complete?
+
+    Every object of the warehouse gets a row, and so does each ``expected`` one. Nothing is changed,
+    and no fault stops the audit of another object.
+    """
+
+    def audit(name: str) -> dict:
+        figures, problems = {"object_name": name}, []
+        try:
+            problems.extend(_faults(warehouse, name, (specs or {}).get(name, DEFAULT_SPEC), figures))
+        except (*SPARK_ERRORS, ValueError) as error:
+            problems.append((ERROR, f"cannot be read: {error_text(error)}"))
+        grades = {grade for grade, _ in problems}
+        return figures | {
+            "validation_status": ERROR if ERROR in grades else WARNING if grades else PASS,
+            "validation_message": "; ".join(text for _, text in problems) or "staging matches the raw table",
+        }
+
+    audits = in_parallel(warehouse.spark, audit, sorted({*warehouse.objects, *expected}))
+    return local_frame(warehouse.spark, audits, _STORED_LAYERS)
+
+
+def _faults(warehouse: Warehouse, name: str, spec: TableSpec, figures: dict) -> Iterator[tuple[str, str]]:
+    """The grade and description of each of an object's faults. What is counted on the way goes to ``figures``."""
+    history_table, staging = warehouse.raw(name), Staging(warehouse, name)
+    if not staging.exists:
+        yield ERROR, "there is no staging table"
+    else:
+        figures["staged_rows"] = staging.read().count()
+    if not history_table.exists:
+        yield ERROR, "there is no raw table"
+        return
+    raw = history_table.read()
+    figures |= {"raw_rows": raw.count(), "raw_columns": len(raw.columns)}
+    roles = spec.roles(raw.columns)
+    if not roles.id:
+        yield ERROR, f"the raw table has no {spec.id_column}"
+    if (roles.version or "").lower() != spec.version_columns[0].lower():
+        yield WARNING, f"the raw table has no {spec.version_columns[0]}"
+    if not roles.load_run:
+        yield WARNING, f"the raw table has no {LOAD_RUN}"
+    if not staging.exists:
+        return
+    staged = staging.read()
+    lacking = [column for column in raw.columns if column not in staged.columns]
+    figures["staged_columns"] = len(raw.columns) - len(lacking)
+    if lacking:
+        yield WARNING, f"staging lacks {', '.join(lacking)}"
+    if roles.id:
+        drifts = dict(history.staging_drift(staged, current(raw, spec), spec).groupBy("drift").count().collect())
+        figures |= {figure: drifts.get(drift, 0) for figure, drift in _DRIFTS.items()}
+        yield from ((WARNING, f"{figures[each]} {each.replace('_', ' ')}") for each in _DRIFTS if figures[each])
+
+
 def validate_layers(
     tables: InputTables,
     objects: Collection[str],
@@ -136,5 +202,5 @@ def record_field_profile(
 
 def _append(warehouse: Warehouse, name: str, rows: DataFrame, run: Run) -> DataFrame:
     table = warehouse.table(f"audits/{name}")
-    table.append(rows.withColumns(computed(run_id=literal(run.id), run_at=literal(run.at))), run)
-    return table.read(run=run).drop("run_id", "run_at")
+    table.append(rows.withColumns(computed(run_id=literal(run.id), run_at=literal(run.at))), run, delivery=name)
+    return table.read(after=table.pointer.step - 1).where(f"run_id = {run.id}").drop("run_id", "run_at")

@@ -10,18 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sievehouse.frames import local_frame, union_all
 from sievehouse.functions.sql import all_of, among, computed, percentage
-from sievehouse.operators import ledger
+from sievehouse.operators import ledger, reports
 from sievehouse.operators.backlog import Backlog, oldest
 from sievehouse.operators.checks import Tables
 from sievehouse.operators.evaluation import evaluate
 from sievehouse.operators.joins import STORED
-from sievehouse.operators.latest import above, after_cursor, current
+from sievehouse.operators.latest import above, after_cursor, current, live
+from sievehouse.operators.links import parent_ids, with_resolutions
 from sievehouse.operators.rules import BATCHED, CAUGHT_UP, ERROR, FAIL, Rule, RuleResult, Verdicts
 from sievehouse.operators.sampling import Sample
-from sievehouse.scratch import checkpointed
-from sievehouse.sources.tables import Table, as_changes
+from sievehouse.plans.staging import Staging
+from sievehouse.plans.upserts import KeyedTable, as_changes
+from sievehouse.scratch import broadcast_if_few, checkpointed, observed, written
+from sievehouse.sources.folder import InputTables, Mark
 from sievehouse.sources.warehouse import Warehouse
-from sievehouse.specs import DEFAULT_SPEC, VERSION, Run, TableSpec
+from sievehouse.specs import DEFAULT_SPEC, KEY, VERSION, Run, TableSpec
 
 FULL, INCREMENTAL, CHANGES, SAMPLE = "FULL", "INCREMENTAL", "CHANGES", "SAMPLE"
 BATCH_ROWS = 100_000
@@ -35,14 +38,18 @@ _RESULTS = f"""
     batch_no int, cursor_at timestamp, rows_behind bigint, rule_state string, review_pending boolean
 """
 _STATES = """
-    object_name string, rule_id bigint, cursor_at timestamp, rule_state string,
+    object_name string, rule_id bigint, check_name string, cursor_at timestamp, rule_state string,
     review_pending boolean, run_id bigint, run_count int
 """
 
 
 @dataclass(frozen=True)
 class RuleState:
-    """How far a rule has got. ``review_pending`` says that its logic changed along the way."""
+    """How far a rule has got. ``review_pending`` says that its logic changed along the way.
+
+    The rule has seen every row that was staged up to the run ``arrivals_through``, and its parent
+    table as it stood at ``parent_mark``.
+    """
 
     signature: str
     cursor_at: int | None = None
@@ -51,6 +58,10 @@ class RuleState:
     review_pending: bool = False
     run_id: int | None = None
     run_count: int = 0
+    check_name: str | None = None
+    severity: str | None = None
+    arrivals_through: int | None = None
+    parent_mark: Mark | None = None
 
     @property
     def unchecked(self) -> str:
@@ -63,9 +74,10 @@ class RuleState:
         return self.rule_state in (CAUGHT_UP, FAIL)
 
     def after(self, result: RuleResult, run: Run, rows_behind: int) -> RuleState:
-        ran = replace(self, run_id=run.id, run_count=self.run_count + 1)
-        if result.error:
-            return replace(ran, rule_state=ERROR)
+        names = {"check_name": result.rule.check_name, "severity": result.rule.severity}
+        ran = replace(self, run_id=run.id, run_count=self.run_count + 1, **names)
+        if not result.is_complete:
+            return replace(ran, rule_state=result.status)
         versions = [each for each in (self.cursor_at, result.high_version) if each is not None]
         return replace(
             ran,
@@ -88,8 +100,8 @@ class Gate:
 class Checker:
     """Runs one object's rules and remembers what they found.
 
-    Each run writes the ledger, then the results, then the rules' states. ``exception_cap`` limits
-    how many new entries a rule may open per run; counts and resolutions are never capped.
+    Each run writes the ledger, then the results, then the rules' states. The ledger gets every
+    failure, because the gate goes by it.
     """
 
     def __init__(
@@ -99,13 +111,11 @@ class Checker:
         rules: Sequence[Rule],
         tables: Tables | None = None,
         *,
-        exception_cap: int | None = None,
         spec: TableSpec = DEFAULT_SPEC,
     ) -> None:
         self._warehouse = warehouse
         self._rules = list(rules)
         self._tables = tables
-        self._exception_cap = exception_cap
         self._spec = spec
         self._ledger = _ledger_table(warehouse, object_name)
         self._states = warehouse.document(f"rules/{object_name}")
@@ -125,23 +135,18 @@ class Checker:
     def reset(self, rule_id: int) -> None:
         """Clear a rule's cursor and review flag, so that its next run rescans every record."""
         state = self.states()[rule_id]
-        self._save({rule_id: RuleState(state.signature, run_count=state.run_count)})
+        kept = {name: getattr(state, name) for name in ("run_count", "check_name", "severity")}
+        self._save({rule_id: RuleState(state.signature, **kept)})
 
     def exceptions(self) -> DataFrame:
-        if self._ledger.exists:
-            return self._ledger.read()
-        return local_frame(self._warehouse.spark, [], ledger.ENTRIES)
+        return self._ledger.read() if self._ledger.exists else self._no_entries()
 
     def gate(self) -> Gate:
         """Goes by the rules as they are now, so downgrading or retiring one opens its gate."""
-        critical = [rule.rule_id for rule in self._rules if rule.is_critical]
-        open_entries, is_critical = self.exceptions().where(ledger.IS_OPEN), among("rule_id", critical)
-        counts = (0, 0)
-        if self._ledger.exists:
-            counts = open_entries.selectExpr("count(*)", f"count_if({is_critical})").first()
-        states = self.states()
-        behind = sum(not states[rule_id].is_current for rule_id in critical)
-        return Gate(*counts, behind, open_entries.where(is_critical))
+        critical, states = [rule for rule in self._rules if rule.is_critical], self.states()
+        behind = sum(not states[rule.rule_id].is_current for rule in critical)
+        open_exceptions = sum(self._open_counts().values())
+        return Gate(open_exceptions, self._open_count(critical), behind, self._open_entries(critical))
 
     def rows_waiting(self, raw: DataFrame) -> int | None:
         """The current rows of a history past the cursor of the rule that is furthest behind."""
@@ -156,9 +161,8 @@ class Checker:
 
     def full_scan(self, staged: DataFrame, run: Run) -> list[RuleResult]:
         """Check every record, and close the entries of records that were fixed or have vanished."""
-        rules, states = self._due(run)
-        verdicts = evaluate(staged, rules, run.at, self._tables)
-        return self._commit(verdicts, states, None, run, FULL)
+        rules, _ = self._due(run)
+        return self._check(rules, staged, run, FULL)
 
     def incremental(
         self, staged: DataFrame, run: Run, batch_rows: int | None = None
@@ -177,16 +181,23 @@ class Checker:
                 waiting |= {rule.rule_id: versions.count for rule in sharing}
                 scope = all_of(unchecked, oldest(versions.rows, batch_rows, versions.count))
             scopes |= {rule.rule_id: scope for rule in sharing}
-        verdicts = evaluate(staged, rules, run.at, self._tables, scopes=scopes)
-        return self._commit(verdicts, states, scopes, run, INCREMENTAL, waiting)
+        return self._check(rules, staged, run, INCREMENTAL, scopes, waiting=waiting)
 
     def follow_history(self, raw: DataFrame, run: Run) -> list[RuleResult]:
         """An incremental run straight on a raw history. Only rows past a cursor are staged for it."""
+        return self._past_cursors(current(raw, self._spec), self._past_lowest_cursor(raw), run)
+
+    def follow_versions(self, staging: Staging, run: Run) -> list[RuleResult]:
+        """An incremental run that reads only staging's last changes, if all rules have kept up."""
+        recent = staging.recent(self._lowest_cursor(), VERSION)
+        return self._past_cursors(staging.read(), recent and live(recent.rows), run)
+
+    def follow_arrivals(self, staging: Staging, run: Run) -> list[RuleResult]:
+        """Check whatever was staged since the rules last ran, late rows and deletions included."""
         rules, states = self._due(run)
-        scopes = {rule.rule_id: states[rule.rule_id].unchecked for rule in rules if not rule.is_broken}
-        staged, recent = current(raw, self._spec), self._past_lowest_cursor(raw)
-        verdicts = evaluate(staged, rules, run.at, self._tables, scopes=scopes, batch=recent)
-        return self._commit(verdicts, states, scopes, run, INCREMENTAL)
+        seen = (states[rule.rule_id].arrivals_through for rule in rules)
+        changed = staging.changed_after(min((each for each in seen if each is not None), default=None))
+        return self.check_changes(changed, staging.read(), run)
 
     def drain(
         self, staged: DataFrame, batch_rows: int = BATCH_ROWS, at: datetime | None = None
@@ -197,36 +208,29 @@ class Checker:
         results = []
         for unchecked, rules in _by_backlog(self._rules, self.states()).items():
             backlog = Backlog(staged.where(unchecked))
-            done = 0
-            while rules and done < backlog.size:
-                run, states = self._warehouse.new_run(at), self.states()
-                ids = [rule.rule_id for rule in rules]
-                scope = backlog.next_batch(states[ids[0]].unchecked, done, batch_rows)
-                scopes = dict.fromkeys(ids, scope)
-                verdicts = evaluate(
-                    staged, rules, run.at, self._tables, scopes=scopes, batch=backlog.rows
-                )
-                waiting = dict.fromkeys(ids, backlog.size - done)
-                results += self._commit(verdicts, states, scopes, run, INCREMENTAL, waiting)
-                rules, done = verdicts.completed, done + verdicts.checked.count
+            for queries in (False, True):
+                alike = [rule for rule in rules if rule.is_query == queries]
+                results += self._drain(alike, backlog, staged, batch_rows, at)
         return results
 
     def check_changes(self, changed: DataFrame, staged: DataFrame, run: Run) -> list[RuleResult]:
         """Check given rows whatever their version. A deletion resolves its record's entries.
 
-        A rule that is new, was reset or last ended in an error has missed earlier changes, so it
-        scans all staged rows instead.
+        A rule that is new, was reset or deferred, or last ended in an error has missed earlier
+        changes, so it scans all staged rows instead. So does one whose parent table was replaced.
+        If that has only grown, the records whose link dangled are checked again with the changes.
         """
         rules, states = self._due(run)
-        behind = [rule for rule in rules if not (rule.is_broken or states[rule.rule_id].is_current)]
-        results = []
-        if behind:
-            results += self._commit(evaluate(staged, behind, run.at, self._tables), states, None, run, FULL)
-        if others := [rule for rule in rules if rule not in behind]:
-            scopes = {rule.rule_id: "true" for rule in others}
-            verdicts = evaluate(staged, others, run.at, self._tables, scopes=scopes, batch=changed)
-            results += self._commit(verdicts, states, scopes, run, CHANGES)
-        return results
+        behind = [rule for rule in rules if self._must_rescan(rule, states[rule.rule_id])]
+        results = self._check(behind, staged, run, FULL)
+        others = [rule for rule in rules if rule not in behind]
+        outdated = [rule for rule in others if self._parent_may_have_grown(rule, states[rule.rule_id])]
+        if count := self._open_count(outdated):
+            dangling = broadcast_if_few(self._open_entries(outdated).select(KEY), count)
+            unchanged = staged.join(dangling, KEY, "left_semi").join(changed.select(KEY), KEY, "left_anti")
+            changed = written(changed.unionByName(unchanged, allowMissingColumns=True)).rows
+        scopes = {rule.rule_id: "true" for rule in others}
+        return results + self._check(others, staged, run, CHANGES, scopes, batch=changed)
 
     def try_on_sample(self, sample: Sample, staged: DataFrame, run: Run) -> list[RuleResult]:
         """Estimate the pass rates. Only the result history changes: no ledger and no cursor."""
@@ -235,32 +239,118 @@ class Checker:
         self._record([_outcome(result) | marked for result in results], run, SAMPLE)
         return results
 
-    def _past_lowest_cursor(self, raw: DataFrame) -> DataFrame:
+    def _lowest_cursor(self) -> int | None:
         states = self.states()
         cursors = [states[rule.rule_id].cursor_at for rule in self._rules if not rule.is_broken]
-        lowest = None if None in cursors else min(cursors, default=None)
-        return current(after_cursor(raw, lowest, self._spec), self._spec)
+        return None if None in cursors else min(cursors, default=None)
+
+    def _past_lowest_cursor(self, raw: DataFrame) -> DataFrame:
+        return current(after_cursor(raw, self._lowest_cursor(), self._spec), self._spec)
+
+    def _past_cursors(self, staged: DataFrame, recent: DataFrame | None, run: Run) -> list[RuleResult]:
+        rules, states = self._due(run)
+        scopes = {rule.rule_id: states[rule.rule_id].unchecked for rule in rules if not rule.is_broken}
+        return self._check(rules, staged, run, INCREMENTAL, scopes, batch=recent)
+
+    def _parent_mark(self, rule: Rule) -> Mark | None:
+        marked = rule.parent_table and isinstance(self._tables, InputTables)
+        return self._tables.mark(rule.parent_table) if marked else None
+
+    def _parent_may_have_grown(self, rule: Rule, state: RuleState) -> bool:
+        mark = self._parent_mark(rule)
+        return bool(rule.parent_table) and (mark is None or mark != state.parent_mark)
+
+    def _must_rescan(self, rule: Rule, state: RuleState) -> bool:
+        now, then = (mark and mark["origin"] for mark in (self._parent_mark(rule), state.parent_mark))
+        return not rule.is_broken and (not state.is_current or state.arrivals_through is None or now != then)
+
+    def _drain(
+        self, rules: Sequence[Rule], backlog: Backlog, staged: DataFrame, batch_rows: int, at: datetime | None
+    ) -> list[RuleResult]:
+        """Each record is checked once, so the entries that it may resolve are fetched once, beforehand.
+
+        Only queries consult the ledger in every batch, for what they report under ids that are not staged.
+        """
+        entries, results, done = None, [], 0
+        if backlog.size and self._open_count(rules) and not rules[0].is_query:
+            dated = self._open_entries(rules).join(backlog.rows.select(KEY, VERSION), KEY)
+            entries = written(dated.orderBy(VERSION, KEY)).rows
+        while rules and done < backlog.size:
+            run, ids = self._warehouse.new_run(at), [rule.rule_id for rule in rules]
+            scope = backlog.next_batch(self.states()[ids[0]].unchecked, done, batch_rows)
+            scopes, waiting = dict.fromkeys(ids, scope), dict.fromkeys(ids, backlog.size - done)
+            if rules[0].is_query:
+                batch = self._check(rules, staged, run, INCREMENTAL, scopes, backlog.rows, waiting)
+            else:
+                verdicts = evaluate(staged, rules, run.at, self._tables, scopes=scopes, batch=backlog.rows)
+                own = entries and ledger.rechecked(entries.where(scope).drop(VERSION), verdicts, None, staged)
+                batch = self._commit(verdicts, own, staged, run, INCREMENTAL, waiting)
+            results += batch
+            rules = [result.rule for result in batch if result.is_complete]
+            done += max(result.rows_checked or 0 for result in batch)
+        return results
+
+    def _open_counts(self) -> dict[str, int]:
+        """The open entries by rule id. They are published with the ledger, so it need not be scanned."""
+        return self._ledger.pointer.note.get("open", {})
+
+    def _open_count(self, rules: Sequence[Rule]) -> int:
+        counts = self._open_counts() if rules else {}
+        return sum(counts.get(str(rule.rule_id), 0) for rule in rules)
+
+    def _open_entries(self, rules: Sequence[Rule]) -> DataFrame:
+        if not self._open_count(rules):
+            return self._no_entries()
+        return self._ledger.read().where(all_of(ledger.IS_OPEN, among("rule_id", (r.rule_id for r in rules))))
+
+    def _no_entries(self) -> DataFrame:
+        return local_frame(self._warehouse.spark, [], ledger.ENTRIES)
 
     def _due(self, run: Run) -> tuple[list[Rule], dict[int, RuleState]]:
         """The rules that have not completed this run yet."""
         states = self.states()
         return [rule for rule in self._rules if states[rule.rule_id].run_id != run.id], states
 
+    def _check(
+        self,
+        rules: Sequence[Rule],
+        staged: DataFrame,
+        run: Run,
+        kind: str,
+        scopes: Mapping[int, str] | None = None,
+        batch: DataFrame | None = None,
+        waiting: Mapping[int, int] | None = None,
+    ) -> list[RuleResult]:
+        if not rules:
+            return []
+        may_resolve = self._open_count(rules) > 0
+        listed = may_resolve and scopes is not None
+        verdicts = evaluate(staged, rules, run.at, self._tables, scopes=scopes, batch=batch, list_checked=listed)
+        entries = None
+        if may_resolve and verdicts.completed and (scopes is None or verdicts.checked.count):
+            entries = ledger.rechecked(self._open_entries(rules), verdicts, scopes, staged)
+        return self._commit(verdicts, entries, staged, run, kind, waiting)
+
     def _commit(
         self,
         verdicts: Verdicts,
-        states: Mapping[int, RuleState],
-        scopes: Mapping[int, str] | None,
+        entries: DataFrame | None,
+        staged: DataFrame,
         run: Run,
         kind: str,
-        waiting: Mapping[int, int] | None = None,
+        waiting: Mapping[int, int] | None,
     ) -> list[RuleResult]:
-        self._update_ledger(verdicts, scopes, run, kind)
-        rows, reached = [], {}
+        """Store a run's findings. ``entries`` are the open ones that it has a say on, if there are any."""
+        if entries is not None or any(result.failed_count for result in verdicts.results):
+            self._update_ledger(verdicts, entries, staged, run, kind)
+        states, rows, reached = self.states(), [], {}
         for result in verdicts.results:
             rule_id = result.rule.rule_id
-            behind = waiting[rule_id] - result.rows_checked if waiting and not result.error else 0
-            state = reached[rule_id] = states[rule_id].after(result, run, behind)
+            behind = waiting[rule_id] - result.rows_checked if waiting and result.is_complete else 0
+            state = states[rule_id].after(result, run, behind)
+            if result.is_complete and kind in (FULL, CHANGES):
+                state = replace(state, arrivals_through=run.id, parent_mark=self._parent_mark(result.rule))
+            reached[rule_id] = state
             progress = {
                 "batch_no": state.run_count,
                 "cursor_at": state.cursor_at,
@@ -269,24 +359,34 @@ class Checker:
                 "review_pending": state.review_pending,
             }
             rows.append(_outcome(result) | progress)
-        if rows:
-            self._record(rows, run, kind)
-            self._save(reached)
+        self._record(rows, run, kind)
+        self._save(reached)
         return verdicts.results
 
     def _update_ledger(
-        self, verdicts: Verdicts, scopes: Mapping[int, str] | None, run: Run, kind: str
+        self, verdicts: Verdicts, entries: DataFrame | None, staged: DataFrame, run: Run, kind: str
     ) -> None:
-        found = any(result.failed_count for result in verdicts.results)
-        looked = verdicts.completed and (scopes is None or verdicts.checked.count)
-        if not found and not (looked and self._ledger.exists):
-            return
-        entries = ledger.rechecked(self.exceptions().where(ledger.IS_OPEN), verdicts, scopes)
-        failures = verdicts.failures
-        if self._exception_cap is not None:
-            failures = ledger.within_cap(failures, entries, self._exception_cap)
-        changes = ledger.reconcile(entries, failures, run, resolved_by=f"{kind} run {run.id}")
-        self._ledger.merge(as_changes(changes, stored=STORED).drop(STORED), run)
+        counts = self._open_counts()
+        parents = {
+            rule.rule_id: parent_ids(self._tables[rule.parent_table], rule.check.needs.spec)
+            for rule in verdicts.completed
+            if rule.parent_table and rule.check.shows_dangling_link and counts.get(str(rule.rule_id))
+        }
+        if entries is None:
+            entries = self._no_entries()
+        elif parents:
+            entries = with_resolutions(checkpointed(entries).rows, staged, parents)
+        changes = ledger.reconcile(entries, verdicts.failures, run, resolved_by=f"{kind} run {run.id}")
+
+        ids = [rule.rule_id for rule in verdicts.completed]
+        change = f"int({ledger.IS_OPEN}) - int({STORED})"
+        changes, seen = observed(
+            changes, moves=f"array({', '.join(f'sum(IF(rule_id = {each}, {change}, 0))' for each in ids)})"
+        )
+        draft = self._ledger.draft(as_changes(changes, stored=STORED).drop(STORED), run)
+        for rule_id, move in zip(map(str, ids), seen.get["moves"]):
+            counts[rule_id] = counts.get(rule_id, 0) + (move or 0)
+        self._ledger.publish(draft, open=counts)
 
     def _record(self, rows: Sequence[dict], run: Run, kind: str) -> None:
         stamp = {"run_id": run.id, "run_kind": kind, "checked_at": run.at}
@@ -336,11 +436,8 @@ def results_frame(spark: SparkSession, results: Sequence[RuleResult]) -> DataFra
 
 def rule_states(warehouse: Warehouse) -> DataFrame:
     """Each rule's cursor and state after its last run."""
-    states = [
-        state | {"object_name": name, "rule_id": int(rule_id)}
-        for name in warehouse.names("control/rules")
-        for rule_id, state in warehouse.document(f"rules/{name}").load().items()
-    ]
+    stored = _stored_states(warehouse)
+    states = [state | {"object_name": name, "rule_id": rule_id} for (name, rule_id), state in stored.items()]
     return local_frame(warehouse.spark, states, _STATES)
 
 
@@ -351,8 +448,42 @@ def all_exceptions(warehouse: Warehouse) -> DataFrame:
     return union_all(stored) if stored else local_frame(warehouse.spark, [], ledger.ENTRIES)
 
 
-def _ledger_table(warehouse: Warehouse, object_name: str) -> Table:
-    return warehouse.table(f"exceptions/{object_name}", ledger.ENTRY_KEY)
+def exceptions_open_at(
+    warehouse: Warehouse, moment: datetime, severities: Mapping[int, str] | None = None
+) -> DataFrame:
+    """The entries that were open at a moment, each with its rule's present severity.
+
+    That is the one in ``severities``, by rule id, or else the last that the warehouse knows of.
+    """
+    known = {rule_id: state["severity"] for (_, rule_id), state in _stored_states(warehouse).items()}
+    known |= {rule["rule_id"]: rule["severity"] for rule in warehouse.document("registered_rules").load().values()}
+    present = ({"rule_id": rule_id, "present": each} for rule_id, each in (known | dict(severities or {})).items())
+    return (
+        all_exceptions(warehouse)
+        .where(ledger.open_at(moment))
+        .join(local_frame(warehouse.spark, present, "rule_id bigint, present string"), "rule_id", "left")
+        .withColumns(computed(severity="coalesce(present, severity)"))
+        .drop("present")
+    )
+
+
+def report_rule_runs(warehouse: Warehouse, out: str) -> DataFrame:
+    """When each object's rules ran. The edited rules that await a rescan are written below ``out``."""
+    states = rule_states(warehouse)
+    written(states.where("review_pending"), f"{out}/awaiting_rescan")
+    return reports.checking_spans(result_history(warehouse), states)
+
+
+def _stored_states(warehouse: Warehouse) -> dict[tuple[str, int], dict]:
+    return {
+        (name, int(rule_id)): state
+        for name in warehouse.names("control/rules")
+        for rule_id, state in warehouse.document(f"rules/{name}").load().items()
+    }
+
+
+def _ledger_table(warehouse: Warehouse, object_name: str) -> KeyedTable:
+    return KeyedTable(warehouse, f"exceptions/{object_name}", ledger.ENTRY_KEY)
 
 
 def _outcome(result: RuleResult) -> dict:

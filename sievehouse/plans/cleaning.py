@@ -12,12 +12,12 @@ from sievehouse.functions.sql import computed, literal, untrue
 from sievehouse.operators import corrections
 from sievehouse.operators.cleaning import LEAVES, CleanSpec, changes_since, cleaned
 from sievehouse.operators.joins import STORED, with_stored
-from sievehouse.operators.latest import above
+from sievehouse.operators.latest import above, live
 from sievehouse.plans.alerts import AlertList
+from sievehouse.plans.upserts import KeyedTable, as_changes
 from sievehouse.scratch import Counted, checkpointed
-from sievehouse.sources.tables import as_changes
 from sievehouse.sources.warehouse import Warehouse
-from sievehouse.specs import KEY, VERSION, Run
+from sievehouse.specs import DELETED, KEY, VERSION, Run
 
 
 class GateShut(Exception):
@@ -31,12 +31,12 @@ class GateShut(Exception):
 
 @dataclass(frozen=True)
 class CleanState:
-    """Where cleaning stands after a run. ``held_version`` names the list of records held back."""
+    """Where cleaning stands after a run. ``rows_held`` were kept out of the table."""
 
     run_id: int = 0
     cursor: int | None = None
     rows_merged: int = 0
-    held_version: int = 0
+    rows_held: int = 0
 
 
 class CleanLayer:
@@ -51,7 +51,7 @@ class CleanLayer:
         self.alerts = AlertList(warehouse, name, spec.alerts)
         self._spec = spec
         self._position = position
-        self._table = warehouse.table(f"clean/{name}", key=[KEY])
+        self._table = KeyedTable(warehouse, f"clean/{name}")
         self._held = warehouse.table(f"held/{name}")
         self._correction_log = warehouse.table(f"corrections/{name}")
         self._state = warehouse.document(f"clean/{name}/by_{position.strip('_')}")
@@ -90,11 +90,13 @@ class CleanLayer:
         hold: DataFrame | None = None,
         full_rebuild: bool = False,
         sync_deletes: bool = False,
+        recent: Counted | None = None,
     ) -> CleanState:
         """Upsert the staged rows past the cursor, unless a critical exception is open.
 
         Records that left staging stay, unless ``sync_deletes``. Records listed in ``hold`` are
-        kept out of the table and enter it in the first run that no longer lists them.
+        kept out of the table and enter it in the first run that no longer lists them. Given
+        what ``Staging.recent`` has past the cursor, staging is not searched for changes or deletions.
         """
         if critical_open:
             raise GateShut(self._spec.object_name, critical_open)
@@ -102,21 +104,23 @@ class CleanLayer:
         if before.run_id == run.id:
             return before
         rebuild = full_rebuild or not self.exists
-        changes, reached = changes_since(staged, None if rebuild else before.cursor, self._position)
-        leaving = []
-        if hold is not None:
-            self._held.replace(hold, run)
-            leaving.append(self.held().select(KEY))
+        if rebuild or recent is None:
+            changes, reached = changes_since(staged, None if rebuild else before.cursor, self._position)
+        else:
+            rows = live(recent.rows).withColumns(computed(**{LEAVES: "false"}))
+            changes, reached = Counted(rows, recent.count), recent.measures["high"]
+        held = hold and self._held.draft(hold, run, whole=True)
+        leaving = [held.rows.select(KEY)] if held and held.count else []
         if rebuild:
             merged = self._rebuild(changes, leaving, run)
         else:
+            released = self._released(staged, before, leaving)
             if sync_deletes:
-                leaving.append(self.read().select(KEY).join(staged, KEY, "left_anti"))
-            if leaving or before.held_version:
-                changes = self._with_exits_and_releases(changes, staged, before, leaving)
-            merged = self._merge(changes, run)
-        held_version = 0 if hold is None else self._held.version
-        state = CleanState(run.id, reached, merged, held_version)
+                gone = recent.rows.where(DELETED) if recent else self.read().join(staged, KEY, "left_anti")
+                leaving.append(gone.select(KEY))
+            merged = self._merge(_with_releases_and_exits(changes, released, leaving), run)
+        # The earlier list stays until its records are released, so a stop before this loses none.
+        state = CleanState(run.id, reached, merged, self._held.publish(held) if held else 0)
         self._state.save(asdict(state))
         return state
 
@@ -134,31 +138,26 @@ class CleanLayer:
             confirmed = confirmed.join(self.correction_log(), "correction_id", "left_anti")
         # The log comes first, while the table still shows the values that are being replaced.
         applied = effective.unionByName(confirmed).withColumns(computed(applied_at=literal(run.at)))
-        self._correction_log.append(applied, run)
+        self._correction_log.append(applied, run, delivery="corrections")
         rows = cleaned(corrections.corrected(records, effective, fields), self._spec, run.at)
         stamps = computed(updated_run=literal(run.id), clean_updated_at=literal(run.at))
         self._table.merge(as_changes(rows.withColumns(stamps), stored="true"), run)
         self.alerts.resolve(winners, run)
 
-    def _with_exits_and_releases(
-        self, changes: Counted, staged: DataFrame, before: CleanState, leaving: Sequence[DataFrame]
-    ) -> Counted:
-        """Add the records that were held while the cursor passed them, and mark those that leave."""
-        rows = changes.rows
-        if before.held_version:
-            passed_over = staged.where(untrue(above(before.cursor, self._position)))
-            waiting = passed_over.join(self._held.read(version=before.held_version), KEY, "left_semi")
-            rows = rows.unionByName(waiting.withColumns(computed(**{LEAVES: "false"})))
-        if leaving:
-            exits = union_all(leaving).distinct().withColumns(computed(**{LEAVES: "true"}))
-            rows = rows.join(exits, KEY, "left_anti").unionByName(exits, allowMissingColumns=True)
-        return checkpointed(rows)
+    def _released(self, staged: DataFrame, before: CleanState, held: Sequence[DataFrame]) -> DataFrame | None:
+        """The records that were held while the cursor passed them, and no longer are."""
+        if not before.rows_held:
+            return None
+        keys = self.held().select(KEY)
+        keys = checkpointed(keys.join(union_all(held), KEY, "left_anti") if held else keys)
+        passed_over = staged.where(untrue(above(before.cursor, self._position)))
+        return passed_over.join(keys.keys(), KEY, "left_semi") if keys.count else None
 
     def _rebuild(self, everything: Counted, leaving: Sequence[DataFrame], run: Run) -> int:
         rows = everything.rows.join(union_all(leaving), KEY, "left_anti") if leaving else everything.rows
         built = self._table.replace(self.rows_for(rows.drop(LEAVES), run), run)
         self.alerts.sync(replace(everything, rows=rows), run, complete=True)
-        return built.rows
+        return built
 
     def _merge(self, changes: Counted, run: Run) -> int:
         merged = 0
@@ -171,6 +170,18 @@ class CleanLayer:
                 )
             )
             patch = as_changes(rows, stored=STORED, delete=LEAVES)
-            merged = self._table.merge(patch.drop(STORED, LEAVES, "_first_run", "_first_at"), run).rows
+            merged = self._table.merge(patch.drop(STORED, LEAVES, "_first_run", "_first_at"), run)
         self.alerts.sync(changes, run)
         return merged
+
+
+def _with_releases_and_exits(
+    changes: Counted, released: DataFrame | None, leaving: Sequence[DataFrame]
+) -> Counted:
+    rows = changes.rows
+    if released is not None:
+        rows = rows.unionByName(released.withColumns(computed(**{LEAVES: "false"})))
+    if leaving:
+        exits = union_all(leaving).distinct().withColumns(computed(**{LEAVES: "true"}))
+        rows = rows.join(exits, KEY, "left_anti").unionByName(exits, allowMissingColumns=True)
+    return changes if rows is changes.rows else checkpointed(rows)

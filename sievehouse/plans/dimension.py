@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from sievehouse.functions.sql import computed, literal, named, quoted
-from sievehouse.sources.tables import as_changes
+from sievehouse.plans.upserts import KeyedTable, as_changes
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import KEY, Run
 
@@ -19,7 +19,7 @@ class Dimension:
     """One row per record that was ever merged in, with the run that first brought it."""
 
     def __init__(self, warehouse: Warehouse, name: str) -> None:
-        self._table = warehouse.table(f"mart/{name}", key=[KEY])
+        self._table = KeyedTable(warehouse, f"mart/{name}")
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -11,9 +11,7 @@ from pyspark.sql import DataFrame
 
 from sievehouse.functions.sql import micros, quoted
 from sievehouse.operators.ingest import load_counts, missing_records, window_extract, with_lineage
-from sievehouse.scratch import observed
 from sievehouse.session import error_text, in_parallel
-from sievehouse.sources.control import Document
 from sievehouse.sources.csv_exports import ExportFolder
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import DEFAULT_SPEC, Run, TableSpec, business_columns
@@ -82,32 +80,25 @@ def load_reports(warehouse: Warehouse) -> DataFrame:
 def _load_object(
     warehouse: Warehouse, exports: ExportFolder, name: str, run: Run, expected_rows: int
 ) -> LoadReport:
-    found = {}
     with warehouse.logged(run, name, "CSV_Load") as counts:
-        records, reading = observed(exports.read(name), records="count(*)")
-
-        def verify(loaded: DataFrame) -> None:
-            found.update(load_counts(loaded, expected_rows).first().asDict())
-            counts.rows_extracted, counts.rows_loaded = reading.get["records"], found["rows_loaded"]
-            if counts.rows_loaded != counts.rows_extracted:
-                raise IncompleteLoad(f"read {counts.rows_extracted}, wrote {counts.rows_loaded}")
-
-        warehouse.raw(name).replace(with_lineage(records, name, run), run, verify)
+        records, table = exports.read(name), warehouse.raw(name)
+        draft = table.draft(with_lineage(records, name, run), run, whole=True)
+        found = load_counts(draft.rows, expected_rows).first().asDict()
+        counts.rows_extracted, counts.rows_loaded = draft.count, found["rows_loaded"]
+        if counts.rows_loaded != counts.rows_extracted:
+            raise IncompleteLoad(f"read {counts.rows_extracted}, wrote {counts.rows_loaded}")
         cursor = found.pop("cursor")
-        _cursor(warehouse, name).save({"cursor": cursor, "run_id": run.id})
+        table.publish(draft, cursor=cursor)
     return LoadReport(name, len(exports.exports(name)), len(records.columns), cursor_at=cursor, **found)
 
 
 def landing_cursor(warehouse: Warehouse, object_name: str) -> int:
-    """The version up to which an object has been extracted, in epoch microseconds."""
-    saved = _cursor(warehouse, object_name).load()
-    # A run that stopped between its append and saving the cursor has left its window on the part.
-    unsaved = [
-        part.note["through"]
-        for part in warehouse.raw(object_name).parts()
-        if part.run_id > saved.get("run_id", 0) and "through" in part.note
-    ]
-    return max([FIRST_CURSOR if saved.get("cursor") is None else saved["cursor"], *unsaved])
+    """The version up to which an object has been extracted, in epoch microseconds.
+
+    It is published together with the rows, so no stop can come between the two.
+    """
+    cursor = warehouse.raw(object_name).pointer.note.get("cursor")
+    return FIRST_CURSOR if cursor is None else cursor
 
 
 def extract_and_land(
@@ -127,10 +118,9 @@ def extract_and_land(
         through = max(cursor, micros(run.at))
         changes = window_extract(source, cursor, run.at, spec)
         rows = with_lineage(_target_columns(warehouse, object_name, changes), object_name, run)
-        landed = warehouse.raw(object_name).append(rows, run, note={"through": through})
-        _cursor(warehouse, object_name).save({"cursor": through, "run_id": run.id})
-        counts.rows_extracted = counts.rows_loaded = landed.rows
-    return landed.rows
+        landed = warehouse.raw(object_name).append(rows, run, delivery="window", cursor=through)
+        counts.rows_extracted = counts.rows_loaded = landed
+    return landed
 
 
 def resume_load(
@@ -145,17 +135,23 @@ def resume_load(
     with warehouse.logged(run, object_name, "ResumeMissing") as counts:
         source = _target_columns(warehouse, object_name, source)
         missing = missing_records(source, target.read() if target.exists else source.limit(0), spec)
-        landed = target.append(with_lineage(missing, object_name, run), run)
-        counts.rows_extracted = counts.rows_loaded = landed.rows
-    return landed.rows
+        landed = target.append(with_lineage(missing, object_name, run), run, delivery="missing records")
+        counts.rows_extracted = counts.rows_loaded = landed
+    return landed
 
 
-def land_delivery(warehouse: Warehouse, object_name: str, rows: DataFrame, run: Run) -> int:
-    """Append rows that another extractor has already stamped with lineage."""
+def land_delivery(
+    warehouse: Warehouse, object_name: str, rows: DataFrame, run: Run, delivery: str | None = None
+) -> int:
+    """Append rows that another extractor has already stamped with lineage.
+
+    A run lands one delivery per object. The same one again, by name or else by content, adds
+    nothing, and another one raises ``RunAlreadyAppended``.
+    """
     with warehouse.logged(run, object_name, "Delivery") as counts:
-        landed = warehouse.raw(object_name).append(rows, run)
-        counts.rows_extracted = counts.rows_loaded = landed.rows
-    return landed.rows
+        landed = warehouse.raw(object_name).append(rows, run, delivery)
+        counts.rows_extracted = counts.rows_loaded = landed
+    return landed
 
 
 def _target_columns(warehouse: Warehouse, object_name: str, source: DataFrame) -> DataFrame:
@@ -163,7 +159,3 @@ def _target_columns(warehouse: Warehouse, object_name: str, source: DataFrame) -
     target = warehouse.raw(object_name)
     columns = business_columns((target.read() if target.exists else source).columns)
     return source.selectExpr(*map(quoted, columns))
-
-
-def _cursor(warehouse: Warehouse, object_name: str) -> Document:
-    return warehouse.document(f"landing/{object_name}")

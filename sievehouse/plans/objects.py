@@ -6,14 +6,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
-
 from sievehouse.functions.sql import named
 from sievehouse.operators.cleaning import CleanSpec
 from sievehouse.operators.rules import Rule
-from sievehouse.plans.checking import Gate
+from sievehouse.plans.checking import Checker, Gate
 from sievehouse.plans.cleaning import CleanLayer, CleanState, GateShut
-from sievehouse.specs import DEFAULT_SPEC, KEY, Run, TableSpec
+from sievehouse.plans.staging import Staging
+from sievehouse.sources.warehouse import Warehouse
+from sievehouse.specs import DEFAULT_SPEC, KEY, STAGED_RUN, VERSION, Run, TableSpec
 
 
 class GatePolicy(StrEnum):
@@ -26,17 +26,28 @@ class GatePolicy(StrEnum):
 
 @dataclass(frozen=True)
 class ObjectPlan:
-    """An object's rules and its clean table. Without ``clean``, work stops after the checks."""
+    """An object's rules and its clean table. Without ``clean``, work stops after the checks.
+
+    With ``by_arrival``, every stage follows what has newly landed rather than the highest version,
+    and so misses no late row.
+    """
 
     name: str
     rules: Sequence[Rule] = ()
     clean: CleanSpec | None = None
     gate: GatePolicy = GatePolicy.OBJECT
     sync_deletes: bool = False
+    by_arrival: bool = False
     spec: TableSpec = DEFAULT_SPEC
 
+    def check(self, checker: Checker, staging: Staging, run: Run, *, full_scan: bool = False) -> None:
+        if full_scan:
+            checker.full_scan(staging.read(), run)
+        elif self.rules:
+            (checker.follow_arrivals if self.by_arrival else checker.follow_versions)(staging, run)
+
     def clean_behind(
-        self, gate: Gate, layer: CleanLayer, staged: DataFrame, run: Run, *, full_rebuild: bool = False
+        self, gate: Gate, warehouse: Warehouse, staging: Staging, run: Run, *, full_rebuild: bool = False
     ) -> CleanState:
         """Refresh the clean table as far as the policy allows; raises ``GateShut`` if not at all."""
         critical_open, hold = gate.critical_open, None
@@ -45,11 +56,14 @@ class ObjectPlan:
         if self.gate == GatePolicy.RECORD:
             reasons = named(held_by="array_join(sort_array(collect_set(check_name)), '; ')")
             critical_open, hold = 0, gate.blocking.groupBy(KEY).agg(*reasons)
+        position = STAGED_RUN if self.by_arrival else VERSION
+        layer = CleanLayer(warehouse, self.clean, position)
         return layer.refresh(
-            staged,
+            staging.read(),
             run,
             critical_open=critical_open,
             hold=hold,
             full_rebuild=full_rebuild,
             sync_deletes=self.sync_deletes,
+            recent=staging.recent(layer.state.cursor, position),
         )

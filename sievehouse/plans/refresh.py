@@ -9,17 +9,15 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
-from sievehouse.functions.sql import literal, named
-from sievehouse.operators.latest import DuplicateKeys, above
 from sievehouse.plans.checking import Checker
-from sievehouse.plans.cleaning import CleanLayer, GateShut
+from sievehouse.plans.cleaning import GateShut
 from sievehouse.plans.landing import land_delivery
 from sievehouse.plans.objects import ObjectPlan
-from sievehouse.plans.staging import Staging
+from sievehouse.plans.staging import Staging, StagingState
 from sievehouse.session import error_text, in_parallel
-from sievehouse.sources.folder import InputTables, LandedTables
+from sievehouse.sources.folder import InputTables, LandedTables, raw_name
 from sievehouse.sources.warehouse import FAILED, SUCCESS, Warehouse
-from sievehouse.specs import KEY, VERSION, Run
+from sievehouse.specs import Run
 
 log = logging.getLogger(__name__)
 
@@ -97,19 +95,19 @@ class _ObjectRefresh:
         if outcome.status == FAILED:
             return
         with self._noting_failure(), self._warehouse.logged(self._run, plan.name, "Refresh") as counts:
-            staged = self._stage(tables, restage or full_rebuild)
-            outcome.staged_rows, outcome.batch_rows = self._verify_staging(staged)
+            staging = Staging(self._warehouse, plan.name, plan.spec)
+            staged = self._stage(staging, tables, restage or full_rebuild)
+            outcome.staged_rows = staged.staged_rows
+            outcome.batch_rows = staged.rows_written if plan.by_arrival else staged.rows_newer
             counts.rows_extracted = outcome.batch_rows
 
             checker = Checker(self._warehouse, plan.name, plan.rules, tables)
-            check = checker.full_scan if full_rebuild else checker.incremental
-            check(staged, self._run)
+            plan.check(checker, staging, self._run, full_scan=full_rebuild or (restage and plan.by_arrival))
             gate = checker.gate()
             outcome.open_exceptions, outcome.open_critical = gate.open_exceptions, gate.critical_open
 
             if plan.clean:
-                layer = CleanLayer(self._warehouse, plan.clean)
-                state = plan.clean_behind(gate, layer, staged, self._run, full_rebuild=full_rebuild)
+                state = plan.clean_behind(gate, self._warehouse, staging, self._run, full_rebuild=full_rebuild)
                 counts.rows_loaded = outcome.rows_cleaned = state.rows_merged
 
     @contextmanager
@@ -121,33 +119,12 @@ class _ObjectRefresh:
             unexpected = not isinstance(error, GateShut)
             log.warning("%s failed: %s", self._plan.name, self.outcome.error, exc_info=unexpected)
 
-    def _stage(self, tables: InputTables, rebuild: bool) -> DataFrame:
-        name = self._plan.name
-        staging = Staging(self._warehouse, name, self._plan.spec)
-        state, landed = staging.state, tables.raw_version(name)
-        if rebuild or state.cursor is None:
-            staging.rebuild(tables.raw(name), self._run, raw_version=landed)
-        else:
-            # Whatever staging has already seen lies at or below its cursor.
-            staging.refresh(tables.raw_since(name, state.raw_version), self._run, raw_version=landed)
-        return staging.read()
-
-    def _verify_staging(self, staged: DataFrame) -> tuple[int, int]:
-        """Stop on repeated keys. The same pass counts all rows and those newer than last time."""
-        document = self._warehouse.document(f"verified/{self._plan.name}")
-        last = document.load()
-        if last.get("run_id") != self._run.id:
-            per_key = staged.groupBy(KEY).agg(*named(copies="count(*)", high=f"max({VERSION})"))
-            seen = per_key.agg(
-                *named(
-                    repeated="count_if(copies > 1)",
-                    staged_rows="count(*)",
-                    batch_rows=f"count_if({above(last.get('high'), 'high')})",
-                    high=f"greatest(max(high), {literal(last.get('high'))})",
-                )
-            ).first()
-            if seen.repeated:
-                raise DuplicateKeys(f"{seen.repeated} keys are staged more than once")
-            last = seen.asDict() | {"run_id": self._run.id}
-            document.save(last)
-        return last["staged_rows"], last["batch_rows"]
+    def _stage(self, staging: Staging, tables: InputTables, rebuild: bool) -> StagingState:
+        """A rebuild verifies that every key is staged once, and a merge does so for the keys it changes."""
+        name, state = self._plan.name, staging.state
+        mark = tables.mark(raw_name(name))
+        if rebuild or not staging.exists or (state.cursor is None and not self._plan.by_arrival):
+            return staging.rebuild(tables.raw(name), self._run, verify=True, raw_mark=mark)
+        # The cursor of a table that only a stream has filled says nothing about the raw history.
+        take = staging.absorb if self._plan.by_arrival or state.raw_mark is None else staging.refresh
+        return take(tables.raw_since(name, state.raw_mark), self._run, raw_mark=mark)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
 
-from sievehouse.functions.sql import computed, quoted
+from sievehouse.functions.sql import computed, literal, quoted
 from sievehouse.operators.joins import STORED, with_stored
 from sievehouse.operators.latest import (
+    DuplicateKeys,
+    above,
     after_cursor,
     age_of,
     live,
@@ -17,68 +19,47 @@ from sievehouse.operators.latest import (
     require_unique_keys,
     with_version_counts,
 )
-from sievehouse.scratch import checkpointed, observed
-from sievehouse.sources.tables import as_changes
+from sievehouse.plans.upserts import KeyedTable, as_changes
+from sievehouse.scratch import Counted, observed, written
+from sievehouse.sources.folder import Mark
+from sievehouse.sources.tables import Draft
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import DEFAULT_SPEC, DELETED, KEY, STAGED_RUN, VERSION, Run, TableSpec
 
 
 @dataclass(frozen=True)
 class StagingState:
-    """Where staging stands after a run. ``rows_deleted`` includes the rows that were replaced."""
+    """Where staging stands after a run. It is published together with the rows.
+
+    ``cursor`` is the highest version ever seen and ``high`` the highest ever live. ``rows_deleted``
+    includes the rows that were replaced, and ``rows_newer`` are the live ones above the earlier
+    ``high``. ``earlier`` says where the table stood before the run, unless that rebuilt it.
+    """
 
     run_id: int = 0
-    table_version: int = 0
-    raw_version: int = 0
+    raw_mark: Mark | None = None
     cursor: int | None = None
+    high: int | None = None
     changed_keys: int = 0
     rows_deleted: int = 0
     rows_inserted: int = 0
+    rows_newer: int = 0
+    rows_written: int = 0
     staged_rows: int = 0
+    earlier: dict[str, int | None] = field(default_factory=dict)
 
 
 _RUN_COUNTS = """
     run_id int, changed_keys bigint, rows_deleted bigint, rows_inserted bigint, staged_rows bigint
 """
-_CHANGE_COUNTS = {
-    "changed_keys": f"count({KEY})",
-    "rows_inserted": f"count_if({KEY} IS NOT NULL AND NOT {DELETED})",
-}
-_CHANGE_MEASURES = {"cursor": f"max({VERSION})", **_CHANGE_COUNTS}
-
-
-class _StagingTable:
-    """A run starts from the table version that the saved state names, so a repeat counts the same."""
 
-    def __init__(self, warehouse: Warehouse, name: str, spec: TableSpec) -> None:
-        self._spark = warehouse.spark
-        self._table = warehouse.table(name, key=[KEY])
-        self._state = warehouse.document(name)
-        self._spec = spec
-
-    @property
-    def state(self) -> StagingState:
-        return StagingState(**self._state.load())
-
-    def runs(self) -> DataFrame:
-        """The saved counts of every run."""
-        return self._state.history(self._spark, _RUN_COUNTS)
-
-    def _save(
-        self, before: StagingState, run: Run, raw_version: int = 0, **counts: int | None
-    ) -> StagingState:
-        state = StagingState(run.id, self._table.version, raw_version, **counts)
-        staged_rows = before.staged_rows + state.rows_inserted - state.rows_deleted
-        state = replace(state, staged_rows=staged_rows)
-        self._state.save(asdict(state))
-        return state
 
+class Staging:
+    """An object's one staging table, which nightly runs and streams keep alike.
 
-class Staging(_StagingTable):
-    """Staging by version cursor. A row that lands with a version at or below it is not noticed.
-
-    ``columns`` narrows the table to a curated list, and ``count_versions`` records how many raw
-    rows each record had.
+    Deletions stay in the stored table and are hidden on read. A late old version then loses against
+    them, and no run has to look at a record's history again. ``columns`` narrows the table to a
+    curated list, and ``count_versions`` records how many raw rows each record had.
     """
 
     def __init__(
@@ -90,92 +71,147 @@ class Staging(_StagingTable):
         columns: Sequence[str] | None = None,
         count_versions: bool = False,
     ) -> None:
-        super().__init__(warehouse, f"staging/{object_name}", spec)
+        self._table = KeyedTable(warehouse, f"staging/{object_name}")
+        self._runs = warehouse.journal(f"staging/{object_name}", _RUN_COUNTS)
+        self._spec = spec
         self._columns = columns
         self._count_versions = count_versions
 
+    @property
+    def exists(self) -> bool:
+        return self._table.exists
+
+    @property
+    def state(self) -> StagingState:
+        return StagingState(**self._table.pointer.note.get("state", {}))
+
     def read(self) -> DataFrame:
-        return self._table.read()
+        return live(self._table.read())
+
+    def runs(self) -> DataFrame:
+        """The counts of every run."""
+        return self._runs.read()
+
+    def changed_after(self, run_id: int | None) -> DataFrame:
+        """The rows that have become their record's newest since a run, deletions included."""
+        recent = self.recent(run_id, STAGED_RUN)
+        return recent.rows if recent else self._table.read().where(above(run_id, STAGED_RUN))
+
+    def recent(self, cursor: int | None, position: str) -> Counted | None:
+        """The rows and deletions past a cursor on the version or staging run, if the last run has them all.
+
+        A later stage that keeps up thus reads only what that run wrote. The count is an upper bound,
+        and the measure ``high`` is the stage's next cursor.
+        """
+        state = self.state
+        reached = state.earlier.get(position)
+        if cursor is None or reached is None or cursor < reached:
+            return None
+        rows = self._table.read(after=state.earlier["step"]).where(above(cursor, position))
+        high = state.high if position == VERSION else state.run_id
+        return Counted(rows, state.rows_written, {"high": max(cursor, high)})
 
     def rebuild(
-        self, raw: DataFrame, run: Run, *, verify: bool = False, raw_version: int = 0
+        self, raw: DataFrame, run: Run, *, verify: bool = False, raw_mark: Mark | None = None
     ) -> StagingState:
         """Stage a whole history. With ``verify``, repeated keys keep the table unpublished."""
         before = self.state
         if before.run_id == run.id:
-            return before
-        rows, observation = observed(self._newest(raw, raw, run), **_CHANGE_MEASURES)
-        self._table.replace(live(rows), run, require_unique_keys if verify else None)
-        return self._save(before, run, raw_version, rows_deleted=before.staged_rows, **observation.get)
+            return self._logged(before)
+        rows, seen = observed(
+            self._newest(raw, raw, run),
+            cursor=f"max({VERSION})",
+            changed_keys=f"count({KEY})",
+            rows_inserted=f"count_if({KEY} IS NOT NULL AND NOT {DELETED})",
+        )
+        draft = self._table.draft(rows.where(f"{KEY} IS NOT NULL"), run, whole=True, **_progress(before))
+        if verify:
+            require_unique_keys(draft.rows)
+        return self._publish(draft, before, run, raw_mark=raw_mark, rows_deleted=before.staged_rows, **seen.get)
 
-    def refresh(self, raw: DataFrame, run: Run, *, raw_version: int = 0) -> StagingState:
-        """Replace only the records that have a version past the cursor.
+    def refresh(self, raw: DataFrame, run: Run, *, raw_mark: Mark | None = None) -> StagingState:
+        """Replace the records that have a version past the cursor. A row that lands late is not noticed.
 
-        Unless versions are counted, ``raw`` need only hold what landed since the last run. The
-        state keeps ``raw_version`` so that the caller can tell what that is.
+        Unless versions are counted, ``raw`` need only hold what landed since the last run.
         """
-        before = self.state
-        if before.cursor is None or before.run_id == run.id:
-            return self.rebuild(raw, run, raw_version=raw_version)
-        recent = after_cursor(raw, before.cursor, self._spec)
-        changes = checkpointed(self._newest(recent, raw, run), **_CHANGE_MEASURES)
-        if not changes.count:
-            return self._save(before, run, raw_version, cursor=before.cursor)
-        rows = with_stored(changes, self._table.read(version=before.table_version))
-        rows = rows.where(f"{KEY} IS NOT NULL AND ({STORED} OR NOT {DELETED})")
-        patch = as_changes(rows, stored=STORED, delete=DELETED).drop(STORED, DELETED)
-        merged = self._table.merge(patch, run, onto=before.table_version)
-        return self._save(before, run, raw_version, rows_deleted=merged.superseding, **changes.measures)
+        cursor = self.state.cursor
+        if cursor is None:
+            return self.rebuild(raw, run, raw_mark=raw_mark)
+        return self._merge(after_cursor(raw, cursor, self._spec), raw, run, raw_mark)
 
-    def _newest(self, rows: DataFrame, history: DataFrame, run: Run) -> DataFrame:
-        rows = newest(rows, self._spec, keyless=True)
-        if self._columns is not None:
-            kept = [*self._spec.roles(rows.columns).columns, *self._columns, KEY, VERSION, DELETED]
-            rows = rows.selectExpr(*map(quoted, dict.fromkeys(kept)))
-        if self._count_versions:
-            rows = with_version_counts(rows, history, self._spec)
-        return _stamped(rows, run)
+    def absorb(self, arrived: DataFrame, run: Run, *, raw_mark: Mark | None = None) -> StagingState:
+        """Take in rows of any version, so that the table equals a rebuild whatever their order.
 
+        Each of their keys counts as changed, but only rows newer than the stored one are written.
+        """
+        if not self.exists:
+            return self.rebuild(arrived, run, raw_mark=raw_mark)
+        return self._merge(arrived, arrived, run, raw_mark)
 
-class ArrivalStaging(_StagingTable):
-    """Staging by arrival: rows may come in any order, and the table always equals a rebuild.
-
-    Deletions stay in the stored table and are hidden on read. A late old version then loses
-    against them, and no run has to look at the raw history again.
-    """
-
-    def __init__(self, warehouse: Warehouse, object_name: str, spec: TableSpec = DEFAULT_SPEC) -> None:
-        super().__init__(warehouse, f"newest/{object_name}", spec)
-
-    def read(self) -> DataFrame:
-        return live(self._table.read())
-
-    def changed_in(self, run: Run) -> DataFrame:
-        """The rows that became their record's newest in the last run, deletions included."""
-        return self._table.read(run=run).where(f"{STAGED_RUN} = {run.id}")
-
-    def absorb(self, arrived: DataFrame, run: Run) -> StagingState:
-        """Take in newly arrived rows. Each of their keys counts as changed, but only winners are written."""
+    def _merge(self, arrived: DataFrame, history: DataFrame, run: Run, raw_mark: Mark | None) -> StagingState:
         before = self.state
         if before.run_id == run.id:
-            return before
-        candidates, version = _stamped(newest(arrived, self._spec), run), before.table_version
-        if not version:
-            rows, observation = observed(candidates, **_CHANGE_COUNTS)
-            self._table.replace(rows, run)
-            return self._save(before, run, **observation.get)
-        stored, age = self._table.read(version=version), age_of(arrived, self._spec)
-        rows = with_stored(checkpointed(candidates), stored, _stored_age=age, _stored_deleted=DELETED)
-        rows, observation = observed(
-            rows.withColumns(computed(_wins=f"{STORED} IS NULL OR {age} > _stored_age")),
-            changed_keys="count(*)",
+            return self._logged(before)
+        candidates = written(
+            self._newest(arrived, history, run),
+            cursor=f"greatest(max({VERSION}), {literal(before.cursor)})",
+            changed_keys=f"count({KEY})",
+        )
+        earlier = {"step": self._table.pointer.step, VERSION: before.high, STAGED_RUN: before.run_id}
+        facts = {"raw_mark": raw_mark or before.raw_mark, "earlier": earlier, **candidates.measures}
+        if not facts["changed_keys"]:
+            state = StagingState(run.id, high=before.high, staged_rows=before.staged_rows, **facts)
+            self._table.annotate(state=asdict(state))
+            return self._logged(state)
+
+        age = age_of(self._curated(arrived), self._spec)
+        rows = with_stored(candidates, self._table.read(), _stored_age=age, _stored_deleted=DELETED)
+        wins = computed(_wins=f"{STORED} IS NULL OR {age} > _stored_age")
+        rows, seen = observed(
+            rows.where(f"{KEY} IS NOT NULL").withColumns(wins),
+            pairs="count(*)",
             rows_deleted="count_if(NOT _stored_deleted)",
             rows_inserted=f"count_if(NOT IF(_wins, {DELETED}, _stored_deleted))",
         )
         patch = as_changes(rows.where("_wins"), stored=STORED)
-        self._table.merge(patch.drop(STORED, "_stored_age", "_stored_deleted", "_wins"), run, version)
-        return self._save(before, run, **observation.get)
+        patch = patch.drop(STORED, "_stored_age", "_stored_deleted", "_wins")
+        draft = self._table.draft(patch, run, **_progress(before))
+        counts = seen.get
+        if repeats := counts.pop("pairs") - facts["changed_keys"]:
+            raise DuplicateKeys(f"the changed keys have {repeats} staged rows too many")
+        return self._publish(draft, before, run, **facts, **counts)
+
+    def _publish(self, draft: Draft, before: StagingState, run: Run, **facts) -> StagingState:
+        state = StagingState(
+            run.id,
+            high=draft.measures["high"],
+            rows_newer=draft.measures["rows_newer"],
+            rows_written=draft.count,
+            staged_rows=before.staged_rows + facts["rows_inserted"] - facts["rows_deleted"],
+            **facts,
+        )
+        self._table.publish(draft, state=asdict(state))
+        return self._logged(state)
+
+    def _logged(self, state: StagingState) -> StagingState:
+        self._runs.append([asdict(state)])
+        return state
+
+    def _newest(self, rows: DataFrame, history: DataFrame, run: Run) -> DataFrame:
+        rows = newest(self._curated(rows), self._spec, keyless=True)
+        if self._count_versions:
+            rows = with_version_counts(rows, history, self._spec)
+        return rows.withColumns(computed(**{STAGED_RUN: f"CAST({run.id} AS INT)"}))
+
+    def _curated(self, raw: DataFrame) -> DataFrame:
+        if self._columns is None:
+            return raw
+        kept = [*self._spec.roles(raw.columns).columns, *self._columns]
+        return raw.selectExpr(*map(quoted, dict.fromkeys(kept)))
 
 
-def _stamped(rows: DataFrame, run: Run) -> DataFrame:
-    return rows.withColumns(computed(**{STAGED_RUN: f"CAST({run.id} AS INT)"}))
+def _progress(before: StagingState) -> dict[str, str]:
+    return {
+        "high": f"greatest(max(IF({DELETED}, NULL, {VERSION})), {literal(before.high)})",
+        "rows_newer": f"count_if(NOT {DELETED} AND {above(before.high)})",
+    }

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from sievehouse.crm import campaigns, contacts, funds
+from sievehouse.crm.external_ids import ExternalIdFiller
 from sievehouse.functions.numbers import as_amount
 from sievehouse.functions.sql import computed, first_match, literal, named
 from sievehouse.functions.text import blank, unparsed
@@ -24,6 +25,7 @@ from sievehouse.plans.fixing import Fixer
 from sievehouse.plans.staging import Staging
 from sievehouse.queries.inputs import AUGUST, JUNE, MONTHLY_CUTOFFS, CrmFolder, run_after
 from sievehouse.queries.rule_packs import stage_and_check
+from sievehouse.scratch import written
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import KEY, Run
 
@@ -152,9 +154,9 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def correction_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def correction_queue(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The write-back queue by status. Approved corrections are set aside; nothing is sent."""
-    tables, warehouse = CrmFolder(spark, data_dir), Warehouse.scratch(spark)
+    tables, warehouse = CrmFolder(spark, data_dir), warehouse or Warehouse.scratch(spark)
     proposed = tables["campaign_correction"]
     ready = warehouse.table(f"push_ready/{campaigns.OBJECT}")
     ready.replace(corrections.approved(proposed), warehouse.new_run())
@@ -162,14 +164,14 @@ def correction_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.withColumnRenamed("records", "campaigns")
 
 
-def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_summary(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Campaign alerts by check and status. Those that need a person are stored as an action list."""
-    tables, warehouse = CrmFolder(spark, data_dir), Warehouse.scratch(spark)
+    tables, warehouse = CrmFolder(spark, data_dir), warehouse or Warehouse.scratch(spark)
     alerts, run = AlertList(warehouse, campaigns.OBJECT, campaigns.CLEAN.alerts), warehouse.new_run()
     alerts.refresh(tables.current(campaigns.OBJECT), run)
     winners = corrections.winning(tables["campaign_correction"], campaigns.CORRECTABLE_COLUMNS)
     alerts.resolve(winners, run)
-    warehouse.table("action_list").replace(reports.action_list(alerts.read()), run)
+    warehouse.table(f"action_list/{campaigns.OBJECT}").replace(reports.action_list(alerts.read()), run)
     return reports.alert_summary(alerts.read())
 
 
@@ -184,6 +186,12 @@ def apply_auto_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fixer.read().selectExpr(KEY, "mobilephone", "mailingcity", f"size({FIXED_BY}) AS fixes_applied")
 
 
+def regenerate_external_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matching key proposed for each contact that lacks one, and whether it could be filled in."""
+    staged, warehouse = CrmFolder(spark, data_dir).current(contacts.OBJECT), Warehouse.scratch(spark)
+    return ExternalIdFiller(warehouse).run(written(staged).rows, warehouse.new_run(), dry_run=False)
+
+
 def fix_exponent_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unreadable fund balance: rewritten if it was in exponent notation, else left open."""
     tables, warehouse = CrmFolder(spark, data_dir), Warehouse.scratch(spark)

@@ -172,3 +172,18 @@ SELECT c.record_id AS campaign_id, c.name AS campaign_name, c.type AS campaign_t
        p.name AS parent_campaign_name, min(c.run_no) OVER (PARTITION BY c.record_id) AS first_run
 FROM staged c LEFT JOIN staged p ON p.run_no = c.run_no AND p.record_id = {value("c.parentid")}
 QUALIFY c.run_no = max(c.run_no) OVER (PARTITION BY c.record_id)"""
+
+REGENERATE_EXTERNAL_IDS = f"""
+WITH contacts AS MATERIALIZED (
+    SELECT record_id, upper({value("external_id__c")}) AS held,
+           {value("email")} || '_' || {value("regional_office_code__c")} AS proposed_id
+    FROM {current("contact")}),
+lacking AS (
+    SELECT *, count(*) OVER (PARTITION BY upper(proposed_id)) AS claims,
+           (SELECT min(record_id) FROM contacts h WHERE h.held = upper(c.proposed_id)) AS holder_id
+    FROM contacts c WHERE held IS NULL)
+SELECT record_id, proposed_id,
+       CASE WHEN proposed_id IS NULL THEN 'NO_SOURCE' WHEN holder_id IS NOT NULL THEN 'TAKEN'
+            WHEN claims > 1 THEN 'CONTESTED' ELSE 'FILLED' END AS outcome,
+       holder_id
+FROM lacking"""

@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sievehouse.crm import allocations, campaigns, contacts, donations, funds, sponsorships
+from sievehouse.crm import allocations, campaigns, contacts, donations, funds, sponsorships, watchlists
 from sievehouse.functions.numbers import as_amount
-from sievehouse.functions.sql import all_of, literal, named
+from sievehouse.functions.sql import named
 from sievehouse.functions.text import trimmed, upper_trimmed
-from sievehouse.functions.times import as_date, as_time, utc_date
 from sievehouse.operators import analysis, matching
 from sievehouse.operators.hierarchy import walk_hierarchy
 from sievehouse.operators.latest import newest
 from sievehouse.queries.inputs import REPORT_TIME, CrmFolder
-from sievehouse.specs import KEY, VERSION
-
-FAILED_PAYMENTS_AT_RISK = 3
-
-_REPORT_DAY = utc_date(literal(REPORT_TIME))
+from sievehouse.specs import KEY
 
 
 def discrepancy_top(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,35 +40,17 @@ def violations_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_payment_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active recurring donations that are at risk after three or more failed payments."""
-    active = CrmFolder(spark, data_dir).current(donations.OBJECT).where(donations.IS_ACTIVE)
-    return active.select(
-        KEY,
-        *named(
-            failed_payments=as_amount(donations.FAILED_PAYMENTS, scale=4),
-            amount=as_amount(donations.AMOUNT),
-            contact_id=trimmed(donations.CONTACT),
-        ),
-    ).where(f"failed_payments >= {FAILED_PAYMENTS_AT_RISK}")
+    return watchlists.failed_payments(CrmFolder(spark, data_dir).current(donations.OBJECT))
 
 
-def expired_card_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def expired_card_watchlist(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Card donations that are still active after their end."""
-    staged = CrmFolder(spark, data_dir).current(donations.OBJECT)
-    ended = f"{as_time(donations.END)} < {literal(REPORT_TIME)}"
-    return (
-        staged.where(all_of(donations.IS_ACTIVE, donations.PAID_BY_CARD, ended))
-        .select(KEY, *named(payment_method=donations.METHOD, end_date=as_date(donations.END)))
-        .select("*", *named(days_past=f"datediff({_REPORT_DAY}, end_date)"))
-    )
+    return watchlists.expired_cards(CrmFolder(spark, data_dir).current(donations.OBJECT), as_of)
 
 
-def ended_campaign_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def ended_campaign_watchlist(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """The hundred campaigns that ended longest ago but are still marked active."""
-    active = CrmFolder(spark, data_dir).current(campaigns.OBJECT).where(campaigns.IS_ACTIVE)
-    dated = active.select(KEY, VERSION, "name", "status", *named(end_date=as_date("enddate")))
-    order = ["end_date", F.desc(VERSION), KEY]
-    listed = analysis.watchlist(dated.where(f"end_date < {_REPORT_DAY}"), order)
-    return listed.select(KEY, "list_rank", "name", "status", "end_date", "total_matches")
+    return watchlists.ended_campaigns(CrmFolder(spark, data_dir).current(campaigns.OBJECT), as_of)
 
 
 def duplicate_external_ids(spark: SparkSession, data_dir: str) -> DataFrame:

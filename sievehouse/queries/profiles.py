@@ -81,9 +81,9 @@ def suggest_field_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _suggestions(CrmFolder(spark, data_dir))
 
 
-def apply_field_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_field_mappings(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The glossary with undisputed suggestions filled in and marked for review."""
-    tables, warehouse = CrmFolder(spark, data_dir), Warehouse.scratch(spark)
+    tables, warehouse = CrmFolder(spark, data_dir), warehouse or Warehouse.scratch(spark)
     glossary, run = warehouse.table("glossary"), warehouse.new_run()
     glossary.replace(mapping.apply_mappings(tables["field_mapping"], _suggestions(tables)), run)
     progress = mapping.mapping_progress(glossary.read()).first().asDict()

@@ -68,10 +68,11 @@ def refresh_all_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_other_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each record of the other six objects stands after two refreshes.
+    """Where each current record of the other six objects stands after two refreshes.
 
     A record is CLEAN, tagged for REVIEW, or HELD at the gate by the critical rules named as its
-    reason. Held records enter their clean table once those exceptions are resolved.
+    reason. Held records enter their clean table once those exceptions are resolved. Late rows are
+    taken in, and deleted records leave.
     """
     tables, warehouse = CrmFolder(spark, data_dir), Warehouse.scratch(spark)
     names = [name for name in CLEAN_SPECS if name != campaigns.OBJECT]

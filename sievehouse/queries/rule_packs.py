@@ -99,12 +99,12 @@ def allocation_link_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_problems(tables.current(allocations.OBJECT), parents)
 
 
-def run_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_parity(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Why four campaign rules count differently in August than in July.
 
     The records that only one of the two runs reports are stored for inspection.
     """
-    tables, warehouse = CrmFolder(spark, data_dir), Warehouse.scratch(spark)
+    tables, warehouse = CrmFolder(spark, data_dir), warehouse or Warehouse.scratch(spark)
     rules = [rule for rule in campaigns.RULES if rule.check_name in _COMPARED_CHECKS]
     baseline = failures(tables.current(campaigns.OBJECT, JULY), rules, JULY)
     candidate = failures(tables.current(campaigns.OBJECT), rules, AUGUST)

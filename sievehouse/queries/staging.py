@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sievehouse.crm import allocations, contacts, donations, sponsorships
@@ -10,8 +12,10 @@ from sievehouse.functions.sql import micros, named
 from sievehouse.functions.text import is_word
 from sievehouse.operators import history
 from sievehouse.operators.ingest import deliveries, known_at, load_counts
-from sievehouse.plans.staging import ArrivalStaging, Staging
+from sievehouse.plans.maintenance import compact_history
+from sievehouse.plans.staging import Staging
 from sievehouse.queries.inputs import JULY, JUNE, MONTHLY_CUTOFFS, CrmFolder
+from sievehouse.session import in_parallel
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import KEY, LOAD_RUN, STAGED_RUN
 
@@ -60,7 +64,7 @@ def stage_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_refresh_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """What three deliveries do to a staging table that follows arrivals, so misses no late row."""
     warehouse = Warehouse.scratch(spark)
-    staging = ArrivalStaging(warehouse, sponsorships.UNIT_OBJECT)
+    staging = Staging(warehouse, sponsorships.UNIT_OBJECT)
     raw = CrmFolder(spark, data_dir).raw(sponsorships.UNIT_OBJECT)
     for rows in deliveries(raw, (JUNE, JULY)):
         staging.absorb(rows, warehouse.new_run())
@@ -76,11 +80,11 @@ def staging_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.staging_drift(staging.read(), tables.current(allocations.OBJECT))
 
 
-def changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of every object that have changed since 1 July, as a feed for later stages."""
+def changed_keys(spark: SparkSession, data_dir: str, as_of: datetime = JULY) -> DataFrame:
+    """The records of every object that have changed since a cursor, as a feed for later stages."""
     raw_tables = CrmFolder(spark, data_dir).all_raw()
     return union_objects(
-        {name: history.changed_keys(raw, micros(JULY)) for name, raw in raw_tables.items()}
+        {name: history.changed_keys(raw, micros(as_of)) for name, raw in raw_tables.items()}
     )
 
 
@@ -106,6 +110,18 @@ def duplicate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_objects({name: history.duplicate_summary(raw) for name, raw in raw_tables.items()})
 
 
+def compact_raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows that are left when those that were only landed again are removed."""
+    tables, warehouse = CrmFolder(spark, data_dir), Warehouse.scratch(spark)
+    run = warehouse.new_run()
+
+    def compact(name: str) -> DataFrame:
+        kept = compact_history(warehouse, name, run, tables.raw(name))
+        return kept.select("id", "systemmodstamp", LOAD_RUN, *history.LANDINGS)
+
+    return union_objects(dict(zip(tables.objects, in_parallel(spark, compact, tables.objects))))
+
+
 def lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows traced to their loads, which exposes those of failed, hung and unlogged runs."""
     tables = CrmFolder(spark, data_dir)

@@ -144,3 +144,15 @@ WITH reasons AS (
 SELECT record_id, proposed_reason, from_version, coalesce(known, 0) AS known_reasons
 FROM {current("recurring_donation")} LEFT JOIN reasons USING (record_id)
 WHERE {_CLOSED_WITHOUT_REASON}"""
+
+
+def _compacted(name: str) -> str:
+    lineage = "_etl_run_id, _etl_extracted_at_utc, _etl_source_object"
+    return f"""
+        SELECT id, systemmodstamp, last_run AS _etl_run_id, times_landed, first_extracted_at FROM (
+            SELECT * EXCLUDE ({lineage}), max(_etl_run_id) AS last_run, count(*) AS times_landed,
+                   min(_etl_extracted_at_utc) AS first_extracted_at
+            FROM raw_{name} GROUP BY ALL)"""
+
+
+COMPACT_RAW_HISTORY = f"FROM {per_object(_compacted)}"

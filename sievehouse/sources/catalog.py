@@ -40,6 +40,11 @@ def active_entries(catalog: DataFrame, types: Collection[str] = RUNNABLE_TYPES)
     return sorted(configuration_rows(active), key=lambda row: row.rule_id)
 
 
+def severities(catalog: DataFrame) -> dict[int, str]:
+    """The severity of every rule, active or not, by id."""
+    return dict(configuration_rows(catalog.select("rule_id", "severity")))
+
+
 def resolve_rules(
     entries: Iterable[Row], raw_tables: Mapping[str, DataFrame], glossary: Glossary | None = None
 ) -> dict[str, list[Rule]]:

@@ -25,41 +25,21 @@ def _to_json(value: Any) -> str:
 
 
 class Document:
-    """One value that changes over time. Each save adds a numbered file; the last one counts."""
+    """One value in one file, which each save replaces in a single step."""
 
-    def __init__(self, files: FileSystem, folder: str) -> None:
+    def __init__(self, files: FileSystem, path: str) -> None:
         self._files = files
-        self._folder = folder
-        self._last_seen = 0
+        self._path = path
 
     @property
-    def version(self) -> int:
-        """The number of the last save, or 0 before the first.
-
-        The numbers have no gaps, so probing in doubling steps finds it without listing the folder.
-        """
-        step = 1
-        while step:
-            if self._files.exists(self._file(self._last_seen + step)):
-                self._last_seen, step = self._last_seen + step, step * 2
-            else:
-                step //= 2
-        return self._last_seen
-
-    def load(self, version: int | None = None) -> dict[str, Any]:
-        version = self.version if version is None else version
-        return json.loads(self._files.read_text(self._file(version))) if version else {}
-
-    def save(self, value: Mapping[str, Any], version: int | None = None) -> None:
-        """Naming the new ``version`` makes the save fail if someone else got there first."""
-        self._files.create(self._file(version or self.version + 1), _to_json(value))
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
 
-    def history(self, spark: SparkSession, schema: str) -> DataFrame:
-        """Every value that was ever saved, one per row."""
-        return Journal(spark, self._files, self._folder, schema).read()
+    def load(self) -> dict[str, Any]:
+        return json.loads(self._files.read_text(self._path)) if self.exists else {}
 
-    def _file(self, version: int) -> str:
-        return f"{self._folder}/{version:010d}.json"
+    def save(self, value: Mapping[str, Any]) -> None:
+        self._files.write_text(self._path, _to_json(value))
 
 
 class Journal:
@@ -75,7 +55,7 @@ class Journal:
         text = "".join(_to_json(row) + "\n" for row in rows)
         path = f"{self._folder}/{hashlib.sha256(text.encode()).hexdigest()}.json"
         if rows and not self._files.exists(path):
-            self._files.create(path, text)
+            self._files.write_text(path, text)
 
     def read(self) -> DataFrame:
         if not self._files.exists(self._folder):

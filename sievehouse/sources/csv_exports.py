@@ -1,8 +1,13 @@
 """CSV exports as all-text tables.
 
 Exports lie in ``<folder>/<object>/``. An export is a UTF-8 file, or a folder of such files as
-parallel exporters write them, and every file starts with a header. Values are kept exactly: an
-empty field is null, fields missing at the end are null and extra ones are dropped.
+parallel exporters write them. Every file starts with a header, which names its columns and shows
+whether its lines end with CR, or with LF or CRLF.
+
+Values are kept exactly. An empty field is null, fields missing at the end are null, extra ones are
+dropped, and an empty line is a record of nulls. A quote opens a field only at its start, so
+``5" disk`` is plain text. Lines are joined only by a quoted field that is properly closed; after a
+stray opening quote, each stays a record of its own.
 """
 
 from __future__ import annotations
@@ -17,29 +22,31 @@ from pyspark.sql import functions as F
 
 from sievehouse.frames import union_all
 from sievehouse.functions.sql import computed, literal, named, quoted
+from sievehouse.functions.text import matches
 from sievehouse.session import in_parallel
 from sievehouse.sources.files import FileSystem
 from sievehouse.specs import SOURCE_FILE
 
-# Spark gives a whole multi-line CSV file to one task. Larger files are read split by split.
-SPLIT_ABOVE_BYTES = 512 * 1024 * 1024
+FILES_PER_BATCH = 1000
 
 # RFC 4180: a quote inside a quoted field is doubled, and a backslash is plain text.
 _DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-_WHOLE_FILES = {**_DIALECT, "header": "true", "multiLine": "true"}
-_QUOTED_FIELD = r'(?<![^,])(?:"[^"]*+")++(?![^,\r])'
-_BYTE_ORDER_MARK = "\ufeff"
+_TO_CLOSING_QUOTE = '[^"]*+(?:""[^"]*+)*+"'
+_FIELD = f'(?:"{_TO_CLOSING_QUOTE}|(?!"))[^,]*+'
+_WHOLE_RECORD = f"{_FIELD}(?:,{_FIELD})*+"
+_REST_OF_RECORD = f"{_TO_CLOSING_QUOTE}[^,]*+(?:,{_FIELD})*+"
+_TEXT_AFTER_CLOSING_QUOTE = rf"\A{_TO_CLOSING_QUOTE}(?!,|\r?\z)"
+
+_LINES = "PARTITION BY file, split ORDER BY line"
+_SPLITS = "PARTITION BY file ORDER BY split"
 
 
 class ExportFolder:
-    """The exports of several objects, read in batch or as a stream."""
+    """The exports of several objects. Batch loads and streams read them in the same way."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, split_above_bytes: int = SPLIT_ABOVE_BYTES
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder.rstrip("/")
-        self._split_above_bytes = split_above_bytes
         self._files = FileSystem(spark, self._folder)
 
     @property
@@ -50,119 +57,122 @@ class ExportFolder:
         return self._files.names(f"{self._folder}/{object_name}")
 
     def read(self, object_name: str) -> DataFrame:
-        """Every record of an object. Files may order the columns differently."""
-        sizes = self._sizes(object_name)
-        alike = defaultdict(list)
-        for path, columns in zip(sizes, in_parallel(self._spark, self._header, sizes)):
-            split = sizes[path] > self._split_above_bytes and not self._files.is_compressed(path)
-            alike[columns, split].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))
-        return union_all(
-            (_read_in_splits if split else _read_whole_files)(self._spark, paths, columns)
-            for (columns, split), paths in alike.items()
-        )
+        """Every record of an object."""
+        sizes = self._files.file_sizes(f"{self._folder}/{object_name}")
+        paths = [path for path, size in sizes.items() if size]
+        if not paths:
+            raise FileNotFoundError(f"{self._folder} has no export of {object_name!r}")
+        return self.read_files(object_name, paths).drop(SOURCE_FILE)
 
-    def read_stream(
-        self,
-        object_name: str,
-        columns: Sequence[str] | None = None,
-        files_per_batch: int | None = None,
-    ) -> DataFrame:
-        """An object's records as its files appear, each tagged with the name of its export.
+    def read_files(self, object_name: str, paths: Sequence[str]) -> DataFrame:
+        """The records of some of an object's files, each tagged with the name of its export.
 
-        All files must have ``columns`` in that order; by default those of the first file.
+        Files may order the columns differently. One with a faulty header is refused here, and one
+        that is not UTF-8 when its rows are computed.
         """
-        columns = columns or self._header(next(iter(self._sizes(object_name))))
-        reader = self._spark.readStream.schema(_all_text(columns))
-        reader = reader.options(**_WHOLE_FILES, recursiveFileLookup="true")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        folder = f"{self._folder}/{object_name}"
-        path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-        inside = f"substring_index({path}, {literal(self._files.absolute(folder) + '/')}, -1)"
-        export = F.expr(f"substring_index({inside}, '/', 1)")
-        return reader.csv(folder).withColumn(SOURCE_FILE, export)
-
-    def _sizes(self, object_name: str) -> dict[str, int]:
-        found = self._files.file_sizes(f"{self._folder}/{object_name}")
-        sizes = {path: size for path, size in sorted(found.items()) if size}
-        if not sizes:
-            raise FileNotFoundError(f"{self._folder} has no export of {object_name!r}")
-        return sizes
-
-    def _header(self, path: str) -> tuple[str, ...]:
-        line = self._files.first_line(path).removeprefix(_BYTE_ORDER_MARK)
-        names = tuple(name.strip() for name in next(csv.reader([line], skipinitialspace=True)))
+        paths, alike = sorted(paths), defaultdict(list)
+        for path, layout in zip(paths, in_parallel(self._spark, self._layout, paths)):
+            alike[layout].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))
+        folder = literal(self._files.absolute(f"{self._folder}/{object_name}") + "/")
+        inside = f"substring_index(url_decode(replace(file, '+', '%2B')), {folder}, -1)"
+        tables = []
+        for (columns, line_end), same in alike.items():
+            records = _records(self._spark.read.text(same, lineSep=line_end), line_end)
+            fields = F.from_csv("text", ", ".join(f"{quoted(name)} string" for name in columns), _DIALECT)
+            parsed = records.select("file", fields.alias("fields"))
+            tables.append(parsed.selectExpr("fields.*", f"substring_index({inside}, '/', 1) AS {SOURCE_FILE}"))
+        return union_all(tables)
+
+    def arrivals(self, object_name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """A stream of the ``path`` of each of an object's files, as they appear."""
+        reader = self._spark.readStream.format("binaryFile")
+        reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
+        reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+        return reader.load(f"{self._folder}/{object_name}").where("length > 0").select("path")
+
+    def _layout(self, path: str) -> tuple[tuple[str, ...], str]:
+        line = self._files.first_line(path).decode("utf-8-sig")
+        header = line.rstrip("\r\n")
+        if "\0" in header or not re.fullmatch(_WHOLE_RECORD, header):
+            raise ValueError(f"{path} does not start with a header")
+        names = tuple(name.strip() for name in next(csv.reader([header], skipinitialspace=True)))
         if not names or not all(names) or len({name.lower() for name in names}) < len(names):
             raise ValueError(f"the header of {path} has an empty or repeated column name")
-        return names
+        return names, "\r" if line.endswith("\r") else "\n"
 
 
-def _all_text(columns: Sequence[str]) -> str:
-    return ", ".join(f"{quoted(name)} string" for name in columns)
-
-
-def _read_whole_files(spark: SparkSession, paths: list[str], columns: Sequence[str]) -> DataFrame:
-    return spark.read.schema(_all_text(columns)).options(**_WHOLE_FILES).csv(paths)
+def _records(files: DataFrame, line_end: str) -> DataFrame:
+    """The ``file`` and ``text`` of each record but the headers, from files that are read in splits.
 
+    Spark's own reader would give a whole file to one task, because a split cannot know whether it
+    starts inside a quoted field. So each split is first summed up for both cases, and the few
+    summaries of a file settle which one holds.
+    """
 
-def _read_in_splits(spark: SparkSession, paths: list[str], columns: Sequence[str]) -> DataFrame:
-    """Read large files with many tasks although their fields may hold line breaks.
+    def ends_inside(complete: str, without_quotes: int) -> str:
+        is_complete = matches("value", rf"\A{complete}\z")
+        return f"""IF(contains(value, '"'), int(NOT {is_complete}), {without_quotes})"""
 
-    A line break lies inside a field exactly when an odd number of quotes precedes it, so a line
-    with an odd number of its own flips between inside and outside. Each split is handed the lines
-    of the records that start in it, and joins them up by that rule.
-    """
-    lines = spark.read.text(paths, lineSep="\n").select(
+    lines = files.select(
         *named(
-            text="value",
+            text="IF(is_valid_utf8(value), value, raise_error(_metadata.file_name || ' is not UTF-8'))",
             file="_metadata.file_path",
             split="_metadata.file_block_start",
             line="monotonically_increasing_id()",
-            flips="(octet_length(value) - octet_length(replace(value, '\"'))) % 2",
+            from_outside=ends_inside(_WHOLE_RECORD, 0),
+            from_inside=ends_inside(_REST_OF_RECORD, 1),
+        )
+    )
+    lines = _chained(lines, _LINES)
+    splits = lines.groupBy("file", "split").agg(
+        *named(
+            from_outside=f"max_by({_state_after('0')}, line)",
+            from_inside=f"max_by({_state_after('1')}, line)",
+            ends=f"array(count_if({_state_after('0')} = 0), count_if({_state_after('1')} = 0))",
         )
     )
-    continues_earlier = "starts_quoted AND (first_flip IS NULL OR line <= first_flip)"
-    in_order = "OVER (PARTITION BY file, owner ORDER BY split, line ROWS UNBOUNDED PRECEDING)"
-    lines = (
-        lines.join(_quoting_at_splits(lines), ["file", "split"])
-        .where("split > 0 OR line > first_line")
-        .withColumns(computed(owner=f"IF({continues_earlier}, earlier_owner, split)"))
-        .withColumns(computed(flips_so_far=f"sum(flips) {in_order}"))
+    splits = (
+        _chained(splits, _SPLITS)
+        .withColumns(computed(start=f"lag({_state_after('0')}, 1, 0) OVER ({_SPLITS})"))
+        .selectExpr("file", "split", "start", f"sum(ends[start]) OVER ({_SPLITS}) - ends[start] AS earlier")
     )
-    is_record = "flips = 0 AND flips_so_far % 2 = 0"
-    records = lines.where(is_record).select("text").union(_joined_up(lines.where(f"NOT ({is_record})")))
-    text = r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)"
-    fields = F.from_csv(F.expr(text), _all_text(columns), _DIALECT)
-    return records.where(r"text NOT IN ('', '\r')").select(fields.alias("fields")).select("fields.*")
-
-
-def _quoting_at_splits(lines: DataFrame) -> DataFrame:
-    """Per split: whether it starts inside a field, and the last earlier split to open a record."""
-    earlier = "OVER (PARTITION BY file ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    opens_a_record = "NOT starts_quoted OR first_flip < last_line"
-    return (
-        lines.groupBy("file", "split")
-        .agg(
-            *named(
-                flips="sum(flips)",
-                first_flip="min(IF(flips = 1, line, NULL))",
-                first_line="min(line)",
-                last_line="max(line)",
-            )
+    is_open = _state_after("start")
+    lines = lines.join(splits, ["file", "split"]).withColumns(
+        computed(
+            is_open=is_open,
+            continues=f"coalesce(lag({is_open}) OVER ({_LINES}), start)",
+            record=f"earlier + sum(1 - {is_open}) OVER ({_LINES} ROWS UNBOUNDED PRECEDING) - 1 + {is_open}",
         )
-        .withColumns(computed(starts_quoted=f"coalesce(sum(flips) {earlier}, 0) % 2 = 1"))
-        .withColumns(computed(earlier_owner=f"max(IF({opens_a_record}, split, NULL)) {earlier}"))
-        .drop("flips", "last_line")
     )
+    single = lines.where("record > 0 AND is_open + continues = 0").select("file", "text")
+    records = single.union(_joined_up(lines.where("is_open + continues > 0"), line_end))
+    return records.withColumns(computed(text=r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)"))
+
+
+def _chained(parts: DataFrame, in_order: str) -> DataFrame:
+    """Prepare ``_state_after`` for lines or splits that say how they end from either starting state.
+
+    The state is 1 inside a quoted field. A part keeps it, flips it, or sets it whatever it was.
+    """
+    so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+    flipped = parts.withColumns(computed(flips=f"count_if(from_outside > from_inside) {so_far}"))
+    last_set = f"last(IF(from_outside = from_inside, from_outside + flips, NULL), true) {so_far}"
+    return flipped.withColumns(computed(last_set=last_set))
+
+
+def _state_after(start: str) -> str:
+    return f"int((coalesce(last_set, {start}) + flips) % 2)"
 
 
-def _joined_up(lines: DataFrame) -> DataFrame:
-    """Records that span lines. A stray quote would glue records together, so it stops the read."""
-    outside_quotes = f"regexp_replace(text, {literal(_QUOTED_FIELD)}, '')"
-    error = "raise_error(concat('broken quoting in ', file))"
+def _joined_up(lines: DataFrame, line_end: str) -> DataFrame:
+    """Records that span lines. If their quoting turns out to be broken, the lines stay apart."""
+    record = "OVER (PARTITION BY file, record)"
+    closes_badly = f"continues = 1 AND {matches('text', _TEXT_AFTER_CLOSING_QUOTE)}"
+    broken = f"min(is_open) {record} = 1 OR bool_or({closes_badly}) {record}"
+    pieces = "sort_array(collect_list(struct(split, line, text))).text"
     return (
-        lines.groupBy("file", "owner", *named(record="(flips_so_far + 1) DIV 2"))
-        .agg(*named(pieces="sort_array(collect_list(struct(split, line, text)))"))
-        .withColumns(computed(text=r"array_join(pieces.text, '\n')"))
-        .select(*named(text=rf"IF(contains({outside_quotes}, '\n'), {error}, text)"))
+        lines.withColumns(computed(apart=f"IF({broken}, struct(split, line), NULL)"))
+        .groupBy("file", "record", "apart")
+        .agg(*named(text=f"array_join({pieces}, {literal(line_end)})"))
+        .select("file", "text")
     )

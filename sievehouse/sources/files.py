@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
 
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+LONGEST_FIRST_LINE = 1024 * 1024
+
+# File systems that rename in one step. Object stores do not, but they show a file only when it is whole.
+_RENAMING = ("file", "hdfs", "viewfs", "webhdfs", "abfs", "abfss")
+
 
 class FileSystem:
     """The Hadoop file system that holds ``root``.
@@ -16,10 +24,14 @@ class FileSystem:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._jvm = spark._jvm
+        self._gateway = spark.sparkContext._gateway
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = self._java("org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(self._settings)
+        # A checksum file could not be replaced in the same step as the file that it belongs to.
+        if is_instance_of(self._gateway, self._fs, "org.apache.hadoop.fs.ChecksumFileSystem"):
+            self._fs = self._fs.getRawFileSystem()
+        self._renames = self._fs.getUri().getScheme() in _RENAMING
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -45,29 +57,48 @@ class FileSystem:
                 sizes[f"{folder}/{name}"] = status.getLen()
         return sizes
 
-    def is_compressed(self, path: str) -> bool:
-        return self._codec(path) is not None
-
-    def first_line(self, path: str) -> str:
+    def first_line(self, path: str) -> bytes:
+        """The first line of a file, which may be compressed, with its LF, CRLF or CR."""
         stream = self._fs.open(self._path(path))
-        if codec := self._codec(path):
+        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
+        if codec := codecs.getCodec(self._path(path)):
             stream = codec.createInputStream(stream)
-        characters = self._java("java.io.InputStreamReader")(stream, "UTF-8")
-        with closing(self._java("java.io.BufferedReader")(characters)) as reader:
-            return reader.readLine() or ""
+        start = b""
+        with closing(stream):
+            while not re.search(rb"(?s)[\r\n].", start) and (more := stream.readNBytes(4096)):
+                start += more
+                if len(start) > LONGEST_FIRST_LINE:
+                    raise ValueError(f"the first line of {path} does not end")
+        return re.match(rb"[^\r\n]*\r?\n?", start)[0]
 
     def read_text(self, path: str) -> str:
         with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create(self, path: str, text: str) -> None:
-        """Write a new file that appears whole or not at all. An existing file is never replaced."""
-        folder, _, _ = path.rpartition("/")
-        draft = self._path(f"{folder}/_{uuid.uuid4().hex}")
-        with closing(self._fs.create(draft, False)) as stream:
+    def write_text(self, path: str, text: str) -> None:
+        """Set a file's content in one step: a reader finds either all of the old or all of the new."""
+        target = self._path(path)
+        draft = self._path(target.getParent(), f"_{uuid.uuid4().hex}") if self._renames else target
+        with closing(self._fs.create(draft, True)) as stream:
             stream.write(text.encode())
-        if self.exists(path) or not self._fs.rename(draft, self._path(path)):
-            raise FileExistsError(f"another job has written {path}")
+        if self._renames and not self._fs.rename(draft, target):
+            options = self._java("org.apache.hadoop.fs.Options$Rename")
+            overwrite = self._gateway.new_array(options, 1)
+            overwrite[0] = options.OVERWRITE
+            context = self._java("org.apache.hadoop.fs.FileContext")
+            context.getFileContext(self._fs.getUri(), self._settings).rename(draft, target, overwrite)
+
+    def claim(self, path: str, text: str) -> bool:
+        """Create a file, unless it is there already."""
+        try:
+            stream = self._fs.create(self._path(path), False)
+        except Py4JJavaError:
+            if self.exists(path):
+                return False
+            raise
+        with closing(stream):
+            stream.write(text.encode())
+        return True
 
     def _entries(self, folder: str) -> Iterator[tuple[str, object]]:
         for status in self._fs.listStatus(self._path(folder)) if self.exists(folder) else ():
@@ -75,9 +106,5 @@ class FileSystem:
             if not name.startswith((".", "_")):
                 yield name, status
 
-    def _codec(self, path: str):
-        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
-        return codecs.getCodec(self._path(path))
-
     def _java(self, class_name: str):
-        return getattr(self._jvm, class_name)
+        return getattr(self._gateway.jvm, class_name)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import abstractmethod
 from collections.abc import Iterator, Mapping
 from datetime import datetime
+from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sievehouse.operators.ingest import known_at
+from sievehouse.functions.sql import micros
+from sievehouse.operators.ingest import extracted_since, known_at
 from sievehouse.session import in_parallel
 from sievehouse.sources.files import FileSystem
 from sievehouse.sources.warehouse import Warehouse
@@ -17,6 +20,13 @@ RAW_PREFIX = "raw_"
 _SUFFIX = ".parquet"
 
 
+class Mark(TypedDict):
+    """How far a table had grown. Between two marks of one ``origin``, rows were only added."""
+
+    origin: str
+    reach: int | None
+
+
 def raw_name(object_name: str) -> str:
     """The name under which rules know an object's raw history."""
     return RAW_PREFIX + object_name
@@ -29,6 +39,7 @@ class InputTables(Mapping[str, DataFrame]):
         self.spark = spark
         self._names = names
         self._opened: dict[str, DataFrame] = {}
+        self._origin = uuid.uuid4().hex
 
     @abstractmethod
     def _open(self, name: str) -> DataFrame: ...
@@ -57,13 +68,19 @@ class InputTables(Mapping[str, DataFrame]):
     def raw(self, object_name: str) -> DataFrame:
         return self[raw_name(object_name)]
 
-    def raw_version(self, object_name: str) -> int:
-        """A mark that grows with every load, where the source keeps one."""
-        return 0
+    def mark(self, name: str) -> Mark:
+        """Where a table stands. Unless its source knows better, it is new each time it is opened."""
+        return Mark(origin=self._origin, reach=None)
+
+    def raw_since(self, object_name: str, mark: Mark | None) -> DataFrame:
+        """At least those rows of a history that have landed since it stood at ``mark``."""
+        name = raw_name(object_name)
+        if mark and mark["reach"] is not None and mark["origin"] == self.mark(name)["origin"]:
+            return self._beyond(name, mark["reach"])
+        return self[name]
 
-    def raw_since(self, object_name: str, version: int) -> DataFrame:
-        """At least those rows of a history that landed after an earlier ``raw_version``."""
-        return self.raw(object_name)
+    def _beyond(self, name: str, reach: int) -> DataFrame:
+        return self[name]
 
     def all_raw(self) -> dict[str, DataFrame]:
         return dict(zip(self.objects, in_parallel(self.spark, self.raw, self.objects)))
@@ -88,19 +105,19 @@ class LandedTables(InputTables):
     """The histories that have been landed in a warehouse so far."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self._warehouse = warehouse
-        self._versions = {name: warehouse.raw(name).version for name in warehouse.names("raw")}
-        landed = [raw_name(name) for name, version in self._versions.items() if version]
-        super().__init__(warehouse.spark, landed)
+        self._tables = {raw_name(name): warehouse.raw(name) for name in warehouse.names("raw")}
+        self._pointers = {name: table.pointer for name, table in self._tables.items()}
+        super().__init__(warehouse.spark, [name for name, pointer in self._pointers.items() if pointer.step])
 
-    def _open(self, name: str) -> DataFrame:
-        return self.raw_since(name.removeprefix(RAW_PREFIX), 0)
+    def mark(self, name: str) -> Mark:
+        pointer = self._pointers.get(name)
+        return Mark(origin=pointer.origin, reach=pointer.step) if pointer else super().mark(name)
 
-    def raw_version(self, object_name: str) -> int:
-        return self._versions.get(object_name, 0)
+    def _open(self, name: str) -> DataFrame:
+        return self._tables[name].read()
 
-    def raw_since(self, object_name: str, version: int) -> DataFrame:
-        return self._warehouse.raw(object_name).read(version=self.raw_version(object_name), since=version)
+    def _beyond(self, name: str, reach: int) -> DataFrame:
+        return self._tables[name].read(after=reach)
 
 
 class TablesKnownAt(InputTables):
@@ -111,5 +128,12 @@ class TablesKnownAt(InputTables):
         self._moment = moment
         super().__init__(tables.spark, [raw_name(name) for name in tables.objects])
 
+    def mark(self, name: str) -> Mark:
+        origin = "{origin} {reach}".format_map(self._tables.mark(name))
+        return Mark(origin=origin, reach=self._moment and micros(self._moment))
+
     def _open(self, name: str) -> DataFrame:
         return known_at(self._tables[name], self._moment)
+
+    def _beyond(self, name: str, reach: int) -> DataFrame:
+        return extracted_since(self[name], reach)

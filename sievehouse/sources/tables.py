@@ -1,172 +1,166 @@
-"""Stored tables on plain Parquet, which has no MERGE and no safe overwrite.
+"""Publishing Parquet folders, so that a job that stops halfway leaves a table as it was.
 
-Every write goes to a new folder and becomes visible when it is added to the table's list of
-parts, so a job that stops halfway leaves the table as it was. Nothing is ever deleted.
+Every write, a *step*, goes to a folder of its own. One small pointer names the steps that readers
+may see, and carries a note in which a job keeps what must change together with the rows, such as a
+cursor. A table takes one writer at a time, and nothing is ever deleted.
+
+    <table>/_published.json
+    <table>/run-7-<random>/_step=1/    all rows
+    <table>/run-7-<random>/_step=2/    added later
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
-from sievehouse.functions.sql import all_of, first_match, literal
-from sievehouse.scratch import BROADCAST_KEYS, broadcast_if_few, written
+from sievehouse.functions.sql import among, quoted
+from sievehouse.scratch import Counted, written
 from sievehouse.sources.control import Document
 from sievehouse.sources.files import FileSystem
 from sievehouse.specs import Run
 
-MAX_PARTS = 256
+STEP = "_step"
+
 
-_CHANGE = "_change"
-_PART = "_part"
-_INSERT, _UPDATE, _DELETE = "insert", "update", "delete"
+class RunAlreadyAppended(Exception):
+    """A run appends one delivery to a table, and does so before any later run."""
 
 
 @dataclass(frozen=True)
-class Part:
-    """One write. ``superseding`` of its rows replace or delete a row of an earlier part."""
-
-    name: str
-    version: int
-    run_id: int
-    rows: int
-    superseding: int
+class Pointer:
+    """``origin`` is the same as long as rows were only added. ``abandoned`` steps broke off."""
+
+    origin: str = ""
+    folder: str = ""
+    first_step: int = 0
+    step: int = 0
+    abandoned: Sequence[int] = ()
+    schema: dict[str, Any] = field(default_factory=dict)
     note: dict[str, Any] = field(default_factory=dict)
 
 
-def as_changes(rows: DataFrame, *, stored: str, delete: str = "false") -> DataFrame:
-    """Label rows for ``Table.merge``. ``stored`` must hold for each row whose key is stored."""
-    change = first_match({_DELETE: delete, _UPDATE: stored}, otherwise=_INSERT)
-    return rows.withColumn(_CHANGE, F.expr(change))
-
+@dataclass(frozen=True)
+class Draft(Counted):
+    """Rows that are written and can be verified, and the pointer that would show them."""
 
-class Table:
-    """A table that can be replaced, appended to, or merged into by ``key``.
+    pointer: Pointer = field(default_factory=Pointer)
 
-    It takes one writer at a time: of two overlapping writes, the later one to finish fails.
-    """
 
-    def __init__(
-        self, spark: SparkSession, files: FileSystem, folder: str, key: Sequence[str] = ()
-    ) -> None:
+class Table:
+    def __init__(self, spark: SparkSession, files: FileSystem, folder: str) -> None:
         self._spark = spark
         self._files = files
         self._folder = folder
-        self._key = list(key)
-        self._listing = Document(files, f"{folder}/_parts")
+        self._pointer = Document(files, f"{folder}/_published.json")
 
     @property
-    def version(self) -> int:
-        return self._listing.version
+    def pointer(self) -> Pointer:
+        return Pointer(**self._pointer.load())
 
     @property
     def exists(self) -> bool:
-        return self.version > 0
+        return self._pointer.exists
+
+    def read(self, after: int = 0) -> DataFrame:
+        """All rows, or those of the steps ``after`` an earlier one."""
+        return self._steps(self.pointer, after).drop(STEP)
+
+    def draft(self, rows: DataFrame, run: Run, *, whole: bool = False, **measures: str) -> Draft:
+        """Write rows that are to be added to the table, or to be the ``whole`` of it."""
+        now = self.pointer
+        step = now.step + 1
+        if whole or not now.step:
+            folder = _new_folder(run)
+            pointer = Pointer(folder, folder, step, step, note=now.note)
+        else:
+            self._require_same_columns(StructType.fromJson(now.schema), rows.schema)
+            while self._files.exists(self._path(now, step)):
+                step += 1
+            pointer = replace(now, step=step, abandoned=[*now.abandoned, *range(now.step + 1, step)])
+        stored = written(rows, self._path(pointer, step), **measures)
+        return Draft(stored.rows, stored.count, stored.measures, pointer)
+
+    def publish(self, draft: Draft, **note: Any) -> int:
+        """Show a draft to readers, with the columns that its ``rows`` have. Returns their number."""
+        schema, note = draft.rows.schema.jsonValue(), draft.pointer.note | note
+        self._pointer.save(asdict(replace(draft.pointer, schema=schema, note=note)))
+        return draft.count
+
+    def annotate(self, **note: Any) -> None:
+        """Change the note alone."""
+        now = self.pointer
+        self._pointer.save(asdict(replace(now, note=now.note | note)))
+
+    def replace(self, rows: DataFrame, run: Run) -> int:
+        return self.publish(self.draft(rows, run, whole=True))
+
+    def append(self, rows: DataFrame, run: Run, delivery: str | None = None, **note: Any) -> int:
+        """Add a run's one delivery, which is known by its name or else by its content.
+
+        Repeating it after a stop adds nothing and returns the same number of rows. Any other
+        delivery in that run is refused.
+        """
+        content = {} if delivery else {"content": content_digest(rows.columns)}
+        last = self.pointer.note.get("appended")
+        if last and last["run_id"] >= run.id:
+            delivery = delivery or rows.selectExpr(*content.values()).first()[0]
+            if (last["run_id"], last["delivery"]) != (run.id, delivery):
+                raise RunAlreadyAppended(f"run {last['run_id']} has appended other rows to {self._folder}")
+            return last["rows"]
+        draft = self.draft(rows, run, **content)
+        appended = {"run_id": run.id, "delivery": delivery or draft.measures["content"], "rows": draft.count}
+        return self.publish(draft, appended=appended, **note)
+
+    def rewrite(self, run: Run) -> int:
+        """Store the same rows in one step. It keeps the last one's number, so no reader falls behind."""
+        now = self.pointer
+        pointer = replace(now, folder=_new_folder(run), first_step=now.step, abandoned=())
+        stored = written(self._as_whole(self.read()), self._path(pointer, now.step))
+        return self.publish(Draft(stored.rows, stored.count, pointer=pointer))
 
-    def parts(self, version: int | None = None) -> list[Part]:
-        return [Part(**part) for part in self._listing.load(version).get("parts", [])]
+    def unused_folders(self) -> list[str]:
+        """What replacements and broken-off writes have left, for a retention job to remove."""
+        now = self.pointer
+        replaced = [f"{self._folder}/{name}" for name in self._files.names(self._folder) if name != now.folder]
+        return replaced + [self._path(now, step) for step in now.abandoned]
 
-    def read(self, *, version: int | None = None, since: int = 0, run: Run | None = None) -> DataFrame:
-        """The table now or at an earlier ``version``.
+    def _as_whole(self, rows: DataFrame) -> DataFrame:
+        return rows
 
-        ``since`` limits it to the parts written after that version, and ``run`` to one run's.
-        """
-        listing = self._listing.load(version)
-        if not listing:
+    def _steps(self, pointer: Pointer, after: int) -> DataFrame:
+        if not pointer.step:
             raise FileNotFoundError(f"no table has been written to {self._folder}")
-        schema = StructType.fromJson(listing["schema"])
-        parts = [Part(**part) for part in listing["parts"]]
-        parts = [p for p in parts if p.version > since and (run is None or p.run_id == run.id)]
-        rows = self._scan(parts, schema)
-        if patches := [part for part in parts if part.superseding]:
-            later = self._scan(patches, schema).where(f"{_CHANGE} <> {literal(_INSERT)}")
-            later = later.select(*self._key, _PART).alias("later")
-            superseded = all_of(
-                *(f"earlier.{name} = later.{name}" for name in self._key),
-                f"earlier.{_PART} < later.{_PART}",
-            )
-            rows = rows.where(f"{_CHANGE} <> {literal(_DELETE)}").alias("earlier")
-            later = broadcast_if_few(later, sum(part.superseding for part in patches))
-            rows = rows.join(later, F.expr(superseded), "left_anti")
-        return rows.drop(_CHANGE, _PART)
-
-    def replace(
-        self, rows: DataFrame, run: Run, verify: Callable[[DataFrame], object] | None = None
-    ) -> Part:
-        """Make ``rows`` the whole table. ``verify`` sees what was written and may raise to veto."""
-        return self._write(as_changes(rows, stored="false"), run, keep=[], verify=verify)
-
-    def append(self, rows: DataFrame, run: Run, note: Mapping[str, Any] | None = None) -> Part:
-        """Add a run's rows, once: repeating the run returns the part that it wrote before."""
-        parts = self.parts()
-        done = next((part for part in parts if part.run_id == run.id), None)
-        return done or self._write(as_changes(rows, stored="false"), run, keep=parts, note=note)
-
-    def merge(self, changes: DataFrame, run: Run, onto: int | None = None) -> Part:
-        """Apply rows labelled by ``as_changes``, at most one per key, to the version ``onto``.
-
-        Only the changes are written, and readers hide the rows that they supersede with an anti
-        join. The table is rewritten when that has become worth its cost.
-        """
-        earlier = self.parts(onto)
-        part = self._write(changes, run, keep=earlier)
-        if _needs_rewrite([*earlier, part]):
-            self.replace(self.read(), run)
-        return part
-
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and broken-off writes, for a retention job to remove."""
-        used = {part.name for part in self.parts()}
-        return [f"{self._folder}/{n}" for n in self._files.names(self._folder) if n not in used]
-
-    def _scan(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
-        folders = [f"{self._folder}/{part.name}" for part in parts]
-        return self._spark.read.schema(schema).parquet(*folders)
-
-    def _write(
-        self,
-        changes: DataFrame,
-        run: Run,
-        keep: Sequence[Part],
-        verify: Callable[[DataFrame], object] | None = None,
-        note: Mapping[str, Any] | None = None,
-    ) -> Part:
-        version = self.version + 1
-        changes = changes.withColumn(_PART, F.lit(version))
-        if keep:
-            self._require_same_columns(changes.schema)
-        name = f"run-{run.id}-{uuid.uuid4().hex}"
-        draft = written(
-            changes,
-            f"{self._folder}/{name}",
-            superseding=f"count_if({_CHANGE} <> {literal(_INSERT)})",
-        )
-        if verify:
-            verify(draft.rows.drop(_CHANGE, _PART))
-        part = Part(name, version, run.id, draft.count, draft.measures["superseding"], dict(note or {}))
-        parts = [asdict(each) for each in [*keep, part]]
-        self._listing.save({"schema": changes.schema.jsonValue(), "parts": parts}, version)
-        return part
-
-    def _require_same_columns(self, schema: StructType) -> None:
-        stored = StructType.fromJson(self._listing.load()["schema"])
-        differing = {f.simpleString() for f in stored} ^ {f.simpleString() for f in schema}
+        folder = f"{self._folder}/{pointer.folder}"
+        later = (step for step in range(after + 1, pointer.step + 1) if step not in pointer.abandoned)
+        paths = [folder] if after < pointer.first_step else [self._path(pointer, step) for step in later]
+        schema = StructType.fromJson(pointer.schema).add(STEP, IntegerType())
+        rows = self._spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+        return rows.where(f"{STEP} <= {pointer.step} AND NOT {among(STEP, pointer.abandoned)}")
+
+    def _path(self, pointer: Pointer, step: int) -> str:
+        return f"{self._folder}/{pointer.folder}/{STEP}={step}"
+
+    def _require_same_columns(self, stored: StructType, new: StructType) -> None:
+        differing = {f.simpleString() for f in stored} ^ {f.simpleString() for f in new}
         if differing:
             raise ValueError(f"columns differ from those of {self._folder}: {sorted(differing)}")
 
 
-def _needs_rewrite(parts: Sequence[Part]) -> bool:
-    """Small merges rewrite the table when its superseded keys outgrow a broadcast.
+def row_digest(columns: Sequence[str]) -> str:
+    """A hash of a row that also changes when a value moves to a neighbouring null column."""
+    return f"xxhash64({', '.join(f'{quoted(name)}, {quoted(name)} IS NULL' for name in sorted(columns))})"
+
+
+def content_digest(columns: Sequence[str]) -> str:
+    """An aggregate that is the same for the same rows in any order."""
+    return f"concat_ws(' ', count(*), sum(CAST({row_digest(columns)} AS DECIMAL(28))))"
+
 
-    Large ones would outgrow it again at once, so they wait until a tenth of the rows is superseded.
-    """
-    superseded = sum(part.superseding for part in parts)
-    merges_are_small = 10 * parts[-1].superseding <= BROADCAST_KEYS
-    much_is_dead = 10 * superseded > sum(part.rows for part in parts)
-    return len(parts) > MAX_PARTS or (superseded > BROADCAST_KEYS and (merges_are_small or much_is_dead))
+def _new_folder(run: Run) -> str:
+    return f"run-{run.id}-{uuid.uuid4().hex}"

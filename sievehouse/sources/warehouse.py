@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import threading
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
@@ -22,6 +23,7 @@ _RUN_LOG = """
     run_id bigint, object_name string, load_type string, start_time timestamp, status string,
     rows_extracted bigint, rows_loaded bigint, error_message string, logged_at timestamp
 """
+_giving_out_a_run = threading.Lock()
 
 
 @dataclass
@@ -38,39 +40,47 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self._files = FileSystem(spark, self.root)
+        self.files = FileSystem(spark, self.root)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the cluster's shared folder, for one-off runs and replays."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
-    def table(self, name: str, key: Sequence[str] = ()) -> Table:
-        return Table(self.spark, self._files, f"{self.root}/{name}", key)
+    @property
+    def objects(self) -> list[str]:
+        """The objects that have a raw table, a staging table or a ledger, or the start of one."""
+        return sorted({name for layer in ("raw", "staging", "exceptions") for name in self.names(layer)})
+
+    def table(self, name: str) -> Table:
+        return Table(self.spark, self.files, f"{self.root}/{name}")
 
     def raw(self, object_name: str) -> Table:
         return self.table(f"raw/{object_name}")
 
     def document(self, name: str) -> Document:
-        return Document(self._files, f"{self.root}/control/{name}")
+        return Document(self.files, f"{self.root}/control/{name}/current.json")
 
     def journal(self, name: str, schema: str) -> Journal:
-        return Journal(self.spark, self._files, f"{self.root}/control/{name}", schema)
+        return Journal(self.spark, self.files, f"{self.root}/control/{name}", schema)
 
     def names(self, folder: str) -> list[str]:
         """What is stored below a folder, such as the objects of ``staging``."""
-        return self._files.subfolders(f"{self.root}/{folder}")
+        return self.files.subfolders(f"{self.root}/{folder}")
 
     def new_run(self, at: datetime | None = None) -> Run:
-        """Give out the next run id."""
-        runs = self.document("runs")
-        run = Run(runs.version + 1, at or datetime.now(UTC))
-        runs.save({"at": run.at.isoformat()}, run.id)
-        return run
+        """Give out the next run id. Jobs for different objects may ask at the same time."""
+        last, at = self.document("last_run"), at or datetime.now(UTC)
+        with _giving_out_a_run:
+            run_id = last.load().get("run_id", 0) + 1
+            while not self.files.claim(f"{self.root}/control/runs/{run_id}", at.isoformat()):
+                run_id += 1
+            last.save({"run_id": run_id})
+        return Run(run_id, at)
 
     def run(self, run_id: int) -> Run:
         """A run that was given out before, to resume it."""
-        return Run(run_id, datetime.fromisoformat(self.document("runs").load(run_id)["at"]))
+        return Run(run_id, datetime.fromisoformat(self.files.read_text(f"{self.root}/control/runs/{run_id}")))
 
     @contextmanager
     def logged(self, run: Run, object_name: str, load_type: str) -> Iterator[RunCounts]:

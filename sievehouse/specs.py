@@ -37,10 +37,12 @@ class Roles:
     version: str | None
     deleted: str | None
     load_run: str | None
+    tie_breakers: tuple[str, ...]
 
     @property
     def columns(self) -> list[str]:
-        return [name for name in (self.id, self.version, self.deleted, self.load_run) if name]
+        names = (self.id, self.version, self.deleted, self.load_run, *self.tie_breakers)
+        return list(dict.fromkeys(filter(None, names)))
 
 
 @dataclass(frozen=True)
@@ -67,6 +69,7 @@ class TableSpec:
             version=first_present(*self.version_columns),
             deleted=first_present(self.deleted_column),
             load_run=first_present(LOAD_RUN),
+            tie_breakers=tuple(filter(None, map(first_present, self.tie_breakers))),
         )
 
 

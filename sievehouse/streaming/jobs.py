@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,13 +18,15 @@ from pyspark.sql.types import StructType
 from sievehouse.operators.checks import Tables
 from sievehouse.operators.ingest import with_lineage
 from sievehouse.plans.checking import Checker
-from sievehouse.plans.cleaning import CleanLayer, GateShut
+from sievehouse.plans.cleaning import GateShut
 from sievehouse.plans.landing import land_delivery
+from sievehouse.plans.maintenance import rewrite_tables
 from sievehouse.plans.objects import ObjectPlan
-from sievehouse.plans.staging import ArrivalStaging
+from sievehouse.plans.staging import Staging
+from sievehouse.sources.csv_exports import FILES_PER_BATCH, ExportFolder
 from sievehouse.sources.folder import LandedTables
 from sievehouse.sources.warehouse import Warehouse
-from sievehouse.specs import STAGED_RUN, Run
+from sievehouse.specs import Run
 
 log = logging.getLogger(__name__)
 
@@ -38,15 +41,26 @@ def raw_stream(
     return reader.parquet(folder)
 
 
-def stream_landing(
-    warehouse: Warehouse, object_name: str, records: DataFrame, every: str | None = None
+def stream_exports(
+    warehouse: Warehouse,
+    folder: str,
+    object_name: str,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Append arriving records to the object's raw table with lineage, each exactly once."""
+    """Append each export file that appears in ``<folder>/<object>/`` to the raw table, exactly once.
+
+    The stream carries only the files' names. They are read like those of a batch load: each by its
+    own header, and a large one by many tasks. A file that cannot be read stops the stream.
+    """
+    exports = ExportFolder(warehouse.spark, folder)
 
     def land(batch: DataFrame, run: Run) -> None:
-        land_delivery(warehouse, object_name, with_lineage(batch, object_name, run), run)
+        if paths := [file.path for file in batch.collect()]:
+            rows = with_lineage(exports.read_files(object_name, paths), object_name, run)
+            land_delivery(warehouse, object_name, rows, run, delivery="streamed files")
 
-    return _start(warehouse, f"landing/{object_name}", records, land, every)
+    return _start(warehouse, f"landing/{object_name}", exports.arrivals(object_name, files_per_batch), land, every)
 
 
 def stream_refinement(
@@ -55,27 +69,29 @@ def stream_refinement(
     rows: DataFrame,
     tables: Tables | None = None,
     every: str | None = None,
+    rewrite_every: int | None = None,
 ) -> StreamingQuery:
     """Stage arriving rows, check those that became their record's newest, and clean them.
 
     Links are looked up in ``tables``, or else in the warehouse's raw tables as each batch finds
     them. While the gate is shut the clean table stands still. Its cursor counts staging runs, not
-    versions, so it catches up with held and late rows afterwards.
+    versions, so it catches up with held and late rows afterwards. A stream that never pauses for
+    maintenance can rewrite its own tables after every ``rewrite_every`` batches with changes.
     """
-    staging = ArrivalStaging(warehouse, plan.name, plan.spec)
+    plan, staging = replace(plan, by_arrival=True), Staging(warehouse, plan.name, plan.spec)
 
     def refine(batch: DataFrame, run: Run) -> None:
+        pointer = warehouse.table(f"staging/{plan.name}").pointer
+        if rewrite_every and pointer.step - pointer.first_step >= rewrite_every:
+            rewrite_tables(warehouse, run, plan.name, "staging", "exceptions", "clean", "alerts")
         parents = LandedTables(warehouse) if tables is None else tables
         checker = Checker(warehouse, plan.name, plan.rules, parents)
         try:
             with warehouse.logged(run, plan.name, "Stream") as counts:
                 counts.rows_extracted = staging.absorb(batch, run).changed_keys
-                if plan.rules:
-                    checker.check_changes(staging.changed_in(run), staging.read(), run)
+                plan.check(checker, staging, run)
                 if plan.clean:
-                    layer = CleanLayer(warehouse, plan.clean, position=STAGED_RUN)
-                    state = plan.clean_behind(checker.gate(), layer, staging.read(), run)
-                    counts.rows_loaded = state.rows_merged
+                    counts.rows_loaded = plan.clean_behind(checker.gate(), warehouse, staging, run).rows_merged
         except GateShut as shut:
             log.warning("holding changes back: %s", shut)
 

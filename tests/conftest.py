@@ -29,17 +29,32 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def configure(spark):
+    """Changes settings of the session for one test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture
 def cut_power(monkeypatch):
     """Arms stops: each given part of a path kills the job once, just before it commits there."""
     armed: dict[str, type[BaseException]] = {}
-    create = FileSystem.create
+    write = FileSystem.write_text
 
-    def create_or_stop(self, path: str, text: str) -> None:
+    def write_or_stop(self, path: str, text: str) -> None:
         for place in armed:
             if place in path:
                 raise armed.pop(place)(place)
-        create(self, path, text)
+        write(self, path, text)
 
-    monkeypatch.setattr(FileSystem, "create", create_or_stop)
+    monkeypatch.setattr(FileSystem, "write_text", write_or_stop)
     return lambda place, error=PowerCut: armed.update({place: error})

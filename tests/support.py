@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -46,6 +49,18 @@ def local_session() -> SparkSession:
     return spark
 
 
+@contextmanager
+def spark_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that afterwards holds the ids of the jobs that the enclosed code has started."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 

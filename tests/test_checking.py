@@ -12,7 +12,8 @@ from sievehouse.operators.checks import Check, QueryCheck
 from sievehouse.operators.latest import keyed
 from sievehouse.operators.rules import CRITICAL, LOW, Rule
 from sievehouse.operators.sampling import Sample
-from sievehouse.plans.checking import Checker, register_rules, result_history
+from sievehouse.plans.checking import Checker, register_rules, report_rule_runs, result_history
+from sievehouse.plans.upserts import KeyedTable
 from tests.support import PowerCut, day, raw_table, rid, rows_of, version
 
 NAMED = Rule("gift", "NAMED", CRITICAL, checks.not_blank("name"), rule_id=1)
@@ -79,12 +80,26 @@ def test_a_rule_that_missed_changes_scans_everything(warehouse, staged):
     assert checker.gate().critical_open == 2
 
 
-def test_a_cap_limits_new_entries_but_never_resolves_a_failing_record(warehouse, staged):
-    Checker(warehouse, "gift", [NAMED]).full_scan(staged((3, 1, None), (4, 1, None)), warehouse.new_run())
-    capped = Checker(warehouse, "gift", [NAMED], exception_cap=1)
-    (result,) = capped.full_scan(staged(*((n, 2, None) for n in range(1, 5))), warehouse.new_run())
-    assert result.failed_count == 4
-    assert rows_of(capped.gate().blocking, "record_id") == [rid(1), rid(3), rid(4)]
+def test_a_query_keeps_what_it_reports_about_ids_that_are_not_staged(spark, warehouse, staged):
+    nameless = """
+        SELECT id record_id, 'x' exception_value, 'no id' exception_details, 1 etl_run_id
+        FROM raw_gift WHERE id IS NULL"""
+    rule, statuses = Rule("gift", "HAS_ID", CRITICAL, QueryCheck(nameless), rule_id=1), []
+    for number, raw_id in enumerate([None, None, 9], 1):
+        checker = Checker(warehouse, "gift", [rule], {"raw_gift": raw_table(spark, [version(raw_id, 1)])})
+        statuses += [r.status for r in checker.incremental(staged((1, number, "x")), warehouse.new_run())]
+    assert statuses == ["FAIL", "FAIL", "PASS"]
+    assert rows_of(checker.exceptions(), "record_id", "first_run", "resolved_run") == [("[NULL_ID]", 1, 3)]
+
+
+def test_a_drain_resolves_entries_and_reads_the_ledger_once(warehouse, staged, monkeypatch):
+    checker, reads = Checker(warehouse, "gift", [NAMED]), []
+    checker.incremental(staged(*((n, 1, None) for n in range(4))), warehouse.new_run())
+    read = KeyedTable.read
+    monkeypatch.setattr(KeyedTable, "read", lambda table: reads.append(table) or read(table))
+    checker.drain(staged((0, 1, None), (1, 2, "x"), (2, 3, " "), (3, 4, "x"), (4, 4, "")), batch_rows=1)
+    assert len(reads) == 1 and at_gate(checker) == (3, 0)
+    assert rows_of(checker.gate().blocking, "record_id", "first_run") == [(rid(0), 1), (rid(2), 1), (rid(4), 4)]
 
 
 def test_batches_take_ties_and_check_each_row_once_across_a_stop(warehouse, staged, cut_power, monkeypatch):
@@ -107,12 +122,15 @@ def test_batches_take_ties_and_check_each_row_once_across_a_stop(warehouse, stag
     assert rows_of(checker.exceptions(), "record_id") == [rid(n) for n in range(10)]
 
 
-def test_only_a_change_of_logic_asks_for_a_review(warehouse, staged):
-    Checker(warehouse, "gift", [NAMED]).incremental(staged((1, 1, "x")), warehouse.new_run())
+def test_only_a_change_of_logic_asks_for_a_review(spark, warehouse, staged, tmp_path):
+    Checker(warehouse, "gift", [NAMED]).incremental(staged((1, 1, "x")), warehouse.new_run(day(1)))
     reworded = replace(NAMED, severity=LOW, description="new", check=NAMED.check.showing(N="name"))
     assert not Checker(warehouse, "gift", [reworded]).states()[1].review_pending
     edited = Checker(warehouse, "gift", [replace(NAMED, check=checks.not_null("name"))])
     assert (edited.states()[1].review_pending, edited.states()[1].cursor_at) == (True, micros(day(1)))
+    edited.incremental(staged((1, 1, "x"), (2, 2, None)), warehouse.new_run(day(2)))
+    assert rows_of(report_rule_runs(warehouse, str(tmp_path))) == [("gift", 1, 2, day(1), day(2), 86400, 2, 1, 1)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/awaiting_rescan"), "check_name") == ["NAMED"]
     edited.reset(1)
     assert (edited.states()[1].review_pending, edited.states()[1].cursor_at) == (False, None)
 

@@ -7,7 +7,7 @@ from sievehouse.crm import campaigns
 from sievehouse.plans.checking import result_history
 from sievehouse.plans.cleaning import CleanLayer
 from sievehouse.plans.dimension import Dimension
-from sievehouse.plans.staging import ArrivalStaging, Staging
+from sievehouse.plans.staging import Staging
 from sievehouse.sources.folder import TableFolder
 from tests.support import data_dir, raw_table, rid, rows_of, version
 
@@ -30,8 +30,18 @@ def test_load_extract_refresh_rescan_and_monitor(spark, warehouse, tmp_path, cap
     assert main(["smoke", *ruled]) == 1
     assert main(["reset-rule", "--rule", "69", *ruled]) == 0
     assert main(["check", "--rule", "69", *ruled]) == 0
-    assert main(["profile", *stored]) == 0
-    assert main(["monitor", *stored]) == 0
+    assert main(["compact", "--relandings", *stored]) == 0
+    assert main(["audit", *stored]) == 0
+
+    def written(command: list[str], table: str, status: int):
+        out = str(tmp_path / str(len(list(tmp_path.iterdir()))))
+        assert main([*command, *stored, "--out", out]) == status
+        return spark.read.parquet(f"{out}/{table}")
+
+    assert written(["profile"], "field_profile", 0).count() == 4
+    assert rows_of(written(["monitor"], "critical", 1), "object_name", "open_exceptions") == [("grant_award", 1)]
+    assert rows_of(written(["health"], "summary", 1), "critical_open", "worst_record") == [(1, " ")]
+    assert rows_of(written(["health", "--as-of", "2020-01-01"], "summary", 0), "open_exceptions") == [0]
     assert "1 rows landed" in capsys.readouterr().out
     dates = result_history(warehouse).where("rule_id = 69")
     assert rows_of(dates, "run_id", "rows_checked", "failed_count") == [(2, 1, 1), (4, 1, 0), (5, 2, 1)]
@@ -62,10 +72,15 @@ def test_report(spark, tmp_path):
     out = str(tmp_path / "report")
     assert main(["report", "discrepancy_summary", "--tables", data_dir("sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() == 1
+    dated = ["--tables", data_dir("sf0.001"), "--as-of", "2100-01-01", "--out", f"{out}2"]
+    assert main(["report", "expired_card_watchlist", *dated]) == 0
+    assert min(rows_of(spark.read.parquet(f"{out}2"), "days_past")) > 50 * 365
 
 
 def test_stream(spark, warehouse, tmp_path):
     inbox = str(tmp_path / "inbox")
     raw_table(spark, [version(1, 1), version(1, 2), version(2, 1)]).write.parquet(inbox)
-    assert main(["stream", "gift", inbox, "--warehouse", warehouse.root]) == 0
-    assert rows_of(ArrivalStaging(warehouse, "gift").read(), "id") == [rid(1), rid(2)]
+    assert main(["stream", "grant_award", inbox, "--warehouse", warehouse.root]) == 0
+    assert rows_of(Staging(warehouse, "grant_award").read(), "id") == [rid(1), rid(2)]
+    main(["check", "--warehouse", warehouse.root, "--catalog", data_dir("sf0.001")])
+    assert 2 in rows_of(result_history(warehouse), "rows_checked")

@@ -13,10 +13,11 @@ import pytest
 
 from sievehouse.functions.sql import micros
 from sievehouse.plans import landing
-from sievehouse.session import SPARK_ERRORS
 from sievehouse.sources.csv_exports import ExportFolder
 from tests.support import PowerCut, day, raw_table, rid, rows_of, version
 
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+
 
 def export(folder: Path, name: str, text: str) -> str:
     path = folder / "exports" / name
@@ -25,16 +26,8 @@ def export(folder: Path, name: str, text: str) -> str:
     return str(folder / "exports")
 
 
-@pytest.fixture
-def tiny_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
-@pytest.mark.usefixtures("tiny_splits")
-@pytest.mark.parametrize("split_above_bytes", [10**9, 0], ids=["whole", "split"])
-def test_every_value_survives(spark, tmp_path, split_above_bytes):
+def test_every_value_survives_being_read_in_many_splits(spark, tmp_path, configure):
+    configure({SPLIT_BYTES: "700"})
     chance = random.Random(3)
     pieces = ['"', '""', ",", "\n", "\n\n", "\r\n", "\\", " ", "\t", "#", "é😀", "null", "x"]
     records = [
@@ -46,25 +39,45 @@ def test_every_value_survives(spark, tmp_path, split_above_bytes):
     csv.writer(text, lineterminator="\n").writerows(records)
     folder = export(tmp_path, "gift/a.csv", '\ufeff"id", a ,b\n' + text.getvalue())
 
-    table = ExportFolder(spark, folder, split_above_bytes).read("gift")
+    table = ExportFolder(spark, folder).read("gift")
     assert table.columns == ["id", "a", "b"]
     expected = Counter(tuple(field or None for field in [*each, "", ""][:3]) for each in records)
     assert Counter(rows_of(table)) == expected
 
 
-@pytest.mark.parametrize("split_above_bytes", [10**9, 0], ids=["whole", "split"])
-def test_files_may_differ_in_order_line_ends_and_compression(spark, tmp_path, split_above_bytes):
-    export(tmp_path, "gift/a[1].csv", 'id,name\r\n1,x\r\n3,"a\nb"\r\n')
-    export(tmp_path, "gift/parts/b.csv.gz", "name,id\ny,2\n")
-    folder = export(tmp_path, "gift/header_only.csv", "id,name\n")
-    table = ExportFolder(spark, folder, split_above_bytes).read("gift")
-    assert rows_of(table, "id", "name") == [("1", "x"), ("2", "y"), ("3", "a\nb")]
+@pytest.mark.parametrize("split_bytes", ["128m", "7"])
+def test_odd_files_give_the_same_rows_at_any_split_size(spark, tmp_path, configure, split_bytes):
+    configure({SPLIT_BYTES: split_bytes})
+    files = {
+        "crlf[1].csv": ('id,v\r\n1,x\r\n2,"a\r\nb"\r\n', [("1", "x"), ("2", "a\r\nb")]),
+        "cr.csv": ('id,v\r3,x\r4,"a\rb\nc"\r', [("3", "x"), ("4", "a\rb\nc")]),
+        "inches.csv": (
+            'id,v\n5,5" disk\n6,"a\n""b"""\n#7,8" disk',
+            [("5", '5" disk'), ("6", 'a\n"b"'), ("#7", '8" disk')],
+        ),
+        "empty_record.csv": ("id,v\n8,x\n\n \n", [("8", "x"), (None, None), (" ", None)]),
+        "parts/reordered.csv.gz": ("v,id\ny,9\n", [("9", "y")]),
+        "header_only.csv": ("id,v\n", []),
+    }
+    folders = [export(tmp_path, f"gift/{name}", text) for name, (text, _) in files.items()]
+    table = ExportFolder(spark, folders[0]).read("gift")
+    assert Counter(rows_of(table, "id", "v")) == Counter(row for _, rows in files.values() for row in rows)
+
+
+def test_a_quote_that_is_never_closed_swallows_no_record(spark, tmp_path):
+    folder = export(tmp_path, "gift/a.csv", 'id,v\n1,"open\n2,x\n3,"a,b"\n4,"open again\n5,y\n')
+    rows = dict(rows_of(ExportFolder(spark, folder).read("gift")))
+    assert list(rows) == list("12345") and [rows[key] for key in "235"] == ["x", "a,b", "y"]
 
 
-def test_a_stray_quote_stops_a_split_read_instead_of_gluing_records(spark, tmp_path):
-    folder = export(tmp_path, "gift/a.csv", 'id,size\n1,5" disk\n2,none\n3,8" disk\n')
-    with pytest.raises(SPARK_ERRORS, match="broken quoting"):
-        ExportFolder(spark, folder, split_above_bytes=0).read("gift").collect()
+def test_an_unreadable_file_is_refused_and_leaves_the_raw_table(warehouse, tmp_path):
+    folder = export(tmp_path, "gift/a.csv", "id\n1\n")
+    landing.load_exports(warehouse, folder, warehouse.new_run())
+    for content in ("id\ncafé\n".encode("latin-1"), "id\n2\n".encode("utf-16"), b'"id\n2\n'):
+        Path(folder, "gift/b.csv").write_bytes(content)
+        (load,) = landing.load_exports(warehouse, folder, warehouse.new_run())
+        assert load.error
+    assert rows_of(warehouse.raw("gift").read(), "id") == ["1"]
 
 
 def test_loading_replaces_verifies_and_carries_on_after_a_failure(warehouse, tmp_path):
@@ -82,7 +95,7 @@ def test_loading_replaces_verifies_and_carries_on_after_a_failure(warehouse, tmp
     }
 
 
-@pytest.mark.parametrize("place", ["raw/gift/_parts", "control/landing"])
+@pytest.mark.parametrize("place", ["raw/gift/_published", "control/run_log"])
 def test_no_row_lands_twice_or_is_lost_after_a_stop(spark, warehouse, cut_power, place):
     source = raw_table(spark, [*(version(n, n) for n in range(1, 7)), version(9, "soon")])
     landing.extract_and_land(warehouse, "gift", source, warehouse.new_run(day(2)))

@@ -12,7 +12,7 @@ from sievehouse.cli import ready_made_queries
 from sievehouse.queries import catalog_runs, cleaning, profiles, refreshes
 from sievehouse.queries.catalog_runs_sql import RUN_CATALOG_FULL
 from sievehouse.queries.cleaning_sql import CAMPAIGN_DIMENSION_ATTRIBUTES
-from sievehouse.queries.common_sql import JULY, OBJECTS, current, per_object
+from sievehouse.queries.common_sql import OBJECTS, current, per_object
 from sievehouse.queries.profiles_sql import FIELD_PROFILE_WITH_EXACT_DISTINCT
 from tests.support import assert_matches_sql, duck, rows_of
 
@@ -109,8 +109,8 @@ def test_clean_other_objects(spark, crm_dir):
     rows = refreshes.clean_other_objects(spark, crm_dir).collect()
     records = {(row.object_name, row.record_id) for row in rows}
     assert len(records) == len(rows)
-    in_july = per_object(lambda name: f"SELECT record_id FROM {current(name, JULY)}", OBJECTS[1:])
-    assert records >= set(duck(crm_dir).sql(f"FROM {in_july}").fetchall())
+    live = per_object(lambda name: f"SELECT record_id FROM {current(name)}", OBJECTS[1:])
+    assert records == set(duck(crm_dir).sql(f"FROM {live}").fetchall())
     assert {row.clean_flag for row in rows} == {"CLEAN", "REVIEW", "HELD"}
     assert any(row.open_alerts for row in rows) and any(row.updated_run == 2 for row in rows)
     for row in rows:

@@ -17,19 +17,19 @@ from sievehouse.plans.cleaning import CleanLayer
 from sievehouse.plans.objects import GatePolicy, ObjectPlan
 from sievehouse.plans.refresh import refresh
 from sievehouse.plans.staging import Staging
-from sievehouse.sources.csv_exports import ExportFolder
+from sievehouse.sources.tables import Table
 from sievehouse.sources.warehouse import Warehouse
-from sievehouse.streaming.jobs import raw_stream, stream_landing, stream_refinement
+from sievehouse.streaming.jobs import raw_stream, stream_exports, stream_refinement
 from tests.support import CAMPAIGN_COLUMNS, PowerCut, day, raw_table, rid, rows_of, version
 
 RULES = numbered([*campaigns.GATE_RULES, rule_named(campaigns.RULES, "CAM-008")])
 PLAN = ObjectPlan("campaign", RULES, campaigns.CLEAN)
 AFTER_STAGING = (
-    "exceptions/campaign/_parts",
+    "exceptions/campaign/_published",
     "control/results",
     "control/rules",
-    "clean/campaign/_parts",
-    "alerts/campaign/_parts",
+    "clean/campaign/_published",
+    "alerts/campaign/_published",
     "control/clean",
 )
 
@@ -60,13 +60,13 @@ def test_two_versions_of_a_campaign_through_every_layer(warehouse, deliver):
         ("CAM-006", "gbp", "Resolved"),
         ("CAM-008", "Won=1200; All=1000; Excess=200.00", "Open"),
     ]
-    smoke_tests(warehouse, ["campaign"]).raise_if_failed()
+    smoke_tests(warehouse, {"campaign": RULES}).raise_if_failed()
 
 
 def test_a_stop_at_every_stage_ends_in_the_same_tables(spark, tmp_path, deliver, cut_power):
     first = [campaign(1, 1, "2000"), campaign(2, 1), campaign(3, 1, "2000")]
     second = [campaign(1, 2), campaign(2, 2, "2000"), campaign(3, 2, isdeleted="true"), campaign(4, 2)]
-    places = ("raw/campaign/_parts", "staging/campaign/_parts", "control/staging", *AFTER_STAGING)
+    places = ("raw/campaign/_published", "staging/campaign/_published", "control/staging", *AFTER_STAGING)
     endings = []
     for name, stops in (("calm", ()), ("stormy", places)):
         warehouse = Warehouse(spark, str(tmp_path / name))
@@ -87,7 +87,7 @@ def test_the_gate_fails_the_run_until_a_full_rebuild_finds_the_fault_gone(wareho
     shut = deliver(warehouse, warehouse.new_run(), campaign(1, 2), campaign("bad id", 2))
     assert (shut.status, shut.open_critical) == ("Failed", 1)
     with pytest.raises(SmokeTestsFailed, match="dq_zero_critical"):
-        smoke_tests(warehouse, ["campaign"]).raise_if_failed()
+        smoke_tests(warehouse, {"campaign": RULES}).raise_if_failed()
     removal, late = campaign("bad id", 3, isdeleted="true"), campaign(2, 1)
     rebuilt = deliver(warehouse, warehouse.new_run(), removal, late, full_rebuild=True)
     assert (rebuilt.status, rebuilt.open_critical, rebuilt.rows_cleaned) == ("Success", 0, 2)
@@ -95,6 +95,45 @@ def test_the_gate_fails_the_run_until_a_full_rebuild_finds_the_fault_gone(wareho
     assert rows_of(refreshes, "run_id", "status") == [(1, "Failed"), (2, "Success")]
 
 
+def test_the_record_gate_holds_every_fault_and_follows_late_rows_and_deletions(warehouse, deliver):
+    plan = replace(PLAN, gate=GatePolicy.RECORD, sync_deletes=True, by_arrival=True)
+    layer, faulty = CleanLayer(warehouse, campaigns.CLEAN), ["bad 1", "bad 2", "bad 3"]
+    deliver(warehouse, warehouse.new_run(), *(campaign(key, 5) for key in (1, 2, *faulty)), plan=plan)
+    assert rows_of(layer.held(), "record_id") == faulty
+    deletions = (campaign(key, 6, isdeleted="true") for key in (1, "bad 1"))
+    deliver(warehouse, warehouse.new_run(), *deletions, campaign(3, 1, "2000"), campaign(2, 1), plan=plan)
+    assert rows_of(layer.read(), "record_id", "updated_run") == [(rid(2), 1), (rid(3), 2)]
+    assert rows_of(layer.held(), "record_id") == faulty[1:]
+    still_open = all_exceptions(warehouse).where("resolved_run IS NULL")
+    assert rows_of(still_open, "record_id") == [*faulty[1:], rid(3)]
+
+
+def test_links_wait_for_their_parent_table_and_are_rechecked_when_it_changes(spark, warehouse):
+    link = checks.foreign_key("donor", "raw_contact", skip_if_parent_empty=True)
+    plan = ObjectPlan("gift", [Rule("gift", "LINKED", HIGH, link, rule_id=1)], by_arrival=True)
+
+    def night(gifts: list[dict], contacts: list[int], store=Table.append) -> None:
+        run = warehouse.new_run()
+        if contacts:
+            store(warehouse.raw("contact"), raw_table(spark, [version(n, 1) for n in contacts]), run)
+        deliveries = {"gift": raw_table(spark, gifts, ("donor",))} if gifts else {}
+        assert not refresh(warehouse, [plan], run, deliveries=deliveries)[0].error
+
+    night([version(n, 1, donor=rid(10 + n)) for n in range(1, 6)], [])
+    night([], [11])
+    night([version(3, 2, donor=rid(11)), version(4, 2, isdeleted="true")], [12, 14])
+    night([], [11, 15], Table.replace)
+    statuses = [status for _, status in rows_of(result_history(warehouse), "run_id", "check_status")]
+    assert statuses == ["DEFERRED", "FAIL", "FAIL", "FAIL"]
+    assert rows_of(all_exceptions(warehouse), "record_id", "first_run", "resolved_run", "resolution") == [
+        (rid(2), 2, 3, "PARENT_ARRIVED"),
+        (rid(2), 4, None, None),
+        (rid(3), 2, 3, "LINK_CHANGED"),
+        (rid(4), 2, 3, "RECORD_GONE"),
+        (rid(5), 2, 4, "PARENT_ARRIVED"),
+    ]
+
+
 def test_the_strict_gate_stays_shut_when_a_critical_rule_cannot_run(warehouse, deliver):
     plan = replace(PLAN, rules=[replace(RULES[0], check=BrokenCheck("unmapped"))], gate=GatePolicy.STRICT)
     assert "not current" in deliver(warehouse, warehouse.new_run(), campaign(1, 1), plan=plan).error
@@ -117,7 +156,8 @@ def test_a_stream_catches_up_with_held_and_late_rows_across_replays(spark, wareh
         table.coalesce(1).write.mode("append").parquet(inbox)
 
         def work_off() -> None:
-            stream_refinement(warehouse, PLAN, raw_stream(spark, inbox, table.schema)).awaitTermination()
+            arriving = raw_stream(spark, inbox, table.schema)
+            stream_refinement(warehouse, PLAN, arriving, rewrite_every=2).awaitTermination()
 
         for place in stops:
             cut_power(place, OSError)
@@ -129,7 +169,7 @@ def test_a_stream_catches_up_with_held_and_late_rows_across_replays(spark, wareh
     assert arrive(campaign(1, 5, "2000"), campaign(3, 5, isdeleted="true")) == [(rid(1), "2000")]
     assert arrive(campaign(1, 6, "10"), campaign(2, 1), campaign("bad id", 6)) == [(rid(1), "2000")]
     last = [campaign("bad id", 7, isdeleted="true"), campaign(3, 1), campaign(1, 2, "2000")]
-    stops = ("control/newest", "control/rules", "control/clean")
+    stops = ("control/staging", "control/rules", "control/clean")
     assert arrive(*last, stops=stops) == [(rid(1), "10"), (rid(2), "0")]
     resolved = rows_of(all_exceptions(warehouse), "check_name", "resolved_run")
     assert resolved == [("CAM-002", 3), ("CAM-008", 2)]
@@ -154,26 +194,26 @@ def test_a_running_stream_sees_parents_that_land_after_it_started(spark, warehou
         stream.processAllAvailable()
     finally:
         stream.stop()
-    assert rows_of(result_history(warehouse), "rows_checked") == [1, 1]
+    assert rows_of(result_history(warehouse), "rows_checked", "failed_count") == [(1, 1), (2, 1)]
     assert rows_of(all_exceptions(warehouse), "record_id") == [rid(1)]
 
 
-def test_each_export_file_lands_exactly_once(spark, warehouse, tmp_path):
+def test_each_export_file_lands_exactly_once_and_by_its_own_header(spark, warehouse, tmp_path):
     folder = tmp_path / "exports" / "gift"
     folder.mkdir(parents=True)
 
     def work_off() -> None:
-        records = ExportFolder(spark, str(folder.parent)).read_stream("gift", files_per_batch=1)
-        stream_landing(warehouse, "gift", records).awaitTermination()
+        stream_exports(warehouse, str(folder.parent), "gift", files_per_batch=1).awaitTermination()
 
     (folder / "first a+b.csv").write_text('id,note\n1,"two\nlines"\n')
     work_off()
     # Without its commit mark, Spark takes the batch for unfinished and replays it.
     for mark in (tmp_path / "warehouse/checkpoints/landing/gift/commits").iterdir():
         mark.unlink()
-    (folder / "second.csv").write_text("id,note\n2\n")
+    (folder / "second.csv").write_text("note,id\nx,2\n\n")
     work_off()
     assert rows_of(warehouse.raw("gift").read(), "id", "note", "_etl_source_file", "_etl_run_id") == [
+        (None, None, "second.csv", 2),
         ("1", "two\nlines", "first a+b.csv", 1),
-        ("2", None, "second.csv", 2),
+        ("2", "x", "second.csv", 2),
     ]

@@ -53,9 +53,9 @@ def test_check(spark, check, passing, failing):
     assert [value for _, value in rows_of(found, "record_id", "exception_value")] == failing
 
 
-@pytest.mark.parametrize("small_up_to_bytes", [10**9, 0], ids=["small", "large"])
-def test_links_and_duplicates_are_looked_up_beyond_the_batch(spark, monkeypatch, small_up_to_bytes):
-    monkeypatch.setattr(joins, "ONE_TASK_BYTES", small_up_to_bytes)
+@pytest.mark.parametrize("broadcast_keys", [1000, 0], ids=["small", "large"])
+def test_links_and_duplicates_are_looked_up_beyond_the_batch(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", broadcast_keys)
     history = [
         version(1, 1, code="a"),
         version(2, 2, code=" A ", parent=f" {rid(1)} "),
@@ -81,12 +81,13 @@ def test_links_and_duplicates_are_looked_up_beyond_the_batch(spark, monkeypatch,
         (5, rid(2)),
         (5, rid(3)),
     ]
+    assert verdicts.results[5].status == "DEFERRED"
 
 
 def test_many_rules_and_rules_that_nothing_can_fail_are_counted(spark):
     staged = keyed(raw_table(spark, [version(n, 1, v=str(n)) for n in range(30)]))
     many = rules_for(*(checks.at_least("v", minimum) for minimum in range(25)))
-    verdicts = evaluate(staged, many, day(2), scopes={rule.rule_id: "true" for rule in many})
+    verdicts = evaluate(staged, many, day(2), list_checked=True)
     assert [result.failed_count for result in verdicts.results] == list(range(25))
     assert rows_of(verdicts.failures) == rows_of(failures(staged, many, day(2)))
     assert rows_of(verdicts.checked.rows, "record_id") == [rid(n) for n in range(30)]
@@ -119,6 +120,23 @@ def test_a_rule_that_cannot_run_affects_no_other(spark):
     assert spark.catalog.dropTempView("precious")
 
 
+def test_stored_queries_are_standard_sql_whatever_the_session(spark, configure):
+    configure({"spark.sql.ansi.enabled": "false"})
+    conditions = {
+        """ "v" = 'Planned' """: "Planned",
+        r"v = 'a\b'": r"a\b",
+        "v = 'c:\\'": "c:\\",
+        "v = 'it''s'": "it's",
+        "v = '${x}'": "${x}",
+    }
+    query = "SELECT id record_id, v exception_value, '' exception_details, 1 etl_run_id FROM {{SOURCE_VIEW}} WHERE "
+    rules = rules_for(*(QueryCheck(query + each) for each in [*conditions, "CAST(v AS INT) > 0"]))
+    staged = current(raw_table(spark, [version(n, 1, v=v) for n, v in enumerate([*conditions.values(), "its"])]))
+    verdicts = evaluate(staged, rules, day(2))
+    assert rows_of(verdicts.failures, "rule_id", "exception_value") == list(enumerate(conditions.values(), 1))
+    assert verdicts.results[-1].status == "ERROR"
+
+
 def test_only_a_confirmed_mapping_redirects_a_catalog_rule(spark):
     def entry(rule_id: int, target: str, name: str = "gift", active: bool = True) -> dict:
         return {"rule_id": rule_id, "object_name": name, "target_column": target, "is_active": active}

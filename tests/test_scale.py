@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import io
+from collections import Counter
 from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import functions as F
 
-from sievehouse.crm import contacts
+from sievehouse.crm import allocations, contacts
 from sievehouse.functions.sql import micros
 from sievehouse.operators import joins, profiling, ranking
 from sievehouse.operators.evaluation import failures
 from sievehouse.operators.latest import after_cursor, current
+from sievehouse.operators.links import link_problems
 from sievehouse.operators.sampling import sample_current, sample_rows
 from sievehouse.queries.inputs import JULY, CrmFolder
-from tests.support import data_dir, day, rows_of
+from tests.support import data_dir, day, rows_of, spark_jobs
 
 
 def plan_of(frame, mode: str = "simple") -> str:
@@ -25,28 +27,37 @@ def plan_of(frame, mode: str = "simple") -> str:
 
 
 @pytest.fixture
-def no_broadcasts(spark):
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def no_broadcasts(configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 @pytest.mark.usefixtures("no_broadcasts")
-def test_a_lookup_spreads_hot_and_null_keys_and_loses_nothing(spark, monkeypatch):
-    monkeypatch.setattr(joins, "ONE_TASK_BYTES", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 200)
+def test_a_lookup_spreads_hot_and_null_keys_and_loses_nothing(spark, configure):
+    configure(
+        {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        }
+    )
     link = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS link"
-    rows = spark.range(30_000).selectExpr("CAST(id AS STRING) AS record_id", link)
-    table = spark.range(20_000).selectExpr("id AS link", "-id AS found")
+    rows = spark.range(30_000, numPartitions=10).selectExpr("CAST(id AS STRING) AS record_id", link)
+    table = spark.range(20_000).groupBy(F.expr("id DIV 2 AS link")).count()
     joined = joins.lookup(rows, table, ["link"])
     assert rows_of(joined) == rows_of(rows.join(table, ["link"], "left"))
-    assert max(rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < 6000
+    tasks = Counter(task for task, *_ in rows_of(joined, "spark_partition_id()", "*"))
+    assert max(tasks.values()) < 6000
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_checking_links_stages_the_records_once(spark):
+    tables = CrmFolder(spark, data_dir("sf0.001"))
+    records = tables.current(allocations.OBJECT)
+    parents = {column: tables.raw(name) for column, name in allocations.LINKS.items()}
+    with spark_jobs(spark) as jobs:
+        plan = plan_of(link_problems(records, parents))
+    assert not jobs and plan.count("row_number(), 1, Partial") == 1
 
 
 def test_ranks_by_range_equal_a_plain_window(spark, monkeypatch):
@@ -116,3 +127,9 @@ def test_a_table_of_529_columns_is_profiled_like_any_other(spark):
         ("seen", "date", 0, None, day(1)),
         ("share", "number", 0, -1.5, None),
     ]
+
+
+def test_long_values_are_counted_exactly_by_their_digests(spark):
+    values = "repeat('x', 30000), repeat('x', 30000), repeat('x', 30000) || 'y', repeat(' ', 99), '', NULL"
+    table = spark.sql(f"SELECT explode(array({values})) AS id")
+    assert rows_of(profiling.null_analysis({"t": table}), "missing_count", "distinct_values") == [(3, 4)]

@@ -10,7 +10,7 @@ import pytest
 from sievehouse.functions.sql import micros
 from sievehouse.operators.latest import DuplicateKeys, current, keyed, require_unique_keys
 from sievehouse.operators.technical import technical_checks
-from sievehouse.plans.staging import ArrivalStaging, Staging
+from sievehouse.plans.staging import Staging
 from tests.support import PowerCut, day, raw_table, rid, rows_of, version
 
 
@@ -88,7 +88,7 @@ def test_a_late_row_waits_for_a_rebuild_but_counts_as_a_version(spark, warehouse
 
 
 def test_refreshing_by_arrival_equals_a_rebuild_in_any_order(spark, warehouse):
-    history, staging, received = random_history(60), ArrivalStaging(warehouse, "gift"), []
+    history, staging, received = random_history(60), Staging(warehouse, "gift"), []
     random.Random(6).shuffle(history)
     for delivery in batched(history + history[:20], 20):
         received += delivery
@@ -97,24 +97,18 @@ def test_refreshing_by_arrival_equals_a_rebuild_in_any_order(spark, warehouse):
         assert state.staged_rows == len(live_runs(received))
 
 
-@pytest.mark.parametrize(
-    ("kind", "step", "state"),
-    [
-        (Staging, Staging.refresh, "control/staging"),
-        (ArrivalStaging, ArrivalStaging.absorb, "control/newest"),
-    ],
-)
-def test_a_stop_before_saving_changes_neither_table_nor_counts(
-    spark, warehouse, cut_power, kind, step, state
-):
-    staging = kind(warehouse, "gift")
+@pytest.mark.parametrize("step", [Staging.refresh, Staging.absorb])
+def test_a_stop_around_publishing_changes_neither_table_nor_counts(spark, warehouse, cut_power, step):
+    staging = Staging(warehouse, "gift")
     step(staging, raw_table(spark, [version(1, 1), version(2, 1)]), warehouse.new_run())
     changes = raw_table(spark, [version(1, 2), version(2, 2, isdeleted="true"), version(3, 2)])
     run = warehouse.new_run()
-    cut_power(state)
-    with pytest.raises(PowerCut):
-        step(staging, changes, run)
+    for place in ("staging/gift/_published", "control/staging"):
+        cut_power(place)
+        with pytest.raises(PowerCut):
+            step(staging, changes, run)
     resumed = step(staging, changes, run)
     assert (resumed.changed_keys, resumed.rows_deleted, resumed.rows_inserted) == (3, 2, 2)
     assert step(staging, changes, run) == resumed
     assert rows_of(staging.read(), "id", "staged_run") == [(rid(1), 2), (rid(3), 2)]
+    assert rows_of(staging.runs(), "run_id", "staged_rows") == [(1, 2), (2, 2)]

@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from sievehouse import scratch
 from sievehouse.frames import local_frame
+from sievehouse.plans.maintenance import rewrite_tables
+from sievehouse.plans.upserts import KeyedTable, as_changes
 from sievehouse.session import SPARK_ERRORS, shared_folder
-from sievehouse.sources import tables
-from sievehouse.sources.tables import as_changes
+from sievehouse.sources.tables import RunAlreadyAppended
 from sievehouse.sources.warehouse import Warehouse
-from tests.support import day, rows_of
+from tests.support import PowerCut, day, rows_of
 
 
 @pytest.mark.parametrize("broadcast_keys", [1000, 4])
-def test_merges_behave_like_a_dictionary(spark, warehouse, monkeypatch, broadcast_keys):
+def test_merges_behave_like_a_dictionary_also_across_a_rewrite(spark, warehouse, monkeypatch, broadcast_keys):
     monkeypatch.setattr(scratch, "BROADCAST_KEYS", broadcast_keys)
-    monkeypatch.setattr(tables, "BROADCAST_KEYS", broadcast_keys)
-    table, expected, chance = warehouse.table("t", key=["k"]), {}, random.Random(1)
+    table, expected, chance = KeyedTable(warehouse, "layer/t", ["k"]), {}, random.Random(1)
     for value in range(5):
         edits = [
             {"k": key, "v": value, "stored": key in expected, "gone": chance.random() < 0.3}
@@ -33,64 +34,56 @@ def test_merges_behave_like_a_dictionary(spark, warehouse, monkeypatch, broadcas
         for edit in edits:
             if edit["gone"]:
                 del expected[edit["k"]]
+        if value == 2:
+            assert not table.unused_folders()
+            assert [rewrite_tables(warehouse, warehouse.new_run()) for _ in range(2)] == [["layer/t"], []]
+            assert rows_of(table.read(after=3)) == [] and len(table.unused_folders()) == 1
     assert rows_of(table.read()) == sorted(expected.items())
-    assert bool(table.unused_folders()) == (len(table.parts()) < 5) == (broadcast_keys == 4)
+    assert rows_of(table.read(after=3)) == sorted(item for item in expected.items() if item[1] >= 3)
 
 
-def test_a_large_merge_does_not_rewrite_a_much_larger_table(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(scratch, "BROADCAST_KEYS", 10)
-    monkeypatch.setattr(tables, "BROADCAST_KEYS", 10)
-    table = warehouse.table("t", key=["id"])
-    table.replace(spark.range(1000).selectExpr("id", "0 AS v"), warehouse.new_run())
-    for changed, parts_after in ((50, 2), (1, 1)):
-        changes = as_changes(spark.range(changed).selectExpr("id", "1 AS v"), stored="true")
-        table.merge(changes, warehouse.new_run())
-        assert len(table.parts()) == parts_after
-        assert rows_of(table.read(), "count(*)", "sum(v)") == [(1000, 50)]
-
-
-def test_a_run_appends_once_and_later_parts_can_be_read_alone(spark, warehouse):
+def test_a_run_appends_one_delivery_and_later_steps_can_be_read_alone(spark, warehouse):
     table, first, second = warehouse.table("t"), warehouse.new_run(), warehouse.new_run()
-    table.append(spark.range(2), first)
-    table.append(spark.range(2, 3), second)
-    assert table.append(spark.range(2), first).rows == 2
-    assert rows_of(table.read()) == [0, 1, 2]
-    assert rows_of(table.read(since=1)) == rows_of(table.read(run=second)) == [2]
-    assert rows_of(table.read(since=2)) == []
+    assert [table.append(spark.range(2), first) for _ in range(2)] == [2, 2]
+    with pytest.raises(RunAlreadyAppended):
+        table.append(spark.range(5, 7), first)
+    assert [table.append(spark.range(2, end), second, delivery="named") for end in (3, 2)] == [1, 1]
+    for run in (first, second):
+        with pytest.raises(RunAlreadyAppended):
+            table.append(spark.range(2, 3), run, delivery="another")
+    assert [rows_of(table.read(after=step)) for step in range(3)] == [[0, 1, 2], [2], []]
 
 
-def test_failed_vetoed_and_misshapen_writes_leave_the_table_as_it_was(spark, warehouse):
+def test_failed_unpublished_and_misshapen_writes_never_show(spark, warehouse, cut_power):
     table = warehouse.table("t")
     table.replace(spark.range(1), warehouse.new_run())
-
-    def veto(_):
-        raise AssertionError("vetoed")
-
     with pytest.raises(SPARK_ERRORS):
         table.append(spark.range(9).selectExpr("1 DIV (8 - id) AS id"), warehouse.new_run())
-    with pytest.raises(AssertionError, match="vetoed"):
-        table.replace(spark.range(5), warehouse.new_run(), veto)
+    cut_power("t/_published")
+    with pytest.raises(PowerCut):
+        table.append(spark.range(7, 9), warehouse.new_run())
+    table.draft(spark.range(5), warehouse.new_run(), whole=True)
     with pytest.raises(ValueError, match="columns differ"):
         table.append(spark.range(1).toDF("other"), warehouse.new_run())
     assert rows_of(table.read()) == [0]
+    table.append(spark.range(1, 2), warehouse.new_run())
+    assert (rows_of(table.read()), rows_of(table.read(after=1))) == ([0, 1], [1])
 
 
-def test_a_document_sees_what_another_process_saved(spark, warehouse):
-    mine, theirs = warehouse.document("d"), Warehouse(spark, warehouse.root).document("d")
-    assert mine.load() == {}
-    for n in range(1, 20):
-        theirs.save({"n": n})
-        assert warehouse.document("d").version == n
-    assert (mine.load(), mine.load(1)) == ({"n": 19}, {"n": 1})
-
+def test_control_files_do_not_grow_with_the_runs(spark, warehouse):
+    table, sizes = warehouse.table("t"), set()
+    for number in range(4):
+        table.append(spark.range(1), warehouse.new_run(), delivery="one row")
+        Warehouse(spark, warehouse.root).document("d").save({"n": number})
+        sizes.add(tuple(sorted((path, path.stat().st_size) for path in Path(warehouse.root).rglob("*.json"))))
+    assert len(sizes) == 1 and warehouse.document("d").load() == {"n": 3}
 
-def test_of_two_overlapping_writes_the_later_one_fails(spark, warehouse):
-    def overtake(_):
-        warehouse.table("t").replace(spark.range(1), warehouse.new_run())
 
-    with pytest.raises(FileExistsError):
-        warehouse.table("t").replace(spark.range(5), warehouse.new_run(), verify=overtake)
-    assert rows_of(warehouse.table("t").read()) == [0]
+def test_a_run_id_is_given_out_once_even_if_the_counter_was_not_saved(warehouse, cut_power):
+    cut_power("last_run")
+    with pytest.raises(PowerCut):
+        warehouse.new_run()
+    assert warehouse.new_run().id == 2
 
 
 def test_the_run_log_shows_each_runs_last_status(warehouse):

@@ -18,6 +18,9 @@ MAX_DISTANCE = 2
 SEGMENT_BITS = 23
 INDEX_BITS = 12
 
+# On average.
+KEYS_PER_FINGERPRINT = 21
+
 # x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1, the code's generator polynomial.
 _GENERATOR = 0b110001110101
 _CHECK_BITS = SEGMENT_BITS - INDEX_BITS
@@ -51,7 +54,7 @@ def nearby_codewords(segments: np.ndarray) -> np.ndarray:
 
 
 def fuzzy_keys(fingerprints: np.ndarray) -> pa.Array:
-    """About twenty keys per fingerprint, such that any two within two bits share one.
+    """The keys of each fingerprint. Any two fingerprints within two bits share one.
 
     A fingerprint is two segments and an 18-bit rest. Either one segment has no error, and it makes
     a key with each codeword near the other. Or both have exactly one, and then the rest has none and

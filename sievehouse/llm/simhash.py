@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from sievehouse.llm.batches import annotate
 from sievehouse.llm.columns import unused_names
-from sievehouse.llm.golay import MAX_DISTANCE, fuzzy_keys
+from sievehouse.llm.golay import KEYS_PER_FINGERPRINT, MAX_DISTANCE, fuzzy_keys
 from sievehouse.llm.words import as_bytes, shingle_hashes
 from sievehouse.operators.joins import lookup
 from sievehouse.operators.matching import connected_components
-from sievehouse.scratch import broadcast_if_few, written
+from sievehouse.scratch import Counted, broadcast_if_few, in_few_files, written
 from sievehouse.specs import KEY
 
 # The fingerprints of a fuller bucket are not compared with each other, but meet at midpoints.
@@ -47,20 +47,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     named after the least id that links reach; it is null only if all its ids are. Texts without
     words have the fingerprint zero and link like any other. No link is missed.
     """
-    members = _members(docs, shingle_words, max_distance)
+    members = _members(docs, shingle_words, max_distance).rows
     return members.select("identity.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Exactly one row of each group: that with the least id, nulls last, and once if it is repeated."""
     (identity,) = unused_names(docs, "identity")
-    surplus = written(
-        _members(docs, shingle_words, max_distance)
-        .groupBy(F.col("identity").alias(identity), F.expr("identity = keeper AS stays"))
-        .count()
-        .where("NOT stays OR count > 1"),
-        repeated="count_if(stays)",
-    )
+    members = _members(docs, shingle_words, max_distance)
+    copies = members.rows.groupBy(F.col("identity").alias(identity), F.expr("identity = keeper AS stays")).count()
+    surplus = in_few_files(copies.where("NOT stays OR count > 1"), members.count)
+    surplus = written(surplus, repeated="count_if(stays)")
     rows = docs.withColumn(identity, _identity())
     kept = rows.join(broadcast_if_few(surplus.rows.select(identity), surplus.count), identity, "left_anti")
     if repeated := surplus.measures["repeated"]:
@@ -83,9 +80,10 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         return fuzzy_keys(values.to_numpy())
 
     keys = fingerprints.select("fingerprint", F.explode_outer(keys_of("fingerprint")).alias("key"))
+    size = KEYS_PER_FINGERPRINT * fingerprints.count()
     buckets = keys.groupBy("key").count().where("count > 1")
-    buckets = written(buckets.select("key", (F.col("count") > CROWDED_ABOVE).alias("crowded"))).rows
-    sharing = written(lookup(keys, buckets, ["key"], "inner")).rows
+    buckets = _stored(buckets.select("key", (F.col("count") > CROWDED_ABOVE).alias("crowded")), size).rows
+    sharing = _stored(lookup(keys, buckets, ["key"], "inner"), size).rows
 
     close = F.expr(f"greater > lesser AND bit_count(greater ^ lesser) <= {max_distance}")
     sparse = sharing.where("NOT crowded")
@@ -116,22 +114,25 @@ def _links_by_midpoint(fingerprints: DataFrame) -> DataFrame:
     )
 
 
-def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> Counted:
     """Each row's ``identity`` and ``fingerprint``, and as ``keeper`` the least identity of its group."""
 
     def measure(texts: pa.Array) -> dict:
         return {"fingerprint": [fingerprint(text, shingle_words) for text in as_bytes(texts)]}
 
     rows = annotate(docs.select(_identity().alias("identity"), "text"), "fingerprint bigint", measure)
-    rows = written(rows.drop("text")).rows
-    distinct = written(rows.groupBy("fingerprint").agg(F.min("identity").alias("keeper"))).rows
-    roots = _roots(fingerprint_links(distinct.select("fingerprint"), max_distance))
-    linked = written(distinct.join(roots, "fingerprint")).rows
+    rows = written(rows.drop("text"))
+    distinct = _stored(rows.rows.groupBy("fingerprint").agg(F.min("identity").alias("keeper")), rows.count).rows
+    links = _stored(fingerprint_links(distinct.select("fingerprint"), max_distance), rows.count)
+    linked = _stored(distinct.join(_roots(links), "fingerprint"), links.count).rows
     least = linked.groupBy("root").agg(F.min("keeper").alias("least"))
-    moved = lookup(linked.drop("keeper"), least, ["root"], "inner")
-    keepers = distinct.join(moved, "fingerprint", "left")
-    keepers = written(keepers.select("fingerprint", F.coalesce("least", "keeper").alias("keeper"))).rows
-    return lookup(rows, keepers, ["fingerprint"], "inner")
+    keepers = distinct.join(lookup(linked.drop("keeper"), least, ["root"], "inner"), "fingerprint", "left")
+    keepers = keepers.select("fingerprint", F.coalesce("least", "keeper").alias("keeper"))
+    return Counted(in_few_files(lookup(rows.rows, keepers, ["fingerprint"], "inner"), rows.count), rows.count)
+
+
+def _stored(rows: DataFrame, about: int) -> Counted:
+    return written(in_few_files(rows, about))
 
 
 def _identity() -> Column:
@@ -139,15 +140,15 @@ def _identity() -> Column:
     return F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", F.xxhash64("text").alias("digest"))
 
 
-def _roots(links: DataFrame) -> DataFrame:
+def _roots(links: Counted) -> DataFrame:
     """Each linked ``fingerprint`` with the ``root`` of its component.
 
     Every task first turns its bounded share of the links into stars, which saves most of the rounds.
     """
-    links = written(links)
     shares = links.rows.repartitionByRange(max(1, math.ceil(links.count / LINKS_PER_TASK)), "greater")
     stars = shares.mapInArrow(_stars, "greater bigint, lesser bigint").distinct()
-    return connected_components(stars.toDF(KEY, "lesser")).withColumnRenamed(KEY, "fingerprint")
+    stars = in_few_files(stars.toDF(KEY, "lesser"), links.count)
+    return connected_components(stars).withColumnRenamed(KEY, "fingerprint")
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -49,7 +49,7 @@ _LETTERS = alphabet(
     fold_case=True,
 )
 _QUOTATION_MARKS = "[“”„«»]"
-_OTHER_PUNCTUATION = "[ ¡¿ - ‐- 　-。]"
+_OTHER_PUNCTUATION = "[¡¿\u00a0\u2000-\u200a\u2010-\u2029\u3000-\u3002]"
 
 _STEM_LETTERS = range(4, 10)
 _LEAST_PRECISION = 0.6

@@ -34,12 +34,12 @@ def prose(seed: int, words: int, lang: str = "aa") -> str:
 
 
 def numbered(texts: Iterable[str | None], first: int = 0, **columns) -> list[dict]:
-    return [{"doc_id": first + n, "text": text, "lang": "aa", "source": "web"} | columns for n, text in enumerate(texts)]
+    return [{"doc_id": n, "text": text, "lang": "aa", "source": "web"} | columns for n, text in enumerate(texts, first)]
 
 
 def odd_rows(long_words: int = 60_000) -> list[dict]:
     """Nulls in every column, blank, tiny and very long texts, a repeated row and a shared id."""
-    texts = [None, "", " \t\r\n", "x", "Two Words", "É 😀 \x00\x1f é e", prose(1, long_words), "y" * 200_000]
+    texts = [None, "", " \t\r\n", "x", "Two Words", "É\xa0😀 \x00\x1f é\u2028e", prose(1, long_words), "y" * 200_000]
     rows = numbered(texts, first=9000)
     rows += numbered([prose(2, 40)], first=9100) * 2
     rows += numbered([prose(3, 40)], first=9100)
@@ -53,7 +53,8 @@ def frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
 
 
 def labels_of(spark: SparkSession, name: str, values: Iterable[tuple[int | None, int | None]]) -> DataFrame:
-    return local_frame(spark, ({"doc_id": doc_id, name: value} for doc_id, value in values), f"doc_id bigint, {name} int")
+    rows = ({"doc_id": doc_id, name: value} for doc_id, value in values)
+    return local_frame(spark, rows, f"doc_id bigint, {name} int")
 
 
 def records(rows: DataFrame) -> list[dict]:

@@ -56,10 +56,12 @@ def test_odd_rows_are_all_planned(spark):
     docs = frame(spark, rows)
     assert source_names(docs) == ["Wordless", "web", None]
     found = records(queries.planned_mix(docs))
-    assert Counter((r["doc_id"], r["size"]) for r in found) == Counter((r["doc_id"], len(words_of(r["text"]))) for r in rows)
+    sizes = Counter((row["doc_id"], len(words_of(row["text"]))) for row in rows)
+    assert Counter((row["doc_id"], row["size"]) for row in found) == sizes
     total = sum(row["size"] for row in found)
     assert {row["source"]: row["target"] for row in found} == {"Wordless": 0, None: 120, "web": total - 120}
-    assert [len(row["positions"]) for row in found if row["source"] == "Wordless" or row["doc_id"] == 9101].count(3) == 1
+    times_taken = {row["doc_id"]: len(row["positions"]) for row in found}
+    assert [times_taken[doc_id] for doc_id in (0, 1, 9101)] == [0, 0, 3]
     assert {row["_cell"] for row in found} == {"mine"}
 
 

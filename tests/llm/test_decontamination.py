@@ -74,8 +74,8 @@ def test_longest_matches_are_found_across_shards(spark, monkeypatch):
     found = rows_of(longest_matches(frame(spark, rows), benchmark_of(spark, items)))
     assert sorted(int(item_id) for item_id, *_ in found) == list(range(12))
     for item_id, length, item_start, doc_id, doc_start in found:
-        item = plain_words(items[int(item_id)][1])
-        assert plain_words(rows[doc_id]["text"])[doc_start : doc_start + length] == item[item_start : item_start + length]
+        item, words = plain_words(items[int(item_id)][1]), plain_words(rows[doc_id]["text"])
+        assert words[doc_start : doc_start + length] == item[item_start : item_start + length]
         longer = (f" {' '.join(item[i : i + length + 1])} " for i in range(len(item) - length))
         assert not any(run in text for run in longer for text in corpus)
 

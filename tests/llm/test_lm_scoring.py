@@ -34,7 +34,8 @@ def unigram_figures(training: list[dict], scored: list[dict]) -> list[tuple]:
 
 def random_model(classes: int) -> LogBilinear:
     draw = np.random.default_rng(0)
-    return LogBilinear(draw.dirichlet(np.ones(classes)), draw.normal(0, 0.3, (2 * classes + 2 * DIMENSIONS, DIMENSIONS)))
+    parameters = draw.normal(0, 0.3, (2 * classes + 2 * DIMENSIONS, DIMENSIONS))
+    return LogBilinear(draw.dirichlet(np.ones(classes)), parameters)
 
 
 def test_probabilities_add_up_to_one_in_every_context():

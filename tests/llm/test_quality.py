@@ -32,7 +32,8 @@ def shouting(seed: int) -> str:
 def test_measures_are_exact_and_no_labels_mean_even_odds(spark):
     five = "a b c d e "
     at_the_limit = five + " ".join(map(str, range(40))) + " " + five
-    texts = [five, five, at_the_limit, at_the_limit.replace(" 39", ""), "x " * 6, "l\nl\r\nl\n \n \n\nL", "<é> #1 & 50%|$*"]
+    texts = [five, five, at_the_limit, at_the_limit.replace(" 39", ""), "x " * 6]
+    texts += ["l\nl\r\nl\n \n \n\nL", "<é> #1 & 50%|$*"]
     rows = numbered(texts) + odd_rows()
     model = train_quality_model(frame(spark, []), labels_of(spark, "quality", []))
     found = records(judge_quality(frame(spark, rows), model))

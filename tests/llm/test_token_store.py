@@ -26,7 +26,7 @@ TOKENIZERS = Path(os.environ["TOKENIZER_DIR"])
 BYTE_LEVEL = str(TOKENIZERS / queries.TOKENIZER_FILE)
 TOKENIZER = Tokenizer.from_file(BYTE_LEVEL)
 ENCODER = TokenEncoder(Path(BYTE_LEVEL).read_text(encoding="utf-8"))
-FRAGMENTS = [*" \n\t\r\x00\x1f\x85\xa0 　.,!?'-7aZé😀", "  ", "'s", "'ll", "the", " of", "...", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x00\x1f\x85\xa0\u2003\u3000.,!?'-7aZé😀", "  ", "'s", "'ll", "the", " of", "...", "<|endoftext|>"]
 
 
 def plain_ids(text: str | None) -> list[int]:
@@ -55,7 +55,8 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(texts):
 def test_other_tokenizers_get_whole_texts():
     definition = (TOKENIZERS / "word_bpe_49k.json").read_text(encoding="utf-8")
     texts, tokenizer = ["Hello,  World.\n", ""], Tokenizer.from_str(definition)
-    assert unpacked(TokenEncoder(definition), texts) == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert unpacked(TokenEncoder(definition), texts) == expected
 
 
 def test_any_zstandard_decoder_reads_a_file_as_one_stream():
@@ -87,7 +88,7 @@ def test_odd_rows_come_back_in_order_from_many_files(spark, tmp_path, monkeypatc
     assert Counter((r["doc_id"], *r["token_ids"]) for r in found) == Counter(
         (row["doc_id"], *plain_ids(row["text"]), 50256) for row in rows
     )
-    assert [row["doc_id"] for row in found] == [None, None, *sorted(r["doc_id"] for r in rows if r["doc_id"] is not None)]
+    assert [row["doc_id"] for row in found] == rows_of(frame(spark, rows), "doc_id")
     assert [row["start"] for row in found] == [0, *accumulate(row["n_tokens"] for row in found[:-1])]
 
     wanted = local_frame(spark, ({"doc_id": i} for i in (3, 3, 9100, 77, None)), "doc_id bigint")

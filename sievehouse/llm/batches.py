@@ -21,13 +21,16 @@ from sievehouse.llm.columns import unused_names, whole_text
 # A task's working memory is a small multiple of this, or of the longest text if that is more.
 BLOCK_BYTES = 2 * 1024 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 * 1024 * 1024
+
 Measure = Callable[[pa.Array], Mapping[str, Any]]
 
 
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts with about ``block_bytes`` each."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
-    firsts = np.flatnonzero(np.diff(ends // block_bytes, prepend=-1))
+    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
+    firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // block_bytes, prepend=-1))
     for first, stop in pairwise([*firsts, len(texts)]):
         yield texts[first:stop]
 
@@ -42,6 +45,7 @@ def annotate(
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
     work = shared(docs.sparkSession, measure)
+    _use_small_batches(docs.sparkSession)
 
     @F.arrow_udf(fields)
     def measured(texts: pa.Array) -> pa.Array:
@@ -55,6 +59,20 @@ def annotate(
     return docs.withColumn(result, once).withColumns(columns).drop(result)
 
 
+def map_batches(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` for rows with texts."""
+    _use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(work, schema)
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the user has chosen a size. Spark's default suits narrow rows; both sides hold several batches."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def shared(spark: SparkSession, value: Any) -> Broadcast:
     """Broadcast an object of bounded size with its code. A worker keeps it, and its caches, across tasks."""
     return spark.sparkContext.broadcast(_WithCode(value))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sievehouse.frames import union_all
-from sievehouse.llm.batches import annotate, blocks, shared
+from sievehouse.llm.batches import annotate, blocks, map_batches, shared
 from sievehouse.llm.columns import unused_names, whole_text
 from sievehouse.llm.ordering import Order, bucket_count
 from sievehouse.llm.suffix_array import BREAK, SuffixArray
@@ -89,7 +89,7 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     ids = ids[len(shard) :]
 
         schema = "item_id string, length bigint, item_start bigint, doc_id bigint, doc_start bigint"
-        return written(best(texts.mapInArrow(by_shard, schema))).rows
+        return written(best(map_batches(texts, by_shard, schema))).rows
 
     def best(matches: DataFrame) -> DataFrame:
         match = F.struct((-F.col("length")).alias("order"), "length", "item_start", "doc_id", "doc_start")

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievehouse.llm.batches import annotate, blocks
+from sievehouse.llm.batches import annotate, blocks, map_batches
 from sievehouse.llm.columns import whole_text
 from sievehouse.llm.ppm import MAX_ORDER, ContextTrees, grams_by_step
 from sievehouse.llm.training import most_frequent
@@ -68,7 +68,7 @@ def train_language_models(labelled: DataFrame, order: int = 4, max_nodes: int =
         return counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
 
     rows = labelled.where("lang IS NOT NULL").select("lang", whole_text())
-    longest = summed(rows.mapInArrow(count_grams, "lang string, gram bigint, count bigint"))
+    longest = summed(map_batches(rows, count_grams, "lang string, gram bigint, count bigint"))
     marks = F.array(*(F.lit(1 << 8 * length).cast("bigint") for length in range(1, order + 2)))
     endings = longest.withColumn("mark", F.explode(marks)).where("mark <= gram")
     counts = written(summed(endings.withColumn("gram", F.expr("gram % mark + mark")))).rows

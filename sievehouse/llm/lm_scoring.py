@@ -16,11 +16,11 @@ from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievehouse.llm.batches import annotate, blocks, shared
+from sievehouse.llm.batches import annotate, blocks, map_batches, shared
 from sievehouse.llm.columns import whole_text
 from sievehouse.llm.log_bilinear import LogBilinear
 from sievehouse.llm.training import most_frequent
@@ -40,6 +40,9 @@ _ROUNDS = (0, 1, 8, 32)
 
 _COUNTING_BYTES = 8 * 1024 * 1024
 
+# A guess, which only decides how many tasks add up the counts.
+_PARTIAL_COUNTS_PER_TEXT = 100
+
 
 class FrequentWords:
     """The bounded part of the vocabulary that every task holds."""
@@ -90,9 +93,9 @@ def train_language_model(
     ``frequent_words`` words are fetched and broadcast. Without texts, all classes are equally likely.
     """
     documents = docs.count()
-    partial = docs.select(whole_text()).mapInArrow(_count_words, "word binary, count bigint")
+    partial = map_batches(docs.select(whole_text()), _count_words, "word binary, count bigint")
     summed = partial.groupBy("word").agg(F.sum("count").alias("count"))
-    counted = written(in_few_files(summed, documents), words="coalesce(sum(count), 0)")
+    counted = written(in_few_files(summed, _PARTIAL_COUNTS_PER_TEXT * documents), words="coalesce(sum(count), 0)")
     counts = counted.rows
     frequent = FrequentWords(most_frequent(counts.where("length(word) <= 64"), frequent_words))
     mass = _class_mass(counts, documents, frequent)
@@ -182,7 +185,7 @@ def _class_mass(counts: DataFrame, documents: int, frequent: FrequentWords) -> n
     return mass + tokens + SMOOTHING * types
 
 
-def _train_round(texts: DataFrame, vocabulary, start: LogBilinear, seed: list[int]) -> LogBilinear:
+def _train_round(texts: DataFrame, vocabulary: Broadcast, start: LogBilinear, seed: list[int]) -> LogBilinear:
     """The mean, weighted by tokens, of what the tasks make of one model."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +203,7 @@ def _train_round(texts: DataFrame, vocabulary, start: LogBilinear, seed: list[in
             yield pa.record_batch(columns, ["place", "value", "tokens"])
 
     means = (
-        texts.mapInArrow(train, "place bigint, value double, tokens bigint")
+        map_batches(texts, train, "place bigint, value double, tokens bigint")
         .groupBy("place")
         .agg(F.expr("sum(value * tokens) / sum(tokens) AS value"))
         .toArrow()

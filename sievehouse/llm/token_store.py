@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sievehouse.llm.batches import blocks, shared
+from sievehouse.llm.batches import blocks, map_batches, shared
 from sievehouse.llm.columns import whole_text
 from sievehouse.llm.seekable import SeekableReader, SeekableWriter
 from sievehouse.llm.token_encoder import TokenEncoder
@@ -62,7 +62,7 @@ class TokenStore:
             return _write_files(documents(), folder, len(end), *limits)
 
         ordered = docs.select(F.col("doc_id").cast("bigint"), whole_text()).orderBy("doc_id", F.xxhash64("text"))
-        index = ordered.mapInArrow(write_files, "doc_id bigint, file string, frame bigint, n_tokens bigint")
+        index = map_batches(ordered, write_files, "doc_id bigint, file string, frame bigint, n_tokens bigint")
         index.write.parquet(self._index_path)
 
     def index(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Column expressions and working names that the corpus operators share."""
+"""Expressions, working names and id samples that the corpus operators share."""
 
 from __future__ import annotations
 
@@ -30,3 +30,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def fold(folds: int) -> Column:
     """A number below ``folds`` that depends on the document's id alone; null without an id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def drawn_ids(ids: DataFrame, count: int, size: int) -> DataFrame:
+    """Of ``count`` rows, the ``size`` whose ``doc_id`` has the lowest hashes.
+
+    A threshold first thins them to about twice that, so no task sorts more, however many there are.
+    """
+    draw = F.xxhash64("doc_id")
+    threshold = min(2**64 * (2 * size + 100) // max(count, 1), 2**64 - 1) - 2**63
+    return ids.where(draw <= threshold).orderBy(draw, "doc_id").limit(size)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sievehouse.llm.batches import annotate
-from sievehouse.llm.columns import whole_text
+from sievehouse.llm.columns import drawn_ids, whole_text
 from sievehouse.llm.words import as_bytes, shingle_hashes
 from sievehouse.scratch import written
 
@@ -27,14 +27,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     teach nothing, and of several labels for one id the highest counts. Of texts that are copies or
     near copies about one stays, so that a model does not learn a much copied text by heart.
     """
-    drawn = (
+    labelled = (
         labels.where(F.col(label).isNotNull())
         .groupBy("doc_id")
         .agg((F.max(label).cast("int") > 0).alias("label"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
     )
+    drawn = drawn_ids(labelled, labelled.count(), max_rows)
     rows = docs.select("doc_id", whole_text()).join(F.broadcast(drawn), "doc_id")
     rows = rows.withColumn("draw", F.xxhash64("doc_id", "text"))
     return _without_copies(written(rows.withColumn("row", F.monotonically_increasing_id())).rows, max_rows)

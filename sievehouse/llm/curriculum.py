@@ -39,9 +39,12 @@ class Curriculum:
 
     @classmethod
     def sharpening(cls, weights: Mapping[Source, float], tilt: float = 0.4) -> Curriculum:
-        """Start nearer to an even mix and end further from it, so that ``weights`` are the averages."""
+        """Start nearer to an even mix and end further from it, so that ``weights`` are the averages.
+
+        A weight swings by ``tilt`` times its distance from the mean, but never below zero.
+        """
         mean = sum(weights.values()) / max(1, len(weights))
-        swings = {source: tilt * (weight - mean) for source, weight in weights.items()}
+        swings = {source: min(w, max(-w, tilt * (w - mean))) for source, w in weights.items()}
         return cls({source: (w - swings[source], w + swings[source]) for source, w in weights.items()})
 
     def integral(self, rates: Sequence[float]) -> np.ndarray:

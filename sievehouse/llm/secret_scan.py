@@ -11,13 +11,14 @@ import math
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sievehouse.llm.columns import let, unused_names, whole_text
+from sievehouse.llm.columns import drawn_ids, let, unused_names, whole_text
 
-# Kind, pattern, the group that holds the secret, and the least length of that group.
+# Kind, pattern, the group at its end that holds the secret, and the least length of the secret.
 KNOWN_SHAPES = (
     (
         "assign",
@@ -47,7 +48,7 @@ type update user util validate value version view window worker write
 _ALPHABET = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/_-"
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 
-# State 0 is the start of a token, or a character outside the alphabet.
+# State 0 is the start of a token, or a byte outside the alphabet.
 _STATES = len(_ALPHABET) + 1
 
 # This share of each chain's probability is spread evenly, so no single step decides a verdict.
@@ -61,14 +62,17 @@ class SecretModel:
     log_ratios: Sequence[float]
 
     def bits(self, token: Column) -> Column:
-        """The log-likelihood ratio of a token; positive if it looks random."""
+        """The log-likelihood ratio of a token that is not empty; positive if it looks random."""
         # Hundredths of a bit in fixed width: one constant, in which a step is found without a search.
         table = F.lit("".join(f"{round(100 * ratio):5d}" for ratio in self.log_ratios).encode())
 
-        def add(total: Column, step: Column) -> Column:
-            return total + F.substring(table, 5 * step + 1, F.lit(5)).cast("string").cast("int")
+        def total(padded: Column) -> Column:
+            def add(so_far: Column, place: Column) -> Column:
+                return so_far + F.substring(table, 5 * _step(padded, place) + 1, 5).cast("string").cast("int")
 
-        return F.aggregate(_steps(token), F.lit(0).cast("bigint"), add) / 100
+            return F.aggregate(_places(padded), F.lit(0).cast("bigint"), add)
+
+        return let(_padded(token), total) / 100
 
 
 def train_secret_model(samples: DataFrame) -> SecretModel:
@@ -76,9 +80,12 @@ def train_secret_model(samples: DataFrame) -> SecretModel:
 
     Only the fixed-size table of step counts is fetched. Without samples, no token looks random.
     """
+    padded = F.col("padded")
     counted = (
-        samples.select("is_secret", F.explode(_steps(F.col("token"))).alias("step"))
-        .groupBy("step")
+        samples.where("token <> ''")
+        .select("is_secret", _padded(F.col("token")).alias("padded"))
+        .withColumn("place", F.explode(_places(padded)))
+        .groupBy(_step(padded, F.col("place")))
         .agg(F.count_if("is_secret"), F.count_if(~F.col("is_secret")))
         .collect()
     )
@@ -92,7 +99,7 @@ def bootstrap_samples(docs: DataFrame, max_documents: int = 300, max_words: int
     The words, joined with common ones in the usual naming styles, are the ordinary identifiers. As
     many digests, in the alphabets that keys are issued in, are the random strings.
     """
-    drawn = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_documents)
+    drawn = drawn_ids(docs.select("doc_id"), docs.count(), max_documents)
     words = F.regexp_extract_all(whole_text(), F.lit(r"\b[A-Za-z][a-z]{1,19}\b"), 0)
     phrases = (
         docs.join(F.broadcast(drawn), "doc_id", "left_semi")
@@ -132,24 +139,26 @@ def find_secrets(
 ) -> DataFrame:
     """Add ``secrets``: spans of ``start``, ``end`` and ``kind``, by start and then as in ``KINDS``.
 
-    Places count code points from 0, and the end is exclusive. A span of a known shape is the whole
-    match. Spans of one kind never overlap; a ``random`` token that lies inside a span of a known
-    shape is not listed again, and a plain number is never one. A null or empty text has no spans.
-    Nothing is shuffled.
+    Places count code points from 0, and the end is exclusive. A span is the secret itself, without the
+    name that it is assigned to. Spans of one kind never overlap; a ``random`` token that lies inside
+    a span of a known shape is not listed again, and a plain number is never one. A null or empty
+    text has no spans. Nothing is shuffled.
     """
     text, known = unused_names(docs, "text", "known")
 
-    def looks_random(token: Column) -> Column:
-        return token.rlike("[A-Za-z]") & (model.bits(token) >= min_bits_per_character * F.length(token))
+    def if_random(token: Column) -> Column:
+        enough = min_bits_per_character * F.length(token)
+        return F.when(token.rlike("[A-Za-z]") & (model.bits(token) >= enough), token)
 
-    def long_enough(pattern: str, group: int, least: int) -> Callable[[Column], Column]:
-        return lambda match: F.length(F.regexp_extract(match, pattern, group)) >= least
+    def if_long_enough(pattern: str, group: int, least: int, match: Column) -> Column:
+        secret = F.regexp_extract(match, pattern, group)
+        return F.when(F.length(secret) >= least, secret)
 
     shapes = [
-        _spans(F.col(text), kind, pattern, long_enough(pattern, group, least))
+        _spans(F.col(text), kind, pattern, partial(if_long_enough, pattern, group, least))
         for kind, pattern, group, least in KNOWN_SHAPES
     ]
-    tokens = _spans(F.col(text), RANDOM, f"{_TOKEN_CHARACTER}{{{min_length},}}", looks_random)
+    tokens = _spans(F.col(text), RANDOM, f"{_TOKEN_CHARACTER}{{{min_length},}}", if_random)
     spans = F.transform(
         let(F.sort_array(F.concat(known, tokens)), _without_repeats),
         lambda span: F.struct(span.start.alias("start"), span.end.alias("end"), span.kind.alias("kind")),
@@ -162,19 +171,22 @@ def find_secrets(
     )
 
 
-def _spans(text: Column, kind: str, pattern: str, counts: Callable[[Column], Column]) -> Column:
-    """The leftmost matches of a pattern for which ``counts`` holds. Only such texts are read twice."""
+def _spans(text: Column, kind: str, pattern: str, secret_in: Callable[[Column], Column]) -> Column:
+    """The secrets, where not null, that end the leftmost matches. Only texts with any are read twice."""
 
     def span(match: Column, end: Column) -> Column:
-        start, rank = end - F.length(match), F.lit(KINDS.index(kind))
-        found = F.struct(start.alias("start"), rank.alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
-        return F.when(counts(match), found)
+        def starting(start: Column) -> Column:
+            fields = {"start": start, "rank": F.lit(KINDS.index(kind)), "end": end, "kind": F.lit(kind)}
+            return F.when(start.isNotNull(), F.struct(*(value.alias(name) for name, value in fields.items())))
+
+        return let(end - F.length(secret_in(match)), starting)
 
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         spans = F.zip_with(matches, _running(strides, lambda a, b: a + b), span)
-        return F.when(F.exists(matches, counts), F.array_compact(spans)).otherwise(F.array())
+        has_any = F.exists(matches, lambda match: secret_in(match).isNotNull())
+        return F.when(has_any, F.array_compact(spans)).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 
@@ -204,15 +216,19 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     return let(values, scan)
 
 
-def _steps(token: Column) -> Column:
-    """Each character of a token together with the one before it, as one number."""
-    states = F.transform(F.split(token, ""), lambda character: F.position(character, F.lit(_ALPHABET)))
-    return let(
-        states,
-        lambda all_states: F.transform(
-            all_states, lambda state, i: F.coalesce(F.get(all_states, i - 1), F.lit(0)) * _STATES + state
-        ),
-    )
+def _padded(token: Column) -> Column:
+    """A token as bytes, which can be reached directly by place, after one that stands for its start."""
+    return F.concat(F.lit(" "), token).cast("binary")
+
+
+def _places(padded: Column) -> Column:
+    return F.sequence(F.lit(1), F.length(padded) - 1)
+
+
+def _step(padded: Column, place: Column) -> Column:
+    """The states at a place and at the next one, as one number."""
+    here, following = (F.substring(padded, each, 1).cast("string") for each in (place, place + 1))
+    return F.position(here, F.lit(_ALPHABET)) * _STATES + F.position(following, F.lit(_ALPHABET))
 
 
 def _chain(counts: dict[int, int]) -> list[float]:

@@ -23,7 +23,7 @@ def known_shapes(text: str | None) -> list[tuple[str, int, int]]:
     found = [("assign", m) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 6]
     found += [("access", m) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", m) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
-    return sorted(((kind, *match.span()) for kind, match in found), key=lambda span: span[1])
+    return sorted(((kind, *match.span(match.lastindex or 0)) for kind, match in found), key=lambda span: span[1])
 
 
 def spans(row: dict, *kinds: str) -> list[tuple[str, int, int]]:
@@ -47,7 +47,7 @@ def test_known_shapes_are_found_at_their_code_points(spark, model):
     found = find_secrets(frame(spark, rows), model)
     results = records(found)
     assert len(results) == len(rows) and results[0]["_text"] == "mine"
-    assert spans(results[0], "assign")[0] == ("assign", 3, 22)
+    assert spans(results[0], "assign")[0] == ("assign", 15, 22)
     for row in results:
         assert spans(row, "assign", "access", "hex") == known_shapes(row["text"])
 
@@ -69,11 +69,12 @@ def test_chains_tell_unseen_keys_from_identifiers(spark, model):
 
 def test_a_key_inside_a_known_shape_is_listed_once(spark, model):
     (row,) = records(find_secrets(frame(spark, numbered(["token=Zq8Xv2Lk9Pw4Rj7Ty1Bn6Md3"])), model))
-    assert spans(row, "assign", "random") == [("assign", 0, 30)]
+    assert spans(row, "assign", "random") == [("assign", 6, 30)]
 
 
 def test_without_samples_only_known_shapes_count(spark):
-    samples = local_frame(spark, [{"is_secret": True}, {"token": "abc"}], "token string, is_secret boolean")
+    useless = [{"is_secret": True}, {"token": "abé"}, {"token": "", "is_secret": False}]
+    samples = local_frame(spark, useless, "token string, is_secret boolean")
     model = train_secret_model(samples.union(bootstrap_samples(frame(spark, []))))
     assert not any(model.log_ratios)
     assert records(find_secrets(frame(spark, []), model)) == []

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from sievehouse.frames import union_all
 from sievehouse.functions.sql import among, computed, first_match, literal, named, quoted
 from sievehouse.functions.text import present
-from sievehouse.operators.joins import lookup, narrowed
+from sievehouse.operators.joins import lookup
 from sievehouse.operators.latest import is_deleted
+from sievehouse.scratch import Counted, broadcast_if_few
 from sievehouse.specs import DEFAULT_SPEC, KEY, TableSpec
 
 LINK = "_link"
@@ -43,19 +44,29 @@ def link_problems(records: DataFrame, parents: Mapping[str, DataFrame]) -> DataF
     )
 
 
-def with_resolutions(entries: DataFrame, staged: DataFrame, parents: Mapping[int, DataFrame]) -> DataFrame:
+def with_resolutions(
+    entries: Counted, staged: DataFrame, parents: Mapping[int, tuple[DataFrame, TableSpec]]
+) -> DataFrame:
     """Open entries with the ``resolution`` that explains it if their link no longer dangles.
 
-    ``parents`` maps the ids of link rules to the ``parent_ids`` of their tables. Other rules get none.
+    ``parents`` has the parent table of each link rule, by id; other rules get no resolution. Few
+    entries are broadcast into the scans of the large tables.
     """
-    of_a_link = among("rule_id", parents)
-    staged_keys = narrowed(staged.select(KEY), KEY, entries.where(of_a_link), KEY)
-    known = union_all(ids.withColumns(computed(rule_id=f"{rule_id}L")) for rule_id, ids in parents.items())
-    linked = entries.withColumns(computed(**{LINK: f"IF({of_a_link}, trim(exception_value), {KEY})"}))
+    of_a_link, link = among("rule_id", parents), "trim(exception_value)"
+    wanted = broadcast_if_few(entries.rows.select(*named(_wanted=f"xxhash64({link})")).distinct(), entries.count)
+
+    def arrived(rule_id: int, table: DataFrame, spec: TableSpec) -> DataFrame:
+        hashed = table.withColumns(computed(_wanted=f"xxhash64(trim({quoted(spec.id_column)}))"))
+        ids = parent_ids(hashed.join(wanted, "_wanted", "left_semi"), spec)
+        return ids.withColumns(computed(rule_id=f"{rule_id}L"))
+
+    known = union_all(arrived(rule_id, *parent) for rule_id, parent in parents.items())
+    linked = entries.rows.withColumns(computed(**{LINK: f"IF({of_a_link}, {link}, {KEY})"}))
+    still_staged = staged.join(entries.keys(), KEY, "left_semi").select(KEY, *named(_is_staged="true"))
     reasons = {"RECORD_GONE": "_is_staged IS NULL", "PARENT_ARRIVED": f"{PARENT_DELETED} IS NOT NULL"}
     return (
         lookup(linked, known, ["rule_id", LINK])
-        .join(staged_keys.withColumns(computed(_is_staged="true")), KEY, "left")
+        .join(still_staged, KEY, "left")
         .withColumns(computed(resolution=f"IF({of_a_link}, {first_match(reasons, 'LINK_CHANGED')}, NULL)"))
-        .select(*entries.columns)
+        .select(*entries.rows.columns)
     )

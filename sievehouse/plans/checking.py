@@ -15,10 +15,11 @@ from sievehouse.operators.backlog import Backlog, oldest
 from sievehouse.operators.checks import Tables
 from sievehouse.operators.evaluation import evaluate
 from sievehouse.operators.joins import STORED
-from sievehouse.operators.latest import above, after_cursor, current, live
-from sievehouse.operators.links import parent_ids, with_resolutions
-from sievehouse.operators.rules import BATCHED, CAUGHT_UP, ERROR, FAIL, Rule, RuleResult, Verdicts
+from sievehouse.operators.latest import after_cursor, current, live
+from sievehouse.operators.links import with_resolutions
+from sievehouse.operators.rules import ERROR, Rule, RuleResult, Verdicts
 from sievehouse.operators.sampling import Sample
+from sievehouse.plans.rule_state import RuleState
 from sievehouse.plans.staging import Staging
 from sievehouse.plans.upserts import KeyedTable, as_changes
 from sievehouse.scratch import broadcast_if_few, checkpointed, observed, written
@@ -43,50 +44,6 @@ _STATES = """
 """
 
 
-@dataclass(frozen=True)
-class RuleState:
-    """How far a rule has got. ``review_pending`` says that its logic changed along the way.
-
-    The rule has seen every row that was staged up to the run ``arrivals_through``, and its parent
-    table as it stood at ``parent_mark``.
-    """
-
-    signature: str
-    cursor_at: int | None = None
-    undated_done: bool = False
-    rule_state: str | None = None
-    review_pending: bool = False
-    run_id: int | None = None
-    run_count: int = 0
-    check_name: str | None = None
-    severity: str | None = None
-    arrivals_through: int | None = None
-    parent_mark: Mark | None = None
-
-    @property
-    def unchecked(self) -> str:
-        if self.cursor_at is None and self.undated_done:
-            return f"{VERSION} IS NOT NULL"
-        return above(self.cursor_at)
-
-    @property
-    def is_current(self) -> bool:
-        return self.rule_state in (CAUGHT_UP, FAIL)
-
-    def after(self, result: RuleResult, run: Run, rows_behind: int) -> RuleState:
-        names = {"check_name": result.rule.check_name, "severity": result.rule.severity}
-        ran = replace(self, run_id=run.id, run_count=self.run_count + 1, **names)
-        if not result.is_complete:
-            return replace(ran, rule_state=result.status)
-        versions = [each for each in (self.cursor_at, result.high_version) if each is not None]
-        return replace(
-            ran,
-            cursor_at=max(versions, default=None),
-            undated_done=rows_behind > 0,
-            rule_state=BATCHED if rows_behind else FAIL if result.failed_count else CAUGHT_UP,
-        )
-
-
 @dataclass(frozen=True)
 class Gate:
     """What stands between an object and its clean build. ``blocking`` lists the critical entries."""
@@ -196,7 +153,7 @@ class Checker:
         """Check whatever was staged since the rules last ran, late rows and deletions included."""
         rules, states = self._due(run)
         seen = (states[rule.rule_id].arrivals_through for rule in rules)
-        changed = staging.changed_after(min((each for each in seen if each is not None), default=None))
+        changed = staging.changed_after(min([run.id - 1, *(each for each in seen if each is not None)]))
         return self.check_changes(changed, staging.read(), run)
 
     def drain(
@@ -368,14 +325,14 @@ class Checker:
     ) -> None:
         counts = self._open_counts()
         parents = {
-            rule.rule_id: parent_ids(self._tables[rule.parent_table], rule.check.needs.spec)
+            rule.rule_id: (self._tables[rule.parent_table], rule.check.needs.spec)
             for rule in verdicts.completed
             if rule.parent_table and rule.check.shows_dangling_link and counts.get(str(rule.rule_id))
         }
         if entries is None:
             entries = self._no_entries()
         elif parents:
-            entries = with_resolutions(checkpointed(entries).rows, staged, parents)
+            entries = with_resolutions(checkpointed(entries), staged, parents)
         changes = ledger.reconcile(entries, verdicts.failures, run, resolved_by=f"{kind} run {run.id}")
 
         ids = [rule.rule_id for rule in verdicts.completed]

@@ -36,7 +36,7 @@ _OWN_CLASSES = 1024
 _LEAST_COUNT_FOR_OWN_CLASS = 5
 
 # An epoch takes the documents in these growing slices, and averages the tasks' models after each.
-_ROUNDS = (0, 1, 8, 32)
+_SLICE_BOUNDS = (0, 1, 8, 32)
 
 _COUNTING_BYTES = 8 * 1024 * 1024
 
@@ -103,10 +103,10 @@ def train_language_model(
     network = LogBilinear.untrained(mass / mass.sum(), seed)
     vocabulary = shared(docs.sparkSession, frequent)
     for epoch in range(epochs):
-        draw = F.pmod(F.xxhash64(F.lit(seed + epoch), "doc_id"), F.lit(_ROUNDS[-1]))
-        for first, stop in pairwise(_ROUNDS):
+        draw = F.pmod(F.xxhash64(F.lit(seed + epoch), "doc_id"), F.lit(_SLICE_BOUNDS[-1]))
+        for first, stop in pairwise(_SLICE_BOUNDS):
             some = docs.where(draw.between(first, stop - 1)).select(whole_text())
-            network = _train_round(some, vocabulary, network, [seed, epoch, first])
+            network = _trained_on(some, vocabulary, network, [seed, epoch, first])
     tokens, types = counted.measures["words"] + documents, counted.count + bool(documents)
     return LanguageModel(counts, documents, tokens, types, frequent, network, mass)
 
@@ -185,7 +185,7 @@ def _class_mass(counts: DataFrame, documents: int, frequent: FrequentWords) -> n
     return mass + tokens + SMOOTHING * types
 
 
-def _train_round(texts: DataFrame, vocabulary: Broadcast, start: LogBilinear, seed: list[int]) -> LogBilinear:
+def _trained_on(texts: DataFrame, vocabulary: Broadcast, start: LogBilinear, seed: list[int]) -> LogBilinear:
     """The mean, weighted by tokens, of what the tasks make of one model."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -143,7 +143,7 @@ def _identity() -> Column:
 def _roots(links: Counted) -> DataFrame:
     """Each linked ``fingerprint`` with the ``root`` of its component.
 
-    Every task first turns its bounded share of the links into stars, which saves most of the rounds.
+    Every task first turns its bounded share of the links into stars, which saves most of the passes.
     """
     shares = links.rows.repartitionByRange(max(1, math.ceil(links.count / LINKS_PER_TASK)), "greater")
     stars = shares.mapInArrow(_stars, "greater bigint, lesser bigint").distinct()

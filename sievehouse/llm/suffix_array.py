@@ -14,7 +14,7 @@ class SuffixArray:
     def __init__(self, text: np.ndarray) -> None:
         """Sort the suffixes of ids that end with a ``BREAK``, by prefix doubling.
 
-        Each round sorts only the suffixes that are still tied (Larsson and Sadakane, 2007).
+        Each pass sorts only the suffixes that are still tied (Larsson and Sadakane, 2007).
         """
         self.text = text
         size = len(text)

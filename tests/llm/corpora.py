@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterable
+from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,17 @@ def labels_of(spark: SparkSession, name: str, values: Iterable[tuple[int | None,
     return local_frame(spark, rows, f"doc_id bigint, {name} int")
 
 
+def write_tables(spark: SparkSession, folder: Path, rows: list[dict], labels: list[dict], items: list[dict]) -> str:
+    tables = {
+        "documents": frame(spark, rows),
+        "labels": local_frame(spark, labels, "doc_id bigint, quality int, toxic int"),
+        "benchmark": local_frame(spark, items, "item_id bigint, text string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
 def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 

@@ -4,28 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
 import corpus_pipeline
 from sievehouse.scratch import written
-from tests.llm.corpora import frame, numbered, odd_rows, prose
+from tests.llm.corpora import frame, numbered, odd_rows, prose, write_tables
 from tests.support import rows_of
 
 PASSAGE = prose(900, 25, "bb")
 
 
-def write_tables(spark, folder, rows: list[dict], labels: list[dict], benchmark: list[dict]) -> str:
-    frame(spark, rows).write.parquet(str(folder / "documents.parquet"))
-    tables = {"labels": (labels, "doc_id bigint, toxic int"), "benchmark": (benchmark, "item_id bigint, text string")}
-    for name, (content, schema) in tables.items():
-        table = pa.Table.from_pylist(content, to_arrow_schema(StructType.fromDDL(schema)))
-        pq.write_table(table, folder / f"{name}.parquet")
-    return str(folder)
-
-
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path, monkeypatch):
     rows = numbered((prose(100 + n, 80) for n in range(150)), source="web")
     rows += numbered((prose(300 + n, 80) for n in range(10)), first=150, source="books")

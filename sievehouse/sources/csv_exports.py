@@ -32,9 +32,8 @@ FILES_PER_BATCH = 1000
 # RFC 4180: a quote inside a quoted field is doubled, and a backslash is plain text.
 _DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 _TO_CLOSING_QUOTE = '[^"]*+(?:""[^"]*+)*+"'
-_FIELD = f'(?:"{_TO_CLOSING_QUOTE}|(?!"))[^,]*+'
-_WHOLE_RECORD = f"{_FIELD}(?:,{_FIELD})*+"
-_REST_OF_RECORD = f"{_TO_CLOSING_QUOTE}[^,]*+(?:,{_FIELD})*+"
+_WHOLE_RECORD = f'(?:[^"]*+(?:(?<![^,])"{_TO_CLOSING_QUOTE}|(?<=[^,])"))*+[^"]*+'
+_REST_OF_RECORD = _TO_CLOSING_QUOTE + _WHOLE_RECORD
 _TEXT_AFTER_CLOSING_QUOTE = rf"\A{_TO_CLOSING_QUOTE}(?!,|\r?\z)"
 
 _LINES = "PARTITION BY file, split ORDER BY line"

@@ -79,6 +79,15 @@ def test_control_files_do_not_grow_with_the_runs(spark, warehouse):
     assert len(sizes) == 1 and warehouse.document("d").load() == {"n": 3}
 
 
+def test_a_file_is_replaced_also_where_a_plain_rename_refuses_to(warehouse, monkeypatch):
+    document, hadoop = warehouse.document("d"), warehouse.files._fs
+    document.save({"n": 1})
+    refusing = {name: getattr(hadoop, name) for name in ("create", "exists", "open", "getUri")}
+    monkeypatch.setattr(warehouse.files, "_fs", SimpleNamespace(**refusing, rename=lambda *paths: False))
+    document.save({"n": 2})
+    assert document.load() == {"n": 2}
+
+
 def test_a_run_id_is_given_out_once_even_if_the_counter_was_not_saved(warehouse, cut_power):
     cut_power("last_run")
     with pytest.raises(PowerCut):

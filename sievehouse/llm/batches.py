@@ -33,6 +33,8 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array
     firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // block_bytes, prepend=-1))
     for first, stop in pairwise([*firsts, len(texts)]):
         yield texts[first:stop]
+    # A worker outlives its task, and Arrow would keep the working memory for it.
+    pa.default_memory_pool().release_unused()
 
 
 def annotate(

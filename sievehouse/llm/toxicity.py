@@ -26,7 +26,7 @@ from sievehouse.llm.columns import unused_names
 from sievehouse.llm.lexicon import ANY_ENDING, MAX_EDITS, MAX_TERM_LETTERS, Lexicon
 from sievehouse.llm.training import fit_logistic, labelled_sample, most_frequent, sigmoid
 from sievehouse.llm.words import Words, alphabet, bounds_of, owners, split_words, utf8
-from sievehouse.scratch import written
+from sievehouse.scratch import in_few_files, written
 
 # Words that address someone, and words that report or discuss speech, in English, German, French
 # and Spanish.
@@ -56,6 +56,9 @@ _LEAST_PRECISION = 0.6
 _WEIGHT_KEPT_PER_EDIT = 0.8
 _REMEMBERED_WORDS = 600_000
 
+# A guess, which only decides how many tasks add up the counts.
+_WORDS_PER_TEXT = 300
+
 # Intercept and the weights of the three measures, as long as no labels say otherwise.
 _PRIOR = np.array([-4.0, 1.0, 1.0, 2.0])
 
@@ -130,7 +133,8 @@ def train_toxicity_model(
     count. The two other limits bound what is fetched and broadcast.
     """
     sample = labelled_sample(docs, labels, "toxic", max_rows)
-    counted = written(_word_counts(sample), toxic="coalesce(sum(toxic), 0)", clean="coalesce(sum(clean), 0)")
+    counts = in_few_files(_word_counts(sample), _WORDS_PER_TEXT * max_rows)
+    counted = written(counts, toxic="coalesce(sum(toxic), 0)", clean="coalesce(sum(clean), 0)")
     counts, uses = counted.rows, counted.measures
     chance = (uses["toxic"] + 1) / (uses["toxic"] + uses["clean"] + 2)
 

@@ -65,7 +65,7 @@ def interleaved_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     content = whole_text().cast("binary")
     docs = docs.withColumns({"size": F.length(content).cast("bigint") + 1, "text_crc32": F.crc32(content)})
-    return assign_shards(docs, SHARDS).selectExpr(
+    return in_few_files(assign_shards(docs, SHARDS), docs.count()).selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "source"
     )
 

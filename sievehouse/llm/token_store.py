@@ -8,6 +8,7 @@ The folder must be one that both Spark and ``pyarrow.fs`` reach, such as HDFS, S
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Iterator
@@ -27,11 +28,13 @@ from sievehouse.llm.columns import whole_text
 from sievehouse.llm.seekable import SeekableReader, SeekableWriter
 from sievehouse.llm.token_encoder import TokenEncoder
 from sievehouse.llm.words import as_bytes, binary_array, bounds_of
+from sievehouse.scratch import written
 from sievehouse.sources.files import FileSystem
 
 FILE_BYTES = 128 * 1024 * 1024
 FRAMES_PER_FILE = 200_000
 
+_TOKENS_PER_TASK = 1 << 26
 _TOKENS_PER_BATCH = 1 << 20
 
 
@@ -77,9 +80,10 @@ class TokenStore:
         integers instead of an array. A frame that fails its checksum fails the read.
         """
         index, folder = self.index(), self.folder
-        files = index.groupBy("file").agg(F.sum("n_tokens").alias("tokens"))
+        sizes = index.groupBy("file").agg(F.sum("n_tokens").alias("tokens"))
         before = F.sum("tokens").over(Window.orderBy("file")) - F.col("tokens")
-        files = files.select("file", before.alias("start"))
+        placed = written(sizes.withColumn("start", before), tokens="coalesce(sum(tokens), 0)")
+        files = placed.rows.select("file", "start")
         if wanted is not None:
             frames = index.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
             files = files.join(frames.groupBy("file").agg(F.collect_list("frame").alias("frames")), "file")
@@ -89,7 +93,8 @@ class TokenStore:
                 for file in batch.to_pylist():
                     yield from _read_file(f"{folder}/{file['file']}", file["start"], file.get("frames"), packed)
 
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(placed.measures["tokens"] / _TOKENS_PER_TASK))
         schema = f"doc_id bigint, start bigint, n_tokens bigint, token_ids {'binary' if packed else 'array<int>'}"
         return files.repartition(tasks).mapInArrow(read_files, schema)
 

@@ -2,7 +2,7 @@
 
 A word's automaton has one state per number of letters read and edits spent. The states for each
 number of edits are the bits of an integer, so a step along an edge of the trie is a few shifts.
-The walk leaves a branch as soon as no state is alive.
+The walk leaves a branch as soon as no state is alive. Two swapped neighbours are one edit.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ _DECIDING_LETTERS = MAX_TERM_LETTERS + MAX_EDITS + 1
 
 _PAIRS_PER_WALK = 1 << 20
 
+States = list[np.ndarray]
+
 
 def edits_allowed(letters: np.ndarray) -> np.ndarray:
     return np.searchsorted(_EDITS_FROM, letters, side="right")
@@ -70,12 +72,13 @@ class Lexicon:
             word = np.flatnonzero(budgets == budget)
             node, depth = np.zeros_like(word), 0
             states = [np.full(len(word), (2 << edits) - 1) for edits in range(budget + 1)]
+            swaps = [np.zeros_like(word)] * budget
             while len(word):
                 parent = np.repeat(np.arange(len(word)), self._children[node])
                 word, node, depth = word[parent], ranges(self._first_child[node], self._children[node]), depth + 1
-                states = _step([state[parent] for state in states], places[word, self._letter[node]])
+                states, swaps = _step(_taken(states, parent), _taken(swaps, parent), places[word, self._letter[node]])
                 alive = np.flatnonzero(states[-1] & 2 * final[word] - 1)
-                word, node, states = word[alive], node[alive], [state[alive] for state in states]
+                word, node, states, swaps = word[alive], node[alive], _taken(states, alive), _taken(swaps, alive)
                 for terms, accepting in ((self._word_at, final), (self._stem_at, 2 * final - 1)):
                     ends = np.flatnonzero(terms[node] >= 0)
                     edits = sum((state[ends] & accepting[word[ends]]) == 0 for state in states)
@@ -93,9 +96,16 @@ class Lexicon:
         return places.reshape(len(words), -1)
 
 
-def _step(states: list[np.ndarray], matching: np.ndarray) -> list[np.ndarray]:
-    """Read one letter of a term: it matches, or is missing, or is replaced, or an extra one follows."""
+def _taken(states: States, which: np.ndarray) -> States:
+    return [state[which] for state in states]
+
+
+def _step(states: States, swaps: States, matching: np.ndarray) -> tuple[States, States]:
+    """Read one letter of a term: it matches, or is missing, or is replaced, or an extra one follows.
+
+    ``swaps`` are states that skipped a letter of the word, and hold only if the term has it next.
+    """
     moved = [states[0] << 1 & matching]
-    for fewer, state in zip(states, states[1:]):
-        moved.append(state << 1 & matching | fewer | (fewer | moved[-1]) << 1)
-    return moved
+    for fewer, state, swap in zip(states, states[1:], swaps):
+        moved.append(state << 1 & matching | swap & matching << 1 | fewer | (fewer | moved[-1]) << 1)
+    return moved, [fewer << 2 & matching for fewer in states[:-1]]

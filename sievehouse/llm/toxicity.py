@@ -1,6 +1,6 @@
 """Scores texts for abuse with a lexicon that is learned from labelled documents.
 
-Words are matched against the lexicon with up to two edits, so "id1ot" and "stuupid" are caught,
+Words are matched against the lexicon with up to two edits, so "id1ot" and "stuipd" are caught,
 while a word that clean texts use is never taken for a misspelling. The words around a hit decide
 how much it counts: little if it is quoted or reported, and more if it is aimed at someone. A small
 logistic model turns the amount, the densest window and the share of abuse into a probability.

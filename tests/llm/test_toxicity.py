@@ -21,12 +21,16 @@ SPELLINGS = st.text("abé", min_size=1, max_size=10)
 
 
 def distances_to_prefixes(term: str, word: str) -> list[int]:
-    row = list(range(len(word) + 1))
-    for letter in term:
-        above, row = row, [row[0] + 1]
+    rows = [list(range(len(word) + 1))]
+    for depth, letter in enumerate(term):
+        above, row = rows[-1], [depth + 1]
         for place, other in enumerate(word):
-            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != other)))
-    return row
+            ways = [row[-1] + 1, above[place + 1] + 1, above[place] + (letter != other)]
+            if depth and place and (term[depth - 1], letter) == (other, word[place - 1]):
+                ways.append(rows[-2][place - 1] + 1)
+            row.append(min(ways))
+        rows.append(row)
+    return rows[-1]
 
 
 @settings(max_examples=200, deadline=None, database=None)
@@ -74,6 +78,7 @@ def test_misspelt_abuse_is_caught_and_quotation_is_not(spark, model):
         "NUMPTY!!": True,
         "n1nc0mpoop": True,
         "nummpty": True,
+        "nupmty": True,
         "d*lt": True,
         'he said "stop" and left, but a numpty': True,
         '5" numpty\n': True,

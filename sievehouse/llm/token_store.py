@@ -13,13 +13,15 @@ import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,24 +51,24 @@ class TokenStore:
         A null or empty text is just the end id. Null ids come first, rows with one id go by text,
         and a repeated row is stored each time. Other columns are ignored. Texts are shuffled once.
         """
-        if FileSystem(self.spark, self.folder).exists(self._index_path):
-            raise FileExistsError(f"{self.folder} holds a token store already")
-        encoder = TokenEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
-        end = np.array([end_id], encoder.dtype).tobytes()
-        encoding, folder, limits = shared(self.spark, encoder), self.folder, (FILE_BYTES, FRAMES_PER_FILE)
-
-        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            def documents() -> Iterator[tuple[int | None, bytes]]:
-                for batch in batches:
-                    encoded = (as_bytes(encoding.value.encode(texts)) for texts in blocks(batch["text"]))
-                    for doc_id, ids in zip(batch["doc_id"].to_pylist(), chain.from_iterable(encoded)):
-                        yield doc_id, ids + end
+        ordered = _ids_and_texts(docs).orderBy("doc_id", F.xxhash64("text"))
+        self._fill(ordered.withColumn("stretch", F.lit("")), tokenizer_file, end_id)
 
-            return _write_files(documents(), folder, len(end), *limits)
+    def write_in_order(self, docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> None:
+        """As ``write``, but keep the order that the rows have, such as that of a mix. Nothing is shuffled.
 
-        ordered = docs.select(F.col("doc_id").cast("bigint"), whole_text()).orderBy("doc_id", F.xxhash64("text"))
-        index = map_batches(ordered, write_files, "doc_id bigint, file string, frame bigint, n_tokens bigint")
-        index.write.parquet(self._index_path)
+        A table that is read from a folder goes by file name and then by place in the file, however
+        Spark deals its parts out to tasks. Any other goes by partition.
+        """
+        rows = _ids_and_texts(docs)
+        name = F.regexp_replace(F.substring_index(F.input_file_name(), "/", -1), r"[^\w.-]", "_")
+        split = F.format_string("%s-%015d-", name, F.input_file_block_start())
+        try:
+            rows = rows.withColumn("stretch", F.when(F.input_file_block_start() >= 0, split).otherwise(""))
+        except AnalysisException:
+            # A join of several tables has no one file per row.
+            rows = rows.withColumn("stretch", F.lit(""))
+        self._fill(rows, tokenizer_file, end_id)
 
     def index(self) -> DataFrame:
         """Each stored document's ``doc_id``, ``file``, ``frame`` and ``n_tokens``."""
@@ -98,17 +100,48 @@ class TokenStore:
         schema = f"doc_id bigint, start bigint, n_tokens bigint, token_ids {'binary' if packed else 'array<int>'}"
         return files.repartition(tasks).mapInArrow(read_files, schema)
 
+    def _fill(self, rows: DataFrame, tokenizer_file: str, end_id: int) -> None:
+        """Store rows by ``stretch``, then by partition, then as they come."""
+        if FileSystem(self.spark, self.folder).exists(self._index_path):
+            raise FileExistsError(f"{self.folder} holds a token store already")
+        encoder = TokenEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+        end = np.array([end_id], encoder.dtype).tobytes()
+        encoding, folder, limits = shared(self.spark, encoder), self.folder, (FILE_BYTES, FRAMES_PER_FILE)
+
+        def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int | None, bytes]]:
+            for batch in batches:
+                ids = (as_bytes(encoding.value.encode(texts)) for texts in blocks(batch["text"]))
+                yield from zip(batch["stretch"].to_pylist(), batch["doc_id"].to_pylist(), chain.from_iterable(ids))
+
+        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for stretch, its_rows in groupby(encoded(batches), itemgetter(0)):
+                documents = ((doc_id, ids + end) for _, doc_id, ids in its_rows)
+                prefix = f"tokens-{stretch}{TaskContext.get().partitionId():08d}"
+                yield from _write_files(documents, folder, prefix, len(end), *limits)
+
+        index = map_batches(rows, write_files, "doc_id bigint, file string, frame bigint, n_tokens bigint")
+        index.write.parquet(self._index_path)
+
     @property
     def _index_path(self) -> str:
         return f"{self.folder}/index"
 
 
+def _ids_and_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint"), whole_text())
+
+
 def _write_files(
-    documents: Iterator[tuple[int | None, bytes]], folder: str, id_bytes: int, max_bytes: int, max_frames: int
+    documents: Iterator[tuple[int | None, bytes]],
+    folder: str,
+    prefix: str,
+    id_bytes: int,
+    max_bytes: int,
+    max_frames: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Write one task's documents to files whose names sort in their order, and yield the index rows."""
+    """Write consecutive documents to files whose names sort in their order, and yield the index rows."""
     for number, first in enumerate(documents):
-        name = f"tokens-{TaskContext.get().partitionId():08d}-{number:05d}-{uuid.uuid4().hex}.zst"
+        name = f"{prefix}-{number:05d}-{uuid.uuid4().hex}.zst"
         storage, path = _storage(folder)
         storage.create_dir(path)
         with storage.open_output_stream(f"{path}/{name}", compression=None, buffer_size=1 << 20) as stream:

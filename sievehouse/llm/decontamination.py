@@ -23,8 +23,8 @@ from sievehouse.frames import union_all
 from sievehouse.llm.batches import annotate, blocks, map_batches, shared
 from sievehouse.llm.columns import unused_names, whole_text
 from sievehouse.llm.ordering import Order, bucket_count
-from sievehouse.llm.suffix_array import BREAK, SuffixArray
-from sievehouse.llm.words import alphabet, owners, ranges, split_words
+from sievehouse.llm.suffix_array import BREAK, SuffixArray, match_lengths
+from sievehouse.llm.words import alphabet, covered, owners, ranges, split_words
 from sievehouse.operators.joins import lookup
 from sievehouse.scratch import written
 
@@ -36,6 +36,7 @@ BENCHMARK_PART_BYTES = 16 * 1024 * 1024
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 _LETTERS = alphabet(bytes(byte for byte in range(128) if byte not in _ALPHANUMERIC), fold_case=True)
 _OVERLAPS = "array<struct<start: bigint, end: bigint, item_id: string>>"
+_MATCH = "struct<length: bigint, start: bigint>"
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -45,20 +46,25 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     longest stretch from ``start`` up to ``end`` that occurrences of one item's windows cover, and
     ``n_hit`` counts the words inside any. Items without words match nothing. Rows of the benchmark
     with the same id, or with none, are each searched for under that id, given as text.
+
+    ``longest_match`` is the ``length`` and ``start`` of the longest verbatim run of an item that holds
+    a window. Of equally long runs it is the last, and without an overlap it is null.
     """
-    schema = f"n_words bigint, overlaps {_OVERLAPS}"
+    schema = f"n_words bigint, overlaps {_OVERLAPS}, longest_match {_MATCH}"
     parts = _parts(benchmark, window)
     found = annotate(docs, schema, next(parts).overlaps, SHARD_BYTES)
 
-    digest, more = unused_names(found, "digest", "more")
+    digest, more, longer = unused_names(found, "digest", "more", "longer")
     digested = F.sha2(whole_text(), 256).alias(digest)
     passes = (annotate(docs.select("text"), schema, part.overlaps, SHARD_BYTES) for part in parts)
-    hits = [written(each.select(digested, F.explode("overlaps").alias(more)).distinct()).rows for each in passes]
+    columns = [digested, F.col("longest_match").alias(longer), F.explode("overlaps").alias(more)]
+    hits = [written(each.select(*columns).distinct()).rows for each in passes]
     if hits:
-        by_text = union_all(hits).groupBy(digest).agg(F.collect_list(more).alias(more))
+        by_text = union_all(hits).groupBy(digest).agg(F.collect_list(more).alias(more), F.max(longer).alias(longer))
         found = lookup(found.withColumn(digest, digested), by_text, [digest])
         merged = F.sort_array(F.concat("overlaps", F.coalesce(more, F.array())))
-        found = found.withColumn("overlaps", merged).drop(digest, more)
+        found = found.withColumns({"overlaps": merged, "longest_match": F.greatest("longest_match", longer)})
+        found = found.drop(digest, more, longer)
     return found.withColumn("n_hit", _words_covered(F.col("overlaps")))
 
 
@@ -163,12 +169,17 @@ class _Benchmark:
             found.append(np.stack([np.repeat(items, high - low), at, at + length]))
             if length == self._window:
                 break
-        items, starts, ends = _merged(*np.hstack(found))
+        hits = np.hstack(found)
+        items, starts, ends = _merged(*hits)
         docs, within = shard.locate(starts)
         spans = [within, within + ends - starts, self._item_ids.take(items)]
         spans = pa.StructArray.from_arrays(spans, ["start", "end", "item_id"])
         bounds = np.searchsorted(docs, np.arange(len(texts) + 1))
-        return {"n_words": shard.lengths, "overlaps": pa.ListArray.from_arrays(bounds, spans)}
+        return {
+            "n_words": shard.lengths,
+            "overlaps": pa.ListArray.from_arrays(bounds, spans),
+            "longest_match": self._longest_per_text(shard, *hits),
+        }
 
     def longest(self, texts: pa.Array, doc_ids: pa.Array) -> pa.RecordBatch:
         shard, index, places = self._index(texts)
@@ -181,6 +192,18 @@ class _Benchmark:
         columns = [self._item_ids.take(items), lengths[best], item_starts, doc_ids.take(docs), doc_starts]
         return pa.record_batch(columns, ["item_id", "length", "item_start", "doc_id", "doc_start"])
 
+    def _longest_per_text(self, shard: _Sequence, items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """Follow the windows that occur to the end of their runs. Only the words and items hit take part."""
+        words, places = _runs_of(np.where(covered(starts, ends, len(shard.ids)), shard.ids, BREAK))
+        items = np.unique(items)
+        patterns = self._items.ids[ranges(self._items.bounds[items], self._items.lengths[items] + 1)]
+        lengths = match_lengths(words, patterns)[np.searchsorted(places, starts)]
+        lengths = np.where(ends - starts < self._window, ends - starts, lengths)
+        texts, within = shard.locate(starts)
+        best = np.zeros(len(shard.lengths), np.int64)
+        np.maximum.at(best, texts, lengths * len(shard.ids) + within)
+        return pa.StructArray.from_arrays(np.divmod(best, len(shard.ids)), ["length", "start"], mask=pa.array(best == 0))
+
     def _index(self, texts: pa.Array) -> tuple[_Sequence, SuffixArray, np.ndarray]:
         """A shard, its suffix array, and where each indexed word lies in the shard.
 
@@ -189,15 +212,21 @@ class _Benchmark:
         words = split_words(texts, _LETTERS)
         known = np.fromiter(map(self._word_ids.get, words.spellings(), repeat(BREAK)), np.int64)
         shard = _Sequence(known[words.ids], words.bounds)
-        is_word = shard.ids != BREAK
-        places = np.flatnonzero(is_word | np.roll(is_word, 1))
-        return shard, SuffixArray(shard.ids[places]), places
+        ids, places = _runs_of(shard.ids)
+        return shard, SuffixArray(ids), places
 
     @cached_property
     def _word_ids(self) -> dict[bytes, int]:
         return {word: number for number, word in enumerate(self._vocabulary.to_pylist())}
 
 
+def _runs_of(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words with one break after each run of them, and the places that they come from."""
+    is_word = ids != BREAK
+    places = np.flatnonzero(is_word | np.roll(is_word, 1))
+    return ids[places], places
+
+
 def _merged(items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Join each item's equally long windows where they touch. Returns the stretches by start."""
     items, starts, ends = np.stack([items, starts, ends])[:, np.lexsort((starts, items))]

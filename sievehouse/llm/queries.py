@@ -127,7 +127,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words come from the benchmark, and from which items."""
+    """How many of each document's words come from the benchmark, from which items, and its longest such run."""
     docs, benchmark = (table(spark, data_dir, name) for name in ("documents", "benchmark"))
     items = F.sort_array(F.array_distinct(F.array_compact("overlaps.item_id")))
     return find_overlaps(docs, benchmark, BENCHMARK_WINDOW).select(
@@ -137,6 +137,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(items).cast("bigint").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        F.col("longest_match.length").alias("longest_words"),
+        F.col("longest_match.start").alias("longest_start"),
     )
 
 
@@ -163,10 +165,13 @@ def planned_mix(docs: DataFrame) -> DataFrame:
     return plan_mix(docs, Curriculum.sharpening(weights), max_epochs=MAX_EPOCHS)
 
 
-def stored_tokens(docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def stored_tokens(
+    docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None, keep_order: bool = False
+) -> DataFrame:
     """Write a token store, by default in the shared scratch folder, and digest what it reads back."""
     store = TokenStore(docs.sparkSession, folder or scratch_path(docs.sparkSession, "tokens"))
-    store.write(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
+    write = store.write_in_order if keep_order else store.write
+    write(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
     return store.read(packed=True).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 

@@ -36,9 +36,13 @@ _PLAIN_WORDS = rf"regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x
 
 BENCHMARK_OVERLAP = f"""
 WITH docs AS (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
-items AS (SELECT item_id, {_PLAIN_WORDS} AS words, least(10, len(words)) AS width FROM benchmark),
+items AS (
+    SELECT item_id, row_number() OVER () AS item_row, {_PLAIN_WORDS} AS words, least(10, len(words)) AS width
+    FROM benchmark
+),
 item_windows AS (
-    SELECT item_id, width, unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS run
+    SELECT item_id, item_row, width, unnest(range(1, len(words) - width + 2)) AS item_place,
+           unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS run
     FROM items WHERE width > 0
 ),
 doc_windows AS (
@@ -50,12 +54,22 @@ hit_words AS (
     SELECT doc_id, CAST(item_id AS VARCHAR) AS item, unnest(range(place, place + width)) AS word
     FROM doc_windows JOIN item_windows USING (run)
 ),
+chained AS (
+    SELECT doc_id, item_row, width, place, place - item_place AS shift,
+           place - row_number() OVER (PARTITION BY doc_id, item_row, place - item_place ORDER BY place) AS chain
+    FROM doc_windows JOIN item_windows USING (run)
+),
+matches AS (
+    SELECT doc_id, count(*) + width - 1 AS longest_words, min(place) - 1 AS longest_start
+    FROM chained GROUP BY doc_id, item_row, width, shift, chain
+),
+longest AS (SELECT DISTINCT ON (doc_id) * FROM matches ORDER BY doc_id, longest_words DESC, longest_start DESC),
 hits AS (
     SELECT doc_id, count(DISTINCT word) AS hit, count(DISTINCT item) AS items,
            string_agg(DISTINCT item, ',' ORDER BY item) AS listed
     FROM hit_words GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(items, 0) AS n_items,
-       sha256(coalesce(listed, '')) AS items_sha256, n_hit > 0 AS contaminated
-FROM docs LEFT JOIN hits USING (doc_id)
+       sha256(coalesce(listed, '')) AS items_sha256, n_hit > 0 AS contaminated, longest_words, longest_start
+FROM docs LEFT JOIN hits USING (doc_id) LEFT JOIN longest USING (doc_id)
 """

@@ -48,6 +48,24 @@ class SuffixArray:
             starts, low, high, length = starts[occurs], low[occurs], high[occurs], length + 1
             yield length, starts, low, high
 
+    def common_prefixes(self) -> np.ndarray:
+        """How many words each of the sorted suffixes shares with the one before it.
+
+        If both follow the same word, that is one less than for the suffix that starts there. Only the
+        other pairs are compared, in n log n steps at most (Kärkkäinen, Manzini and Puglisi, 2009).
+        """
+        text, places = self.text, np.arange(len(self.text))
+        neighbour, shared = np.zeros((2, len(text)), np.int64)
+        neighbour[self.suffixes] = np.roll(self.suffixes, 1)
+        unsettled, step = np.flatnonzero(~_same(text[places - 1], text[neighbour - 1])), 1
+        while len(unsettled):
+            ahead = shared[unsettled, None] + np.arange(step)
+            own, other = (text.take(first[unsettled, None] + ahead, mode="clip") for first in (places, neighbour))
+            more = np.logical_and.accumulate(_same(own, other), axis=1).sum(axis=1)
+            shared[unsettled] += more
+            unsettled, step = unsettled[more == step], 2 * step
+        return (np.maximum.accumulate(places + shared) - places)[self.suffixes]
+
     def _first_at_least(self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         low, high = low.copy(), high.copy()
         while len(unsettled := np.flatnonzero(low < high)):
@@ -56,3 +74,25 @@ class SuffixArray:
             low[unsettled[less]] = middle[less] + 1
             high[unsettled[~less]] = middle[~less]
         return low
+
+
+def match_lengths(text: np.ndarray, patterns: np.ndarray) -> np.ndarray:
+    """For each place of a text, the longest run from there that ``patterns`` hold. Both end with a ``BREAK``.
+
+    When their suffixes are sorted together, the best partner is the nearest pattern on either side.
+    """
+
+    def with_last_pattern(shared: np.ndarray, is_pattern: np.ndarray) -> np.ndarray:
+        restart = (np.cumsum(is_pattern) - is_pattern) * len(shared)
+        return np.minimum.accumulate(shared - restart) + restart
+
+    both = SuffixArray(np.concatenate([text, patterns]))
+    shared, is_pattern = both.common_prefixes(), both.suffixes >= len(text)
+    with_next = with_last_pattern(np.roll(shared, -1)[::-1], is_pattern[::-1])[::-1]
+    lengths = np.zeros_like(shared)
+    lengths[both.suffixes] = np.maximum(with_last_pattern(shared, is_pattern), with_next)
+    return lengths[: len(text)]
+
+
+def _same(words: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return (words == others) & (words != BREAK)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import takewhile
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from sievehouse.frames import local_frame
 from sievehouse.llm import decontamination, queries, queries_sql
 from sievehouse.llm.decontamination import decontaminate, find_overlaps, longest_matches
-from sievehouse.llm.suffix_array import BREAK, SuffixArray
+from sievehouse.llm.suffix_array import BREAK, SuffixArray, match_lengths
 from tests.llm.corpora import ascii_lower, frame, numbered, odd_rows, prose, records
 from tests.support import assert_matches_sql, data_dir, rows_of
 
@@ -40,6 +41,28 @@ def plain_hits(text: str | None, items: list[tuple], window: int) -> set[tuple]:
     return hits
 
 
+def run_length(words: list, others: list) -> int:
+    return len(list(takewhile(lambda pair: pair[0] == pair[1] != BREAK, zip(words, others))))
+
+
+def plain_longest(text: str | None, items: list[tuple], window: int) -> dict | None:
+    words, runs = plain_words(text), []
+    for item in (plain_words(item_text) for _, item_text in items):
+        for start in (start for start, word in enumerate(words) if word in item):
+            length = max(run_length(words[start : start + len(item)], item[i:]) for i in range(len(item)))
+            if length >= min(window, len(item)):
+                runs.append((length, start))
+    return dict(zip(("length", "start"), max(runs))) if runs else None
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.integers(BREAK, 1), max_size=40), st.lists(st.integers(BREAK, 1), max_size=40))
+def test_match_lengths_are_those_of_a_plain_comparison(text, patterns):
+    text, patterns = [*text, BREAK], [*patterns, BREAK]
+    expected = [max(run_length(text[i:], patterns[j:]) for j in range(len(patterns))) for i in range(len(text))]
+    assert match_lengths(np.array(text), np.array(patterns)).tolist() == expected
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.integers(BREAK, 2), max_size=60))
 def test_suffixes_are_sorted(ids):
@@ -63,6 +86,12 @@ def test_overlaps_are_those_of_a_plain_search(spark, monkeypatch, part_bytes):
         expected = plain_hits(row["text"], items, 5)
         assert {(o["item_id"], word) for o in row["overlaps"] for word in range(o["start"], o["end"])} == expected
         assert (row["n_words"], row["n_hit"]) == (len(plain_words(row["text"])), len({word for _, word in expected}))
+        assert row["longest_match"] == plain_longest(row["text"], items, 5)
+
+
+def test_a_long_run_of_one_word_is_followed_to_its_end(spark):
+    docs, benchmark = frame(spark, numbered(["so " + "la " * 150_000])), benchmark_of(spark, [(1, "la " * 100_000)])
+    assert rows_of(find_overlaps(docs, benchmark), "n_hit", "longest_match.*") == [(150_000, 100_000, 50_001)]
 
 
 def test_longest_matches_are_found_across_shards(spark, monkeypatch):

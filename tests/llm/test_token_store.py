@@ -3,11 +3,12 @@ from __future__ import annotations
 import os
 import zlib
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import zstandard
 from hypothesis import given, settings
@@ -97,8 +98,30 @@ def test_odd_rows_come_back_in_order_from_many_files(spark, tmp_path, monkeypatc
         store.write(frame(spark, rows), BYTE_LEVEL)
 
 
-def test_an_empty_store_reads_as_no_rows(spark):
-    assert records(queries.stored_tokens(frame(spark, []))) == []
+@pytest.mark.parametrize("split_bytes", ["128m", "3k"])
+def test_a_stored_order_is_kept_however_the_files_are_dealt_out(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "1"})
+    rows = [{"doc_id": 37 * n % 50, "text": prose(n, 5 * n) or None} for n in range(70)]
+    (tmp_path / "mix").mkdir()
+    # Spark reads the largest file first, and here that is the last one.
+    for number, some in enumerate(batched(rows, 10)):
+        pq.write_table(pa.Table.from_pylist(list(some)), tmp_path / "mix" / f"part {number}.parquet", row_group_size=3)
+    store = TokenStore(spark, str(tmp_path / "store"))
+    store.write_in_order(spark.read.parquet(str(tmp_path / "mix")), BYTE_LEVEL)
+    found = [(row["doc_id"], row["token_ids"]) for row in records(store.read().orderBy("start"))]
+    assert found == [(row["doc_id"], [*plain_ids(row["text"]), 0]) for row in rows]
+
+
+def test_the_order_of_a_sorted_join_is_kept(spark):
+    docs, labels = (queries.table(spark, data_dir("sf0.001"), name) for name in ("documents", "labels"))
+    ordered = docs.join(labels, "doc_id").orderBy("doc_id", ascending=False)
+    stored = queries.stored_tokens(ordered, keep_order=True).orderBy("start")
+    assert records(stored.select("doc_id")) == records(ordered.select("doc_id"))
+
+
+@pytest.mark.parametrize("keep_order", [False, True])
+def test_an_empty_store_reads_as_no_rows(spark, keep_order):
+    assert records(queries.stored_tokens(frame(spark, []), keep_order=keep_order)) == []
 
 
 def test_query_round_trip(spark):

@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store the mix as token ids, which a trainer fetches by id, and report what reads back."""
-    return queries.stored_tokens(docs)
+    """Store the mix as token ids in its training order, and report what reads back."""
+    return queries.stored_tokens(docs, keep_order=True)
 
 
 STAGES = [

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections import Counter
 
 import corpus_pipeline
+from sievehouse.llm import queries
+from sievehouse.llm.curriculum import in_training_order
 from sievehouse.scratch import written
-from tests.llm.corpora import frame, numbered, odd_rows, prose, write_tables
+from tests.llm.corpora import frame, numbered, odd_rows, prose, records, write_tables
 from tests.support import rows_of
 
 PASSAGE = prose(900, 25, "bb")
@@ -33,6 +35,9 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert set(mixed) < set(unseen) and all(mixed[doc_id] == 3 for doc_id in range(150, 160))
     assert stored == mixed
 
+    planned = in_training_order(queries.planned_mix(outputs[2].rows))
+    assert records(outputs[-1].rows.orderBy("start").select("doc_id")) == records(planned.select("doc_id"))
+
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], []))) == []

@@ -202,7 +202,8 @@ class _Benchmark:
         texts, within = shard.locate(starts)
         best = np.zeros(len(shard.lengths), np.int64)
         np.maximum.at(best, texts, lengths * len(shard.ids) + within)
-        return pa.StructArray.from_arrays(np.divmod(best, len(shard.ids)), ["length", "start"], mask=pa.array(best == 0))
+        fields = np.divmod(best, len(shard.ids))
+        return pa.StructArray.from_arrays(fields, ["length", "start"], mask=pa.array(best == 0))
 
     def _index(self, texts: pa.Array) -> tuple[_Sequence, SuffixArray, np.ndarray]:
         """A shard, its suffix array, and where each indexed word lies in the shard.

@@ -16,27 +16,38 @@ REMEMBERED_PIECES = 600_000
 
 _LONGEST_REMEMBERED = 64
 _PIECES_PER_CALL = 256
-_STOPS = ".,;:!?"
+
+# Punctuation, apart from the marks that special tokens are usually spelt with.
+_STOPS = ".,;:!?\"'#$%&()*+-=@"
 
 # Sorts of bytes. Every multi-byte white space character starts with one of the last four blanks.
-_SPACE, _BLANK, _OTHER, _LETTER, _STOP = range(5)
+_SPACE, _LINE_END, _BLANK, _OTHER, _LETTER, _STOP = range(6)
 _BLANKS = bytes(range(32)) + b"\xc2\xe1\xe2\xe3"
 
 
 def _sort_of(byte: bytes) -> int:
-    cases = {_SPACE: byte == b" ", _BLANK: byte in _BLANKS, _LETTER: byte.isalpha(), _STOP: byte in _STOPS.encode()}
+    cases = {
+        _SPACE: byte == b" ",
+        _LINE_END: byte == b"\n",
+        _BLANK: byte in _BLANKS,
+        _LETTER: byte.isalpha(),
+        _STOP: byte in _STOPS.encode(),
+    }
     return next((sort for sort, holds in cases.items() if holds), _OTHER)
 
 
-_SORTS = bytes(_sort_of(bytes([byte])) for byte in range(256))
+def _sorts_for(settings: dict) -> bytes:
+    """White space stays in one run before an added token, so a byte that may start one counts as blank."""
+    starts = {token["content"].encode()[0] for token in settings.get("added_tokens", ())}
+    return bytes(_BLANK if byte in starts else _sort_of(bytes([byte])) for byte in range(256))
 
 
 class TokenEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
 
-    Plain byte-level BPE always starts a new token at the space before a word and at the stop after
-    one. Texts are cut there, and the pieces, which mostly repeat, are remembered. Any other kind of
-    tokenizer gets whole texts.
+    Plain byte-level BPE always starts a new token at the space before a word, at the punctuation after
+    one, and on both sides of a line end before one. Texts are cut there, and the pieces, which mostly
+    repeat, are remembered. Any other kind of tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -45,6 +56,7 @@ class TokenEncoder:
         self._remembered: dict[bytes, bytes] = {}
         settings = json.loads(definition)
         self._by_piece = _is_plain_byte_level(settings)
+        self._sorts = _sorts_for(settings)
         highest = max(Tokenizer.from_str(definition).get_vocab().values())
         self.dtype = np.dtype("<u2" if highest < 1 << 16 else "<u4")
 
@@ -54,9 +66,12 @@ class TokenEncoder:
             encodings = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
             return pa.array((np.array(each.ids, self.dtype).tobytes() for each in encodings), pa.large_binary())
         data, bounds = utf8(texts)
-        sorts = translated(data, _SORTS)
+        sorts = translated(data, self._sorts)
         cut = np.zeros(len(data) + 1, bool)
-        cut[:-2] = (sorts[:-1] == _SPACE) & (sorts[1:] > _BLANK)
+        cut[:-2] = (sorts[:-1] <= _LINE_END) & (sorts[1:] > _BLANK)
+        # White space that ends a text is not before the next text's first word.
+        cut[bounds - 1] = False
+        cut[1:-1] |= cut[:-2] & (sorts[:-1] == _LINE_END)
         cut[1:-1] |= (sorts[:-1] == _LETTER) & (sorts[1:] == _STOP)
         cut[bounds] = True
         cuts = np.flatnonzero(cut)
@@ -101,7 +116,7 @@ def _is_plain_byte_level(settings: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not settings["model"].get("dropout")
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & {" ", *_STOPS}
+            token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & {*" \n", *_STOPS}
             for token in settings.get("added_tokens", ())
         )
     )

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import zstandard
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -27,7 +27,8 @@ TOKENIZERS = Path(os.environ["TOKENIZER_DIR"])
 BYTE_LEVEL = str(TOKENIZERS / queries.TOKENIZER_FILE)
 TOKENIZER = Tokenizer.from_file(BYTE_LEVEL)
 ENCODER = TokenEncoder(Path(BYTE_LEVEL).read_text(encoding="utf-8"))
-FRAGMENTS = [*" \n\t\r\x00\x1f\x85\xa0\u2003\u3000.,!?'-7aZé😀", "  ", "'s", "'ll", "the", " of", "...", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x00\x1f\x85\xa0\u2003\u3000.,!?'-\"$(7aZé😀"]
+FRAGMENTS += ["  ", "\n\n", "\r\n", "'s", "'ll", "the", " of", "...", "<|endoftext|>"]
 
 
 def plain_ids(text: str | None) -> list[int]:
@@ -49,6 +50,7 @@ def seekable_file(documents: list[list[int]]) -> bytes:
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=5))
+@example(["a\n\n<|endoftext|>", "a\n\n", "a\n\nb"])
 def test_remembered_pieces_give_the_ids_of_whole_texts(texts):
     assert unpacked(ENCODER, texts) == [plain_ids(text) for text in texts]
 

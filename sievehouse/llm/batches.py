@@ -37,6 +37,14 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array
     pa.default_memory_pool().release_unused()
 
 
+def row_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of a task in runs whose ``text`` has about ``block_bytes``."""
+    for batch in batches:
+        for texts in blocks(batch["text"], block_bytes):
+            yield batch[: len(texts)]
+            batch = batch[len(texts) :]
+
+
 def annotate(
     docs: DataFrame, schema: str, measure: Measure, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:

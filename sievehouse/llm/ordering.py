@@ -7,9 +7,10 @@ A row's total is the sum before it in its bucket plus the sum of all earlier buc
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,3 +72,18 @@ def shuffled_within_source(seed: int, buckets: int, ties: Sequence[Column] = ())
     """
     draw = F.xxhash64(F.lit(seed), "doc_id")
     return Order(F.col("source"), F.pmod(draw, F.lit(buckets)), buckets, [draw, F.col("doc_id"), *ties])
+
+
+def fetch_in_parts(rows: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
+    """All rows in at least one part, fetched one at a time. A part exceeds ``part_bytes`` by one row at most."""
+    size = F.octet_length(F.concat_ws(" ", *rows.columns)) + 1
+    count, total = rows.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
+    if total <= part_bytes:
+        yield rows.toArrow()
+        return
+    draw, buckets = F.xxhash64(*rows.columns), bucket_count(count)
+    order = Order(F.lit(0), F.pmod(draw, F.lit(buckets)), buckets, [draw])
+    placed = written(order.accumulate(rows, size, order.offsets(rows, size), "before", "total")).rows
+    for first in range(0, total, part_bytes):
+        if part := placed.where(F.col("before").between(first, first + part_bytes - 1)).toArrow():
+            yield part.select(rows.columns)

@@ -1,7 +1,7 @@
 """Ready-made corpus jobs over a folder of ``documents``, ``labels`` and ``benchmark`` tables.
 
-Each applies one operator to the whole corpus and returns a row per document. Where a model is
-learned, a fixed share of the documents is held out, so that its accuracy can be measured.
+Each applies one operator to the whole corpus, and all but the search return a row per document. Where a
+model is learned, a fixed share of the documents is held out, so that its accuracy can be measured.
 """
 
 from __future__ import annotations
@@ -16,11 +16,13 @@ from sievehouse.llm.columns import fold, whole_text
 from sievehouse.llm.curriculum import Curriculum, plan_mix, source_names
 from sievehouse.llm.decontamination import find_overlaps
 from sievehouse.llm.language_id import identify_languages, train_language_models
+from sievehouse.llm.lexical_search import Bm25, search
 from sievehouse.llm.lm_scoring import score_texts, train_language_model
 from sievehouse.llm.quality import judge_quality, train_quality_model
 from sievehouse.llm.secret_scan import RANDOM, bootstrap_samples, find_secrets, train_secret_model
 from sievehouse.llm.sharding import assign_shards
 from sievehouse.llm.simhash import near_duplicate_groups
+from sievehouse.llm.substring_dedup import remove_repeats
 from sievehouse.llm.token_store import TokenStore
 from sievehouse.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from sievehouse.scratch import in_few_files
@@ -35,6 +37,9 @@ MAX_EPOCHS = 3
 TOXIC_FROM = 0.5
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
+SEARCH_RESULTS = 10
+RANKING = Bm25(k1_tenths=8, b_percent=90)
+REPEAT_WINDOW = 35
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -154,6 +159,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find leaks that are not verbatim."""
+    docs, benchmark = (table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return search(docs, benchmark, SEARCH_RESULTS, RANKING)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in passages that occur twice, and a digest of the others."""
+    return remove_repeats(table(spark, data_dir, "documents"), REPEAT_WINDOW).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     """A model of the labelled documents that are not held out."""
     return train_toxicity_model(docs, table(docs.sparkSession, data_dir, "labels").where(~_held_out(5, 0)))

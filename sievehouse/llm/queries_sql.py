@@ -73,3 +73,48 @@ SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(items,
        sha256(coalesce(listed, '')) AS items_sha256, n_hit > 0 AS contaminated, longest_words, longest_start
 FROM docs LEFT JOIN hits USING (doc_id) LEFT JOIN longest USING (doc_id)
 """
+
+BENCHMARK_SEARCH = f"""
+WITH occurrences AS (SELECT doc_id, unnest({_PLAIN_WORDS}) AS term FROM documents),
+counts AS (SELECT doc_id, term, count(*) AS tf FROM occurrences GROUP BY ALL),
+lengths AS (SELECT doc_id, count(*) AS n FROM occurrences GROUP BY ALL),
+corpus AS (SELECT count(*) AS docs, CAST(sum(n) AS BIGINT) AS terms FROM lengths),
+weights AS (
+    SELECT term, CAST(floor(1000 * ln((2 * docs + 2) / (2 * count(*) + 1))) AS BIGINT) AS w
+    FROM counts, corpus GROUP BY term, docs
+),
+norms AS (SELECT doc_id, 10 + (90 * n * docs) // terms AS m FROM lengths, corpus),
+asked AS (SELECT DISTINCT item_id, unnest({_PLAIN_WORDS}) AS term FROM benchmark),
+scores AS (
+    SELECT item_id, doc_id, CAST(sum(w * ((1000000000 * tf) // (1000 * tf + 8 * m))) AS BIGINT) AS score
+    FROM asked JOIN counts USING (term) JOIN weights USING (term) JOIN norms USING (doc_id)
+    GROUP BY item_id, doc_id
+)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS INT) AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+REPEATED_PASSAGES = f"""
+WITH docs AS (SELECT doc_id, regexp_extract_all({_TEXT}, {_WORD}) AS words FROM documents),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n FROM docs),
+windows AS (
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING
+    ) AS run
+    FROM placed
+),
+judged AS (SELECT *, place + 34 <= n AND count(*) OVER (PARTITION BY run) > 1 AS repeated FROM windows),
+marked AS (
+    SELECT doc_id, word, place, bool_or(repeated) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN 34 PRECEDING AND CURRENT ROW
+    ) AS removed
+    FROM judged
+),
+cut AS (
+    SELECT doc_id, count(*) FILTER (removed) AS gone, string_agg(word, ' ' ORDER BY place) FILTER (NOT removed) AS kept
+    FROM marked GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(gone, 0) AS n_removed, sha256(coalesce(kept, '')) AS kept_sha256
+FROM docs LEFT JOIN cut USING (doc_id)
+"""

@@ -45,10 +45,7 @@ GROUP_BYTES = 24 * 1024 * 1024
 _COPIES = 3.2
 _PREFIXES_PER_GROUP = 4
 
-# Prefixes are weighed in cells, by hash. Sharing a cell can only make a prefix look heavier than it is.
-_CELLS_PER_GROUP = 32
-
-_SENDING_BYTES = 4 * 1024 * 1024
+_BLOCK_BYTES = 4 * 1024 * 1024
 _ROLL = np.uint64(0x9E3779B97F4A7C15)
 _DIGEST_BYTES = 16
 
@@ -114,9 +111,10 @@ class AnchoredSuffixes:
         changes = np.flatnonzero(np.diff(named, prepend=-1, append=-1))
         self.anchors = named[changes[:-1]]
         self.firsts, self.ends = windows[changes[:-1]], windows[changes[1:] - 1] + window
-        self.prefixes = hashes[self.anchors + np.arange(depth)[:, None]]
+        prefixes = hashes[self.anchors + np.arange(depth)[:, None]]
         for length in range(1, depth):
-            self.prefixes[length] += self.prefixes[length - 1] * _ROLL
+            prefixes[length] += prefixes[length - 1] * _ROLL
+        self.prefixes = (prefixes >> 2).astype(np.int64)
 
         self.words = words
         self.byte_places = bounds_of(pc.binary_length(words.vocabulary).to_numpy()[words.ids] + 1)
@@ -130,7 +128,7 @@ class AnchoredSuffixes:
 
 @dataclass(frozen=True)
 class PrefixGroups:
-    """Which group a suffix belongs to. The sorted ``heavy`` cells weigh ``shares`` times what a prefix may.
+    """Which group a suffix belongs to. The sorted ``heavy`` prefixes weigh up to ``shares`` times what one may.
 
     There are a few dozen of them per group at most, and groups are tasks, so they can be broadcast.
     """
@@ -145,37 +143,38 @@ class PrefixGroups:
 
         A crowded prefix starts boilerplate or a much copied text. Its suffixes are spread over several groups.
         """
-        cells = _cells(prefixes, self.groups)
-        heavy_words = np.logical_and.accumulate(self.heavy[np.searchsorted(self.heavy, cells)] == cells).sum(axis=0)
+        entries = np.searchsorted(self.heavy, prefixes)
+        heavy_words = np.logical_and.accumulate(self.heavy[entries] == prefixes).sum(axis=0)
         crowded = heavy_words == len(prefixes)
-        chosen = (prefixes[heavy_words - crowded, np.arange(len(salts))] >> 24).astype(np.int64)
-        chosen[crowded] += salts[crowded] % self.shares[np.searchsorted(self.heavy, cells[-1, crowded])]
-        return chosen % self.groups, crowded
+        groups = prefixes[heavy_words - crowded, np.arange(len(salts))] % self.groups
+        groups[crowded] += salts[crowded] % self.shares[entries[-1, crowded]]
+        return groups % self.groups, crowded
 
 
 def _plan_groups(texts: DataFrame, size: int, window: int, group_bytes: int) -> PrefixGroups:
+    """Weigh every prefix of every suffix by the bytes that are sent for it.
+
+    A block reports the prefixes that exceed its share of half the limit, and one is heavy if the reports
+    exceed the other half. So no light prefix can weigh more than the limit.
+    """
     least = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = max(least, math.ceil(_COPIES * size / group_bytes))
-    limit = _COPIES * size / groups / _PREFIXES_PER_GROUP
+    limit_per_byte = _COPIES / groups / _PREFIXES_PER_GROUP
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in row_blocks(batches):
+        for block in row_blocks(batches, _BLOCK_BYTES):
             suffixes = AnchoredSuffixes(block["text"], window)
             sizes = suffixes.byte_places[suffixes.ends] - suffixes.byte_places[suffixes.firsts]
-            cells, which = np.unique(_cells(suffixes.prefixes, groups).ravel(), return_inverse=True)
-            weights = np.bincount(which, np.tile(sizes, len(suffixes.prefixes)))
-            yield pa.record_batch({"cell": cells, "bytes": weights.astype(np.int64)})
-
-    weights = map_batches(texts.select("text"), weigh, "cell bigint, bytes bigint")
-    shares = weights.groupBy("cell").agg(F.ceil(F.sum("bytes") / limit).alias("shares"))
-    heavy = shares.where("shares > 1").toArrow().sort_by("cell")
+            prefixes, which = np.unique(suffixes.prefixes.ravel(), return_inverse=True)
+            weights = np.bincount(which, np.tile(sizes, len(suffixes.prefixes))).astype(np.int64)
+            notable = weights > limit_per_byte * len(utf8(block["text"])[0]) / 2
+            yield pa.record_batch({"prefix": prefixes[notable], "bytes": weights[notable]})
+
+    weights = map_batches(texts.select("text"), weigh, "prefix bigint, bytes bigint")
+    shares = weights.groupBy("prefix").agg(F.ceil(F.sum("bytes") / (limit_per_byte * size) + 0.5).alias("shares"))
+    heavy = shares.where("shares > 1").toArrow().sort_by("prefix")
     beyond_all = np.iinfo(np.int64).max
-    return PrefixGroups(window, groups, np.append(heavy["cell"].to_numpy(), beyond_all), heavy["shares"].to_numpy())
-
-
-def _cells(prefixes: np.ndarray, groups: int) -> np.ndarray:
-    per_length = groups * _CELLS_PER_GROUP
-    return (prefixes >> 1).astype(np.int64) % per_length + per_length * np.arange(len(prefixes))[:, None]
+    return PrefixGroups(window, groups, np.append(heavy["prefix"].to_numpy(), beyond_all), heavy["shares"].to_numpy())
 
 
 def _repeated_spans(texts: DataFrame, plan: PrefixGroups) -> DataFrame:
@@ -183,7 +182,7 @@ def _repeated_spans(texts: DataFrame, plan: PrefixGroups) -> DataFrame:
     assignment, window = shared(texts.sparkSession, plan), plan.window
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in row_blocks(batches, _SENDING_BYTES):
+        for block in row_blocks(batches, _BLOCK_BYTES):
             yield from _parcels(block, assignment.value)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

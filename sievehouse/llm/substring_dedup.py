@@ -33,7 +33,7 @@ from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
 from sievehouse.llm.batches import map_batches, row_blocks, shared
-from sievehouse.llm.columns import unused_names, whole_text
+from sievehouse.llm.columns import let, unused_names, whole_text
 from sievehouse.llm.suffix_tree import as_strings, maximal_repeats, runs
 from sievehouse.llm.words import binary_array, bounds_of, ranges, split_words, utf8
 from sievehouse.operators.joins import lookup
@@ -47,12 +47,13 @@ _PREFIXES_PER_GROUP = 4
 
 _BLOCK_BYTES = 4 * 1024 * 1024
 _ROLL = np.uint64(0x9E3779B97F4A7C15)
-_DIGEST_BYTES = 16
+_DIGEST_BYTES = 12
+_COMPRESSION_LEVEL = 6
 
 # What is sent with a suffix's words: their row and first place, how many precede the anchor, and how many there are.
-_ORIGIN = np.dtype([("row", "<u8", 2), ("first", "<i4"), ("lead", "<i4"), ("words", "<i4"), ("crowded", "?")])
+_ORIGIN = np.dtype([("row", "<u4", 3), ("first", "<i4"), ("lead", "<i4"), ("words", "<i4"), ("crowded", "?")])
 _FINDINGS = "row binary, start bigint, end bigint, unless_alone binary"
-_CUT = "n_words bigint, n_removed bigint, repeats array<struct<start: bigint, end: bigint>>, kept_text string"
+_CUT = "n_words bigint, n_removed bigint, kept_text string"
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, group_bytes: int = GROUP_BYTES) -> DataFrame:
@@ -81,8 +82,9 @@ def remove_repeats(docs: DataFrame, window: int = 50, group_bytes: int = GROUP_B
         return pa.array(map(_cut_out, contents.cast(pa.large_binary()).to_pylist(), its_spans.to_pylist()), arrow_type)
 
     return (
-        lookup(docs.withColumn(row, _row_digest()), found, [row])
-        .withColumn(cut, without.asNondeterministic()(whole_text(), spans))
+        lookup(docs.withColumn(row, _row_digest()), found.hint("shuffle_hash"), [row])
+        .withColumn("repeats", F.coalesce(spans, F.array()))
+        .withColumn(cut, without.asNondeterministic()(whole_text(), "repeats"))
         .withColumns({name: F.col(cut)[name] for name in fields.names})
         .drop(row, spans, cut)
     )
@@ -178,7 +180,7 @@ def _plan_groups(texts: DataFrame, size: int, window: int, group_bytes: int) ->
 
 
 def _repeated_spans(texts: DataFrame, plan: PrefixGroups) -> DataFrame:
-    """Per ``row`` with repeats, the sorted ``spans`` that the trees found in it. They may overlap."""
+    """Per ``row`` with repeats, the longest ``spans`` that they cover, in order."""
     assignment, window = shared(texts.sparkSession, plan), plan.window
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,18 +194,33 @@ def _repeated_spans(texts: DataFrame, plan: PrefixGroups) -> DataFrame:
 
     parcels = map_batches(texts, send, "group int, origins binary, words binary")
     findings = map_batches(parcels.repartitionById(plan.groups, "group"), search, _FINDINGS)
-    # Each group names a window once, so its places are as few as the groups that share its prefix.
-    place = F.struct("row", "start", "end")
+    # Certain findings meet by row and the others by window, which each of the groups of its prefix names once.
+    certain = F.isnull("unless_alone")
+    places = F.collect_set(F.struct("row", "start", "end")).alias("places")
     return (
-        findings.groupBy("unless_alone", F.when(F.isnull("unless_alone"), place))
-        .agg(F.count("*").alias("groups"), F.collect_set(place).alias("places"))
-        .where("unless_alone IS NULL OR groups > 1")
-        .select(F.inline("places"))
+        findings.groupBy("unless_alone", F.when(certain, F.col("row")))
+        .agg(F.count("*").alias("groups"), places)
+        .where(certain | (F.col("groups") > 1))
+        .select(F.inline(F.when(certain, _joined_up(F.col("places"))).otherwise(F.col("places"))))
         .groupBy("row")
-        .agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans"))
+        .agg(places)
+        .select("row", F.transform(_joined_up(F.col("places")), lambda span: span.dropFields("row")))
     )
 
 
+def _joined_up(places: Column) -> Column:
+    """One row's spans, joined where they touch. A gap lies wherever the n-th end comes before the next start."""
+
+    def stretches(starts: Column, ends: Column) -> Column:
+        opening = F.filter(starts, lambda start, n: F.coalesce(start > F.get(ends, n - 1), F.lit(True)))
+        closing = F.filter(ends, lambda end, n: F.coalesce(end < F.get(starts, n + 1), F.lit(True)))
+        row = places[0].row.alias("row")
+        return F.zip_with(opening, closing, lambda start, end: F.struct(row, start.alias("start"), end.alias("end")))
+
+    in_order = F.array(F.sort_array(places.start), F.sort_array(places.end))
+    return let(in_order, lambda both: stretches(both[0], both[1]))
+
+
 def _parcels(block: pa.RecordBatch, plan: PrefixGroups) -> Iterator[pa.RecordBatch]:
     """A block's suffixes, packed and compressed by group."""
     suffixes = AnchoredSuffixes(block["text"], plan.window)
@@ -211,7 +228,7 @@ def _parcels(block: pa.RecordBatch, plan: PrefixGroups) -> Iterator[pa.RecordBat
         return
     texts = np.searchsorted(suffixes.words.bounds, suffixes.anchors, side="right") - 1
     origins = np.zeros(len(texts), _ORIGIN)
-    origins["row"] = utf8(block["row"])[0].view("<u8").reshape(-1, 2)[texts]
+    origins["row"] = utf8(block["row"])[0].view("<u4").reshape(len(block), -1)[texts]
     origins["first"] = suffixes.firsts - suffixes.words.bounds[texts]
     origins["lead"], origins["words"] = suffixes.anchors - suffixes.firsts, suffixes.ends - suffixes.firsts
     salts = ((origins["row"][:, 0] + origins["first"].astype(np.uint64)) * _ROLL >> 32).astype(np.int64)
@@ -219,7 +236,8 @@ def _parcels(block: pa.RecordBatch, plan: PrefixGroups) -> Iterator[pa.RecordBat
 
     order = np.argsort(groups, kind="stable")
     present, firsts = np.unique(groups[order], return_index=True)
-    members, line, pack = np.split(order, firsts[1:]), suffixes.spelled(), zstandard.ZstdCompressor().compress
+    members, line = np.split(order, firsts[1:]), suffixes.spelled()
+    pack = zstandard.ZstdCompressor(_COMPRESSION_LEVEL).compress
     starts, stops = suffixes.byte_places[suffixes.firsts], suffixes.byte_places[suffixes.ends]
 
     def words_of(some: np.ndarray) -> bytes:
@@ -288,20 +306,13 @@ class _Group:
         )
 
 
-def _cut_out(text: bytes, spans: list[list[int]] | None) -> dict:
-    words, repeats, kept, reach = text.split(), [], [], 0
-    for start, end in spans or ():
-        if not repeats or start > reach:
-            kept += words[reach:start]
-            repeats.append({"start": start})
-        repeats[-1]["end"] = reach = max(reach, end)
+def _cut_out(text: bytes, spans: list[dict[str, int]]) -> dict:
+    words, kept, reach = text.split(), [], 0
+    for span in spans:
+        kept += words[reach : span["start"]]
+        reach = span["end"]
     kept += words[reach:]
-    return {
-        "n_words": len(words),
-        "n_removed": len(words) - len(kept),
-        "repeats": repeats,
-        "kept_text": b" ".join(kept),
-    }
+    return {"n_words": len(words), "n_removed": len(words) - len(kept), "kept_text": b" ".join(kept)}
 
 
 def _row_digest() -> Column:

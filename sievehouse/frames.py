@@ -30,8 +30,8 @@ def configuration_rows(table: DataFrame) -> list[Row]:
     return rows
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], *, allow_missing: bool = False) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more, allow_missing), frames)
 
 
 def union_objects(frames: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,25 +1,31 @@
 """Keeping a table current by key, on files that cannot be updated.
 
 A run appends only the rows that it changes, and reading is an anti join of all rows with the later
-changes. ``plans.maintenance`` folds the changes in, at a time of the operator's choosing.
+changes. The first step, which has the bulk of the rows, is bucketed by record: that join never shuffles
+it, and a few records are found in a few of its files. ``plans.maintenance`` folds the changes in, at a
+time of the operator's choosing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
+from sievehouse.frames import union_all
 from sievehouse.functions.sql import all_of, first_match
-from sievehouse.scratch import broadcast_if_few
-from sievehouse.sources.tables import STEP, Draft, Table
+from sievehouse.scratch import Counted, broadcast_if_few
+from sievehouse.sources.buckets import Buckets
+from sievehouse.sources.tables import STEP, Draft, Pointer, Table
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import KEY, Run
 
 _CHANGE = "_change"
-_SUPERSEDES, _STANDS = f"{_CHANGE} <> 'insert'", f"{_CHANGE} <> 'delete'"
+INSERTS, DELETES = f"({_CHANGE} = 'insert')", f"({_CHANGE} = 'delete')"
 
 
 def as_changes(rows: DataFrame, *, stored: str, delete: str = "false") -> DataFrame:
@@ -31,17 +37,38 @@ class KeyedTable(Table):
     def __init__(self, warehouse: Warehouse, name: str, key: Sequence[str] = (KEY,)) -> None:
         super().__init__(warehouse.spark, warehouse.files, f"{warehouse.root}/{name}")
         self._key = list(key)
+        self._record = KEY if KEY in key else key[0]
 
-    def read(self, after: int = 0) -> DataFrame:
+    @property
+    def columns(self) -> list[StructField]:
+        return [field for field in self.pointer.columns if field.name != _CHANGE]
+
+    def read(self, after: int = 0, near: Counted | None = None) -> DataFrame:
+        """The rows that stand: all, those written ``after`` a step, or at least those of the records ``near``."""
         pointer = self.pointer
-        rows, earliest = self._steps(pointer, after), max(after + 1, pointer.first_step)
+        parts, earliest = self._parts(pointer, after, near), max(after + 1, pointer.first_step)
         if pointer.note["superseded"] and earliest < pointer.step:
-            later = self._steps(pointer, earliest).where(_SUPERSEDES).select(*self._key, STEP)
-            later = broadcast_if_few(later, pointer.note["superseded"]).alias("later")
-            same_key = (f"earlier.{name} = later.{name}" for name in self._key)
-            superseded = F.expr(all_of(*same_key, f"earlier.{STEP} < later.{STEP}"))
-            rows = rows.alias("earlier").join(later, superseded, "left_anti")
-        return rows.where(_STANDS).drop(_CHANGE, STEP)
+            later = self._steps(pointer, earliest).where(f"NOT {INSERTS}").select(*self._key, STEP)
+            hinted = broadcast_if_few(later, pointer.note["superseded"])
+            later = (later.hint("shuffle_hash") if hinted is later else hinted).alias("later")
+            # Spark uses buckets only if they have all the join's keys, so the rest of a key is no equality.
+            rest = (name for name in self._key if name != self._record)
+            superseded = all_of(
+                f"earlier.{self._record} = later.{self._record}",
+                *(f"earlier.{name} <= later.{name} AND earlier.{name} >= later.{name}" for name in rest),
+                f"earlier.{STEP} < later.{STEP}",
+            )
+            parts = [rows.alias("earlier").join(later, F.expr(superseded), "left_anti") for rows in parts]
+        return union_all(parts).where(f"NOT {DELETES}").drop(_CHANGE, STEP)
+
+    def matching(self, records: Counted) -> DataFrame:
+        """The rows of some records."""
+        return self.read(near=records).join(records.keys(), KEY, "left_semi")
+
+    def images(self, records: Counted) -> DataFrame:
+        """Every row that is still stored for some records, replaced ones included."""
+        rows = union_all(self._parts(self.pointer, 0, records))
+        return rows.join(records.keys(), KEY, "left_semi").drop(_CHANGE, STEP)
 
     def merge(self, changes: DataFrame, run: Run) -> int:
         """Apply rows labelled by ``as_changes``, at most one per key."""
@@ -49,13 +76,33 @@ class KeyedTable(Table):
 
     def draft(self, rows: DataFrame, run: Run, *, whole: bool = False, **measures: str) -> Draft:
         changes = self._as_whole(rows) if whole else rows
-        return super().draft(changes, run, whole=whole, superseding=f"count_if({_SUPERSEDES})", **measures)
+        return super().draft(changes, run, whole=whole, superseding=f"count_if(NOT {INSERTS})", **measures)
 
     def publish(self, draft: Draft, **note: Any) -> int:
         pointer, superseded = draft.pointer, 0
-        if pointer.step > pointer.first_step:
+        if not pointer.is_one_step:
             superseded = pointer.note["superseded"] + draft.measures["superseding"]
         return super().publish(draft, key=self._key, superseded=superseded, **note)
 
     def _as_whole(self, rows: DataFrame) -> DataFrame:
         return as_changes(rows, stored="false")
+
+    def _write(self, rows: DataFrame, pointer: Pointer, **measures: str) -> Draft:
+        if not pointer.is_one_step:
+            return super()._write(rows, pointer, **measures)
+        buckets = Buckets.like_a_shuffle(self._spark, self._record)
+        stored = buckets.write(rows, self._first_path(pointer), **measures)
+        pointer = replace(pointer, note=pointer.note | {"buckets": buckets.count})
+        return Draft(stored.rows, stored.count, stored.measures, pointer)
+
+    def _parts(self, pointer: Pointer, after: int, near: Counted | None) -> list[DataFrame]:
+        """The first step and the later ones apart, because a union of them would hide the buckets."""
+        if after >= pointer.first_step or "buckets" not in pointer.note:
+            return [self._steps(pointer, after)]
+        buckets = Buckets(self._record, pointer.note["buckets"])
+        first = buckets.read(self._spark, self._first_path(pointer), pointer.columns, near)
+        first = first.withColumn(STEP, F.lit(pointer.first_step))
+        return [first] if pointer.is_one_step else [first, self._steps(pointer, pointer.first_step)]
+
+    def _first_path(self, pointer: Pointer) -> str:
+        return self._files.qualified(self._path(pointer, pointer.first_step))

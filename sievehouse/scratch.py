@@ -10,7 +10,7 @@ import math
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from sievehouse.functions.sql import named
@@ -61,6 +61,11 @@ def checkpointed(rows: DataFrame, **measures: str) -> Counted:
     return Counted(kept, taken.pop("row_count"), taken)
 
 
+def writer(rows: DataFrame) -> DataFrameWriter:
+    """Writes no marker of success: a folder counts as whole once a pointer or its caller says so."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+
+
 def written(rows: DataFrame, path: str | None = None, **measures: str) -> Counted:
     """Write rows as Parquet to a new folder, by default a scratch one, and read them back.
 
@@ -70,6 +75,6 @@ def written(rows: DataFrame, path: str | None = None, **measures: str) -> Counte
     spark = rows.sparkSession
     path = path or scratch_path(spark, "step")
     rows, observation = observed(rows, row_count="count(*)", **measures)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    writer(rows).parquet(path)
     taken = observation.get
     return Counted(spark.read.schema(rows.schema).parquet(path), taken.pop("row_count"), taken)

@@ -36,6 +36,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and host."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def absolute(self, path: str) -> str:
         """The path from the top of the file system, without scheme or host."""
         return self._fs.makeQualified(self._path(path)).toUri().getPath()

@@ -2,7 +2,8 @@
 
 Every write, a *step*, goes to a folder of its own. One small pointer names the steps that readers
 may see, and carries a note in which a job keeps what must change together with the rows, such as a
-cursor. A table takes one writer at a time, and nothing is ever deleted.
+cursor. A table takes one writer at a time, and nothing is ever deleted. It has every column that any
+of its steps brought, and the rows of the other steps read null there.
 
     <table>/_published.json
     <table>/run-7-<random>/_step=1/    all rows
@@ -12,7 +13,7 @@ cursor. A table takes one writer at a time, and nothing is ever deleted.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -23,6 +24,7 @@ from sievehouse.functions.sql import among, quoted
 from sievehouse.scratch import Counted, written
 from sievehouse.sources.control import Document
 from sievehouse.sources.files import FileSystem
+from sievehouse.sources.schemas import clashes, lacking, widened
 from sievehouse.specs import Run
 
 STEP = "_step"
@@ -44,6 +46,14 @@ class Pointer:
     schema: dict[str, Any] = field(default_factory=dict)
     note: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema) if self.schema else StructType()
+
+    @property
+    def is_one_step(self) -> bool:
+        return self.step == self.first_step
+
 
 @dataclass(frozen=True)
 class Draft(Counted):
@@ -79,17 +89,26 @@ class Table:
             folder = _new_folder(run)
             pointer = Pointer(folder, folder, step, step, note=now.note)
         else:
-            self._require_same_columns(StructType.fromJson(now.schema), rows.schema)
+            if differing := clashes(now.columns, rows.schema):
+                raise ValueError(f"columns differ from those of {self._folder}: {differing}")
             while self._files.exists(self._path(now, step)):
                 step += 1
             pointer = replace(now, step=step, abandoned=[*now.abandoned, *range(now.step + 1, step)])
-        stored = written(rows, self._path(pointer, step), **measures)
-        return Draft(stored.rows, stored.count, stored.measures, pointer)
+        return self._write(rows, pointer, **measures)
 
     def publish(self, draft: Draft, **note: Any) -> int:
-        """Show a draft to readers, with the columns that its ``rows`` have. Returns their number."""
-        schema, note = draft.rows.schema.jsonValue(), draft.pointer.note | note
-        self._pointer.save(asdict(replace(draft.pointer, schema=schema, note=note)))
+        """Show a draft to readers, with the columns that its ``rows`` have. Returns their number.
+
+        The note ``drift`` names the columns that it ``added`` to the table's, and those that it ``lacked``.
+        """
+        before, brought = self.pointer.columns, draft.rows.schema
+        schema = brought if draft.pointer.is_one_step else widened(before, brought)
+        drift = {
+            "added": [field.name for field in lacking(before or brought, brought)],
+            "lacked": [field.name for field in lacking(brought, before)],
+        }
+        note = draft.pointer.note | {"drift": drift} | note
+        self._pointer.save(asdict(replace(draft.pointer, schema=schema.jsonValue(), note=note)))
         return draft.count
 
     def annotate(self, **note: Any) -> None:
@@ -100,11 +119,18 @@ class Table:
     def replace(self, rows: DataFrame, run: Run) -> int:
         return self.publish(self.draft(rows, run, whole=True))
 
-    def append(self, rows: DataFrame, run: Run, delivery: str | None = None, **note: Any) -> int:
+    def append(
+        self,
+        rows: DataFrame,
+        run: Run,
+        delivery: str | None = None,
+        review: Callable[[Draft], Draft] = lambda draft: draft,
+        **note: Any,
+    ) -> int:
         """Add a run's one delivery, which is known by its name or else by its content.
 
         Repeating it after a stop adds nothing and returns the same number of rows. Any other
-        delivery in that run is refused.
+        delivery in that run is refused. ``review`` may raise, or narrow what is to be published.
         """
         content = {} if delivery else {"content": content_digest(rows.columns)}
         last = self.pointer.note.get("appended")
@@ -112,8 +138,9 @@ class Table:
             delivery = delivery or rows.selectExpr(*content.values()).first()[0]
             if (last["run_id"], last["delivery"]) != (run.id, delivery):
                 raise RunAlreadyAppended(f"run {last['run_id']} has appended other rows to {self._folder}")
+            self._repeated()
             return last["rows"]
-        draft = self.draft(rows, run, **content)
+        draft = review(self.draft(rows, run, **content))
         appended = {"run_id": run.id, "delivery": delivery or draft.measures["content"], "rows": draft.count}
         return self.publish(draft, appended=appended, **note)
 
@@ -121,8 +148,7 @@ class Table:
         """Store the same rows in one step. It keeps the last one's number, so no reader falls behind."""
         now = self.pointer
         pointer = replace(now, folder=_new_folder(run), first_step=now.step, abandoned=())
-        stored = written(self._as_whole(self.read()), self._path(pointer, now.step))
-        return self.publish(Draft(stored.rows, stored.count, pointer=pointer))
+        return self.publish(self._write(self._as_whole(self.read()), pointer))
 
     def unused_folders(self) -> list[str]:
         """What replacements and broken-off writes have left, for a retention job to remove."""
@@ -133,24 +159,26 @@ class Table:
     def _as_whole(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def _repeated(self) -> None:
+        """Called when a run that is resumed finds its delivery published."""
+
+    def _write(self, rows: DataFrame, pointer: Pointer, **measures: str) -> Draft:
+        stored = written(rows, self._path(pointer, pointer.step), **measures)
+        return Draft(stored.rows, stored.count, stored.measures, pointer)
+
     def _steps(self, pointer: Pointer, after: int) -> DataFrame:
         if not pointer.step:
             raise FileNotFoundError(f"no table has been written to {self._folder}")
         folder = f"{self._folder}/{pointer.folder}"
         later = (step for step in range(after + 1, pointer.step + 1) if step not in pointer.abandoned)
         paths = [folder] if after < pointer.first_step else [self._path(pointer, step) for step in later]
-        schema = StructType.fromJson(pointer.schema).add(STEP, IntegerType())
+        schema = pointer.columns.add(STEP, IntegerType())
         rows = self._spark.read.schema(schema).option("basePath", folder).parquet(*paths)
         return rows.where(f"{STEP} <= {pointer.step} AND NOT {among(STEP, pointer.abandoned)}")
 
     def _path(self, pointer: Pointer, step: int) -> str:
         return f"{self._folder}/{pointer.folder}/{STEP}={step}"
 
-    def _require_same_columns(self, stored: StructType, new: StructType) -> None:
-        differing = {f.simpleString() for f in stored} ^ {f.simpleString() for f in new}
-        if differing:
-            raise ValueError(f"columns differ from those of {self._folder}: {sorted(differing)}")
-
 
 def row_digest(columns: Sequence[str]) -> str:
     """A hash of a row that also changes when a value moves to a neighbouring null column."""

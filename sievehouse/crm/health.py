@@ -36,7 +36,7 @@ def report_health(
     """
     open_entries = exceptions_open_at(warehouse, as_of, severities)
     open_entries = written(open_entries.select("rule_id", "object_name", "check_name", "severity", KEY)).rows
-    runs = warehouse.run_log() if run_log is None else run_log
+    runs = warehouse.run_log(since=as_of - reports.RECENT_RUNS) if run_log is None else run_log
     findings = reports.run_health(runs.where(f"start_time <= {literal(as_of)}"), as_of)
     objects = local_frame(warehouse.spark, ({"object_name": n} for n in warehouse.objects), "object_name string")
     tables = {

@@ -25,6 +25,8 @@ from sievehouse.specs import KEY
 
 TOTAL = "(all)"
 
+RECENT_RUNS = timedelta(hours=48)
+
 
 def _has_status(status: str, column: str = "check_status") -> str:
     return f"{column} = {literal(status)}"
@@ -237,10 +239,16 @@ def exception_ageing(ledger: DataFrame, now: datetime, overdue: timedelta = time
     )
 
 
+def open_rules_by_record(entries: DataFrame) -> DataFrame:
+    """Each record's number of ``open_exceptions``, and the names of their rules in ``open_rules``."""
+    names = "array_join(sort_array(collect_list(check_name)), '; ')"
+    return entries.where(IS_OPEN).groupBy(KEY).agg(*named(open_exceptions="count(*)", open_rules=names))
+
+
 def run_health(
     run_log: DataFrame,
     now: datetime,
-    recent: timedelta = timedelta(hours=48),
+    recent: timedelta = RECENT_RUNS,
     stuck_after: timedelta = timedelta(hours=3),
 ) -> DataFrame:
     """Recent runs that did not succeed, and runs of any age that hang. No rows means healthy."""

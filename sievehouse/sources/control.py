@@ -8,17 +8,24 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
-from sievehouse.frames import local_frame
-from sievehouse.functions.sql import micros
+from sievehouse.frames import local_frame, union_all
+from sievehouse.functions.sql import literal, micros
+from sievehouse.functions.times import utc_date
+from sievehouse.scratch import writer
 from sievehouse.sources.files import FileSystem
 
+_DAY = "_day"
+_EVERY_DAY = "DATE '9999-12-31'"
+
 
 def _to_json(value: Any) -> str:
     return json.dumps(value, sort_keys=True, default=micros)
@@ -65,3 +72,57 @@ class Journal:
         stored = [StructField(f.name, LongType()) if f.name in times else f for f in fields]
         rows = self._spark.read.schema(StructType(stored)).json(self._folder)
         return rows.withColumns({name: F.timestamp_micros(name) for name in times})
+
+
+class DatedJournal:
+    """A journal that grows with every run, and whose older entries ``compact`` folds into one file a day.
+
+        <folder>/_journal.json           which of the following to read
+        <folder>/recent-3/<hash>.json    appended since the last compaction
+        <folder>/days-<random>/_day=2026-07-01/
+
+    ``dated_by`` is the time that decides an entry's day. Equal entries count once.
+    """
+
+    def __init__(self, spark: SparkSession, files: FileSystem, folder: str, schema: str, dated_by: str) -> None:
+        self._spark = spark
+        self._files = files
+        self._folder = folder
+        self._schema = schema
+        self._dated_by = dated_by
+        self._pointer = Document(files, f"{folder}/_journal.json")
+
+    def append(self, rows: Sequence[Mapping[str, Any]]) -> None:
+        """If a compaction starts meanwhile it may miss the rows, so they go to the next folder as well."""
+        written_to = None
+        while written_to != (newest := self._layout()["newest"]):
+            self._recent(written_to := newest).append(rows)
+
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """All entries, or at least those ``since`` a moment and the pinned ones. Older days are not opened."""
+        layout = self._layout()
+        return self._entries(layout, layout["newest"], since)
+
+    def compact(self, pinned: str = "false") -> None:
+        """Other jobs may append meanwhile. Entries that meet ``pinned`` are part of every read, however old."""
+        layout = self._layout()
+        days, last = f"days-{uuid.uuid4().hex}", layout["newest"]
+        self._pointer.save(layout | {"newest": last + 1})
+        day = F.expr(f"IF({pinned}, {_EVERY_DAY}, {utc_date(self._dated_by)})")
+        entries = self._entries(layout, last, None).withColumn(_DAY, day)
+        writer(entries.repartition(_DAY)).partitionBy(_DAY).parquet(f"{self._folder}/{days}")
+        self._pointer.save({"days": days, "oldest": last + 1, "newest": last + 1})
+
+    def _layout(self) -> dict[str, Any]:
+        return self._pointer.load() or {"days": None, "oldest": 0, "newest": 0}
+
+    def _recent(self, number: int) -> Journal:
+        folder = f"{self._folder}/recent-{number}" if number else self._folder
+        return Journal(self._spark, self._files, folder, self._schema)
+
+    def _entries(self, layout: Mapping[str, Any], last: int, since: datetime | None) -> DataFrame:
+        parts = [self._recent(number).read() for number in range(layout["oldest"], last + 1)]
+        if layout["days"]:
+            days = self._spark.read.schema(f"{self._schema}, {_DAY} date").parquet(f"{self._folder}/{layout['days']}")
+            parts.append(days.where(f"{_DAY} >= {utc_date(literal(since))}" if since else "true").drop(_DAY))
+        return union_all(parts).distinct() if len(parts) > 1 else parts[0]

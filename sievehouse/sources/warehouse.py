@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sievehouse.functions.sql import named
 from sievehouse.session import error_text, scratch_path
-from sievehouse.sources.control import Document, Journal
+from sievehouse.sources.control import DatedJournal, Document, Journal
 from sievehouse.sources.files import FileSystem
+from sievehouse.sources.raw import RawTable
 from sievehouse.sources.tables import Table
 from sievehouse.specs import Run
 
@@ -23,6 +24,7 @@ _RUN_LOG = """
     run_id bigint, object_name string, load_type string, start_time timestamp, status string,
     rows_extracted bigint, rows_loaded bigint, error_message string, logged_at timestamp
 """
+_JOB = ("run_id", "object_name", "load_type")
 _giving_out_a_run = threading.Lock()
 
 
@@ -55,8 +57,9 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.spark, self.files, f"{self.root}/{name}")
 
-    def raw(self, object_name: str) -> Table:
-        return self.table(f"raw/{object_name}")
+    def raw(self, object_name: str) -> RawTable:
+        notices = f"{self.root}/control/landed/{object_name}"
+        return RawTable(self.spark, self.files, f"{self.root}/raw/{object_name}", notices)
 
     def document(self, name: str) -> Document:
         return Document(self.files, f"{self.root}/control/{name}/current.json")
@@ -64,6 +67,9 @@ class Warehouse:
     def journal(self, name: str, schema: str) -> Journal:
         return Journal(self.spark, self.files, f"{self.root}/control/{name}", schema)
 
+    def dated_journal(self, name: str, schema: str, dated_by: str) -> DatedJournal:
+        return DatedJournal(self.spark, self.files, f"{self.root}/control/{name}", schema, dated_by)
+
     def names(self, folder: str) -> list[str]:
         """What is stored below a folder, such as the objects of ``staging``."""
         return self.files.subfolders(f"{self.root}/{folder}")
@@ -85,7 +91,7 @@ class Warehouse:
     @contextmanager
     def logged(self, run: Run, object_name: str, load_type: str) -> Iterator[RunCounts]:
         """Log the enclosed work as Running, then as Success or, if it raises, as Failed."""
-        log = self.journal("run_log", _RUN_LOG)
+        log = self._run_journal()
         counts = RunCounts()
 
         def record(status: str, error_message: str | None = None) -> None:
@@ -108,11 +114,18 @@ class Warehouse:
             raise
         record(SUCCESS)
 
-    def run_log(self) -> DataFrame:
-        """One row per run, object and kind of load, with its last reported status."""
-        entries = self.journal("run_log", _RUN_LOG).read()
-        last = entries.groupBy("run_id", "object_name", "load_type").agg(
-            *named(entry="max_by(struct(*), logged_at)")
-        )
+    def run_log(self, since: datetime | None = None) -> DataFrame:
+        """One row per run, object and kind of load, with its last reported status.
+
+        With ``since``, finished runs that started earlier may be left out. Unfinished ones never are.
+        """
+        last = self._run_journal().read(since).groupBy(*_JOB).agg(*named(entry="max_by(struct(*), logged_at)"))
         end_time = f"IF(entry.status = '{RUNNING}', NULL, entry.logged_at)"
         return last.select("entry.*", *named(end_time=end_time)).drop("logged_at")
+
+    def compact_run_log(self) -> None:
+        last_status = f"max_by(status, logged_at) OVER (PARTITION BY {', '.join(_JOB)})"
+        self._run_journal().compact(pinned=f"{last_status} = '{RUNNING}'")
+
+    def _run_journal(self) -> DatedJournal:
+        return self.dated_journal("run_log", _RUN_LOG, "start_time")

@@ -6,15 +6,19 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from sievehouse.functions.sql import micros, quoted
 from sievehouse.operators.ingest import load_counts, missing_records, window_extract, with_lineage
+from sievehouse.plans.quarantine import IncompleteLoad, Quarantine
 from sievehouse.session import error_text, in_parallel
-from sievehouse.sources.csv_exports import ExportFolder
+from sievehouse.sources.csv_exports import BROKEN, CUT, PADDED, READING, ExportFolder
+from sievehouse.sources.raw import SET_ASIDE
+from sievehouse.sources.schemas import widened
 from sievehouse.sources.warehouse import Warehouse
-from sievehouse.specs import DEFAULT_SPEC, Run, TableSpec, business_columns
+from sievehouse.specs import DEFAULT_SPEC, SOURCE_FILE, Run, TableSpec, business_columns
 
 log = logging.getLogger(__name__)
 
@@ -23,12 +27,10 @@ FIRST_CURSOR = micros(datetime(1900, 1, 1, tzinfo=UTC))
 _LOADS = """
     run_id bigint, object_name string, file_count bigint, column_count int, rows_loaded bigint,
     expected_rows bigint, count_warning boolean, null_ids bigint, duplicate_ids bigint,
-    cursor_at timestamp, error string
+    cursor_at timestamp, padded_records bigint, cut_records bigint, broken_lines bigint, error string
 """
-
-
-class IncompleteLoad(Exception):
-    """The written table does not hold every record that was read."""
+_COLUMN_CHANGES = "run_id bigint, object_name string, column_name string, change string"
+_DAMAGE = {"padded_records": PADDED, "cut_records": CUT, "broken_lines": BROKEN}
 
 
 @dataclass(frozen=True)
@@ -44,6 +46,9 @@ class LoadReport:
     null_ids: int | None = None
     duplicate_ids: int | None = None
     cursor_at: int | None = None
+    padded_records: int = 0
+    cut_records: int = 0
+    broken_lines: int = 0
     error: str | None = None
 
 
@@ -56,7 +61,8 @@ def load_exports(
 ) -> list[LoadReport]:
     """Replace the raw table of each exported object. One object's failure stops no other.
 
-    Unexpected counts and null or repeated ids are reported, and never stop a load.
+    Unexpected counts, null or repeated ids, damaged lines and changed columns are reported, and never
+    stop a load. The next refresh follows the new table through every layer.
     """
     exports = ExportFolder(warehouse.spark, folder)
 
@@ -77,19 +83,53 @@ def load_reports(warehouse: Warehouse) -> DataFrame:
     return warehouse.journal("loads", _LOADS).read()
 
 
+def column_changes(warehouse: Warehouse) -> DataFrame:
+    """Each column that a landing has ``ADDED`` to its raw table, or that was ``MISSING`` from it."""
+    return warehouse.journal("column_changes", _COLUMN_CHANGES).read()
+
+
+def land_files(warehouse: Warehouse, exports: ExportFolder, name: str, paths: Sequence[str], run: Run) -> int:
+    """Append some export files to a raw table, accounting for their lines as a full load does."""
+    with warehouse.logged(run, name, "Delivery") as counts:
+        rows = with_lineage(exports.read_files(name, paths), name, run)
+        review = partial(Quarantine(warehouse, name).review, run=run, file_count=len(paths))
+        counts.rows_extracted = counts.rows_loaded = warehouse.raw(name).append(rows, run, "export files", review)
+        _log_column_changes(warehouse, name, run)
+    return counts.rows_loaded
+
+
 def _load_object(
     warehouse: Warehouse, exports: ExportFolder, name: str, run: Run, expected_rows: int
 ) -> LoadReport:
     with warehouse.logged(run, name, "CSV_Load") as counts:
-        records, table = exports.read(name), warehouse.raw(name)
-        draft = table.draft(with_lineage(records, name, run), run, whole=True)
-        found = load_counts(draft.rows, expected_rows).first().asDict()
-        counts.rows_extracted, counts.rows_loaded = draft.count, found["rows_loaded"]
+        paths, table = exports.files(name), warehouse.raw(name)
+        rows = with_lineage(exports.read_files(name, paths).drop(SOURCE_FILE), name, run)
+        damage = {kind: f"count_if({READING}.outcome = '{outcome}')" for kind, outcome in _DAMAGE.items()}
+        landing = table.draft(rows, run, whole=True, **damage)
+        steps = [
+            partial(Quarantine(warehouse, name).review, landing, run, len(paths)),
+            load_counts(landing.rows.where(f"{SET_ASIDE} IS NULL"), expected_rows).first,
+        ]
+        draft, found = in_parallel(warehouse.spark, lambda step: step(), steps)
+        counts.rows_extracted, counts.rows_loaded = draft.count, found.rows_loaded
         if counts.rows_loaded != counts.rows_extracted:
             raise IncompleteLoad(f"read {counts.rows_extracted}, wrote {counts.rows_loaded}")
-        cursor = found.pop("cursor")
-        table.publish(draft, cursor=cursor)
-    return LoadReport(name, len(exports.exports(name)), len(records.columns), cursor_at=cursor, **found)
+        table.publish(draft, cursor=found.cursor)
+        _log_column_changes(warehouse, name, run)
+    facts = found.asDict() | draft.measures
+    column_count = len(business_columns(draft.rows.columns))
+    return LoadReport(name, len(exports.exports(name)), column_count, cursor_at=facts.pop("cursor"), **facts)
+
+
+def _log_column_changes(warehouse: Warehouse, object_name: str, run: Run) -> None:
+    """The changes are published with the rows, so a resumed run finds and logs the same ones."""
+    drift, stamp = warehouse.raw(object_name).pointer.note["drift"], {"run_id": run.id, "object_name": object_name}
+    changes = [
+        stamp | {"column_name": column, "change": change}
+        for change, columns in (("ADDED", drift["added"]), ("MISSING", drift["lacked"]))
+        for column in business_columns(columns)
+    ]
+    warehouse.journal("column_changes", _COLUMN_CHANGES).append(changes)
 
 
 def landing_cursor(warehouse: Warehouse, object_name: str) -> int:
@@ -107,18 +147,23 @@ def extract_and_land(
     source: DataFrame,
     run: Run,
     spec: TableSpec = DEFAULT_SPEC,
+    *,
+    new_columns: bool = False,
 ) -> int:
     """Append the source's changes between the cursor and the start of the run.
 
     The cursor moves to that start, not to the highest version found: the next window then begins
     exactly where this one ended. A failed run leaves neither rows nor a new cursor.
+
+    The source must have every column of the raw table. Any others are taken only with ``new_columns``.
     """
     with warehouse.logged(run, object_name, "Incremental") as counts:
         cursor = landing_cursor(warehouse, object_name)
         through = max(cursor, micros(run.at))
         changes = window_extract(source, cursor, run.at, spec)
-        rows = with_lineage(_target_columns(warehouse, object_name, changes), object_name, run)
+        rows = with_lineage(_target_columns(warehouse, object_name, changes, new_columns), object_name, run)
         landed = warehouse.raw(object_name).append(rows, run, delivery="window", cursor=through)
+        _log_column_changes(warehouse, object_name, run)
         counts.rows_extracted = counts.rows_loaded = landed
     return landed
 
@@ -146,16 +191,18 @@ def land_delivery(
     """Append rows that another extractor has already stamped with lineage.
 
     A run lands one delivery per object. The same one again, by name or else by content, adds
-    nothing, and another one raises ``RunAlreadyAppended``.
+    nothing, and another one raises ``RunAlreadyAppended``. Columns go by name: new ones are added to
+    the table, missing ones read null, and both are logged.
     """
     with warehouse.logged(run, object_name, "Delivery") as counts:
         landed = warehouse.raw(object_name).append(rows, run, delivery)
+        _log_column_changes(warehouse, object_name, run)
         counts.rows_extracted = counts.rows_loaded = landed
     return landed
 
 
-def _target_columns(warehouse: Warehouse, object_name: str, source: DataFrame) -> DataFrame:
+def _target_columns(warehouse: Warehouse, object_name: str, source: DataFrame, widen: bool = False) -> DataFrame:
     """The raw table decides which columns are taken; the first load takes them all."""
-    target = warehouse.raw(object_name)
-    columns = business_columns((target.read() if target.exists else source).columns)
-    return source.selectExpr(*map(quoted, columns))
+    stored = warehouse.raw(object_name).pointer.columns
+    columns = widened(stored, source.schema) if widen or not stored else stored
+    return source.selectExpr(*map(quoted, business_columns(columns.names)))

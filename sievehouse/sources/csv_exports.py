@@ -5,9 +5,7 @@ parallel exporters write them. Every file starts with a header, which names its
 whether its lines end with CR, or with LF or CRLF.
 
 Values are kept exactly. An empty field is null, fields missing at the end are null, extra ones are
-dropped, and an empty line is a record of nulls. A quote opens a field only at its start, so
-``5" disk`` is plain text. Lines are joined only by a quoted field that is properly closed; after a
-stray opening quote, each stays a record of its own.
+dropped, and an empty line is a record of nulls. ``csv_lines`` says what becomes of broken quoting.
 """
 
 from __future__ import annotations
@@ -21,23 +19,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sievehouse.frames import union_all
-from sievehouse.functions.sql import computed, literal, named, quoted
-from sievehouse.functions.text import matches
+from sievehouse.functions.sql import among, computed, first_match, literal, named, quoted
 from sievehouse.session import in_parallel
+from sievehouse.sources import csv_lines
 from sievehouse.sources.files import FileSystem
+from sievehouse.sources.raw import SET_ASIDE
 from sievehouse.specs import SOURCE_FILE
 
 FILES_PER_BATCH = 1000
 
-# RFC 4180: a quote inside a quoted field is doubled, and a backslash is plain text.
-_DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-_TO_CLOSING_QUOTE = '[^"]*+(?:""[^"]*+)*+"'
-_WHOLE_RECORD = f'(?:[^"]*+(?:(?<![^,])"{_TO_CLOSING_QUOTE}|(?<=[^,])"))*+[^"]*+'
-_REST_OF_RECORD = _TO_CLOSING_QUOTE + _WHOLE_RECORD
-_TEXT_AFTER_CLOSING_QUOTE = rf"\A{_TO_CLOSING_QUOTE}(?!,|\r?\z)"
+HEADER, OK, PADDED, CUT, BROKEN = "HEADER", "OK", "PADDED", "CUT", "BROKEN"
+
+# Where a row stood and how it was read. ``text`` is kept unless the row has all of it.
+READING = "_reading"
+READING_TYPE = """struct<
+    file_name string, line_no bigint, line_count bigint, field_count int, outcome string, text string,
+    file_lines bigint>"""
 
-_LINES = "PARTITION BY file, split ORDER BY line"
-_SPLITS = "PARTITION BY file ORDER BY split"
+_DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
 class ExportFolder:
@@ -55,32 +54,35 @@ class ExportFolder:
     def exports(self, object_name: str) -> list[str]:
         return self._files.names(f"{self._folder}/{object_name}")
 
-    def read(self, object_name: str) -> DataFrame:
-        """Every record of an object."""
+    def files(self, object_name: str) -> list[str]:
+        """The paths of an object's files, without the empty ones."""
         sizes = self._files.file_sizes(f"{self._folder}/{object_name}")
-        paths = [path for path, size in sizes.items() if size]
-        if not paths:
+        if not any(sizes.values()):
             raise FileNotFoundError(f"{self._folder} has no export of {object_name!r}")
-        return self.read_files(object_name, paths).drop(SOURCE_FILE)
+        return [path for path, size in sizes.items() if size]
+
+    def read(self, object_name: str) -> DataFrame:
+        """Every sound record of an object."""
+        rows = self.read_files(object_name, self.files(object_name))
+        return rows.where(f"{SET_ASIDE} IS NULL").drop(SOURCE_FILE, READING, SET_ASIDE)
 
     def read_files(self, object_name: str, paths: Sequence[str]) -> DataFrame:
-        """The records of some of an object's files, each tagged with the name of its export.
+        """Everything in some of an object's files, each row with its export's name and its ``_reading``.
 
-        Files may order the columns differently. One with a faulty header is refused here, and one
-        that is not UTF-8 when its rows are computed.
+        Headers and broken lines are rows of nulls that are ``_set_aside``. Files may differ in their
+        columns and their order. One with a faulty header is refused here, and one that is not UTF-8
+        when its rows are computed.
         """
         paths, alike = sorted(paths), defaultdict(list)
         for path, layout in zip(paths, in_parallel(self._spark, self._layout, paths)):
             alike[layout].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))
         folder = literal(self._files.absolute(f"{self._folder}/{object_name}") + "/")
-        inside = f"substring_index(url_decode(replace(file, '+', '%2B')), {folder}, -1)"
+        file_name = computed(file_name=f"substring_index(url_decode(replace(file, '+', '%2B')), {folder}, -1)")
         tables = []
         for (columns, line_end), same in alike.items():
-            records = _records(self._spark.read.text(same, lineSep=line_end), line_end)
-            fields = F.from_csv("text", ", ".join(f"{quoted(name)} string" for name in columns), _DIALECT)
-            parsed = records.select("file", fields.alias("fields"))
-            tables.append(parsed.selectExpr("fields.*", f"substring_index({inside}, '/', 1) AS {SOURCE_FILE}"))
-        return union_all(tables)
+            records = csv_lines.records(self._spark.read.text(same, lineSep=line_end), line_end)
+            tables.append(_parsed(records.withColumns(file_name), columns))
+        return union_all(tables, allow_missing=True)
 
     def arrivals(self, object_name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A stream of the ``path`` of each of an object's files, as they appear."""
@@ -92,7 +94,7 @@ class ExportFolder:
     def _layout(self, path: str) -> tuple[tuple[str, ...], str]:
         line = self._files.first_line(path).decode("utf-8-sig")
         header = line.rstrip("\r\n")
-        if "\0" in header or not re.fullmatch(_WHOLE_RECORD, header):
+        if "\0" in header or not re.fullmatch(csv_lines.WHOLE_RECORD, re.sub(r'" +(?![^,])', '"', header)):
             raise ValueError(f"{path} does not start with a header")
         names = tuple(name.strip() for name in next(csv.reader([header], skipinitialspace=True)))
         if not names or not all(names) or len({name.lower() for name in names}) < len(names):
@@ -100,78 +102,32 @@ class ExportFolder:
         return names, "\r" if line.endswith("\r") else "\n"
 
 
-def _records(files: DataFrame, line_end: str) -> DataFrame:
-    """The ``file`` and ``text`` of each record but the headers, from files that are read in splits.
-
-    Spark's own reader would give a whole file to one task, because a split cannot know whether it
-    starts inside a quoted field. So each split is first summed up for both cases, and the few
-    summaries of a file settle which one holds.
-    """
-
-    def ends_inside(complete: str, without_quotes: int) -> str:
-        is_complete = matches("value", rf"\A{complete}\z")
-        return f"""IF(contains(value, '"'), int(NOT {is_complete}), {without_quotes})"""
-
-    lines = files.select(
-        *named(
-            text="IF(is_valid_utf8(value), value, raise_error(_metadata.file_name || ' is not UTF-8'))",
-            file="_metadata.file_path",
-            split="_metadata.file_block_start",
-            line="monotonically_increasing_id()",
-            from_outside=ends_inside(_WHOLE_RECORD, 0),
-            from_inside=ends_inside(_REST_OF_RECORD, 1),
-        )
-    )
-    lines = _chained(lines, _LINES)
-    splits = lines.groupBy("file", "split").agg(
-        *named(
-            from_outside=f"max_by({_state_after('0')}, line)",
-            from_inside=f"max_by({_state_after('1')}, line)",
-            ends=f"array(count_if({_state_after('0')} = 0), count_if({_state_after('1')} = 0))",
-        )
-    )
-    splits = (
-        _chained(splits, _SPLITS)
-        .withColumns(computed(start=f"lag({_state_after('0')}, 1, 0) OVER ({_SPLITS})"))
-        .selectExpr("file", "split", "start", f"sum(ends[start]) OVER ({_SPLITS}) - ends[start] AS earlier")
-    )
-    is_open = _state_after("start")
-    lines = lines.join(splits, ["file", "split"]).withColumns(
-        computed(
-            is_open=is_open,
-            continues=f"coalesce(lag({is_open}) OVER ({_LINES}), start)",
-            record=f"earlier + sum(1 - {is_open}) OVER ({_LINES} ROWS UNBOUNDED PRECEDING) - 1 + {is_open}",
-        )
-    )
-    single = lines.where("record > 0 AND is_open + continues = 0").select("file", "text")
-    records = single.union(_joined_up(lines.where("is_open + continues > 0"), line_end))
-    return records.withColumns(computed(text=r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)"))
-
-
-def _chained(parts: DataFrame, in_order: str) -> DataFrame:
-    """Prepare ``_state_after`` for lines or splits that say how they end from either starting state.
-
-    The state is 1 inside a quoted field. A part keeps it, flips it, or sets it whatever it was.
-    """
-    so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
-    flipped = parts.withColumns(computed(flips=f"count_if(from_outside > from_inside) {so_far}"))
-    last_set = f"last(IF(from_outside = from_inside, from_outside + flips, NULL), true) {so_far}"
-    return flipped.withColumns(computed(last_set=last_set))
-
-
-def _state_after(start: str) -> str:
-    return f"int((coalesce(last_set, {start}) + flips) % 2)"
-
-
-def _joined_up(lines: DataFrame, line_end: str) -> DataFrame:
-    """Records that span lines. If their quoting turns out to be broken, the lines stay apart."""
-    record = "OVER (PARTITION BY file, record)"
-    closes_badly = f"continues = 1 AND {matches('text', _TEXT_AFTER_CLOSING_QUOTE)}"
-    broken = f"min(is_open) {record} = 1 OR bool_or({closes_badly}) {record}"
-    pieces = "sort_array(collect_list(struct(split, line, text))).text"
-    return (
-        lines.withColumns(computed(apart=f"IF({broken}, struct(split, line), NULL)"))
-        .groupBy("file", "record", "apart")
-        .agg(*named(text=f"array_join({pieces}, {literal(line_end)})"))
-        .select("file", "text")
+def _parsed(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    unquoted = f"""IF(contains(text, '"'), regexp_replace(text, {literal(csv_lines.QUOTED_FIELD)}, ''), text)"""
+    commas = "octet_length(unquoted) - octet_length(replace(unquoted, ','))"
+    outcomes = {
+        HEADER: "line_no = 1",
+        BROKEN: "broken",
+        PADDED: f"field_count < {len(columns)}",
+        CUT: f"field_count > {len(columns)}",
+    }
+    records = (
+        records.withColumns(computed(unquoted=unquoted))
+        .withColumns(computed(field_count=f"IF(broken, NULL, {commas} + 1)"))
+        .withColumns(computed(outcome=first_match(outcomes, otherwise=OK)))
     )
+    # The parser gets exactly as many fields as there are columns. It fails on thousands too many, and
+    # for a null text it may return the row before.
+    field = f"(?>{csv_lines.QUOTED_FIELD}|[^,]*+)"
+    first_fields = literal(rf"\A{field}(?:,{field}){{{len(columns) - 1}}}+")
+    fitted = f"""CASE outcome WHEN '{OK}' THEN text WHEN '{CUT}' THEN regexp_extract(text, {first_fields}, 0)
+        WHEN '{PADDED}' THEN text || repeat(',', {len(columns)} - field_count)
+        ELSE repeat(',', {len(columns) - 1}) END"""
+    fields = F.from_csv(F.expr(fitted), ", ".join(f"{quoted(name)} string" for name in columns), _DIALECT)
+    kept_text = f"IF(outcome = '{OK}', NULL, text) AS text"
+    about = {
+        SOURCE_FILE: "substring_index(file_name, '/', 1)",
+        READING: f"struct(file_name, line_no, line_count, field_count, outcome, {kept_text}, file_lines)",
+        SET_ASIDE: f"nullif({among('outcome', (HEADER, BROKEN))}, false)",
+    }
+    return records.select(fields.alias("fields"), *named(**about)).select("fields.*", *about)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import uuid
 from collections import Counter
@@ -91,6 +92,14 @@ def raw_table(spark: SparkSession, rows: list[dict], columns: tuple[str, ...] =
     return local_frame(spark, rows, text + "_etl_run_id bigint")
 
 
+def export(folder: Path, name: str, text: str) -> str:
+    """Write one file below ``exports``, and return that folder."""
+    path = folder / "exports" / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(gzip.compress(text.encode()) if name.endswith(".gz") else text.encode())
+    return str(folder / "exports")
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list:
     """Chosen columns as sorted tuples, or as plain values if there is just one."""
     rows = [row if len(row) > 1 else row[0] for row in _tuples(frame.selectExpr(*columns or "*").toArrow())]

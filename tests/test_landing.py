@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import csv
-import gzip
 import io
 import random
 from collections import Counter
@@ -14,18 +13,11 @@ import pytest
 from sievehouse.functions.sql import micros
 from sievehouse.plans import landing
 from sievehouse.sources.csv_exports import ExportFolder
-from tests.support import PowerCut, day, raw_table, rid, rows_of, version
+from tests.support import PowerCut, day, export, raw_table, rid, rows_of, version
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
-def export(folder: Path, name: str, text: str) -> str:
-    path = folder / "exports" / name
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(gzip.compress(text.encode()) if name.endswith(".gz") else text.encode())
-    return str(folder / "exports")
-
-
 def test_every_value_survives_being_read_in_many_splits(spark, tmp_path, configure):
     configure({SPLIT_BYTES: "700"})
     chance = random.Random(3)
@@ -66,8 +58,10 @@ def test_odd_files_give_the_same_rows_at_any_split_size(spark, tmp_path, configu
 
 def test_a_quote_that_is_never_closed_swallows_no_record(spark, tmp_path):
     folder = export(tmp_path, "gift/a.csv", 'id,v\n1,"open\n2,x\n3,"a,b"\n4,"open again\n5,y\n')
-    rows = dict(rows_of(ExportFolder(spark, folder).read("gift")))
-    assert list(rows) == list("12345") and [rows[key] for key in "235"] == ["x", "a,b", "y"]
+    exports = ExportFolder(spark, folder)
+    assert rows_of(exports.read("gift")) == [("2", "x"), ("3", "a,b"), ("5", "y")]
+    lines = exports.read_files("gift", exports.files("gift")).where("_reading.outcome = 'BROKEN'")
+    assert rows_of(lines, "_reading.text") == ['1,"open', '4,"open again']
 
 
 def test_an_unreadable_file_is_refused_and_leaves_the_raw_table(warehouse, tmp_path):

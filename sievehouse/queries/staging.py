@@ -13,6 +13,7 @@ from sievehouse.functions.text import is_word
 from sievehouse.operators import history
 from sievehouse.operators.ingest import deliveries, known_at, load_counts
 from sievehouse.plans.maintenance import compact_history
+from sievehouse.plans.record_history import RecordHistory
 from sievehouse.plans.staging import Staging
 from sievehouse.queries.inputs import JULY, JUNE, MONTHLY_CUTOFFS, CrmFolder
 from sievehouse.session import in_parallel
@@ -146,3 +147,16 @@ def backfill_closed_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = tables.current(donations.OBJECT).where(donations.CLOSED_WITHOUT_REASON.fails)
     known = history.last_known_values(flagged, tables.raw(donations.OBJECT), donations.CLOSED_REASON)
     return known.toDF(KEY, "proposed_reason", "from_version", "known_reasons")
+
+
+def build_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every object's history as periods of validity, and list them with the fields that changed."""
+    tables, warehouse = CrmFolder(spark, data_dir), Warehouse.scratch(spark)
+    run = warehouse.new_run()
+
+    def build(name: str) -> DataFrame:
+        stored = RecordHistory(warehouse, name)
+        stored.build(tables.raw(name), run)
+        return stored.read().select(KEY, "valid_from", "valid_to", "is_deleted", "versions", "changed_columns")
+
+    return union_objects(dict(zip(tables.objects, in_parallel(spark, build, tables.objects))))

@@ -5,6 +5,7 @@ from sievehouse.queries.common_sql import (
     JULY,
     MONTHLY,
     blank,
+    cells,
     current,
     history,
     newest,
@@ -156,3 +157,32 @@ def _compacted(name: str) -> str:
 
 
 COMPACT_RAW_HISTORY = f"FROM {per_object(_compacted)}"
+
+
+def _periods(name: str) -> str:
+    in_order = "OVER (PARTITION BY record_id ORDER BY version)"
+    return f"""
+    WITH kept AS MATERIALIZED (
+        FROM {history(name)} WHERE id IS NOT NULL AND version IS NOT NULL
+        QUALIFY {IS_NEWEST.replace("BY record_id", "BY record_id, version")}),
+    edits AS (
+        SELECT record_id, version, column_name {cells("kept", "record_id", "version", "deleted")}
+        WHERE column_name NOT IN ('id', 'isdeleted', 'createddate', 'lastmodifieddate', 'systemmodstamp')
+          AND NOT starts_with(column_name, '_etl_')
+        QUALIFY cell IS DISTINCT FROM lag(cell, 1, cell) OVER (PARTITION BY record_id, column_name ORDER BY version)),
+    changes AS (
+        SELECT record_id, version, string_agg(column_name, '; ' ORDER BY column_name) AS changed
+        FROM edits GROUP BY ALL),
+    marked AS (
+        SELECT record_id, version, deleted, changed,
+               changed IS NOT NULL OR deleted IS DISTINCT FROM lag(deleted) {in_order} AS starts
+        FROM kept LEFT JOIN changes USING (record_id, version)),
+    spans AS (
+        SELECT record_id, period, deleted, min(version) AS version, count(*) AS versions, max(changed) AS changed
+        FROM (SELECT *, {tally("starts")} {in_order} AS period FROM marked) GROUP BY ALL)
+    SELECT record_id, timezone('UTC', version) AS valid_from, timezone('UTC', lead(version) {in_order}) AS valid_to,
+           deleted AS is_deleted, versions, changed AS changed_columns
+    FROM spans"""
+
+
+BUILD_RECORD_HISTORY = f"FROM {per_object(_periods)}"

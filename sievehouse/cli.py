@@ -14,6 +14,7 @@ from sievehouse.crm import campaigns, contacts, gifts
 from sievehouse.crm.external_ids import ExternalIdFiller
 from sievehouse.crm.health import report_health
 from sievehouse.crm.objects import FIXES, RULE_PACKS, object_plans, table_spec
+from sievehouse.frames import local_frame, union_objects
 from sievehouse.functions.sql import literal
 from sievehouse.functions.text import is_word
 from sievehouse.operators import reports
@@ -22,6 +23,8 @@ from sievehouse.plans import audits, checking, landing, maintenance
 from sievehouse.plans.cleaning import CleanLayer
 from sievehouse.plans.dimension import Dimension
 from sievehouse.plans.fixing import Fixer
+from sievehouse.plans.quarantine import Quarantine, file_loads
+from sievehouse.plans.record_history import RecordHistory
 from sievehouse.plans.refresh import refresh
 from sievehouse.plans.staging import Staging
 from sievehouse.queries import (
@@ -39,7 +42,7 @@ from sievehouse.sources import catalog
 from sievehouse.sources.folder import InputTables, LandedTables, TableFolder
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import Run
-from sievehouse.streaming.jobs import raw_stream, stream_exports, stream_refinement
+from sievehouse.streaming.jobs import raw_stream, stream_exports, stream_from_raw, stream_refinement
 
 _QUERY_MODULES = (
     catalog_runs,
@@ -89,8 +92,9 @@ class _Commands:
 
     def extract(self) -> bool:
         """Append what has changed in a Parquet source to an object's raw table."""
-        source = self._spark.read.parquet(self._options.source)
-        rows = landing.extract_and_land(self._warehouse, self._options.object, source, self._run())
+        options, run = self._options, self._run()
+        source = self._spark.read.parquet(options.source)
+        rows = landing.extract_and_land(self._warehouse, options.object, source, run, new_columns=options.new_columns)
         print(f"{rows} rows landed")
         return True
 
@@ -110,8 +114,15 @@ class _Commands:
         return not any(outcome.error for outcome in outcomes)
 
     def stream(self) -> bool:
-        """Stage, check and clean one object as Parquet files of raw rows appear in INBOX."""
+        """Stage, check and clean one object as rows land in its raw table, or as Parquet files appear in INBOX."""
         options = self._options
+        if options.inbox is None:
+            raw = self._warehouse.raw(options.object)
+            so_far = raw.read() if raw.exists else local_frame(self._spark, [], "id string")
+            (plan,) = object_plans([options.object], self._rules({options.object: so_far}))
+            limits = (options.every, options.rewrite_every, options.files_per_batch)
+            stream_from_raw(self._warehouse, plan, *limits).awaitTermination()
+            return True
         tables = self._tables() if options.tables else None
         schema = self._spark.read.option("recursiveFileLookup", "true").parquet(options.inbox).schema
         rows = raw_stream(self._spark, options.inbox, schema, options.files_per_batch)
@@ -134,8 +145,10 @@ class _Commands:
                 results += checker.drain(staged, options.batch_rows or checking.BATCH_ROWS)
             elif options.full:
                 results += checker.full_scan(staged, run)
-            else:
+            elif options.batch_rows:
                 results += checker.incremental(staged, run, options.batch_rows)
+            else:
+                results += checker.follow_versions(Staging(self._warehouse, name), run)
         self._present(results=reports.worst_first(checking.results_frame(self._spark, results)))
         return not any(result.error for result in results)
 
@@ -183,6 +196,24 @@ class _Commands:
         Dimension(self._warehouse, campaigns.OBJECT).merge(campaigns.dimension_rows(clean), self._run())
         return True
 
+    def history(self) -> bool:
+        """Rebuild an object's periods of validity, or with --as-of show its live records at that time."""
+        name, moment = self._options.object, self._options.as_of
+        stored = RecordHistory(self._warehouse, name, table_spec(name))
+        if moment:
+            self._present(records=stored.as_of(moment))
+        else:
+            print(f"{stored.build(self._tables().raw(name), self._run())} periods")
+        return True
+
+    def landings(self) -> bool:
+        """Show each export file's line counts, the quarantined lines, and the columns that came or went."""
+        kept = {name: Quarantine(self._warehouse, name) for name in self._warehouse.names("quarantine")}
+        damaged = {name: each.read() for name, each in kept.items() if each.exists}
+        files, columns = file_loads(self._warehouse), landing.column_changes(self._warehouse)
+        self._present(files=files, columns=columns, **({"quarantine": union_objects(damaged)} if damaged else {}))
+        return files.where("padded + cut + broken > 0").isEmpty()
+
     def profile(self) -> bool:
         """Add structural checks and a field profile of every raw table to their histories."""
         raw_tables, run = self._tables().all_raw(), self._run()
@@ -211,8 +242,9 @@ class _Commands:
         as_of = self._options.as_of or datetime.now(UTC)
         states = checking.rule_states(self._warehouse)
         open_entries = checking.exceptions_open_at(self._warehouse, as_of, self._severities())
+        runs = self._warehouse.run_log(since=as_of - reports.RECENT_RUNS)
         findings = {
-            "runs": reports.run_health(self._warehouse.run_log().where(f"start_time <= {literal(as_of)}"), as_of),
+            "runs": reports.run_health(runs.where(f"start_time <= {literal(as_of)}"), as_of),
             "critical": reports.exceptions_by_rule(open_entries.where(is_word("severity", CRITICAL))),
             "rules": states.where(f"rule_state = {literal(ERROR)} OR review_pending"),
         }
@@ -229,12 +261,13 @@ class _Commands:
         return summary.where("needs_attention").isEmpty()
 
     def compact(self) -> bool:
-        """Fold each table's appends and merges into one write. Run it while nothing else writes."""
+        """Fold each table's appends and merges into one write, and the logs by day. Run it while nothing else writes."""
         options, run = self._options, self._run()
         for name in LandedTables(self._warehouse).objects if options.relandings else ():
             if options.object in (None, name):
                 maintenance.compact_history(self._warehouse, name, run, spec=table_spec(name))
         print("rewritten:", *maintenance.rewrite_tables(self._warehouse, run, options.object))
+        maintenance.compact_logs(self._warehouse)
         return True
 
     def report(self) -> bool:
@@ -331,6 +364,7 @@ def _parser() -> argparse.ArgumentParser:
     option = add(_Commands.extract, stored, resumable)
     option("object")
     option("source")
+    option("--new-columns", action="store_true", help="add the source's other columns to the raw table")
 
     option = add(_Commands.refresh, stored, resumable, ruled)
     option("--object")
@@ -339,9 +373,9 @@ def _parser() -> argparse.ArgumentParser:
 
     option = add(_Commands.stream, stored, ruled)
     option("object")
-    option("inbox")
+    option("inbox", nargs="?")
     option("--every", help=keep_running)
-    option("--files-per-batch", type=int)
+    option("--files-per-batch", type=int, help="files of the inbox, or landings of the raw table")
     option("--rewrite-every", type=int, metavar="N", help="compact the object's tables after N batches")
 
     option = add(_Commands.check, stored, resumable, ruled, presenting)
@@ -364,6 +398,10 @@ def _parser() -> argparse.ArgumentParser:
     option = add(_Commands.fill_ids, stored, resumable, presenting)
     option("--apply", action="store_true")
 
+    option = add(_Commands.history, stored, resumable, sourced, dated, presenting)
+    option("object")
+
+    add(_Commands.landings, stored, presenting)
     add(_Commands.reconcile, stored, resumable, sourced, presenting)
     add(_Commands.dimension, stored, resumable)
     add(_Commands.profile, stored, resumable, sourced, presenting)

@@ -175,6 +175,7 @@ CLEAN = CleanSpec(
             auto_fixed=True,
         ),
     ),
+    inputs=("name", "status", "currencyisocode", "isactive", "startdate", "enddate", WON, ALL),
 )
 
 # The raw columns that cleaning rewrites, each with its clean value as text.

@@ -91,6 +91,7 @@ CLEAN = CleanSpec(
         alert_on(RULES, "CON-006", "email"),
         *(alert_on(RULES, fix.check_name, fix.column, auto_fixed=True) for fix in FIXES),
     ),
+    inputs=("mailingpostalcode", "external_id__c", "gift_aid_status__c", "is_donor__c"),
 )
 
 # The CRM takes two contacts for one donor by email and office, or else by surname and office.

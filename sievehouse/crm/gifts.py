@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,9 +13,11 @@ from sievehouse.functions.numbers import as_amount, exact_total
 from sievehouse.functions.sql import first_match, literal, named
 from sievehouse.functions.text import as_boolean, or_blank_label, present, trimmed, upper_trimmed
 from sievehouse.functions.times import as_date, as_time
+from sievehouse.operators import checks
 from sievehouse.operators.joins import lookup
 from sievehouse.operators.latest import current
 from sievehouse.operators.links import LINK, PARENT_DELETED, parent_ids
+from sievehouse.operators.rules import CRITICAL, HIGH, MEDIUM, Rule
 from sievehouse.plans.staging import Staging
 from sievehouse.session import in_parallel
 from sievehouse.sources.warehouse import Warehouse
@@ -51,11 +54,21 @@ PAYMENT_COLUMNS = (
 # One export can hold a version twice with different values, and file order must not decide.
 SPEC = TableSpec(tie_breakers=("isdeleted", "amount", "closedate", "iswon", "campaignid"))
 STAGING_SPECS = {
-    OBJECT: TableSpec(tie_breakers=COLUMNS),
-    PAYMENT_OBJECT: TableSpec(tie_breakers=PAYMENT_COLUMNS),
+    OBJECT: TableSpec(tie_breakers=COLUMNS, later_load_wins=False),
+    PAYMENT_OBJECT: TableSpec(tie_breakers=PAYMENT_COLUMNS, later_load_wins=False),
     allocations.OBJECT: TableSpec(),
 }
 
+_payment_rule = partial(Rule, PAYMENT_OBJECT)
+
+PAYMENT_RULES = (
+    _payment_rule("PAY-001", CRITICAL, checks.not_blank("id"), "Id is missing"),
+    _payment_rule("PAY-002", CRITICAL, checks.valid_record_id("id"), "Id is malformed"),
+    _payment_rule("PAY-003", HIGH, checks.not_blank("npe01__opportunity__c"), "Payment belongs to no gift"),
+    _payment_rule("PAY-004", HIGH, checks.numeric(PAYMENT_AMOUNT), "Amount is unreadable"),
+    _payment_rule("PAY-005", MEDIUM, checks.valid_datetime("npe01__payment_date__c"), "Payment date is unreadable"),
+)
+
 
 def typed_gifts(raw_gifts: DataFrame, raw_campaigns: DataFrame) -> DataFrame:
     """One typed row per current gift, which says whether its campaign is known."""

@@ -18,6 +18,7 @@ RULE_PACKS = {
     sponsorships.OBJECT: sponsorships.RULES,
     sponsorships.UNIT_OBJECT: sponsorships.UNIT_RULES,
     allocations.OBJECT: allocations.RULES,
+    gifts.PAYMENT_OBJECT: gifts.PAYMENT_RULES,
 }
 
 CLEAN_SPECS = {

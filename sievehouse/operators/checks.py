@@ -7,8 +7,8 @@ Spark SQL expressions over the record's columns and may use ``{{NOW}}``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -26,6 +26,7 @@ from sievehouse.functions.text import (
 )
 from sievehouse.functions.times import TODAY, as_date, as_time
 from sievehouse.operators.joins import lookup, narrowed
+from sievehouse.operators.latest import is_deleted
 from sievehouse.operators.links import LINK, PARENT_DELETED, parent_ids
 from sievehouse.operators.matching import shared_values
 from sievehouse.specs import DEFAULT_SPEC, TableSpec
@@ -46,12 +47,19 @@ class Parent:
     table: str | None = None
     spec: TableSpec = DEFAULT_SPEC
 
+    @property
+    def wanted(self) -> str:
+        return f"trim({self.column})"
+
+    @property
+    def offered(self) -> str:
+        return f"trim({quoted(self.spec.id_column)})"
+
     def join(self, rows: DataFrame, staged: DataFrame, tables: Tables) -> DataFrame:
         parents = tables[self.table] if self.table else staged
-        link = computed(**{LINK: f"trim({self.column})"})
-        linked = rows.where(present(self.column)).withColumns(link)
+        linked = rows.where(present(self.column)).withColumns(computed(**{LINK: self.wanted}))
         if rows is not staged:
-            parents = narrowed(parents, f"trim({quoted(self.spec.id_column)})", linked, LINK)
+            parents = narrowed(parents, self.offered, linked, LINK)
         return lookup(linked, parent_ids(parents, self.spec), [LINK])
 
 
@@ -61,8 +69,14 @@ class Twins:
 
     column: str
 
+    @property
+    def wanted(self) -> str:
+        return upper_trimmed(self.column)
+
+    offered = wanted
+
     def join(self, rows: DataFrame, staged: DataFrame, tables: Tables) -> DataFrame:
-        value = upper_trimmed(self.column)
+        value = self.wanted
         holders = staged if rows is staged else narrowed(staged, value, rows, value)
         groups = shared_values(holders.withColumns(computed(_value=value)), ["_value"])
         return lookup(rows.withColumns(computed(_value=value)), groups, ["_value"], "inner")
@@ -84,6 +98,12 @@ class Check:
         is_link = isinstance(needs, Parent) and bool(needs.table) and self.evidence == needs.column
         return is_link and self.fails == _NO_PARENT
 
+    def telling(self, parent_rows: DataFrame) -> DataFrame | None:
+        """Those of a parent table's new rows that can make a record fail; None if they can only mend it."""
+        if self.fails == PARENT_DELETED:
+            return parent_rows.where(is_deleted(parent_rows, self.needs.spec))
+        return None if self.fails == _NO_PARENT else parent_rows
+
     def showing(self, **values: str) -> Check:
         """The same check with labelled values as its evidence."""
         return replace(self, evidence=labelled(**values))
@@ -101,9 +121,14 @@ class QueryCheck:
 
 @dataclass(frozen=True)
 class BrokenCheck:
-    """A configured check that cannot run. It is reported as an error and stops nothing else."""
+    """A configured check that cannot run. It is reported as an error and stops nothing else.
+
+    If it only ``awaits`` a column, ``on_arrival`` makes the real check from that column's name.
+    """
 
     reason: str
+    awaits: str | None = field(default=None, repr=False, compare=False)
+    on_arrival: Callable[[str], Check] | None = field(default=None, repr=False, compare=False)
 
 
 def _check(fails: str, *columns: str) -> Check:

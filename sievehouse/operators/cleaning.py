@@ -39,13 +39,15 @@ class CleanSpec:
     """How one object is cleaned.
 
     ``fields`` maps clean columns to expressions over the staged ones. ``reviews`` maps each
-    reason for a review to its condition, which may also use the clean columns.
+    reason for a review to its condition, which may also use the clean columns. ``inputs`` are the text
+    columns that these read and that a source may lack; a stored clean table then takes them as null.
     """
 
     object_name: str
     fields: Mapping[str, str]
     reviews: Mapping[str, str] = field(default_factory=dict)
     alerts: Sequence[AlertRule] = ()
+    inputs: Sequence[str] = ()
 
 
 def changes_since(

@@ -48,7 +48,8 @@ def is_deleted(raw: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> str:
 def recency(rows: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> list[str]:
     """What orders the keyed rows of one record, most significant first. Nulls are least."""
     roles = spec.roles(rows.columns)
-    deciding = (roles.load_run, *roles.tie_breakers, roles.version, roles.id)
+    values = (*roles.tie_breakers, roles.version, roles.id)
+    deciding = (roles.load_run, *values) if spec.later_load_wins else (*values, roles.load_run)
     order = [VERSION, *(quoted(column) for column in deciding if column)]
     if not (roles.version and roles.load_run):
         # Different rows can tie here, and a retried task must pick the same one again.
@@ -67,18 +68,22 @@ def keyed(raw: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> DataFrame:
     return raw.withColumns(computed(**{KEY: key_of(raw, spec), VERSION: version_of(raw, spec)}))
 
 
-def newest(raw: DataFrame, spec: TableSpec = DEFAULT_SPEC, *, keyless: bool = False) -> DataFrame:
+def newest(
+    raw: DataFrame, spec: TableSpec = DEFAULT_SPEC, *, keyless: bool = False, for_buckets: bool = False
+) -> DataFrame:
     """Each key's newest row, deletions included and marked by ``_deleted``.
 
     Spark keeps only one row per key on the map side of this window, so a key with millions of
     versions shuffles one row per input split. ``keyless`` keeps the newest row without an id
-    too, because it counts towards a cursor.
+    too, because it counts towards a cursor. ``for_buckets`` leaves the rows partitioned by their key
+    alone, so that writing or joining them by key takes no second shuffle.
     """
     rows = keyed(raw, spec)
     if not keyless:
         rows = rows.where(f"{quoted(spec.roles(raw.columns).id)} IS NOT NULL")
     order = ", ".join(f"{term} DESC" for term in recency(raw, spec))
-    place = F.expr(f"row_number() OVER (PARTITION BY {_KEY_HASH}, {KEY} ORDER BY {order})")
+    record = KEY if for_buckets else f"{_KEY_HASH}, {KEY}"
+    place = F.expr(f"row_number() OVER (PARTITION BY {record} ORDER BY {order})")
     winners = rows.withColumn("_place", place).where("_place = 1").drop("_place")
     return winners.withColumn(DELETED, F.expr(is_deleted(raw, spec)))
 

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from sievehouse.operators.checks import BrokenCheck, Check, Parent, QueryCheck
+from sievehouse.operators.checks import BrokenCheck, Check, Parent, QueryCheck, Twins
 from sievehouse.scratch import Counted
 
 CRITICAL, HIGH, MEDIUM, LOW = "CRITICAL", "HIGH", "MEDIUM", "LOW"
@@ -46,11 +46,20 @@ class Rule:
     def is_query(self) -> bool:
         return isinstance(self.check, QueryCheck)
 
+    @property
+    def needs(self) -> Parent | Twins | None:
+        """The other records that a verdict depends on."""
+        return self.check.needs if isinstance(self.check, Check) else None
+
     @property
     def parent_table(self) -> str | None:
         """The table in which the rule looks up a link, if that is not the object's own staging."""
-        needs = self.check.needs if isinstance(self.check, Check) else None
-        return needs.table if isinstance(needs, Parent) else None
+        return self.needs.table if isinstance(self.needs, Parent) else None
+
+    def given(self, columns: Iterable[str]) -> Rule:
+        """The rule for a table with these columns: no longer broken, if the one that it awaits is there."""
+        arrived = [name for name in columns if self.is_broken and name.lower() == self.check.awaits]
+        return replace(self, check=self.check.on_arrival(arrived[0])) if arrived else self
 
     @property
     def signature(self) -> str:

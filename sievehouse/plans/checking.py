@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sievehouse.frames import local_frame, union_all
-from sievehouse.functions.sql import all_of, among, computed, percentage
+from sievehouse.functions.sql import all_of, among, computed, literal, percentage
 from sievehouse.operators import ledger, reports
 from sievehouse.operators.backlog import Backlog, oldest
 from sievehouse.operators.checks import Tables
@@ -17,12 +18,14 @@ from sievehouse.operators.evaluation import evaluate
 from sievehouse.operators.joins import STORED
 from sievehouse.operators.latest import after_cursor, current, live
 from sievehouse.operators.links import with_resolutions
+from sievehouse.operators.partners import OFFER, moved_offers, partners
 from sievehouse.operators.rules import ERROR, Rule, RuleResult, Verdicts
 from sievehouse.operators.sampling import Sample
 from sievehouse.plans.rule_state import RuleState
 from sievehouse.plans.staging import Staging
-from sievehouse.plans.upserts import KeyedTable, as_changes
-from sievehouse.scratch import broadcast_if_few, checkpointed, observed, written
+from sievehouse.plans.upserts import INSERTS, KeyedTable, as_changes
+from sievehouse.scratch import Counted, checkpointed, written
+from sievehouse.sources.control import DatedJournal
 from sievehouse.sources.folder import InputTables, Mark
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import DEFAULT_SPEC, KEY, VERSION, Run, TableSpec
@@ -46,12 +49,17 @@ _STATES = """
 
 @dataclass(frozen=True)
 class Gate:
-    """What stands between an object and its clean build. ``blocking`` lists the critical entries."""
+    """What stands between an object and its clean build.
+
+    ``blocking`` gives the open entries of the ``critical_rules``: all, or those of some counted records.
+    """
 
     open_exceptions: int
     critical_open: int
     rules_not_current: int
-    blocking: DataFrame
+    critical_rules: list[int]
+    ledger: KeyedTable
+    blocking: Callable[..., DataFrame]
 
 
 class Checker:
@@ -102,8 +110,14 @@ class Checker:
         """Goes by the rules as they are now, so downgrading or retiring one opens its gate."""
         critical, states = [rule for rule in self._rules if rule.is_critical], self.states()
         behind = sum(not states[rule.rule_id].is_current for rule in critical)
-        open_exceptions = sum(self._open_counts().values())
-        return Gate(open_exceptions, self._open_count(critical), behind, self._open_entries(critical))
+        return Gate(
+            open_exceptions=sum(self._open_counts().values()),
+            critical_open=self._open_count(critical),
+            rules_not_current=behind,
+            critical_rules=sorted(rule.rule_id for rule in critical),
+            ledger=self._ledger,
+            blocking=partial(self._open_entries, critical),
+        )
 
     def rows_waiting(self, raw: DataFrame) -> int | None:
         """The current rows of a history past the cursor of the rule that is furthest behind."""
@@ -142,19 +156,34 @@ class Checker:
 
     def follow_history(self, raw: DataFrame, run: Run) -> list[RuleResult]:
         """An incremental run straight on a raw history. Only rows past a cursor are staged for it."""
-        return self._past_cursors(current(raw, self._spec), self._past_lowest_cursor(raw), run)
+        return self._past_cursors(self._due(run)[0], current(raw, self._spec), self._past_lowest_cursor(raw), run)
 
     def follow_versions(self, staging: Staging, run: Run) -> list[RuleResult]:
-        """An incremental run that reads only staging's last changes, if all rules have kept up."""
-        recent = staging.recent(self._lowest_cursor(), VERSION)
-        return self._past_cursors(staging.read(), recent and live(recent.rows), run)
+        """An incremental run that reads only staging's last changes, if all rules have kept up.
+
+        A version says nothing about a record's partners, nor about what a reload has taken away or set
+        back. So rules that span records follow arrivals here too, and after a reload all rules do, once.
+        """
+        (rules, states), staged = self._due(run), staging.state
+        outdated = [rule for rule in rules if (states[rule.rule_id].arrivals_through or 0) < staged.reloaded_run]
+        if outdated:
+            self._save({rule.rule_id: states[rule.rule_id].no_further_than(staged.high) for rule in outdated})
+        by_arrival = [rule for rule in rules if not rule.is_broken and (rule.needs or rule in outdated)]
+        by_version = [rule for rule in rules if rule not in by_arrival]
+        recent = staging.recent(self._lowest_cursor(by_version), VERSION)
+        results = self._past_cursors(by_version, staging.read(), recent and live(recent.rows), run)
+        return results + self._follow_arrivals(by_arrival, staging, run)
 
     def follow_arrivals(self, staging: Staging, run: Run) -> list[RuleResult]:
-        """Check whatever was staged since the rules last ran, late rows and deletions included."""
-        rules, states = self._due(run)
-        seen = (states[rule.rule_id].arrivals_through for rule in rules)
-        changed = staging.changed_after(min([run.id - 1, *(each for each in seen if each is not None)]))
-        return self.check_changes(changed, staging.read(), run)
+        """Leave the open entries of a full scan, by checking only the records whose verdict can have changed.
+
+        Those are the ones staged since the rules last ran, late rows and deletions included, and their
+        partners: the holders of a code that was taken or given up, and the children of a parent that
+        came, went or was deleted. A rule scans everything if it has missed changes (it is new, was
+        reset or deferred, or ended in an error), if its parent table was replaced, or if it is a
+        stored query, whose verdicts may hang on anything.
+        """
+        return self._follow_arrivals(self._due(run)[0], staging, run)
 
     def drain(
         self, staged: DataFrame, batch_rows: int = BATCH_ROWS, at: datetime | None = None
@@ -170,25 +199,6 @@ class Checker:
                 results += self._drain(alike, backlog, staged, batch_rows, at)
         return results
 
-    def check_changes(self, changed: DataFrame, staged: DataFrame, run: Run) -> list[RuleResult]:
-        """Check given rows whatever their version. A deletion resolves its record's entries.
-
-        A rule that is new, was reset or deferred, or last ended in an error has missed earlier
-        changes, so it scans all staged rows instead. So does one whose parent table was replaced.
-        If that has only grown, the records whose link dangled are checked again with the changes.
-        """
-        rules, states = self._due(run)
-        behind = [rule for rule in rules if self._must_rescan(rule, states[rule.rule_id])]
-        results = self._check(behind, staged, run, FULL)
-        others = [rule for rule in rules if rule not in behind]
-        outdated = [rule for rule in others if self._parent_may_have_grown(rule, states[rule.rule_id])]
-        if count := self._open_count(outdated):
-            dangling = broadcast_if_few(self._open_entries(outdated).select(KEY), count)
-            unchanged = staged.join(dangling, KEY, "left_semi").join(changed.select(KEY), KEY, "left_anti")
-            changed = written(changed.unionByName(unchanged, allowMissingColumns=True)).rows
-        scopes = {rule.rule_id: "true" for rule in others}
-        return results + self._check(others, staged, run, CHANGES, scopes, batch=changed)
-
     def try_on_sample(self, sample: Sample, staged: DataFrame, run: Run) -> list[RuleResult]:
         """Estimate the pass rates. Only the result history changes: no ledger and no cursor."""
         results = evaluate(staged, self._rules, run.at, self._tables, batch=sample.rows).results
@@ -196,19 +206,61 @@ class Checker:
         self._record([_outcome(result) | marked for result in results], run, SAMPLE)
         return results
 
-    def _lowest_cursor(self) -> int | None:
+    def _lowest_cursor(self, rules: Sequence[Rule]) -> int | None:
         states = self.states()
-        cursors = [states[rule.rule_id].cursor_at for rule in self._rules if not rule.is_broken]
+        cursors = [states[rule.rule_id].cursor_at for rule in rules if not rule.is_broken]
         return None if None in cursors else min(cursors, default=None)
 
     def _past_lowest_cursor(self, raw: DataFrame) -> DataFrame:
-        return current(after_cursor(raw, self._lowest_cursor(), self._spec), self._spec)
+        return current(after_cursor(raw, self._lowest_cursor(self._rules), self._spec), self._spec)
 
-    def _past_cursors(self, staged: DataFrame, recent: DataFrame | None, run: Run) -> list[RuleResult]:
-        rules, states = self._due(run)
+    def _past_cursors(
+        self, rules: Sequence[Rule], staged: DataFrame, recent: DataFrame | None, run: Run
+    ) -> list[RuleResult]:
+        states = self.states()
         scopes = {rule.rule_id: states[rule.rule_id].unchecked for rule in rules if not rule.is_broken}
         return self._check(rules, staged, run, INCREMENTAL, scopes, batch=recent)
 
+    def _follow_arrivals(self, rules: Sequence[Rule], staging: Staging, run: Run) -> list[RuleResult]:
+        if not rules:
+            return []
+        states, staged = self.states(), staging.read()
+        kept_since = {False: staging.state.rebuilt_run, True: staging.images_since}
+        behind = [r for r in rules if self._must_rescan(r, states[r.rule_id], kept_since[bool(r.needs)])]
+        others = [rule for rule in rules if rule not in behind]
+        results = self._check(behind, staged, run, FULL)
+        if not others:
+            return results
+        seen = min([run.id - 1, *(states[rule.rule_id].arrivals_through for rule in others if not rule.is_broken)])
+        changed = staging.changed_after(seen)
+        if affected := self._affected(others, staging, staged, seen):
+            unchanged = checkpointed(union_all(affected).subtract(changed.select(KEY)))
+            if unchanged.count:
+                changed = written(changed.unionByName(staging.records(unchanged), allowMissingColumns=True)).rows
+        scopes = {rule.rule_id: "true" for rule in others}
+        return results + self._check(others, staged, run, CHANGES, scopes, batch=changed)
+
+    def _affected(self, rules: Sequence[Rule], staging: Staging, staged: DataFrame, seen: int) -> list[DataFrame]:
+        """The keys of the records that changes to others, since the run ``seen``, may have mended or broken."""
+        states, moves, mendable = self.states(), [], []
+        within = dict.fromkeys(rule.needs for rule in rules if rule.needs and not rule.parent_table)
+        if within and (images := staging.images_after(seen)):
+            moves += [(needs.wanted, moved_offers(images, needs.offered, seen)) for needs in within]
+        for rule in rules:
+            if self._parent_may_have_grown(rule, states[rule.rule_id]):
+                telling = rule.check.telling(self._new_parent_rows(rule, states[rule.rule_id]))
+                if telling is None:
+                    mendable.append(rule)
+                else:
+                    moves.append((rule.needs.wanted, telling.selectExpr(f"{rule.needs.offered} AS {OFFER}")))
+        dangling = self._open_entries(mendable).select(KEY) if self._open_count(mendable) else None
+        return [keys for keys in (partners(staged, moves), dangling) if keys is not None]
+
+    def _new_parent_rows(self, rule: Rule, state: RuleState) -> DataFrame:
+        if isinstance(self._tables, InputTables):
+            return self._tables.since(rule.parent_table, state.parent_mark)
+        return self._tables[rule.parent_table]
+
     def _parent_mark(self, rule: Rule) -> Mark | None:
         marked = rule.parent_table and isinstance(self._tables, InputTables)
         return self._tables.mark(rule.parent_table) if marked else None
@@ -217,9 +269,14 @@ class Checker:
         mark = self._parent_mark(rule)
         return bool(rule.parent_table) and (mark is None or mark != state.parent_mark)
 
-    def _must_rescan(self, rule: Rule, state: RuleState) -> bool:
+    def _must_rescan(self, rule: Rule, state: RuleState, kept_since: int) -> bool:
+        """``kept_since`` is the run since which staging still has what the rule needs to catch up."""
+        if rule.is_broken:
+            return False
         now, then = (mark and mark["origin"] for mark in (self._parent_mark(rule), state.parent_mark))
-        return not rule.is_broken and (not state.is_current or state.arrivals_through is None or now != then)
+        lost_parent = now != then or (rule.parent_table and rule.parent_table not in (self._tables or {}))
+        missed = not state.is_current or state.arrivals_through is None or state.arrivals_through < kept_since
+        return bool(rule.is_query or lost_parent or missed)
 
     def _drain(
         self, rules: Sequence[Rule], backlog: Backlog, staged: DataFrame, batch_rows: int, at: datetime | None
@@ -255,10 +312,11 @@ class Checker:
         counts = self._open_counts() if rules else {}
         return sum(counts.get(str(rule.rule_id), 0) for rule in rules)
 
-    def _open_entries(self, rules: Sequence[Rule]) -> DataFrame:
+    def _open_entries(self, rules: Sequence[Rule], records: Counted | None = None) -> DataFrame:
         if not self._open_count(rules):
             return self._no_entries()
-        return self._ledger.read().where(all_of(ledger.IS_OPEN, among("rule_id", (r.rule_id for r in rules))))
+        entries = self._ledger.read() if records is None else self._ledger.matching(records)
+        return entries.where(all_of(ledger.IS_OPEN, among("rule_id", (r.rule_id for r in rules))))
 
     def _no_entries(self) -> DataFrame:
         return local_frame(self._warehouse.spark, [], ledger.ENTRIES)
@@ -285,7 +343,9 @@ class Checker:
         verdicts = evaluate(staged, rules, run.at, self._tables, scopes=scopes, batch=batch, list_checked=listed)
         entries = None
         if may_resolve and verdicts.completed and (scopes is None or verdicts.checked.count):
-            entries = ledger.rechecked(self._open_entries(rules), verdicts, scopes, staged)
+            # A query also has a say on ids that are not staged, and those may lie in any bucket.
+            near = None if any(rule.is_query for rule in rules) else verdicts.checked
+            entries = ledger.rechecked(self._ledger.read(near=near).where(ledger.IS_OPEN), verdicts, scopes, staged)
         return self._commit(verdicts, entries, staged, run, kind, waiting)
 
     def _commit(
@@ -336,18 +396,16 @@ class Checker:
         changes = ledger.reconcile(entries, verdicts.failures, run, resolved_by=f"{kind} run {run.id}")
 
         ids = [rule.rule_id for rule in verdicts.completed]
-        change = f"int({ledger.IS_OPEN}) - int({STORED})"
-        changes, seen = observed(
-            changes, moves=f"array({', '.join(f'sum(IF(rule_id = {each}, {change}, 0))' for each in ids)})"
-        )
-        draft = self._ledger.draft(as_changes(changes, stored=STORED).drop(STORED), run)
-        for rule_id, move in zip(map(str, ids), seen.get["moves"]):
+        change = f"int({ledger.IS_OPEN}) - int(NOT {INSERTS})"
+        moves = f"array({', '.join(f'sum(IF(rule_id = {each}, {change}, 0))' for each in ids)})"
+        draft = self._ledger.draft(as_changes(changes, stored=STORED).drop(STORED), run, moves=moves)
+        for rule_id, move in zip(map(str, ids), draft.measures["moves"]):
             counts[rule_id] = counts.get(rule_id, 0) + (move or 0)
         self._ledger.publish(draft, open=counts)
 
     def _record(self, rows: Sequence[dict], run: Run, kind: str) -> None:
         stamp = {"run_id": run.id, "run_kind": kind, "checked_at": run.at}
-        self._warehouse.journal("results", _RESULTS).append([row | stamp for row in rows])
+        result_journal(self._warehouse).append([row | stamp for row in rows])
 
     def _save(self, states: Mapping[int, RuleState]) -> None:
         changed = {str(rule_id): asdict(state) for rule_id, state in states.items()}
@@ -381,9 +439,14 @@ def register_rules(warehouse: Warehouse, rules: Sequence[Rule]) -> list[Rule]:
     return registered
 
 
-def result_history(warehouse: Warehouse) -> DataFrame:
-    """One row per rule and stored run."""
-    return _with_pass_percentage(warehouse.journal("results", _RESULTS).read())
+def result_journal(warehouse: Warehouse) -> DatedJournal:
+    return warehouse.dated_journal("results", _RESULTS, "checked_at")
+
+
+def result_history(warehouse: Warehouse, since: datetime | None = None) -> DataFrame:
+    """One row per rule and stored run, of all time or ``since`` a moment."""
+    results = result_journal(warehouse).read(since)
+    return _with_pass_percentage(results.where(f"checked_at >= {literal(since)}") if since else results)
 
 
 def results_frame(spark: SparkSession, results: Sequence[RuleResult]) -> DataFrame:

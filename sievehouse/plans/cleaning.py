@@ -6,18 +6,22 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType, StructField
 
 from sievehouse.frames import union_all
-from sievehouse.functions.sql import computed, literal, untrue
+from sievehouse.functions.sql import computed, literal
 from sievehouse.operators import corrections
 from sievehouse.operators.cleaning import LEAVES, CleanSpec, changes_since, cleaned
 from sievehouse.operators.joins import STORED, with_stored
-from sievehouse.operators.latest import above, live
+from sievehouse.operators.latest import live
 from sievehouse.plans.alerts import AlertList
-from sievehouse.plans.upserts import KeyedTable, as_changes
+from sievehouse.plans.checking import Gate
+from sievehouse.plans.holds import HeldList
+from sievehouse.plans.upserts import DELETES, INSERTS, KeyedTable, as_changes
 from sievehouse.scratch import Counted, checkpointed
+from sievehouse.sources.schemas import padded
 from sievehouse.sources.warehouse import Warehouse
-from sievehouse.specs import DELETED, KEY, VERSION, Run
+from sievehouse.specs import DELETED, KEY, STAGED_RUN, VERSION, Run
 
 
 class GateShut(Exception):
@@ -52,7 +56,7 @@ class CleanLayer:
         self._spec = spec
         self._position = position
         self._table = KeyedTable(warehouse, f"clean/{name}")
-        self._held = warehouse.table(f"held/{name}")
+        self._held = HeldList(warehouse, name)
         self._correction_log = warehouse.table(f"corrections/{name}")
         self._state = warehouse.document(f"clean/{name}/by_{position.strip('_')}")
 
@@ -87,40 +91,55 @@ class CleanLayer:
         run: Run,
         *,
         critical_open: int,
-        hold: DataFrame | None = None,
+        hold: Gate | None = None,
         full_rebuild: bool = False,
         sync_deletes: bool = False,
         recent: Counted | None = None,
+        reloaded_run: int = 0,
     ) -> CleanState:
         """Upsert the staged rows past the cursor, unless a critical exception is open.
 
-        Records that left staging stay, unless ``sync_deletes``. Records listed in ``hold`` are
-        kept out of the table and enter it in the first run that no longer lists them. Given
-        what ``Staging.recent`` has past the cursor, staging is not searched for changes or deletions.
+        Records that left staging stay, unless ``sync_deletes``. Those that the gate ``hold`` blocks are
+        kept out of the table and enter it in the first run in which it no longer does. Given what
+        ``Staging.recent`` has past the cursor, staging is not searched for changes or deletions.
+
+        The first run to pass the gate since ``reloaded_run`` goes by the difference between the two
+        tables instead of the cursor, and leaves exactly the staged records.
         """
         if critical_open:
             raise GateShut(self._spec.object_name, critical_open)
         before = self.state
         if before.run_id == run.id:
             return before
-        rebuild = full_rebuild or not self.exists
-        if rebuild or recent is None:
+        rebuild, reloaded = full_rebuild or not self.exists, before.run_id < reloaded_run
+        staged = self._with_inputs(staged)
+        if reloaded and not rebuild:
+            recent, sync_deletes = None, True
+            everything, reached = changes_since(staged, None, self._position)
+            changes = checkpointed(self._not_yet_cleaned(everything.rows))
+        elif rebuild or recent is None:
             changes, reached = changes_since(staged, None if rebuild else before.cursor, self._position)
         else:
-            rows = live(recent.rows).withColumns(computed(**{LEAVES: "false"}))
-            changes, reached = Counted(rows, recent.count), recent.measures["high"]
-        held = hold and self._held.draft(hold, run, whole=True)
-        leaving = [held.rows.select(KEY)] if held and held.count else []
+            changes = Counted(_staying(self._with_inputs(live(recent.rows))), recent.count)
+            reached = recent.measures["high"]
+        moves = self._held.moves(hold, run) if hold else self._held.release_all(run)
+        blocked = hold.blocking(None if rebuild else changes) if hold and hold.critical_open else None
         if rebuild:
-            merged = self._rebuild(changes, leaving, run)
+            merged = self._rebuild(changes, blocked, run)
         else:
-            released = self._released(staged, before, leaving)
+            released, leaving = None, []
+            if moves and moves.measures["released"]:
+                released = Counted(moves.rows.where(DELETES), moves.measures["released"])
+            if moves and moves.measures["held"]:
+                leaving.append(moves.rows.where(INSERTS).select(KEY))
             if sync_deletes:
                 gone = recent.rows.where(DELETED) if recent else self.read().join(staged, KEY, "left_anti")
                 leaving.append(gone.select(KEY))
-            merged = self._merge(_with_releases_and_exits(changes, released, leaving), run)
+            merged = self._merge(_through_the_gate(changes, staged, blocked, released, leaving), run)
         # The earlier list stays until its records are released, so a stop before this loses none.
-        state = CleanState(run.id, reached, merged, self._held.publish(held) if held else 0)
+        if moves:
+            self._held.publish(moves)
+        state = CleanState(run.id, reached, merged, self._held.size)
         self._state.save(asdict(state))
         return state
 
@@ -144,43 +163,54 @@ class CleanLayer:
         self._table.merge(as_changes(rows.withColumns(stamps), stored="true"), run)
         self.alerts.resolve(winners, run)
 
-    def _released(self, staged: DataFrame, before: CleanState, held: Sequence[DataFrame]) -> DataFrame | None:
-        """The records that were held while the cursor passed them, and no longer are."""
-        if not before.rows_held:
-            return None
-        keys = self.held().select(KEY)
-        keys = checkpointed(keys.join(union_all(held), KEY, "left_anti") if held else keys)
-        passed_over = staged.where(untrue(above(before.cursor, self._position)))
-        return passed_over.join(keys.keys(), KEY, "left_semi") if keys.count else None
-
-    def _rebuild(self, everything: Counted, leaving: Sequence[DataFrame], run: Run) -> int:
-        rows = everything.rows.join(union_all(leaving), KEY, "left_anti") if leaving else everything.rows
-        built = self._table.replace(self.rows_for(rows.drop(LEAVES), run), run)
+    def _with_inputs(self, staged: DataFrame) -> DataFrame:
+        """Null stands in for the columns that the source has not delivered yet, or no longer does."""
+        awaited = padded(staged, (StructField(name, StringType()) for name in self._spec.inputs))
+        return padded(awaited, self._table.columns)
+
+    def _not_yet_cleaned(self, staged: DataFrame) -> DataFrame:
+        """A clean row keeps the run that staged it, which tells whether staging has moved on since."""
+        cleaned_from = self.read().selectExpr(KEY, f"{STAGED_RUN} AS _cleaned")
+        return staged.join(cleaned_from, KEY, "left").where(f"NOT _cleaned <=> {STAGED_RUN}").drop("_cleaned")
+
+    def _rebuild(self, everything: Counted, blocked: DataFrame | None, run: Run) -> int:
+        rows = everything.rows.join(blocked, KEY, "left_anti") if blocked else everything.rows
         self.alerts.sync(replace(everything, rows=rows), run, complete=True)
-        return built
+        return self._table.replace(self.rows_for(rows.drop(LEAVES), run), run)
 
     def _merge(self, changes: Counted, run: Run) -> int:
-        merged = 0
-        if changes.count:
-            rows = with_stored(changes, self.read(), _first_run="created_run", _first_at="clean_created_at")
-            rows = self.rows_for(rows.where(f"{STORED} OR NOT {LEAVES}"), run).withColumns(
-                computed(
-                    created_run="coalesce(_first_run, created_run)",
-                    clean_created_at="coalesce(_first_at, clean_created_at)",
-                )
-            )
-            patch = as_changes(rows, stored=STORED, delete=LEAVES)
-            merged = self._table.merge(patch.drop(STORED, LEAVES, "_first_run", "_first_at"), run)
+        """Alerts go first: once the table has the changes, a resumed run may no longer find them."""
         self.alerts.sync(changes, run)
-        return merged
+        if not changes.count:
+            return 0
+        stored = self._table.read(near=changes)
+        rows = with_stored(changes, stored, _first_run="created_run", _first_at="clean_created_at")
+        rows = self.rows_for(rows.where(f"{STORED} OR NOT {LEAVES}"), run).withColumns(
+            computed(
+                created_run="coalesce(_first_run, created_run)",
+                clean_created_at="coalesce(_first_at, clean_created_at)",
+            )
+        )
+        patch = as_changes(rows, stored=STORED, delete=LEAVES)
+        return self._table.merge(patch.drop(STORED, LEAVES, "_first_run", "_first_at"), run)
+
+
+def _staying(staged: DataFrame) -> DataFrame:
+    return staged.withColumns(computed(**{LEAVES: "false"}))
 
 
-def _with_releases_and_exits(
-    changes: Counted, released: DataFrame | None, leaving: Sequence[DataFrame]
+def _through_the_gate(
+    changes: Counted,
+    staged: DataFrame,
+    blocked: DataFrame | None,
+    released: Counted | None,
+    leaving: Sequence[DataFrame],
 ) -> Counted:
-    rows = changes.rows
-    if released is not None:
-        rows = rows.unionByName(released.withColumns(computed(**{LEAVES: "false"})))
+    """The changes without the blocked records, with the released ones, and with an exit for each that leaves."""
+    rows = changes.rows.join(blocked, KEY, "left_anti") if blocked else changes.rows
+    if released:
+        returning = _staying(staged.join(released.keys(), KEY, "left_semi"))
+        rows = rows.join(released.keys(), KEY, "left_anti").unionByName(returning)
     if leaving:
         exits = union_all(leaving).distinct().withColumns(computed(**{LEAVES: "true"}))
         rows = rows.join(exits, KEY, "left_anti").unionByName(exits, allowMissingColumns=True)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from sievehouse.functions.sql import quoted
 from sievehouse.operators.history import LANDINGS, without_relandings
 from sievehouse.operators.latest import current
+from sievehouse.plans.checking import result_journal
 from sievehouse.plans.upserts import KeyedTable
 from sievehouse.session import in_parallel
 from sievehouse.sources.tables import content_digest, row_digest
@@ -30,7 +31,7 @@ def rewrite_tables(warehouse: Warehouse, run: Run, object_name: str | None = Non
     def rewrite(name: str) -> bool:
         table = warehouse.table(name)
         pointer = table.pointer
-        if pointer.step == pointer.first_step:
+        if pointer.is_one_step:
             return False
         (KeyedTable(warehouse, name, pointer.note["key"]) if "key" in pointer.note else table).rewrite(run)
         return True
@@ -44,6 +45,11 @@ def rewrite_tables(warehouse: Warehouse, run: Run, object_name: str | None = Non
     return [name for name, done in zip(names, in_parallel(warehouse.spark, rewrite, names)) if done]
 
 
+def compact_logs(warehouse: Warehouse) -> None:
+    """Fold the run log and the rules' results into one file a day, so that reports skip the days before theirs."""
+    in_parallel(warehouse.spark, lambda step: step(), [warehouse.compact_run_log, result_journal(warehouse).compact])
+
+
 def compact_history(
     warehouse: Warehouse,
     object_name: str,
@@ -66,7 +72,7 @@ def compact_history(
         before, after = in_parallel(warehouse.spark, lambda rows: _current_digest(rows, spec), [raw, compacted])
         if before != after:
             raise CurrentRowsChanged(f"compacting {object_name} would change its current rows")
-        table.publish(replace(draft, rows=compacted))
+        table.publish(replace(draft, rows=compacted), reloaded=draft.pointer.note.get("reloaded", 0))
     return draft.rows
 
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
-from sievehouse.functions.sql import named
+from sievehouse.operators.checks import Tables
 from sievehouse.operators.cleaning import CleanSpec
 from sievehouse.operators.rules import Rule
 from sievehouse.plans.checking import Checker, Gate
@@ -40,22 +40,25 @@ class ObjectPlan:
     by_arrival: bool = False
     spec: TableSpec = DEFAULT_SPEC
 
-    def check(self, checker: Checker, staging: Staging, run: Run, *, full_scan: bool = False) -> None:
+    def check(
+        self, warehouse: Warehouse, staging: Staging, tables: Tables, run: Run, *, full_scan: bool = False
+    ) -> Gate:
+        """Run the rules, including those whose column has only just arrived, and say what blocks cleaning."""
+        columns = staging.source_columns().names
+        checker = Checker(warehouse, self.name, [rule.given(columns) for rule in self.rules], tables)
         if full_scan:
             checker.full_scan(staging.read(), run)
         elif self.rules:
             (checker.follow_arrivals if self.by_arrival else checker.follow_versions)(staging, run)
+        return checker.gate()
 
     def clean_behind(
         self, gate: Gate, warehouse: Warehouse, staging: Staging, run: Run, *, full_rebuild: bool = False
     ) -> CleanState:
         """Refresh the clean table as far as the policy allows; raises ``GateShut`` if not at all."""
-        critical_open, hold = gate.critical_open, None
         if self.gate == GatePolicy.STRICT and gate.rules_not_current:
-            raise GateShut(self.name, critical_open, gate.rules_not_current)
-        if self.gate == GatePolicy.RECORD:
-            reasons = named(held_by="array_join(sort_array(collect_set(check_name)), '; ')")
-            critical_open, hold = 0, gate.blocking.groupBy(KEY).agg(*reasons)
+            raise GateShut(self.name, gate.critical_open, gate.rules_not_current)
+        critical_open, hold = (0, gate) if self.gate == GatePolicy.RECORD else (gate.critical_open, None)
         position = STAGED_RUN if self.by_arrival else VERSION
         layer = CleanLayer(warehouse, self.clean, position)
         return layer.refresh(
@@ -66,4 +69,5 @@ class ObjectPlan:
             full_rebuild=full_rebuild,
             sync_deletes=self.sync_deletes,
             recent=staging.recent(layer.state.cursor, position),
+            reloaded_run=staging.state.reloaded_run,
         )

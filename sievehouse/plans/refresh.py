@@ -9,13 +9,12 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
-from sievehouse.plans.checking import Checker
 from sievehouse.plans.cleaning import GateShut
-from sievehouse.plans.landing import land_delivery
+from sievehouse.plans.landing import LoadReport, land_delivery
 from sievehouse.plans.objects import ObjectPlan
-from sievehouse.plans.staging import Staging, StagingState
+from sievehouse.plans.staging import Staging
 from sievehouse.session import error_text, in_parallel
-from sievehouse.sources.folder import InputTables, LandedTables, raw_name
+from sievehouse.sources.folder import InputTables, LandedTables
 from sievehouse.sources.warehouse import FAILED, SUCCESS, Warehouse
 from sievehouse.specs import Run
 
@@ -57,7 +56,8 @@ def refresh(
 
     ``deliveries`` are landed first. Raw histories come from the warehouse unless ``tables`` holds
     them. ``restage`` rebuilds staging, which picks up late rows; ``full_rebuild`` also rescans all
-    rules and rebuilds the clean tables.
+    rules and rebuilds the clean tables. Neither is needed for new columns, or after a full load has
+    replaced a raw table: every layer then follows the difference.
     """
     chosen = [plan for plan in plans if only in (None, plan.name)]
     if only is not None and not chosen:
@@ -71,6 +71,12 @@ def refresh(
     return [job.outcome for job in jobs]
 
 
+def require_success(outcomes: Sequence[Outcome | LoadReport]) -> None:
+    """Raise what a refresh or a load has only noted, for callers that cannot go on without it."""
+    if errors := [f"{each.object_name}: {each.error}" for each in outcomes if each.error]:
+        raise RuntimeError("; ".join(errors))
+
+
 def refresh_history(warehouse: Warehouse) -> DataFrame:
     """The outcome of every refresh of every object."""
     return warehouse.journal("refreshes", _OUTCOMES).read()
@@ -96,14 +102,12 @@ class _ObjectRefresh:
             return
         with self._noting_failure(), self._warehouse.logged(self._run, plan.name, "Refresh") as counts:
             staging = Staging(self._warehouse, plan.name, plan.spec)
-            staged = self._stage(staging, tables, restage or full_rebuild)
+            staged = staging.follow(tables, self._run, by_arrival=plan.by_arrival, rebuild=restage or full_rebuild)
             outcome.staged_rows = staged.staged_rows
             outcome.batch_rows = staged.rows_written if plan.by_arrival else staged.rows_newer
             counts.rows_extracted = outcome.batch_rows
 
-            checker = Checker(self._warehouse, plan.name, plan.rules, tables)
-            plan.check(checker, staging, self._run, full_scan=full_rebuild or (restage and plan.by_arrival))
-            gate = checker.gate()
+            gate = plan.check(self._warehouse, staging, tables, self._run, full_scan=full_rebuild)
             outcome.open_exceptions, outcome.open_critical = gate.open_exceptions, gate.critical_open
 
             if plan.clean:
@@ -118,13 +122,3 @@ class _ObjectRefresh:
             self.outcome.status, self.outcome.error = FAILED, error_text(error)
             unexpected = not isinstance(error, GateShut)
             log.warning("%s failed: %s", self._plan.name, self.outcome.error, exc_info=unexpected)
-
-    def _stage(self, staging: Staging, tables: InputTables, rebuild: bool) -> StagingState:
-        """A rebuild verifies that every key is staged once, and a merge does so for the keys it changes."""
-        name, state = self._plan.name, staging.state
-        mark = tables.mark(raw_name(name))
-        if rebuild or not staging.exists or (state.cursor is None and not self._plan.by_arrival):
-            return staging.rebuild(tables.raw(name), self._run, verify=True, raw_mark=mark)
-        # The cursor of a table that only a stream has filled says nothing about the raw history.
-        take = staging.absorb if self._plan.by_arrival or state.raw_mark is None else staging.refresh
-        return take(tables.raw_since(name, state.raw_mark), self._run, raw_mark=mark)

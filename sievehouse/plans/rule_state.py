@@ -40,6 +40,10 @@ class RuleState:
     def is_current(self) -> bool:
         return self.rule_state in (CAUGHT_UP, FAIL)
 
+    def no_further_than(self, version: int | None) -> RuleState:
+        """The state after a reload whose highest version may lie before the cursor."""
+        return replace(self, cursor_at=None if None in (version, self.cursor_at) else min(version, self.cursor_at))
+
     def after(self, result: RuleResult, run: Run, rows_behind: int) -> RuleState:
         names = {"check_name": result.rule.check_name, "severity": result.rule.severity}
         ran = replace(self, run_id=run.id, run_count=self.run_count + 1, **names)

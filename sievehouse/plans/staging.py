@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from sievehouse.functions.sql import computed, literal, quoted
+from sievehouse.functions.sql import computed, literal, named, quoted
 from sievehouse.operators.joins import STORED, with_stored
 from sievehouse.operators.latest import (
     DuplicateKeys,
@@ -20,11 +21,12 @@ from sievehouse.operators.latest import (
     with_version_counts,
 )
 from sievehouse.plans.upserts import KeyedTable, as_changes
-from sievehouse.scratch import Counted, observed, written
-from sievehouse.sources.folder import Mark
-from sievehouse.sources.tables import Draft
+from sievehouse.scratch import Counted, checkpointed, observed, written
+from sievehouse.sources.folder import InputTables, Mark, raw_name
+from sievehouse.sources.schemas import padded
+from sievehouse.sources.tables import Draft, row_digest
 from sievehouse.sources.warehouse import Warehouse
-from sievehouse.specs import DEFAULT_SPEC, DELETED, KEY, STAGED_RUN, VERSION, Run, TableSpec
+from sievehouse.specs import DEFAULT_SPEC, DELETED, KEY, STAGED_RUN, VERSION, Run, TableSpec, business_columns
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,10 @@ class StagingState:
 
     ``cursor`` is the highest version ever seen and ``high`` the highest ever live. ``rows_deleted``
     includes the rows that were replaced, and ``rows_newer`` are the live ones above the earlier
-    ``high``. ``earlier`` says where the table stood before the run, unless that rebuilt it.
+    ``high``. ``earlier`` says where the table stood before the run, unless that rewrote it.
+
+    Later stages learn from the last four fields what they can follow: the last runs that rebuilt the
+    table, followed a reload and wrote anything, and the run since which replaced rows are still stored.
     """
 
     run_id: int = 0
@@ -46,12 +51,20 @@ class StagingState:
     rows_newer: int = 0
     rows_written: int = 0
     staged_rows: int = 0
+    keys_added: int | None = 0
+    keys_removed: int | None = 0
     earlier: dict[str, int | None] = field(default_factory=dict)
+    rebuilt_run: int = 0
+    reloaded_run: int = 0
+    written_run: int = 0
+    images_since: int = 0
 
 
 _RUN_COUNTS = """
     run_id int, changed_keys bigint, rows_deleted bigint, rows_inserted bigint, staged_rows bigint
 """
+_KEY_MOVES = "run_id int, keys_added bigint, keys_removed bigint"
+_OWN_COLUMNS = (KEY, VERSION, DELETED, STAGED_RUN, "staging_is_duplicate", "staging_duplicate_count")
 
 
 class Staging:
@@ -73,6 +86,8 @@ class Staging:
     ) -> None:
         self._table = KeyedTable(warehouse, f"staging/{object_name}")
         self._runs = warehouse.journal(f"staging/{object_name}", _RUN_COUNTS)
+        self._key_moves = warehouse.journal(f"staging/{object_name}", _KEY_MOVES)
+        self._raw_name = raw_name(object_name)
         self._spec = spec
         self._columns = columns
         self._count_versions = count_versions
@@ -88,10 +103,35 @@ class Staging:
     def read(self) -> DataFrame:
         return live(self._table.read())
 
+    def source_columns(self) -> StructType:
+        """The stored columns that came from the raw table."""
+        return StructType([field for field in self._table.columns if field.name not in _OWN_COLUMNS])
+
     def runs(self) -> DataFrame:
         """The counts of every run."""
         return self._runs.read()
 
+    def key_moves(self) -> DataFrame:
+        """How many records each run has added and removed. A rebuild of a stored table does not know."""
+        return self._key_moves.read()
+
+    def records(self, keys: Counted) -> DataFrame:
+        """The live rows of some records. A few of them are found without reading the whole table."""
+        return live(self._table.matching(keys))
+
+    @property
+    def images_since(self) -> int:
+        """The run since which every replaced row is still stored. Rewriting the table drops them."""
+        state = self.state
+        return state.written_run if self._table.pointer.is_one_step else state.images_since
+
+    def images_after(self, run_id: int) -> DataFrame | None:
+        """The old and new rows of the records that have changed since a run; None if none has."""
+        if self.state.written_run <= run_id:
+            return None
+        changed = self.recent(run_id, STAGED_RUN) or checkpointed(self.changed_after(run_id).select(KEY))
+        return self._table.images(changed)
+
     def changed_after(self, run_id: int | None) -> DataFrame:
         """The rows that have become their record's newest since a run, deletions included."""
         recent = self.recent(run_id, STAGED_RUN)
@@ -111,6 +151,20 @@ class Staging:
         high = state.high if position == VERSION else state.run_id
         return Counted(rows, state.rows_written, {"high": max(cursor, high)})
 
+    def follow(self, tables: InputTables, run: Run, *, by_arrival: bool, rebuild: bool = False) -> StagingState:
+        """Catch up with the object's raw table, in the cheapest way that is right for what happened to it.
+
+        A rebuild verifies that every key is staged once, and a merge does so for the keys it changes.
+        """
+        name, state, mark = self._raw_name, self.state, tables.mark(self._raw_name)
+        if self.exists and (tables.was_reloaded(name, state.raw_mark) or self._is_dated_anew(tables[name])):
+            return self.reload(tables[name], run, raw_mark=mark)
+        if rebuild or not self.exists or (state.cursor is None and not by_arrival):
+            return self.rebuild(tables[name], run, verify=True, raw_mark=mark)
+        # The cursor of a table that only a stream has filled says nothing about the raw history.
+        take = self.absorb if by_arrival or state.raw_mark is None else self.refresh
+        return take(tables.since(name, state.raw_mark), run, raw_mark=mark)
+
     def rebuild(
         self, raw: DataFrame, run: Run, *, verify: bool = False, raw_mark: Mark | None = None
     ) -> StagingState:
@@ -127,7 +181,46 @@ class Staging:
         draft = self._table.draft(rows.where(f"{KEY} IS NOT NULL"), run, whole=True, **_progress(before))
         if verify:
             require_unique_keys(draft.rows)
-        return self._publish(draft, before, run, raw_mark=raw_mark, rows_deleted=before.staged_rows, **seen.get)
+        facts = seen.get | {"raw_mark": raw_mark, "rows_deleted": before.staged_rows, "rebuilt_run": run.id}
+        added, removed = (None, None) if before.staged_rows else (facts["rows_inserted"], 0)
+        return self._publish(draft, before, run, keys_added=added, keys_removed=removed, **facts)
+
+    def reload(self, raw: DataFrame, run: Run, *, raw_mark: Mark | None = None) -> StagingState:
+        """Stage a history that has replaced the earlier one, and work out the difference for later stages.
+
+        The live rows become those of a rebuild, even where a version went back. Only records whose
+        values differ count as changed; new lineage alone does not. A record that has vanished becomes
+        a deletion without a version, which any row that arrives for it later beats.
+        """
+        before = self.state
+        if before.run_id == run.id:
+            return self._logged(before)
+        loaded = self._curated(raw)
+        dropped = padded(loaded, self.source_columns()).schema[len(loaded.columns) :]
+        digest = row_digest(business_columns([*loaded.columns, *dropped.names]))
+        stored = padded(self._table.read(), loaded.schema).select(
+            KEY, *named(_old_digest=digest, _old_run=STAGED_RUN, _was_live=f"NOT {DELETED}")
+        )
+        is_same = f"IF({DELETED} IS NULL, NOT _was_live, {digest} <=> _old_digest)"
+        rows = padded(self._newest(raw, raw, run), dropped).join(stored, KEY, "full")
+        rows = rows.withColumns(
+            computed(**{STAGED_RUN: f"IF({is_same}, _old_run, {run.id})", DELETED: f"{DELETED} IS NOT FALSE"})
+        )
+        changed = f"{KEY} IS NOT NULL AND {STAGED_RUN} = {run.id}"
+        rows, seen = observed(
+            rows,
+            cursor=f"max({VERSION})",
+            changed_keys=f"count_if({changed})",
+            rows_deleted=f"count_if({changed} AND _was_live)",
+            rows_inserted=f"count_if({changed} AND NOT {DELETED})",
+            keys_added=f"count_if({changed} AND NOT {DELETED} AND _was_live IS NOT TRUE)",
+            keys_removed=f"count_if({changed} AND {DELETED} AND _was_live)",
+        )
+        rows = rows.where(f"{KEY} IS NOT NULL").drop("_old_digest", "_old_run", "_was_live", *dropped.names)
+        draft = self._table.draft(rows, run, whole=True, **_progress(StagingState()))
+        facts = seen.get | {"raw_mark": raw_mark, "reloaded_run": run.id}
+        news = {"rows_written": facts["changed_keys"], "rows_newer": facts["rows_inserted"]}
+        return self._publish(draft, before, run, **facts, **news)
 
     def refresh(self, raw: DataFrame, run: Run, *, raw_mark: Mark | None = None) -> StagingState:
         """Replace the records that have a version past the cursor. A row that lands late is not noticed.
@@ -152,6 +245,7 @@ class Staging:
         before = self.state
         if before.run_id == run.id:
             return self._logged(before)
+        arrived = padded(arrived, self.source_columns())
         candidates = written(
             self._newest(arrived, history, run),
             cursor=f"greatest(max({VERSION}), {literal(before.cursor)})",
@@ -160,18 +254,21 @@ class Staging:
         earlier = {"step": self._table.pointer.step, VERSION: before.high, STAGED_RUN: before.run_id}
         facts = {"raw_mark": raw_mark or before.raw_mark, "earlier": earlier, **candidates.measures}
         if not facts["changed_keys"]:
-            state = StagingState(run.id, high=before.high, staged_rows=before.staged_rows, **facts)
+            state = StagingState(run.id, **(self._lasting(before) | facts))
             self._table.annotate(state=asdict(state))
             return self._logged(state)
 
         age = age_of(self._curated(arrived), self._spec)
-        rows = with_stored(candidates, self._table.read(), _stored_age=age, _stored_deleted=DELETED)
+        stored = padded(self._table.read(near=candidates), candidates.rows.schema)
+        rows = with_stored(candidates, stored, _stored_age=age, _stored_deleted=DELETED)
         wins = computed(_wins=f"{STORED} IS NULL OR {age} > _stored_age")
         rows, seen = observed(
             rows.where(f"{KEY} IS NOT NULL").withColumns(wins),
             pairs="count(*)",
             rows_deleted="count_if(NOT _stored_deleted)",
             rows_inserted=f"count_if(NOT IF(_wins, {DELETED}, _stored_deleted))",
+            keys_added=f"count_if(_wins AND NOT {DELETED} AND _stored_deleted IS NOT FALSE)",
+            keys_removed=f"count_if(_wins AND {DELETED} AND NOT _stored_deleted)",
         )
         patch = as_changes(rows.where("_wins"), stored=STORED)
         patch = patch.drop(STORED, "_stored_age", "_stored_deleted", "_wins")
@@ -182,23 +279,34 @@ class Staging:
         return self._publish(draft, before, run, **facts, **counts)
 
     def _publish(self, draft: Draft, before: StagingState, run: Run, **facts) -> StagingState:
-        state = StagingState(
-            run.id,
-            high=draft.measures["high"],
-            rows_newer=draft.measures["rows_newer"],
-            rows_written=draft.count,
-            staged_rows=before.staged_rows + facts["rows_inserted"] - facts["rows_deleted"],
-            **facts,
-        )
+        written_now = {
+            "high": draft.measures["high"],
+            "rows_newer": draft.measures["rows_newer"],
+            "rows_written": draft.count,
+            "staged_rows": before.staged_rows + facts["rows_inserted"] - facts["rows_deleted"],
+            "written_run": run.id,
+        }
+        state = StagingState(run.id, **(self._lasting(before) | written_now | facts))
         self._table.publish(draft, state=asdict(state))
         return self._logged(state)
 
+    def _lasting(self, before: StagingState) -> dict[str, int | None]:
+        """What holds after a run that writes nothing."""
+        names = ("high", "staged_rows", "rebuilt_run", "reloaded_run", "written_run")
+        return {name: getattr(before, name) for name in names} | {"images_since": self.images_since}
+
+    def _is_dated_anew(self, raw: DataFrame) -> bool:
+        """Whether a new column has taken over as the version, so that the stored versions no longer hold."""
+        stored = self.source_columns().names
+        version = self._spec.roles([*raw.columns, *stored]).version
+        return version is not None and version not in stored
+
     def _logged(self, state: StagingState) -> StagingState:
         self._runs.append([asdict(state)])
         return state
 
     def _newest(self, rows: DataFrame, history: DataFrame, run: Run) -> DataFrame:
-        rows = newest(self._curated(rows), self._spec, keyless=True)
+        rows = newest(self._curated(rows), self._spec, keyless=True, for_buckets=True)
         if self._count_versions:
             rows = with_version_counts(rows, history, self._spec)
         return rows.withColumns(computed(**{STAGED_RUN: f"CAST({run.id} AS INT)"}))

@@ -2,25 +2,36 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from sievehouse.crm import campaigns
+from sievehouse.crm import campaigns, funds, sponsorships
 from sievehouse.crm.objects import CLEAN_SPECS, object_plans
-from sievehouse.frames import union_objects
-from sievehouse.functions.sql import named
+from sievehouse.frames import union_all, union_objects
+from sievehouse.functions.sql import literal, named
 from sievehouse.operators import reports
 from sievehouse.operators.ingest import deliveries
+from sievehouse.operators.latest import key_of
 from sievehouse.operators.ledger import IS_OPEN
-from sievehouse.plans.checking import all_exceptions
+from sievehouse.operators.rules import rule_named
+from sievehouse.plans.checking import all_exceptions, register_rules
 from sievehouse.plans.cleaning import CleanLayer
+from sievehouse.plans.landing import land_delivery
 from sievehouse.plans.objects import ObjectPlan
-from sievehouse.plans.refresh import refresh, refresh_history
+from sievehouse.plans.refresh import refresh, refresh_history, require_success
 from sievehouse.queries.cleaning import stored_clean_campaigns, with_overrun_flag
 from sievehouse.queries.inputs import JULY, JUNE, MONTHLY_CUTOFFS, CrmFolder, run_after
 from sievehouse.sources.folder import TablesKnownAt
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import KEY
 
+_CROSS_RECORD_RULES = (
+    rule_named(campaigns.RULES, "CAM-010"),
+    rule_named(funds.RULES, "GAU-013"),
+    rule_named(sponsorships.UNIT_RULES, "SU-009"),
+)
+
 
 def campaign_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three campaign deliveries through landing, staging, checks, the gate, cleaning and alerts."""
@@ -82,6 +93,38 @@ def clean_other_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_objects({name: _standing(CleanLayer(warehouse, CLEAN_SPECS[name])) for name in names})
 
 
+def recheck_cross_record_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exception for a missing parent, a shared code or a deleted parent over three deliveries.
+
+    One is ``opened_indirectly`` if its own record was not in the delivery, so that only a change to
+    another record can have caused it.
+    """
+    tables, warehouse = CrmFolder(spark, data_dir), Warehouse.scratch(spark)
+    plans = []
+    for rule in _CROSS_RECORD_RULES:
+        showing_its_column = replace(rule, check=replace(rule.check, evidence=rule.needs.column))
+        plans.append(ObjectPlan(rule.object_name, register_rules(warehouse, [showing_its_column]), by_arrival=True))
+    arriving = {plan.name: deliveries(tables.raw(plan.name), (JUNE, JULY)) for plan in plans}
+    parents, received = deliveries(tables.raw(sponsorships.OBJECT), (JUNE, JULY)), []
+    for number, cutoff in enumerate(MONTHLY_CUTOFFS):
+        run, delivered = run_after(warehouse, cutoff), {name: parts[number] for name, parts in arriving.items()}
+        land_delivery(warehouse, sponsorships.OBJECT, parents[number], run)
+        require_success(refresh(warehouse, plans, run, deliveries=delivered))
+        received += [
+            rows.select(*named(object_name=literal(name), record_id=key_of(rows), first_run=f"{run.id}L", own="true"))
+            for name, rows in delivered.items()
+        ]
+    entries = all_exceptions(warehouse).join(union_all(received).distinct(), ["object_name", KEY, "first_run"], "left")
+    return entries.selectExpr(
+        "check_name",
+        KEY,
+        "CAST(first_run AS INT) AS opened_run",
+        "CAST(resolved_run AS INT) AS resolved_run",
+        "exception_value",
+        "own IS NULL AS opened_indirectly",
+    )
+
+
 def _standing(layer: CleanLayer) -> DataFrame:
     actions = reports.action_list(layer.alerts.read()).groupBy(KEY).agg(*named(open_alerts="count(*)"))
     clean = layer.read().select(KEY, "clean_flag", "review_reason", "created_run", "updated_run")

@@ -3,6 +3,7 @@
 from sievehouse.queries.cleaning_sql import cleaned, last_upserts
 from sievehouse.queries.common_sql import (
     JULY,
+    JUNE,
     MONTHLY,
     current,
     history,
@@ -10,6 +11,9 @@ from sievehouse.queries.common_sql import (
     per_object,
     per_run,
     tally,
+    trim,
+    utc,
+    value,
     verdicts,
     word,
 )
@@ -67,3 +71,38 @@ SELECT run_no::INT AS run_no, object_name, staged_rows, batch_rows, count(rule_i
            AS status
 FROM {_STAGED_COUNTS} LEFT JOIN open_after USING (run_no, object_name)
 GROUP BY run_no, object_name, staged_rows, batch_rows"""
+
+
+def _cross_record_failures(cutoff: str | None) -> str:
+    campaigns, code = current("campaign", cutoff), f"upper({value('donation_item_code__c')})"
+    return f"""(
+        SELECT 'campaign' AS object_name, 'CAM-010' AS check_name, record_id, parentid AS shown FROM {campaigns}
+        WHERE {value("parentid")} NOT IN (SELECT {trim("id")} FROM {campaigns})
+        UNION ALL
+        SELECT 'item', 'GAU-013', record_id, donation_item_code__c FROM {current("item", cutoff)}
+        QUALIFY count({code}) OVER (PARTITION BY {code}) > 1
+        UNION ALL
+        SELECT 'sponsorship_unit', 'SU-009', record_id, sponsorship__c FROM {current("sponsorship_unit", cutoff)}
+        WHERE {value("sponsorship__c")} IN (SELECT {trim("id")} FROM {history("sponsorship", cutoff)} WHERE deleted))"""
+
+
+_RECEIVED = f"""
+    SELECT left(id, 18) AS record_id,
+           CASE WHEN {utc("_etl_extracted_at_utc")} < TIMESTAMP '{JUNE}' THEN 1
+                WHEN {utc("_etl_extracted_at_utc")} < TIMESTAMP '{JULY}' THEN 2 ELSE 3 END AS run_no
+    FROM raw_"""
+
+RECHECK_CROSS_RECORD_RULES = f"""
+WITH failures AS (
+    SELECT *, run_no - row_number() OVER (PARTITION BY check_name, record_id ORDER BY run_no) AS episode
+    FROM {per_run(_cross_record_failures, MONTHLY)}),
+entries AS (
+    SELECT object_name, check_name, record_id, episode, min(run_no) AS opened_run,
+           nullif(max(run_no) + 1, 4) AS resolved_run, arg_max(shown, run_no) AS exception_value
+    FROM failures GROUP BY ALL)
+SELECT check_name, record_id, opened_run, resolved_run, exception_value,
+       NOT EXISTS (
+           FROM {per_object(lambda name: _RECEIVED + name)} r
+           WHERE r.object_name = e.object_name AND r.record_id = e.record_id AND r.run_no = e.opened_run
+       ) AS opened_indirectly
+FROM entries e"""

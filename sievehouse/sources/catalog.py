@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
@@ -50,7 +51,8 @@ def resolve_rules(
 ) -> dict[str, list[Rule]]:
     """Catalog entries as rules by object. A confirmed mapping beats a column of the same name.
 
-    A rule whose table or column is missing is kept as broken, so that runs report it.
+    A rule whose table or column is missing is kept as broken, so that runs report it. A built-in one
+    starts to work in the refresh or micro-batch that brings its column.
     """
     rules = defaultdict(list)
     for row in entries:
@@ -75,12 +77,14 @@ def _resolve(
     row: Row, raw: DataFrame | None, glossary: Glossary
 ) -> Check | QueryCheck | BrokenCheck:
     check_type = row.check_type.strip(" ").upper()
-    if raw is None:
-        return BrokenCheck(f"{row.object_name} has no raw table")
+    no_table = f"{row.object_name} has no raw table"
     if check_type == CUSTOM_SQL:
-        return QueryCheck(row.rule_definition)
+        return BrokenCheck(no_table) if raw is None else QueryCheck(row.rule_definition)
     wanted = glossary.get((row.object_name, row.target_column), row.target_column) or ""
-    column = {name.lower(): name for name in raw.columns}.get(wanted.strip(" ").lower())
+    name, check = wanted.strip(" ").lower(), partial(_built_in, check_type)
+    if raw is None:
+        return BrokenCheck(no_table, name, check)
+    column = {each.lower(): each for each in raw.columns}.get(name)
     if column is None:
-        return BrokenCheck(f"{row.object_name} has no column {wanted!r} and no mapping for it")
-    return _built_in(check_type, column)
+        return BrokenCheck(f"{row.object_name} has no column {wanted!r} and no mapping for it", name, check)
+    return check(column)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from abc import abstractmethod
 from collections.abc import Iterator, Mapping
+from dataclasses import replace
 from datetime import datetime
 from typing import TypedDict
 
@@ -72,13 +73,16 @@ class InputTables(Mapping[str, DataFrame]):
         """Where a table stands. Unless its source knows better, it is new each time it is opened."""
         return Mark(origin=self._origin, reach=None)
 
-    def raw_since(self, object_name: str, mark: Mark | None) -> DataFrame:
-        """At least those rows of a history that have landed since it stood at ``mark``."""
-        name = raw_name(object_name)
+    def since(self, name: str, mark: Mark | None) -> DataFrame:
+        """At least those rows of a table that have landed since it stood at ``mark``."""
         if mark and mark["reach"] is not None and mark["origin"] == self.mark(name)["origin"]:
             return self._beyond(name, mark["reach"])
         return self[name]
 
+    def was_reloaded(self, name: str, mark: Mark | None) -> bool:
+        """Whether a full load is known to have replaced a table since it stood at ``mark``."""
+        return False
+
     def _beyond(self, name: str, reach: int) -> DataFrame:
         return self[name]
 
@@ -102,22 +106,29 @@ class TableFolder(InputTables):
 
 
 class LandedTables(InputTables):
-    """The histories that have been landed in a warehouse so far."""
+    """The histories that have been landed in a warehouse so far, some perhaps only ``through`` a step."""
 
-    def __init__(self, warehouse: Warehouse) -> None:
+    def __init__(self, warehouse: Warehouse, through: Mapping[str, int] | None = None) -> None:
         self._tables = {raw_name(name): warehouse.raw(name) for name in warehouse.names("raw")}
         self._pointers = {name: table.pointer for name, table in self._tables.items()}
+        for object_name, step in (through or {}).items():
+            now = self._pointers[raw_name(object_name)]
+            self._pointers[raw_name(object_name)] = replace(now, step=max(step, now.first_step))
         super().__init__(warehouse.spark, [name for name, pointer in self._pointers.items() if pointer.step])
 
     def mark(self, name: str) -> Mark:
         pointer = self._pointers.get(name)
         return Mark(origin=pointer.origin, reach=pointer.step) if pointer else super().mark(name)
 
+    def was_reloaded(self, name: str, mark: Mark | None) -> bool:
+        reloaded = self._pointers[name].note.get("reloaded", 0) if name in self else 0
+        return bool(mark and mark["reach"]) and mark["reach"] < reloaded
+
     def _open(self, name: str) -> DataFrame:
-        return self._tables[name].read()
+        return self._beyond(name, 0)
 
     def _beyond(self, name: str, reach: int) -> DataFrame:
-        return self._tables[name].read(after=reach)
+        return self._tables[name].read(after=reach, through=self._pointers[name].step)
 
 
 class TablesKnownAt(InputTables):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 KEY = "record_id"
@@ -49,7 +49,8 @@ class Roles:
 class TableSpec:
     """How to read a raw history. Names match in any case, and the first version column wins.
 
-    ``tie_breakers`` decide between rows of one key that share both version and load run.
+    ``tie_breakers`` decide between rows of one key that share both version and load run. Where files
+    may land in any order, turn ``later_load_wins`` off, and they decide whatever the load.
     """
 
     id_column: str = "id"
@@ -57,6 +58,7 @@ class TableSpec:
     deleted_column: str = "isdeleted"
     tie_breakers: tuple[str, ...] = ()
     key_length: int = 18
+    later_load_wins: bool = field(default=True, repr=False)
 
     def roles(self, columns: Iterable[str]) -> Roles:
         spelling = {name.lower(): name for name in columns}

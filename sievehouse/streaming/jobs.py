@@ -10,19 +10,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sievehouse.operators.checks import Tables
-from sievehouse.operators.ingest import with_lineage
-from sievehouse.plans.checking import Checker
 from sievehouse.plans.cleaning import GateShut
-from sievehouse.plans.landing import land_delivery
+from sievehouse.plans.landing import land_files
 from sievehouse.plans.maintenance import rewrite_tables
 from sievehouse.plans.objects import ObjectPlan
-from sievehouse.plans.staging import Staging
+from sievehouse.plans.staging import Staging, StagingState
 from sievehouse.sources.csv_exports import FILES_PER_BATCH, ExportFolder
 from sievehouse.sources.folder import LandedTables
 from sievehouse.sources.warehouse import Warehouse
@@ -51,14 +50,14 @@ def stream_exports(
     """Append each export file that appears in ``<folder>/<object>/`` to the raw table, exactly once.
 
     The stream carries only the files' names. They are read like those of a batch load: each by its
-    own header, and a large one by many tasks. A file that cannot be read stops the stream.
+    own header, and a large one by many tasks. Damaged lines are quarantined; only a file that cannot
+    be read at all stops the stream.
     """
     exports = ExportFolder(warehouse.spark, folder)
 
     def land(batch: DataFrame, run: Run) -> None:
         if paths := [file.path for file in batch.collect()]:
-            rows = with_lineage(exports.read_files(object_name, paths), object_name, run)
-            land_delivery(warehouse, object_name, rows, run, delivery="streamed files")
+            land_files(warehouse, exports, object_name, paths, run)
 
     return _start(warehouse, f"landing/{object_name}", exports.arrivals(object_name, files_per_batch), land, every)
 
@@ -78,26 +77,64 @@ def stream_refinement(
     versions, so it catches up with held and late rows afterwards. A stream that never pauses for
     maintenance can rewrite its own tables after every ``rewrite_every`` batches with changes.
     """
-    plan, staging = replace(plan, by_arrival=True), Staging(warehouse, plan.name, plan.spec)
 
     def refine(batch: DataFrame, run: Run) -> None:
-        pointer = warehouse.table(f"staging/{plan.name}").pointer
-        if rewrite_every and pointer.step - pointer.first_step >= rewrite_every:
-            rewrite_tables(warehouse, run, plan.name, "staging", "exceptions", "clean", "alerts")
         parents = LandedTables(warehouse) if tables is None else tables
-        checker = Checker(warehouse, plan.name, plan.rules, parents)
-        try:
-            with warehouse.logged(run, plan.name, "Stream") as counts:
-                counts.rows_extracted = staging.absorb(batch, run).changed_keys
-                plan.check(checker, staging, run)
-                if plan.clean:
-                    counts.rows_loaded = plan.clean_behind(checker.gate(), warehouse, staging, run).rows_merged
-        except GateShut as shut:
-            log.warning("holding changes back: %s", shut)
+        _refine(warehouse, plan, lambda staging: staging.absorb(batch, run), parents, run, rewrite_every)
 
     return _start(warehouse, f"refinement/{plan.name}", rows, refine, every)
 
 
+def stream_from_raw(
+    warehouse: Warehouse,
+    plan: ObjectPlan,
+    every: str | None = None,
+    rewrite_every: int | None = None,
+    steps_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Like ``stream_refinement``, but fed by the object's own raw table, whoever lands rows there.
+
+    The stream's offsets are the table's published steps, so an unfinished landing is never seen. How
+    far it has got is published together with the staged rows: a stop loses nothing, and the nightly
+    refresh can take turns with it. New columns and full reloads are followed while it runs, and it
+    may be started before anything has landed.
+    """
+    raw = warehouse.raw(plan.name)
+
+    def refine(batch: DataFrame, run: Run) -> None:
+        steps, mark = [row.step for row in batch.collect()], Staging(warehouse, plan.name).state.raw_mark
+        if mark and mark["origin"] == raw.pointer.origin:
+            steps.append(mark["reach"])
+        if through := max(steps, default=0):
+            tables = LandedTables(warehouse, {plan.name: through})
+            follow = partial(Staging.follow, tables=tables, run=run, by_arrival=True)
+            _refine(warehouse, plan, follow, tables, run, rewrite_every)
+
+    return _start(warehouse, f"from_raw/{plan.name}", raw.steps(steps_per_batch), refine, every)
+
+
+def _refine(
+    warehouse: Warehouse,
+    plan: ObjectPlan,
+    stage: Callable[[Staging], StagingState],
+    parents: Tables,
+    run: Run,
+    rewrite_every: int | None,
+) -> None:
+    plan, staging = replace(plan, by_arrival=True), Staging(warehouse, plan.name, plan.spec)
+    pointer = warehouse.table(f"staging/{plan.name}").pointer
+    if rewrite_every and pointer.step - pointer.first_step >= rewrite_every:
+        rewrite_tables(warehouse, run, plan.name, "staging", "exceptions", "clean", "alerts", "held")
+    try:
+        with warehouse.logged(run, plan.name, "Stream") as counts:
+            counts.rows_extracted = stage(staging).changed_keys
+            gate = plan.check(warehouse, staging, parents, run)
+            if plan.clean:
+                counts.rows_loaded = plan.clean_behind(gate, warehouse, staging, run).rows_merged
+    except GateShut as shut:
+        log.warning("holding changes back: %s", shut)
+
+
 def _start(
     warehouse: Warehouse,
     name: str,

@@ -13,6 +13,7 @@ from sievehouse.operators.latest import keyed
 from sievehouse.operators.rules import CRITICAL, LOW, Rule
 from sievehouse.operators.sampling import Sample
 from sievehouse.plans.checking import Checker, register_rules, report_rule_runs, result_history
+from sievehouse.plans.staging import Staging
 from sievehouse.plans.upserts import KeyedTable
 from tests.support import PowerCut, day, raw_table, rid, rows_of, version
 
@@ -73,9 +74,12 @@ def test_each_rule_has_its_own_cursor(warehouse, staged):
     ]
 
 
-def test_a_rule_that_missed_changes_scans_everything(warehouse, staged):
-    checker, everything = Checker(warehouse, "gift", [NAMED]), staged((1, 1, None), (2, 1, None))
-    counts = [checker.check_changes(staged((2, 1, None)), everything, warehouse.new_run()) for _ in range(2)]
+def test_a_rule_that_missed_changes_scans_everything(spark, warehouse):
+    checker, staging, counts = Checker(warehouse, "gift", [NAMED]), Staging(warehouse, "gift"), []
+    staging.absorb(raw_table(spark, [version(1, 1, name=None)]), warehouse.new_run())
+    for number in (1, 2):
+        staging.absorb(raw_table(spark, [version(2, number, name=None)]), run := warehouse.new_run())
+        counts.append(checker.follow_arrivals(staging, run))
     assert [result.rows_checked for (result,) in counts] == [2, 1]
     assert checker.gate().critical_open == 2
 
@@ -99,7 +103,7 @@ def test_a_drain_resolves_entries_and_reads_the_ledger_once(warehouse, staged, m
     monkeypatch.setattr(KeyedTable, "read", lambda table: reads.append(table) or read(table))
     checker.drain(staged((0, 1, None), (1, 2, "x"), (2, 3, " "), (3, 4, "x"), (4, 4, "")), batch_rows=1)
     assert len(reads) == 1 and at_gate(checker) == (3, 0)
-    assert rows_of(checker.gate().blocking, "record_id", "first_run") == [(rid(0), 1), (rid(2), 1), (rid(4), 4)]
+    assert rows_of(checker.gate().blocking(), "record_id", "first_run") == [(rid(0), 1), (rid(2), 1), (rid(4), 4)]
 
 
 def test_batches_take_ties_and_check_each_row_once_across_a_stop(warehouse, staged, cut_power, monkeypatch):

@@ -8,10 +8,13 @@ from sievehouse.crm import campaigns
 from sievehouse.frames import local_frame
 from sievehouse.functions.numbers import as_integer
 from sievehouse.operators import checks
+from sievehouse.operators.checks import Check
 from sievehouse.operators.cleaning import AlertRule, CleanSpec, cleaned
 from sievehouse.operators.fixes import Fix
 from sievehouse.operators.latest import keyed
+from sievehouse.operators.rules import CRITICAL, Rule
 from sievehouse.plans.alerts import AlertList
+from sievehouse.plans.checking import Checker
 from sievehouse.plans.cleaning import CleanLayer, GateShut
 from sievehouse.plans.dimension import Dimension
 from sievehouse.plans.fixing import Fixer
@@ -64,8 +67,9 @@ def test_a_shut_gate_holds_changes_and_vanished_records_stay_until_synced(wareho
 def test_held_records_leave_the_table_and_return_without_a_new_version(warehouse, staged):
     layer, rows = CleanLayer(warehouse, SPEC), staged((1, 1, "1"), (2, 1, "2"))
     for held, clean in ((1, 2), (2, 1)):
-        hold = rows.where(f"id = '{rid(held)}'").select("record_id")
-        layer.refresh(rows, warehouse.new_run(), critical_open=0, hold=hold)
+        checker = Checker(warehouse, "gift", [Rule("gift", "HELD", CRITICAL, Check(f"size = {held}", "id"), None, 1)])
+        checker.full_scan(rows, run := warehouse.new_run())
+        layer.refresh(rows, run, critical_open=0, hold=checker.gate())
         assert rows_of(layer.read(), "number") == [clean]
     layer.refresh(rows, warehouse.new_run(), critical_open=0)
     assert rows_of(layer.read(), "number") == [1, 2]

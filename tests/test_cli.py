@@ -9,7 +9,7 @@ from sievehouse.plans.cleaning import CleanLayer
 from sievehouse.plans.dimension import Dimension
 from sievehouse.plans.staging import Staging
 from sievehouse.sources.folder import TableFolder
-from tests.support import data_dir, raw_table, rid, rows_of, version
+from tests.support import data_dir, export, raw_table, rid, rows_of, version
 
 
 def test_load_extract_refresh_rescan_and_monitor(spark, warehouse, tmp_path, capsys):
@@ -38,6 +38,9 @@ def test_load_extract_refresh_rescan_and_monitor(spark, warehouse, tmp_path, cap
         assert main([*command, *stored, "--out", out]) == status
         return spark.read.parquet(f"{out}/{table}")
 
+    assert main(["history", "grant_award", *stored]) == 0
+    assert rows_of(written(["history", "grant_award", "--as-of", "2026-01-01"], "records", 0), "record_id") == [rid(1)]
+    assert rows_of(written(["landings"], "files", 0), "file_name", "file_lines") == [("a.csv", 2)]
     assert written(["profile"], "field_profile", 0).count() == 4
     assert rows_of(written(["monitor"], "critical", 1), "object_name", "open_exceptions") == [("grant_award", 1)]
     assert rows_of(written(["health"], "summary", 1), "critical_open", "worst_record") == [(1, " ")]
@@ -84,3 +87,12 @@ def test_stream(spark, warehouse, tmp_path):
     assert rows_of(Staging(warehouse, "grant_award").read(), "id") == [rid(1), rid(2)]
     main(["check", "--warehouse", warehouse.root, "--catalog", data_dir("sf0.001")])
     assert 2 in rows_of(result_history(warehouse), "rows_checked")
+
+
+def test_stream_from_the_raw_table(warehouse, tmp_path):
+    folder, stored = export(tmp_path, "payment/a.csv", "id
+short
+"), ["--warehouse", warehouse.root]
+    assert [main(["stream", "payment", *stored]), main(["stream-csv", "payment", folder, *stored])] == [0, 0]
+    assert main(["stream", "payment", *stored]) == 0
+    assert rows_of(result_history(warehouse).where("failed_count > 0"), "check_name") == ["PAY-002"]

@@ -108,6 +108,19 @@ def test_the_record_gate_holds_every_fault_and_follows_late_rows_and_deletions(w
     assert rows_of(still_open, "record_id") == [*faulty[1:], rid(3)]
 
 
+def test_records_that_stay_held_are_not_written_again(warehouse, deliver):
+    plan = replace(PLAN, gate=GatePolicy.RECORD, sync_deletes=True, by_arrival=True)
+    held, clean = warehouse.table("held/campaign"), warehouse.table("clean/campaign")
+    deliver(warehouse, warehouse.new_run(), campaign(1, 1), *(campaign(f"bad {n}", 1) for n in range(9)), plan=plan)
+    deliver(warehouse, warehouse.new_run(), campaign(2, 2, "2000"), plan=plan)
+    assert (held.pointer.step, rows_of(clean.read(after=1), "id")) == (1, [rid(2)])
+    news = campaign("bad 0", 3, isdeleted="true"), campaign("bad 1", 3), campaign("worse", 3)
+    deliver(warehouse, warehouse.new_run(), *news, plan=plan)
+    assert rows_of(held.read(after=1), "record_id", "held_by") == [("bad 0", None), ("worse", "CAM-002")]
+    layer = CleanLayer(warehouse, campaigns.CLEAN)
+    assert (rows_of(layer.read(), "id"), layer.held().count()) == ([rid(1), rid(2)], 9)
+
+
 def test_links_wait_for_their_parent_table_and_are_rechecked_when_it_changes(spark, warehouse):
     link = checks.foreign_key("donor", "raw_contact", skip_if_parent_empty=True)
     plan = ObjectPlan("gift", [Rule("gift", "LINKED", HIGH, link, rule_id=1)], by_arrival=True)

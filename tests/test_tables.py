@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,9 +11,10 @@ import pytest
 
 from sievehouse import scratch
 from sievehouse.frames import local_frame
-from sievehouse.plans.maintenance import rewrite_tables
+from sievehouse.plans.maintenance import compact_logs, rewrite_tables
 from sievehouse.plans.upserts import KeyedTable, as_changes
 from sievehouse.session import SPARK_ERRORS, shared_folder
+from sievehouse.sources import control
 from sievehouse.sources.tables import RunAlreadyAppended
 from sievehouse.sources.warehouse import Warehouse
 from tests.support import PowerCut, day, rows_of
@@ -42,6 +44,62 @@ def test_merges_behave_like_a_dictionary_also_across_a_rewrite(spark, warehouse,
     assert rows_of(table.read(after=3)) == sorted(item for item in expected.items() if item[1] >= 3)
 
 
+def test_the_bulk_of_a_keyed_table_is_not_shuffled_and_few_records_open_few_files(
+    spark, warehouse, monkeypatch, configure
+):
+    monkeypatch.setattr(scratch, "BROADCAST_KEYS", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    table = KeyedTable(warehouse, "layer/a table", ["rule", "record_id"])
+    rows = spark.range(200).selectExpr("id % 2 AS rule", "string(id DIV 2) AS record_id", "'old' AS payload")
+    table.replace(rows, warehouse.new_run())
+    table.merge(as_changes(rows.limit(1).replace("old", "new"), stored="true"), warehouse.new_run())
+    assert Counter(rows_of(table.read(), "payload")) == {"old": 199, "new": 1}
+    lines = table.read()._jdf.queryExecution().executedPlan().toString().splitlines()
+    bucketed_scan = next(number for number, line in enumerate(lines) if "Bucketed: true" in line)
+    assert not any("Exchange" in line for line in lines[:bucketed_scan])
+
+    wanted = scratch.Counted(rows.limit(1), 1)
+    (own,) = rows_of(wanted.rows, "pmod(hash(record_id), 8)")
+    for file in Path(warehouse.root).glob("layer/*/*/_step=1/part-*"):
+        if f"_{own:05d}." not in file.name:
+            file.write_bytes(b"x" * file.stat().st_size)
+    assert rows_of(table.matching(wanted), "rule", "payload") == [(0, "new"), (1, "old")]
+    assert not [each for each in spark.catalog.listTables() if not each.isTemporary]
+
+
+def test_a_report_skips_the_older_days_of_a_compacted_log_and_still_finds_hung_runs(warehouse):
+    runs = [warehouse.new_run(day(number)) for number in (1, 2, 20)]
+    with pytest.raises(PowerCut), warehouse.logged(runs[0], "gift", "Refresh"):
+        raise PowerCut
+    for run in runs[1:]:
+        with warehouse.logged(run, "gift", "Refresh"):
+            pass
+
+    def statuses(since=None) -> list:
+        return rows_of(warehouse.run_log(since), "run_id", "status")
+
+    compact_logs(warehouse)
+    assert statuses(since=day(18)) == [(1, "Running"), (3, "Success")]
+    with warehouse.logged(runs[0], "gift", "Refresh"):
+        pass
+    assert statuses(since=day(18)) == [(1, "Success"), (3, "Success")]
+    compact_logs(warehouse)
+    assert statuses(since=day(18)) == [(3, "Success")]
+    assert len(statuses()) == len(warehouse.run_log().inputFiles()) == 3
+
+
+def test_a_compaction_that_stops_or_meets_a_repeated_entry_changes_nothing(warehouse, monkeypatch):
+    journal, entry = warehouse.dated_journal("j", "at timestamp, n int", "at"), {"at": day(1), "n": 1}
+    journal.append([entry])
+    with monkeypatch.context() as patched, pytest.raises(TypeError):
+        patched.setattr(control, "writer", None)
+        journal.compact()
+    journal.append([entry | {"n": 2}])
+    journal.compact()
+    journal.append([entry])
+    assert rows_of(journal.read(), "n") == [1, 2]
+
+
 def test_a_run_appends_one_delivery_and_later_steps_can_be_read_alone(spark, warehouse):
     table, first, second = warehouse.table("t"), warehouse.new_run(), warehouse.new_run()
     assert [table.append(spark.range(2), first) for _ in range(2)] == [2, 2]

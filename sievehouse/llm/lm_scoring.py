@@ -1,75 +1,40 @@
 """Scores texts with a neural language model that is trained on the corpus itself.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token per text.
-The network predicts a token's *class*: frequent words have their own, and the others go by their
-ending. Within a class, tokens are as likely as their exact, smoothed counts, and each ending keeps
-one share for all words never seen. So probabilities add up to 1 over the whole vocabulary, which
-stays a distributed table.
+Every word has embeddings as context and as target (see ``lm_vocabulary``), and a small share is kept
+for words never seen. So probabilities add up to 1 over the whole vocabulary, whose counts stay a
+distributed table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievehouse.llm.batches import annotate, blocks, map_batches, shared
+from sievehouse.llm.batches import annotate, blocks, map_batches
 from sievehouse.llm.columns import whole_text
-from sievehouse.llm.log_bilinear import LogBilinear
+from sievehouse.llm.lm_training import LESSON_TOKENS, trained_network
+from sievehouse.llm.lm_vocabulary import END, SHARED_LEAVES, SMOOTHING, Vocabulary, shared_leaf
+from sievehouse.llm.log_bilinear import LEAF, LogBilinear
 from sievehouse.llm.training import most_frequent
-from sievehouse.llm.words import LOWER_CASE, Words, split_words, sums, utf8
+from sievehouse.llm.words import LOWER_CASE, split_words, sums
 from sievehouse.operators.joins import lookup
 from sievehouse.scratch import in_few_files, written
 
-SMOOTHING = 0.1
-
-# Class 0 is the end token, which also stands before a text. Then come the endings, then single words.
-_ENDINGS = 509
-_OWN_CLASSES = 1024
-_LEAST_COUNT_FOR_OWN_CLASS = 5
-
-# An epoch takes the documents in these growing slices, and averages the tasks' models after each.
-_SLICE_BOUNDS = (0, 1, 8, 32)
-
 _COUNTING_BYTES = 8 * 1024 * 1024
 
+# A longer word is hashed however frequent it is, which bounds the bytes of the broadcast.
+_LONGEST_FREQUENT_WORD = 64
+
 # A guess, which only decides how many tasks add up the counts.
 _PARTIAL_COUNTS_PER_TEXT = 100
 
 
-class FrequentWords:
-    """The bounded part of the vocabulary that every task holds."""
-
-    def __init__(self, counts: pa.Table) -> None:
-        counts = counts.sort_by([("count", "descending"), ("word", "ascending")])
-        self.words = counts["word"].combine_chunks()
-        self.counts = counts["count"].to_numpy()
-        self.own_classes = min(_OWN_CLASSES, int((self.counts >= _LEAST_COUNT_FOR_OWN_CLASS).sum()))
-
-    def ranks(self, words: Words) -> np.ndarray:
-        """The place of each word of a block's vocabulary; one past the last for a rare word."""
-        return np.fromiter(map(self._ranks.get, words.spellings(), repeat(len(self.words))), np.int64)
-
-    def examples(self, words: Words, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The classes of every token and of the two before it, and the tokens' bounds."""
-        classes = np.where(ranks < self.own_classes, 1 + _ENDINGS + ranks, _ending_classes(words.vocabulary))
-        tokens = np.insert(classes[words.ids], words.bounds[1:], 0)
-        last = np.roll(tokens, 1)
-        examples = np.stack([np.where(last == 0, 0, np.roll(last, 1)), last, tokens], axis=1)
-        return examples, words.bounds + np.arange(len(words.bounds))
-
-    @cached_property
-    def _ranks(self) -> dict[bytes, int]:
-        return {word: rank for rank, word in enumerate(self.words.to_numpy(zero_copy_only=False))}
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """``counts`` has every training ``word`` with its ``count``; ``types`` includes the end token."""
@@ -78,37 +43,32 @@ class LanguageModel:
     documents: int
     tokens: int
     types: int
-    frequent: FrequentWords
+    vocabulary: Vocabulary
     network: LogBilinear
-    class_mass: np.ndarray
 
 
 def train_language_model(
-    docs: DataFrame, frequent_words: int = 300_000, epochs: int = 1, seed: int = 0
+    docs: DataFrame, frequent_words: int = 300_000, epochs: int = 1, seed: int = 0, lesson_tokens: int = LESSON_TOKENS
 ) -> LanguageModel:
     """Count all words of all texts, then train the network on every token, ``epochs`` times.
 
-    Each task trains its own copy on its own documents, and Spark averages the copies. The weights
-    therefore depend a little on how the table is partitioned; the counts do not. At most
-    ``frequent_words`` words are fetched and broadcast. Without texts, all classes are equally likely.
+    The model depends on the rows and the seed, not on how the rows are stored or on the cluster. At most
+    ``frequent_words`` words are fetched and broadcast; the others find their embeddings by a hash.
+    Without texts, all words are equally likely.
     """
     documents = docs.count()
     partial = map_batches(docs.select(whole_text()), _count_words, "word binary, count bigint")
     summed = partial.groupBy("word").agg(F.sum("count").alias("count"))
     counted = written(in_few_files(summed, _PARTIAL_COUNTS_PER_TEXT * documents), words="coalesce(sum(count), 0)")
-    counts = counted.rows
-    frequent = FrequentWords(most_frequent(counts.where("length(word) <= 64"), frequent_words))
-    mass = _class_mass(counts, documents, frequent)
-
-    network = LogBilinear.untrained(mass / mass.sum(), seed)
-    vocabulary = shared(docs.sparkSession, frequent)
-    for epoch in range(epochs):
-        draw = F.pmod(F.xxhash64(F.lit(seed + epoch), "doc_id"), F.lit(_SLICE_BOUNDS[-1]))
-        for first, stop in pairwise(_SLICE_BOUNDS):
-            some = docs.where(draw.between(first, stop - 1)).select(whole_text())
-            network = _trained_on(some, vocabulary, network, [seed, epoch, first])
+    counts, by_leaf = counted.rows, np.zeros((2, SHARED_LEAVES), np.int64)
+    for leaf, *totals in counts.groupBy(shared_leaf("word")).agg(F.sum("count"), F.count("*")).collect():
+        by_leaf[:, leaf] = totals
+    frequent = most_frequent(counts.where(F.length("word") <= _LONGEST_FREQUENT_WORD), frequent_words)
+    vocabulary = Vocabulary(frequent.toArrow(), *by_leaf, ends=documents)
+
     tokens, types = counted.measures["words"] + documents, counted.count + bool(documents)
-    return LanguageModel(counts, documents, tokens, types, frequent, network, mass)
+    network = trained_network(docs, vocabulary, tokens, epochs, seed, lesson_tokens)
+    return LanguageModel(counts, documents, tokens, types, vocabulary, network)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -117,20 +77,20 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the model's, and ``unigram_score`` that of the smoothed counts alone. A null or empty
     text is just its end token. Only words outside the frequent ones are shuffled, to get their counts.
     """
-    frequent, network, class_mass, ends = model.frequent, model.network, model.class_mass, model.documents
+    vocabulary, network, ends = model.vocabulary, model.network, model.documents
 
     def measure(texts: pa.Array) -> dict:
         words = split_words(texts, LOWER_CASE)
-        ranks = frequent.ranks(words)
-        examples, bounds = frequent.examples(words, ranks)
-        per_count = network.log_probabilities(examples) - np.log(class_mass)[examples[:, 2]]
-        log_counts = np.log10(np.append(frequent.counts, 0)[ranks] + SMOOTHING)
-        rare = np.flatnonzero((ranks == len(frequent.words))[words.ids])
+        codes, bounds = vocabulary.codes(words)
+        examples, is_rare = vocabulary.examples(codes), codes >= len(vocabulary.counts)
+        per_count = network.log_probabilities(examples) + vocabulary.log_shares[examples[:, LEAF]]
+        counts = np.where(is_rare, 0, vocabulary.counts.take(codes, mode="clip"))
+        rare = np.flatnonzero(is_rare[codes != END])
         rare_words = words.vocabulary.take(words.ids[rare]).cast(pa.binary())
         return {
             "n_tokens": np.diff(bounds),
             "log_per_count": sums(per_count, bounds) / np.log(10),
-            "log_counts": sums(log_counts[words.ids], words.bounds) + np.log10(ends + SMOOTHING),
+            "log_counts": sums(np.log10(counts + SMOOTHING), bounds),
             "rare": pa.ListArray.from_arrays(np.searchsorted(rare, words.bounds), rare_words),
         }
 
@@ -162,50 +122,3 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in blocks(batch["text"], _COUNTING_BYTES):
             words = split_words(texts, LOWER_CASE)
             yield pa.record_batch({"word": words.vocabulary.cast(pa.binary()), "count": np.bincount(words.ids)})
-
-
-def _ending_classes(words: pa.Array) -> np.ndarray:
-    """The class of each word's last two bytes, read as a number."""
-    data, bounds = utf8(words)
-    last = bounds[1:] - 1
-    return 1 + (np.where(last > bounds[:-1], data[last - 1], 0).astype(np.int64) << 8 | data[last]) % _ENDINGS
-
-
-def _class_mass(counts: DataFrame, documents: int, frequent: FrequentWords) -> np.ndarray:
-    """The sum of the smoothed counts of each class's tokens."""
-    own = frequent.counts[: frequent.own_classes] + SMOOTHING
-    mass = np.concatenate([[documents + SMOOTHING], np.full(_ENDINGS, SMOOTHING), own])
-    ending = F.conv(F.right(F.hex("word"), F.lit(4)), 16, 10).cast("int") % _ENDINGS + 1
-    tokens, types = np.zeros((2, len(mass)), np.int64)
-    for row in counts.groupBy(ending).agg(F.sum("count"), F.count("*")).collect():
-        tokens[row[0]], types[row[0]] = row[1:]
-    endings = _ending_classes(frequent.words[: frequent.own_classes])
-    np.subtract.at(tokens, endings, frequent.counts[: frequent.own_classes])
-    np.subtract.at(types, endings, 1)
-    return mass + tokens + SMOOTHING * types
-
-
-def _trained_on(texts: DataFrame, vocabulary: Broadcast, start: LogBilinear, seed: list[int]) -> LogBilinear:
-    """The mean, weighted by tokens, of what the tasks make of one model."""
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, tokens = LogBilinear(start.unigram, start.parameters), 0
-        random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
-        for batch in batches:
-            for block in blocks(batch["text"]):
-                words = split_words(block, LOWER_CASE)
-                examples, _ = vocabulary.value.examples(words, vocabulary.value.ranks(words))
-                network.learn(examples, random)
-                tokens += len(examples)
-        if tokens:
-            values = network.parameters.ravel().astype(np.float64)
-            columns = [np.arange(len(values)), values, np.full(len(values), tokens)]
-            yield pa.record_batch(columns, ["place", "value", "tokens"])
-
-    means = (
-        map_batches(texts, train, "place bigint, value double, tokens bigint")
-        .groupBy("place")
-        .agg(F.expr("sum(value * tokens) / sum(tokens) AS value"))
-        .toArrow()
-    )
-    return LogBilinear(start.unigram, means.sort_by("place")["value"].to_numpy()) if len(means) else start

@@ -1,119 +1,166 @@
 """A log-bilinear language model, trained by noise-contrastive estimation (Mnih and Teh, 2012).
 
-The embeddings of the two tokens before a place are mapped linearly to a predicted embedding. A
-token's score is its own embedding times that prediction, plus the log of its unigram probability,
-so an untrained model is the unigram model.
+The embeddings of the two tokens before a place are mapped linearly to a predicted embedding. Two
+layers compare it with embeddings of their own: the first picks the next token's *class*, and the second
+its *leaf* among the few of one *group* of that class. A score is that product plus the log of a prior
+probability, so an untrained model is the unigram model, and both layers are cheap to normalise exactly.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 
+from sievehouse.llm.training import sigmoid
+
 DIMENSIONS = 16
+LEAVES_PER_GROUP = 16
+
+# An example has two context rows for each of the two tokens before it, then these.
+CLASS, LEAF = 4, 5
 
-_LEARNING_RATE = 0.1
+_LEARNING_RATE = 0.5
 _BATCH = 1024
 
-# Each run of tokens shares its noise, which turns the noise terms into matrix products.
+# Each run of tokens shares its noise classes, which turns their terms into matrix products.
 _TOKENS_PER_RUN = 32
-_NOISE_PER_RUN = 16
+_NOISE_CLASSES = 16
+_NOISE_LEAVES = 2
 
-_CONTEXTS_PER_PRODUCT = 128
+_TOKENS_PER_PRODUCT = 512
 
 
+@dataclass(frozen=True)
 class LogBilinear:
-    """Examples are rows of three token classes: two of context, then the one that follows."""
+    """``leaf_priors`` has a row per group that adds up to 1, with its unused places last and zero.
 
-    def __init__(self, unigram: np.ndarray, parameters: np.ndarray) -> None:
-        self.unigram = unigram
-        self.parameters = np.array(parameters, np.float32).reshape(-1, DIMENSIONS)
+    ``parameters`` has the rows of the contexts, the classes, the leaves and the linear map, in that order.
+    """
+
+    class_priors: np.ndarray
+    leaf_priors: np.ndarray
+    parameters: np.ndarray
 
     @classmethod
-    def untrained(cls, unigram: np.ndarray, seed: int) -> LogBilinear:
-        rows = 2 * len(unigram) + 2 * DIMENSIONS
-        model = cls(unigram, np.random.default_rng(seed).normal(0, 0.15, (rows, DIMENSIONS)))
-        model._split(model.parameters)[1].fill(0)
-        return model
+    def untrained(cls, class_priors: np.ndarray, leaf_priors: np.ndarray, contexts: int, seed: int) -> LogBilinear:
+        random = np.random.default_rng(seed)
+        outputs = np.zeros((len(class_priors) + leaf_priors.size, DIMENSIONS))
+        inputs, mixer = random.normal(0, 0.1, (contexts, DIMENSIONS)), np.vstack([np.eye(DIMENSIONS)] * 2)
+        parts = (class_priors, leaf_priors, np.vstack([inputs, outputs, mixer]))
+        return cls(*(part.astype(np.float32) for part in parts))
+
+    def copy(self) -> LogBilinear:
+        """A model that can learn on its own from here."""
+        return replace(self, parameters=self.parameters.copy())
 
     def learn(self, examples: np.ndarray, random: np.random.Generator) -> None:
-        """One pass of AdaGrad, which learns to tell each true token from draws of the unigram model."""
+        """One pass of AdaGrad, which learns to tell true classes and leaves from noise."""
         runs = -(-len(examples) // _TOKENS_PER_RUN)
         examples = examples[np.resize(random.permutation(len(examples)), (runs, _TOKENS_PER_RUN))]
-        noise = random.choice(len(self.unigram), (runs, _NOISE_PER_RUN), p=self.unigram)
+        classes = random.choice(len(self.class_priors), (runs, _NOISE_CLASSES), p=self.class_priors)
+        groups = examples[..., LEAF, None] // LEAVES_PER_GROUP
+        places = random.random((runs, _TOKENS_PER_RUN, _NOISE_LEAVES)) * self._group_sizes[groups]
+        leaves = groups * LEAVES_PER_GROUP + places.astype(np.int32)
         step = _BATCH // _TOKENS_PER_RUN
-        for first in range(0, runs, step):
-            gradient = self.gradient(examples[first : first + step], noise[first : first + step])
-            self._squares += gradient * gradient
-            self.parameters += _LEARNING_RATE * gradient / np.sqrt(self._squares)
-
-    def gradient(self, runs: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        """The slope of the log-likelihood that runs of examples are true and each run's noise is not."""
-        _, outputs, mixer = self._split(self.parameters)
-        contexts, predicted = self._predict(runs[..., :2])
-        true, false = outputs.take(runs[..., 2], axis=0), outputs.take(noise, axis=0)
-        odds = np.float32(np.log(noise.shape[1]))
-        pull = 0.5 - 0.5 * np.tanh(0.5 * (np.einsum("rtd,rtd->rt", predicted, true) - odds))[..., None]
-        push = -0.5 - 0.5 * np.tanh(0.5 * (predicted @ false.mT - odds))
-        slope = (pull * true + push @ false).reshape(-1, DIMENSIONS)
-        return np.concatenate(
-            [
-                self._by_class(runs[..., :2], slope @ mixer.T),
-                self._by_class(runs[..., 2], pull * predicted) + self._by_class(noise, push.mT @ predicted),
-                contexts.T @ slope,
-            ]
+        for some in (slice(first, first + step) for first in range(0, runs, step)):
+            rows, slopes = self.gradient(examples[some], classes[some], leaves[some])
+            self._squares[rows] = squares = self._squares[rows] + np.einsum("rd,rd->r", slopes, slopes)
+            slopes *= (_LEARNING_RATE / np.sqrt(squares))[:, None]
+            self.parameters[rows] = self.parameters.take(rows, axis=0) + slopes
+
+    def gradient(self, runs: np.ndarray, classes: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of the parameters that runs of examples touch, and the slope of their contrastive likelihood.
+
+        The noise is ``classes`` drawn by their priors for each run, and ``leaves`` drawn evenly from its
+        own group for each example. A leaf that is alone in its group has nothing to be told from.
+        """
+        flat, leaves = runs.reshape(-1, runs.shape[-1]), leaves.reshape(-1, leaves.shape[-1])
+        contexts, predicted = self._predict(flat)
+
+        true_rows, noise_rows = flat[:, CLASS] + self._first_class, classes + self._first_class
+        true, noise = self.parameters.take(true_rows, axis=0), self.parameters.take(noise_rows, axis=0)
+        by_run, odds = predicted.reshape(len(runs), -1, DIMENSIONS), np.float32(np.log(classes.shape[1]))
+        pull = sigmoid(odds - np.einsum("td,td->t", predicted, true))[:, None]
+        push = -sigmoid(by_run @ noise.mT - odds)
+        slope = pull * true + (push @ noise).reshape(-1, DIMENSIONS)
+
+        rivalled = np.flatnonzero(self._group_sizes[flat[:, LEAF] // LEAVES_PER_GROUP] > 1)
+        candidates, wanted = np.column_stack([flat[rivalled, LEAF], leaves[rivalled]]), predicted[rivalled]
+        vectors = self.parameters.take(candidates + self._first_leaf, axis=0)
+        odds = self.leaf_priors.take(candidates) * self._group_sizes[candidates[:, :1] // LEAVES_PER_GROUP]
+        errors = -sigmoid(np.einsum("td,tkd->tk", wanted, vectors) + np.log(odds / leaves.shape[1]))
+        errors[:, 0] += 1
+        slope[rivalled] += np.einsum("tk,tkd->td", errors, vectors)
+
+        return _summed(
+            (flat[:, :CLASS], (slope @ self._mixer.T).reshape(-1, DIMENSIONS).repeat(2, axis=0)),
+            (true_rows, pull * predicted),
+            (noise_rows, push.mT @ by_run),
+            (candidates + self._first_leaf, np.einsum("tk,td->tkd", errors, wanted)),
+            (np.arange(len(self.parameters) - len(self._mixer), len(self.parameters)), contexts.T @ slope),
         )
 
     def log_probabilities(self, examples: np.ndarray) -> np.ndarray:
-        """The natural log of each token's probability in its context, normalised over all classes."""
-        _, outputs, _ = self._split(self.parameters)
-        _, predicted = self._predict(examples[:, :2])
-        tokens = examples[:, 2]
-        scores = np.einsum("td,td->t", predicted, outputs.take(tokens, axis=0)) + self._log_unigram[tokens]
-        return scores - self._log_normalisers(examples[:, 0] * len(self.unigram) + examples[:, 1])
-
-    def _log_normalisers(self, contexts: np.ndarray) -> np.ndarray:
-        """Sum over all classes, once for each context that this copy of the model has not met yet."""
-        _, outputs, _ = self._split(self.parameters)
-        unigram = self.unigram.astype(np.float32)
-        new = np.unique(contexts[np.isnan(self._normalisers[contexts])])
-        for first in range(0, len(new), _CONTEXTS_PER_PRODUCT):
-            some = new[first : first + _CONTEXTS_PER_PRODUCT]
-            _, predicted = self._predict(np.stack(np.divmod(some, len(self.unigram)), axis=1))
-            scores = outputs @ predicted.T
-            top = scores.max(axis=0)
-            scores -= top
-            self._normalisers[some] = top + np.log(unigram @ np.exp(scores, out=scores))
-        return self._normalisers[contexts]
-
-    def _predict(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        inputs, _, mixer = self._split(self.parameters)
-        contexts = inputs.take(pairs, axis=0).reshape(-1, 2 * DIMENSIONS)
-        return contexts, (contexts @ mixer).reshape(*pairs.shape[:-1], DIMENSIONS)
-
-    def _split(self, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Views of the context embeddings, the output embeddings and the linear map."""
-        classes = len(self.unigram)
-        return parameters[:classes], parameters[classes : 2 * classes], parameters[2 * classes :]
-
-    def _by_class(self, classes: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        totals = np.zeros(len(self.unigram) * DIMENSIONS, np.float32)
-        np.add.at(totals, self._cells.take(classes, axis=0).ravel(), vectors.ravel())
-        return totals.reshape(-1, DIMENSIONS)
+        """The natural log of the probability of each class in its context, times that of the leaf in its group."""
+        classes = self.parameters[self._first_class : self._first_leaf]
+        leaves = self.parameters[self._first_leaf : -len(self._mixer)].reshape(-1, LEAVES_PER_GROUP, DIMENSIONS)
+        logs = np.zeros(len(examples))
+        for first in range(0, len(examples), _TOKENS_PER_PRODUCT):
+            some = examples[first : first + _TOKENS_PER_PRODUCT]
+            (_, predicted), (groups, places) = self._predict(some), np.divmod(some[:, LEAF], LEAVES_PER_GROUP)
+            of_class = _log_softmax(classes @ predicted.T, self._log_class_priors[:, None], some[:, CLASS])
+            scores = np.einsum("tkd,td->kt", leaves.take(groups, axis=0), predicted, order="C")
+            logs[first : first + len(some)] = of_class + _log_softmax(scores, self._log_leaf_priors[groups].T, places)
+        return logs
+
+    def _predict(self, examples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        one, other = (self.parameters.take(examples[:, first:CLASS:2], axis=0) for first in (0, 1))
+        contexts = (one + other).reshape(-1, 2 * DIMENSIONS)
+        return contexts, contexts @ self._mixer
+
+    @property
+    def _mixer(self) -> np.ndarray:
+        return self.parameters[-2 * DIMENSIONS :]
 
     @cached_property
-    def _cells(self) -> np.ndarray:
-        return np.arange(len(self.unigram) * DIMENSIONS).reshape(-1, DIMENSIONS)
+    def _first_leaf(self) -> int:
+        return len(self.parameters) - len(self._mixer) - self.leaf_priors.size
 
     @cached_property
-    def _log_unigram(self) -> np.ndarray:
-        return np.log(self.unigram).astype(np.float32)
+    def _first_class(self) -> int:
+        return self._first_leaf - len(self.class_priors)
 
     @cached_property
-    def _squares(self) -> np.ndarray:
-        return np.full_like(self.parameters, 1.0)
+    def _group_sizes(self) -> np.ndarray:
+        return np.count_nonzero(self.leaf_priors, axis=1).astype(np.float32)
+
+    @cached_property
+    def _log_class_priors(self) -> np.ndarray:
+        return np.log(self.class_priors)
 
     @cached_property
-    def _normalisers(self) -> np.ndarray:
-        return np.full(len(self.unigram) ** 2, np.nan, np.float32)
+    def _log_leaf_priors(self) -> np.ndarray:
+        return np.log(self.leaf_priors, out=np.full_like(self.leaf_priors, -np.inf), where=self.leaf_priors > 0)
+
+    @cached_property
+    def _squares(self) -> np.ndarray:
+        return np.ones(len(self.parameters), np.float32)
+
+
+def _log_softmax(scores: np.ndarray, log_priors: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Per column, the log of the ``chosen`` row's share. The scores are overwritten."""
+    scores += log_priors
+    scores -= scores.max(axis=0)
+    own = scores[chosen, np.arange(len(chosen))]
+    return own - np.log(np.exp(scores, out=scores).sum(axis=0))
+
+
+def _summed(*terms: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of some (rows, vectors) pairs, and the sum of the vectors of each."""
+    rows, which = np.unique(np.concatenate([rows.ravel() for rows, _ in terms]), return_inverse=True)
+    vectors = np.concatenate([vectors.ravel() for _, vectors in terms])
+    totals = np.zeros(len(rows) * DIMENSIONS, vectors.dtype)
+    np.add.at(totals, np.arange(len(totals)).reshape(-1, DIMENSIONS).take(which, axis=0).ravel(), vectors)
+    return rows, totals.reshape(-1, DIMENSIONS)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -62,17 +60,16 @@ def _without_copies(sample: DataFrame, max_rows: int) -> DataFrame:
     return sample.join(F.broadcast(written(originals).rows), "row").select("text", "label", "draw")
 
 
-def most_frequent(counts: DataFrame, limit: int, per: Sequence[str] = ()) -> pa.Table:
-    """Fetch the rows with the highest ``count``: at most ``limit`` for each of a few values of ``per``.
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows with the highest ``count``.
 
     The least count that fits comes from a histogram with about a thousand bars at most, so nothing
     large is sorted, and rows with equal counts are all in or all out.
     """
-    keys = [*per, "band"]
     banded = counts.withColumn("band", F.floor(F.log2("count") * _BANDS_PER_DOUBLING))
-    from_the_top = F.sum("count").over(Window.partitionBy(*per).orderBy(F.desc("band")))
-    bars = banded.groupBy(*keys).count().withColumn("fits", from_the_top <= limit).where("fits")
-    return banded.join(F.broadcast(bars.select(*keys)), keys, "left_semi").drop("band").toArrow()
+    from_the_top = F.sum("count").over(Window.orderBy(F.desc("band")))
+    bars = banded.groupBy("band").count().withColumn("fits", from_the_top <= limit).where("fits")
+    return banded.join(F.broadcast(bars.select("band")), "band", "left_semi").drop("band")
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -6,13 +6,16 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sievehouse.llm import queries
-from sievehouse.llm.lm_scoring import score_texts, train_language_model
-from sievehouse.llm.log_bilinear import DIMENSIONS, LogBilinear
+from sievehouse.llm.lm_scoring import LanguageModel, score_texts, train_language_model
+from sievehouse.llm.lm_vocabulary import SHARED_LEAVES
+from sievehouse.llm.log_bilinear import CLASS, DIMENSIONS, LEAF, LEAVES_PER_GROUP, LogBilinear
+from sievehouse.llm.words import split_words
 from tests.llm.corpora import ascii_lower, frame, numbered, odd_rows, prose, records, sample_table, words_of
-from tests.support import data_dir
+from tests.support import data_dir, rows_of
 
 END = object()
 
@@ -32,34 +35,89 @@ def unigram_figures(training: list[dict], scored: list[dict]) -> list[tuple]:
     return figures
 
 
-def random_model(classes: int) -> LogBilinear:
-    draw = np.random.default_rng(0)
-    parameters = draw.normal(0, 0.3, (2 * classes + 2 * DIMENSIONS, DIMENSIONS))
-    return LogBilinear(draw.dirichlet(np.ones(classes)), parameters)
-
-
-def test_probabilities_add_up_to_one_in_every_context():
-    examples = np.indices((13, 13, 13)).reshape(3, -1).T
-    totals = np.exp(random_model(13).log_probabilities(examples)).reshape(-1, 13).sum(axis=1)
-    np.testing.assert_allclose(totals, 1, rtol=1e-5)
+def plain_prediction(parameters: np.ndarray, contexts: list[int]) -> np.ndarray:
+    older, newer = parameters[contexts[:2]].sum(axis=0), parameters[contexts[2:]].sum(axis=0)
+    return np.concatenate([older, newer]) @ parameters[-2 * DIMENSIONS :]
+
+
+def plain_score(model: LanguageModel, counts: Counter, text: str | None) -> float:
+    """One token at a time: its class, its group, its leaf, and its share of the leaf."""
+    vocabulary, parameters = model.vocabulary, model.network.parameters.astype(float)
+    class_mass = np.bincount(vocabulary.group_classes, vocabulary.mass.sum(axis=1))
+    outputs = parameters[: -2 * DIMENSIONS][-len(class_mass) - vocabulary.mass.size :]
+    contexts, score = [0] * 4, 0.0
+    for token in tokens_of(text):
+        codes, _ = vocabulary.codes(split_words(pa.array(["" if token is END else token])))
+        alone = vocabulary.examples(codes).tolist()
+        own_class, (group, place) = alone[0][CLASS], divmod(alone[0][LEAF], LEAVES_PER_GROUP)
+        odds = np.exp(outputs @ plain_prediction(parameters, contexts))
+        classes = class_mass * odds[: len(class_mass)]
+        leaves = vocabulary.mass[group] * odds[len(class_mass) :].reshape(vocabulary.mass.shape)[group]
+        chance = classes[own_class] / classes.sum() * vocabulary.mass[group].sum() / class_mass[own_class]
+        chance *= leaves[place] / leaves.sum() * (counts[token] + 0.1) / vocabulary.mass[group, place]
+        contexts, score = contexts[2:] + alone[-1][2:CLASS], score + math.log10(chance)
+    return score
+
+
+def test_scores_are_those_of_a_plain_computation_whose_probabilities_add_up_to_one(spark):
+    training = numbered(prose(seed, 200) for seed in range(60))
+    counts = Counter(token for row in training for token in tokens_of(row["text"]))
+    model = train_language_model(frame(spark, training), frequent_words=1500)
+    texts = [None, prose(3, 40), prose(99, 40).upper(), prose(98, 20, "bb")]
+    scores = [score for _, score in rows_of(score_texts(frame(spark, numbered(texts)), model), "doc_id", "score")]
+    assert scores == pytest.approx([plain_score(model, counts, text) for text in texts], rel=1e-5)
+
+    vocabulary, words = model.vocabulary, [token for token in counts if token is not END]
+    own_leaves = vocabulary.examples(vocabulary.codes(split_words(pa.array([" ".join(words)])))[0])[:, LEAF]
+    leaves = np.concatenate([own_leaves, LEAVES_PER_GROUP + np.arange(SHARED_LEAVES)])
+    seen = np.array([counts[token] for token in (*words, END)] + [0] * SHARED_LEAVES) + 0.1
+    for contexts in ([0, 0, 0, 0], [5, 900, 7, 33_000]):
+        targets = [vocabulary.group_classes[leaves // LEAVES_PER_GROUP], leaves]
+        examples = np.column_stack([np.tile(contexts, (len(leaves), 1)), *targets])
+        per_count = np.exp(model.network.log_probabilities(examples) + vocabulary.log_shares[leaves])
+        assert seen @ per_count == pytest.approx(1, rel=1e-5)
 
 
 def test_gradient_is_that_of_the_contrastive_likelihood():
-    model, draw = random_model(5), np.random.default_rng(1)
-    runs, noise = draw.integers(5, size=(2, 4, 3)), draw.integers(5, size=(2, 3))
+    draw, leaf_priors = np.random.default_rng(1), np.zeros((2, LEAVES_PER_GROUP))
+    leaf_priors[0, 0], leaf_priors[1, :3] = 1, (0.5, 0.3, 0.2)
+    start = draw.normal(0, 0.2, (7 + 5 + leaf_priors.size + 2 * DIMENSIONS, DIMENSIONS))
+    rivals = LEAVES_PER_GROUP + draw.integers(3, size=(2, 4, 3))
+    rivals[0, 0] = 0
+    runs = np.dstack([draw.integers(7, size=(2, 4, 4)), draw.integers(5, size=(2, 4)), rivals[..., 0]])
+    noise = draw.integers(5, size=(2, 3))
 
     def likelihood(parameters: np.ndarray) -> float:
-        inputs, outputs, mixer = np.split(parameters, [5, 10])
         total = 0.0
-        for run, drawn in zip(runs, noise):
-            for first, second, token in run:
-                logits = outputs @ (np.concatenate([inputs[first], inputs[second]]) @ mixer) - math.log(len(drawn))
-                total -= np.logaddexp(0, -logits[token]) + np.logaddexp(0, logits[drawn]).sum()
+        for run, drawn, candidates in zip(runs.tolist(), noise, rivals):
+            for example, leaves in zip(run, candidates):
+                scores = parameters @ plain_prediction(parameters, example[:CLASS])
+                contests = [scores[7 + np.array([example[CLASS], *drawn])] - math.log(3)]
+                if example[LEAF]:
+                    contests.append(scores[12 + leaves] + np.log(leaf_priors.take(leaves) / (2 / 3)))
+                total -= sum(np.logaddexp(0, -true) + np.logaddexp(0, false).sum() for true, *false in contests)
         return total
 
-    for nudge in draw.normal(0, 1e-5, (5, *model.parameters.shape)):
-        change = (likelihood(model.parameters + nudge) - likelihood(model.parameters - nudge)) / 2
-        assert np.sum(model.gradient(runs, noise) * nudge) == pytest.approx(change, rel=1e-3)
+    rows, slopes = LogBilinear(np.full(5, 0.2), leaf_priors, start).gradient(runs, noise, rivals[..., 1:])
+    for nudge in draw.normal(0, 1e-5, (5, *start.shape)):
+        change = (likelihood(start + nudge) - likelihood(start - nudge)) / 2
+        assert np.sum(slopes * nudge[rows]) == pytest.approx(change, rel=1e-3)
+
+
+def test_the_model_is_the_same_for_any_partitioning(spark, configure):
+    docs, models = frame(spark, numbered(prose(seed, 100) for seed in range(200))), []
+    for partitions in (1, 16, 200):
+        configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(partitions)})
+        models.append(train_language_model(docs.repartition(partitions), lesson_tokens=1000).network.parameters)
+    assert all(np.array_equal(parameters, models[0]) for parameters in models[1:])
+
+
+def test_rare_words_with_one_ending_are_told_apart_as_context_and_as_target(spark):
+    texts = [f"{prose(seed, 30)} walking dogs {prose(-seed, 30)} talking frogs" for seed in range(300)]
+    model = train_language_model(frame(spark, numbered(texts)), frequent_words=0)
+    pairs = numbered(f"{first} {second}" for first in ("walking", "talking") for second in ("dogs", "frogs"))
+    _, scores = zip(*rows_of(score_texts(frame(spark, pairs), model), "doc_id", "score"))
+    assert (scores[0] - scores[1]) + (scores[3] - scores[2]) > 1
 
 
 def test_the_model_learns_word_order(spark):
@@ -76,8 +134,8 @@ def test_the_model_learns_word_order(spark):
 def test_counts_are_exact_beyond_the_frequent_words_and_for_odd_rows(spark):
     training = odd_rows() + numbered(prose(seed, 50) for seed in range(20))
     model = train_language_model(frame(spark, training), frequent_words=30)
-    assert 0 < len(model.frequent.words) <= 30
-    assert model.class_mass.sum() == pytest.approx(model.tokens + 0.1 * (model.types + 509))
+    assert 0 < len(model.vocabulary.words) <= 30
+    assert model.vocabulary.mass.sum() == pytest.approx(model.tokens + 0.1 * (model.types + SHARED_LEAVES))
     scored = odd_rows() + numbered([prose(99, 50, "bb"), prose(98, 50).upper()])
     rows = records(score_texts(frame(spark, scored), model))
     found = [(r["doc_id"], r["n_tokens"], r["n_known"], round(r["unigram_score"], 4)) for r in rows]
@@ -102,3 +160,4 @@ def test_query_has_exact_counts_and_beats_them_on_held_out_documents(spark):
     held_out = [row for row in rows if row["held_out"]]
     assert len(held_out) == len(docs) - len(training)
     assert np.mean([row["score"] > row["base_score"] for row in held_out]) > 0.9
+    assert 10 ** -(sum(row["score"] for row in held_out) / sum(row["n_tokens"] for row in held_out)) < 5000

@@ -19,6 +19,5 @@ def test_a_sample_keeps_its_bound_even_if_ids_repeat(spark):
 
 
 def test_equal_counts_are_all_in_or_all_out_of_a_top_list(spark):
-    counts = spark.sql("VALUES ('a', 9), ('a', 5), ('a', 5), ('b', 1), ('b', 1) AS t(lang, count)")
-    kept = most_frequent(counts, 2, per=["lang"]).to_pylist()
-    assert sorted((row["lang"], row["count"]) for row in kept) == [("a", 9), ("b", 1), ("b", 1)]
+    counts = spark.sql("VALUES (9), (5), (5), (1) AS t(count)")
+    assert [rows_of(most_frequent(counts, limit)) for limit in (0, 2, 3)] == [[], [9], [5, 5, 9]]

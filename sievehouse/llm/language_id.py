@@ -1,57 +1,112 @@
-"""Names a text's language as the one whose PPM model would compress it best."""
+"""Names a text's language as the one whose PPM model would compress it best.
+
+The context trees keep every node and stay a distributed table. What the most frequent grams cost
+under them is broadcast, and the cost of any other gram is worked out in the task that has its subtree.
+Code lengths are therefore the same whatever is broadcast.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sievehouse.llm.batches import annotate, blocks, map_batches
-from sievehouse.llm.columns import whole_text
-from sievehouse.llm.ppm import MAX_ORDER, ContextTrees, grams_by_step
+from sievehouse.llm.columns import unused_names, whole_text
+from sievehouse.llm.ppm import MAX_ORDER, gram_costs, grams_by_step
 from sievehouse.llm.training import most_frequent
-from sievehouse.llm.words import utf8
-from sievehouse.scratch import written
+from sievehouse.llm.words import sums, utf8
+from sievehouse.operators.joins import lookup
+from sievehouse.scratch import Counted, in_few_files, written
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1000
 
-_LANGUAGES_PER_WALK = 8
 _COUNTING_BYTES = 4 * 1024 * 1024
 
+# The trees are cut by the last byte of a context. For every this many nodes, each such part is cut once
+# more by the byte before that.
+_NODES_PER_CUT = 4_000_000
+
 
 @dataclass(frozen=True)
-class LanguageModels:
+class ContextTrees:
+    """``nodes`` has the ``count`` of each ``gram`` in each ``lang``."""
+
     languages: Sequence[str]
-    trees: Sequence[ContextTrees]
+    nodes: Counted
+
+    def costs(self, wanted: DataFrame) -> DataFrame:
+        """For each distinct ``gram``, the ``bits`` of its last byte after the others in each language.
+
+        Coding a byte meets only contexts that end alike, so the trees fall into subtrees by how their
+        contexts end. The few nodes with a context too short for that are copied to each.
+        """
+        languages = pa.array(self.languages, pa.string())
+
+        def price(subtree: pa.Table) -> pa.Table:
+            nodes, asked = subtree.drop_null(), np.unique(subtree["gram"].filter(subtree["lang"].is_null()))
+            columns = (nodes["gram"], pc.index_in(nodes["lang"], languages), nodes["count"])
+            bits = gram_costs(*(column.to_numpy() for column in columns), len(languages), asked)
+            return pa.table({"gram": asked, "bits": _as_lists(bits)})
 
-    def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits that each text (row) takes in each of the languages (column)."""
-        return np.hstack([trees.code_lengths(*utf8(texts)) for trees in self.trees])
+        cuts, last = min(256, 1 + self.nodes.count // _NODES_PER_CUT), "(shiftright(gram, 8) & 255)"
+        own = f"{last} + 256 * ((shiftright(gram, 16) & 255) % {cuts})"
+        every = f"""CASE WHEN gram < 512 THEN sequence(0L, {256 * cuts - 1})
+            WHEN gram < 131072 THEN sequence({last}, {256 * cuts - 1}, 256) ELSE array({own}) END"""
+        nodes = self.nodes.rows.selectExpr("gram", "lang", "count", f"explode({every}) AS subtree")
+        both = nodes.unionByName(wanted.distinct().selectExpr("gram", f"{own} AS subtree"), allowMissingColumns=True)
+        return both.groupBy("subtree").applyInArrow(price, "gram bigint, bits array<double>")
 
-    def predict(self, texts: pa.Array) -> dict:
-        names = np.full(len(texts), UNDETERMINED, object)
-        scores, least = np.zeros((2, len(texts)))
-        named = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & bool(self.languages)
-        if named.any():
-            bits = self.code_lengths(texts)[named]
-            names[named] = np.array(self.languages, object)[bits.argmin(axis=1)]
-            least[named] = bits.min(axis=1)
-            scores[named] = 1 / np.exp2(least[named, None] - bits).sum(axis=1)
-        return {"lang_pred": names, "lang_score": scores, "lang_bits": pa.array(least, mask=~named)}
+
+@dataclass(frozen=True)
+class FrequentGrams:
+    """The bits (row) of some grams in each language (column)."""
+
+    order: int
+    grams: np.ndarray
+    bits: np.ndarray
+
+    def measure(self, texts: pa.Array) -> list[pa.Array]:
+        """Per text: whether it has a letter, the bits of its frequent grams, and its others with their counts."""
+        data, bounds = utf8(texts)
+        total, others = np.zeros((len(texts), self.bits.shape[1])), [np.zeros((2, 0), np.int64)]
+        for first, grams in grams_by_step(data, bounds, self.order):
+            rows = self._index.get_indexer(grams)
+            total += sums(self._bits_or_none.take(rows, axis=0), np.clip(bounds - first, 0, len(rows)))
+            rare = np.flatnonzero(rows < 0)
+            others.append([np.searchsorted(bounds, first + rare, side="right") - 1, grams[rare]])
+        others = pa.table(list(np.hstack(others)), ["text", "gram"]).group_by(["text", "gram"], use_threads=False)
+        others = others.aggregate([([], "count_all")]).sort_by("text")
+        counted = pa.StructArray.from_arrays([others[name].to_numpy() for name in ("gram", "count_all")], ["gram", "n"])
+        lists = pa.ListArray.from_arrays(np.searchsorted(others["text"], np.arange(len(texts) + 1)), counted)
+        return [pc.match_substring_regex(texts, r"\pL"), _as_lists(total), lists]
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.grams)
+
+    @cached_property
+    def _bits_or_none(self) -> np.ndarray:
+        return np.pad(self.bits, ((0, 1), (0, 0)))
 
 
-def train_language_models(labelled: DataFrame, order: int = 4, max_nodes: int = 400_000) -> LanguageModels:
+@dataclass(frozen=True)
+class LanguageModels:
+    trees: ContextTrees
+    frequent: FrequentGrams
+
+
+def train_language_models(labelled: DataFrame, order: int = 4, broadcast_costs: int = 1_600_000) -> LanguageModels:
     """Count, over all rows that have a ``lang`` and a text, each byte in contexts of up to ``order`` bytes.
 
-    The trees have at most ``max_nodes`` nodes together, which bounds what is fetched and broadcast.
-    A language with more than its share is pruned of its rarest nodes, and escapes there instead.
+    At most ``broadcast_costs`` costs, one per gram and language, are fetched and broadcast.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be 0 to {MAX_ORDER}")
@@ -64,30 +119,61 @@ def train_language_models(labelled: DataFrame, order: int = 4, max_nodes: int =
                     grams, counts = pa.chunked_array(steps, pa.int64()).value_counts().flatten()
                     yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts})
 
-    def summed(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-
     rows = labelled.where("lang IS NOT NULL").select("lang", whole_text())
-    longest = summed(map_batches(rows, count_grams, "lang string, gram bigint, count bigint"))
+    longest = map_batches(rows, count_grams, "lang string, gram bigint, count bigint")
+    longest = longest.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     marks = F.array(*(F.lit(1 << 8 * length).cast("bigint") for length in range(1, order + 2)))
     endings = longest.withColumn("mark", F.explode(marks)).where("mark <= gram")
-    counts = written(summed(endings.withColumn("gram", F.expr("gram % mark + mark")))).rows
+    endings = endings.selectExpr("lang", "gram % mark + mark AS gram", "count", "IF(gram < 2 * mark, count, 0) AS uses")
+    nodes = endings.groupBy("lang", "gram").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
+    nodes = written(nodes, languages="collect_set(lang)")
+    trees = ContextTrees(sorted(nodes.measures["languages"]), nodes)
 
-    languages = sorted(row.lang for row in counts.select("lang").distinct().take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"there may be at most {MAX_LANGUAGES} languages")
-    nodes = most_frequent(counts, max_nodes // max(1, len(languages)), per=["lang"])
-    own = (nodes.filter(pc.field("lang") == lang) for lang in languages)
-    arrays = [(each["gram"].to_numpy(), each["count"].to_numpy()) for each in own]
-    trees = [ContextTrees(some, order) for some in batched(arrays, _LANGUAGES_PER_WALK)]
-    return LanguageModels(languages, trees)
+    uses = nodes.rows.where("uses > 0").groupBy("gram").agg(F.sum("uses").alias("count"))
+    costs = trees.costs(most_frequent(uses, broadcast_costs // max(1, len(trees.languages))).select("gram")).toArrow()
+    bits = pc.list_flatten(costs["bits"]).to_numpy().reshape(len(costs), len(trees.languages))
+    return LanguageModels(trees, FrequentGrams(order, costs["gram"].to_numpy(), bits))
 
 
-def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    """Add ``lang_pred``, its code length ``lang_bits`` and its probability ``lang_score``.
+def identify_languages(docs: DataFrame, models: LanguageModels, keep_text: bool = True) -> DataFrame:
+    """Add ``lang_pred``, its probability ``lang_score``, its code length ``lang_bits``, and all ``code_lengths``.
 
     Only the text is read. All languages are equally likely beforehand, and a tie goes to the first
-    by name. A text without a letter is ``und`` with the score 0 and no code length, and so is every
-    text if no language was learned.
+    by name. A text without a letter is ``und`` with the score 0 and no ``lang_bits``, and so is every
+    text if no language was learned. The rows are stored and joined once, so leave out the text if it
+    is not needed afterwards.
     """
-    return annotate(docs, "lang_pred string, lang_score double, lang_bits double", models.predict)
+    row, lettered, bits, rare, more = unused_names(docs, "row", "lettered", "bits", "rare", "more")
+    schema = f"{lettered} boolean, {bits} array<double>, {rare} array<struct<gram: bigint, n: bigint>>"
+    frequent, languages = models.frequent, F.lit(list(models.trees.languages)).cast("array<string>")
+    rows = annotate(docs, schema, lambda texts: dict(zip((lettered, bits, rare), frequent.measure(texts))))
+    measured = written((rows if keep_text else rows.drop("text")).withColumn(row, F.monotonically_increasing_id()))
+
+    others = measured.rows.select(row, F.inline(rare))
+    rest = (
+        lookup(others, models.trees.costs(others.select("gram")), ["gram"], "inner")
+        .select(row, "n", F.posexplode("bits"))
+        .groupBy(row, "pos")
+        .agg(F.expr("sum(n * col) AS bits"))
+        .groupBy(row)
+        .agg(F.expr("sort_array(collect_list(struct(pos, bits))).bits").alias(more))
+    )
+    lengths, least = F.col("code_lengths"), F.col("lang_bits")
+    odds = F.aggregate(lengths, F.lit(0.0), lambda total, length: total + F.pow(2, least - length))
+    best = F.get(languages, F.array_position(lengths, least).cast("int") - 1)
+    verdict = {
+        "lang_pred": F.coalesce(best, F.lit(UNDETERMINED)),
+        "lang_score": F.when(least.isNotNull(), 1 / odds).otherwise(0.0),
+    }
+    joined = measured.rows.drop(rare).join(rest, row, "left")
+    return (
+        (joined if keep_text else in_few_files(joined, measured.count))
+        .withColumn("code_lengths", F.coalesce(F.zip_with(bits, more, lambda some, others: some + others), bits))
+        .withColumn("lang_bits", F.when(F.col(lettered), F.array_min(lengths)))
+        .withColumns(verdict)
+        .drop(row, lettered, bits, more)
+    )
+
+
+def _as_lists(rows: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())

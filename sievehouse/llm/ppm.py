@@ -10,13 +10,9 @@ A string of up to seven bytes is held as one integer, a *gram*: a 1, then the by
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import cached_property
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-
-from sievehouse.llm.words import sums
 
 MAX_ORDER = 6
 
@@ -37,59 +33,35 @@ def grams_by_step(data: np.ndarray, bounds: np.ndarray, order: int) -> Iterator[
         yield first, grams
 
 
-class ContextTrees:
-    """The context trees of several languages laid over each other, so that one walk serves all.
+def gram_costs(
+    grams: np.ndarray, owners: np.ndarray, counts: np.ndarray, languages: int, wanted: np.ndarray
+) -> np.ndarray:
+    """The bits for the last byte of each wanted gram (row) after the others, in each language (column).
 
-    Frozen counts fix what an escape costs, exclusions included. So the bits for a byte are a term
-    for the deepest node that ends with it plus a term for the deepest node that ends before it.
+    The language ``owners`` has seen ``grams`` ``counts`` times. With a context, all its successors must be
+    among them, and so must those of every shorter context that it ends with.
     """
-
-    def __init__(self, languages: Sequence[tuple[np.ndarray, np.ndarray]], order: int) -> None:
-        """A language is its grams and their counts. With a gram, it has all shorter parts of it."""
-        self._order = order
-        self._grams = np.unique(np.concatenate([np.arange(256, 512), [_EMPTY], *(g for g, _ in languages)]))
-        lengths = _lengths(self._grams)
-        context = np.searchsorted(self._grams, self._grams >> 8)
-        shorter = np.searchsorted(self._grams, _last(self._grams, np.maximum(lengths - 1, 0)))
-        self._bits, self._unspent = np.zeros((2, len(self._grams), len(languages)))
-        for column, (grams, seen) in enumerate(languages):
-            counts = np.zeros(len(self._grams))
-            counts[np.searchsorted(self._grams, grams)] = seen
-            cost, escapes = _costs(counts, lengths, context, shorter)
-            self._unspent[:, column] = escapes - escapes[0]
-            self._bits[:, column] = cost - escapes[context] + escapes
-
-    def code_lengths(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The bits that each text (row) takes in each language (column)."""
-        total = np.zeros((len(bounds) - 1, self._bits.shape[1]))
-        for first, grams in grams_by_step(data, bounds, self._order):
-            nodes = self._deepest_nodes(grams)
-            inside = np.clip(bounds - first, 0, len(nodes))
-            total += sums(self._bits.take(nodes, axis=0), inside)
-            ending = (np.diff(inside) > 0) & (inside[1:] == bounds[1:] - first)
-            total[ending] -= self._unspent[nodes[inside[1:][ending] - 1]]
-        return total
-
-    def _deepest_nodes(self, grams: np.ndarray) -> np.ndarray:
-        nodes = self._index.get_indexer(grams)
-        unknown = np.flatnonzero(nodes < 0)
-        if len(unknown):
-            nodes[unknown] = self._deepest_nodes(_last(grams[unknown], _lengths(grams[unknown]) - 1))
-        return nodes
-
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self._grams)
-
-
-def _costs(
-    counts: np.ndarray, lengths: np.ndarray, context: np.ndarray, shorter: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the bits for its last byte after the others, and for escaping all the way from it."""
+    nodes = endings = np.unique(np.concatenate([[_EMPTY], grams, wanted]))
+    for length in range(_lengths(nodes[-1]) - 1, 0, -1):
+        endings = np.unique(np.where(_lengths(endings) > length, _last(endings, length), endings))
+        nodes = np.concatenate([nodes, endings])
+    nodes = np.unique(np.concatenate([nodes, np.maximum(nodes >> 8, _EMPTY)]))
+    lengths, context = _lengths(nodes), np.searchsorted(nodes, nodes >> 8)
+    shorter = np.searchsorted(nodes, _last(nodes, np.maximum(lengths - 1, 0)))
+    places, asked = np.searchsorted(nodes, grams), np.searchsorted(nodes, wanted)
+    bits = np.zeros((len(wanted), languages))
+    for language in range(languages if len(wanted) else 0):
+        own = owners == language
+        bits[:, language] = _costs(np.bincount(places[own], counts[own], len(nodes)), lengths, context, shorter)[asked]
+    return bits
+
+
+def _costs(counts: np.ndarray, lengths: np.ndarray, context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Per node, the bits for its last byte. Frozen counts fix what an escape costs, exclusions included."""
     seen = counts > 0
 
     def over_successors(values: np.ndarray) -> np.ndarray:
-        return np.bincount(context[seen], values[seen], len(counts))
+        return np.bincount(context[seen], values[seen], len(counts)).astype(float)
 
     successors = over_successors(np.ones(len(counts)))
     mass = over_successors(counts) + successors
@@ -99,14 +71,12 @@ def _costs(
     escape = np.zeros(len(counts))
     escape[known] = -np.log2(successors[known] / mass[known] / (1 - excluded[known]))
 
-    cost, escapes = np.full(len(counts), 8.0), escape.copy()
+    cost = np.full(len(counts), 8.0)
     cost[seen] = -np.log2(counts[seen] / mass[context[seen]])
     for length in range(1, lengths.max() + 1):
-        level = lengths == length
-        escapes[level] += escapes[shorter[level]]
-        level &= ~seen
+        level = (lengths == length) & ~seen
         cost[level] = escape[context[level]] + cost[shorter[level]]
-    return cost, escapes
+    return cost
 
 
 def _last(grams: np.ndarray, length: np.ndarray | int) -> np.ndarray:

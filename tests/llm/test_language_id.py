@@ -5,12 +5,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from sievehouse.llm import ppm, queries
+from sievehouse.llm import language_id, ppm, queries
 from sievehouse.llm.language_id import identify_languages, train_language_models
-from tests.llm.corpora import frame, numbered, odd_rows, prose, records, sample_table
+from tests.llm.corpora import frame, numbered, odd_rows, prose, records, sample_table, write_tables
 from tests.support import data_dir, rows_of
 
 LANGUAGES = ("aa", "bb", "cc")
@@ -43,22 +42,26 @@ def plain_code_length(training: list[bytes], text: bytes, order: int) -> float:
     return bits
 
 
-@pytest.mark.parametrize("order", [0, 3, 6])
-def test_code_lengths_are_those_of_a_plain_coder(spark, monkeypatch, order):
-    models = train_language_models(frame(spark, TRAINING), order)
+@pytest.mark.parametrize(("order", "broadcast_costs"), [(0, 10**6), (3, 10**6), (4, 300), (6, 0)])
+def test_code_lengths_are_those_of_a_plain_coder_whatever_is_broadcast(spark, monkeypatch, order, broadcast_costs):
     monkeypatch.setattr(ppm, "_BYTES_PER_STEP", 37)
+    monkeypatch.setattr(language_id, "_NODES_PER_CUT", 10_000)
+    models = train_language_models(frame(spark, TRAINING), order, broadcast_costs)
+    assert models.frequent.bits.size <= broadcast_costs
     texts = ["", "k", "ka", prose(0, 30), "", prose(50, 40, "bb"), "Zebra 😀\x00\x01 ÿ", prose(51, 20, "cc") * 2]
     training = {lang: [(r["text"] or "").encode() for r in TRAINING if r["lang"] == lang] for lang in LANGUAGES}
     expected = [[plain_code_length(training[lang], t.encode(), order) for lang in LANGUAGES] for t in texts]
-    np.testing.assert_allclose(models.code_lengths(pa.array(["skipped", *texts])[1:]), expected, atol=1e-8)
+    found = rows_of(identify_languages(frame(spark, numbered(texts)), models), "doc_id", "code_lengths")
+    np.testing.assert_allclose([lengths for _, lengths in found], expected, atol=1e-8)
 
 
-def test_pruned_trees_name_odd_rows(spark):
-    models = train_language_models(frame(spark, TRAINING + odd_rows(long_words=50)), max_nodes=600)
+def test_odd_rows_are_named(spark):
+    models = train_language_models(frame(spark, TRAINING + odd_rows(long_words=50)), broadcast_costs=600)
     rows = odd_rows() + numbered(["12 + 3 = 15 😀", prose(60, 8, "bb"), prose(61, 8, "cc")], lang="wrong")
     found = records(identify_languages(frame(spark, rows), models))
-    assert [row["lang_pred"] for row in found[-3:]] == ["und", "bb", "cc"]
-    assert len(found) == len(rows) and found[6]["lang_pred"] == "aa" and found[6]["score"] == "mine"
+    named = {row["doc_id"]: row["lang_pred"] for row in found}
+    assert [named[doc_id] for doc_id in (0, 1, 2, 9006)] == ["und", "bb", "cc", "aa"]
+    assert [row["score"] for row in found] == ["mine"] * len(rows)
     for row in found:
         has_letter = any(character.isalpha() for character in row["text"] or "")
         assert row["lang_pred"] in (LANGUAGES if has_letter else ["und"])
@@ -66,9 +69,9 @@ def test_pruned_trees_name_odd_rows(spark):
 
 
 def test_a_tie_goes_to_the_first_of_many_languages(spark):
-    docs = frame(spark, [row for n in range(10) for row in numbered(["same"], n, lang=f"l{9 - n}")])
-    found = identify_languages(docs, train_language_models(docs))
-    assert set(rows_of(found, "lang_pred", "round(lang_score, 6)")) == {("l0", 0.1)}
+    docs = frame(spark, [row for n in range(1250) for row in numbered(["same"], n, lang=f"l{1249 - n}")])
+    found = identify_languages(docs.limit(3), train_language_models(docs))
+    assert set(rows_of(found, "lang_pred", "round(lang_score, 6)")) == {("l0", 0.0008)}
 
 
 def test_without_training_everything_is_undetermined(spark):
@@ -82,3 +85,9 @@ def test_query_is_accurate_on_held_out_documents(spark):
     rows = records(queries.document_languages(spark, data_dir("sf0.01")))
     assert {r["doc_id"]: r["held_out"] for r in rows} == {i: zlib.crc32(b"%d" % i) % 4 == 2 for i in truth}
     assert np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in rows if row["held_out"]]) > 0.97
+
+
+def test_query_learns_nothing_from_held_out_languages(spark, tmp_path):
+    rows = [row | {"lang": "leak"} if zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2 else row for row in TRAINING]
+    found = queries.document_languages(spark, write_tables(spark, tmp_path, rows, [], []))
+    assert set(rows_of(found, "lang_pred")) == {*LANGUAGES, "und"}

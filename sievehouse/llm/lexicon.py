@@ -3,10 +3,12 @@
 A word's automaton has one state per number of letters read and edits spent. The states for each
 number of edits are the bits of an integer, so a step along an edge of the trie is a few shifts.
 The walk leaves a branch as soon as no state is alive. Two swapped neighbours are one edit.
+Terms too long for 64 bits stay outside the trie, and meet the same automata on Python's integers.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 import numpy as np
@@ -14,14 +16,14 @@ import numpy as np
 from sievehouse.llm.words import bounds_of, ranges
 
 ANY_ENDING = "*"
-MAX_TERM_LETTERS = 32
+TRIE_LETTERS = 32
 MAX_EDITS = 2
 
 # The number of letters from which one edit, and two, are taken for a misspelling.
 _EDITS_FROM = (4, 8)
 
 # No term can tell apart words that agree in this many letters.
-_DECIDING_LETTERS = MAX_TERM_LETTERS + MAX_EDITS + 1
+_DECIDING_LETTERS = TRIE_LETTERS + MAX_EDITS + 1
 
 _PAIRS_PER_WALK = 1 << 20
 
@@ -36,12 +38,13 @@ class Lexicon:
     def __init__(self, terms: Iterable[str]) -> None:
         """A term is a whole word, or a stem such as ``idiot*`` that any ending may follow."""
         self.terms = list(terms)
-        spellings = [term.removesuffix(ANY_ENDING) for term in self.terms]
-        if not all(0 < len(spelling) <= MAX_TERM_LETTERS for spelling in spellings):
-            raise ValueError(f"a term has 1 to {MAX_TERM_LETTERS} letters")
+        spellings = {number: term.removesuffix(ANY_ENDING) for number, term in enumerate(self.terms)}
+        if not all(spellings.values()):
+            raise ValueError("a term has at least one letter")
+        self._long = {number: spellings.pop(number) for number in [*spellings] if len(spellings[number]) > TRIE_LETTERS}
 
         # Level by level and in order within a level, so that a node's children lie side by side.
-        paths = {"", *(spelling[: end + 1] for spelling in spellings for end in range(len(spelling)))}
+        paths = {"", *(spelling[: end + 1] for spelling in spellings.values() for end in range(len(spelling)))}
         nodes = {path: node for node, path in enumerate(sorted(paths, key=lambda path: (len(path), path)))}
         parents = np.array([nodes[path[:-1]] for path in nodes if path], np.int64)
         self._children = np.bincount(parents, minlength=len(nodes))
@@ -49,8 +52,8 @@ class Lexicon:
         last_letters = [ord(path[-1]) if path else 0 for path in nodes]
         self._alphabet, self._letter = np.unique(last_letters, return_inverse=True)
         self._word_at, self._stem_at = np.full((2, len(nodes)), -1)
-        for number, (term, spelling) in enumerate(zip(self.terms, spellings)):
-            (self._word_at if term == spelling else self._stem_at)[nodes[spelling]] = number
+        for number, spelling in spellings.items():
+            (self._word_at if self.terms[number] == spelling else self._stem_at)[nodes[spelling]] = number
 
     def search(self, words: Sequence[str], misspelt: np.ndarray) -> np.ndarray:
         """All matches as three rows: the word's number, the term's number and their edit distance.
@@ -62,7 +65,16 @@ class Lexicon:
         for first in range(0, len(words), step):
             some = np.array(words[first : first + step], f"<U{_DECIDING_LETTERS}")
             found += [match + [[first], [0], [0]] for match in self._walk(some, misspelt[first : first + step])]
-        return np.hstack(found)
+        return np.hstack([*found, np.array([*self._long_matches(words, misspelt)], np.int64).reshape(-1, 3).T])
+
+    def _long_matches(self, words: Sequence[str], misspelt: np.ndarray) -> Iterable[tuple[int, int, int]]:
+        shortest = min(map(len, self._long.values()), default=0) - MAX_EDITS
+        for place, word in enumerate(words if self._long else ()):
+            for number, spelling in self._long.items() if len(word) >= shortest else ():
+                budget = MAX_EDITS * int(misspelt[place])
+                edits = _edits(word[: len(spelling) + budget + 1], spelling, budget, self.terms[number] != spelling)
+                if edits <= budget:
+                    yield place, number, edits
 
     def _walk(self, words: np.ndarray, misspelt: np.ndarray) -> Iterable[np.ndarray]:
         lengths = np.strings.str_len(words)
@@ -96,6 +108,19 @@ class Lexicon:
         return places.reshape(len(words), -1)
 
 
+def _edits(word: str, term: str, budget: int, any_ending: bool) -> int:
+    """One word's distance from one term, or more than ``budget``."""
+    places, final = defaultdict(int), 1 << len(word)
+    for place, letter in enumerate(word):
+        places[letter] |= 2 << place
+    states, swaps = [(2 << edits) - 1 for edits in range(budget + 1)], [0] * budget
+    for letter in term:
+        states, swaps = _step(states, swaps, places[letter])
+        if not states[-1] & 2 * final - 1:
+            break
+    return sum(not state & (2 * final - 1 if any_ending else final) for state in states)
+
+
 def _taken(states: States, which: np.ndarray) -> States:
     return [state[which] for state in states]
 

@@ -2,7 +2,7 @@
 
 Words are matched against the lexicon with up to two edits, so "id1ot" and "stuipd" are caught,
 while a word that clean texts use is never taken for a misspelling. The words around a hit decide
-how much it counts: little if it is quoted or reported, and more if it is aimed at someone. A small
+how much it counts, by weights that are learned from the same labels (see ``hit_context``). A small
 logistic model turns the amount, the densest window and the share of abuse into a probability.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import string
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from itertools import islice, repeat
 
@@ -23,38 +23,29 @@ from pyspark.sql import functions as F
 
 from sievehouse.llm.batches import annotate
 from sievehouse.llm.columns import unused_names
-from sievehouse.llm.lexicon import ANY_ENDING, MAX_EDITS, MAX_TERM_LETTERS, Lexicon
-from sievehouse.llm.training import fit_logistic, labelled_sample, most_frequent, sigmoid
+from sievehouse.llm.hit_context import ContextScores, cues_of, learn_context_scores
+from sievehouse.llm.lexicon import ANY_ENDING, MAX_EDITS, Lexicon
+from sievehouse.llm.training import fit_logistic, labelled_sample, sigmoid
 from sievehouse.llm.words import Words, alphabet, bounds_of, owners, split_words, utf8
 from sievehouse.scratch import in_few_files, written
 
-# Words that address someone, and words that report or discuss speech, in English, German, French
-# and Spanish.
-ADDRESSING = "you your youre yourself ur bist dich dir dein deine tu toi vous eres tú usted".split()
-REPORTING = """
-called calling said says wrote quote quoted word words term slur insult nannte genannt sagte wort begriff
-appelé traité dit mot terme insulte llamó llamado dijo palabra término insulto
-""".split()
-
-CONTEXT_WORDS = 4
 DENSEST_WINDOW_WORDS = 100
 
-# What a hit's weight is multiplied by.
-QUOTED, REPORTED, AIMED = 0.2, 0.3, 2.0
-
 # These stand in for letters inside a word, and are punctuation at its ends.
 _MASKS = "*$@!#"
 _LETTERS = alphabet(
     bytes(byte for byte in range(128) if chr(byte) not in string.ascii_letters + string.digits + _MASKS),
     fold_case=True,
 )
-_QUOTATION_MARKS = "[“”„«»]"
+_DOUBLE_QUOTES, _SINGLE_QUOTES = "[“”„«»]", "[‘’‚‹›]"
 _OTHER_PUNCTUATION = "[¡¿\u00a0\u2000-\u200a\u2010-\u2029\u3000-\u3002]"
 
 _STEM_LETTERS = range(4, 10)
 _LEAST_PRECISION = 0.6
 _WEIGHT_KEPT_PER_EDIT = 0.8
-_REMEMBERED_WORDS = 600_000
+
+# A worker looks up so many words of up to so many bytes only once.
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 600_000, 128
 
 # A guess, which only decides how many tasks add up the counts.
 _WORDS_PER_TEXT = 300
@@ -65,21 +56,22 @@ _PRIOR = np.array([-4.0, 1.0, 1.0, 2.0])
 
 @dataclass(frozen=True)
 class AbuseDetector:
-    """``weights`` has a row per term of the lexicon and a column per number of edits."""
+    """``weights`` has a row per term of the lexicon and a column per number of edits.
+
+    ``ordinary_words`` are those of clean texts that would otherwise pass for misspelt terms.
+    """
 
     lexicon: Lexicon
     weights: np.ndarray
     ordinary_words: pa.Array
+    context: ContextScores = field(default_factory=ContextScores.assumed)
     _remembered: dict[bytes, float] = field(default_factory=dict, repr=False)
 
     def measure(self, texts: pa.Array) -> np.ndarray:
         """Per text, the weight of its hits in all, in its densest window, and per hundred words."""
-        texts = _with_plain_punctuation(texts)
-        words = split_words(texts, _LETTERS)
-        weights = self._word_weights(words)[words.ids]
-        hits = np.flatnonzero(weights)
+        words, hits, weights, cues = self._hits(texts)
         text = np.searchsorted(words.bounds, hits, side="right") - 1
-        weights = weights[hits] * _context_factors(texts, words, hits, text)
+        weights = weights * self.context.factors(cues)
 
         window_ends = np.searchsorted(hits, np.minimum(hits + DENSEST_WINDOW_WORDS, words.bounds[text + 1]))
         so_far = np.concatenate([[0], np.cumsum(weights)])
@@ -87,6 +79,18 @@ class AbuseDetector:
         np.maximum.at(densest, text, (so_far[window_ends] - so_far[:-1]).round(6))
         return np.stack([total, densest, 100 * total / np.maximum(np.diff(words.bounds), 20)], axis=1)
 
+    def cues(self, texts: pa.Array) -> pa.Array:
+        """Per text, the cues of each of its hits."""
+        words, hits, _, cues = self._hits(texts)
+        return pa.ListArray.from_arrays(np.searchsorted(hits, words.bounds), cues)
+
+    def _hits(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, pa.ListArray]:
+        texts = _with_plain_punctuation(texts)
+        words = split_words(texts, _LETTERS)
+        weights = self._word_weights(words)[words.ids]
+        hits = np.flatnonzero(weights)
+        return words, hits, weights[hits], cues_of(texts, words, hits, _plain)
+
     def _word_weights(self, words: Words) -> np.ndarray:
         """The weight of the best match of each word of a block's vocabulary."""
         spellings = words.spellings()
@@ -97,7 +101,7 @@ class AbuseDetector:
         word, term, edits = self.lexicon.search(plain, unusual)
         weights[new] = 0
         np.maximum.at(weights, new[word], self.weights[term, edits])
-        new = new[pc.binary_length(words.vocabulary).to_numpy()[new] <= 4 * MAX_TERM_LETTERS]
+        new = new[pc.binary_length(words.vocabulary).to_numpy()[new] <= _REMEMBERED_BYTES]
         room = _REMEMBERED_WORDS - len(self._remembered)
         self._remembered.update(islice(zip(spellings[new], weights[new].tolist()), room))
         return weights
@@ -118,19 +122,14 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    known_terms: Sequence[str] = (),
-    max_rows: int = 30_000,
-    max_terms: int = 2000,
-    max_ordinary_words: int = 200_000,
+    docs: DataFrame, labels: DataFrame, known_terms: Sequence[str] = (), max_rows: int = 30_000
 ) -> ToxicityModel:
     """Learn from at most ``max_rows`` of the documents whose ``toxic`` in ``labels`` is 1 or 0.
 
-    The lexicon is ``known_terms`` (lower case; ``idiot*`` allows any ending) and up to ``max_terms``
+    The lexicon is ``known_terms`` (lower case; ``idiot*`` allows any ending) and all the
     words and stems that toxic texts use far more often than chance explains. A term's misspellings
     lose their weight if the sample shows them in clean texts. Without labels only the known terms
-    count. The two other limits bound what is fetched and broadcast.
+    count. All that is fetched and broadcast comes from the sample, so ``max_rows`` is its only limit.
     """
     sample = labelled_sample(docs, labels, "toxic", max_rows)
     counts = in_few_files(_word_counts(sample), _WORDS_PER_TEXT * max_rows)
@@ -138,15 +137,13 @@ def train_toxicity_model(
     counts, uses = counted.rows, counted.measures
     chance = (uses["toxic"] + 1) / (uses["toxic"] + uses["clean"] + 2)
 
-    terms = _telling_terms(counts, chance, math.log(counted.count + 1), max_terms) | dict.fromkeys(known_terms, 1.0)
+    terms = _telling_terms(counts, chance, math.log(counted.count + 1)) | dict.fromkeys(known_terms, 1.0)
     lexicon = Lexicon(terms)
     is_ordinary = F.col("clean") > 1
-    ordinary = counts.where(is_ordinary).select("word", F.col("clean").alias("count"))
-    detector = AbuseDetector(
-        lexicon,
-        _match_weights(lexicon, terms, counts.where(~is_ordinary), chance),
-        most_frequent(ordinary, max_ordinary_words)["word"].combine_chunks(),
-    )
+    weights = _match_weights(lexicon, terms, counts.where(~is_ordinary), chance)
+    finder = AbuseDetector(lexicon, weights, _lookalikes(lexicon, counts.where(is_ordinary)))
+    cued = annotate(sample, "hits array<array<string>>", lambda texts: {"hits": finder.cues(texts)})
+    detector = replace(finder, context=learn_context_scores(cued))
 
     names = ["total", "densest", "share"]
     schema = ", ".join(f"{name} double" for name in names)
@@ -190,11 +187,11 @@ def _word_counts(sample: DataFrame) -> DataFrame:
             F.count_if(~F.col("label")).alias("clean"),
             F.bit_or("witness").alias("witnesses"),
         )
-        .where(F.length("word").between(1, MAX_TERM_LETTERS))
+        .where("word <> ''")
     )
 
 
-def _telling_terms(counts: DataFrame, chance: float, least_evidence: float, limit: int) -> dict[str, float]:
+def _telling_terms(counts: DataFrame, chance: float, least_evidence: float) -> dict[str, float]:
     """Words and stems with the share of their uses that is toxic, where ``chance`` is that of any word.
 
     The evidence is the log-likelihood ratio against chance, and must come from several texts.
@@ -216,7 +213,7 @@ def _telling_terms(counts: DataFrame, chance: float, least_evidence: float, limi
         .where((F.col("evidence") >= least_evidence) & (F.col("texts") > 1))
         .where(F.col("precision") >= chance + _LEAST_PRECISION * (1 - chance))
         .orderBy(F.desc("evidence"), "term")
-        .take(limit)
+        .collect()
     )
 
     # A stem adds only risk if one longer term accounts for nearly all of its uses.
@@ -250,26 +247,15 @@ def _match_weights(lexicon: Lexicon, terms: Mapping[str, float], unusual: DataFr
     return np.where(weights >= _LEAST_PRECISION / 2, weights, 0)
 
 
-def _context_factors(texts: pa.Array, words: Words, hits: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """How much each hit counts, by the quotation marks of its line and the words around it."""
-    data, bounds = utf8(texts)
-    marks, lines = np.flatnonzero(data == ord('"')), np.union1d(bounds, np.flatnonzero(data == ord("\n")))
-    starts = words.starts[hits]
-    line = np.searchsorted(lines, starts, side="right")
-    at_line, at_hit, at_end = np.searchsorted(marks, [lines[line - 1], starts, lines[line]])
-    quoted = ((at_hit - at_line) % 2 == 1) & (at_end > at_hit)
+def _lookalikes(lexicon: Lexicon, words: DataFrame) -> pa.Array:
+    """Those of the words that would pass for a misspelling of some term."""
 
-    around = hits[:, None] + np.arange(-CONTEXT_WORDS, CONTEXT_WORDS + 1)
-    around = np.clip(around, words.bounds[text, None], words.bounds[text + 1, None] - 1)
-    context = _plain(words.vocabulary.take(words.ids[around.ravel()]))
-
-    def near(cues: Sequence[str]) -> np.ndarray:
-        found = pc.is_in(context, pa.array(cues, context.type)).to_numpy(zero_copy_only=False)
-        return found.reshape(around.shape).any(axis=1)
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word, _, edits = lexicon.search(batch["word"].to_numpy(zero_copy_only=False), np.ones(len(batch), bool))
+            yield batch.take(np.unique(word[edits > 0]))
 
-    reported = near(REPORTING)
-    aimed = near(ADDRESSING) & ~quoted
-    return np.where(quoted, QUOTED, 1) * np.where(reported, REPORTED, 1) * np.where(aimed, AIMED, 1)
+    return words.select("word").mapInArrow(near, "word string").toArrow()["word"].combine_chunks()
 
 
 def _features(measures: np.ndarray) -> np.ndarray:
@@ -277,7 +263,7 @@ def _features(measures: np.ndarray) -> np.ndarray:
 
 
 def _with_plain_punctuation(texts: pa.Array) -> pa.Array:
-    texts = pc.replace_substring_regex(texts, _QUOTATION_MARKS, '"')
+    texts = pc.replace_substring_regex(pc.replace_substring_regex(texts, _DOUBLE_QUOTES, '"'), _SINGLE_QUOTES, "'")
     return pc.replace_substring_regex(texts, _OTHER_PUNCTUATION, " ")
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
 import zlib
 
 import numpy as np
@@ -13,7 +15,7 @@ from hypothesis import strategies as st
 from sievehouse.llm import queries
 from sievehouse.llm.lexicon import Lexicon, edits_allowed
 from sievehouse.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
-from tests.llm.corpora import frame, labels_of, numbered, odd_rows, prose, records, sample_table
+from tests.llm.corpora import frame, labels_of, numbered, odd_rows, prose, records, sample_table, write_tables
 from tests.support import data_dir, rows_of
 
 INSULTS = ("nincompoop", "dolt", "numpty")
@@ -37,8 +39,10 @@ def distances_to_prefixes(term: str, word: str) -> list[int]:
 @given(
     st.lists(st.builds(str.__add__, SPELLINGS, st.sampled_from(["", "*"])), max_size=8, unique=True),
     st.lists(st.tuples(st.text("abéz", max_size=11) | st.just("ab" * 40), st.booleans()), max_size=20),
+    st.sampled_from([0, 0, 14, 35]),
 )
-def test_the_automata_find_what_edit_distance_does(terms, words):
+def test_the_automata_find_what_edit_distance_does(terms, words, lead):
+    terms, words = ["ab" * lead + term for term in terms], [("ab" * lead + word, flag) for word, flag in words]
     expected = set()
     for w, (word, misspelt) in enumerate(words):
         for t, term in enumerate(terms):
@@ -70,6 +74,51 @@ def model(spark):
 
 def test_the_lexicon_is_learned_without_the_words_of_a_much_copied_text(model):
     assert sorted(model.detector.lexicon.terms) == sorted(INSULTS)
+    assert model.detector.ordinary_words.to_pylist() == ["bolt"]
+
+
+def plain_toxicity(model, text: str) -> float:
+    """Word by word, for a text whose only quotations are single words in double quotes."""
+    detector, context = model.detector, model.detector.context
+    found, counted = list(re.finditer(r"\w+", text.lower())), []
+    words = [match[0] for match in found]
+    for place, word in enumerate(words):
+        weight = 0.0
+        for term, weights in zip(detector.lexicon.terms, detector.weights):
+            edits = distances_to_prefixes(term, word)[-1]
+            if edits <= edits_allowed(min(len(word), len(term))) * (word != "bolt"):
+                weight = max(weight, weights[edits])
+        cues = words[max(0, place - 4) : place] + words[place + 1 : place + 5]
+        cues += ["in double quotes"] * text[: found[place].start()].endswith('"')
+        margin = context.plain + sum(context.weights.get(cue, 0) for cue in cues)
+        counted.append(weight * (1 + math.exp(-context.plain)) / (1 + math.exp(-margin)))
+    densest = max((sum(counted[first : first + 100]) for first in range(len(words))), default=0)
+    measures = (math.e - 1, sum(counted), densest, 100 * sum(counted) / max(len(words), 20))
+    return 1 / (1 + math.exp(-sum(c * math.log1p(m) for c, m in zip(model.coefficients, measures))))
+
+
+def test_scores_are_those_of_a_plain_computation(spark, model):
+    draw = random.Random(4)
+    words = [*INSULTS, "Nummpty", "bolt", '"dolt"', "you", "said", *["kato"] * 20]
+    texts = [" ".join(draw.choices(words, k=size)) for size in (0, 1, 3, 5, 8, 13, 30, 150, 400)]
+    _, scores = zip(*rows_of(score_toxicity(frame(spark, numbered(texts)), model), "doc_id", "toxicity"))
+    assert scores == pytest.approx([plain_toxicity(model, text) for text in texts], rel=1e-5)
+
+
+def test_labels_teach_which_contexts_excuse_a_word_and_a_term_may_have_any_length(spark):
+    long_insult = "supercalifragilisticexpialidociousnincompoop"
+    uses = {"a dolt": 1, "he said dolt": 1, "mark my words, dolt": 1, long_insult: 1, "glossary entry: dolt": 0, "": 0}
+    labelled = [(with_words(n, *[use] * 3), toxic) for n, (use, toxic) in enumerate([*uses.items()] * 25)]
+    labelled += [(with_words(1000 + n, "a he said", "mark my words"), 0) for n in range(300)]
+    labels = labels_of(spark, "toxic", enumerate(toxic for _, toxic in labelled))
+    model = train_toxicity_model(frame(spark, numbered(text for text, _ in labelled)), labels)
+    assert long_insult in model.detector.lexicon.terms
+
+    quoted = {"\n> what a dolt\n": 0, "'he's a dolt'": 0, "‘dolt’": 0, "`dolt`": 0, "it's a dolt, isn't it": 1}
+    cases = uses | quoted | {long_insult.replace("x", "ks"): 1}
+    docs = frame(spark, numbered(with_words(5000, *[use] * 3) for use in cases))
+    _, verdicts = zip(*rows_of(score_toxicity(docs, model), "doc_id", "int(toxicity >= 0.5)"))
+    assert dict(zip(cases, verdicts)) == cases
 
 
 def test_misspelt_abuse_is_caught_and_quotation_is_not(spark, model):
@@ -120,3 +169,10 @@ def test_query_is_accurate_on_held_out_labels(spark):
         for label in (0, 1)
     ]
     assert flagged[0] < 0.01 and flagged[1] > 0.85
+
+
+def test_query_learns_nothing_from_held_out_labels(spark, tmp_path):
+    held_out = [zlib.crc32(b"%d" % n) % 5 == 0 for n in range(150)]
+    rows = numbered(with_words(n, *["numpty"] * 3 * hidden) for n, hidden in enumerate(held_out))
+    labels = [{"doc_id": n, "toxic": int(hidden)} for n, hidden in enumerate(held_out)]
+    assert set(rows_of(queries.toxicity_scores(spark, write_tables(spark, tmp_path, rows, labels, [])), "abuse")) == {0}

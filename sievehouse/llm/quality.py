@@ -13,10 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
+from sievehouse.functions.sql import among
 from sievehouse.llm.batches import annotate, blocks
 from sievehouse.llm.training import fit_logistic, labelled_sample, sigmoid
 from sievehouse.llm.words import Words, as_bytes, bounds_of, covered, owners, split_words, sums, utf8
@@ -64,14 +65,16 @@ def train_quality_model(
     """Fit on a sample of the documents whose ``quality`` in ``labels`` is 1 (good) or 0.
 
     The sample has at most ``max_rows`` whole texts and ``max_bytes`` in all, and is fitted in one
-    process. Each row is also scored by a model that has not seen it, and Platt scaling on those
-    scores calibrates the probabilities. Without labels, every text gets one half.
+    process. Texts of any length are taken in a random order, each if it still fits. Each row is also
+    scored by a model that has not seen it, and Platt scaling on those scores calibrates the
+    probabilities. Without labels, every text gets one half.
     """
-    sample = labelled_sample(docs, labels, "quality", max_rows).withColumn("size", F.octet_length("text") + 1)
-    sample = sample.where(F.col("size") <= max_bytes / 10)
-    fits = F.sum("size").over(Window.orderBy("draw")) <= max_bytes
-    last_draw = sample.select(F.when(fits, F.col("draw")).alias("draw")).agg(F.max("draw")).first()[0]
-    rows = sample.where(F.col("draw") <= F.lit(last_draw)).toArrow().sort_by("draw")
+    sample, taken, room = labelled_sample(docs, labels, "quality", max_rows), [], max_bytes
+    for draw, size in sorted(sample.select("draw", F.octet_length("text") + 1).collect()):
+        if size <= room:
+            taken.append(draw)
+            room -= size
+    rows = sample.where(among("draw", taken)).toArrow().sort_by("draw")
     good = rows["label"].to_numpy().astype(np.float64)
     features = [row for texts in blocks(rows["text"].combine_chunks()) for row in _sparse_rows(texts)]
 

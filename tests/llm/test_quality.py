@@ -1,13 +1,15 @@
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
 import numpy as np
 import pytest
+from xxhash import xxh32_intdigest
 
 from sievehouse.llm import queries, queries_sql
-from sievehouse.llm.quality import judge_quality, train_quality_model
+from sievehouse.llm.quality import QualityModel, judge_quality, train_quality_model
 from tests.llm.corpora import frame, labels_of, numbered, odd_rows, prose, records, sample_table, words_of
 from tests.support import assert_matches_sql, data_dir, rows_of
 
@@ -55,6 +57,35 @@ def test_probabilities_are_calibrated_to_noisy_labels(spark):
     assert np.mean([chance for _, chance, _ in unseen[1::2]]) == pytest.approx(0.2, abs=0.06)
 
 
+def plain_probability(model: QualityModel, text: str) -> float:
+    """Each kind of n-gram adds the mean weight of its own. Those at the start of a text are shorter."""
+    margin = model.bias
+    words = [xxh32_intdigest(word.encode()) for word in words_of(text)]
+    for symbols, length in [(words, 1), (words, 2), *(([*map(ord, text)], length) for length in (2, 3, 4))]:
+        for end in range(1, len(symbols) + 1):
+            state = max(0, length - end)
+            for symbol in symbols[max(0, end - length) : end]:
+                hashed = (state + symbol) * 0x9E3779B1 % 2**32
+                state = hashed * 0x01000193
+            margin += float(model.weights[hashed >> 12]) / len(symbols)
+    return 1 / (1 + math.exp(-margin))
+
+
+def test_probabilities_are_those_of_a_plain_computation(spark):
+    model = QualityModel(np.random.default_rng(0).normal(size=1 << 20).astype(np.float32), 0.3)
+    texts = ["", "x", "É 😀", prose(1, 50), " ", shouting(2)]
+    _, chances = zip(*rows_of(judge_quality(frame(spark, numbered(texts)), model), "doc_id", "quality"))
+    assert chances == pytest.approx([plain_probability(model, text) for text in texts], rel=1e-5)
+
+
+def test_long_labelled_texts_teach_as_long_as_they_fit_the_sample(spark):
+    rows = numbered([*(prose(n, 30) if n < 30 else prose(n, 2000).upper() for n in range(36)), "x" * 200_000])
+    labels = labels_of(spark, "quality", [(n, int(n < 30)) for n in range(37)])
+    model = train_quality_model(frame(spark, rows), labels, max_bytes=100_000)
+    unseen = frame(spark, numbered([prose(50, 60), prose(51, 60).upper()]))
+    assert rows_of(judge_quality(unseen, model), "doc_id", "kept") == [(0, True), (1, False)]
+
+
 def test_query_has_exact_measures_and_agrees_with_held_out_labels(spark):
     folder = data_dir("sf0.01")
     result = queries.quality_verdicts(spark, folder)

@@ -12,7 +12,8 @@ from sievehouse.llm.ordering import Order, bucket_count, shuffled_within_source
 def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add ``shard`` and ``slot``, the row's place in its shard; both count from 0 without gaps.
 
-    Each source is shuffled, and the row of rank r among n gets the fraction (r + 1/2) / n. Sorting
+    Each source is shuffled, and the row of rank r among n gets the fraction (r + u) / n, where u is
+    drawn once per source from 0 to 1, so that small sources do not all meet in the middle. Sorting
     by fraction interleaves the sources in proportion, and that order is cut into runs whose row
     counts are at most one apart. So any stretch of any shard matches the mixture.
 
@@ -29,7 +30,8 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     ids = docs.select("doc_id", "source")
     by_id = shuffled_within_source(seed, buckets)
     source_offsets = by_id.offsets(ids, one)
-    fraction = (F.col(rank) + 0.5) / F.col(size)
+    start = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "source"), 32) / 2**32
+    fraction = (F.col(rank) + start) / F.col(size)
     interleaved = Order(F.lit(0), F.floor(fraction * buckets), buckets, [fraction, F.col("source")])
     offsets = interleaved.offsets(by_id.accumulate(ids, one, source_offsets, rank, size), one)
 

@@ -1,12 +1,15 @@
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from xxhash import xxh64_intdigest
 
 from sievehouse.llm import queries
+from sievehouse.llm.ordering import MIN_BUCKETS
 from sievehouse.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import frame, numbered, odd_rows, records, sample_table
 from tests.support import data_dir, rows_of
@@ -17,6 +20,18 @@ ROWS = [
 ]
 
 
+def plain_order(rows: list[dict]) -> list[int]:
+    """The ids by their fractional rank in their shuffled source, for the seed 0."""
+    seed, fractions = xxh64_intdigest(bytes(4), 42), {}
+    for source in {row["source"] for row in rows}:
+        ids = (row["doc_id"] for row in rows if row["source"] == source)
+        draws = {doc_id: xxh64_intdigest(doc_id.to_bytes(8, "little"), seed) for doc_id in ids}
+        start = ((seed if source is None else xxh64_intdigest(source.encode(), seed)) >> 32) / 2**32
+        shuffled = sorted(draws, key=lambda doc_id: (draws[doc_id] % MIN_BUCKETS, draws[doc_id] ^ 2**63))
+        fractions |= {doc_id: (rank + start) / len(draws) for rank, doc_id in enumerate(shuffled)}
+    return sorted(fractions, key=fractions.get)
+
+
 def assert_even_and_gapless(rows: list[dict], shards: int) -> None:
     slots = [sorted(row["slot"] for row in rows if row["shard"] == shard) for shard in range(shards)]
     assert all(each == list(range(len(each))) for each in slots)
@@ -30,8 +45,10 @@ def test_every_stretch_of_every_shard_matches_the_mixture(spark, tmp_path):
     assert rows == sorted(rows, key=lambda row: (row["shard"], row["slot"]))
     assert sorted(row["doc_id"] for row in rows) == [row["doc_id"] for row in ROWS]
     assert_even_and_gapless(rows, 7)
-    by_fraction = sorted(((rank + 0.5) / size, source or "") for source, size in SIZES.items() for rank in range(size))
-    assert [row["source"] or "" for row in rows] == [source for _, source in by_fraction]
+    assert [row["doc_id"] for row in rows] == plain_order(ROWS)
+    for first in range(0, len(rows), 90):
+        stretch = Counter(row["source"] for row in rows[first : first + 90])
+        assert all(abs(stretch[source] - size / 20) <= 2 for source, size in SIZES.items())
     hot = [row["doc_id"] for row in rows if row["source"] == "hot"]
     assert 0.4 < sum(a < b for a, b in zip(hot, hot[1:])) / len(hot) < 0.6
 
@@ -45,6 +62,13 @@ def test_the_seed_decides_and_the_layout_does_not(spark):
     assert first != places(frame(spark, ROWS), 2)
 
 
+def test_sources_of_one_document_are_spread_over_tasks_and_shards(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    docs = spark.range(8000).selectExpr("id AS doc_id", "'' AS text", "IF(id < 4000, string(id), 'large') AS source")
+    singles = rows_of(assign_shards(docs, 8).where("doc_id < 4000"), "spark_partition_id()", "shard")
+    assert all(max(Counter(places).values()) < 800 for places in zip(*singles))
+
+
 def test_odd_rows_each_get_a_slot(spark):
     docs = frame(spark, odd_rows())
     sharded = assign_shards(docs, 20)
@@ -63,6 +87,8 @@ def test_no_rows_and_no_shards(spark):
 
 def test_query_places_every_document(spark):
     rows = records(queries.interleaved_shards(spark, data_dir("sf0.001")))
-    sizes = {doc["doc_id"]: len(doc["text"].encode()) + 1 for doc in sample_table("documents", "sf0.001")}
-    assert {row["doc_id"]: row["size"] for row in rows} == sizes
+    texts = {doc["doc_id"]: doc["text"].encode() for doc in sample_table("documents", "sf0.001")}
+    assert {row["doc_id"]: (row["size"], row["text_crc32"], row["law"], row["grown_shard"]) for row in rows} == {
+        doc_id: (len(text) + 1, zlib.crc32(text), "rows", None) for doc_id, text in texts.items()
+    }
     assert_even_and_gapless(rows, 8)

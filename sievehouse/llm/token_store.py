@@ -57,12 +57,13 @@ class TokenStore:
     def write_in_order(self, docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> None:
         """As ``write``, but keep the order that the rows have, such as that of a mix. Nothing is shuffled.
 
-        A table that is read from a folder goes by file name and then by place in the file, however
-        Spark deals its parts out to tasks. Any other goes by partition.
+        A table that is read from a folder goes by part number, file name and place in the file,
+        however Spark deals its parts out to tasks. Any other goes by partition.
         """
         rows = _ids_and_texts(docs)
         name = F.regexp_replace(F.substring_index(F.input_file_name(), "/", -1), r"[^\w.-]", "_")
-        split = F.format_string("%s-%015d-", name, F.input_file_block_start())
+        part = F.lpad(F.regexp_extract(name, r"^part-(\d+)", 1), 10, "0")
+        split = F.format_string("%s-%s-%015d-", part, name, F.input_file_block_start())
         try:
             rows = rows.withColumn("stretch", F.when(F.input_file_block_start() >= 0, split).otherwise(""))
         except AnalysisException:

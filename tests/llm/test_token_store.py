@@ -106,8 +106,9 @@ def test_a_stored_order_is_kept_however_the_files_are_dealt_out(spark, tmp_path,
     rows = [{"doc_id": 37 * n % 50, "text": prose(n, 5 * n) or None} for n in range(70)]
     (tmp_path / "mix").mkdir()
     # Spark reads the largest file first, and here that is the last one.
-    for number, some in enumerate(batched(rows, 10)):
-        pq.write_table(pa.Table.from_pylist(list(some)), tmp_path / "mix" / f"part {number}.parquet", row_group_size=3)
+    for number, some in enumerate(batched(rows, 10), 99_997):
+        file = tmp_path / "mix" / f"part-{number} of a mix.parquet"
+        pq.write_table(pa.Table.from_pylist(list(some)), file, row_group_size=3)
     store = TokenStore(spark, str(tmp_path / "store"))
     store.write_in_order(spark.read.parquet(str(tmp_path / "mix")), BYTE_LEVEL)
     found = [(row["doc_id"], row["token_ids"]) for row in records(store.read().orderBy("start"))]

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 import string
+from collections import Counter
+from itertools import pairwise
 
 import pytest
 
 from sievehouse.frames import local_frame
 from sievehouse.llm import queries
-from sievehouse.llm.secret_scan import bootstrap_samples, find_secrets, train_secret_model
-from tests.llm.corpora import frame, numbered, odd_rows, records, sample_table
-from tests.support import data_dir
+from sievehouse.llm.secret_scan import CODE_WORDS, bootstrap_samples, find_secrets, train_secret_model
+from tests.llm.corpora import frame, numbered, odd_rows, prose, records, sample_table, write_tables
+from tests.support import data_dir, rows_of
 
 ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
@@ -67,6 +70,34 @@ def test_chains_tell_unseen_keys_from_identifiers(spark, model):
     assert [name for name, each in zip(names, found[len(keys) :]) if each] == []
 
 
+def plain_likelihood(examples: list[str], token: str) -> float:
+    """In bits, under a smoothed first-order chain that spreads a twentieth of each step over its 67 states."""
+    steps = Counter(step for example in examples for step in pairwise(" " + example))
+    starts = Counter(first for first, _ in steps.elements())
+    chances = ((steps[first, then] + 0.1) / (starts[first] + 6.7) for first, then in pairwise(" " + token))
+    return sum(math.log2(0.95 * chance + 0.05 / 67) for chance in chances)
+
+
+def test_the_likelihood_ratio_is_that_of_two_plain_chains(spark):
+    draw = random.Random(1)
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits + "+/", k=30)) for _ in range(200)]
+    names = ["_".join(draw.sample(CODE_WORDS, 3)) for _ in range(200)]
+    rows = [{"token": token, "is_secret": token in keys} for token in keys[3:] + names[3:]]
+    model = train_secret_model(local_frame(spark, rows, "token string, is_secret boolean"))
+    unseen = local_frame(spark, ({"token": token} for token in [*keys[:3], *names[:3], "-"]), "token string")
+    for token, bits in rows_of(unseen.withColumn("bits", model.bits(unseen.token))):
+        ratio = plain_likelihood(keys[3:], token) - plain_likelihood(names[3:], token)
+        assert bits == pytest.approx(ratio, abs=0.005 * len(token))
+
+
+def test_the_query_adds_a_key_of_no_known_shape(spark, tmp_path):
+    rows = numbered([*(prose(seed, 200) for seed in range(30)), "use Zq8Xv2Lk9Pw4Rj7Ty1Bn6Md3 there"])
+    found = queries.secret_scan(spark, write_tables(spark, tmp_path, rows, [], []))
+    assert rows_of(found.where("spans <> ''"), "doc_id", "spans", "n_assign + n_access + n_hex") == [
+        (30, "random:4:28", 0)
+    ]
+
+
 def test_a_key_inside_a_known_shape_is_listed_once(spark, model):
     (row,) = records(find_secrets(frame(spark, numbered(["token=Zq8Xv2Lk9Pw4Rj7Ty1Bn6Md3"])), model))
     assert spans(row, "assign", "random") == [("assign", 6, 30)]

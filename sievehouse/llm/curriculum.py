@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from sievehouse.frames import configuration_rows, local_frame
 from sievehouse.llm.batches import annotate
 from sievehouse.llm.columns import let, unused_names
-from sievehouse.llm.ordering import bucket_count, shuffled_within_source
+from sievehouse.llm.ordering import Order, bucket_count, shuffled_within_source
 from sievehouse.llm.words import count_words
+from sievehouse.scratch import in_few_files, written
 
 Source = str | None
 
@@ -73,7 +74,12 @@ def capped_shares(
 
 
 def plan_mix(
-    docs: DataFrame, curriculum: Curriculum, budget: float | None = None, max_epochs: int = 3, seed: int = 0
+    docs: DataFrame,
+    curriculum: Curriculum,
+    budget: float | None = None,
+    max_epochs: int = 3,
+    seed: int = 0,
+    keep_text: bool = True,
 ) -> DataFrame:
     """Add ``size`` in words, the source's ``source_size`` and ``target``, and ``positions``.
 
@@ -85,9 +91,14 @@ def plan_mix(
     Null is a source like any other. One without words, or without weight in the curriculum, has the
     target 0 and gives nothing. Repeated rows count as separate documents. The result depends on
     the rows and the seed, not on how the rows are stored.
+
+    Without ``keep_text``, the texts are read once and never shuffled, and the result lacks them.
     """
     tie, before, total, name, plan = unused_names(docs, "tie", "before", "total", "name", "plan")
     sized = annotate(docs, "size bigint", lambda texts: {"size": count_words(texts)})
+    sized = sized.withColumn(tie, F.xxhash64("text"))
+    if not keep_text:
+        sized = written(sized.drop("text")).rows
     order = shuffled_within_source(seed, bucket_count(docs.count()), ties=[F.col(tie)])
     offsets = order.offsets(sized, F.col("size"))
 
@@ -115,7 +126,7 @@ def plan_mix(
         lambda word: _position(word, F.col(plan).own, F.col(plan).overall, curriculum.times),
     )
     return (
-        order.accumulate(sized.withColumn(tie, F.xxhash64("text")), F.col("size"), offsets, before, total)
+        order.accumulate(sized, F.col("size"), offsets, before, total)
         .join(F.broadcast(plans), F.col("source").eqNullSafe(F.col(name)), "left")
         .withColumns({"source_size": F.col(total), "target": target, "positions": positions})
         .drop(tie, before, total, name, plan)
@@ -128,6 +139,22 @@ def in_training_order(planned: DataFrame) -> DataFrame:
     return taken.orderBy("position", "source", "doc_id")
 
 
+def by_first_use(planned: DataFrame) -> DataFrame:
+    """A plan without texts, range-sorted by ``first_position`` and numbered from 0 in ``training_rank``.
+
+    Documents that the mix never takes come last, with null in both.
+    """
+    (total,), position = unused_names(planned, "total"), F.col("first_position")
+    placed = written(planned.withColumn("first_position", F.array_min("positions")), last="max(first_position)")
+    buckets, taken = bucket_count(placed.count), position.isNotNull().cast("int")
+    stretch = F.floor(position * buckets / ((placed.measures["last"] or 0) + 1))
+    within = [position.asc_nulls_last(), F.col("source"), F.col("doc_id")]
+    order = Order(F.lit(0), F.coalesce(stretch, F.pmod(F.xxhash64("doc_id"), F.lit(buckets))), buckets, within)
+    ranked = order.accumulate(placed.rows, taken, order.offsets(placed.rows, taken), "training_rank", total)
+    ranked = ranked.withColumn("training_rank", F.when(position.isNotNull(), F.col("training_rank")))
+    return in_few_files(ranked.drop(total).orderBy(*within), placed.count)
+
+
 def _position(word: Column, own: Column, overall: Column, times: Sequence[float]) -> Column:
     """The overall demand at the moment when a source's own demand reaches ``word``.
 

@@ -16,15 +16,16 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sievehouse.frames import union_all
 from sievehouse.llm.batches import annotate, blocks, map_batches, shared
 from sievehouse.llm.columns import unused_names, whole_text
-from sievehouse.llm.ordering import Order, bucket_count
+from sievehouse.llm.ordering import fetch_in_parts
 from sievehouse.llm.suffix_array import BREAK, SuffixArray, match_lengths
-from sievehouse.llm.words import alphabet, covered, owners, ranges, split_words
+from sievehouse.llm.words import alphabet, bounds_of, covered, owners, ranges, split_words
 from sievehouse.operators.joins import lookup
 from sievehouse.scratch import written
 
@@ -35,7 +36,7 @@ BENCHMARK_PART_BYTES = 16 * 1024 * 1024
 
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 _LETTERS = alphabet(bytes(byte for byte in range(128) if byte not in _ALPHANUMERIC), fold_case=True)
-_OVERLAPS = "array<struct<start: bigint, end: bigint, item_id: string>>"
+_OVERLAPS = "array<struct<start: bigint, end: bigint, passage: string>>"
 _MATCH = "struct<length: bigint, start: bigint>"
 
 
@@ -43,9 +44,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     """Add ``n_words``, the ``overlaps`` with a benchmark of ``item_id`` and ``text``, and ``n_hit``.
 
     A window is ``window`` words in a row of an item, or all words of a shorter item. An overlap is a
-    longest stretch from ``start`` up to ``end`` that occurrences of one item's windows cover, and
-    ``n_hit`` counts the words inside any. Items without words match nothing. Rows of the benchmark
-    with the same id, or with none, are each searched for under that id, given as text.
+    longest stretch from ``start`` up to ``end`` of windows that the same items hold, and ``n_hit``
+    counts the words inside any. Its ``passage`` is the first of those windows, and stands for all the
+    items, so a template that thousands share is listed once; ``matched_items`` names them. Items
+    without words match nothing. Rows with the same id, or with none, are each searched for.
 
     ``longest_match`` is the ``length`` and ``start`` of the longest verbatim run of an item that holds
     a window. Of equally long runs it is the last, and without an overlap it is null.
@@ -68,6 +70,34 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     return found.withColumn("n_hit", _words_covered(F.col("overlaps")))
 
 
+def passages(benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """Each distinct window of a benchmark as a ``passage``, with the ``item_ids`` that hold it, as text."""
+
+    def windows(texts: pa.Array) -> dict:
+        words = split_words(texts, _LETTERS)
+        widths = np.minimum(np.diff(words.bounds), window)
+        counts = np.where(widths, np.diff(words.bounds) - widths + 1, 0)
+        spelt = _spelt(words.vocabulary, words.ids, ranges(words.bounds[:-1], counts), widths.repeat(counts))
+        return {"windows": pa.ListArray.from_arrays(bounds_of(counts), spelt)}
+
+    listed = annotate(benchmark.select(F.col("item_id").cast("string"), "text"), "windows array<string>", windows)
+    by_passage = listed.select("item_id", F.explode("windows").alias("passage")).groupBy("passage")
+    return by_passage.agg(F.collect_set("item_id").alias("item_ids"))
+
+
+def passage_set() -> Column:
+    """A key that is equal for rows whose ``overlaps`` have the same passages."""
+    return F.sha2(F.array_join(F.sort_array(F.array_distinct("overlaps.passage")), "\n"), 256).alias("passage_set")
+
+
+def matched_items(found: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The sorted ``item_ids`` behind each ``passage_set`` of rows with overlaps, resolved once per set."""
+    sets = found.where(F.size("overlaps") > 0).select(passage_set(), "overlaps")
+    members = sets.select("passage_set", F.explode("overlaps.passage").alias("passage")).distinct()
+    items = lookup(members, passages(benchmark, window), ["passage"], "inner").withColumn("id", F.explode("item_ids"))
+    return items.groupBy("passage_set").agg(F.sort_array(F.collect_set("id")).alias("item_ids"))
+
+
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows, unchanged, in whose text no window of the benchmark occurs. Texts without words stay."""
     (row,) = unused_names(docs, "row")
@@ -109,17 +139,7 @@ def _parts(benchmark: DataFrame, window: int) -> Iterator[_Benchmark]:
     if window < 1:
         raise ValueError("a window has at least one word")
     items = benchmark.select(F.col("item_id").cast("string"), whole_text())
-    size = F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1
-    count, total = items.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
-    if total <= BENCHMARK_PART_BYTES:
-        yield _Benchmark(items.toArrow(), window)
-        return
-    draw, buckets = F.xxhash64("item_id", "text"), bucket_count(count)
-    order = Order(F.lit(0), F.pmod(draw, F.lit(buckets)), buckets, [draw])
-    placed = written(order.accumulate(items, size, order.offsets(items, size), "before", "total")).rows
-    for first in range(0, total, BENCHMARK_PART_BYTES):
-        part = placed.where(F.col("before").between(first, first + BENCHMARK_PART_BYTES - 1))
-        yield _Benchmark(part.toArrow(), window)
+    return (_Benchmark(part, window) for part in fetch_in_parts(items, BENCHMARK_PART_BYTES))
 
 
 def _words_covered(overlaps: Column) -> Column:
@@ -159,26 +179,32 @@ class _Benchmark:
 
     def overlaps(self, texts: pa.Array) -> dict:
         shard, index, places = self._index(texts)
-        found = [np.zeros((3, 0), np.int64)]
+        found, hit_items, sets = [np.zeros((3, 0), np.int64)], [np.zeros(0, np.int64)], {}
         for length, starts, low, high in index.narrow(self._items.ids):
             items, _ = self._items.locate(starts)
             whole = np.minimum(self._items.lengths[items], self._window) == length
-            # A window that an item repeats has one range, which is listed once.
-            items, low, high = np.unique(np.stack([items, low, high])[:, whole], axis=1)
-            at = places[index.suffixes[ranges(low, high - low)]]
-            found.append(np.stack([np.repeat(items, high - low), at, at + length]))
+            # Equal windows have one range of suffixes, which is listed once for all the items that hold them.
+            low, high, items = np.unique(np.stack([low, high, items])[:, whole], axis=1)
+            low, firsts, holder_counts = np.unique(low, return_index=True, return_counts=True)
+            holders, occurrences = items[firsts], high[firsts] - low
+            for shared_window in np.flatnonzero(holder_counts > 1):
+                own = items[firsts[shared_window] :][: holder_counts[shared_window]]
+                holders[shared_window] = sets.setdefault(own.tobytes(), -1 - len(sets))
+            at = places[index.suffixes[ranges(low, occurrences)]]
+            found.append(np.stack([np.repeat(holders, occurrences), at, at + length]))
+            hit_items.append(items)
             if length == self._window:
                 break
         hits = np.hstack(found)
-        items, starts, ends = _merged(*hits)
+        widths, starts, ends = _merged(*hits)
         docs, within = shard.locate(starts)
-        spans = [within, within + ends - starts, self._item_ids.take(items)]
-        spans = pa.StructArray.from_arrays(spans, ["start", "end", "item_id"])
+        spans = [within, within + ends - starts, _spelt(self._vocabulary, shard.ids, starts, widths)]
+        spans = pa.StructArray.from_arrays(spans, ["start", "end", "passage"])
         bounds = np.searchsorted(docs, np.arange(len(texts) + 1))
         return {
             "n_words": shard.lengths,
             "overlaps": pa.ListArray.from_arrays(bounds, spans),
-            "longest_match": self._longest_per_text(shard, *hits),
+            "longest_match": self._longest_per_text(shard, np.concatenate(hit_items), *hits[1:]),
         }
 
     def longest(self, texts: pa.Array, doc_ids: pa.Array) -> pa.RecordBatch:
@@ -228,10 +254,16 @@ def _runs_of(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ids[places], places
 
 
-def _merged(items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Join each item's equally long windows where they touch. Returns the stretches by start."""
-    items, starts, ends = np.stack([items, starts, ends])[:, np.lexsort((starts, items))]
-    opens = np.ones(len(items) + 1, bool)
-    opens[1:-1] = (items[1:] != items[:-1]) | (starts[1:] > ends[:-1])
-    stretches = np.stack([items[opens[:-1]], starts[opens[:-1]], ends[opens[1:]]])
+def _spelt(vocabulary: pa.Array, ids: np.ndarray, starts: np.ndarray, widths: np.ndarray) -> pa.Array:
+    """Runs of word ids as text."""
+    words = vocabulary.take(ids[ranges(starts, widths)]).cast(pa.string())
+    return pc.binary_join(pa.ListArray.from_arrays(bounds_of(widths), words), " ")
+
+
+def _merged(holders: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Join the windows of the same holders where they touch. Returns the windows' width and the stretches, by start."""
+    holders, starts, ends = np.stack([holders, starts, ends])[:, np.lexsort((starts, holders))]
+    opens = np.ones(len(holders) + 1, bool)
+    opens[1:-1] = (holders[1:] != holders[:-1]) | (starts[1:] > ends[:-1])
+    stretches = np.stack([(ends - starts)[opens[:-1]], starts[opens[:-1]], ends[opens[1:]]])
     return stretches[:, np.lexsort((stretches[2], stretches[1]))]

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sievehouse.llm.columns import fold, whole_text
-from sievehouse.llm.curriculum import Curriculum, plan_mix, source_names
-from sievehouse.llm.decontamination import find_overlaps
+from sievehouse.llm.curriculum import Curriculum, by_first_use, plan_mix, source_names
+from sievehouse.llm.decontamination import find_overlaps, matched_items, passage_set
 from sievehouse.llm.language_id import identify_languages, train_language_models
 from sievehouse.llm.lexical_search import Bm25, search
 from sievehouse.llm.lm_scoring import score_texts, train_language_model
@@ -25,7 +25,8 @@ from sievehouse.llm.simhash import near_duplicate_groups
 from sievehouse.llm.substring_dedup import remove_repeats
 from sievehouse.llm.token_store import TokenStore
 from sievehouse.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
-from sievehouse.scratch import in_few_files
+from sievehouse.operators.joins import lookup
+from sievehouse.scratch import in_few_files, written
 from sievehouse.session import scratch_path
 
 SHARDS = 8
@@ -84,7 +85,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, learned from the ``lang`` of three quarters of them."""
     docs = table(spark, data_dir, "documents").withColumn("held_out", _held_out(4, 2))
-    named = identify_languages(docs, train_language_models(docs.where("NOT held_out")))
+    models = train_language_models(docs.where("NOT held_out"))
+    named = identify_languages(docs.select("doc_id", "held_out", "text"), models, keep_text=False)
     return named.selectExpr("doc_id", "held_out", "lang_pred", "lang_score AS score", "lang_bits AS code_bits")
 
 
@@ -109,15 +111,11 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the training mix takes from each document, and when it first does."""
-    docs = table(spark, data_dir, "documents")
-    return in_few_files(planned_mix(docs), docs.count()).selectExpr(
-        "doc_id",
-        "size",
-        "source_size",
-        "target",
-        "size * size(positions) AS taken",
-        "array_min(positions) AS first_position",
+    """How many words the training mix takes from each document, in the order in which it first does."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    ordered = by_first_use(in_few_files(planned_mix(docs, keep_text=False), docs.count()))
+    return ordered.selectExpr(
+        "doc_id", "size", "source_size", "target", "size * size(positions) AS taken", "first_position", "training_rank"
     )
 
 
@@ -134,13 +132,16 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words come from the benchmark, from which items, and its longest such run."""
     docs, benchmark = (table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    items = F.sort_array(F.array_distinct(F.array_compact("overlaps.item_id")))
-    return find_overlaps(docs, benchmark, BENCHMARK_WINDOW).select(
+    found = written(find_overlaps(docs.select("doc_id", "text"), benchmark, BENCHMARK_WINDOW).drop("text"))
+    items = matched_items(found.rows, benchmark, BENCHMARK_WINDOW).selectExpr(
+        "passage_set", "size(item_ids) AS n_items", "sha2(array_join(item_ids, ','), 256) AS digest"
+    )
+    return in_few_files(lookup(found.rows.select("*", passage_set()), items, ["passage_set"]), found.count).select(
         "doc_id",
         "n_words",
         "n_hit",
-        F.size(items).cast("bigint").alias("n_items"),
-        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        F.expr("coalesce(n_items, 0L) AS n_items"),
+        F.expr("coalesce(digest, sha2('', 256)) AS items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
         F.col("longest_match.length").alias("longest_words"),
         F.col("longest_match.start").alias("longest_start"),
@@ -177,10 +178,10 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     return train_toxicity_model(docs, table(docs.sparkSession, data_dir, "labels").where(~_held_out(5, 0)))
 
 
-def planned_mix(docs: DataFrame) -> DataFrame:
+def planned_mix(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     """A mix as large as the corpus, whose sources weigh 5, 2, 1, 5, ... on average, in order of name."""
     weights = dict(zip(source_names(docs), cycle(SOURCE_WEIGHTS)))
-    return plan_mix(docs, Curriculum.sharpening(weights), max_epochs=MAX_EPOCHS)
+    return plan_mix(docs, Curriculum.sharpening(weights), max_epochs=MAX_EPOCHS, keep_text=keep_text)
 
 
 def stored_tokens(

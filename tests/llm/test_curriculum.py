@@ -1,13 +1,17 @@
 from __future__ import annotations
 
+from bisect import bisect
 from collections import Counter
+from itertools import cycle
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from sievehouse.llm import queries
 from sievehouse.llm.curriculum import Curriculum, capped_shares, in_training_order, plan_mix, source_names
-from tests.llm.corpora import frame, numbered, odd_rows, records, sample_table, words_of
-from tests.support import data_dir, rows_of
+from sievehouse.llm.ordering import MIN_BUCKETS
+from tests.llm.corpora import frame, numbered, odd_rows, records, sample_table, words_of, write_tables
+from tests.support import rows_of
 
 TEN_WORDS = "w " * 10
 
@@ -72,14 +76,49 @@ def test_no_documents_and_bad_schedules(spark):
             Curriculum({"a": weights}, times)
 
 
-def test_query_meets_every_target_within_half_a_document(spark):
-    sources = {doc["doc_id"]: doc["source"] for doc in sample_table("documents")}
-    rows = records(queries.curriculum_mix(spark, data_dir("sf0.01")))
-    weights = dict(zip(sorted(set(sources.values())), [5, 2, 1] * len(sources)))
-    per_weight = sum(row["size"] for row in rows) / sum(weights.values())
-    assert len(rows) == len(sources) and all(row["taken"] <= 3 * row["size"] for row in rows)
-    for source, weight in weights.items():
-        own = [row for row in rows if sources[row["doc_id"]] == source]
-        assert {row["source_size"] for row in own} == {sum(row["size"] for row in own)}
-        assert own[0]["target"] == pytest.approx(min(weight * per_weight, 3 * own[0]["source_size"]), rel=0.05)
-        assert abs(sum(row["taken"] for row in own) - own[0]["target"]) <= max(row["size"] for row in own) / 2
+def plain_targets(weights: dict, sizes: dict) -> dict:
+    capped = {}
+    while True:
+        free = {source: weight for source, weight in weights.items() if source not in capped}
+        per_weight = (sum(sizes.values()) - sum(capped.values())) / sum(free.values())
+        above = {source: 3 * sizes[source] for source in free if free[source] * per_weight > 3 * sizes[source]}
+        if not above:
+            return capped | {source: weight * per_weight for source, weight in free.items()}
+        capped |= above
+
+
+def plain_mix(docs: list[dict]) -> list[tuple]:
+    """``doc_id``, ``target``, ``taken`` and ``first_position``, with each moment found by bisection."""
+    size, sizes = {doc["doc_id"]: len(words_of(doc["text"])) for doc in docs}, Counter()
+    for doc in docs:
+        sizes[doc["source"]] += size[doc["doc_id"]]
+    weights = dict(zip(sorted(sizes), cycle([5, 2, 1])))
+    targets, schedules = plain_targets(weights, sizes), Curriculum.sharpening(weights).weights
+
+    def demand(source: str, time: float) -> float:
+        first, last = schedules[source]
+        return targets[source] * time * (2 * first + (last - first) * time) / (first + last)
+
+    def shuffled(doc: dict) -> tuple:
+        draw = xxh64_intdigest(doc["doc_id"].to_bytes(8, "little", signed=True), xxh64_intdigest(bytes(4), 42))
+        return draw % MIN_BUCKETS, draw ^ 2**63
+
+    rows, before = [], Counter()
+    for doc_id, source in ((doc["doc_id"], doc["source"]) for doc in sorted(docs, key=shuffled)):
+        middle = before[source] + size[doc_id] / 2
+        times = sum(epoch * sizes[source] + middle < targets[source] for epoch in range(3))
+        moment = bisect(range(2**40), middle, key=lambda step: demand(source, step / 2**40)) / 2**40
+        position = sum(demand(each, moment) for each in sizes) if times else None
+        rows.append((doc_id, targets[source], times * size[doc_id], position))
+        before[source] += size[doc_id]
+    return sorted(rows)
+
+
+def test_query_is_a_plain_mix_in_training_order(spark, tmp_path):
+    docs = sample_table("documents") + numbered(["few words"], first=-1, source="a source that is capped")
+    rows = records(queries.curriculum_mix(spark, write_tables(spark, tmp_path, docs, [], [])))
+    found = sorted((row["doc_id"], row["target"], row["taken"], row["first_position"]) for row in rows)
+    assert found[0][1:3] == (6, 6) and found == [pytest.approx(row, rel=1e-7) for row in plain_mix(docs)]
+    positions = sorted(position for *_, position in found if position is not None)
+    never = [(None, None)] * (len(rows) - len(positions))
+    assert [(row["training_rank"], row["first_position"]) for row in rows] == [*enumerate(positions), *never]

@@ -1,8 +1,9 @@
 from __future__ import annotations
 
+import hashlib
 import random
 import re
-from itertools import takewhile
+from itertools import product, takewhile
 
 import numpy as np
 import pytest
@@ -11,9 +12,9 @@ from hypothesis import strategies as st
 
 from sievehouse.frames import local_frame
 from sievehouse.llm import decontamination, queries, queries_sql
-from sievehouse.llm.decontamination import decontaminate, find_overlaps, longest_matches
+from sievehouse.llm.decontamination import decontaminate, find_overlaps, longest_matches, passages
 from sievehouse.llm.suffix_array import BREAK, SuffixArray, match_lengths
-from tests.llm.corpora import ascii_lower, frame, numbered, odd_rows, prose, records
+from tests.llm.corpora import ascii_lower, frame, numbered, odd_rows, prose, records, write_tables
 from tests.support import assert_matches_sql, data_dir, rows_of
 
 
@@ -37,7 +38,7 @@ def plain_hits(text: str | None, items: list[tuple], window: int) -> set[tuple]:
         width = min(window, len(item))
         windows = {tuple(item[i : i + width]) for i in range(len(item) - width + 1)}
         starts = (i for i in range(len(words) - width + 1) if tuple(words[i : i + width]) in windows)
-        hits |= {(item_id if item_id is None else str(item_id), i + step) for i in starts for step in range(width)}
+        hits |= {(str(-1 if item_id is None else item_id), i + step) for i in starts for step in range(width)}
     return hits
 
 
@@ -81,10 +82,12 @@ def test_overlaps_are_those_of_a_plain_search(spark, monkeypatch, part_bytes):
     items += [(23, " ".join(prose(1, 60_000).split()[-12:]))]
     rows = numbered([*(jumble(draw, 60) for _ in range(80)), "a " * 3000, "a a a a", "a a a"]) + odd_rows()
     found = records(find_overlaps(frame(spark, rows), benchmark_of(spark, items), window=5))
+    holders = dict(rows_of(passages(benchmark_of(spark, items).fillna({"item_id": -1}), window=5)))
     assert len(found) == len(rows)
     for row in found:
         expected = plain_hits(row["text"], items, 5)
-        assert {(o["item_id"], word) for o in row["overlaps"] for word in range(o["start"], o["end"])} == expected
+        spans = (product(holders[each["passage"]], range(each["start"], each["end"])) for each in row["overlaps"])
+        assert {hit for span in spans for hit in span} == expected
         assert (row["n_words"], row["n_hit"]) == (len(plain_words(row["text"])), len({word for _, word in expected}))
         assert row["longest_match"] == plain_longest(row["text"], items, 5)
 
@@ -94,6 +97,21 @@ def test_a_long_run_of_one_word_is_followed_to_its_end(spark):
     assert rows_of(find_overlaps(docs, benchmark), "n_hit", "longest_match.*") == [(150_000, 100_000, 50_001)]
 
 
+def test_a_template_that_thousands_of_items_share_is_one_overlap(spark, tmp_path):
+    template = "answer the following question with one of the given options only"
+    items = [{"item_id": n, "text": f"{template} q{n}"} for n in range(5000)]
+    rows = numbered(f"d{n} {template} q{7 * n}" for n in range(1000)) + numbered(["clean"], first=1000)
+    folder = write_tables(spark, tmp_path, rows, [], items)
+    found = find_overlaps(*(queries.table(spark, folder, name) for name in ("documents", "benchmark")))
+    assert set(rows_of(found, "size(overlaps)")) == {0, 1, 2}
+    digests = [hashlib.sha256(",".join(sorted(map(str, range(n)))).encode()).hexdigest() for n in (0, 5000)]
+    assert set(rows_of(queries.benchmark_overlap(spark, folder), "n_hit", "n_items", "items_sha256")) == {
+        (0, 0, digests[0]),
+        (11, 5000, digests[1]),
+        (12, 5000, digests[1]),
+    }
+
+
 def test_longest_matches_are_found_across_shards(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "SHARD_BYTES", 200)
     draw = random.Random(1)

@@ -17,12 +17,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sievehouse.llm.columns import unused_names, whole_text
+from sievehouse.scratch import NARROW_ROWS_PER_FILE, in_few_files
 
 # A task's working memory is a small multiple of this, or of the longest text if that is more.
 BLOCK_BYTES = 2 * 1024 * 1024
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 8 * 1024 * 1024
+_LEAST_DOCUMENTS_PER_TASK = 5000
 
 Measure = Callable[[pa.Array], Mapping[str, Any]]
 
@@ -69,6 +71,11 @@ def annotate(
     return docs.withColumn(result, once).withColumns(columns).drop(result)
 
 
+def in_few_tasks(docs: DataFrame) -> DataFrame:
+    """Join tiny partitions, so that what is stored about their documents does not end up in tiny files."""
+    return in_few_files(docs, docs.count() * NARROW_ROWS_PER_FILE // _LEAST_DOCUMENTS_PER_TASK)
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievehouse.llm.batches import annotate, blocks, map_batches
+from sievehouse.llm.batches import annotate, blocks, in_few_tasks, map_batches
 from sievehouse.llm.columns import whole_text
 from sievehouse.llm.lm_training import LESSON_TOKENS, trained_network
 from sievehouse.llm.lm_vocabulary import END, SHARED_LEAVES, SMOOTHING, Vocabulary, shared_leaf
@@ -95,7 +95,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         }
 
     schema = "n_tokens bigint, log_per_count double, log_counts double, rare array<binary>"
-    rows = annotate(docs.select("doc_id", "text"), schema, measure).drop("text")
+    rows = annotate(in_few_tasks(docs).select("doc_id", "text"), schema, measure).drop("text")
     scored = written(rows.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
 
     # Rare words were scored as never seen; those that were seen gain by their count.

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievehouse.llm.batches import annotate, map_batches, shared
+from sievehouse.llm.batches import annotate, in_few_tasks, map_batches, shared
 from sievehouse.llm.lm_vocabulary import Vocabulary
 from sievehouse.llm.log_bilinear import DIMENSIONS, LogBilinear
 from sievehouse.llm.words import LOWER_CASE, binary_array, split_words
@@ -51,7 +51,7 @@ def trained_network(
         codes, bounds = vocabulary.codes(split_words(texts, LOWER_CASE))
         return {"codes": binary_array(codes, codes.itemsize * bounds).cast(pa.binary())}
 
-    rows = docs.select("text", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
+    rows = in_few_tasks(docs).select("text", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
     rows = annotate(rows, "codes binary", encode).drop("text").withColumn("lesson", F.pmod("draw", F.lit(lessons)))
     rows = rows.withColumn("round", F.size(F.filter(F.lit(firsts), lambda first: first <= F.col("lesson"))) - 1)
     writer(rows).partitionBy("round").parquet(folder := scratch_path(spark, "lessons"))

@@ -90,9 +90,7 @@ def test_stream(spark, warehouse, tmp_path):
 
 
 def test_stream_from_the_raw_table(warehouse, tmp_path):
-    folder, stored = export(tmp_path, "payment/a.csv", "id
-short
-"), ["--warehouse", warehouse.root]
+    folder, stored = export(tmp_path, "payment/a.csv", "id\nshort\n"), ["--warehouse", warehouse.root]
     assert [main(["stream", "payment", *stored]), main(["stream-csv", "payment", folder, *stored])] == [0, 0]
     assert main(["stream", "payment", *stored]) == 0
     assert rows_of(result_history(warehouse).where("failed_count > 0"), "check_name") == ["PAY-002"]

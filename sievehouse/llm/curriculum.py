@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sievehouse.frames import configuration_rows, local_frame
-from sievehouse.llm.batches import annotate
+from sievehouse.llm.batches import annotate, in_few_tasks
 from sievehouse.llm.columns import let, unused_names
 from sievehouse.llm.ordering import Order, bucket_count, shuffled_within_source
 from sievehouse.llm.words import count_words
@@ -95,7 +95,8 @@ def plan_mix(
     Without ``keep_text``, the texts are read once and never shuffled, and the result lacks them.
     """
     tie, before, total, name, plan = unused_names(docs, "tie", "before", "total", "name", "plan")
-    sized = annotate(docs, "size bigint", lambda texts: {"size": count_words(texts)})
+    rows = docs if keep_text else in_few_tasks(docs)
+    sized = annotate(rows, "size bigint", lambda texts: {"size": count_words(texts)})
     sized = sized.withColumn(tie, F.xxhash64("text"))
     if not keep_text:
         sized = written(sized.drop("text")).rows

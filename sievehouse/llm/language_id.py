@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievehouse.llm.batches import annotate, blocks, map_batches
+from sievehouse.llm.batches import annotate, blocks, in_few_tasks, map_batches
 from sievehouse.llm.columns import unused_names, whole_text
 from sievehouse.llm.ppm import MAX_ORDER, gram_costs, grams_by_step
 from sievehouse.llm.training import most_frequent
@@ -144,9 +144,10 @@ def identify_languages(docs: DataFrame, models: LanguageModels, keep_text: bool
     is not needed afterwards.
     """
     row, lettered, bits, rare, more = unused_names(docs, "row", "lettered", "bits", "rare", "more")
+    names = (lettered, bits, rare)
     schema = f"{lettered} boolean, {bits} array<double>, {rare} array<struct<gram: bigint, n: bigint>>"
     frequent, languages = models.frequent, F.lit(list(models.trees.languages)).cast("array<string>")
-    rows = annotate(docs, schema, lambda texts: dict(zip((lettered, bits, rare), frequent.measure(texts))))
+    rows = annotate(in_few_tasks(docs), schema, lambda texts: dict(zip(names, frequent.measure(texts))))
     measured = written((rows if keep_text else rows.drop("text")).withColumn(row, F.monotonically_increasing_id()))
 
     others = measured.rows.select(row, F.inline(rare))

@@ -143,7 +143,7 @@ def train_toxicity_model(
     weights = _match_weights(lexicon, terms, counts.where(~is_ordinary), chance)
     finder = AbuseDetector(lexicon, weights, _lookalikes(lexicon, counts.where(is_ordinary)))
     cued = annotate(sample, "hits array<array<string>>", lambda texts: {"hits": finder.cues(texts)})
-    detector = replace(finder, context=learn_context_scores(cued))
+    detector = replace(finder, context=learn_context_scores(in_few_files(cued, max_rows)))
 
     names = ["total", "densest", "share"]
     schema = ", ".join(f"{name} double" for name in names)

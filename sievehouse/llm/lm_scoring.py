@@ -8,25 +8,27 @@ distributed table.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sievehouse.llm.batches import annotate, blocks, in_few_tasks, map_batches
+from sievehouse.llm.batches import annotate, blocks, in_few_tasks, map_batches, row_blocks, shared
 from sievehouse.llm.columns import whole_text
-from sievehouse.llm.lm_training import LESSON_TOKENS, trained_network
+from sievehouse.llm.lm_training import LESSON_TOKENS, Lessons, with_draw
 from sievehouse.llm.lm_vocabulary import END, SHARED_LEAVES, SMOOTHING, Vocabulary, shared_leaf
 from sievehouse.llm.log_bilinear import LEAF, LogBilinear
 from sievehouse.llm.training import most_frequent
-from sievehouse.llm.words import LOWER_CASE, split_words, sums
+from sievehouse.llm.words import LOWER_CASE, binary_array, split_words, sums, utf8
 from sievehouse.operators.joins import lookup
 from sievehouse.scratch import in_few_files, written
 
 _COUNTING_BYTES = 8 * 1024 * 1024
+_SCORING_BYTES = 256 * 1024
 
 # A longer word is hashed however frequent it is, which bounds the bytes of the broadcast.
 _LONGEST_FREQUENT_WORD = 64
@@ -47,17 +49,43 @@ class LanguageModel:
     network: LogBilinear
 
 
-def train_language_model(
-    docs: DataFrame, frequent_words: int = 300_000, epochs: int = 1, seed: int = 0, lesson_tokens: int = LESSON_TOKENS
-) -> LanguageModel:
-    """Count all words of all texts, then train the network on every token, ``epochs`` times.
+def train_language_model(docs: DataFrame, **options: int) -> LanguageModel:
+    """A model of all the texts. The options are those of ``train_and_score``."""
+    model, _ = _trained(docs, F.lit(True), **options)
+    return model
 
-    The model depends on the rows and the seed, not on how the rows are stored or on the cluster. At most
-    ``frequent_words`` words are fetched and broadcast; the others find their embeddings by a hash.
-    Without texts, all words are equally likely.
+
+def train_and_score(docs: DataFrame, learnt_from: Column, **options: int) -> tuple[LanguageModel, DataFrame]:
+    """A model of the rows that meet ``learnt_from``, and ``score_texts`` of all. Texts are encoded once for both.
+
+    All their words are counted, and the network is trained on every token, ``epochs`` times, in lessons of
+    ``lesson_tokens``. It depends on the rows and the ``seed``, not on how the rows are stored or on the
+    cluster. At most ``frequent_words`` words are fetched and broadcast; the others find their embeddings
+    by a hash. Without texts, all words are equally likely.
+    """
+    model, encoded = _trained(docs, learnt_from, **options)
+    return model, _scores(encoded, model)
+
+
+def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per input row ``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities of its text.
+
+    ``score`` is the model's, and ``unigram_score`` that of the smoothed counts alone. A null or empty
+    text is just its end token. Only words outside the frequent ones are shuffled, to get their counts.
     """
-    documents = docs.count()
-    partial = map_batches(docs.select(whole_text()), _count_words, "word binary, count bigint")
+    return _scores(written(_encoded(docs.select("doc_id", "text"), model.vocabulary)).rows, model)
+
+
+def _trained(
+    docs: DataFrame,
+    learnt_from: Column,
+    frequent_words: int = 300_000,
+    epochs: int = 1,
+    seed: int = 0,
+    lesson_tokens: int = LESSON_TOKENS,
+) -> tuple[LanguageModel, DataFrame]:
+    documents = docs.where(learnt_from).count()
+    partial = map_batches(docs.where(learnt_from).select(whole_text()), _count_words, "word binary, count bigint")
     summed = partial.groupBy("word").agg(F.sum("count").alias("count"))
     counted = written(in_few_files(summed, _PARTIAL_COUNTS_PER_TEXT * documents), words="coalesce(sum(count), 0)")
     counts, by_leaf = counted.rows, np.zeros((2, SHARED_LEAVES), np.int64)
@@ -67,39 +95,53 @@ def train_language_model(
     vocabulary = Vocabulary(frequent.toArrow(), *by_leaf, ends=documents)
 
     tokens, types = counted.measures["words"] + documents, counted.count + bool(documents)
-    network = trained_network(docs, vocabulary, tokens, epochs, seed, lesson_tokens)
-    return LanguageModel(counts, documents, tokens, types, vocabulary, network)
+    lessons = Lessons(_encoded(with_draw(docs, seed, learnt_from), vocabulary), math.ceil(tokens / lesson_tokens))
+    network = vocabulary.untrained_network(seed)
+    lessons.teach(shared(docs.sparkSession, vocabulary), network, epochs, seed)
+    return LanguageModel(counts, documents, tokens, types, vocabulary, network), lessons.rows
 
 
-def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per input row ``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities of its text.
-
-    ``score`` is the model's, and ``unigram_score`` that of the smoothed counts alone. A null or empty
-    text is just its end token. Only words outside the frequent ones are shuffled, to get their counts.
-    """
-    vocabulary, network, ends = model.vocabulary, model.network, model.documents
+def _encoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Rows with their tokens' ``codes`` and their ``rare`` words in place of the text. ``row`` holds once stored."""
 
-    def measure(texts: pa.Array) -> dict:
+    def encode(texts: pa.Array) -> dict:
         words = split_words(texts, LOWER_CASE)
         codes, bounds = vocabulary.codes(words)
-        examples, is_rare = vocabulary.examples(codes), codes >= len(vocabulary.counts)
-        per_count = network.log_probabilities(examples) + vocabulary.log_shares[examples[:, LEAF]]
-        counts = np.where(is_rare, 0, vocabulary.counts.take(codes, mode="clip"))
-        rare = np.flatnonzero(is_rare[codes != END])
+        rare = np.flatnonzero(codes[codes != END] >= len(vocabulary.counts))
         rare_words = words.vocabulary.take(words.ids[rare]).cast(pa.binary())
         return {
-            "n_tokens": np.diff(bounds),
-            "log_per_count": sums(per_count, bounds) / np.log(10),
-            "log_counts": sums(np.log10(counts + SMOOTHING), bounds),
+            "codes": binary_array(codes, codes.itemsize * bounds).cast(pa.binary()),
             "rare": pa.ListArray.from_arrays(np.searchsorted(rare, words.bounds), rare_words),
         }
 
-    schema = "n_tokens bigint, log_per_count double, log_counts double, rare array<binary>"
-    rows = annotate(in_few_tasks(docs).select("doc_id", "text"), schema, measure).drop("text")
-    scored = written(rows.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
+    rows = annotate(in_few_tasks(docs), "codes binary, rare array<binary>", encode)
+    return rows.drop("text").withColumn("row", F.monotonically_increasing_id())
+
+
+def _scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    parts, ends = shared(encoded.sparkSession, (model.vocabulary, model.network)), model.documents
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, network = parts.value
+        log_counts = np.log10(np.append(vocabulary.counts, 0) + SMOOTHING)
+        for block in row_blocks(batches, _SCORING_BYTES):
+            data, bounds = utf8(block["text"])
+            codes, bounds = data.view(np.int32), bounds // 4
+            examples = vocabulary.examples(codes)
+            per_count = network.log_probabilities(examples) + vocabulary.log_shares.take(examples[:, LEAF])
+            measures = {
+                "n_tokens": np.diff(bounds),
+                "n_rare": sums(codes >= len(vocabulary.counts), bounds),
+                "log_per_count": sums(per_count, bounds) / np.log(10),
+                "log_counts": sums(log_counts.take(codes, mode="clip"), bounds),
+            }
+            yield pa.record_batch({"row": block["row"], "doc_id": block["doc_id"], **measures})
+
+    schema = "row bigint, doc_id bigint, n_tokens bigint, n_rare bigint, log_per_count double, log_counts double"
+    scored = map_batches(encoded.selectExpr("row", "bigint(doc_id) AS doc_id", "codes AS text"), measure, schema)
 
     # Rare words were scored as never seen; those that were seen gain by their count.
-    rare = scored.rows.select("row", F.explode("rare").alias("word"))
+    rare = encoded.select("row", F.explode("rare").alias("word"))
     seen = (
         lookup(rare, model.counts, ["word"], "inner")
         .groupBy("row")
@@ -108,7 +150,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     n_tokens = F.col("n_tokens")
     log_counts = F.col("log_counts") + F.coalesce("gain", F.lit(0.0))
     log_total = float(np.log10(model.tokens + SMOOTHING * (model.types + 1)))
-    return in_few_files(scored.rows.join(seen, "row", "left"), scored.count).select(
+    return in_few_files(scored.join(seen, "row", "left"), encoded.count()).select(
         "doc_id",
         n_tokens,
         (n_tokens - int(not ends) - F.col("n_rare") + F.coalesce("n_seen", F.lit(0))).alias("n_known"),

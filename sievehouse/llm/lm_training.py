@@ -17,13 +17,11 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sievehouse.llm.batches import annotate, in_few_tasks, map_batches, shared
-from sievehouse.llm.lm_vocabulary import Vocabulary
+from sievehouse.llm.batches import map_batches, shared
 from sievehouse.llm.log_bilinear import DIMENSIONS, LogBilinear
-from sievehouse.llm.words import LOWER_CASE, binary_array, split_words
 from sievehouse.scratch import writer
 from sievehouse.session import scratch_path
 
@@ -31,36 +29,34 @@ LESSON_TOKENS = 2_000_000
 
 _GROWTH = 4
 _LESSONS_PER_TASK = 64
+_TEXTS_PER_PAGE = 256
 _CODE_BYTES_PER_SHUFFLE = 1 << 20
 _UNITS = 1 << 10
 _ROWS_PER_SLICE = 1024
 
 
-def trained_network(
-    docs: DataFrame, vocabulary: Vocabulary, tokens: int, epochs: int, seed: int, lesson_tokens: int = LESSON_TOKENS
-) -> LogBilinear:
-    """The texts, which have ``tokens`` in all, are read once. Each round then reads only its own token codes."""
-    spark, lessons = docs.sparkSession, math.ceil(tokens / lesson_tokens)
-    network, firsts = vocabulary.untrained_network(seed), [0]
-    if not lessons:
-        return network
-    while firsts[-1] < lessons:
-        firsts.append(min(lessons, _GROWTH * firsts[-1] + 1))
+def with_draw(docs: DataFrame, seed: int, learnt_from: Column) -> DataFrame:
+    """``doc_id``, ``text`` and the ``draw`` that places a document in the lessons; null if it is in none."""
+    return docs.select("doc_id", "text", F.when(learnt_from, F.xxhash64(F.lit(seed), "doc_id", "text")).alias("draw"))
 
-    def encode(texts: pa.Array) -> dict:
-        codes, bounds = vocabulary.codes(split_words(texts, LOWER_CASE))
-        return {"codes": binary_array(codes, codes.itemsize * bounds).cast(pa.binary())}
 
-    rows = in_few_tasks(docs).select("text", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
-    rows = annotate(rows, "codes binary", encode).drop("text").withColumn("lesson", F.pmod("draw", F.lit(lessons)))
-    rows = rows.withColumn("round", F.size(F.filter(F.lit(firsts), lambda first: first <= F.col("lesson"))) - 1)
-    writer(rows).partitionBy("round").parquet(folder := scratch_path(spark, "lessons"))
-    rows, words = spark.read.schema(rows.schema).parquet(folder), shared(spark, vocabulary)
+class Lessons:
+    """Rows with ``codes`` and a ``draw``. Files are sorted by lesson, so a round skips the pages of the others."""
 
-    for epoch in range(epochs):
-        for number, (first, stop) in enumerate(pairwise(firsts)):
-            _learn(network, rows.where(F.col("round") == number), stop - first, words, [seed, epoch])
-    return network
+    def __init__(self, encoded: DataFrame, count: int) -> None:
+        spark, self._firsts = encoded.sparkSession, [0]
+        while self._firsts[-1] < count:
+            self._firsts.append(min(count, _GROWTH * self._firsts[-1] + 1))
+        rows = encoded.withColumn("lesson", F.pmod("draw", F.lit(max(count, 1)))).sortWithinPartitions("lesson")
+        folder = scratch_path(spark, "lessons")
+        writer(rows).option("parquet.page.row.count.limit", _TEXTS_PER_PAGE).parquet(folder)
+        self.rows = spark.read.schema(rows.schema).parquet(folder)
+
+    def teach(self, vocabulary: Broadcast, network: LogBilinear, epochs: int, seed: int) -> None:
+        for epoch in range(epochs):
+            for first, stop in pairwise(self._firsts):
+                rows = self.rows.where(F.col("lesson").between(first, stop - 1))
+                _learn(network, rows, stop - first, vocabulary, [seed, epoch])
 
 
 def _learn(network: LogBilinear, rows: DataFrame, lessons: int, vocabulary: Broadcast, seed: list[int]) -> None:
@@ -96,7 +92,7 @@ def _learn(network: LogBilinear, rows: DataFrame, lessons: int, vocabulary: Broa
     changed = map_batches(dealt.select("lesson", "codes"), take_lessons, "first bigint, totals binary")
     for first, means in map_batches(changed.repartition("first"), average, "first bigint, means binary").collect():
         network.parameters[first : first + _ROWS_PER_SLICE] += np.frombuffer(means, np.float32).reshape(-1, DIMENSIONS)
-    start.unpersist()
+    start.destroy()
 
 
 def _slices(rows: np.ndarray) -> Iterator[slice]:

@@ -30,6 +30,8 @@ _NOISE_CLASSES = 16
 _NOISE_LEAVES = 2
 
 _TOKENS_PER_PRODUCT = 512
+_SAFE_SCORE = 60
+_WHOLE_ROW = f"V{4 * DIMENSIONS}"
 
 
 @dataclass(frozen=True)
@@ -45,11 +47,11 @@ class LogBilinear:
 
     @classmethod
     def untrained(cls, class_priors: np.ndarray, leaf_priors: np.ndarray, contexts: int, seed: int) -> LogBilinear:
-        random = np.random.default_rng(seed)
-        outputs = np.zeros((len(class_priors) + leaf_priors.size, DIMENSIONS))
-        inputs, mixer = random.normal(0, 0.1, (contexts, DIMENSIONS)), np.vstack([np.eye(DIMENSIONS)] * 2)
-        parts = (class_priors, leaf_priors, np.vstack([inputs, outputs, mixer]))
-        return cls(*(part.astype(np.float32) for part in parts))
+        rows = contexts + len(class_priors) + leaf_priors.size + 2 * DIMENSIONS
+        parameters = np.zeros((rows, DIMENSIONS), np.float32)
+        parameters[:contexts] = np.random.default_rng(seed).normal(0, 0.1, (contexts, DIMENSIONS))
+        parameters[-2 * DIMENSIONS :] = np.vstack([np.eye(DIMENSIONS)] * 2)
+        return cls(class_priors.astype(np.float32), leaf_priors.astype(np.float32), parameters)
 
     def copy(self) -> LogBilinear:
         """A model that can learn on its own from here."""
@@ -58,7 +60,7 @@ class LogBilinear:
     def learn(self, examples: np.ndarray, random: np.random.Generator) -> None:
         """One pass of AdaGrad, which learns to tell true classes and leaves from noise."""
         runs = -(-len(examples) // _TOKENS_PER_RUN)
-        examples = examples[np.resize(random.permutation(len(examples)), (runs, _TOKENS_PER_RUN))]
+        examples = examples.take(np.resize(random.permutation(len(examples)), (runs, _TOKENS_PER_RUN)), axis=0)
         classes = random.choice(len(self.class_priors), (runs, _NOISE_CLASSES), p=self.class_priors)
         groups = examples[..., LEAF, None] // LEAVES_PER_GROUP
         places = random.random((runs, _TOKENS_PER_RUN, _NOISE_LEAVES)) * self._group_sizes[groups]
@@ -67,8 +69,9 @@ class LogBilinear:
         for some in (slice(first, first + step) for first in range(0, runs, step)):
             rows, slopes = self.gradient(examples[some], classes[some], leaves[some])
             self._squares[rows] = squares = self._squares[rows] + np.einsum("rd,rd->r", slopes, slopes)
-            slopes *= (_LEARNING_RATE / np.sqrt(squares))[:, None]
-            self.parameters[rows] = self.parameters.take(rows, axis=0) + slopes
+            slopes = np.einsum("rd,r->rd", slopes, _LEARNING_RATE / np.sqrt(squares))
+            slopes += self.parameters.take(rows, axis=0)
+            self.parameters.view(_WHOLE_ROW).put(rows, slopes.view(_WHOLE_ROW))
 
     def gradient(self, runs: np.ndarray, classes: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the parameters that runs of examples touch, and the slope of their contrastive likelihood.
@@ -86,7 +89,7 @@ class LogBilinear:
         push = -sigmoid(by_run @ noise.mT - odds)
         slope = pull * true + (push @ noise).reshape(-1, DIMENSIONS)
 
-        rivalled = np.flatnonzero(self._group_sizes[flat[:, LEAF] // LEAVES_PER_GROUP] > 1)
+        rivalled = self._rivalled(flat)
         candidates, wanted = np.column_stack([flat[rivalled, LEAF], leaves[rivalled]]), predicted[rivalled]
         vectors = self.parameters.take(candidates + self._first_leaf, axis=0)
         odds = self.leaf_priors.take(candidates) * self._group_sizes[candidates[:, :1] // LEAVES_PER_GROUP]
@@ -94,7 +97,7 @@ class LogBilinear:
         errors[:, 0] += 1
         slope[rivalled] += np.einsum("tk,tkd->td", errors, vectors)
 
-        return _summed(
+        return self._summed(
             (flat[:, :CLASS], (slope @ self._mixer.T).reshape(-1, DIMENSIONS).repeat(2, axis=0)),
             (true_rows, pull * predicted),
             (noise_rows, push.mT @ by_run),
@@ -109,11 +112,30 @@ class LogBilinear:
         logs = np.zeros(len(examples))
         for first in range(0, len(examples), _TOKENS_PER_PRODUCT):
             some = examples[first : first + _TOKENS_PER_PRODUCT]
-            (_, predicted), (groups, places) = self._predict(some), np.divmod(some[:, LEAF], LEAVES_PER_GROUP)
-            of_class = _log_softmax(classes @ predicted.T, self._log_class_priors[:, None], some[:, CLASS])
-            scores = np.einsum("tkd,td->kt", leaves.take(groups, axis=0), predicted, order="C")
-            logs[first : first + len(some)] = of_class + _log_softmax(scores, self._log_leaf_priors[groups].T, places)
-        return logs
+            _, predicted = self._predict(some)
+            scores, odds = _chosen_and_odds(predicted @ classes.T, some[:, CLASS])
+            logs[first : first + len(some)] = scores - np.log(odds @ self.class_priors)
+
+            rivalled = self._rivalled(some)
+            groups, places = np.divmod(some[rivalled, LEAF], LEAVES_PER_GROUP)
+            vectors, priors = leaves.take(groups, axis=0), self.leaf_priors.take(groups, axis=0)
+            scores, odds = _chosen_and_odds((vectors @ predicted[rivalled, :, None])[..., 0], places)
+            logs[first + rivalled] += scores - np.log(np.einsum("tk,tk->t", odds, priors))
+        return logs + np.log(self.class_priors.take(examples[:, CLASS]) * self.leaf_priors.take(examples[:, LEAF]))
+
+    def _rivalled(self, examples: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(self._group_sizes.take(examples[:, LEAF] // LEAVES_PER_GROUP) > 1)
+
+    def _summed(self, *terms: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct rows of some (rows, vectors) pairs and the sum of the vectors of each, without a sort."""
+        rows, vectors = (np.concatenate([each.ravel() for each in side]) for side in zip(*terms))
+        self._last_use[rows] = np.arange(len(rows))
+        sums_at, by_row = self._last_use.take(rows), vectors.reshape(-1, DIMENSIONS)
+        is_last = sums_at == np.arange(len(rows))
+        last, earlier = np.flatnonzero(is_last), np.flatnonzero(~is_last)
+        cells = np.arange(len(vectors)).reshape(by_row.shape).take(sums_at.take(earlier), axis=0)
+        np.add.at(vectors, cells.ravel(), by_row.take(earlier, axis=0).ravel())
+        return rows.take(last), by_row.take(last, axis=0)
 
     def _predict(self, examples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         one, other = (self.parameters.take(examples[:, first:CLASS:2], axis=0) for first in (0, 1))
@@ -137,30 +159,16 @@ class LogBilinear:
         return np.count_nonzero(self.leaf_priors, axis=1).astype(np.float32)
 
     @cached_property
-    def _log_class_priors(self) -> np.ndarray:
-        return np.log(self.class_priors)
-
-    @cached_property
-    def _log_leaf_priors(self) -> np.ndarray:
-        return np.log(self.leaf_priors, out=np.full_like(self.leaf_priors, -np.inf), where=self.leaf_priors > 0)
+    def _last_use(self) -> np.ndarray:
+        return np.zeros(len(self.parameters), np.intp)
 
     @cached_property
     def _squares(self) -> np.ndarray:
         return np.ones(len(self.parameters), np.float32)
 
 
-def _log_softmax(scores: np.ndarray, log_priors: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Per column, the log of the ``chosen`` row's share. The scores are overwritten."""
-    scores += log_priors
-    scores -= scores.max(axis=0)
-    own = scores[chosen, np.arange(len(chosen))]
-    return own - np.log(np.exp(scores, out=scores).sum(axis=0))
-
-
-def _summed(*terms: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows of some (rows, vectors) pairs, and the sum of the vectors of each."""
-    rows, which = np.unique(np.concatenate([rows.ravel() for rows, _ in terms]), return_inverse=True)
-    vectors = np.concatenate([vectors.ravel() for _, vectors in terms])
-    totals = np.zeros(len(rows) * DIMENSIONS, vectors.dtype)
-    np.add.at(totals, np.arange(len(totals)).reshape(-1, DIMENSIONS).take(which, axis=0).ravel(), vectors)
-    return rows, totals.reshape(-1, DIMENSIONS)
+def _chosen_and_odds(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's chosen score and all its exponentials, shifted alike if they would otherwise leave 32 bits."""
+    if max(scores.max(initial=0), -scores.min(initial=0)) > _SAFE_SCORE:
+        scores -= scores.max(axis=1, keepdims=True)
+    return scores[np.arange(len(chosen)), chosen], np.exp(scores, out=scores)

@@ -12,12 +12,13 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sievehouse.llm.batches import in_few_tasks
 from sievehouse.llm.columns import fold, whole_text
 from sievehouse.llm.curriculum import Curriculum, by_first_use, plan_mix, source_names
 from sievehouse.llm.decontamination import find_overlaps, matched_items, passage_set
 from sievehouse.llm.language_id import identify_languages, train_language_models
 from sievehouse.llm.lexical_search import Bm25, search
-from sievehouse.llm.lm_scoring import score_texts, train_language_model
+from sievehouse.llm.lm_scoring import train_and_score
 from sievehouse.llm.quality import judge_quality, train_quality_model
 from sievehouse.llm.secret_scan import RANDOM, bootstrap_samples, find_secrets, train_secret_model
 from sievehouse.llm.sharding import assign_shards
@@ -93,8 +94,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under models of nine tenths of the corpus."""
     docs, held_out = table(spark, data_dir, "documents"), _held_out(10, 0)
-    model = train_language_model(docs.where(~held_out))
-    return score_texts(docs, model).select(
+    model, scores = train_and_score(docs, ~held_out)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
@@ -132,7 +133,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words come from the benchmark, from which items, and its longest such run."""
     docs, benchmark = (table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    found = written(find_overlaps(docs.select("doc_id", "text"), benchmark, BENCHMARK_WINDOW).drop("text"))
+    texts = in_few_tasks(docs.select("doc_id", "text"))
+    found = written(find_overlaps(texts, benchmark, BENCHMARK_WINDOW).drop("text"))
     items = matched_items(found.rows, benchmark, BENCHMARK_WINDOW).selectExpr(
         "passage_set", "size(item_ids) AS n_items", "sha2(array_join(item_ids, ','), 256) AS digest"
     )

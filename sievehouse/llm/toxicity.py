@@ -26,7 +26,7 @@ from sievehouse.llm.columns import unused_names
 from sievehouse.llm.hit_context import ContextScores, cues_of, learn_context_scores
 from sievehouse.llm.lexicon import ANY_ENDING, MAX_EDITS, Lexicon
 from sievehouse.llm.training import fit_logistic, labelled_sample, sigmoid
-from sievehouse.llm.words import Words, alphabet, bounds_of, owners, split_words, utf8
+from sievehouse.llm.words import Words, alphabet, bounds_of, owners, split_words
 from sievehouse.scratch import in_few_files, written
 
 DENSEST_WINDOW_WORDS = 100

@@ -261,7 +261,7 @@ class _Commands:
         return summary.where("needs_attention").isEmpty()
 
     def compact(self) -> bool:
-        """Fold each table's appends and merges into one write, and the logs by day. Run it while nothing else writes."""
+        """Fold each table into one write, and the logs into days. Run it while nothing else writes."""
         options, run = self._options, self._run()
         for name in LandedTables(self._warehouse).objects if options.relandings else ():
             if options.object in (None, name):

@@ -13,7 +13,7 @@ from sievehouse.plans.checking import Checker, Gate
 from sievehouse.plans.cleaning import CleanLayer, CleanState, GateShut
 from sievehouse.plans.staging import Staging
 from sievehouse.sources.warehouse import Warehouse
-from sievehouse.specs import DEFAULT_SPEC, KEY, STAGED_RUN, VERSION, Run, TableSpec
+from sievehouse.specs import DEFAULT_SPEC, STAGED_RUN, VERSION, Run, TableSpec
 
 
 class GatePolicy(StrEnum):

@@ -4,4 +4,6 @@ Every function takes and returns the text of an expression; a plain column name
 keeps rules and cleaning steps plain values that can be declared without a session, stored in a
 table and hashed to notice an edit. Catalyst compiles them like any other built-in expression.
 None of them depends on the session's time zone or raises on bad input.
+
+``formulas`` lets a PySpark ``Column`` stand where such text does.
 """

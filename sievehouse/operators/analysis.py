@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sievehouse.frames import union_objects
+from sievehouse.functions.formulas import with_formulas
 from sievehouse.functions.numbers import as_amount
 from sievehouse.functions.sql import all_matches, any_of, computed, literal, named, percentage, quoted
 from sievehouse.functions.text import lower_trimmed, or_blank_label, trimmed, unparsed
@@ -75,7 +76,7 @@ def _with_excess(records: DataFrame, part: str, whole: str) -> DataFrame:
 
 def violations_by_year(records: DataFrame, check: Check, date_column: str) -> DataFrame:
     """Failing records per calendar year, which tells migration leftovers from live errors."""
-    failing = records.where(check.fails)
+    failing = with_formulas(records, [("true", check.fails)]).where(check.fails)
     return failing.groupBy(*named(year=f"year({as_date(date_column)})")).agg(
         *named(violations="count(*)")
     )
@@ -88,6 +89,7 @@ def weekly_failure_rates(raw: DataFrame, rules: Sequence[Rule], least_failures:
     points at a change in the source or in the extract rather than at single records.
     """
     day = utc_date(EXTRACTED_AT)
+    raw = with_formulas(raw, (("true", rule.check.fails) for rule in rules))
     failed = all_matches((rule.check.fails, str(number)) for number, rule in enumerate(rules))
     rows = raw.select(*named(week=f"date_sub({day}, weekday({day}))", failed=failed))
     per_rule = ", ".join(

@@ -2,7 +2,8 @@
 
 A check is a plain value: a condition under which a record fails, and the evidence to show. A
 record fails only when the condition is true, so null passes. Conditions such as ``when`` are
-Spark SQL expressions over the record's columns and may use ``{{NOW}}``.
+Spark SQL expressions over the record's columns and may use ``{{NOW}}``. A ``Check`` of one's own
+takes such text or PySpark ``Column``s.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from sievehouse.functions.formulas import expression
 from sievehouse.functions.numbers import as_amount, as_integer
 from sievehouse.functions.sql import all_of, any_of, computed, literal, quoted
 from sievehouse.functions.text import (
@@ -86,11 +88,15 @@ class Twins:
 class Check:
     """A condition on one record. Checks with equal ``needs`` share one scan and one join."""
 
-    fails: str
-    evidence: str
+    fails: str | Column
+    evidence: str | Column
     needs: Parent | Twins | None = None
     skip_if_empty: str | None = None
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "fails", expression(self.fails))
+        object.__setattr__(self, "evidence", expression(self.evidence))
+
     @property
     def shows_dangling_link(self) -> bool:
         """Whether a failure means that its evidence is missing from another table."""

@@ -6,8 +6,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from sievehouse.functions.formulas import expression, with_formulas, without_formulas
 from sievehouse.functions.sql import all_matches, computed, first_match, literal, named, quoted
 from sievehouse.functions.times import as_of
 from sievehouse.operators.checks import Check
@@ -41,14 +42,19 @@ class CleanSpec:
     ``fields`` maps clean columns to expressions over the staged ones. ``reviews`` maps each
     reason for a review to its condition, which may also use the clean columns. ``inputs`` are the text
     columns that these read and that a source may lack; a stored clean table then takes them as null.
+    Expressions and conditions are text or PySpark ``Column``s.
     """
 
     object_name: str
-    fields: Mapping[str, str]
-    reviews: Mapping[str, str] = field(default_factory=dict)
+    fields: Mapping[str, str | Column]
+    reviews: Mapping[str, str | Column] = field(default_factory=dict)
     alerts: Sequence[AlertRule] = ()
     inputs: Sequence[str] = ()
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "fields", {name: expression(value) for name, value in self.fields.items()})
+        object.__setattr__(self, "reviews", {why: expression(test) for why, test in self.reviews.items()})
+
 
 def changes_since(
     staged: DataFrame, cursor: int | None, position: str = VERSION
@@ -62,15 +68,17 @@ def changes_since(
 
 def standardize(staged: DataFrame, spec: CleanSpec) -> DataFrame:
     """Adds the clean columns."""
-    return staged.withColumns(computed(**spec.fields))
+    rows = with_formulas(staged, (("true", value) for value in spec.fields.values()))
+    return without_formulas(rows.withColumns(computed(**spec.fields)))
 
 
 def tag_review(rows: DataFrame, reviews: Mapping[str, str], now: datetime) -> DataFrame:
     """Adds ``review_reason``, all reasons that apply in order, and ``clean_flag``."""
     reasons = as_of(all_matches((test, literal(why)) for why, test in reviews.items()), now)
+    rows = with_formulas(rows, (("true", test) for test in reviews.values()), now)
     tagged = rows.withColumns(computed(review_reason=f"nullif(array_join({reasons}, '; '), '')"))
     flag = first_match({CLEAN: "review_reason IS NULL"}, otherwise=REVIEW)
-    return tagged.withColumns(computed(clean_flag=flag))
+    return without_formulas(tagged).withColumns(computed(clean_flag=flag))
 
 
 def cleaned(staged: DataFrame, spec: CleanSpec, now: datetime) -> DataFrame:
@@ -93,6 +101,7 @@ def raise_alerts(rows: DataFrame, rules: Sequence[AlertRule], now: datetime) ->
         }
         return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
 
+    rows = with_formulas(rows, ((rule.check.fails, rule.check.evidence) for rule in rules), now)
     raised = all_matches((rule.check.fails, alert(rule)) for rule in rules)
     return rows.selectExpr(KEY, as_of(f"inline({raised})", now))
 

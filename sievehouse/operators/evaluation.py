@@ -16,6 +16,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, Observation
 
 from sievehouse.frames import local_frame, union_all
+from sievehouse.functions.formulas import with_formulas
 from sievehouse.functions.sql import all_matches, all_of, any_of, computed, literal, named, untrue
 from sievehouse.functions.times import as_of
 from sievehouse.operators.checks import Check, Parent, QueryCheck, Tables, Twins
@@ -40,6 +41,7 @@ def failures(
     found = []
     for need, sharing in _by_need([rule for rule in rules if not _must_wait(rule, tables or {})]).items():
         rows = need.join(staged, staged, tables or {}) if need else staged
+        rows = with_formulas(rows, ((rule.check.fails, rule.check.evidence) for rule in sharing), now)
         findings = as_of(all_matches((rule.check.fails, _finding(rule)) for rule in sharing), now)
         load_run = f"{_load_run(staged)} AS etl_run_id"
         found.append(_described(rows.selectExpr(KEY, load_run, f"inline({findings})"), sharing))
@@ -188,10 +190,9 @@ class _Evaluation:
         alive = untrue(DELETED) if DELETED in rows.columns else "true"
         observations = []
         for group in list(batched(rules, _RULES_PER_OBSERVATION)) or [()]:
-            flags = {
-                self._flags[rule]: as_of(all_of(alive, self._scope(rule), rule.check.fails), self._now)
-                for rule in group
-            }
+            cases = {self._flags[rule]: (all_of(alive, self._scope(rule)), rule.check.fails) for rule in group}
+            rows = with_formulas(rows, cases.values(), self._now)
+            flags = {flag: as_of(all_of(*case), self._now) for flag, case in cases.items()}
             counts = {flag: f"count_if({flag})" for flag in flags} | ({} if observations else totals)
             rows, observation = observed(rows.withColumns(computed(**flags)), **counts)
             observations.append(observation)
@@ -199,6 +200,7 @@ class _Evaluation:
 
     def _findings(self, flagged: DataFrame, rules: Sequence[Rule], every_record: bool) -> DataFrame:
         """A row per raised flag; with ``every_record``, also an empty one for a record with none."""
+        flagged = with_formulas(flagged, ((self._flags[rule], rule.check.evidence) for rule in rules), self._now)
         cases = [(self._flags[rule], _finding(rule)) for rule in rules]
         none = "CAST(NULL AS ARRAY<STRUCT<rule_id BIGINT, exception_value STRING>>)"
         found = f"IF({any_of(*(flag for flag, _ in cases))}, {as_of(all_matches(cases), self._now)}, {none})"

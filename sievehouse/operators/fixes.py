@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from sievehouse.functions.formulas import expression, with_formulas, without_formulas
 from sievehouse.functions.sql import computed, literal, quoted
 
 FIXED_BY = "fixed_by"
@@ -14,23 +15,31 @@ FIXED_BY = "fixed_by"
 
 @dataclass(frozen=True)
 class Fix:
-    """Sets ``column`` to ``value`` where ``when`` holds, to mend failures of one rule."""
+    """Sets ``column`` to ``value`` where ``when`` holds, to mend failures of one rule.
+
+    Both are expression text or PySpark ``Column``s, and see the row as earlier fixes have left it.
+    """
 
     check_name: str
     column: str
-    value: str
-    when: str = "true"
+    value: str | Column
+    when: str | Column = "true"
     active: bool = True
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "value", expression(self.value))
+        object.__setattr__(self, "when", expression(self.when))
+
 
 def apply_fixes(rows: DataFrame, fixes: Sequence[Fix]) -> DataFrame:
     """Apply fixes in order. ``fixed_by`` lists, by check name, those that changed the row."""
     flags = {}
     for number, fix in enumerate(fixes):
         column, flag = quoted(fix.column), f"_fixed_{number}"
+        rows = with_formulas(rows, [(fix.when, fix.value)])
         rows = rows.withColumns(computed(_mended=f"IF({fix.when}, {fix.value}, {column})"))
         rows = rows.withColumns(computed(**{flag: f"NOT _mended <=> {column}"}))
         rows = rows.withColumns(computed(**{fix.column: "_mended"}))
         flags[flag] = f"IF({flag}, array({literal(fix.check_name)}), array())"
     names = f"concat({', '.join(['CAST(array() AS ARRAY<STRING>)', *flags.values()])})"
-    return rows.withColumns(computed(**{FIXED_BY: names})).drop("_mended", *flags)
+    return without_formulas(rows).withColumns(computed(**{FIXED_BY: names})).drop("_mended", *flags)

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 from sievehouse.functions.numbers import as_integer
 from sievehouse.functions.sql import literal, named, quoted
 from sievehouse.operators.checks import Tables
+from sievehouse.operators.query_inputs import without_repeats
 from sievehouse.specs import DEFAULT_SPEC, KEY, STAGED_RUN, VERSION
 
 SOURCE_VIEW = "{{SOURCE_VIEW}}"
 NULL_ID = "[NULL_ID]"
 
+_SOURCE = "source_view"
 _STANDARD_SQL = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
@@ -41,13 +43,16 @@ def reported_records(query: str, staged: DataFrame, tables: Tables) -> DataFrame
 def _plan(query: str, source: DataFrame, tables: Tables) -> DataFrame:
     """Resolve a query as standard SQL, whatever the settings and views of the caller's session.
 
-    It becomes a subquery, so a statement that would change something does not even parse.
+    It becomes a subquery, so a statement that would change something does not even parse. A row
+    that it would return several times may come fewer times.
     """
     query = query.strip().rstrip(";")
     if not query:
         raise ValueError("the rule has no query")
     words = set(re.findall(r"\w+", query.lower()))
-    inputs = {"source_view": source} | {name: tables[name] for name in tables if name.lower() in words}
+    # A backslash is plain text in standard SQL, even just before a closing quote.
+    body = query.replace(SOURCE_VIEW, _SOURCE).replace("\\", "\\\\")
+    inputs = {_SOURCE: source} | {name: tables[name] for name in tables if name.lower() in words}
     spark = source.sparkSession
     standard = spark.newSession()
     for setting, value in _STANDARD_SQL.items():
@@ -61,7 +66,8 @@ def _plan(query: str, source: DataFrame, tables: Tables) -> DataFrame:
             cleanup.callback(spark.catalog.dropGlobalTempView, view)
             return f"global_temp.{view}"
 
-        aliases = [f"{quoted(name)} AS (SELECT * FROM {share(table)})" for name, table in inputs.items()]
-        # A backslash is plain text in standard SQL, even just before a closing quote.
-        body = query.replace(SOURCE_VIEW, "source_view").replace("\\", "\\\\")
-        return spark.table(share(standard.sql(f"WITH {', '.join(aliases)} SELECT * FROM (\n{body}\n)")))
+        def over(views: Tables) -> DataFrame:
+            aliases = [f"{quoted(name)} AS (SELECT * FROM {share(table)})" for name, table in views.items()]
+            return standard.sql(f"WITH {', '.join(aliases)} SELECT * FROM (\n{body}\n)")
+
+        return spark.table(share(over(without_repeats(over, inputs, keep=_SOURCE))))

@@ -6,22 +6,27 @@ are laid end to end, epoch after epoch, and each is due when the demand reaches
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sievehouse.frames import configuration_rows, local_frame
+from sievehouse.functions.sql import quoted
 from sievehouse.llm.batches import annotate, in_few_tasks
 from sievehouse.llm.columns import let, unused_names
 from sievehouse.llm.ordering import Order, bucket_count, shuffled_within_source
 from sievehouse.llm.words import count_words
-from sievehouse.scratch import in_few_files, written
+from sievehouse.scratch import broadcast_if_few, in_few_files, written
 
 Source = str | None
 
+# One task sorts about this much text of the mix.
+STRETCH_BYTES = 64 * 1024 * 1024
+
 _CURVE = "struct<rates: array<double>, totals: array<double>>"
 
 
@@ -140,6 +145,52 @@ def in_training_order(planned: DataFrame) -> DataFrame:
     return taken.orderBy("position", "source", "doc_id")
 
 
+def mix(
+    docs: DataFrame, curriculum: Curriculum, budget: float | None = None, max_epochs: int = 3, seed: int = 0
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, as often as ``plan_mix`` takes them and range-sorted by position.
+
+    Words are counted once, and the plan is made without texts. Training is then cut into stretches.
+    Each takes a run of every source's shuffled order, so the ends of those runs tell a document where
+    to go, and one shuffle brings texts and positions together. Only if there are too many runs to
+    broadcast are the texts shuffled a second time. Odd rows are treated as in ``plan_mix``.
+    """
+    columns = [F.col(quoted(name)) for name in docs.columns]
+    content = F.xxhash64(*(part for column in columns for part in (column.isNull(), column.cast("string"))))
+    packed = docs.select("doc_id", "source", "text", content.alias("content"), F.struct("*").alias("document"))
+    sized = packed.drop("document").withColumn("bytes", F.octet_length("text"))
+    planned = plan_mix(sized, curriculum, budget, max_epochs, seed, keep_text=False)
+    count = docs.count()
+    turns = planned.select("doc_id", "source", "content", "bytes", F.explode("positions").alias("position"))
+    turns = written(in_few_files(turns, count), last="max(position)", bytes="sum(bytes)")
+
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    stretches = max(2 * cores, math.ceil((turns.measures["bytes"] or 0) / STRETCH_BYTES))
+    stretch = F.floor(F.col("position") * stretches / ((turns.measures["last"] or 0) + 1))
+    due = turns.rows.withColumn("stretch", stretch.cast("int")).drop("bytes")
+    texts = _sent_to_stretches(packed.drop("text"), due, shuffled_within_source(seed, bucket_count(count)))
+
+    same_row = Window.partitionBy("stretch", "doc_id", "content").orderBy(F.asc_nulls_first("position"))
+    document = F.first("document").over(same_row.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        texts.unionByName(due, allowMissingColumns=True)
+        .repartitionById(stretches, "stretch")
+        .withColumn("document", document)
+        .where("position IS NOT NULL")
+        .sortWithinPartitions("position", "source", "doc_id", "content")
+        .select("document.*")
+    )
+
+
+def _sent_to_stretches(docs: DataFrame, due: DataFrame, order: Order) -> DataFrame:
+    """Each document once for every ``stretch`` in which it is ``due``, and rarely for one in which it is not."""
+    cell, draw = F.xxhash64(order.group, order.bucket), order.within[0]
+    runs = due.groupBy(cell.alias("cell"), "stretch").agg(F.min(draw).alias("first"), F.max(draw).alias("last"))
+    runs = written(in_few_files(runs, order.buckets))
+    in_run = (cell == F.col("cell")) & draw.between(F.col("first"), F.col("last"))
+    return docs.join(broadcast_if_few(runs.rows, runs.count), in_run).drop("cell", "first", "last")
+
+
 def by_first_use(planned: DataFrame) -> DataFrame:
     """A plan without texts, range-sorted by ``first_position`` and numbered from 0 in ``training_rank``.
 

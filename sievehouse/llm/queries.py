@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sievehouse.llm.batches import in_few_tasks
 from sievehouse.llm.columns import fold, whole_text
-from sievehouse.llm.curriculum import Curriculum, by_first_use, plan_mix, source_names
+from sievehouse.llm.curriculum import Curriculum, by_first_use, mix, plan_mix, source_names
 from sievehouse.llm.decontamination import find_overlaps, matched_items, passage_set
 from sievehouse.llm.language_id import identify_languages, train_language_models
 from sievehouse.llm.lexical_search import Bm25, search
@@ -182,8 +182,12 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
 
 def planned_mix(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     """A mix as large as the corpus, whose sources weigh 5, 2, 1, 5, ... on average, in order of name."""
-    weights = dict(zip(source_names(docs), cycle(SOURCE_WEIGHTS)))
-    return plan_mix(docs, Curriculum.sharpening(weights), max_epochs=MAX_EPOCHS, keep_text=keep_text)
+    return plan_mix(docs, _schedules(docs), max_epochs=MAX_EPOCHS, keep_text=keep_text)
+
+
+def mixed(docs: DataFrame) -> DataFrame:
+    """The documents of ``planned_mix`` in training order, each as often as it is taken."""
+    return mix(docs, _schedules(docs), max_epochs=MAX_EPOCHS)
 
 
 def stored_tokens(
@@ -196,6 +200,10 @@ def stored_tokens(
     return store.read(packed=True).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def _schedules(docs: DataFrame) -> Curriculum:
+    return Curriculum.sharpening(dict(zip(source_names(docs), cycle(SOURCE_WEIGHTS))))
+
+
 def _held_out(folds: int, number: int) -> Column:
     """A document without an id is never held out."""
     return fold(folds).eqNullSafe(number)

@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+from sievehouse import scratch
+from sievehouse.llm import curriculum as mixing
 from sievehouse.llm import queries
 from sievehouse.llm.curriculum import Curriculum, capped_shares, in_training_order, plan_mix, source_names
 from sievehouse.llm.ordering import MIN_BUCKETS
@@ -77,6 +79,31 @@ def test_no_documents_and_bad_schedules(spark):
             Curriculum({"a": weights}, times)
 
 
+@pytest.mark.parametrize("broadcast_runs", [scratch.BROADCAST_KEYS, 0])
+def test_mixing_by_stretches_equals_sorting_the_whole_plan(spark, monkeypatch, configure, broadcast_runs):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(scratch, "BROADCAST_KEYS", broadcast_runs)
+    monkeypatch.setattr(mixing, "STRETCH_BYTES", 2000)
+    docs = frame(spark, corpus(a=20, b=3000, c=400) + odd_rows(long_words=50))
+    expected = records(in_training_order(queries.planned_mix(docs)).select("doc_id", "source", "text"))
+    found = queries.mixed(docs)
+    assert found.dtypes == docs.dtypes
+    assert records(found.select("doc_id", "source", "text")) == expected
+    assert set(rows_of(found)) <= set(rows_of(docs))
+    assert max(Counter(rows_of(found, "spark_partition_id()")).values()) < len(expected) / 20
+
+
+def test_mixing_moves_texts_once_and_keeps_rows_apart_that_share_id_and_text(spark, capsys):
+    rows = [(1, "few", "a b", {"n": n}, "mine") for n in (1, 2, 2, None)] + [(2, "many", "w " * 900, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, position map<string, int>, content string")
+    found = queries.mixed(docs)
+    assert Counter(rows_of(found.where("doc_id = 1 AND content = 'mine'"), "position.n")) == {1: 3, 2: 6, None: 3}
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("+- Exchange") == 1 and "Python" not in plan
+    assert records(queries.mixed(frame(spark, []))) == []
+
+
 def plain_targets(weights: dict, sizes: dict) -> dict:
     capped = {}
     while True:

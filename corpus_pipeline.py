@@ -8,10 +8,8 @@ Odd rows and empty tables get the results that the stages' operators describe.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sievehouse.llm import queries
-from sievehouse.llm.curriculum import in_training_order
 from sievehouse.llm.decontamination import decontaminate
 from sievehouse.llm.simhash import drop_near_duplicates
 from sievehouse.llm.toxicity import drop_toxic
@@ -36,8 +34,7 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents in training order, each as often as the mix takes it: up to three times, or never."""
-    packed = docs.select("doc_id", "source", "text", F.struct("*").alias("document"))
-    return in_training_order(queries.planned_mix(packed)).select("document.*")
+    return queries.mixed(docs)
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -95,8 +95,8 @@ def test_mixing_by_stretches_equals_sorting_the_whole_plan(spark, monkeypatch, c
 
 def test_mixing_moves_texts_once_and_keeps_rows_apart_that_share_id_and_text(spark, capsys):
     rows = [(1, "few", "a b", {"n": n}, "mine") for n in (1, 2, 2, None)] + [(2, "many", "w " * 900, None, None)]
-    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, position map<string, int>, content string")
-    found = queries.mixed(docs)
+    schema = "doc_id long, source string, text string, position map<string, int>, content string"
+    found = queries.mixed(spark.createDataFrame(rows, schema))
     assert Counter(rows_of(found.where("doc_id = 1 AND content = 'mine'"), "position.n")) == {1: 3, 2: 6, None: 3}
     found.explain()
     plan = capsys.readouterr().out

@@ -152,7 +152,8 @@ def test_fixes_see_the_ones_before_them_and_apply_wholly_or_not_at_all(warehouse
 
 def test_cleaning_alerts_and_reports_take_columns(staged):
     rows, check = staged("a;b", "c"), has_part("b")
-    spec = CleanSpec("gift", {"parts": F.size(F.split("size", ";"))}, {"Has b": check.fails, "Many": F.col("parts") > 1})
+    reviews = {"Has b": check.fails, "Many": F.col("parts") > 1}
+    spec = CleanSpec("gift", {"parts": F.size(F.split("size", ";"))}, reviews)
     clean = cleaned(rows, spec, day(9))
     assert clean.columns == [*rows.columns, "parts", "review_reason", "clean_flag"]
     assert rows_of(clean, "parts", "review_reason") == [(1, None), (2, "Has b; Many")]

@@ -28,7 +28,7 @@ WHOLE = [
     "WHERE s.id IN (SELECT fund FROM allocation GROUP BY fund HAVING count(*) > 500)",
     "WHERE s.id IN (SELECT fund FROM allocation WHERE fund IS NOT NULL ORDER BY fund LIMIT 5)",
     "WHERE s.id IN (SELECT fund FROM allocation EXCEPT ALL SELECT '7')",
-    "WHERE s.id IN (SELECT fund FROM (SELECT fund, count(*) OVER (PARTITION BY fund) AS n FROM allocation) WHERE n > 500)",
+    "WHERE s.id IN (SELECT IF(count(*) OVER (PARTITION BY fund) > 500, fund, NULL) FROM allocation)",
     f"WHERE EXISTS ({LINKED.format('1')}) AND (SELECT count(fund) FROM allocation) > 500",
     f"WHERE EXISTS ({LINKED.format('1')} AND a.share > 0)",
     "JOIN allocation a ON a.fund = s.id",

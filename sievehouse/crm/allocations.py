@@ -49,6 +49,9 @@ CLEAN = CleanSpec(
     },
     reviews=review_reasons(RULES),
     alerts=(alert_on(RULES, "AL-003", FUND), alert_on(RULES, "AL-005", AMOUNT)),
+    inputs="""
+        currencyisocode npsp__opportunity__c npsp__general_accounting_unit__c npsp__amount__c close_date__c
+    """.split(),
 )
 
 

@@ -91,7 +91,13 @@ CLEAN = CleanSpec(
         alert_on(RULES, "CON-006", "email"),
         *(alert_on(RULES, fix.check_name, fix.column, auto_fixed=True) for fix in FIXES),
     ),
-    inputs=("mailingpostalcode", "external_id__c", "gift_aid_status__c", "is_donor__c"),
+    inputs="""
+        lastname email mobilephone mailingstreet mailingcity mailingpostalcode mailingcountry external_id__c
+        gift_aid_status__c is_donor__c guardian_id__c orphan_mother_is_guardian__c orphan_guardian_first_name__c
+        oprhan_guardian_last_name__c orphan_guardian_relationship__c orphan_mother_not_guardian_reason__c
+        orphan_is_mother_alive__c orphan_mothers_cause_of_death__c orphan_mothers_date_of_death__c
+        orphan_mother_death_verification_method__c
+    """.split(),
 )
 
 # The CRM takes two contacts for one donor by email and office, or else by surname and office.

@@ -154,4 +154,9 @@ CLEAN = CleanSpec(
         alert_on(RULES, "RD-007", END),
         alert_on(RULES, "RD-023", NEXT_PAYMENT),
     ),
+    inputs="""
+        currencyisocode npe03__contact__c npe03__organization__c npe03__amount__c npe03__installment_amount__c
+        npe03__paid_amount__c total_donation_amount__c npsp__day_of_month__c npsp__status__c npsp__closedreason__c
+        npsp__startdate__c npsp__enddate__c npe03__next_payment_date__c number_of_failed_payments__c
+    """.split(),
 )

@@ -139,4 +139,9 @@ CLEAN = CleanSpec(
         alert_on(RULES, "GAU-VR-001", "npsp__active__c"),
         alert_on(RULES, "GAU-VR-002", "gift_aid_eligible__c"),
     ),
+    inputs="""
+        name currencyisocode product_type__c country__c donation_item_code__c allow_single__c allow_recurring__c
+        gift_aid_eligible__c npsp__active__c status__c total_non_zakat_credit__c total_zakat_credit__c
+        total_funds_available_sadaqa__c total_funds_available_zakat__c npsp__total_allocations__c
+    """.split(),
 )

@@ -120,6 +120,10 @@ CLEAN = CleanSpec(
         alert_on(RULES, "SP-004", "orphan__c"),
         alert_on(RULES, "SP-005", "status__c"),
     ),
+    inputs="""
+        donor__c orphan__c recurring_donation__c status__c isactive__c start_date_time__c end_date_time__c
+        sponsorship_deactivation_reason__c
+    """.split(),
 )
 
 UNIT_CLEAN = CleanSpec(
@@ -133,6 +137,10 @@ UNIT_CLEAN = CleanSpec(
     },
     reviews=review_reasons(UNIT_RULES),
     alerts=(alert_on(UNIT_RULES, "SU-005", _DEFERRED_GBP),),
+    inputs="""
+        sponsorship__c donation_date__c deferred_amount_in_gbp__c deferred_amount_in_lc__c
+        local_currency_of_deferred_funds__c
+    """.split(),
 )
 
 

@@ -23,11 +23,10 @@ from sievehouse.functions.sql import among, computed, first_match, literal, name
 from sievehouse.session import in_parallel
 from sievehouse.sources import csv_lines
 from sievehouse.sources.files import FileSystem
+from sievehouse.sources.inbox import FILES_PER_BATCH, arriving_files, verbatim
 from sievehouse.sources.raw import SET_ASIDE
 from sievehouse.specs import SOURCE_FILE
 
-FILES_PER_BATCH = 1000
-
 HEADER, OK, PADDED, CUT, BROKEN = "HEADER", "OK", "PADDED", "CUT", "BROKEN"
 
 # Where a row stood and how it was read. ``text`` is kept unless the row has all of it.
@@ -75,7 +74,7 @@ class ExportFolder:
         """
         paths, alike = sorted(paths), defaultdict(list)
         for path, layout in zip(paths, in_parallel(self._spark, self._layout, paths)):
-            alike[layout].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))
+            alike[layout].append(verbatim(path))
         folder = literal(self._files.absolute(f"{self._folder}/{object_name}") + "/")
         file_name = computed(file_name=f"substring_index(url_decode(replace(file, '+', '%2B')), {folder}, -1)")
         tables = []
@@ -86,10 +85,7 @@ class ExportFolder:
 
     def arrivals(self, object_name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A stream of the ``path`` of each of an object's files, as they appear."""
-        reader = self._spark.readStream.format("binaryFile")
-        reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
-        reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-        return reader.load(f"{self._folder}/{object_name}").where("length > 0").select("path")
+        return arriving_files(self._spark, f"{self._folder}/{object_name}", files_per_batch)
 
     def _layout(self, path: str) -> tuple[tuple[str, ...], str]:
         line = self._files.first_line(path).decode("utf-8-sig")

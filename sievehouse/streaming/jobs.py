@@ -22,8 +22,9 @@ from sievehouse.plans.landing import land_files
 from sievehouse.plans.maintenance import rewrite_tables
 from sievehouse.plans.objects import ObjectPlan
 from sievehouse.plans.staging import Staging, StagingState
-from sievehouse.sources.csv_exports import FILES_PER_BATCH, ExportFolder
+from sievehouse.sources.csv_exports import ExportFolder
 from sievehouse.sources.folder import LandedTables
+from sievehouse.sources.inbox import FILES_PER_BATCH, arriving_files, parquet_delivery
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import Run
 
@@ -33,7 +34,7 @@ log = logging.getLogger(__name__)
 def raw_stream(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Raw rows from Parquet files as they appear anywhere below a folder."""
+    """Fixed columns of Parquet files as they appear below a folder. ``stream_inbox`` follows new ones too."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -85,6 +86,32 @@ def stream_refinement(
     return _start(warehouse, f"refinement/{plan.name}", rows, refine, every)
 
 
+def stream_inbox(
+    warehouse: Warehouse,
+    plan: ObjectPlan,
+    folder: str,
+    tables: Tables | None = None,
+    every: str | None = None,
+    rewrite_every: int | None = None,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Like ``stream_refinement``, but fed by Parquet files whose columns may change while it runs.
+
+    A new column joins staging with the first file that has it, and starts the rules that await it. Rows
+    that came without a column read null there. A column that changes its type stops the stream before
+    anything is published.
+    """
+
+    def refine(batch: DataFrame, run: Run) -> None:
+        if paths := [file.path for file in batch.collect()]:
+            rows = parquet_delivery(warehouse.spark, paths)
+            parents = LandedTables(warehouse) if tables is None else tables
+            _refine(warehouse, plan, lambda staging: staging.absorb(rows, run), parents, run, rewrite_every)
+
+    files = arriving_files(warehouse.spark, folder, files_per_batch or FILES_PER_BATCH)
+    return _start(warehouse, f"refinement/{plan.name}", files, refine, every)
+
+
 def stream_from_raw(
     warehouse: Warehouse,
     plan: ObjectPlan,

@@ -42,7 +42,7 @@ from sievehouse.sources import catalog
 from sievehouse.sources.folder import InputTables, LandedTables, TableFolder
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import Run
-from sievehouse.streaming.jobs import raw_stream, stream_exports, stream_from_raw, stream_refinement
+from sievehouse.streaming.jobs import stream_exports, stream_from_raw, stream_inbox
 
 _QUERY_MODULES = (
     catalog_runs,
@@ -115,19 +115,15 @@ class _Commands:
 
     def stream(self) -> bool:
         """Stage, check and clean one object as rows land in its raw table, or as Parquet files appear in INBOX."""
-        options = self._options
+        options, raw = self._options, self._warehouse.raw(self._options.object)
+        so_far = raw.read() if raw.exists else local_frame(self._spark, [], "id string")
+        (plan,) = object_plans([options.object], self._rules({options.object: so_far}))
+        limits = (options.every, options.rewrite_every, options.files_per_batch)
         if options.inbox is None:
-            raw = self._warehouse.raw(options.object)
-            so_far = raw.read() if raw.exists else local_frame(self._spark, [], "id string")
-            (plan,) = object_plans([options.object], self._rules({options.object: so_far}))
-            limits = (options.every, options.rewrite_every, options.files_per_batch)
-            stream_from_raw(self._warehouse, plan, *limits).awaitTermination()
-            return True
-        tables = self._tables() if options.tables else None
-        schema = self._spark.read.option("recursiveFileLookup", "true").parquet(options.inbox).schema
-        rows = raw_stream(self._spark, options.inbox, schema, options.files_per_batch)
-        (plan,) = object_plans([options.object], self._rules({options.object: rows}))
-        stream = stream_refinement(self._warehouse, plan, rows, tables, options.every, options.rewrite_every)
+            stream = stream_from_raw(self._warehouse, plan, *limits)
+        else:
+            tables = self._tables() if options.tables else None
+            stream = stream_inbox(self._warehouse, plan, options.inbox, tables, *limits)
         stream.awaitTermination()
         return True
 
@@ -136,19 +132,20 @@ class _Commands:
         options, tables, run = self._options, self._tables(), self._run()
         results = []
         for name, chosen in select_rules(self._stored_rules(tables), options.object, options.rule).items():
-            if not Staging(self._warehouse, name).exists:
+            stored = Staging(self._warehouse, name)
+            if not stored.exists:
                 print(f"{name} is not checked, because it has no staging table")
                 continue
-            checker = checking.Checker(self._warehouse, name, chosen, tables)
-            staged = Staging(self._warehouse, name).read()
+            dropped = stored.state.dropped_columns
+            checker = checking.Checker(self._warehouse, name, chosen, tables, dropped_columns=dropped)
             if options.drain:
-                results += checker.drain(staged, options.batch_rows or checking.BATCH_ROWS)
+                results += checker.follow_in_batches(stored, run, options.batch_rows or checking.BATCH_ROWS, drain=True)
             elif options.full:
-                results += checker.full_scan(staged, run)
+                results += checker.full_scan(stored.read(), run)
             elif options.batch_rows:
-                results += checker.incremental(staged, run, options.batch_rows)
+                results += checker.follow_in_batches(stored, run, options.batch_rows)
             else:
-                results += checker.follow_versions(Staging(self._warehouse, name), run)
+                results += checker.follow_versions(stored, run)
         self._present(results=reports.worst_first(checking.results_frame(self._spark, results)))
         return not any(result.error for result in results)
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from itertools import batched
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation
 
 from sievehouse.frames import local_frame, union_all
@@ -106,6 +107,7 @@ class _Evaluation:
             self._due = self._due.where(any_of(*sorted(set(scopes.values()))))
         self._flags = {rule: f"_fails_{number}" for number, rule in enumerate(rules)}
         self._errors = {rule: rule.check.reason for rule in rules if rule.is_broken}
+        self._missing = {rule: rule.check.awaits for rule in rules if rule.is_broken}
         self._deferred = {rule for rule in rules if _must_wait(rule, tables)}
 
     def verdicts(self) -> Verdicts:
@@ -134,7 +136,8 @@ class _Evaluation:
 
     def _result(self, rule: Rule, coverage: Mapping[str, list], failed: Mapping[Rule, int]) -> RuleResult:
         if rule in self._errors or rule in self._deferred:
-            return RuleResult(rule, error=self._errors.get(rule), deferred=rule in self._deferred)
+            error, missing = self._errors.get(rule), self._missing.get(rule)
+            return RuleResult(rule, error=error, deferred=rule in self._deferred, missing_column=missing)
         rows, high_version, load_run = coverage[self._scope(rule)]
         return RuleResult(rule, rows, failed.get(rule, 0), high_version, load_run)
 
@@ -152,7 +155,7 @@ class _Evaluation:
             try:
                 return work(rule)
             except _RULE_ERRORS as error:
-                self._errors[rule] = error_text(error)
+                self._errors[rule], self._missing[rule] = error_text(error), _unresolved_column(error)
                 return None
 
         outcomes = zip(rules, in_parallel(self._staged.sparkSession, attempt, rules))
@@ -224,6 +227,12 @@ class _Evaluation:
         return checkpointed(records.rows.join(not_due, KEY, "left_anti"))
 
 
+def _unresolved_column(error: Exception) -> str | None:
+    if not isinstance(error, AnalysisException) or not (error.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
+        return None
+    return error.getMessageParameters()["objectName"].split("`.`")[-1].strip("`").lower()
+
+
 def _must_wait(rule: Rule, tables: Tables) -> bool:
     parent = rule.check.skip_if_empty if isinstance(rule.check, Check) else None
     return bool(parent) and (parent not in tables or tables[parent].isEmpty())

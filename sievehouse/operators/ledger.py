@@ -21,6 +21,9 @@ from sievehouse.specs import KEY, VERSION, Run
 OPEN, RESOLVED = "Open", "Resolved"
 IS_OPEN = f"resolution_status = {literal(OPEN)}"
 
+# The resolution of entries whose rule reads a column that the source no longer has.
+COLUMN_DROPPED = "COLUMN_DROPPED"
+
 ENTRY_KEY = ("rule_id", KEY, "first_run")
 ENTRIES = f"""
     {FAILURES}, first_run bigint, first_detected_at timestamp, last_detected_at timestamp,

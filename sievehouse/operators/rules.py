@@ -72,7 +72,8 @@ class Rule:
 class RuleResult:
     """The counts of one rule in one run, with the highest version and load that it saw.
 
-    A ``deferred`` rule did not run, because it waits for its parent table to be loaded.
+    A ``deferred`` rule did not run, because it waits for its parent table to be loaded. If the ``error``
+    is that a column is not there, ``missing_column`` names it in lower case.
     """
 
     rule: Rule
@@ -82,6 +83,7 @@ class RuleResult:
     etl_run_id: int | None = None
     error: str | None = None
     deferred: bool = False
+    missing_column: str | None = None
 
     @property
     def is_complete(self) -> bool:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from functools import partial
@@ -19,7 +19,7 @@ from sievehouse.operators.joins import STORED
 from sievehouse.operators.latest import after_cursor, current, live
 from sievehouse.operators.links import with_resolutions
 from sievehouse.operators.partners import OFFER, moved_offers, partners
-from sievehouse.operators.rules import ERROR, Rule, RuleResult, Verdicts
+from sievehouse.operators.rules import BATCHED, ERROR, FAILURES, Rule, RuleResult, Verdicts
 from sievehouse.operators.sampling import Sample
 from sievehouse.plans.rule_state import RuleState
 from sievehouse.plans.staging import Staging
@@ -30,7 +30,7 @@ from sievehouse.sources.folder import InputTables, Mark
 from sievehouse.sources.warehouse import Warehouse
 from sievehouse.specs import DEFAULT_SPEC, KEY, VERSION, Run, TableSpec
 
-FULL, INCREMENTAL, CHANGES, SAMPLE = "FULL", "INCREMENTAL", "CHANGES", "SAMPLE"
+FULL, INCREMENTAL, CHANGES, SAMPLE, RELOAD = "FULL", "INCREMENTAL", "CHANGES", "SAMPLE", "RELOAD"
 BATCH_ROWS = 100_000
 
 _OUTCOME = """
@@ -66,7 +66,8 @@ class Checker:
     """Runs one object's rules and remembers what they found.
 
     Each run writes the ledger, then the results, then the rules' states. The ledger gets every
-    failure, because the gate goes by it.
+    failure, because the gate goes by it. A rule that cannot run keeps its open entries, unless it
+    lacks one of the ``dropped_columns``, which a reload took away: the faulty values are then gone.
     """
 
     def __init__(
@@ -77,11 +78,13 @@ class Checker:
         tables: Tables | None = None,
         *,
         spec: TableSpec = DEFAULT_SPEC,
+        dropped_columns: Collection[str] = (),
     ) -> None:
         self._warehouse = warehouse
         self._rules = list(rules)
         self._tables = tables
         self._spec = spec
+        self._dropped_columns = {name.lower() for name in dropped_columns}
         self._ledger = _ledger_table(warehouse, object_name)
         self._states = warehouse.document(f"rules/{object_name}")
 
@@ -140,11 +143,13 @@ class Checker:
     ) -> list[RuleResult]:
         """Check what lies past each rule's own cursor, in one scan for all of them.
 
-        With ``batch_rows``, only that many of the oldest rows are checked, plus all that tie with
-        the last: the cursor could never come back for those.
+        A bare table does not tell what its rows said before, so rules that span records scan all of it.
+        With ``batch_rows``, every rule checks only that many of the oldest rows, plus all that tie with
+        the last: the cursor could never come back for those. ``follow_in_batches`` adds their partners.
         """
         rules, states = self._due(run)
-        scopes, waiting = {}, {}
+        spanning, rules = ([], rules) if batch_rows else _spanning_and_others(rules)
+        results, scopes, waiting = self._check(spanning, staged, run, FULL), {}, {}
         for unchecked, sharing in _by_backlog(rules, states).items():
             scope = unchecked
             if batch_rows:
@@ -152,11 +157,13 @@ class Checker:
                 waiting |= {rule.rule_id: versions.count for rule in sharing}
                 scope = all_of(unchecked, oldest(versions.rows, batch_rows, versions.count))
             scopes |= {rule.rule_id: scope for rule in sharing}
-        return self._check(rules, staged, run, INCREMENTAL, scopes, waiting=waiting)
+        return results + self._check(rules, staged, run, INCREMENTAL, scopes, waiting=waiting)
 
     def follow_history(self, raw: DataFrame, run: Run) -> list[RuleResult]:
-        """An incremental run straight on a raw history. Only rows past a cursor are staged for it."""
-        return self._past_cursors(self._due(run)[0], current(raw, self._spec), self._past_lowest_cursor(raw), run)
+        """An incremental run straight on a raw history. Only rules that span records have all of it staged."""
+        (spanning, others), staged = _spanning_and_others(self._due(run)[0]), current(raw, self._spec)
+        recent = self._past_lowest_cursor(raw)
+        return self._check(spanning, staged, run, FULL) + self._past_cursors(others, staged, recent, run)
 
     def follow_versions(self, staging: Staging, run: Run) -> list[RuleResult]:
         """An incremental run that reads only staging's last changes, if all rules have kept up.
@@ -164,10 +171,8 @@ class Checker:
         A version says nothing about a record's partners, nor about what a reload has taken away or set
         back. So rules that span records follow arrivals here too, and after a reload all rules do, once.
         """
-        (rules, states), staged = self._due(run), staging.state
-        outdated = [rule for rule in rules if (states[rule.rule_id].arrivals_through or 0) < staged.reloaded_run]
-        if outdated:
-            self._save({rule.rule_id: states[rule.rule_id].no_further_than(staged.high) for rule in outdated})
+        rules, _ = self._due(run)
+        outdated = self._set_back_by_reload(rules, staging)
         by_arrival = [rule for rule in rules if not rule.is_broken and (rule.needs or rule in outdated)]
         by_version = [rule for rule in rules if rule not in by_arrival]
         recent = staging.recent(self._lowest_cursor(by_version), VERSION)
@@ -185,10 +190,39 @@ class Checker:
         """
         return self._follow_arrivals(self._due(run)[0], staging, run)
 
+    def follow_in_batches(
+        self, staging: Staging, run: Run, batch_rows: int = BATCH_ROWS, *, drain: bool = False
+    ) -> list[RuleResult]:
+        """Check one batch of a staging table's backlog, or ``drain`` all of it. Staging may change between calls.
+
+        Batches go by version, so they pass over partners, deletions and late rows. A rule that spans
+        records, or has not seen the last reload, makes up for those once its last batch is done: it
+        follows the arrivals since its first batch, in a run of its own, and so needs no full scan.
+        """
+        states, staged = self.states(), staging.state
+        fresh = [r for r in self._rules if states[r.rule_id].rule_state is None and not self._open_count([r])]
+        self._save({r.rule_id: self._having_seen(r, states[r.rule_id], staged.run_id) for r in fresh})
+        outdated = self._set_back_by_reload(self._rules, staging)
+        rows = staging.read()
+        results = self.drain(rows, batch_rows, run.at) if drain else self.incremental(rows, run, batch_rows)
+
+        states, stuck = self.states(), [result.rule for result in results if not result.is_complete]
+
+        def has_missed_changes(rule: Rule) -> bool:
+            state = states[rule.rule_id]
+            if rule.is_broken or rule in stuck or state.rule_state == BATCHED:
+                return False
+            moved = (state.arrivals_through or 0) < staged.written_run or self._parent_may_have_grown(rule, state)
+            return rule in outdated or bool(rule.needs and moved)
+
+        if behind := list(filter(has_missed_changes, self._rules)):
+            results += self._follow_arrivals(behind, staging, self._warehouse.new_run(run.at))
+        return results
+
     def drain(
         self, staged: DataFrame, batch_rows: int = BATCH_ROWS, at: datetime | None = None
     ) -> list[RuleResult]:
-        """Run batches, each stored as a run of its own, until every rule has caught up."""
+        """Run batches, each stored as a run of its own, until every rule's cursor has caught up."""
         if batch_rows < 1:
             raise ValueError("a batch needs at least one row")
         results = []
@@ -206,6 +240,17 @@ class Checker:
         self._record([_outcome(result) | marked for result in results], run, SAMPLE)
         return results
 
+    def _set_back_by_reload(self, rules: Sequence[Rule], staging: Staging) -> list[Rule]:
+        """The rules that have not followed the last reload. No cursor of theirs stays past its highest version."""
+        states, staged = self.states(), staging.state
+        outdated = [rule for rule in rules if (states[rule.rule_id].arrivals_through or 0) < staged.reloaded_run]
+        if outdated:
+            self._save({rule.rule_id: states[rule.rule_id].no_further_than(staged.high) for rule in outdated})
+        return outdated
+
+    def _having_seen(self, rule: Rule, state: RuleState, run_id: int) -> RuleState:
+        return replace(state, arrivals_through=run_id, parent_mark=self._parent_mark(rule))
+
     def _lowest_cursor(self, rules: Sequence[Rule]) -> int | None:
         states = self.states()
         cursors = [states[rule.rule_id].cursor_at for rule in rules if not rule.is_broken]
@@ -341,6 +386,7 @@ class Checker:
         may_resolve = self._open_count(rules) > 0
         listed = may_resolve and scopes is not None
         verdicts = evaluate(staged, rules, run.at, self._tables, scopes=scopes, batch=batch, list_checked=listed)
+        self._withdraw([each.rule for each in verdicts.results if each.missing_column in self._dropped_columns], run)
         entries = None
         if may_resolve and verdicts.completed and (scopes is None or verdicts.checked.count):
             # A query also has a say on ids that are not staged, and those may lie in any bucket.
@@ -348,6 +394,16 @@ class Checker:
             entries = ledger.rechecked(self._ledger.read(near=near).where(ledger.IS_OPEN), verdicts, scopes, staged)
         return self._commit(verdicts, entries, staged, run, kind, waiting)
 
+    def _withdraw(self, rules: Sequence[Rule], run: Run) -> None:
+        """Resolve all open entries of rules whose column is gone, which would otherwise shut the gate for good."""
+        if not self._open_count(rules):
+            return
+        entries = self._open_entries(rules).withColumns(computed(resolution=literal(ledger.COLUMN_DROPPED)))
+        nothing = local_frame(self._warehouse.spark, [], FAILURES)
+        changes = ledger.reconcile(entries, nothing, run, resolved_by=f"{RELOAD} run {run.id}")
+        draft = self._ledger.draft(as_changes(changes, stored=STORED).drop(STORED), run)
+        self._ledger.publish(draft, open=self._open_counts() | {str(rule.rule_id): 0 for rule in rules})
+
     def _commit(
         self,
         verdicts: Verdicts,
@@ -366,7 +422,7 @@ class Checker:
             behind = waiting[rule_id] - result.rows_checked if waiting and result.is_complete else 0
             state = states[rule_id].after(result, run, behind)
             if result.is_complete and kind in (FULL, CHANGES):
-                state = replace(state, arrivals_through=run.id, parent_mark=self._parent_mark(result.rule))
+                state = self._having_seen(result.rule, state, run.id)
             reached[rule_id] = state
             progress = {
                 "batch_no": state.run_count,
@@ -412,6 +468,10 @@ class Checker:
         self._states.save(self._states.load() | changed)
 
 
+def _spanning_and_others(rules: Sequence[Rule]) -> tuple[list[Rule], list[Rule]]:
+    return [rule for rule in rules if rule.needs], [rule for rule in rules if not rule.needs]
+
+
 def _by_backlog(rules: Sequence[Rule], states: Mapping[int, RuleState]) -> dict[str, list[Rule]]:
     """The rules that can run, grouped by the condition that their unchecked rows meet."""
     groups: dict[str, list[Rule]] = {}

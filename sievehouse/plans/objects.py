@@ -45,7 +45,8 @@ class ObjectPlan:
     ) -> Gate:
         """Run the rules, including those whose column has only just arrived, and say what blocks cleaning."""
         columns = staging.source_columns().names
-        checker = Checker(warehouse, self.name, [rule.given(columns) for rule in self.rules], tables)
+        rules = [rule.given(columns) for rule in self.rules]
+        checker = Checker(warehouse, self.name, rules, tables, dropped_columns=staging.state.dropped_columns)
         if full_scan:
             checker.full_scan(staging.read(), run)
         elif self.rules:

@@ -36,6 +36,7 @@ class StagingState:
     ``cursor`` is the highest version ever seen and ``high`` the highest ever live. ``rows_deleted``
     includes the rows that were replaced, and ``rows_newer`` are the live ones above the earlier
     ``high``. ``earlier`` says where the table stood before the run, unless that rewrote it.
+    ``dropped_columns`` are those that reloads have taken away and no later reload has brought back.
 
     Later stages learn from the last four fields what they can follow: the last runs that rebuilt the
     table, followed a reload and wrote anything, and the run since which replaced rows are still stored.
@@ -54,6 +55,7 @@ class StagingState:
     keys_added: int | None = 0
     keys_removed: int | None = 0
     earlier: dict[str, int | None] = field(default_factory=dict)
+    dropped_columns: list[str] = field(default_factory=list)
     rebuilt_run: int = 0
     reloaded_run: int = 0
     written_run: int = 0
@@ -218,7 +220,8 @@ class Staging:
         )
         rows = rows.where(f"{KEY} IS NOT NULL").drop("_old_digest", "_old_run", "_was_live", *dropped.names)
         draft = self._table.draft(rows, run, whole=True, **_progress(StagingState()))
-        facts = seen.get | {"raw_mark": raw_mark, "reloaded_run": run.id}
+        gone = {*before.dropped_columns, *map(str.lower, dropped.names)} - set(map(str.lower, loaded.columns))
+        facts = seen.get | {"raw_mark": raw_mark, "reloaded_run": run.id, "dropped_columns": sorted(gone)}
         news = {"rows_written": facts["changed_keys"], "rows_newer": facts["rows_inserted"]}
         return self._publish(draft, before, run, **facts, **news)
 
@@ -290,9 +293,9 @@ class Staging:
         self._table.publish(draft, state=asdict(state))
         return self._logged(state)
 
-    def _lasting(self, before: StagingState) -> dict[str, int | None]:
+    def _lasting(self, before: StagingState) -> dict[str, object]:
         """What holds after a run that writes nothing."""
-        names = ("high", "staged_rows", "rebuilt_run", "reloaded_run", "written_run")
+        names = ("high", "staged_rows", "dropped_columns", "rebuilt_run", "reloaded_run", "written_run")
         return {name: getattr(before, name) for name in names} | {"images_since": self.images_since}
 
     def _is_dated_anew(self, raw: DataFrame) -> bool:

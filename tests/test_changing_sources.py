@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Row
 
+from sievehouse.crm.objects import CLEAN_SPECS
 from sievehouse.functions.numbers import as_integer
+from sievehouse.functions.times import as_of
 from sievehouse.operators import checks
-from sievehouse.operators.cleaning import AlertRule, CleanSpec
+from sievehouse.operators.cleaning import AlertRule, CleanSpec, standardize, tag_review
 from sievehouse.operators.latest import current
 from sievehouse.operators.rules import CRITICAL, HIGH, Rule, numbered
 from sievehouse.plans import landing
@@ -20,7 +24,7 @@ from sievehouse.plans.refresh import refresh
 from sievehouse.plans.staging import Staging
 from sievehouse.sources.catalog import resolve_rules
 from sievehouse.specs import TableSpec
-from sievehouse.streaming.jobs import stream_exports, stream_from_raw
+from sievehouse.streaming.jobs import stream_exports, stream_from_raw, stream_inbox
 from tests.support import PowerCut, day, export, raw_table, rid, rows_of, version
 
 RULES = numbered(
@@ -167,3 +171,74 @@ def test_two_streams_take_each_record_from_its_file_to_the_ledger_once(spark, wa
     assert rows_of(staging.read(), "size", "colour") == [("3", "blue"), ("7", None), ("big", None)]
     assert rows_of(all_exceptions(warehouse), "record_id", "resolved_run") == [(rid(1), None)]
     assert rows_of(warehouse.table("quarantine/gift").read(), "text") == ['"broken']
+
+
+def awaiting(column: str, severity: str, rule_id: int) -> Rule:
+    """A catalog rule that needs a value in a column which has not arrived."""
+    entry = {"object_name": "gift", "check_name": column.upper(), "check_type": "NOT_NULL", "target_column": column}
+    return resolve_rules([Row(rule_id=rule_id, severity=severity, description="", **entry)], {})["gift"][0]
+
+
+@pytest.mark.parametrize("by_arrival", [False, True])
+def test_a_dropped_column_takes_its_exceptions_along_but_a_mistyped_rule_keeps_them(
+    warehouse, tmp_path, cut_power, by_arrival
+):
+    def plan(weight_column: str) -> ObjectPlan:
+        rules = [
+            Rule("gift", "WEIGHT", HIGH, checks.numeric(weight_column), rule_id=1),
+            Rule("gift", "SIZE", CRITICAL, checks.numeric("SIZE"), rule_id=2),
+            awaiting("note", CRITICAL, 3),
+        ]
+        gate = GatePolicy.RECORD if by_arrival else GatePolicy.OBJECT
+        return ObjectPlan("gift", rules, CleanSpec("gift", {"heft": "upper(weight)"}), gate, by_arrival=by_arrival)
+
+    reload(warehouse, tmp_path, run := warehouse.new_run(), "weight,Size,note", (1, 1, "x", "x", ""), (2, 1, "", "x"))
+    refresh(warehouse, [plan("weight")], run)
+    reload(warehouse, tmp_path, run := warehouse.new_run(), "weight", (1, 1, "x"))
+    cut_power("control/results")
+    with pytest.raises(PowerCut):
+        refresh(warehouse, [plan("wieght")], run)
+    (outcome,) = refresh(warehouse, [plan("wieght")], run)
+
+    assert (outcome.status, outcome.open_exceptions, outcome.open_critical) == ("Success", 1, 0)
+    assert rows_of(all_exceptions(warehouse), "check_name", "resolved_run", "resolution") == [
+        *[("NOTE", 2, "COLUMN_DROPPED")] * 2,
+        *[("SIZE", 2, "COLUMN_DROPPED")] * 2,
+        ("WEIGHT", None, None),
+    ]
+    assert rows_of(CleanLayer(warehouse, plan("weight").clean).read(), "id", "heft") == [(rid(1), "X")]
+
+
+def test_a_running_stream_follows_the_columns_of_its_inbox(warehouse, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+
+    def deliver(name: str, *rows: dict) -> None:
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / name)
+        (tmp_path / name).rename(inbox / name)
+
+    deliver("a.parquet", version(1, 1, size="1"))
+    deliver("b [1].parquet", version(2, 1, size="2", colour="red"))
+    stream = stream_inbox(warehouse, ObjectPlan("gift", [awaiting("note", HIGH, 1)]), str(inbox), every="1 second")
+    try:
+        stream.processAllAvailable()
+        deliver("c.parquet", version(3, 2, note="new"))
+        stream.processAllAvailable()
+        deliver("d.parquet", version(4, 3, size=4))
+        with pytest.raises(StreamingQueryException, match="size:bigint"):
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert rows_of(Staging(warehouse, "gift").read(), "id", "size", "colour", "note") == [
+        (rid(1), "1", None, None),
+        (rid(2), "2", "red", None),
+        (rid(3), None, None, "new"),
+    ]
+    assert rows_of(all_exceptions(warehouse), "record_id") == [rid(1), rid(2)]
+
+
+@pytest.mark.parametrize("name", CLEAN_SPECS)
+def test_every_clean_table_names_the_columns_that_it_can_do_without(spark, name):
+    spec = CLEAN_SPECS[name]
+    rows = tag_review(standardize(raw_table(spark, [version(1, 1)], spec.inputs), spec), spec.reviews, day(1))
+    alerts = [as_of(part, day(1)) for alert in spec.alerts for part in (alert.check.fails, alert.check.evidence)]
+    assert rows.selectExpr("id", *alerts).first().id == rid(1)

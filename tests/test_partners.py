@@ -8,12 +8,15 @@ import pytest
 
 from sievehouse import scratch
 from sievehouse.operators import checks
+from sievehouse.operators.latest import current
 from sievehouse.operators.rules import HIGH, Rule, numbered
-from sievehouse.plans.checking import all_exceptions, result_history
+from sievehouse.plans.checking import Checker, all_exceptions, result_history
 from sievehouse.plans.landing import land_delivery
 from sievehouse.plans.maintenance import rewrite_tables
 from sievehouse.plans.objects import ObjectPlan
 from sievehouse.plans.refresh import refresh, require_success
+from sievehouse.plans.staging import Staging
+from sievehouse.sources.folder import LandedTables
 from sievehouse.streaming.jobs import stream_from_raw
 from tests.support import PowerCut, raw_table, rid, rows_of, version
 
@@ -107,3 +110,40 @@ def test_a_twin_that_came_and_went_around_an_abandoned_run_leaves_nothing_open(
         rewrite_tables(warehouse, warehouse.new_run(), "fund", "staging")
     deliver(version(3, 4, code="c"))
     assert open_entries(warehouse) == []
+
+
+def fund(record: int, on: int, run: int, code: str, parent: int = 1, **more) -> dict:
+    return version(record, on, run, code=code, parent=rid(parent), donor=rid(record), **more)
+
+
+def test_batches_end_in_the_ledger_of_a_full_scan_although_staging_changes_between_them(spark, warehouse):
+    staging, funds, donors = Staging(warehouse, "fund"), [], []
+
+    def deliver_and_check(delivery: list[dict], news: list[dict], drain: bool) -> None:
+        funds.extend(delivery)
+        donors.extend(news)
+        land_delivery(warehouse, "donor", raw_table(spark, news), run := warehouse.new_run())
+        staging.absorb(raw_table(spark, delivery), run)
+        Checker(warehouse, "fund", RULES, LandedTables(warehouse)).follow_in_batches(staging, run, 5, drain=drain)
+
+    first = [fund(1, 1, 1, "a"), fund(2, 1, 1, "a"), fund(3, 2, 1, "b", 4), fund(4, 2, 1, "c"), fund(5, 3, 1, "d", 7)]
+    deliver_and_check([*first, fund(6, 9, 1, "e")], [version(5, 1)], drain=False)
+    assert [entry[:2] for entry in open_entries(warehouse)] == [
+        ("ORPHAN", rid(5)),
+        ("SHARED", rid(1)),
+        ("SHARED", rid(2)),
+    ]
+    mended, deleted, late = fund(2, 4, 2, "f"), fund(4, 4, 2, "c", isdeleted="true"), fund(7, 1, 2, "b")
+    deliver_and_check([mended, deleted, late], [version(5, 2, isdeleted="true")], drain=True)
+    assert open_entries(warehouse) == plain_failures(funds, donors) and len(open_entries(warehouse)) == 4
+    assert set(rows_of(result_history(warehouse), "run_kind")) == {"INCREMENTAL", "CHANGES"}
+
+
+def test_runs_on_a_bare_table_or_history_report_and_release_unchanged_twins(spark, warehouse):
+    checker = Checker(warehouse, "fund", RULES[:1])
+    funds = [fund(1, 1, 1, "a"), fund(2, 2, 2, "a"), fund(2, 3, 3, "b")]
+    checker.follow_history(raw_table(spark, funds[:1]), warehouse.new_run())
+    checker.incremental(current(raw_table(spark, funds[:2])), warehouse.new_run())
+    assert open_entries(warehouse) == plain_failures(funds[:2], []) != []
+    checker.follow_history(raw_table(spark, funds), warehouse.new_run())
+    assert open_entries(warehouse) == []

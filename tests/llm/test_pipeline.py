@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from sievehouse.llm import queries
 from sievehouse.llm.curriculum import in_training_order
@@ -41,3 +43,29 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], []))) == []
+
+
+@pytest.fixture(scope="module")
+def odd_folder(spark, tmp_path_factory) -> str:
+    rows = numbered(f"{'you numpty ' * (n >= 40)}{prose(n, 60)}" for n in range(50)) + odd_rows(long_words=20_000)
+    labels = [{"doc_id": n, "toxic": int(n >= 40)} for n in range(50)]
+    return write_tables(spark, tmp_path_factory.mktemp("odd"), rows, labels, [{"item_id": 1, "text": PASSAGE}])
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_odd_rows_on_its_own(spark, odd_folder, name):
+    docs = queries.table(spark, odd_folder, "documents").where("doc_id IS NULL OR doc_id >= 9000")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, odd_folder)
+    if name == "token_ids":
+        stored = rows_of(result, "doc_id", "n_tokens")
+        assert [doc_id for doc_id, _ in stored] == rows_of(docs, "doc_id")
+        assert [doc_id for doc_id, tokens in stored if tokens == 1] == [None, 9000, 9001]
+        return
+    given, kept = Counter(rows_of(docs)), Counter(rows_of(result))
+    assert result.dtypes == docs.dtypes
+    if name == "near_duplicates":
+        assert Counter(row[0] for row in (given - kept).elements()) == Counter([None, 9001, 9002, 9100])
+    elif name == "mixing":
+        assert kept and all(times <= 3 * given[row] for row, times in kept.items())
+    else:
+        assert kept == given

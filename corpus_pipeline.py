@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds the tables
 ``documents``, ``labels`` and ``benchmark``. All but the last return rows of ``docs`` unchanged.
-Odd rows and empty tables get the results that the stages' operators describe.
+Every stage reads texts whole, ignores extra columns of any name, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -17,28 +17,43 @@ from sievehouse.scratch import written
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents takes for toxic."""
+    """Drop what a model of the folder's labelled documents takes for toxic.
+
+    Only the text decides, a null one like an empty one, so repeated rows stay or go together.
+    """
     model = queries.toxicity_model(queries.table(spark, sf_dir, "documents"), sf_dir)
     return drop_toxic(docs, model, queries.TOXIC_FROM)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each SimHash group."""
+    """Keep the document with the least id of each SimHash group.
+
+    A null id comes last, and a repeated row stays once. Null texts and others without words are one group.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Only the text decides, so repeated rows stay or go together. Null texts and others without words stay.
+    """
     return decontaminate(docs, queries.table(spark, sf_dir, "benchmark"), queries.BENCHMARK_WINDOW)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, each as often as the mix takes it: up to three times, or never."""
+    """The documents in training order, each as often as the mix takes it: up to three times, or never.
+
+    Null is a source like any other, a null text weighs nothing, and each repeat of a row is a document.
+    """
     return queries.mixed(docs)
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store the mix as token ids in its training order, and report what reads back."""
+    """Store the mix as token ids in its training order, and report what reads back.
+
+    Every row is stored, also under a null or repeated id. A null or empty text is the end id alone.
+    """
     return queries.stored_tokens(docs, keep_order=True)
 
 

@@ -8,7 +8,7 @@ from sievehouse.crm.cleaning import alert_on, review_reasons
 from sievehouse.functions.numbers import as_amount, exponent_as_amount
 from sievehouse.functions.sql import all_of, any_of
 from sievehouse.functions.text import as_boolean, blank, is_word, upper_trimmed
-from sievehouse.operators import checks
+from sievehouse.operators import checks, choices
 from sievehouse.operators.cleaning import CleanSpec
 from sievehouse.operators.fixes import Fix
 from sievehouse.operators.rules import CRITICAL, HIGH, LOW, MEDIUM, Rule
@@ -26,6 +26,13 @@ LISTINGS = {
     "GAU-017": "regional_office_code__c",
 }
 
+# The fields that hold several choices, by the rule that keeps them tidy.
+CHOICE_FIELDS = {
+    "GAU-CH-001": "donation_type__c",
+    "GAU-CH-002": "donation_frequency__c",
+    "GAU-CH-003": "stipulation__c",
+}
+
 _NON_ZAKAT = "total_non_zakat_credit__c"
 _ZAKAT = "total_zakat_credit__c"
 _ALLOCATED = "npsp__total_allocations__c"
@@ -145,3 +152,11 @@ CLEAN = CleanSpec(
         total_funds_available_sadaqa__c total_funds_available_zakat__c npsp__total_allocations__c
     """.split(),
 )
+
+
+def choice_rules() -> list[Rule]:
+    """The rules on lists of choices. Unlike the packs above, they need an active session."""
+    return [
+        _rule(name, LOW, choices.tidy_choices(column), "A choice is empty, padded or listed twice")
+        for name, column in CHOICE_FIELDS.items()
+    ]

@@ -138,6 +138,19 @@ def rule_timeline(results: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def scorecard_by_run(results: DataFrame) -> DataFrame:
+    """Per stored run and object: its rules by outcome, and the verdicts and failures of them all."""
+    return results.groupBy("run_id", "object_name").agg(
+        *named(
+            rules="count(*)",
+            failing_rules=f"count_if({_has_status(FAIL)})",
+            broken_rules=f"count_if({_has_status(ERROR)})",
+            verdicts="coalesce(sum(rows_checked), 0)",
+            failures="coalesce(sum(failed_count), 0)",
+        )
+    )
+
+
 def latest_rule_results(catalog: DataFrame, results: DataFrame, states: DataFrame) -> DataFrame:
     """Every rule of the catalog with its newest result and its cursor."""
     last = results.groupBy("rule_id").agg(

@@ -209,3 +209,10 @@ tests AS (
 SELECT *, CASE WHEN detail = 0 THEN 'PASS' WHEN test_name = 'clean_vs_staging' THEN 'WARN'
                ELSE 'FAIL' END AS result
 FROM tests"""
+
+RECENT_RULE_RESULTS = f"""
+SELECT run_no AS run_id, r.object_name, count(*) AS rules, {tally("check_status = 'FAIL'")} AS failing_rules,
+       {tally("check_status = 'ERROR'")} AS broken_rules, coalesce(sum(rows_checked), 0)::BIGINT AS verdicts,
+       coalesce(sum(failed_count), 0)::BIGINT AS failures
+FROM ({incremental_results(*MONTHLY)}) JOIN rule_catalog r USING (rule_id)
+WHERE run_no > 1 GROUP BY ALL"""

@@ -62,6 +62,11 @@ def check_fund_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return _open_exceptions(spark, data_dir, funds.BALANCE_RULES)
 
 
+def check_fund_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funds whose gift types, frequencies or stipulations have an empty, padded or repeated choice."""
+    return _open_exceptions(spark, data_dir, funds.choice_rules())
+
+
 def check_recurring_donations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurring donations with faulty amounts, dates or links."""
     return _open_exceptions(spark, data_dir, donations.RULES)

@@ -390,3 +390,13 @@ SELECT check_name, {tally("baseline")} AS baseline_count, {tally("candidate")} A
        only_baseline + only_candidate = 0 AS at_parity
 FROM (VALUES ('CAM-005'), ('CAM-008'), ('CAM-009'), ('CAM-011')) checks (check_name)
 LEFT JOIN sides USING (check_name) GROUP BY check_name"""
+
+CHECK_FUND_CHOICES = f"""
+WITH fields AS (
+    SELECT record_id, unnest(['GAU-CH-001', 'GAU-CH-002', 'GAU-CH-003']) AS check_name,
+           unnest([donation_type__c, donation_frequency__c, stipulation__c]) AS listed
+    FROM {current("item")}),
+choices AS (SELECT *, unnest(string_split(listed, ';')) AS choice FROM fields WHERE NOT {blank("listed")})
+SELECT check_name, record_id, 'LOW' AS severity, listed AS exception_value
+FROM choices GROUP BY check_name, record_id, listed
+HAVING bool_or(choice IS DISTINCT FROM {value("choice")}) OR count(DISTINCT lower(choice)) < count(*)"""

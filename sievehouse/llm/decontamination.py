@@ -2,6 +2,8 @@
 
 Each task cuts its documents into shards of a few megabytes, sorts a shard's suffixes and searches
 them for every suffix of the benchmark. The corpus is not shuffled, and words are compared exactly.
+A search ends at once if no suffix of the shard opens with the same few words, so a large benchmark
+costs little more than a small one.
 
 Words are runs of ASCII letters and digits and of non-ASCII characters, with A-Z lower-cased. Places
 count words from 0.
@@ -24,7 +26,7 @@ from sievehouse.frames import union_all
 from sievehouse.llm.batches import annotate, blocks, map_batches, shared
 from sievehouse.llm.columns import unused_names, whole_text
 from sievehouse.llm.ordering import fetch_in_parts
-from sievehouse.llm.suffix_array import BREAK, SuffixArray, match_lengths
+from sievehouse.llm.suffix_array import BREAK, SuffixArray, match_lengths, opening_slots
 from sievehouse.llm.words import alphabet, bounds_of, covered, owners, ranges, split_words
 from sievehouse.operators.joins import lookup
 from sievehouse.scratch import written
@@ -34,6 +36,8 @@ SHARD_BYTES = 4 * 1024 * 1024
 # A larger benchmark is searched for in parts of this size, with one pass over the corpus for each.
 BENCHMARK_PART_BYTES = 16 * 1024 * 1024
 
+_OPENING_WORDS = 4
+
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 _LETTERS = alphabet(bytes(byte for byte in range(128) if byte not in _ALPHANUMERIC), fold_case=True)
 _OVERLAPS = "array<struct<start: bigint, end: bigint, passage: string>>"
@@ -75,8 +79,7 @@ def passages(benchmark: DataFrame, window: int = 10) -> DataFrame:
 
     def windows(texts: pa.Array) -> dict:
         words = split_words(texts, _LETTERS)
-        widths = np.minimum(np.diff(words.bounds), window)
-        counts = np.where(widths, np.diff(words.bounds) - widths + 1, 0)
+        widths, counts = _windows_of(np.diff(words.bounds), window)
         spelt = _spelt(words.vocabulary, words.ids, ranges(words.bounds[:-1], counts), widths.repeat(counts))
         return {"windows": pa.ListArray.from_arrays(bounds_of(counts), spelt)}
 
@@ -180,7 +183,7 @@ class _Benchmark:
     def overlaps(self, texts: pa.Array) -> dict:
         shard, index, places = self._index(texts)
         found, hit_items, sets = [np.zeros((3, 0), np.int64)], [np.zeros(0, np.int64)], {}
-        for length, starts, low, high in index.narrow(self._items.ids):
+        for length, starts, low, high in index.narrow(self._items.ids, self._possible_starts(index)):
             items, _ = self._items.locate(starts)
             whole = np.minimum(self._items.lengths[items], self._window) == length
             # Equal windows have one range of suffixes, which is listed once for all the items that hold them.
@@ -218,6 +221,18 @@ class _Benchmark:
         columns = [self._item_ids.take(items), lengths[best], item_starts, doc_ids.take(docs), doc_starts]
         return pa.record_batch(columns, ["item_id", "length", "item_start", "doc_id", "doc_start"])
 
+    def _possible_starts(self, index: SuffixArray) -> np.ndarray:
+        """The starts of all windows but those that are certain not to occur in a shard."""
+        starts, slots, too_short = self._openings
+        return starts[too_short | index.may_open_with(slots, min(_OPENING_WORDS, self._window))]
+
+    @cached_property
+    def _openings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each window's start, the slot of its opening, and whether it is too short to have one."""
+        words, (widths, counts) = min(_OPENING_WORDS, self._window), _windows_of(self._items.lengths, self._window)
+        starts = ranges(self._items.bounds[:-1], counts)
+        return starts, opening_slots(self._items.ids, words)[starts], np.repeat(widths < words, counts)
+
     def _longest_per_text(self, shard: _Sequence, items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """Follow the windows that occur to the end of their runs. Only the words and items hit take part."""
         words, places = _runs_of(np.where(covered(starts, ends, len(shard.ids)), shard.ids, BREAK))
@@ -247,6 +262,12 @@ class _Benchmark:
         return {word: number for number, word in enumerate(self._vocabulary.to_pylist())}
 
 
+def _windows_of(lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The width and the number of the windows of items with so many words."""
+    widths = np.minimum(lengths, window)
+    return widths, np.where(widths, lengths - widths + 1, 0)
+
+
 def _runs_of(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words with one break after each run of them, and the places that they come from."""
     is_word = ids != BREAK

@@ -9,6 +9,9 @@ import numpy as np
 # Ends a run of words, and equals nothing, not even itself.
 BREAK = -1
 
+_SLOT_BITS = 24
+_ROLL = np.uint64(0x9E3779B97F4A7C15)
+
 
 class SuffixArray:
     def __init__(self, text: np.ndarray) -> None:
@@ -31,13 +34,16 @@ class SuffixArray:
             tied, places = tied[still], places[still]
             keys, step = rank[places] * size + rank[places + step], 2 * step
 
-    def narrow(self, patterns: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Binary-search every suffix of ``patterns``, which end with a ``BREAK``, one word deeper each time.
+    def narrow(
+        self, patterns: np.ndarray, starts: np.ndarray | None = None
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Binary-search the suffixes of ``patterns``, which end with a ``BREAK``, one word deeper each time.
 
         Yields the length reached, the starts of the suffixes that still occur, and for each the
         half-open range of ``suffixes`` where it does. A start's last length is its longest match.
+        Without ``starts``, every suffix is searched for.
         """
-        starts = np.flatnonzero(patterns != BREAK)
+        starts = np.flatnonzero(patterns != BREAK) if starts is None else starts
         low, high = np.zeros_like(starts), np.full_like(starts, len(self.text))
         length = 0
         while len(starts):
@@ -48,6 +54,12 @@ class SuffixArray:
             starts, low, high, length = starts[occurs], low[occurs], high[occurs], length + 1
             yield length, starts, low, high
 
+    def may_open_with(self, slots: np.ndarray, words: int) -> np.ndarray:
+        """For ``opening_slots`` of some patterns: false only where no suffix starts with those ``words``."""
+        taken = np.zeros(1 << _SLOT_BITS, bool)
+        taken[opening_slots(self.text, words)] = True
+        return taken[slots]
+
     def common_prefixes(self) -> np.ndarray:
         """How many words each of the sorted suffixes shares with the one before it.
 
@@ -76,6 +88,15 @@ class SuffixArray:
         return low
 
 
+def opening_slots(ids: np.ndarray, words: int) -> np.ndarray:
+    """A short hash of the first ``words`` of each suffix."""
+    padded, hashes = np.append(ids, np.full(words, BREAK)).astype(np.uint64), np.zeros(len(ids), np.uint64)
+    for skip in range(words):
+        hashes += padded[skip : skip + len(ids)]
+        hashes *= _ROLL
+    return (hashes >> (64 - _SLOT_BITS)).astype(np.int32)
+
+
 def match_lengths(text: np.ndarray, patterns: np.ndarray) -> np.ndarray:
     """For each place of a text, the longest run from there that ``patterns`` hold. Both end with a ``BREAK``.
 

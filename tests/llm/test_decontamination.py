@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from sievehouse.frames import local_frame
 from sievehouse.llm import decontamination, queries, queries_sql
 from sievehouse.llm.decontamination import decontaminate, find_overlaps, longest_matches, passages
-from sievehouse.llm.suffix_array import BREAK, SuffixArray, match_lengths
+from sievehouse.llm.suffix_array import BREAK, SuffixArray, match_lengths, opening_slots
 from tests.llm.corpora import ascii_lower, frame, numbered, odd_rows, prose, records, write_tables
 from tests.support import assert_matches_sql, data_dir, rows_of
 
@@ -72,6 +72,16 @@ def test_suffixes_are_sorted(ids):
     assert SuffixArray(np.array(ids)).suffixes.tolist() == expected
 
 
+@pytest.mark.parametrize("words", [1, 2, 4])
+def test_openings_rule_out_nearly_all_absent_patterns_and_no_present_one(words):
+    draw = np.random.default_rng(words)
+    text, patterns = (np.append(draw.integers(round(9000 ** (1 / words)), size=3000), BREAK) for _ in range(2))
+    held = {tuple(text[i : i + words]) for i in range(len(text))}
+    present = np.array([tuple(patterns[i : i + words]) in held for i in range(len(patterns))])
+    possible = SuffixArray(text).may_open_with(opening_slots(patterns, words), words)
+    assert 0.1 < present.mean() < 0.9 and possible[present].all() and possible[~present].mean() < 0.01
+
+
 @pytest.mark.parametrize("part_bytes", [1 << 20, 300])
 def test_overlaps_are_those_of_a_plain_search(spark, monkeypatch, part_bytes):
     monkeypatch.setattr(decontamination, "BENCHMARK_PART_BYTES", part_bytes)

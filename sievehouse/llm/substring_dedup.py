@@ -1,8 +1,8 @@
 """Removes passages that occur more than once in a corpus, with prefix-partitioned suffix trees.
 
 1. Suffixes are weighed by their first word, their first two words, and so on. A prefix that is too heavy
-   for one task is lengthened, and the light ones are dealt out to groups of about ``group_bytes``.
-2. A task builds the subtrees below its group's prefixes. Their deep internal nodes are the repeats.
+   for one group is lengthened, and the light ones are dealt out to groups of about ``group_bytes``.
+2. A task builds the subtrees below one group's prefixes at a time. Their deep internal nodes are the repeats.
 3. The repeats are joined back to their documents and cut out.
 
 A task cannot look into the corpus, so each suffix must bring its words along, and all suffixes together
@@ -20,7 +20,7 @@ import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,9 @@ GROUP_BYTES = 24 * 1024 * 1024
 _COPIES = 3.2
 _PREFIXES_PER_GROUP = 4
 
+# A large corpus has far more groups than a stage can have tasks. Each task then takes several in turn.
+_MOST_TASKS = 50_000
+
 _BLOCK_BYTES = 4 * 1024 * 1024
 _ROLL = np.uint64(0x9E3779B97F4A7C15)
 _DIGEST_BYTES = 12
@@ -64,7 +67,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, group_bytes: int = GROUP_B
     from ``start`` up to ``end``, and the kept words are joined by single spaces.
 
     A null, empty or short text has no repeats. A repeated row is a copy like any other, and ids play no
-    part in the result. Neither does ``group_bytes``, the words that one task builds trees of.
+    part in the result. Neither does ``group_bytes``, the words that a task builds trees of at once.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
@@ -132,7 +135,7 @@ class AnchoredSuffixes:
 class PrefixGroups:
     """Which group a suffix belongs to. The sorted ``heavy`` prefixes weigh up to ``shares`` times what one may.
 
-    There are a few dozen of them per group at most, and groups are tasks, so they can be broadcast.
+    There are a few dozen of them per group at most, under a kilobyte, so they can be broadcast.
     """
 
     window: int
@@ -188,12 +191,13 @@ def _repeated_spans(texts: DataFrame, plan: PrefixGroups) -> DataFrame:
             yield from _parcels(block, assignment.value)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is not None:
-            yield from _Group(chain([first], batches)).findings(window)
-        pa.default_memory_pool().release_unused()
+        for parcels in _by_group(batches):
+            yield from _Group(parcels).findings(window)
+            pa.default_memory_pool().release_unused()
 
-    parcels = map_batches(texts, send, "group int, origins binary, words binary")
-    findings = map_batches(parcels.repartitionById(plan.groups, "group"), search, _FINDINGS)
+    sent, tasks = map_batches(texts, send, "group int, origins binary, words binary"), min(plan.groups, _MOST_TASKS)
+    dealt = sent.repartitionById(tasks, F.col("group") % tasks).sortWithinPartitions("group")
+    findings = map_batches(dealt, search, _FINDINGS)
     # Certain findings meet by row and the others by window, which each of the groups of its prefix names once.
     certain = F.isnull("unless_alone")
     places = F.collect_set(F.struct("row", "start", "end")).alias("places")
@@ -252,8 +256,19 @@ def _parcels(block: pa.RecordBatch, plan: PrefixGroups) -> Iterator[pa.RecordBat
     )
 
 
+def _by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Sorted parcels group by group, wherever their batches end."""
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            changes = np.flatnonzero(np.diff(batch["group"].to_numpy(), prepend=-1, append=-1))
+            yield from (batch[first:stop] for first, stop in pairwise(changes))
+
+    return (own for _, own in groupby(pieces(), lambda piece: piece["group"][0].as_py()))
+
+
 class _Group:
-    """The suffixes that one task has received, with their words numbered."""
+    """The suffixes of one group, with their words numbered."""
 
     def __init__(self, parcels: Iterator[pa.RecordBatch]) -> None:
         unpack, origins, words = zstandard.ZstdDecompressor().decompress, [], []

@@ -118,3 +118,21 @@ def test_tiny_corpora_and_a_window_of_one_word(spark, texts):
 def test_the_query_matches_its_statement(spark):
     folder = data_dir("sf0.01")
     assert assert_matches_sql(queries.repeated_passages(spark, folder), REPEATED_PASSAGES, folder) > 0
+
+
+def test_tasks_that_take_many_groups_in_turn_find_the_same_repeats(spark, monkeypatch, configure):
+    monkeypatch.setattr(substring_dedup, "_MOST_TASKS", 2)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    footer = prose(40, 20)
+    texts = [f"{prose(100 + n, 30)} {footer if n % 3 else prose(200 + n // 6, 12)} {n}" for n in range(90)]
+    result = records(remove_repeats(frame(spark, numbered(texts)).repartition(3), window=12, group_bytes=1500))
+    assert len(result) == len(texts) and all(0 < row["n_removed"] < row["n_words"] for row in result)
+    assert_as_plain(result, 12)
+
+
+@given(st.lists(st.integers(0, 5), max_size=30).map(sorted), st.integers(1, 8))
+def test_groups_stay_whole_wherever_batches_end(groups, batch_rows):
+    parcels = pa.record_batch({"group": pa.array(groups, pa.int32())})
+    batches = (parcels[first : first + batch_rows] for first in range(0, len(groups) + 1, batch_rows))
+    found = [pa.concat_batches(list(own))["group"].to_pylist() for own in substring_dedup._by_group(batches)]
+    assert found == [list(own) for _, own in groupby(groups)]

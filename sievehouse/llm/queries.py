@@ -49,9 +49,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds credentials, with counts and a digest of those of a known shape."""
+    """Where each document holds credentials, with counts and a digest of the whole matches of known shapes."""
     docs = table(spark, data_dir, "documents")
-    found = find_secrets(docs, train_secret_model(bootstrap_samples(docs)))
+    found = find_secrets(docs, train_secret_model(bootstrap_samples(docs)), whole_matches=True)
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")

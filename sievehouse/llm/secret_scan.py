@@ -135,14 +135,19 @@ def bootstrap_samples(docs: DataFrame, max_documents: int = 300, max_words: int
 
 
 def find_secrets(
-    docs: DataFrame, model: SecretModel, min_length: int = 16, min_bits_per_character: float = 0.6
+    docs: DataFrame,
+    model: SecretModel,
+    min_length: int = 16,
+    min_bits_per_character: float = 0.6,
+    *,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: spans of ``start``, ``end`` and ``kind``, by start and then as in ``KINDS``.
 
     Places count code points from 0, and the end is exclusive. A span is the secret itself, without the
-    name that it is assigned to. Spans of one kind never overlap; a ``random`` token that lies inside
-    a span of a known shape is not listed again, and a plain number is never one. A null or empty
-    text has no spans. Nothing is shuffled.
+    name that it is assigned to; with ``whole_matches`` it starts at that name. Spans of one kind never
+    overlap; a ``random`` token that lies inside a span of a known shape is not listed again, and a plain
+    number is never one. A null or empty text has no spans. Nothing is shuffled.
     """
     text, known = unused_names(docs, "text", "known")
 
@@ -152,7 +157,7 @@ def find_secrets(
 
     def if_long_enough(pattern: str, group: int, least: int, match: Column) -> Column:
         secret = F.regexp_extract(match, pattern, group)
-        return F.when(F.length(secret) >= least, secret)
+        return F.when(F.length(secret) >= least, match if whole_matches else secret)
 
     shapes = [
         _spans(F.col(text), kind, pattern, partial(if_long_enough, pattern, group, least))

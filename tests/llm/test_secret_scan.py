@@ -21,12 +21,13 @@ from tests.support import data_dir, rows_of
 ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
 
-def known_shapes(text: str | None) -> list[tuple[str, int, int]]:
+def known_shapes(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     text = text or ""
     found = [("assign", m) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 6]
     found += [("access", m) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", m) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
-    return sorted(((kind, *match.span(match.lastindex or 0)) for kind, match in found), key=lambda span: span[1])
+    places = ((kind, *match.span(0 if whole_matches else match.lastindex or 0)) for kind, match in found)
+    return sorted(places, key=lambda span: span[1])
 
 
 def spans(row: dict, *kinds: str) -> list[tuple[str, int, int]]:
@@ -98,6 +99,18 @@ def test_the_query_adds_a_key_of_no_known_shape(spark, tmp_path):
     ]
 
 
+def test_the_query_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    beyond_ascii = "".join(map(chr, [*range(0x80, 0xD800), *range(0xE000, 0x110000, 7)]))
+    texts = ["😀 Token = '" + "0a" * 12 + "' passwd:short", beyond_ascii + "apikey:AKIA" + "7" * 16]
+    far = len(beyond_ascii)
+    listed = ["assign:2:35,hex:11:35", f"assign:{far}:{far + 27},access:{far + 7}:{far + 27}"]
+    found = queries.secret_scan(spark, write_tables(spark, tmp_path, numbered(texts), [], []))
+    assert rows_of(found, "doc_id", "n_assign", "n_access", "n_hex", "spans", "base_sha256") == [
+        (number, 1, number, 1 - number, each, hashlib.sha256(each.encode()).hexdigest())
+        for number, each in enumerate(listed)
+    ]
+
+
 def test_a_key_inside_a_known_shape_is_listed_once(spark, model):
     (row,) = records(find_secrets(frame(spark, numbered(["token=Zq8Xv2Lk9Pw4Rj7Ty1Bn6Md3"])), model))
     assert spans(row, "assign", "random") == [("assign", 6, 30)]
@@ -118,7 +131,7 @@ def test_query_matches_plain_patterns_without_python_or_shuffle(spark, capsys):
     found = {row["doc_id"]: row for row in records(result)}
     assert sum(row["n_assign"] for row in found.values()) > 0
     for doc in sample_table("documents"):
-        row, expected = found[doc["doc_id"]], known_shapes(doc["text"])
+        row, expected = found[doc["doc_id"]], known_shapes(doc["text"], whole_matches=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in expected)
         assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(expected)

@@ -96,8 +96,9 @@ def _trained(
 
     tokens, types = counted.measures["words"] + documents, counted.count + bool(documents)
     lessons = Lessons(_encoded(with_draw(docs, seed, learnt_from), vocabulary), math.ceil(tokens / lesson_tokens))
-    network = vocabulary.untrained_network(seed)
-    lessons.teach(shared(docs.sparkSession, vocabulary), network, epochs, seed)
+    network, sent = vocabulary.untrained_network(seed), shared(docs.sparkSession, vocabulary)
+    lessons.teach(sent, network, epochs, seed)
+    sent.destroy()
     return LanguageModel(counts, documents, tokens, types, vocabulary, network), lessons.rows
 
 

@@ -34,6 +34,9 @@ _CODE_BYTES_PER_SHUFFLE = 1 << 20
 _UNITS = 1 << 10
 _ROWS_PER_SLICE = 1024
 
+# Their means take under half a megabyte. Larger task results make the heap of Spark's driver grow by leaps.
+_SLICES_PER_RESULT = 7
+
 
 def with_draw(docs: DataFrame, seed: int, learnt_from: Column) -> DataFrame:
     """``doc_id``, ``text`` and the ``draw`` that places a document in the lessons; null if it is in none."""
@@ -90,8 +93,14 @@ def _learn(network: LogBilinear, rows: DataFrame, lessons: int, vocabulary: Broa
     tasks = min(lessons, max(spark.sparkContext.defaultParallelism, math.ceil(lessons / _LESSONS_PER_TASK)))
     dealt = rows.repartitionById(tasks, (F.col("lesson") % tasks).cast("int")).sortWithinPartitions("lesson", "draw")
     changed = map_batches(dealt.select("lesson", "codes"), take_lessons, "first bigint, totals binary")
-    for first, means in map_batches(changed.repartition("first"), average, "first bigint, means binary").collect():
-        network.parameters[first : first + _ROWS_PER_SLICE] += np.frombuffer(means, np.float32).reshape(-1, DIMENSIONS)
+    result_rows = _SLICES_PER_RESULT * _ROWS_PER_SLICE
+    results = math.ceil(len(network.parameters) / result_rows)
+    gathered = changed.repartitionById(results, F.expr(f"int(first DIV {result_rows})"))
+    # Arrow batches are handed on as they arrive; rows would be held, and copied many times to be pickled.
+    moves = map_batches(gathered, average, "first bigint, means binary").toArrow()
+    for first, means in zip(moves["first"].to_pylist(), moves["means"]):
+        move = np.frombuffer(means.as_py(), np.float32).reshape(-1, DIMENSIONS)
+        network.parameters[first : first + _ROWS_PER_SLICE] += move
     start.destroy()
 
 

@@ -112,6 +112,20 @@ def test_the_model_is_the_same_for_any_partitioning(spark, configure):
     assert all(np.array_equal(parameters, models[0]) for parameters in models[1:])
 
 
+def test_changes_of_the_weights_are_fetched_in_small_arrow_batches(spark, monkeypatch):
+    docs, sizes = frame(spark, numbered(prose(seed, 100) for seed in range(50))), []
+    fetch = type(docs).toArrow
+
+    def noting_sizes(rows):
+        table = fetch(rows)
+        sizes.extend(batch.nbytes for batch in table.to_batches() if "means" in rows.columns)
+        return table
+
+    monkeypatch.setattr(type(docs), "toArrow", noting_sizes)
+    train_language_model(docs, frequent_words=0)
+    assert sum(sizes) > 2_000_000 and max(sizes) < 500_000
+
+
 def test_rare_words_with_one_ending_are_told_apart_as_context_and_as_target(spark):
     texts = [f"{prose(seed, 30)} walking dogs {prose(-seed, 30)} talking frogs" for seed in range(300)]
     model = train_language_model(frame(spark, numbered(texts)), frequent_words=0)

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from sievehouse.crm import allocations, contacts
 from sievehouse.functions.sql import micros
-from sievehouse.operators import joins, profiling, ranking
+from sievehouse.operators import joins, latest, profiling, ranking
 from sievehouse.operators.evaluation import failures
 from sievehouse.operators.latest import after_cursor, current
 from sievehouse.operators.links import link_problems
 from sievehouse.operators.sampling import sample_current, sample_rows
+from sievehouse.plans.staging import Staging
 from sievehouse.queries.inputs import JULY, CrmFolder
+from sievehouse.sources.buckets import Buckets
 from tests.support import data_dir, day, rows_of, spark_jobs
 
 
@@ -86,6 +88,28 @@ def test_all_row_rules_share_one_narrow_scan_and_one_shuffle(spark):
     assert "description" not in plan_of(failures(staged, contacts.RULES, JULY), "formatted")
 
 
+@pytest.mark.parametrize(("crowd", "sorts"), [("id", 1), ("7", 2), ("NULL", 2)])
+def test_a_rebuild_sorts_before_its_shuffle_only_if_a_key_is_crowded(warehouse, monkeypatch, crowd, sorts):
+    write, plans = Buckets.write, []
+
+    def noting_the_plan(self, rows, path, **measures):
+        plans.append(plan_of(rows.repartition(self.count, self.column)))
+        return write(self, rows, path, **measures)
+
+    monkeypatch.setattr(Buckets, "write", noting_the_plan)
+    monkeypatch.setattr(latest, "_HARMLESS_EXCESS", 0)
+    history = warehouse.spark.range(4000, numPartitions=4).selectExpr(
+        f"string(IF(id % 2 = 0, id, {crowd}) DIV 8) AS id",
+        "string(date_add(DATE '2026-01-01', int(id % 50))) AS systemmodstamp",
+        "string(id % 11 = 0) AS isdeleted",
+        "id AS _etl_run_id",
+    )
+    staging, expected = Staging(warehouse, "gift"), current(history)
+    staging.rebuild(history, warehouse.new_run())
+    assert rows_of(staging.read(), *expected.columns) == rows_of(expected)
+    assert (plans[0].count("Sort ["), plans[0].count("Exchange")) == (sorts, 1)
+
+
 def test_a_cursor_reaches_the_parquet_scan(spark):
     raw = CrmFolder(spark, data_dir("sf0.001")).raw("contact")
     plan = plan_of(after_cursor(raw, micros(JULY)), "formatted")

@@ -13,6 +13,7 @@ the lines of a sound record are ever grouped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sievehouse.functions.sql import computed, literal, named
 from sievehouse.functions.text import matches
@@ -32,7 +33,7 @@ _OPEN_AFTER = {
 }
 _FLIPS, _SETS = "from_closed > from_open", "from_closed = from_open"
 
-_LINES = "PARTITION BY file, split ORDER BY line"
+_LINES = "PARTITION BY task, file, split ORDER BY line"
 _SPLITS = "PARTITION BY file ORDER BY split"
 
 
@@ -42,7 +43,9 @@ def records(files: DataFrame, line_end: str) -> DataFrame:
     A file's first line has ``file_lines``, which were counted in a scan of their own before any was joined.
     """
     lines = _classified(files)
-    lines = lines.join(_splits(lines).hint("shuffle_hash"), ["file", "split"])
+    # Splits are few and large, so a hash would give some tasks several and others none.
+    dealt = lines.withColumn("task", F.spark_partition_id()).repartitionById(files.rdd.getNumPartitions() or 1, "task")
+    lines = dealt.join(F.broadcast(_splits(lines)), ["file", "split"])
     lines = _with_state_before(lines.withColumns(computed(**_OPEN_AFTER)), _LINES, "starts_open")
     lines = lines.withColumns(computed(line_no="earlier + place"))
     verdict = f"coalesce(lead({_verdict('line_no')}) IGNORE NULLS OVER ({_LINES}), verdict_ahead)"

@@ -65,3 +65,10 @@ def test_the_rest_of_a_file_after_an_unclosed_quote_stays_spread_over_tasks(spar
     folder = export(tmp_path, "gift/a.csv", 'id,v\n0,"open\n' + "".join(f"{n},x\n" for n in range(1, 8001)))
     sizes = Counter(rows_of(ExportFolder(spark, folder).read("gift"), "spark_partition_id()"))
     assert sizes.total() == 8000 and max(sizes.values()) < 2000
+
+
+def test_splits_of_equal_size_are_parsed_by_equally_busy_tasks(spark, tmp_path, configure):
+    configure({SPLIT_BYTES: "2000"})
+    folder = export(tmp_path, "gift/a.csv", "id,amount\n" + "".join(f"{n:07},x\n" for n in range(1, 2400)))
+    sizes = Counter(rows_of(ExportFolder(spark, folder).read("gift"), "spark_partition_id()"))
+    assert (sizes.total(), len(sizes)) == (2399, 12) and max(sizes.values()) <= 201
